@@ -1,0 +1,60 @@
+"""Where the forum's two kinds of page keep their fields."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from boardmood.kernels.links import resolve_link
+from boardmood.kernels.markup import Element, own_texts, read_page
+
+
+class PageLayout(NamedTuple):
+    """Selectors for the forum's markup. Those of an entry's fields apply inside the entry."""
+
+    entry: str = "div.r-ent"
+    entry_link: str = "div.title a"
+    entry_author: str = "div.meta div.author"
+    entry_date: str = "div.meta div.date"
+    entry_badge: str = "div.nrec span"
+    paging_link: str = "div.btn-group-paging a"
+    older_link_place: int = 2
+    header_value: str = "span.article-meta-value"
+    body: str = "#main-content"
+
+
+def _first(values):
+    return next(iter(values), None)
+
+
+def listing_fields(page: Element, url: str, layout: PageLayout) -> tuple:
+    """A listing's entries, and its link to the next older listing."""
+    entries = []
+    for entry in page.select(layout.entry):
+        link = _first(entry.select(layout.entry_link))
+        entries.append(
+            (
+                link and _first(own_texts([link, *link.descendants()])),
+                link and resolve_link(url, link.href),
+                _first(own_texts(entry.select(layout.entry_author))),
+                _first(own_texts(entry.select(layout.entry_date))),
+                _first(own_texts(entry.select(layout.entry_badge))),
+            )
+        )
+    buttons = page.select(layout.paging_link)
+    older = _first(each.href for each in buttons if each.nth_child == layout.older_link_place and each.href is not None)
+    return entries, resolve_link(url, older)
+
+
+def article_fields(page: Element, url: str, layout: PageLayout) -> tuple:
+    """An article's header values, and the body's own text without comments, links or other nested markup."""
+    body = _first(page.select(layout.body))
+    return own_texts(page.select(layout.header_value)), "".join(own_texts([body])) if body else ""
+
+
+def read_pages(urls: list[str], pages: list[str | None], pick: Callable, layout: PageLayout) -> list[tuple]:
+    """The fields that ``pick`` finds on each page. A failed fetch reads like an empty page."""
+    known_tags, fields = {}, []
+    for url, html in zip(urls, pages):
+        root = read_page(html or "", known_tags)
+        fields.append(pick(root, url, layout))
+        root.page.clear()
+    return fields

@@ -1,0 +1,25 @@
+"""Products of a batch's sparse article-by-term matrix with a dense matrix that has a row per term."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+class Mentions:
+    """Which of the vocabulary's terms each article of a batch mentions."""
+
+    def __init__(self, terms: pa.ListArray, vocabulary: pa.Array):
+        term_ids = pc.index_in(terms.flatten(), vocabulary)
+        self.articles = pc.list_parent_indices(terms).filter(term_ids.is_valid()).to_numpy()
+        self.terms = term_ids.drop_null().to_numpy().astype(np.intp)
+        self.lengths = np.bincount(self.articles, minlength=len(terms))
+        self.vocabulary_size = len(vocabulary)
+
+    def per_article(self, term_rows: np.ndarray) -> np.ndarray:
+        """For each article, the sum of its terms' rows."""
+        return np.column_stack([np.bincount(self.articles, each[self.terms], len(self.lengths)) for each in term_rows.T])
+
+    def per_term(self, article_rows: np.ndarray) -> np.ndarray:
+        """For each term, the sum of its articles' rows."""
+        columns = [np.bincount(self.terms, each[self.articles], self.vocabulary_size) for each in article_rows.T]
+        return np.column_stack(columns)
