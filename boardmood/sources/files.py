@@ -1,0 +1,30 @@
+"""Looks at folders on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, location: str):
+    """The Hadoop file system that holds a location, and the location as its ``Path``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
+    file_system, path = hadoop_path(spark, folder)
+    if not file_system.exists(path):
+        return []
+    matches = file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(match.getPath().getName() for match in matches)
+
+
+def write_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file whose presence records that something is complete."""
+    file_system, path = hadoop_path(spark, location)
+    file_system.createNewFile(path)

@@ -1,0 +1,75 @@
+"""Working space on the cluster's shared storage, for results that must outlive an executor.
+
+Each application makes one folder of its own under ``spark.checkpoint.dir``. That folder, and nothing
+else, is removed when the application ends.
+"""
+
+import atexit
+import tempfile
+import threading
+from contextlib import suppress
+from uuid import uuid4
+
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+
+from boardmood.sources.files import hadoop_path
+
+_folders_by_application: dict[str, str] = {}
+_lock = threading.Lock()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return tempfile.gettempdir()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _folders_by_application:
+            file_system, path = hadoop_path(spark, f"{_shared_folder(spark)}/boardmood_{uuid4().hex}")
+            file_system.mkdirs(path)
+            file_system.deleteOnExit(path)
+            _folders_by_application[application] = file_system.makeQualified(path).toString()
+        return _folders_by_application[application]
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A location that nothing has used yet."""
+    return f"{_application_folder(spark)}/{label}_{uuid4().hex}"
+
+
+def scratch_table(spark: SparkSession, label: str) -> str:
+    """An unused table name, in a database that lies in the working space and ends with the application."""
+    folder = _application_folder(spark)
+    database = folder.rpartition("/")[2]
+    with _lock:
+        if not spark.catalog.databaseExists(database):
+            spark.sql(f"CREATE DATABASE {database} LOCATION {{folder}}", folder=f"{folder}/tables")
+            atexit.register(_drop_database, spark, database)
+    return f"{database}.{label}_{uuid4().hex}"
+
+
+def _drop_database(spark: SparkSession, database: str) -> None:
+    # A session that was stopped first can no longer reach its catalog.
+    with suppress(Py4JError, PySparkException, AttributeError, AssertionError, ConnectionError):
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once and read them back from the working space.
+
+    This cuts the lineage in a way that survives lost executors, and it gives Spark the true size of the
+    result, so a later join broadcasts it only if it really is small.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
