@@ -8,13 +8,13 @@ from boardmood.operators.cleaning import with_clean_content
 from boardmood.operators.ranking import top_k_per_group
 from boardmood.operators.reports import TREND_KEY, labelled_by_day, with_report_day
 from boardmood.operators.sentiment import SentimentModel, with_sentiment
-from boardmood.operators.terms import TOP_TERMS, only_terms
+from boardmood.operators.terms import TOP_TERMS, most_frequent_first, only_terms
 from boardmood.schemas import ARTICLE_KEY
 from boardmood.sources.scratch import materialize
 
-# Gives a frequent-items sketch of 65,536 slots, which errs by at most 3.5 / 65,536 of all occurrences.
+# Gives a frequent-items sketch of 65,536 slots, which miscounts or misses at most 7 / 65,536 of all occurrences.
 TRACKED_TERMS = 30_000
-# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+# The tasks' sketches are merged in this many groups, so that no task has to merge them all.
 SKETCH_GROUPS = 256
 # 2**14 HyperLogLog buckets give a standard error of 0.8%.
 DISTINCT_PRECISION = 14
@@ -26,13 +26,14 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 def estimated_top_terms(articles: DataFrame, stop_words: DataFrame, k: int = TOP_TERMS) -> DataFrame:
     """The ``k`` commonest terms with ``n_estimate``. Only sketches are shuffled, however large the vocabulary."""
     terms = only_terms(articles.select(F.explode("tokens").alias("term")), stop_words)
-    sketches = (
+    frequent = (
         terms.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
         .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {TRACKED_TERMS})").alias("sketch"))
+        .agg(F.expr(f"approx_top_k(term, {TRACKED_TERMS}, {TRACKED_TERMS})").alias("frequent"))
+        .select(F.inline("frequent").alias("term", "n"))
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_TERMS})").alias("sketch"))
-    return merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})"))).toDF("term", "n_estimate")
+    estimates = frequent.groupBy("term").agg(F.sum("n").alias("n"))
+    return estimates.orderBy(*most_frequent_first()).limit(k).withColumnRenamed("n", "n_estimate")
 
 
 def _distinct_estimate(column: str) -> Column:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardmood.kernels.classifiers import load_onnx_classifier, load_transformers_classifier
-from boardmood.operators.learning import TOKEN_WEIGHTS
+from boardmood.operators.learning import TOKEN_WEIGHTS, LearnedModel
 from boardmood.operators.segmentation import SegmenterLoader
-from boardmood.operators.sentiment import PythonModel
+from boardmood.operators.sentiment import PythonModel, SentimentModel, cue_model
+from boardmood.schemas import SENTIMENT_CUES
 from boardmood.sources.editions import Publication
 from boardmood.sources.files import exists
 
@@ -60,3 +61,17 @@ def load_token_weights(spark: SparkSession, location: str) -> DataFrame | None:
         raise FileNotFoundError(f"No model has been saved at {location}.")
     weights = f"{folder}/weights"
     return spark.read.schema(TOKEN_WEIGHTS).parquet(weights) if exists(spark, weights) else None
+
+
+def open_model(spark: SparkSession, address: str, dictionary: DataFrame) -> SentimentModel:
+    """The model at ``cues:PARQUET``, ``learned:FOLDER``, ``onnx:FOLDER`` or ``transformers:NAME``."""
+    match address.split(":", 1):
+        case ["cues", location]:
+            return cue_model(spark.read.schema(SENTIMENT_CUES).parquet(location))
+        case ["learned", location]:
+            return LearnedModel(load_token_weights(spark, location), dictionary)
+        case ["onnx", location]:
+            return onnx_model(spark, location)
+        case ["transformers", name]:
+            return transformers_model(name)
+    raise ValueError(f"{address!r} does not start with cues:, learned:, onnx: or transformers:")

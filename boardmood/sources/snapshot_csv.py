@@ -16,6 +16,8 @@ OTHER_COLUMN_NAMES = {"date": "created_at"}
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the field.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8"}
+# CSV parsers lose NUL characters, so these are written as an escape that starts with a Unicode noncharacter.
+ESCAPES = {"\ufdd0": "\ufdd01", "\x00": "\ufdd00"}
 # A file with multi-line fields is read by a single task, so files are kept to a modest size.
 ROWS_PER_FILE = 100_000
 
@@ -64,9 +66,14 @@ def _header(spark: SparkSession, folder: str) -> list[str]:
 
 def _as_text(field: StructField) -> Column:
     value = F.col(field.name)
-    return print_tokens(value) if isinstance(field.dataType, ArrayType) else value.cast("string")
+    text = print_tokens(value) if isinstance(field.dataType, ArrayType) else value.cast("string")
+    for character, escape in ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
 
 
 def _from_text(field: StructField, header: list[str]) -> Column:
     text = F.nullif(F.col(field.name), F.lit("")) if field.name in header else F.lit(None)
+    for character, escape in reversed(ESCAPES.items()):
+        text = F.replace(text, F.lit(escape), F.lit(character))
     return parse_tokens(text) if isinstance(field.dataType, ArrayType) else text.cast(field.dataType)
