@@ -78,7 +78,7 @@ def command(job: Callable) -> Callable:
 
 
 def _analyzer(spark: SparkSession, dictionary: str, model: str, segmenter: str) -> Analyzer:
-    words = load_dictionary(spark, dictionary)
+    words = segmentation.Dictionary(load_dictionary(spark, dictionary))
     return Analyzer(words, open_model(spark, model, words), SEGMENTERS[segmenter])
 
 
@@ -157,7 +157,7 @@ def daily_run(spark, run_day, archive, domains, store, dictionary, stop_words, m
 def train(spark, store, labels, dictionary, held_out_from, output):
     """Learn a sentiment model from hand labels, for use as learned:OUTPUT."""
     articles, hand_labels = open_store(spark, store).read(), spark.read.schema(schemas.ARTICLE_LABELS).parquet(labels)
-    words = load_dictionary(spark, dictionary)
+    words = segmentation.Dictionary(load_dictionary(spark, dictionary))
     return training.train_on_hand_labels(articles, hand_labels, words, held_out_from, output).recall
 
 

@@ -21,19 +21,23 @@ def parse_tokens(printed: Column) -> Column:
     return split_at_space(printed)
 
 
+def each_token(tokens: Column | str = "tokens") -> Column:
+    """A generator of one ``term`` row per token, and of a null one for a list without tokens.
+
+    Before a plain explode Spark adds a filter for empty lists, which would parse each list twice more.
+    """
+    return F.explode_outer(tokens).alias("term")
+
+
 def is_number(token: Column) -> Column:
     """Whether a token is made only of ASCII digits. The comparison spares most tokens the regex."""
     return (token < ":") & token.rlike(r"\A[0-9]+\z")
 
 
-def looks_plural(term: Column) -> Column:
-    """Whether a term ends in a single 's', in either case."""
-    return term.rlike(r"(?<![sS])[sS]\z")
-
-
 def singular_spelling(term: Column) -> Column:
-    """The term without a single final 's'."""
-    return F.regexp_replace(term, r"(?<![sS])[sS]\z", "")
+    """The term without a single final 's' in either case. Most terms have none and skip the regex."""
+    ends_in_s = term.endswith("s") | term.endswith("S")
+    return F.when(ends_in_s, F.regexp_replace(term, r"(?<![sS])[sS]\z", "")).otherwise(term)
 
 
 def term_stem(term: Column) -> Column:

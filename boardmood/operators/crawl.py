@@ -16,6 +16,7 @@ from boardmood.functions.urls import on_domains
 from boardmood.kernels.forum_pages import PageLayout
 from boardmood.operators.chains import follow_chains
 from boardmood.operators.pages import first_fetches, listing_entries, parse_articles, parse_listings, successful
+from boardmood.sources.scratch import materialize
 
 REQUEST_FIELDS = ["article_id", "title", "author", "list_date", "push_count"]
 ITEM_COLUMNS = ["url", "fetch_id", "article_id", "title", "author", "date_text", "content", "push_count"]
@@ -165,8 +166,10 @@ def coverage(visits: DataFrame, listings: DataFrame, article_pages: DataFrame, c
         .agg(F.count_if("fetched").alias("pages_read"), F.max_by(reason, "depth").alias("stop_reason"))
     )
     wanted = visits.join(wanted_entries(listings, crawl), "page_url").select("start_url", "url").distinct()
+    # A post pinned on every board is a hot key, which Spark can split only if no aggregate shares the join's shuffle.
+    outcomes = materialize(_fetch_outcomes(article_pages).select("url", "saved"), "fetch_outcomes")
     articles = (
-        wanted.join(_fetch_outcomes(article_pages), "url", "left")
+        wanted.join(outcomes, "url", "left")
         .groupBy("start_url")
         .agg(F.count("*").alias("articles_wanted"), F.count_if("saved").alias("articles_saved"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardmood.functions.measures import NEGATIVE, POSITIVE
+from boardmood.functions.tokens import each_token
 from boardmood.operators.cleaning import with_clean_content
 from boardmood.operators.ranking import top_k_per_group
 from boardmood.operators.reports import TREND_KEY, labelled_by_day, with_report_day
@@ -25,7 +26,7 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 def estimated_top_terms(articles: DataFrame, stop_words: DataFrame, k: int = TOP_TERMS) -> DataFrame:
     """The ``k`` commonest terms with ``n_estimate``. Only sketches are shuffled, however large the vocabulary."""
-    terms = only_terms(articles.select(F.explode("tokens").alias("term")), stop_words)
+    terms = only_terms(articles.select(each_token()), stop_words)
     frequent = (
         terms.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
         .groupBy("group")
@@ -48,7 +49,7 @@ def estimated_daily_distincts(articles: DataFrame, stop_words: DataFrame) -> Dat
     authors = dated.groupBy("report_day").agg(
         F.count("*").alias("n_articles"), _distinct_estimate("author").alias("authors_estimate")
     )
-    terms = only_terms(dated.select("report_day", F.explode("tokens").alias("term")), stop_words)
+    terms = only_terms(dated.select("report_day", each_token()), stop_words)
     vocabulary = terms.groupBy("report_day").agg(_distinct_estimate("term").alias("terms_estimate"))
     return authors.join(vocabulary, "report_day", "left").fillna({"terms_estimate": 0})
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardmood.functions.measures import NEGATIVE, POSITIVE
-from boardmood.operators.segmentation import with_tokens
+from boardmood.operators.segmentation import Dictionary, with_tokens
 from boardmood.operators.sentiment import verdict
 from boardmood.schemas import ARTICLE_KEY, BIGINT, STRING, record
 from boardmood.sources.scratch import materialize
@@ -79,7 +79,7 @@ def likelier_label(positive_probability: Column) -> Column:
     return F.when(positive_probability >= 0.5, POSITIVE).otherwise(NEGATIVE)
 
 
-def model_tokens(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
+def model_tokens(texts: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Add the ``tokens`` of ``model_text``."""
     return with_tokens(texts.withColumn("clean_content", F.coalesce("model_text", F.lit(""))), dictionary)
 
@@ -89,7 +89,7 @@ class LearnedModel:
     """Token weights as a sentiment model for articles. Without weights it abstains, which reads as 'NEUTRAL'."""
 
     weights: DataFrame | None
-    dictionary: DataFrame
+    dictionary: Dictionary
 
     def predict(self, texts: DataFrame) -> DataFrame:
         if self.weights is None:

@@ -29,7 +29,9 @@ def parse_stop_words(lines: DataFrame) -> DataFrame:
 
 def without_stop_words(rows: DataFrame, stop_words: DataFrame, column: str = "term") -> DataFrame:
     """The rows whose column is no stop word, ignoring case."""
-    return rows.join(stop_words.select(F.lower("word").alias("stop")), F.lower(column) == F.col("stop"), "left_anti")
+    # Spark would move an anti-join below a count, and then look up every token instead of every distinct one.
+    marked = rows.join(stop_words.select(F.lower("word").alias("stop")), F.lower(column) == F.col("stop"), "left")
+    return marked.where(F.col("stop").isNull()).drop("stop")
 
 
 def collect_if_small(words: DataFrame) -> pa.Table | None:

@@ -19,6 +19,7 @@ from boardmood.functions.measures import (
     sums,
 )
 from boardmood.functions.posts import badge_votes, title_category
+from boardmood.operators.ranking import top_k_per_group
 
 # The ranges that the dashboard offers, in days.
 TIME_RANGES = {"all": None, "1d": 1, "7d": 7, "30d": 30}
@@ -102,6 +103,16 @@ def detail_rows(articles: DataFrame, n: int = DETAIL_ROWS) -> DataFrame:
     return articles.select("row_id", *DETAIL_COLUMNS).orderBy("row_id").limit(n)
 
 
+def most_confident(articles: DataFrame, n: int = 5) -> DataFrame:
+    """Per day and ``side``, the ``n`` positive or negative articles of which the model is surest."""
+    score = F.col("sentiment_score")
+    sides = F.array(*(F.when(has_label(label), label) for label in (POSITIVE, NEGATIVE)))
+    scored = with_report_day(articles).where(score.isNotNull() & ~F.isnan(score))
+    sided = scored.withColumn("side", F.explode(sides)).where(F.col("side").isNotNull())
+    ranked = top_k_per_group(sided, ["report_day", "side"], [score.desc(), F.asc("row_id")], n, "row_rank")
+    return ranked.select("report_day", "side", "row_rank", "row_id", "title", "url", score)
+
+
 def rolling_sentiment(articles: DataFrame, days: int = 7) -> DataFrame:
     """Volume and net sentiment over a trailing window, for every date from the first article's to the last's."""
     daily = with_report_day(articles).groupBy(F.col("report_day").alias("day")).agg(*sentiment_counts())

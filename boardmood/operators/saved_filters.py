@@ -17,10 +17,11 @@ from boardmood.functions.measures import fraction, sentiment_counts
 from boardmood.operators.ranking import top_k_per_group
 from boardmood.operators.reports import DETAIL_COLUMNS, DETAIL_ROWS, Request, daily_trend
 from boardmood.operators.terms import TOP_TERMS, term_counts, top_terms
+from boardmood.operators.word_cloud import word_cloud
 from boardmood.sources.scratch import scratch_folder
 
-# One pass over the articles answers this many filters; more of them take further passes.
-FILTERS_PER_PASS = 64
+# One pass over the articles answers as many filters as a bigint has value bits; more take further passes.
+FILTERS_PER_PASS = 63
 
 
 @dataclass(frozen=True)
@@ -29,12 +30,19 @@ class RequestSet:
 
     filter_ids: dict[Request, list[int]]
 
+    def mark(self, articles: DataFrame) -> DataFrame:
+        """Add ``requests``, a number with a bit set for each request that keeps the article."""
+        bits = (F.when(request.keeps(), 1 << number).otherwise(0) for number, request in enumerate(self.filter_ids))
+        return articles.withColumn("requests", sum(bits, F.lit(0).cast("long")))
+
+    def split(self, marked: DataFrame) -> DataFrame:
+        """One row for each bit that is set in ``requests``, with its number as ``request``."""
+        numbered = marked.withColumn("request", F.explode(F.sequence(F.lit(0), F.lit(len(self.filter_ids)))))
+        return numbered.where(F.bit_get("requests", "request") == 1).drop("requests")
+
     def tag(self, articles: DataFrame) -> DataFrame:
-        """One row per article and request that keeps it, with the request's number as ``request``."""
-        tags = [F.when(request.keeps(), number).otherwise(-1) for number, request in enumerate(self.filter_ids)]
-        # With a plain explode Spark would add a filter that runs every pattern a second time.
-        tagged = articles.withColumn("request", F.explode_outer(F.array_remove(F.array(F.lit(-1), *tags), -1)))
-        return tagged.where(F.col("request").isNotNull())
+        """One row per article and ``request`` that keeps it."""
+        return self.split(self.mark(articles))
 
     def to_filters(self, answers: DataFrame) -> DataFrame:
         """Give the rows of each ``request`` to every ``filter_id`` that makes it."""
@@ -54,18 +62,16 @@ def request_sets(filters: DataFrame, report_time: datetime) -> Iterator[RequestS
         yield RequestSet(filter_ids)
 
 
-def answer_filters(
-    articles: DataFrame, filters: DataFrame, report_time: datetime, answer: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The rows that ``answer`` makes per ``request`` of the tagged articles, for every ``filter_id``."""
-    passes = (each.to_filters(answer(each.tag(articles))) for each in request_sets(filters, report_time))
+def answer_filters(filters: DataFrame, report_time: datetime, answer: Callable[[RequestSet], DataFrame]) -> DataFrame:
+    """The rows that ``answer`` makes for each ``request`` of a set, for every ``filter_id``."""
+    passes = (requests.to_filters(answer(requests)) for requests in request_sets(filters, report_time))
     first, second = next(passes), next(passes, None)
     if second is None:
         return first
-    folder = scratch_folder(articles.sparkSession, "answers")
+    folder = scratch_folder(filters.sparkSession, "answers")
     for answers in chain([first, second], passes):
         answers.write.parquet(folder, mode="append")
-    return articles.sparkSession.read.schema(first.schema).parquet(folder)
+    return filters.sparkSession.read.schema(first.schema).parquet(folder)
 
 
 def kpis_of_counts(counts: DataFrame, filters: DataFrame) -> DataFrame:
@@ -80,25 +86,36 @@ def kpis_of_counts(counts: DataFrame, filters: DataFrame) -> DataFrame:
 def kpis_per_filter(articles: DataFrame, filters: DataFrame, report_time: datetime) -> DataFrame:
     """Headline figures for every filter. One with a malformed keyword keeps nothing and is marked so."""
     counts = answer_filters(
-        articles, filters, report_time, lambda tagged: tagged.groupBy("request").agg(*sentiment_counts("n_total"))
+        filters, report_time, lambda requests: requests.tag(articles).groupBy("request").agg(*sentiment_counts("n_total"))
     )
     return kpis_of_counts(counts, filters)
 
 
 def trend_per_filter(articles: DataFrame, filters: DataFrame, report_time: datetime) -> DataFrame:
     """The daily sentiment trend of every filter."""
-    return answer_filters(articles, filters, report_time, lambda tagged: daily_trend(tagged, ["request"]))
+    return answer_filters(filters, report_time, lambda requests: daily_trend(requests.tag(articles), ["request"]))
 
 
 def top_terms_per_filter(
     articles: DataFrame, filters: DataFrame, report_time: datetime, stop_words: DataFrame, k: int = TOP_TERMS
 ) -> DataFrame:
-    """The ``k`` commonest terms of every filter."""
+    """The ``k`` commonest terms of every filter. An article's tokens are counted once, however many keep it."""
+
+    def commonest(requests: RequestSet) -> DataFrame:
+        shared_counts = term_counts(requests.mark(articles), stop_words, ["requests"])
+        counts = requests.split(shared_counts).groupBy("request", "term").agg(F.sum("n").alias("n"))
+        return top_terms(counts, k, ["request"])
 
-    def commonest(tagged: DataFrame) -> DataFrame:
-        return top_terms(term_counts(tagged, stop_words, ["request"]), k, ["request"])
+    return answer_filters(filters, report_time, commonest)
 
-    return answer_filters(articles, filters, report_time, commonest)
+
+def word_cloud_per_filter(
+    articles: DataFrame, filters: DataFrame, report_time: datetime, stop_words: DataFrame, k: int = TOP_TERMS
+) -> DataFrame:
+    """The word cloud of every filter. Spellings and phrases are decided by that filter's articles alone."""
+    return answer_filters(
+        filters, report_time, lambda requests: word_cloud(requests.tag(articles), stop_words, k, ["request"])
+    )
 
 
 def detail_rows_per_filter(
@@ -106,8 +123,8 @@ def detail_rows_per_filter(
 ) -> DataFrame:
     """The first ``n`` articles of every filter in snapshot order, numbered by ``row_rank``."""
 
-    def first_rows(tagged: DataFrame) -> DataFrame:
-        ranked = top_k_per_group(tagged, ["request"], [F.asc("row_id")], n, "row_rank")
+    def first_rows(requests: RequestSet) -> DataFrame:
+        ranked = top_k_per_group(requests.tag(articles), ["request"], [F.asc("row_id")], n, "row_rank")
         return ranked.select("request", "row_id", "row_rank", *DETAIL_COLUMNS)
 
-    return answer_filters(articles.select("row_id", *DETAIL_COLUMNS), filters, report_time, first_rows)
+    return answer_filters(filters, report_time, first_rows)

@@ -1,12 +1,13 @@
 """Splits cleaned Chinese text into words.
 
-``articles`` have ``clean_content`` and a ``dictionary`` has ``(word, freq)``. Tokens keep their order, case
-and repeats, and have at least two characters. With a dictionary that can be broadcast, nothing is shuffled.
+``articles`` have ``clean_content``. Tokens keep their order, case and repeats, and have at least two characters.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,50 +23,70 @@ WORD_LIST = "array<string>"
 SegmenterLoader = Callable[[list[tuple[str, int | None]]], Callable[[str], Iterable[str]]]
 
 
-def with_cut(articles: DataFrame, dictionary: DataFrame, method: Callable, name: str, result_type: str) -> DataFrame:
-    """Add what one of the :mod:`word_cuts` methods makes of each article."""
-    words = collect_if_small(dictionary.select("word", "freq"))
-    if words is not None:
-        lexicon = word_cuts.build_lexicon(dict(zip(words["word"].to_pylist(), words["freq"].to_pylist())))
-        shared = articles.sparkSession.sparkContext.broadcast(lexicon)
+class Dictionary:
+    """The segmenter's ``(word, freq)`` entries. They are read on first use and stay as they were then.
 
-        @F.arrow_udf(result_type)
-        def cut(texts: pa.Array) -> pa.Array:
-            return word_cuts.cut_texts(texts.to_pylist(), method, shared.value)
+    A dictionary within the broadcast limits goes to every executor, and segmenting shuffles nothing. A larger
+    one is joined to the articles, each of which is then cut with just the words that occur in it.
+    """
+
+    def __init__(self, entries: DataFrame):
+        self.entries = entries.select("word", "freq")
+
+    @cached_property
+    def frequencies(self) -> dict[str, int | None] | None:
+        """The entries, or ``None`` if there are too many to broadcast."""
+        words = collect_if_small(self.entries)
+        return None if words is None else dict(zip(words["word"].to_pylist(), words["freq"].to_pylist()))
+
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        return self.entries.sparkSession.sparkContext.broadcast(word_cuts.build_lexicon(self.frequencies))
 
-        # Otherwise Spark copies the call into later filters and cuts each text twice.
-        return articles.withColumn(name, cut.asNondeterministic()("clean_content"))
+    @cached_property
+    def _table_and_total(self) -> tuple[DataFrame, int]:
+        table = materialize(self.entries, "dictionary")
+        return table, int(table.select(F.sum(F.greatest("freq", F.lit(1)).cast("decimal(38)"))).first()[0])
 
-    total = int(dictionary.select(F.sum(F.greatest("freq", F.lit(1)).cast("decimal(38)"))).first()[0] or 1)
+    def cut(self, articles: DataFrame, method: Callable, name: str, result_type: str = WORD_LIST) -> DataFrame:
+        """Add what one of the :mod:`word_cuts` methods makes of each article."""
+        if self.frequencies is not None:
+            lexicon = self._broadcast
 
-    @F.arrow_udf(result_type)
-    def cut_with_own_words(texts: pa.Array, found: pa.Array) -> pa.Array:
-        frequencies = {entry["word"]: entry["freq"] for entry in found.flatten().to_pylist()}
-        return word_cuts.cut_texts(texts.to_pylist(), method, word_cuts.build_lexicon(frequencies, total))
+            @F.arrow_udf(result_type)
+            def cut(texts: pa.Array) -> pa.Array:
+                return word_cuts.cut_texts(texts.to_pylist(), method, lexicon.value)
+
+            # Otherwise Spark copies the call into later filters and cuts each text twice.
+            return articles.withColumn(name, cut.asNondeterministic()("clean_content"))
+
+        table, total = self._table_and_total
+
+        @F.arrow_udf(result_type)
+        def cut_with_own_words(texts: pa.Array, found: pa.Array) -> pa.Array:
+            frequencies = {entry["word"]: entry["freq"] for entry in found.flatten().to_pylist()}
+            return word_cuts.cut_texts(texts.to_pylist(), method, word_cuts.build_lexicon(frequencies, total))
 
-    supplied = with_words_found(articles, "clean_content", dictionary.select("word", "freq"))
-    result = cut_with_own_words.asNondeterministic()("clean_content", "words_found")
-    return supplied.withColumn(name, result).drop("words_found")
+        result = cut_with_own_words.asNondeterministic()("clean_content", "words_found")
+        return with_words_found(articles, "clean_content", table).withColumn(name, result).drop("words_found")
 
 
-def with_tokens(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
+def with_tokens(articles: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Add ``tokens``: from left to right the longest word, else a run of ASCII letters and digits, else nothing."""
-    return with_cut(articles, dictionary, word_cuts.longest_match, "tokens", WORD_LIST)
+    return dictionary.cut(articles, word_cuts.longest_match, "tokens")
 
 
-def with_most_probable_tokens(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
+def with_most_probable_tokens(articles: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Add the ``tokens`` and ``log_prob`` of the likeliest cut, which settles overlapping words by frequency."""
-    best = f"struct<tokens: {WORD_LIST}, log_prob: double>"
-    return with_cut(articles, dictionary, word_cuts.most_probable, "best", best).select(*articles.columns, "best.*")
+    cuts = dictionary.cut(articles, word_cuts.most_probable, "best", f"struct<tokens: {WORD_LIST}, log_prob: double>")
+    return cuts.select(*articles.columns, "best.*")
 
 
-def with_supplied_tokens(articles: DataFrame, dictionary: DataFrame, load: SegmenterLoader) -> DataFrame:
+def with_supplied_tokens(articles: DataFrame, dictionary: Dictionary, load: SegmenterLoader) -> DataFrame:
     """Add ``tokens`` from an outside segmenter, which each task loads once and tells the dictionary's words."""
-    words = collect_if_small(dictionary.select("word", "freq"))
-    if words is None:
+    if dictionary.frequencies is None:
         raise ValueError("An outside segmenter holds the whole dictionary, and this one is too large to broadcast.")
-    entries = sorted(zip(words["word"].to_pylist(), words["freq"].to_pylist()))
-    shared = articles.sparkSession.sparkContext.broadcast(entries)
+    shared = articles.sparkSession.sparkContext.broadcast(sorted(dictionary.frequencies.items()))
 
     @F.arrow_udf(WORD_LIST)
     def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -79,19 +100,19 @@ def with_supplied_tokens(articles: DataFrame, dictionary: DataFrame, load: Segme
 
 
 def dictionary_candidates(
-    articles: DataFrame, dictionary: DataFrame, min_articles: int = 5, max_length: int = 4
+    articles: DataFrame, dictionary: Dictionary, min_articles: int = 5, max_length: int = 4
 ) -> DataFrame:
     """Short runs of Chinese characters that :func:`with_tokens` keeps skipping: likely slang that is not yet listed."""
-    gaps = with_cut(articles, dictionary, word_cuts.unmatched_runs, "tokens", WORD_LIST)
+    gaps = dictionary.cut(articles, word_cuts.unmatched_runs, "tokens")
     counts = count_occurrences(gaps).where((F.length("term") <= max_length) & (F.col("n_articles") >= min_articles))
     return counts.withColumnRenamed("term", "candidate")
 
 
-def with_tokens_beyond_dictionary(articles: DataFrame, dictionary: DataFrame, min_articles: int = 2) -> DataFrame:
+def with_tokens_beyond_dictionary(articles: DataFrame, dictionary: Dictionary, min_articles: int = 2) -> DataFrame:
     """Add the likeliest ``tokens`` under the dictionary and the unlisted words that these articles keep using.
 
     The unlisted words are the :func:`dictionary_candidates`, with their counts as frequencies.
     """
     unlisted = dictionary_candidates(articles, dictionary, min_articles).select("candidate", "n")
-    extended = materialize(dictionary.select("word", "freq").union(unlisted), "extended_dictionary")
+    extended = Dictionary(materialize(dictionary.entries.union(unlisted), "extended_dictionary"))
     return with_most_probable_tokens(articles, extended).drop("log_prob")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from boardmood.functions.dates import local_time
 from boardmood.functions.measures import net_sentiment, sentiment_counts
-from boardmood.functions.tokens import is_number
+from boardmood.functions.tokens import each_token, is_number
 from boardmood.operators.lexicons import without_stop_words
 from boardmood.operators.ranking import top_k, top_k_per_group
 from boardmood.sources.scratch import materialize
@@ -21,8 +21,9 @@ TOP_TERMS = 80
 
 
 def only_terms(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The rows whose ``term`` is neither a bare number nor a stop word."""
-    return without_stop_words(tokens.where(~is_number(F.col("term"))), stop_words)
+    """The rows whose ``term`` is not null, a bare number or a stop word."""
+    term = F.col("term")
+    return without_stop_words(tokens.where(term.isNotNull() & ~is_number(term)), stop_words)
 
 
 def count_occurrences(articles: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def term_frequencies(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def term_counts(articles: DataFrame, stop_words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The occurrences ``n`` of each term, within each group if there are grouping columns."""
-    tokens = articles.select(*by, F.explode("tokens").alias("term"))
+    tokens = articles.select(*by, each_token())
     return only_terms(tokens.groupBy(*by, "term").agg(F.count("*").alias("n")), stop_words)
 
 
@@ -62,7 +63,7 @@ def top_terms(counts: DataFrame, k: int = TOP_TERMS, by: Sequence[str] = ()) ->
 
 def term_sentiment(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
     """For each term, how the articles that mention it divide into positive and negative."""
-    mentions = articles.select("sentiment_label", F.explode(F.array_distinct("tokens")).alias("term"))
+    mentions = articles.select("sentiment_label", each_token(F.array_distinct("tokens")))
     counts = only_terms(mentions.groupBy("term").agg(*sentiment_counts()), stop_words)
     return counts.withColumn("net_sentiment", net_sentiment())
 
@@ -78,7 +79,7 @@ def surging_terms(
     """The terms whose share of the talk from ``since`` on has risen most over the ``base_days`` before."""
     time = F.col("created_at")
     tokens = articles.where(time >= local_time(since - timedelta(days=base_days))).select(
-        (time >= local_time(since)).alias("recent"), F.explode("tokens").alias("term")
+        (time >= local_time(since)).alias("recent"), each_token()
     )
     periods = F.count_if("recent").alias("n_recent"), F.count_if(~F.col("recent")).alias("n_base")
     counts = materialize(only_terms(tokens.groupBy("term").agg(*periods), stop_words), "period_counts")

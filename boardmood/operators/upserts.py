@@ -14,9 +14,10 @@ from boardmood.schemas import ARTICLE_KEY, FIXED_COLUMNS, REFRESHED_COLUMNS
 SEQUENCE_COLUMNS = ["first_seq", "last_seq"]
 
 
-def unsequenced(articles: DataFrame) -> DataFrame:
-    """Articles that do not come from the item feed. They count as newer than what is stored when they arrive."""
-    return articles.withColumns(dict.fromkeys(SEQUENCE_COLUMNS, F.lit(None).cast("long")))
+def with_sequence_columns(articles: DataFrame) -> DataFrame:
+    """Give null sequence numbers to articles from outside the item feed. They count as newer than what is stored."""
+    missing = [column for column in SEQUENCE_COLUMNS if column not in articles.columns]
+    return articles.select("*", *(F.lit(None).cast("long").alias(column) for column in missing))
 
 
 def with_stored(incoming: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:

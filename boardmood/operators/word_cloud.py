@@ -1,4 +1,6 @@
-"""The words and two-word phrases of the word cloud."""
+"""The words and two-word phrases of the word cloud. With grouping columns ``by``, each group has its own cloud."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,76 +8,80 @@ from pyspark.sql import functions as F
 from boardmood.functions.measures import log_likelihood_ratio
 from boardmood.functions.tokens import is_number, singular_spelling, term_stem
 from boardmood.operators.lexicons import without_stop_words
-from boardmood.operators.terms import TOP_TERMS, term_counts, top_terms
+from boardmood.operators.terms import TOP_TERMS, top_terms
 from boardmood.sources.scratch import materialize
 
 # Two words form a phrase if their log-likelihood ratio exceeds this.
 PHRASE_THRESHOLD = 30
 
 
-def fold_variants(counts: DataFrame) -> DataFrame:
+def fold_variants(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(stem, term, n)``: case variants and simple plurals together under their commonest spelling.
 
     A plural counts for its spelling without the 's', but only if the singular occurs in some spelling.
     Both outcomes are carried through the aggregation, so the vocabulary is never joined with itself.
     """
-    spelled = counts.select("term", "n", singular_spelling(F.col("term")).alias("singular"))
+    term = F.col("term")
     spellings = (
-        spelled.withColumn("stem", term_stem(F.col("term")))
-        .repartition("stem")
-        .groupBy("stem", "singular")
+        counts.withColumns({"stem": term_stem(term), "singular": singular_spelling(term)})
+        .repartition(*by, "stem")
+        .groupBy(*by, "stem", "singular")
         .agg(
             F.sum("n").alias("n"),
-            F.bool_or(F.col("term") == F.col("singular")).alias("singular_occurs"),
-            F.min(F.struct(-F.col("n"), "term")).alias("as_written"),
+            F.bool_or(term == F.col("singular")).alias("singular_occurs"),
+            F.min(F.struct(-F.col("n"), term)).alias("as_written"),
         )
     )
     as_singular = F.min(F.struct(-F.col("n"), "singular"))["singular"]
     spelling = F.when(F.bool_or("singular_occurs"), as_singular).otherwise(F.min("as_written")["term"])
-    return spellings.groupBy("stem").agg(spelling.alias("term"), F.sum("n").alias("n"))
-
+    return spellings.groupBy(*by, "stem").agg(spelling.alias("term"), F.sum("n").alias("n"))
 
-def pair_counts(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """``(term, n)`` for neighbouring words of one article. Numbers are passed over; a stop word parts its neighbours."""
-    words = articles.select(F.filter("tokens", lambda token: ~is_number(token)).alias("words"))
-    neighbours = words.select("words", F.posexplode_outer("words").alias("pos", "first")).select(
-        "first", F.get("words", F.col("pos") + 1).alias("second")
-    )
-    pairs = neighbours.where(F.col("second").isNotNull()).groupBy("first", "second").agg(F.count("*").alias("n"))
-    pairs = without_stop_words(without_stop_words(pairs, stop_words, "first"), stop_words, "second")
-    return pairs.select(F.concat_ws(" ", "first", "second").alias("term"), "n")
-
-
-def _phrases(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
-    """The folded pairs that pass the test, with their ``score`` and the stems of their two words."""
-    scored = fold_variants(pairs).drop("stem")
-    for side, end in (("first", 1), ("second", -1)):
-        word = words.select(F.col("stem").alias(side), F.col("n").alias(f"n_{side}"))
-        scored = scored.withColumn(side, term_stem(F.substring_index("term", " ", end))).join(word, side)
-    sized = scored.withColumn("total", words.select(F.sum("n")).scalar())
-    score = log_likelihood_ratio(*map(F.col, ("n", "n_first", "n_second", "total")))
-    return sized.select("term", "n", score.alias("score"), "first", "second").where(F.col("score") > threshold)
 
+def _words_and_pairs(articles: DataFrame, stop_words: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The folded words, and ``(term, next, n)`` for neighbours within an article, from one pass over the articles.
 
-def _folded_words(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
-    return materialize(fold_variants(term_counts(articles, stop_words)), "words")
+    Numbers are passed over, while a stop word keeps the words on either side of it apart.
+    """
+    lists = articles.select(*by, F.filter("tokens", lambda token: ~is_number(token)).alias("words"))
+    placed = lists.select("*", F.posexplode_outer("words").alias("pos", "term")).where(F.col("term").isNotNull())
+    neighbours = placed.groupBy(*by, "term", F.get("words", F.col("pos") + 1).alias("next"))
+    counts = materialize(without_stop_words(neighbours.agg(F.count("*").alias("n")), stop_words), "neighbours")
+    words = materialize(fold_variants(counts.groupBy(*by, "term").agg(F.sum("n").alias("n")), by), "words")
+    return words, without_stop_words(counts.where(F.col("next").isNotNull()), stop_words, "next")
+
+
+def _phrases(words: DataFrame, pairs: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
+    """The folded pairs that pass the test, with their ``score`` and the stems ``first`` and ``second``."""
+    scored = fold_variants(pairs.withColumn("term", F.concat_ws(" ", "term", "next")), by)
+    # A pair's stem is its first word in lower case and the stem of its second.
+    stems = {"first": singular_spelling(F.substring_index("stem", " ", 1)), "second": F.substring_index("stem", " ", -1)}
+    for side, stem in stems.items():
+        word = words.select(*by, F.col("stem").alias(side), F.col("n").alias(f"n_{side}"))
+        scored = scored.withColumn(side, stem).join(word, [*by, side], "left")
+    totals = words.groupBy(*by).agg(F.sum("n").alias("total"))
+    scored = scored.join(totals, list(by), "left") if by else scored.withColumn("total", totals.scalar())
+    score = log_likelihood_ratio(*map(F.col, ("n", "n_first", "n_second", "total")))
+    return scored.select(*by, "term", "n", score.alias("score"), *stems).where(F.col("score") > threshold)
 
 
 def collocations(articles: DataFrame, stop_words: DataFrame, threshold: float = PHRASE_THRESHOLD) -> DataFrame:
     """``(phrase, n, score)`` for the neighbouring words that are strongly associated."""
-    phrases = _phrases(pair_counts(articles, stop_words), _folded_words(articles, stop_words), threshold)
+    phrases = _phrases(*_words_and_pairs(articles, stop_words, ()), (), threshold)
     return phrases.select(F.col("term").alias("phrase"), "n", "score")
 
 
 def word_cloud(
-    articles: DataFrame, stop_words: DataFrame, k: int = TOP_TERMS, threshold: float = PHRASE_THRESHOLD
+    articles: DataFrame,
+    stop_words: DataFrame,
+    k: int = TOP_TERMS,
+    by: Sequence[str] = (),
+    threshold: float = PHRASE_THRESHOLD,
 ) -> DataFrame:
     """The ``k`` heaviest words and phrases. A word does not keep the occurrences that its phrases take."""
-    words = _folded_words(articles, stop_words)
-    phrases = _phrases(pair_counts(articles, stop_words), words, threshold)
-    # A phrase holds a space and a stem does not, so the phrase can serve as its own stem.
-    transfers = phrases.select(
-        F.stack(F.lit(3), "term", "term", "n", "first", F.lit(None), -F.col("n"), "second", F.lit(None), -F.col("n"))
-    ).toDF("stem", "term", "n")
-    counts = words.unionByName(transfers).groupBy("stem").agg(F.max("term").alias("term"), F.sum("n").alias("n"))
-    return top_terms(counts.where(F.col("n") > 0), k)
+    words, pairs = _words_and_pairs(articles, stop_words, by)
+    # A phrase holds a space and a word's stem does not, so the phrase can serve as its own stem.
+    transfers = _phrases(words, pairs, by, threshold).selectExpr(
+        *by, "stack(3, term, term, n, `first`, NULL, -n, `second`, NULL, -n) AS (stem, term, n)"
+    )
+    counts = words.unionByName(transfers).groupBy(*by, "stem").agg(F.max("term").alias("term"), F.sum("n").alias("n"))
+    return top_terms(counts.where(F.col("n") > 0), k, by)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from boardmood.functions.dates import WINDOW_DAYS, recent_days
 from boardmood.operators.cleaning import with_clean_content
-from boardmood.operators.segmentation import with_tokens
+from boardmood.operators.segmentation import Dictionary, with_tokens
 from boardmood.operators.sentiment import SentimentModel, with_sentiment
 from boardmood.operators.upserts import patch_rows, with_outcome
-from boardmood.schemas import ANALYZED_ARTICLES, ARTICLE_KEY, ARTICLES, REFRESHED_COLUMNS
+from boardmood.schemas import ANALYZED_ARTICLES, ARTICLE_KEY, REFRESHED_COLUMNS
 from boardmood.sources.day_table import DayTable
 from boardmood.sources.scratch import materialize
 from boardmood.sources.snapshot_csv import publish_snapshot
@@ -29,9 +29,9 @@ log = logging.getLogger(__name__)
 class Analyzer:
     """A dictionary, a sentiment model and a way of segmenting from :mod:`boardmood.operators.segmentation`."""
 
-    dictionary: DataFrame
+    dictionary: Dictionary
     model: SentimentModel
-    segment: Callable[[DataFrame, DataFrame], DataFrame] = with_tokens
+    segment: Callable[[DataFrame, Dictionary], DataFrame] = with_tokens
 
     def __call__(self, articles: DataFrame) -> DataFrame:
         """Add ``clean_content``, ``tokens``, ``sentiment_label`` and ``sentiment_score``."""
@@ -47,7 +47,7 @@ class AnalysisReport:
     preview: list[Row]
 
 
-def preview_scores(analyzed: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
+def preview(analyzed: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """Title, label and score of the first articles of the newest day."""
     first = analyzed.orderBy(F.desc("table_day"), "article_id").limit(n)
     return first.select("title", "sentiment_label", "sentiment_score")
@@ -62,7 +62,7 @@ def analyze_window(
     model cannot be loaded.
     """
     analyzed = materialize(analyzer(spread(store.read(recent_days(run_day, days)))), "analyzed")
-    report = AnalysisReport(analyzed, analyzed.count(), preview_scores(analyzed).collect())
+    report = AnalysisReport(analyzed, analyzed.count(), preview(analyzed).collect())
     if report.n_articles:
         publish_snapshot(analyzed, snapshot)
         log.info("Analysed %d articles, starting with %s", report.n_articles, report.preview)
@@ -76,29 +76,24 @@ def analyzed_table(spark: SparkSession, name: str) -> DayTable:
     return DayTable(spark, name, ANALYZED_ARTICLES)
 
 
-def update_analyzed(table: DayTable, articles: DataFrame, days: list[date], analyzer: Analyzer) -> DataFrame:
-    """Bring the table up to date with articles of the given days, and return the keys that were analysed.
-
-    A stored body never changes, so only articles that the table lacks reach the model. The others just
-    pass on their new title and badge. A day is rewritten only if one of those differs.
-    """
-    outcomes = with_outcome(articles, table.read(days))
-    is_new = F.col("outcome") == "inserted"
-    changes = outcomes.where(F.col("outcome") != "unchanged").withColumn("content", F.when(is_new, F.col("content")))
-    changes = materialize(changes.select(*ARTICLES.names, is_new.alias("is_new")), "changes")
-    only_gains = dict(changes.groupBy("table_day").agg(F.bool_and("is_new")).collect())
-    rewritten = [day for day, gains in only_gains.items() if not gains]
-    new = changes.where("is_new").drop("is_new")
-    if only_gains:
-        updates = changes.withColumn("is_update", ~F.col("is_new")).where("is_update")
-        kept = patch_rows(table.read(rewritten), updates, {"is_update": REFRESHED_COLUMNS})
-        table.write(kept.unionByName(analyzer(spread(new))), replace=rewritten)
-    return new.select(*ARTICLE_KEY)
-
-
 def update_window(
     store: ArticleStore, run_day: date, analyzer: Analyzer, table: DayTable, days: int = WINDOW_DAYS
 ) -> DataFrame:
-    """The incremental analysis job: :func:`update_analyzed` for the run day and the days before it."""
+    """The incremental analysis job: bring the table up to date for the window, and return the keys it analysed.
+
+    A stored body never changes, so only articles that the table lacks reach the model, and the others just
+    pass on their new title and badge. Finding out which is which reads no bodies.
+    """
     window = recent_days(run_day, days)
-    return update_analyzed(table, store.read(window), window, analyzer)
+    articles, is_new = store.read(window), F.col("outcome") == "inserted"
+    outcomes = with_outcome(articles, table.read(window)).where(F.col("outcome") != "unchanged")
+    changes = materialize(outcomes.select(*ARTICLE_KEY, *REFRESHED_COLUMNS, is_new.alias("is_new")), "changes")
+    new_keys = changes.where("is_new").select(*ARTICLE_KEY)
+
+    def combine(analyzed: DataFrame, changes: DataFrame) -> DataFrame:
+        updates = changes.withColumn("is_update", ~F.col("is_new")).where("is_update")
+        refreshed = patch_rows(analyzed, updates, {"is_update": REFRESHED_COLUMNS})
+        return refreshed.unionByName(analyzer(articles.join(new_keys, ARTICLE_KEY, "left_semi")))
+
+    table.merge(changes, combine)
+    return new_keys

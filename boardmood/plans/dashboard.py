@@ -1,11 +1,11 @@
 """The report job: the five panels of the dashboard, for one request."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardmood.concurrency import side_by_side
 from boardmood.functions.tokens import parse_tokens
 from boardmood.operators.reports import DETAIL_COLUMNS, Request, daily_trend, detail_rows, kpis, label_shares
 from boardmood.operators.word_cloud import word_cloud
@@ -51,15 +51,14 @@ def build_dashboard(
         "term": lambda: word_cloud(spread(kept), load_stop_words(spark, stop_words)),
         "detail": lambda: detail_rows(kept),
     }
-    with Publication(spark, output).new_edition() as edition, ThreadPoolExecutor(len(panels)) as threads:
 
-        @inheritable_thread_target(spark)
-        def write(name: str) -> DataFrame:
-            panel = panels[name]()
-            panel.write.parquet(f"{edition}/{name}")
-            return spark.read.schema(panel.schema).parquet(f"{edition}/{name}")
+    def write(name: str, edition: str) -> DataFrame:
+        panel = panels[name]()
+        panel.write.parquet(f"{edition}/{name}")
+        return spark.read.schema(panel.schema).parquet(f"{edition}/{name}")
 
-        return dict(zip(panels, threads.map(write, panels)))
+    with Publication(spark, output).new_edition() as edition:
+        return dict(zip(panels, side_by_side(spark, [partial(write, name, edition) for name in panels])))
 
 
 def read_panel(spark: SparkSession, output: str, name: str) -> DataFrame:

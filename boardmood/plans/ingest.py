@@ -1,11 +1,13 @@
 """Brings articles into the store, from the crawler's item feed or from the pages it saved."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardmood.concurrency import side_by_side
 from boardmood.functions.dates import days_before
 from boardmood.operators import crawl as crawling
 from boardmood.operators.crawl import Crawl
@@ -17,11 +19,11 @@ from boardmood.operators.items import (
     rejected_items,
     route_to_days,
 )
-from boardmood.operators.upserts import unsequenced
+from boardmood.operators.upserts import SEQUENCE_COLUMNS
 from boardmood.schemas import ITEM_FEED, QUARANTINE
 from boardmood.sources.editions import Publication
 from boardmood.sources.item_log import append_new_items
-from boardmood.sources.scratch import materialize
+from boardmood.sources.scratch import materialize, materialized
 from boardmood.sources.store import ArticleStore
 from boardmood.sources.tables import read_if_present, read_table
 
@@ -45,21 +47,20 @@ def crawl_of_run(run_day: date, domains: tuple[str, ...], nearest_year: bool = F
     return Crawl(days_before(run_day, 1), domains, nearest_year=nearest_year)
 
 
-def split_feed(items: DataFrame, accepted: str, quarantine: str) -> None:
-    """Add each item, once, to the folder of accepted items or with its reason to the quarantine."""
-    append_new_items(accepted_items(items), accepted)
-    append_new_items(rejected_items(items), quarantine)
+def _screen[T](items: DataFrame, quarantine: str, take: Callable[[DataFrame], T]) -> T:
+    """Quarantine the items that the store would refuse, while ``take`` deals with the others."""
+    actions = lambda: take(accepted_items(items)), lambda: append_new_items(rejected_items(items), quarantine)
+    return side_by_side(items.sparkSession, actions)[0]
 
 
-def _screen(items: DataFrame, quarantine: str) -> DataFrame:
-    """Quarantine the items that the store would refuse, and merge the others into articles."""
-    append_new_items(rejected_items(items), quarantine)
-    return merge_versions(route_to_days(accepted_items(items)))
+def split_feed(items: DataFrame, accepted: str, quarantine: str) -> None:
+    """Add each item, once, to the folder of accepted items or with its reason to the quarantine."""
+    _screen(items, quarantine, lambda valid: append_new_items(valid, accepted))
 
 
 def load_items(items: DataFrame, store: ArticleStore, quarantine: str) -> list[date]:
     """Load a part of the item feed, and return the days that changed. A bad item never stops the others."""
-    return store.upsert(_screen(items, quarantine))
+    return _screen(items, quarantine, lambda valid: store.upsert(merge_versions(route_to_days(valid))))
 
 
 def repair_quarantine(spark: SparkSession, quarantine: str, repaired_feed: str) -> DataFrame:
@@ -93,9 +94,13 @@ def _load_pages(
     listings: DataFrame, article_pages: DataFrame, crawl: Crawl, store: ArticleStore, quarantine: str
 ) -> list[date]:
     requests = crawling.article_requests(crawling.wanted_entries(listings, crawl))
-    items = materialize(as_feed(crawling.assemble_items(requests, article_pages, crawl)), "items")
-    # Fetch ids order these items among themselves, but cannot be compared with the feed's numbers.
-    return store.upsert(unsequenced(_screen(items, quarantine)))
+
+    def upsert(valid: DataFrame) -> list[date]:
+        # Fetch ids order these items among themselves, but cannot be compared with the feed's numbers.
+        return store.upsert(merge_versions(route_to_days(valid)).drop(*SEQUENCE_COLUMNS))
+
+    with materialized(as_feed(crawling.assemble_items(requests, article_pages, crawl)), "items") as items:
+        return _screen(items, quarantine, upsert)
 
 
 def ingest_crawl(archive: PageArchive, crawl: Crawl, store: ArticleStore, quarantine: str) -> list[date]:

@@ -18,6 +18,7 @@ from boardmood.operators.learning import (
     positive_probabilities,
     recall_by_class,
 )
+from boardmood.operators.segmentation import Dictionary
 from boardmood.operators.sentiment import NO_TEXT, model_text, with_sentiment
 from boardmood.schemas import ARTICLE_KEY
 from boardmood.sources.models import load_token_weights, save_token_weights
@@ -40,7 +41,7 @@ def _saved_and_loaded(examples: DataFrame, label: str, location: str) -> DataFra
 
 
 def train_on_hand_labels(
-    articles: DataFrame, labels: DataFrame, dictionary: DataFrame, held_out_from: date, model_location: str
+    articles: DataFrame, labels: DataFrame, dictionary: Dictionary, held_out_from: date, model_location: str
 ) -> TrainingReport:
     """Learn the forum's own language from the hand-labelled articles before a day, and score all from that day on."""
     hand_labels, is_earlier = latest_hand_labels(labels), F.col("table_day") < held_out_from

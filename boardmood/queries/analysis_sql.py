@@ -32,6 +32,10 @@ _SCORED, _ANALYZED = _scored("daily_articles"), _analyzed("daily_articles")
 
 ARTICLE_SENTIMENT = f"SELECT table_day, article_id, sentiment_label, sentiment_score FROM ({_SCORED})"
 WEEKLY_TREND = trend_of(f"(SELECT * FROM ({_SCORED}) WHERE {IN_WINDOW})")
+SCORE_PREVIEW = f"""
+SELECT title, sentiment_label, sentiment_score FROM ({_SCORED}) WHERE {IN_WINDOW}
+ORDER BY table_day DESC, article_id LIMIT 5
+"""
 ANALYZED_WINDOW = f"SELECT * FROM ({_ANALYZED}) WHERE {IN_WINDOW}"
 ANALYZED_STORE = f"""
 SELECT table_day, article_id, created_at, title, tokens, sentiment_label, sentiment_score FROM ({_ANALYZED})

@@ -5,8 +5,8 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from boardmood.operators.cleaning import with_clean_content
+from boardmood.operators.segmentation import Dictionary
 from boardmood.operators.sentiment import SentimentModel, cue_model
-from boardmood.operators.upserts import unsequenced
 from boardmood.plans.analysis import Analyzer
 from boardmood.plans.dashboard import with_token_lists
 from boardmood.plans.ingest import crawl_of_run
@@ -21,9 +21,9 @@ DOMAINS = ("forum.example",)
 CRAWL = crawl_of_run(RUN_DAY, DOMAINS)
 
 
-def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segmenter's dictionary: one ``(word, freq)`` entry per word."""
-    return load_dictionary(spark, table_path(data_dir, "dictionary_lines"))
+def dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
+    """The segmenter's dictionary."""
+    return Dictionary(load_dictionary(spark, table_path(data_dir, "dictionary_lines")))
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +59,5 @@ def empty_store(spark: SparkSession) -> ArticleTable:
 def store_copy(spark: SparkSession, data_dir: str) -> ArticleTable:
     """A working copy of the stored articles, written out day by day."""
     store = empty_store(spark)
-    store.upsert(unsequenced(read_table(spark, data_dir, "daily_articles")))
+    store.upsert(read_table(spark, data_dir, "daily_articles"))
     return store

@@ -47,6 +47,11 @@ def sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.label_shares(_snapshot(spark, data_dir))
 
 
+def most_confident_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's most clearly positive and negative articles: what to read when the trend moves."""
+    return reports.most_confident(_snapshot(spark, data_dir))
+
+
 def rolling_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily series, without gaps, of volume and net sentiment over the trailing week."""
     return reports.rolling_sentiment(_snapshot(spark, data_dir))

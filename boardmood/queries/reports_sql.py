@@ -31,6 +31,14 @@ FROM (VALUES ('all', NULL), ('1d', 1), ('7d', 7), ('30d', 30)) ranges (time_rang
 LEFT JOIN report_snapshot ON days IS NULL OR created_at >= {REPORT_TIME} - to_days(days) GROUP BY time_range
 """
 
+MOST_CONFIDENT_ARTICLES = """
+SELECT created_at::DATE AS report_day, side,
+       (row_number() OVER (PARTITION BY report_day, side ORDER BY sentiment_score DESC, row_id))::INT AS row_rank,
+       row_id, title, url, sentiment_score
+FROM report_snapshot JOIN (VALUES ('Positive'), ('Negative')) sides (side) ON contains(sentiment_label, side)
+WHERE created_at IS NOT NULL AND NOT isnan(sentiment_score) QUALIFY row_rank <= 5
+"""
+
 ROLLING_SENTIMENT = f"""
 WITH calendar AS (
     SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY))::DATE AS report_day

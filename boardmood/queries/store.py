@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from boardmood.functions.dates import WINDOW_DAYS, day_table_name, days_before, recent_days
 from boardmood.operators.crawl import Crawl
 from boardmood.operators.inventory import day_inventory
-from boardmood.operators.items import accepted_items, count_versions, merge_versions, rejected_items, route_to_days
+from boardmood.operators.items import (
+    accepted_items,
+    count_versions,
+    merge_versions,
+    rejected_items,
+    rejections_by_day,
+    route_to_days,
+)
 from boardmood.operators.upserts import change_log
 from boardmood.plans import ingest, retention
 from boardmood.queries import inputs
@@ -36,6 +43,11 @@ def validate_scraped_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("seq", "article_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
+def feed_rejections_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's scraping the store refuses, and why. A jump shows that the scraper needs attention."""
+    return rejections_by_day(read_table(spark, data_dir, "scraped_items"))
+
+
 def recover_listing_dated_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the quarantined items that have only a listing date; one row per item refused for its time."""
     quarantine = scratch_folder(spark, "quarantine")
@@ -132,3 +144,8 @@ def database_daily_upsert(spark: SparkSession, data_dir: str, url: str | None =
     database = _filled_database(spark, data_dir, url)
     ingest.load_items(read_table(spark, data_dir, "scraped_items"), database, scratch_folder(spark, "quarantine"))
     return database.read()
+
+
+def database_expire_day(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """:func:`expire_old_day` on a copy of the store in an in-process database, where it drops that day's table."""
+    return _retention_effect(_filled_database(spark, data_dir), retention.expire_day, run_day)

@@ -21,6 +21,13 @@ _TABLE_NAME = "'articles' || strftime(table_day, '%Y%m%d') AS table_name"
 
 ITEM_VERDICTS = f"SELECT seq, article_id, reason IS NULL AS accepted, reason FROM ({_JUDGED})"
 
+REJECTIONS_BY_DAY = f"""
+SELECT scrape_day, reason, count(*) AS n_items, count(*) / any_value(n_scraped) AS share
+FROM (SELECT scraped_at::DATE AS scrape_day, reason, count(*) OVER (PARTITION BY scraped_at::DATE) AS n_scraped
+      FROM ({_JUDGED}))
+WHERE reason IS NOT NULL GROUP BY scrape_day, reason
+"""
+
 RECOVERED_ITEMS = rf"""
 WITH untimed AS (SELECT * FROM ({_JUDGED}) WHERE reason = 'bad_time'),
 options AS (

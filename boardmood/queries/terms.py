@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardmood.operators import estimates, terms, topics, word_cloud
-from boardmood.operators.saved_filters import top_terms_per_filter
+from boardmood.operators.saved_filters import top_terms_per_filter, word_cloud_per_filter
 from boardmood.queries.inputs import REPORT_TIME, stop_words, tokenized_snapshot
 from boardmood.sources.tables import read_table
 
@@ -20,6 +20,11 @@ def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.term_frequencies(*_articles_and_stop_words(spark, data_dir))
 
 
+def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commonest terms, counted exactly and as they are spelled."""
+    return terms.top_terms(terms.term_counts(*_articles_and_stop_words(spark, data_dir)))
+
+
 def fold_term_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts with case variants and simple plurals merged under the commonest spelling."""
     folded = word_cloud.fold_variants(terms.term_counts(*_articles_and_stop_words(spark, data_dir)))
@@ -52,6 +57,12 @@ def filter_top_terms(spark: SparkSession, data_dir: str, report_time: datetime =
     return top_terms_per_filter(articles, read_table(spark, data_dir, "report_filters"), report_time, stops)
 
 
+def filter_word_clouds(spark: SparkSession, data_dir: str, report_time: datetime = REPORT_TIME) -> DataFrame:
+    """The word cloud that the dashboard shows for each saved request, phrases and merged spellings included."""
+    articles, stops = _articles_and_stop_words(spark, data_dir)
+    return word_cloud_per_filter(articles, read_table(spark, data_dir, "report_filters"), report_time, stops)
+
+
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest terms from a sketch, for a vocabulary that is too large to count in full."""
     return estimates.estimated_top_terms(*_articles_and_stop_words(spark, data_dir))

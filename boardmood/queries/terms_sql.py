@@ -84,6 +84,12 @@ TOP_TERMS_PER_FILTER = top_terms_of(
     f"SELECT filter_id, term, count(*) AS n FROM {_occurrences(FILTERED_ROWS)} GROUP BY ALL", by="filter_id"
 )
 
+WORD_CLOUD_PER_FILTER = f"""
+WITH kept AS MATERIALIZED (SELECT filter_id, row_id, tokens FROM {FILTERED_ROWS})
+SELECT saved.filter_id, cloud.* FROM report_filters saved,
+LATERAL ({word_cloud_of("(SELECT row_id, tokens FROM kept WHERE kept.filter_id = saved.filter_id)")}) cloud
+"""
+
 TERM_SENTIMENT = f"""
 SELECT term, count(*) AS n_articles, {POLAR_COUNTS}, (n_positive - n_negative) / n_articles AS net_sentiment
 FROM (SELECT DISTINCT row_id, sentiment_label, term FROM {_OCCURRENCES}) GROUP BY term

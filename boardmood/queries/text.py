@@ -25,6 +25,16 @@ def cleaning_effect_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_effect(spread(read_table(spark, data_dir, "daily_articles")))
 
 
+def load_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionary file as one ``(word, freq)`` entry per word."""
+    return dictionary(spark, data_dir).entries
+
+
+def load_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop-word file as a set of words."""
+    return stop_words(spark, data_dir)
+
+
 def tokenize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored article's words by longest match in the dictionary."""
     tokenized = segmentation.with_tokens(cleaned_articles(spark, data_dir), dictionary(spark, data_dir))

@@ -1,7 +1,7 @@
 """A catalog table with a partition per day, whose days can be replaced without ever being lost."""
 
 import time
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from boardmood.sources.tables import no_rows
 
+# A row group is the least that a task can take, and analysing articles costs far more than reading them.
+ROW_GROUP_BYTES = 8 * 2**20
+
 
 def on_days(days: Iterable[date]) -> Column:
     """Whether ``table_day`` is one of the days, in a form that prunes partitions."""
@@ -59,6 +62,20 @@ class DayTable:
         placed.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
         self._drop(self._superseded(self._revisions()))
 
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[date]:
+        """Apply changes that say by ``is_new`` whether they add a row or alter one, and return their days.
+
+        A day that only gains rows is appended to; only the others are rewritten. ``combine`` gets the rows
+        of those other days and the changes, and returns these rows as altered together with all new ones.
+        """
+        only_gains = dict(changes.groupBy("table_day").agg(F.bool_and("is_new")).collect())
+        rewritten = [day for day, gains in only_gains.items() if not gains]
+        if only_gains:
+            self.write(combine(self.read(rewritten), changes), replace=rewritten)
+        else:
+            self._drop(self._superseded(self._revisions()))
+        return sorted(only_gains)
+
     def drop_days(self, days: Iterable[date]) -> list[date]:
         """Drop those of the days that exist, with their data, and return them."""
         revisions = self._revisions()
@@ -66,18 +83,17 @@ class DayTable:
         self._drop([(day, revision) for day in present for revision in revisions[day]])
         return present
 
-    def _exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
-
     def _create(self) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}, revision BIGINT) "
-            "USING parquet PARTITIONED BY (table_day, revision)"
+            f"USING parquet OPTIONS ('parquet.block.size' = {ROW_GROUP_BYTES}) PARTITIONED BY (table_day, revision)"
         )
 
     def _revisions(self) -> dict[date, list[int]]:
+        if not self.spark.catalog.tableExists(self.name):
+            return {}
         revisions = {}
-        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self._exists() else ():
+        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
             day, revision = (part.partition("=")[2] for part in partition.split("/"))
             revisions.setdefault(date.fromisoformat(day), []).append(int(revision))
         return {day: sorted(found) for day, found in revisions.items()}

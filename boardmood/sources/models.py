@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boardmood.kernels.classifiers import load_onnx_classifier, load_transformers_classifier
 from boardmood.operators.learning import TOKEN_WEIGHTS, LearnedModel
-from boardmood.operators.segmentation import SegmenterLoader
+from boardmood.operators.segmentation import Dictionary, SegmenterLoader
 from boardmood.operators.sentiment import PythonModel, SentimentModel, cue_model
 from boardmood.schemas import SENTIMENT_CUES
 from boardmood.sources.editions import Publication
@@ -63,7 +63,7 @@ def load_token_weights(spark: SparkSession, location: str) -> DataFrame | None:
     return spark.read.schema(TOKEN_WEIGHTS).parquet(weights) if exists(spark, weights) else None
 
 
-def open_model(spark: SparkSession, address: str, dictionary: DataFrame) -> SentimentModel:
+def open_model(spark: SparkSession, address: str, dictionary: Dictionary) -> SentimentModel:
     """The model at ``cues:PARQUET``, ``learned:FOLDER``, ``onnx:FOLDER`` or ``transformers:NAME``."""
     match address.split(":", 1):
         case ["cues", location]:

@@ -7,7 +7,8 @@ else, is removed when the application ends.
 import atexit
 import tempfile
 import threading
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
@@ -63,13 +64,26 @@ def _drop_database(spark: SparkSession, database: str) -> None:
         spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and read them back from the working space.
 
     This cuts the lineage in a way that survives lost executors, and it gives Spark the true size of the
     result, so a later join broadcasts it only if it really is small.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a long-running stream leaves nothing behind."""
+    folder = scratch_folder(rows.sparkSession, label)
+    try:
+        yield _written(rows, folder)
+    finally:
+        file_system, own_folder = hadoop_path(rows.sparkSession, folder)
+        file_system.delete(own_folder, True)

@@ -5,14 +5,13 @@ from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boardmood.operators.inventory import distinct_days
-from boardmood.operators.upserts import apply_changes, pending_changes
+from boardmood.operators.upserts import apply_changes, pending_changes, with_sequence_columns
 from boardmood.schemas import ARTICLES, STORED_ARTICLES
 from boardmood.sources.database import ArticleDatabase
 from boardmood.sources.day_table import DayTable
-from boardmood.sources.scratch import materialize
+from boardmood.sources.scratch import materialized
 
 
 class ArticleStore(Protocol):
@@ -25,7 +24,7 @@ class ArticleStore(Protocol):
         """The articles of the given days, or of all. Missing days are skipped, and no other day is read."""
 
     def upsert(self, articles: DataFrame) -> list[date]:
-        """Apply merged versions of articles, and return the days that changed. Doing it again changes nothing."""
+        """Apply one row per day and id, and return the days that changed. Doing it again changes nothing."""
 
     def drop_days(self, days: Iterable[date]) -> list[date]:
         """Remove those of the days that exist, and return them."""
@@ -44,16 +43,13 @@ class ArticleTable:
         return self.table.read(days).select(*ARTICLES.names)
 
     def upsert(self, articles: DataFrame) -> list[date]:
-        """A day that only gains articles is appended to. Only a day in which a stored row changes is rewritten."""
+        """Articles that carry their ``first_seq`` and ``last_seq`` in the feed may arrive in any order."""
+        articles = with_sequence_columns(articles)
         if not self.days():
             self.table.write(articles)
             return self.days()
-        changes = materialize(pending_changes(articles, self.table.read(distinct_days(articles))), "changes")
-        only_gains = dict(changes.groupBy("table_day").agg(F.bool_and("is_new")).collect())
-        rewritten = [day for day, gains in only_gains.items() if not gains]
-        if only_gains:
-            self.table.write(apply_changes(self.table.read(rewritten), changes), replace=rewritten)
-        return sorted(only_gains)
+        with materialized(pending_changes(articles, self.table.read(distinct_days(articles))), "changes") as changes:
+            return self.table.merge(changes, apply_changes)
 
     def drop_days(self, days: Iterable[date]) -> list[date]:
         return self.table.drop_days(days)

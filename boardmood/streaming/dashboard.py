@@ -21,7 +21,7 @@ from boardmood.streaming.feeds import StreamRun
 
 def live_trend(articles: DataFrame, output: Publication, run: StreamRun) -> StreamingQuery:
     """Publish the daily sentiment trend after each batch."""
-    return run.start(daily_trend(articles), lambda trend, _: output.publish(trend), "complete")
+    return run.start_counting(daily_trend(articles), lambda trend, _: output.publish(trend), "complete")
 
 
 def live_filter_kpis(
@@ -30,7 +30,7 @@ def live_filter_kpis(
     """Publish the headline figures of every saved filter after each batch. The filters are fixed for the run."""
     matches = (each.to_filters(each.tag(articles)) for each in request_sets(filters, report_time))
     counts = reduce(DataFrame.union, matches).groupBy("filter_id").agg(*sentiment_counts("n_total"))
-    return run.start(counts, lambda totals, _: output.publish(kpis_of_counts(totals, filters)), "complete")
+    return run.start_counting(counts, lambda totals, _: output.publish(kpis_of_counts(totals, filters)), "complete")
 
 
 def live_top_terms(
@@ -46,4 +46,4 @@ def live_top_terms(
         contenders = risen.union(output.read(risen.schema)).groupBy("term").agg(F.max("n").alias("n"))
         output.publish(top_terms(contenders, k))
 
-    return run.start(term_counts(articles, stop_words), publish, "update")
+    return run.start_counting(term_counts(articles, stop_words), publish, "update")

@@ -1,6 +1,5 @@
 """Folders of Parquet files as streams, and the way in which every stream here is started."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,6 +12,8 @@ from boardmood.sources.scratch import scratch_folder
 REFRESH_INTERVAL = "60 seconds"
 REPLAY_BATCHES = 3
 
+BatchHandler = Callable[[DataFrame, int], object]
+
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, as a stream."""
@@ -24,7 +25,7 @@ def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of several batches in no particular order, to run history through a stream's code."""
     spark = table.sparkSession
     folder = scratch_folder(spark, "feed")
-    files_per_batch = max(1, math.ceil(table.rdd.getNumPartitions() / batches))
+    files_per_batch = max(1, table.rdd.getNumPartitions())
     table.repartition(batches * files_per_batch).write.parquet(folder)
     return read_feed(spark, folder, table.schema, files_per_batch)
 
@@ -35,17 +36,31 @@ class StreamRun:
 
     Starting again with the same ``checkpoint`` resumes. A batch that was cut short is then delivered again,
     so every batch handler here gives the same result when it is repeated.
+
+    Each partition of a stream's state writes a file in every batch, and Spark cannot merge small ones as it does
+    in batch jobs. So there is one per core, unless ``state_partitions`` says otherwise at the first start.
     """
 
     checkpoint: str
     continuous: bool = False
+    state_partitions: int | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Pass each batch of the stream, with its number, to ``handle``."""
         trigger = {"processingTime": REFRESH_INTERVAL} if self.continuous else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).foreachBatch(handle).start()
 
+    def start_counting(self, counts: DataFrame, handle: BatchHandler, mode: str) -> StreamingQuery:
+        """:meth:`start` for a streaming aggregation, which keeps the settings that the session has at this moment."""
+        spark, setting = counts.sparkSession, "spark.sql.shuffle.partitions"
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, self.state_partitions or spark.sparkContext.defaultParallelism)
+        try:
+            return self.start(counts, handle, mode)
+        finally:
+            spark.conf.set(setting, usual)
+
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all the queries have ended. If one fails, stop the others and raise its error."""

@@ -8,11 +8,12 @@ into one of two tables, which hold the unmatched ones too, and each batch forms
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from boardmood.operators.crawl import ITEM_COLUMNS, Crawl, article_requests, by_kind, wanted_entries, with_date_text
 from boardmood.operators.pages import LISTING_FIELDS, first_fetches, parse_articles, parse_listings, successful
 from boardmood.schemas import BIGINT, LOCAL_TIME, STRING, record
-from boardmood.sources.scratch import materialize
+from boardmood.sources.scratch import materialized
 from boardmood.sources.tables import read_if_present
 from boardmood.streaming.feeds import StreamRun
 
@@ -49,13 +50,13 @@ class PageItems:
         in_batch = F.col("batch") == batch
         refetched = listings.join(listings.where(in_batch).select("page_url").distinct(), "page_url", "left_semi")
         concerned = wanted_entries(refetched, self.crawl).select("url").union(articles.where(in_batch).select("url"))
-        urls = materialize(concerned.distinct(), "concerned_urls")
+        entries = wanted_entries(first_fetches(listings, "page_url"), self.crawl)
+        with materialized(concerned.distinct(), "concerned_urls") as urls:
+            requests = article_requests(entries.join(urls, "url", "left_semi"))
+            items = requests.join(first_fetches(articles.join(urls, "url", "left_semi")), "url")
+            self._append("items", ITEM_REVISIONS, urls.join(with_date_text(items), "url", "left"), batch)
 
-        entries = wanted_entries(first_fetches(listings, "page_url"), self.crawl).join(urls, "url", "left_semi")
-        items = article_requests(entries).join(first_fetches(articles.join(urls, "url", "left_semi")), "url")
-        self._append("items", ITEM_REVISIONS, urls.join(with_date_text(items), "url", "left"), batch)
-
-    def _append(self, table: str, schema, rows: DataFrame, batch: int) -> DataFrame:
+    def _append(self, table: str, schema: StructType, rows: DataFrame, batch: int) -> DataFrame:
         """Add a batch's rows to a table, and return the whole table."""
         location = f"{self.folder}/{table}"
         rows.withColumn("batch", F.lit(batch).cast("long")).select(*schema.names).write.parquet(location, mode="append")

@@ -8,7 +8,6 @@ from boardmood.queries import (
     common_sql,
     crawl,
     crawl_sql,
-    inputs,
     reports,
     reports_sql,
     store,
@@ -25,6 +24,7 @@ SQL_OF = {
     crawl.saved_pages: crawl_sql.SAVED_PAGES,
     crawl.filter_allowed_domain: crawl_sql.URL_HOSTS,
     store.validate_scraped_items: store_sql.ITEM_VERDICTS,
+    store.feed_rejections_by_day: store_sql.REJECTIONS_BY_DAY,
     store.recover_listing_dated_items: store_sql.RECOVERED_ITEMS,
     store.merge_item_versions: store_sql.MERGED_VERSIONS,
     store.upsert_change_log: store_sql.CHANGE_LOG,
@@ -36,16 +36,18 @@ SQL_OF = {
     store.sweep_expired_days: store_sql.DAY_SIZES_AFTER_SWEEP,
     store.database_window_read: store_sql.RECENT_ARTICLES,
     store.database_daily_upsert: store_sql.STORE_AFTER_LOAD,
+    store.database_expire_day: store_sql.DAY_SIZES_AFTER_EXPIRY,
     text.strip_signatures: text_sql.BODIES_AND_SIGNATURES,
     text.clean_article_text: text_sql.CLEAN_ARTICLES,
     text.cleaning_effect_by_day: text_sql.CLEANING_EFFECT,
     text.tokenize_articles: text_sql.ARTICLE_TOKENS,
     text.dictionary_candidates: text_sql.DICTIONARY_CANDIDATES,
     text.store_top_terms_by_day: text_sql.TOP_TERMS_BY_DAY,
-    inputs.dictionary: text_sql.DICTIONARY,
-    inputs.stop_words: common_sql.STOP_WORDS,
+    text.load_dictionary: text_sql.DICTIONARY,
+    text.load_stop_words: common_sql.STOP_WORDS,
     analysis.score_sentiment: analysis_sql.ARTICLE_SENTIMENT,
     analysis.weekly_sentiment_trend: analysis_sql.WEEKLY_TREND,
+    analysis.preview_scores: analysis_sql.SCORE_PREVIEW,
     analysis.evaluate_sentiment_model: analysis_sql.CONFUSION_TABLE,
     analysis.analyze_recent_articles: analysis_sql.ANALYZED_WINDOW,
     analysis.snapshot_csv_round_trip: analysis_sql.RELOADED_SNAPSHOT,
@@ -54,6 +56,7 @@ SQL_OF = {
     reports.sentiment_kpis: reports_sql.KPIS_BY_RANGE,
     reports.daily_sentiment_trend: reports_sql.DAILY_TREND,
     reports.sentiment_shares: reports_sql.LABEL_SHARES,
+    reports.most_confident_articles: reports_sql.MOST_CONFIDENT_ARTICLES,
     reports.rolling_sentiment: reports_sql.ROLLING_SENTIMENT,
     reports.author_sentiment: reports_sql.AUTHOR_SENTIMENT,
     reports.category_sentiment: reports_sql.CATEGORY_SENTIMENT,
@@ -63,12 +66,14 @@ SQL_OF = {
     reports.filter_detail_rows: reports_sql.DETAIL_ROWS_PER_FILTER,
     reports.dashboard_report: reports_sql.DASHBOARD_PANELS,
     terms.term_frequencies: terms_sql.TERM_FREQUENCIES,
+    terms.top_terms: terms_sql.TOP_TERMS,
     terms.fold_term_variants: terms_sql.FOLDED_TERMS,
     terms.term_collocations: terms_sql.COLLOCATIONS,
     terms.word_cloud_terms: terms_sql.WORD_CLOUD,
     terms.surging_terms: terms_sql.SURGING_TERMS,
     terms.term_sentiment: terms_sql.TERM_SENTIMENT,
     terms.filter_top_terms: terms_sql.TOP_TERMS_PER_FILTER,
+    terms.filter_word_clouds: terms_sql.WORD_CLOUD_PER_FILTER,
     streams.stream_item_upserts: store_sql.STORE_AFTER_LOAD,
     streams.stream_analyze_articles: analysis_sql.ANALYZED_STORE,
     streams.stream_live_trend: reports_sql.DAILY_TREND,

@@ -6,7 +6,6 @@ from datetime import date
 import pytest
 
 from boardmood.operators.items import accepted_items, merge_versions, route_to_days
-from boardmood.operators.upserts import unsequenced
 from boardmood.plans.ingest import load_items, repair_quarantine
 from boardmood.plans.retention import expire_day, sweep_days
 from boardmood.queries import inputs, store_sql
@@ -24,7 +23,7 @@ from tests.support import assert_same_rows, data_files, plan_of, sql_rows, stop_
 @pytest.fixture(params=["table", "database"])
 def store(request, spark, odd_dir):
     opened = open_store(spark, scratch_table(spark, "store") if request.param == "table" else in_process_url(spark))
-    opened.upsert(unsequenced(read_table(spark, odd_dir, "daily_articles")))
+    opened.upsert(read_table(spark, odd_dir, "daily_articles"))
     return opened
 
 
@@ -67,7 +66,7 @@ def test_batches_in_any_order_equal_one_load(spark, load, seed):
 
 def test_an_old_item_does_not_undo_a_later_crawl(spark, table_store, load):
     load([item(5, "stored", title="from the feed")], table_store)
-    table_store.upsert(unsequenced(spark.createDataFrame([stored("stored", title="from the pages")], ARTICLES)))
+    table_store.upsert(spark.createDataFrame([stored("stored", title="from the pages")], ARTICLES))
     assert load([item(5, "stored", title="from the feed")], table_store) == []
     assert table_store.read([DAY]).where("article_id = 'stored'").first().title == "from the pages"
 
@@ -130,7 +129,7 @@ def test_a_table_over_files_that_the_catalog_does_not_own_is_refused(spark, tmp_
         f"PARTITIONED BY (table_day, revision) LOCATION '{tmp_path}'"
     )
     store = open_store(spark, name)
-    store.upsert(unsequenced(spark.createDataFrame(STORED, ARTICLES)))
+    store.upsert(spark.createDataFrame(STORED, ARTICLES))
     with pytest.raises(ValueError, match="managed table"):
         expire_day(store, RUN_DAY)
     assert_same_rows(store.read(), STORED)
