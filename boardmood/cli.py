@@ -136,7 +136,8 @@ def analyze_new(spark, run_day, store, dictionary, model, table, segmenter="long
 @command
 def report(spark, snapshot, report_time, stop_words, output, range_days=None, keyword=None):
     """Publish the dashboard's five panels."""
-    return list(dashboard.build_dashboard(spark, snapshot, Request(report_time, range_days, keyword), stop_words, output))
+    request = Request(report_time, range_days, keyword)
+    return list(dashboard.build_dashboard(spark, snapshot, request, stop_words, output))
 
 
 @command

@@ -74,7 +74,7 @@ def load_onnx_classifier(files: dict[str, bytes]) -> Classifier:
 
     def classify(texts: list[str]) -> list[Verdict]:
         encodings = tokenizer.encode_batch_fast(texts)
-        feed = {name: np.array([getattr(each, field) for each in encodings], np.int64) for name, field in inputs.items()}
+        feed = {name: np.int64([getattr(each, field) for each in encodings]) for name, field in inputs.items()}
         logits = network.run(None, feed)[0].astype(np.float64)
         confidence = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
         return [(labels[str(best)], score) for best, score in zip(logits.argmax(axis=1), confidence)]

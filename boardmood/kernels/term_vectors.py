@@ -17,7 +17,8 @@ class Mentions:
 
     def per_article(self, term_rows: np.ndarray) -> np.ndarray:
         """For each article, the sum of its terms' rows."""
-        return np.column_stack([np.bincount(self.articles, each[self.terms], len(self.lengths)) for each in term_rows.T])
+        columns = [np.bincount(self.articles, each[self.terms], len(self.lengths)) for each in term_rows.T]
+        return np.column_stack(columns)
 
     def per_term(self, article_rows: np.ndarray) -> np.ndarray:
         """For each term, the sum of its articles' rows."""

@@ -103,7 +103,7 @@ class LearnedModel:
 
 
 def confusion_table(scored: DataFrame) -> DataFrame:
-    """Per ``hand_label`` and ``sentiment_label``: the articles, their share of the hand label, their mean confidence."""
+    """Per ``hand_label`` and ``sentiment_label``: the articles, their share of the hand label and mean confidence."""
     cells = scored.groupBy("hand_label", "sentiment_label").agg(
         F.count("*").alias("n_articles"), F.avg("sentiment_score").alias("mean_score")
     )

@@ -62,7 +62,7 @@ def summarize_fetches(fetches: DataFrame) -> DataFrame:
 def classify_hosts(urls: DataFrame, domains: tuple[str, ...]) -> DataFrame:
     """Each distinct URL with its host, and whether that is on one of the domains."""
     url = F.col("url")
-    return urls.select(url).distinct().select(url, url_host(url).alias("host"), on_domains(url, domains).alias("allowed"))
+    return urls.select(url).distinct().withColumns({"host": url_host(url), "allowed": on_domains(url, domains)})
 
 
 def parse_listings(fetches: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:

@@ -54,7 +54,10 @@ def labelled_by_day(articles: DataFrame) -> DataFrame:
 
 def headline_figures(counts: DataFrame) -> DataFrame:
     """Add the percentages and their display texts to ``n_total``, ``n_positive`` and ``n_negative``."""
-    percentages = {f"{side}_pct": fraction(F.col(f"n_{side}"), F.col("n_total")) * 100 for side in ("positive", "negative")}
+    percentages = {
+        "positive_pct": fraction(F.col("n_positive"), F.col("n_total")) * 100,
+        "negative_pct": fraction(F.col("n_negative"), F.col("n_total")) * 100,
+    }
     return counts.withColumns(percentages).withColumns(
         {
             "positive_text": percent_text(F.col("positive_pct")),

@@ -86,7 +86,7 @@ def kpis_of_counts(counts: DataFrame, filters: DataFrame) -> DataFrame:
 def kpis_per_filter(articles: DataFrame, filters: DataFrame, report_time: datetime) -> DataFrame:
     """Headline figures for every filter. One with a malformed keyword keeps nothing and is marked so."""
     counts = answer_filters(
-        filters, report_time, lambda requests: requests.tag(articles).groupBy("request").agg(*sentiment_counts("n_total"))
+        filters, report_time, lambda each: each.tag(articles).groupBy("request").agg(*sentiment_counts("n_total"))
     )
     return kpis_of_counts(counts, filters)
 

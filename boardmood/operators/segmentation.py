@@ -95,7 +95,8 @@ def with_supplied_tokens(articles: DataFrame, dictionary: Dictionary, load: Segm
             yield pa.array([list(split(text)) if text else [] for text in texts.to_pylist()], pa.list_(pa.string()))
 
     pieces = articles.withColumn("tokens", segment.asNondeterministic()("clean_content"))
-    tokens = F.filter("tokens", lambda piece: (F.length(piece) >= word_cuts.SHORTEST_TOKEN) & piece.rlike(f"[^{SPACE}]"))
+    long_enough = F.filter("tokens", lambda piece: F.length(piece) >= word_cuts.SHORTEST_TOKEN)
+    tokens = F.filter(long_enough, lambda piece: piece.rlike(f"[^{SPACE}]"))
     return pieces.withColumn("tokens", tokens)
 
 

@@ -32,7 +32,9 @@ def count_occurrences(articles: DataFrame) -> DataFrame:
     Each article's distinct tokens are counted beside its full list, so no (token, article) pair is shuffled.
     """
     lists = articles.select("tokens", F.array_distinct("tokens").alias("distinct"))
-    both = lists.select(F.size("tokens").alias("size"), F.posexplode(F.concat("tokens", "distinct")).alias("pos", "term"))
+    both = lists.select(
+        F.size("tokens").alias("size"), F.posexplode(F.concat("tokens", "distinct")).alias("pos", "term")
+    )
     in_full_list = F.col("pos") < F.col("size")
     return both.groupBy("term").agg(F.count_if(in_full_list).alias("n"), F.count_if(~in_full_list).alias("n_articles"))
 

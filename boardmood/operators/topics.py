@@ -101,6 +101,7 @@ def _strongest_theme(mentions: DataFrame, terms: pa.Array, weights: np.ndarray)
     def strongest(tokens: pa.Array) -> pa.Array:
         vocabulary, term_rows = shared.value
         found = Mentions(tokens, vocabulary)
-        return pa.array(np.where(found.lengths > 0, found.per_article(term_rows).argmax(axis=1) + 1, NO_TOPIC), pa.int32())
+        themes = found.per_article(term_rows).argmax(axis=1) + 1
+        return pa.array(np.where(found.lengths > 0, themes, NO_TOPIC), pa.int32())
 
     return strongest("tokens")

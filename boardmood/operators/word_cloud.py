@@ -54,7 +54,10 @@ def _phrases(words: DataFrame, pairs: DataFrame, by: Sequence[str], threshold: f
     """The folded pairs that pass the test, with their ``score`` and the stems ``first`` and ``second``."""
     scored = fold_variants(pairs.withColumn("term", F.concat_ws(" ", "term", "next")), by)
     # A pair's stem is its first word in lower case and the stem of its second.
-    stems = {"first": singular_spelling(F.substring_index("stem", " ", 1)), "second": F.substring_index("stem", " ", -1)}
+    stems = {
+        "first": singular_spelling(F.substring_index("stem", " ", 1)),
+        "second": F.substring_index("stem", " ", -1),
+    }
     for side, stem in stems.items():
         word = words.select(*by, F.col("stem").alias(side), F.col("n").alias(f"n_{side}"))
         scored = scored.withColumn(side, stem).join(word, [*by, side], "left")

@@ -1,6 +1,8 @@
 """The queries of :mod:`boardmood.queries.crawl` that need no HTML parsing, in DuckDB's SQL."""
 
-_FETCHES = "(SELECT 'listing' AS kind, * FROM listing_pages UNION ALL BY NAME SELECT 'article' AS kind, * FROM article_pages)"
+_FETCHES = """(
+    SELECT 'listing' AS kind, * FROM listing_pages UNION ALL BY NAME SELECT 'article' AS kind, * FROM article_pages
+)"""
 
 SAVED_PAGES = f"""
 WITH saved AS (
@@ -13,7 +15,9 @@ SELECT kind, url, fetch_id, fetched_at, html_chars, n_fetches, n_failed FROM tri
 """
 
 URL_HOSTS = f"""
-WITH authorities AS (SELECT DISTINCT url, regexp_extract(url, '^([^:/?#]+:)?//([^/?#]*)', 2) AS authority FROM {_FETCHES})
+WITH authorities AS (
+    SELECT DISTINCT url, regexp_extract(url, '^([^:/?#]+:)?//([^/?#]*)', 2) AS authority FROM {_FETCHES}
+)
 SELECT url, nullif(lower(regexp_replace(authority, '^.*@|:[0-9]*$', '', 'g')), '') AS host,
        coalesce(host = 'forum.example' OR ends_with(host, '.forum.example'), false) AS allowed
 FROM authorities

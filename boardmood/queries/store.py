@@ -72,7 +72,8 @@ def write_daily_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     versions, store = _versions(spark, data_dir), inputs.empty_store(spark)
     store.upsert(merge_versions(versions))
     counts = F.count("*").alias("n_rows"), F.count_if(F.col("created_at").isNull()).alias("n_undated")
-    days = count_versions(versions, ["table_day"], "n_items").join(store.read().groupBy("table_day").agg(*counts), "table_day")
+    read_back = store.read().groupBy("table_day").agg(*counts)
+    days = count_versions(versions, ["table_day"], "n_items").join(read_back, "table_day")
     return days.select("table_day", day_table_name(F.col("table_day")).alias("table_name"), *days.columns[1:])
 
 
@@ -134,7 +135,9 @@ def _filled_database(spark: SparkSession, data_dir: str, url: str | None = None)
     return database
 
 
-def database_window_read(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, url: str | None = None) -> DataFrame:
+def database_window_read(
+    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, url: str | None = None
+) -> DataFrame:
     """Put the stored articles into the database at ``url``, or an in-process one, and read the window's tables."""
     return _filled_database(spark, data_dir, url).read(recent_days(run_day))
 

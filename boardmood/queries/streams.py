@@ -48,7 +48,8 @@ def stream_page_items(spark: SparkSession, data_dir: str, crawl: Crawl = CRAWL)
 
 def stream_analyze_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysed table after every stored article has streamed through the analysis."""
-    table, articles = analyzed_table(spark, scratch_table(spark, "analyzed")), _replayed(spark, data_dir, "daily_articles")
+    table = analyzed_table(spark, scratch_table(spark, "analyzed"))
+    articles = _replayed(spark, data_dir, "daily_articles")
     analyze_arrivals(articles, inputs.analyzer(spark, data_dir), table, _new_run(spark)).awaitTermination()
     return table.read().select(*ARTICLE_KEY, "created_at", "title", "tokens", "sentiment_label", "sentiment_score")
 

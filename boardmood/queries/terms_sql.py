@@ -34,7 +34,9 @@ def _phrases(rows: str) -> str:
 WITH tokens AS (
     SELECT row_id, unnest(words) AS term, generate_subscripts(words, 1) AS place
     FROM (SELECT row_id, {TOKEN_LIST} AS words FROM {rows})
-), words AS (SELECT row_id, place, if({IS_TERM}, term, NULL) AS word FROM tokens WHERE NOT regexp_full_match(term, '[0-9]+'))
+), words AS (
+    SELECT row_id, place, if({IS_TERM}, term, NULL) AS word FROM tokens WHERE NOT regexp_full_match(term, '[0-9]+')
+)
 SELECT term, count(*) AS n
 FROM (SELECT word || ' ' || lead(word) OVER (PARTITION BY row_id ORDER BY place) AS term FROM words)
 WHERE term IS NOT NULL GROUP BY ALL
@@ -65,7 +67,9 @@ def word_cloud_of(rows: str) -> str:
     """The word cloud of a table of snapshot rows."""
     return top_terms_of(f"""
 WITH phrases AS ({_phrases(rows)}),
-taken AS (SELECT term_key, sum(n) AS n FROM (SELECT unnest([first_key, second_key]) AS term_key, n FROM phrases) GROUP BY ALL)
+taken AS (
+    SELECT term_key, sum(n) AS n FROM (SELECT unnest([first_key, second_key]) AS term_key, n FROM phrases) GROUP BY ALL
+)
 SELECT term, (words.n - coalesce(taken.n, 0))::BIGINT AS n
 FROM ({_folded(_counts(rows))}) words LEFT JOIN taken USING (term_key) WHERE words.n > coalesce(taken.n, 0)
 UNION ALL SELECT phrase, n FROM phrases
@@ -97,10 +101,12 @@ FROM (SELECT DISTINCT row_id, sentiment_label, term FROM {_OCCURRENCES}) GROUP B
 
 SURGING_TERMS = f"""
 WITH counts AS (
-    SELECT term, count(*) FILTER (created_at >= {REPORT_TIME} - INTERVAL 1 DAY) AS n_recent, count(*) - n_recent AS n_base
+    SELECT term, count(*) FILTER (created_at >= {REPORT_TIME} - INTERVAL 1 DAY) AS n_recent,
+           count(*) - n_recent AS n_base
     FROM {_OCCURRENCES} WHERE created_at >= {REPORT_TIME} - INTERVAL 8 DAY GROUP BY term
 ), lifts AS (
-    SELECT *, ((n_recent + 1) / (n_base + 1)) * ((sum(n_base) OVER () + 1) / (sum(n_recent) OVER () + 1)) AS lift FROM counts
+    SELECT *, ((n_recent + 1) / (n_base + 1)) * ((sum(n_base) OVER () + 1) / (sum(n_recent) OVER () + 1)) AS lift
+    FROM counts
 )
 SELECT term, (row_number() OVER (ORDER BY lift DESC, n_recent DESC, term))::INT AS term_rank, n_recent, n_base, lift
 FROM lifts WHERE n_recent >= 5 QUALIFY term_rank <= 80

@@ -151,7 +151,7 @@ class Archive:
         requests = {}
         for entry in self.linked_entries(page_urls):
             if first_day <= (listed_date(entry) or date.min) <= TARGET_DAY and is_allowed(entry["url"]):
-                fields = {name: entry[name] for name in ("url", "article_id", "title", "author", "list_date", "push_count")}
+                fields = {name: entry[name] for name in "url article_id title author list_date push_count".split()}
                 request = requests.setdefault(entry["url"], fields | {"list_date": entry["list_date"].strip()})
                 request["n_listings"] = request.get("n_listings", 0) + 1
         return requests
@@ -175,7 +175,8 @@ def store_after(stored, items):
     for item in items:
         if ":" in item["date_text"] and all(len(item[name] or "") <= limit for name, limit in limits.items()):
             time = datetime.fromisoformat(item["date_text"])
-            row = rows.setdefault((time.date(), item["article_id"]), item | {"table_day": time.date(), "created_at": time})
+            new_row = item | {"table_day": time.date(), "created_at": time}
+            row = rows.setdefault((time.date(), item["article_id"]), new_row)
             row.update(title=item["title"], push_count=item["push_count"])
     return [{name: row[name] for name in columns} for row in rows.values()]
 

@@ -41,7 +41,7 @@ def article(body, time="Tue Jun  2 12:34:56 2026") -> str:
 def fetches(pages) -> list[dict]:
     """Fetch rows, stored in the reverse order of their ids and with times that run against them."""
     rows = [
-        {"fetch_id": number, "url": url, "html": html, "fetched_at": datetime(2026, 6, 3, 6) - timedelta(seconds=number)}
+        {"fetch_id": number, "url": url, "html": html, "fetched_at": NOON + timedelta(hours=18, seconds=-number)}
         for number, (url, html) in enumerate(pages)
     ]
     return rows[::-1]
@@ -205,7 +205,8 @@ DICTIONARY += ["ETF基金 4", "研究 50", "研究生 5", "生命 40", "起源 7
 CUES = {"多頭": "positive", "少年": "positive", "少年股神": "positive", "空頭": "negative", "頭割": "negative"}
 CUES |= {"擦鞋童": "fail", "": "fail", "研究": "unheard of"}
 HAND_LABELS = [("body 3", "Negative"), ("body 3", "Positive"), ("body 5", "Negative"), ("body 6", "Positive")]
-HAND_LABELS += [("body 1", "Negative"), ("body 4", "Positive"), ("body 4", None), ("body 7", "odd"), ("gone", "Positive")]
+HAND_LABELS += [("body 1", "Negative"), ("body 4", "Positive"), ("body 4", None), ("body 7", "odd")]
+HAND_LABELS += [("gone", "Positive")]
 
 
 def _lines(texts: list[str]) -> list[dict]:
@@ -215,7 +216,8 @@ def _lines(texts: list[str]) -> list[dict]:
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a data folder in which the tables that are not given have no rows."""
     for name, schema in INPUT_TABLES.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema)), table_path(str(folder), name))
+        table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
+        pq.write_table(table, table_path(str(folder), name))
     return str(folder)
 
 

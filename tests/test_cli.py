@@ -62,14 +62,16 @@ def test_the_stages_one_by_one(spark, run, places, tmp_path):
     run("analyze-new --run-day 2026-06-03 --store {store} --table {table} --segmenter learning " + MODEL_OPTIONS)
     run("report --snapshot {out}/snapshot --report-time 2026-06-03 --stop-words {stopword_lines} --output {out}/panels")
     in_window = store.read().where("table_day <= '2026-06-03'").count()
-    assert published(spark, tmp_path / "panels", "kpi").first().n_total == in_window == spark.table(places["table"]).count()
+    assert published(spark, tmp_path / "panels", "kpi").first().n_total == in_window
+    assert spark.table(places["table"]).count() == in_window
     assert not published(spark, tmp_path / "frontier").isEmpty()
 
 
 def test_a_daily_run_with_a_trained_model(spark, run, tmp_path):
     words = "--dictionary {dictionary_lines} --store {store} "
     run("train --labels {article_labels} --held-out-from 2026-06-02 --output {out}/model " + words)
-    run("daily-run --run-day 2026-06-03 --model learned:{out}/model --stop-words none --output {out} " + words + CRAWL_OPTIONS)
+    outputs = "--stop-words {out}/missing.txt --output {out} "
+    run("daily-run --run-day 2026-06-03 --model learned:{out}/model " + outputs + words + CRAWL_OPTIONS)
     assert {row.sentiment_label for row in read_snapshot(spark, str(tmp_path / "snapshot")).collect()} == {"NEUTRAL"}
 
 
@@ -85,7 +87,8 @@ def test_the_streams(spark, run, places, odd_dir, tmp_path):
     assert open_store(spark, places["store"]).days()
     assert_same_rows(PageItems(spark, str(tmp_path / "items"), CRAWL).read(), archive.items(archive.saved["listing"]))
     assert spark.table(places["table"]).count() == len(STORED)
-    for name, sql in {"trend": reports_sql.DAILY_TREND, "kpis": reports_sql.KPIS_PER_FILTER, "terms": terms_sql.TOP_TERMS}.items():
+    figures = {"trend": reports_sql.DAILY_TREND, "kpis": reports_sql.KPIS_PER_FILTER, "terms": terms_sql.TOP_TERMS}
+    for name, sql in figures.items():
         assert_same_rows(published(spark, tmp_path / name), sql_rows(odd_dir, sql))
 
 

@@ -34,7 +34,7 @@ def test_older_links(spark, data_dir, archive):
 
 def test_article_headers(spark, data_dir, archive):
     expected = [
-        {"fetch_id": fetch["fetch_id"], "meta_values": plain.header_values(fetch), "header_time": plain.header_time(fetch)}
+        dict(fetch_id=fetch["fetch_id"], meta_values=plain.header_values(fetch), header_time=plain.header_time(fetch))
         for fetch in archive.fetches["article"]
     ]
     assert_same_rows(crawl.extract_article_headers(spark, data_dir), expected)
@@ -66,7 +66,7 @@ def test_entry_dates(spark, data_dir, archive):
 def test_listing_flags(spark, data_dir, archive):
     classes = {url: Counter(map(plain.day_class, archive.linked_entries([url]))) for url in archive.saved["listing"]}
     expected = [
-        {"page_url": url, "has_newer": found["newer"] > 0, "has_target": found["target"] > 0, "n_target": found["target"]}
+        dict(page_url=url, has_newer=found["newer"] > 0, has_target=found["target"] > 0, n_target=found["target"])
         for url, found in classes.items()
     ]
     assert_same_rows(crawl.listing_day_flags(spark, data_dir), expected)
@@ -131,7 +131,8 @@ def test_backfill(spark, data_dir, archive):
 
 def test_daily_run_reports_the_trend_of_the_ingested_store(spark, data_dir, archive, tmp_path):
     ingested = plain.store_after(table_rows(data_dir, "daily_articles"), archive.items(archive.reached()))
-    after_ingest = write_tables(tmp_path, daily_articles=ingested, sentiment_cues=table_rows(data_dir, "sentiment_cues"))
+    cues = table_rows(data_dir, "sentiment_cues")
+    after_ingest = write_tables(tmp_path, daily_articles=ingested, sentiment_cues=cues)
     assert_same_rows(analysis.daily_run(spark, data_dir), sql_rows(after_ingest, analysis_sql.WEEKLY_TREND))
 
 
@@ -141,7 +142,8 @@ def test_long_merging_and_looping_chains(spark):
     links |= {f"ring {step}": f"ring {(step + 1) % 64}" for step in range(64)}
     links |= {f"web {step}": f"web {chance.randrange(310)}" for step in range(300)}
     links |= {f"spoke {step}": "ring 5" for step in range(700)} | {"self": "self"}
-    starts = ["line 0", "line 1037", "line 1100", "ring 0", "spoke 3", "self", "alone", *(f"web {n}" for n in range(20))]
+    starts = ["line 0", "line 1037", "line 1100", "ring 0", "spoke 3", "self", "alone"]
+    starts += [f"web {step}" for step in range(20)]
     expected = []
     for start in starts:
         depths, page = {}, start

@@ -20,7 +20,8 @@ def long_tail_dir(tmp_path_factory):
     chance = random.Random(5)
     posts = [
         {"row_id": number, "created_at": NOON, "author": f"a{number // 2}", "sentiment_label": "Positive"}
-        | {"tokens": " ".join(f"t{int(10 ** chance.uniform(0, 9))}" for _ in range(30)), "sentiment_score": chance.random()}
+        | {"tokens": " ".join(f"t{int(10 ** chance.uniform(0, 9))}" for _ in range(30))}
+        | {"sentiment_score": chance.random()}
         for number in range(20_000)
     ]
     return write_tables(tmp_path_factory.mktemp("long_tail"), report_snapshot=posts)
@@ -71,7 +72,8 @@ def test_sampled_shares(spark, request, folder):
     for row in sql_rows(data_dir, analysis_sql.ARTICLE_SENTIMENT):
         labels[row["table_day"]][row["sentiment_label"]] += 1
     rows = analysis.sampled_sentiment_shares(spark, data_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((day, n.total(), min(1000, n.total())) for day, n in labels.items())
+    sizes = [(day, counts.total(), min(1000, counts.total())) for day, counts in labels.items()]
+    assert sorted(row[:3] for row in rows) == sorted(sizes)
     for row in rows:
         exact = [labels[row.table_day][label] / row.n_articles for label in ("Positive", "Negative")]
         assert list(row[3:]) == pytest.approx(exact, abs=0.07 if row.n_sampled < row.n_articles else 0)

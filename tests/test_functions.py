@@ -63,7 +63,8 @@ def test_cleaning_cases(spark):
 )
 def test_cleaning_of_random_bodies(spark, tmp_path, query, sql):
     chance = random.Random(7)
-    pieces = ["\n"] * 9 + ["--"] * 4 + [" ", "\r", WIDE_SPACE, "\x1c", "-", ">", "a", "漲", "\N{ROCKET}", "※ 編輯:", "www."]
+    pieces = ["\n"] * 9 + ["--"] * 4
+    pieces += [" ", "\r", WIDE_SPACE, "\x1c", "-", ">", "a", "漲", "\N{ROCKET}", "※ 編輯:", "www."]
     bodies = ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(3000)]
     data_dir = write_tables(tmp_path, daily_articles=[stored(str(n), content=body) for n, body in enumerate(bodies)])
     assert_same_rows(query(spark, data_dir), sql_rows(data_dir, sql))
@@ -78,7 +79,7 @@ def test_both_forms_of_white_space_agree_with_python(spark):
     characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
     spaces = "".join(filter(str.isspace, characters))
     assert text.WHITE_SPACE == spaces
-    assert evaluate(spark, lambda value: F.regexp_replace(value, f"[^{text.SPACE}]", ""), ["".join(characters)]) == [spaces]
+    check(spark, lambda value: F.regexp_replace(value, f"[^{text.SPACE}]", ""), {"".join(characters): spaces})
 
 
 def test_character_grams_overlap(spark):
@@ -86,7 +87,8 @@ def test_character_grams_overlap(spark):
 
 
 def test_header_times(spark):
-    wrong = ["", "Jun  2 12:34:56 2026", "Tue Jun  2 12:34:56 2026 ", "Tue Jun  2 12:34:56 2026\n", "Tue Jun 2 1:1:60 2026"]
+    wrong = ["", "Jun  2 12:34:56 2026", "Tue Jun  2 12:34:56 2026 ", "Tue Jun  2 12:34:56 2026\n"]
+    wrong += ["Tue Jun 2 1:1:60 2026"]
     wrong += ["Tue Jun 31 1:1:1 2026", "Tue Jun 2 24:00:00 2026", "Tue Jun\t2 1:1:1 2026", "Tue Jun 2 1:1:1 0000", None]
     right = {
         "Tue Jun  2 12:34:56 2026": datetime(2026, 6, 2, 12, 34, 56),
@@ -130,7 +132,7 @@ def test_article_ids_and_badges(spark):
 def test_token_lists_survive_printing(spark):
     lists = [[], ["ab"], ["台積電", "ab", "ab", "2330"], None]
     assert evaluate(spark, tokens.print_tokens, lists, "array<string>") == [*map(str, lists[:3]), None]
-    assert evaluate(spark, lambda value: tokens.parse_tokens(tokens.print_tokens(value)), lists, "array<string>") == lists
+    assert evaluate(spark, tokens.parse_tokens, evaluate(spark, tokens.print_tokens, lists, "array<string>")) == lists
 
 
 def test_percent_text_follows_the_exact_value_of_the_double(spark):
@@ -146,7 +148,8 @@ def test_keywords_match_as_perl_style_patterns_do(spark, keyword):
 
 
 def test_literal_and_missing_keywords(spark):
-    check(spark, lambda title: filters.matches_keyword(title, "[新a", regex=False), {"[新A]": True, "新": False, None: None})
+    titles = {"[新A]": True, "新": False, None: None}
+    check(spark, lambda title: filters.matches_keyword(title, "[新a", regex=False), titles)
     check(spark, lambda title: filters.matches_keyword(title, ""), {None: True})
     check(spark, filters.is_valid_keyword, {None: True, "": True, "a|b": True, "(a": False, "[a": False, "*a": False})
 
@@ -155,7 +158,8 @@ def test_time_ranges(spark):
     times = [datetime(2026, 6, 1, 23, 59, 59), datetime(2026, 6, 2), datetime(2030, 1, 1), None]
 
     def kept(days):
-        return evaluate(spark, lambda time: filters.in_time_range(time, datetime(2026, 6, 3), days), times, "timestamp_ntz")
+        report_time = datetime(2026, 6, 3)
+        return evaluate(spark, lambda time: filters.in_time_range(time, report_time, days), times, "timestamp_ntz")
 
     assert kept(1) == [False, True, True, None]
     assert kept(None) == [True, True, True, True]

@@ -94,7 +94,8 @@ def test_a_daily_run_that_stops_in_every_stage_ends_like_one_that_does_not(spark
 
     def outcome(at):
         panels = [read_panel(spark, at.panels, name) for name in ("kpi", "trend", "share", "term")]
-        return [open_store(spark, at.store).read(), spark.read.parquet(at.quarantine), read_snapshot(spark, at.snapshot), *panels]
+        stored, quarantined = open_store(spark, at.store).read(), spark.read.parquet(at.quarantine)
+        return [stored, quarantined, read_snapshot(spark, at.snapshot), *panels]
 
     smooth, troubled = locations("smooth"), locations("troubled")
     assert run(smooth) == ["ingest", "analyze", "report", "expire"]

@@ -105,8 +105,9 @@ DICTIONARIES = st.dictionaries(WORDS, st.none() | st.integers(0, 6) | st.just(10
 @given(TEXTS, DICTIONARIES)
 def test_longest_match_equals_a_plain_scan(texts, frequencies):
     lexicon = word_cuts.build_lexicon(frequencies)
-    found = (word_cuts.cut_texts(texts, method, lexicon) for method in (word_cuts.longest_match, word_cuts.unmatched_runs))
-    assert list(zip(*(each.to_pylist() for each in found))) == [plain.longest_match(text, frequencies) for text in texts]
+    tokens = word_cuts.cut_texts(texts, word_cuts.longest_match, lexicon).to_pylist()
+    gaps = word_cuts.cut_texts(texts, word_cuts.unmatched_runs, lexicon).to_pylist()
+    assert list(zip(tokens, gaps)) == [plain.longest_match(text, frequencies) for text in texts]
 
 
 @settings(max_examples=300, deadline=None, database=None)

@@ -104,7 +104,8 @@ def test_trained_classifier_on_held_out_days(spark, request, tmp_path, folder, l
     truth = {(row.table_day, row.article_id): row.hand_label for row in sorted(labels.collect())}
     pairs = [(truth.get(row[:2]), row.sentiment_label) for row in rows if row.sentiment_label != "NEUTRAL"]
     assert least <= balanced_recall(pairs) == pytest.approx(mean(report.recall.values()))
-    assert sorted(row[:2] for row in rows) == sorted(articles.where(articles.table_day >= DAY).select(ARTICLE_KEY).collect())
+    held_out = articles.where(articles.table_day >= DAY).select(ARTICLE_KEY)
+    assert sorted(row[:2] for row in rows) == sorted(held_out.collect())
     assert all(0.5 <= row.sentiment_score <= 1 for row in rows)
 
     earlier_labels = labels.where(labels.table_day < DAY)
@@ -118,7 +119,7 @@ def test_trained_classifier_on_held_out_days(spark, request, tmp_path, folder, l
 def test_imitation_on_held_out_rows(spark, request, tmp_path, folder, least):
     data_dir, split = request.getfixturevalue(folder), datetime(2026, 6, 1)
     rows = analysis.learn_snapshot_labels(spark, data_dir).collect()
-    newest = [row for row in table_rows(data_dir, "report_snapshot") if row["created_at"] and row["created_at"] >= split]
+    newest = [row for row in table_rows(data_dir, "report_snapshot") if (row["created_at"] or datetime.min) >= split]
     truth = {row["row_id"]: row["sentiment_label"] for row in newest}
     assert sorted(row.row_id for row in rows) == sorted(truth)
     assert balanced_recall([(truth[row.row_id], row.predicted_label) for row in rows]) >= least
@@ -142,10 +143,11 @@ def test_training_on_a_handful_of_rows(spark, tmp_path, classes):
             for number, label in enumerate(classes)
         ],
         report_snapshot=[{"created_at": earlier, "tokens": words[label], "sentiment_label": label} for label in classes]
-        + [{"row_id": number, "created_at": datetime(2026, 6, 1), "tokens": body} for number, body in enumerate(unseen)],
+        + [{"row_id": n, "created_at": datetime(2026, 6, 1), "tokens": body} for n, body in enumerate(unseen)],
     )
     labels = [row[2:] for row in sorted(analysis.train_sentiment_classifier(spark, data_dir).collect())]
-    up, down, *others = [row.positive_probability for row in sorted(analysis.learn_snapshot_labels(spark, data_dir).collect())]
+    imitated = sorted(analysis.learn_snapshot_labels(spark, data_dir).collect())
+    up, down, *others = [row.positive_probability for row in imitated]
     assert others == [0.5] * 3 and labels[3:] == [("NEUTRAL", 0.5)] * 2
     if len(classes) == 2:
         assert up > 0.5 > down and [label for label, _ in labels[:3]] == ["Positive", "Negative", "Positive"]
@@ -159,7 +161,8 @@ def test_planted_themes_are_recovered(spark, tmp_path):
     def post(theme):
         own = [f"{theme}{chance.randrange(25)}" for _ in range(8)]
         general = [f"word{chance.randrange(60)}" for _ in range(chance.randrange(5, 30))]
-        return {"tokens": str([*own, *general, "the", "2330"]), "sentiment_label": "Negative" if theme == "ship" else "Positive"}
+        label = "Negative" if theme == "ship" else "Positive"
+        return {"tokens": str([*own, *general, "the", "2330"]), "sentiment_label": label}
 
     posts = [post(theme) for theme, size in sizes.items() for _ in range(size)]
     posts += [{"tokens": tokens} for tokens in (None, "[]", "['the', 'rare']")]

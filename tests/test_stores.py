@@ -56,7 +56,8 @@ def test_consecutive_batches_and_a_replay_equal_one_load(spark, odd_dir, store,
 @pytest.mark.parametrize("seed", range(3))
 def test_batches_in_any_order_equal_one_load(spark, load, seed):
     chance = random.Random(seed)
-    items = [item(seq, chance.choice("abcdef"), title=chance.choice(["x", "y", None]), push_count="1") for seq in range(40)]
+    titles = ["x", "y", None]
+    items = [item(seq, chance.choice("abcdef"), title=chance.choice(titles), push_count="1") for seq in range(40)]
     store = inputs.empty_store(spark)
     for batch in [chance.sample(items, 8) for _ in range(3)] + [items[20:], items[:20]]:
         load(batch, store)
@@ -92,7 +93,8 @@ def test_a_stop_before_the_old_day_is_dropped_doubles_nothing(odd_dir, table_sto
 def test_a_failed_rewrite_loses_nothing(table_store):
     table = table_store.table
     with pytest.raises(Exception, match="made to fail"):
-        table.write(table.read([DAY]).where("assert_true(article_id <> 'nulls', 'made to fail') IS NULL"), replace=[DAY])
+        failing = table.read([DAY]).where("assert_true(article_id <> 'nulls', 'made to fail') IS NULL")
+        table.write(failing, replace=[DAY])
     assert_same_rows(table_store.read(), STORED)
 
 
@@ -119,7 +121,8 @@ def test_retention(store):
 def test_retention_deletes_the_days_files_and_no_others(table_store):
     before = data_files(table_store.table)
     expire_day(table_store, RUN_DAY)
-    assert data_files(table_store.table) == {file for file in before if "table_day=2026-05-27" not in file.parts} != before
+    others = {file for file in before if "table_day=2026-05-27" not in file.parts}
+    assert data_files(table_store.table) == others != before
 
 
 def test_a_table_over_files_that_the_catalog_does_not_own_is_refused(spark, tmp_path):
