@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 256
+# Up to this k, the k rows that each of very many tasks passes on are few enough for one task to rank.
+SMALL_K = 100
 
 
 def top_k(rows: DataFrame, order: list[Column], k: int, rank: str) -> DataFrame:
@@ -14,14 +16,14 @@ def top_k(rows: DataFrame, order: list[Column], k: int, rank: str) -> DataFrame:
 def top_k_per_group(rows: DataFrame, by: list[str], order: list[Column], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group in a total order, numbered from 1 in the column ``rank``.
 
-    For a small ``k`` Spark itself cuts each group to ``k`` rows per task before the shuffle. For a larger
-    one the groups are first cut in salted parts, so a huge group still never lands in one task.
+    Spark cuts each group to ``k`` rows per task before the shuffle, as long as ``k`` is at most 1,000. For all
+    but a small ``k`` the groups are first ranked in salted parts, so a huge group never lands in one task.
     """
 
-    def first_k(candidates: DataFrame, *groups: str | Column) -> DataFrame:
+    def first_k(candidates: DataFrame, *groups: str) -> DataFrame:
         numbered = candidates.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
         return numbered.where(F.col(rank) <= k)
 
-    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_k(rows, *by, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
+    if k > SMALL_K:
+        rows = first_k(rows.withColumn("salt", F.spark_partition_id() % SALTS), *by, "salt").drop("salt")
     return first_k(rows, *by)

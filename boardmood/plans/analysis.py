@@ -21,6 +21,7 @@ from boardmood.sources.store import ArticleStore
 from boardmood.sources.tables import spread
 
 PREVIEW_ROWS = 5
+PREVIEW_COLUMNS = ["title", "sentiment_label", "sentiment_score"]
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +48,9 @@ class AnalysisReport:
     preview: list[Row]
 
 
-def preview(analyzed: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
-    """Title, label and score of the first articles of the newest day."""
-    first = analyzed.orderBy(F.desc("table_day"), "article_id").limit(n)
-    return first.select("title", "sentiment_label", "sentiment_score")
+def preview_articles(articles: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The articles that a preview shows: the first by id, from the newest day back."""
+    return articles.orderBy(F.desc("table_day"), "article_id").limit(n)
 
 
 def analyze_window(
@@ -62,7 +62,7 @@ def analyze_window(
     model cannot be loaded.
     """
     analyzed = materialize(analyzer(spread(store.read(recent_days(run_day, days)))), "analyzed")
-    report = AnalysisReport(analyzed, analyzed.count(), preview(analyzed).collect())
+    report = AnalysisReport(analyzed, analyzed.count(), preview_articles(analyzed).select(*PREVIEW_COLUMNS).collect())
     if report.n_articles:
         publish_snapshot(analyzed, snapshot)
         log.info("Analysed %d articles, starting with %s", report.n_articles, report.preview)

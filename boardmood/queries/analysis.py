@@ -12,7 +12,7 @@ from boardmood.operators.learning import confusion_table, latest_hand_labels
 from boardmood.operators.reports import daily_trend
 from boardmood.operators.sentiment import SentimentModel, with_sentiment
 from boardmood.plans import daily
-from boardmood.plans.analysis import analyze_window, analyzed_table, preview, update_window
+from boardmood.plans.analysis import PREVIEW_COLUMNS, analyze_window, analyzed_table, preview_articles, update_window
 from boardmood.plans.dashboard import read_panel
 from boardmood.plans.ingest import load_items
 from boardmood.plans.training import imitate_past_labels, train_on_hand_labels
@@ -53,8 +53,8 @@ def weekly_sentiment_trend(spark: SparkSession, data_dir: str, run_day: date = R
 
 def preview_scores(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The few titles, labels and scores that the analysis job shows as a check that the model makes sense."""
-    cleaned = with_clean_content(_window(spark, data_dir, run_day))
-    return preview(with_sentiment(cleaned, inputs.model(spark, data_dir)))
+    cleaned = with_clean_content(preview_articles(_window(spark, data_dir, run_day)))
+    return with_sentiment(cleaned, inputs.model(spark, data_dir)).select(*PREVIEW_COLUMNS)
 
 
 def sampled_sentiment_shares(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 0) -> DataFrame:

@@ -12,6 +12,7 @@ from boardmood.sources.tables import no_rows
 
 # A row group is the least that a task can take, and analysing articles costs far more than reading them.
 ROW_GROUP_BYTES = 8 * 2**20
+SALTS_PER_DAY = 16
 
 
 def on_days(days: Iterable[date]) -> Column:
@@ -21,7 +22,7 @@ def on_days(days: Iterable[date]) -> Column:
 
 
 class DayTable:
-    """A managed Parquet table partitioned by ``table_day`` and, within a day, by ``revision``.
+    """A managed Parquet table of articles, partitioned by ``table_day`` and, within a day, by ``revision``.
 
     Overwriting a partition deletes its files before the new ones are in place, so a stop at that moment
     would lose the day. Here a day is replaced by inserting a higher revision, which the catalog lists
@@ -57,8 +58,9 @@ class DayTable:
         fresh = max(time.time_ns() // 1000, max(latest.values(), default=0) + 1)
         kept = ", ".join(f"DATE '{day}', {revision}L" for day, revision in latest.items() if day not in replace)
         revision = F.expr(f"coalesce(try_element_at(map({kept}), table_day), {fresh}L)") if kept else F.lit(fresh)
-        # Rebalancing splits a big day over many tasks and packs the small ones together.
-        placed = rows.withColumn("revision", revision).hint("rebalance", "table_day")
+        # The salt shares a busy day among tasks. Rebalancing then splits large shares and packs small ones together.
+        salt = F.pmod(F.xxhash64("article_id"), F.lit(SALTS_PER_DAY))
+        placed = rows.withColumns({"revision": revision, "salt": salt}).hint("rebalance", "table_day", "salt")
         placed.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
         self._drop(self._superseded(self._revisions()))
 

@@ -2,25 +2,29 @@
 
 A stream-stream join cannot do this. The lowest ``fetch_id`` of a URL counts, not the first to arrive, so a
 late listing can change items that were already formed or withdraw them. Instead every page is parsed once
-into one of two tables, which hold the unmatched ones too, and each batch forms just the items it concerns.
+into tables that hold the unmatched ones too, and each batch forms just the items it concerns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from boardmood.operators.crawl import ITEM_COLUMNS, Crawl, article_requests, by_kind, wanted_entries, with_date_text
-from boardmood.operators.pages import LISTING_FIELDS, first_fetches, parse_articles, parse_listings, successful
+from boardmood.concurrency import side_by_side
+from boardmood.operators import crawl as crawling
+from boardmood.operators.crawl import ITEM_COLUMNS, REQUEST_FIELDS, Crawl
+from boardmood.operators.pages import first_fetches, parse_articles, parse_listings, successful
 from boardmood.schemas import BIGINT, LOCAL_TIME, STRING, record
 from boardmood.sources.scratch import materialized
 from boardmood.sources.tables import read_if_present
 from boardmood.streaming.feeds import StreamRun
 
-LISTINGS = record(fetch_id=BIGINT, page_url=STRING, entries=LISTING_FIELDS["entries"].dataType, batch=BIGINT)
-ARTICLES = record(fetch_id=BIGINT, url=STRING, header_time=LOCAL_TIME, content=STRING, batch=BIGINT)
-# An item as of a batch. A row without a fetch_id says that the URL has no item.
-ITEM_REVISIONS = record(**dict.fromkeys(ITEM_COLUMNS, STRING) | {"fetch_id": BIGINT}, batch=BIGINT)
+TABLES = {
+    # The wanted entries of each fetched listing, and a row without a url for the fetch itself.
+    "entries": record(fetch_id=BIGINT, page_url=STRING, pos=BIGINT, **dict.fromkeys(["url", *REQUEST_FIELDS], STRING)),
+    "articles": record(fetch_id=BIGINT, url=STRING, header_time=LOCAL_TIME, content=STRING),
+    # Each item as of a batch. A row without a fetch_id says that the URL has no item.
+    "items": record(**dict.fromkeys(ITEM_COLUMNS, STRING) | {"fetch_id": BIGINT}),
+}
 
 
 class PageItems:
@@ -35,34 +39,42 @@ class PageItems:
 
     def read(self) -> DataFrame:
         """The current items, one per URL."""
-        revisions = read_if_present(self.spark, f"{self.folder}/items", ITEM_REVISIONS)
-        latest = revisions.groupBy("url").agg(F.max_by(F.struct(*ITEM_COLUMNS), "batch").alias("item"))
+        latest = self._read("items").groupBy("url").agg(F.max_by(F.struct(*ITEM_COLUMNS), "batch").alias("item"))
         return latest.select("item.*").where(F.col("fetch_id").isNotNull())
 
     def add_pages(self, fetches: DataFrame, batch: int) -> None:
         """Take in a batch of fetches of both ``kind``s, and revise the items that it concerns."""
-        fetches, layout = successful(fetches), self.crawl.layout
-        new_listings = parse_listings(fetches.where(F.col("kind") == "listing"), layout)
-        new_articles = parse_articles(fetches.where(F.col("kind") == "article"), layout)
-        listings = self._append("listings", LISTINGS, new_listings, batch)
-        articles = self._append("articles", ARTICLES, new_articles, batch)
-
-        in_batch = F.col("batch") == batch
-        refetched = listings.join(listings.where(in_batch).select("page_url").distinct(), "page_url", "left_semi")
-        concerned = wanted_entries(refetched, self.crawl).select("url").union(articles.where(in_batch).select("url"))
-        entries = wanted_entries(first_fetches(listings, "page_url"), self.crawl)
-        with materialized(concerned.distinct(), "concerned_urls") as urls:
-            requests = article_requests(entries.join(urls, "url", "left_semi"))
-            items = requests.join(first_fetches(articles.join(urls, "url", "left_semi")), "url")
-            self._append("items", ITEM_REVISIONS, urls.join(with_date_text(items), "url", "left"), batch)
-
-    def _append(self, table: str, schema: StructType, rows: DataFrame, batch: int) -> DataFrame:
-        """Add a batch's rows to a table, and return the whole table."""
-        location = f"{self.folder}/{table}"
-        rows.withColumn("batch", F.lit(batch).cast("long")).select(*schema.names).write.parquet(location, mode="append")
-        return self.spark.read.schema(schema).parquet(location)
+        listings, articles = (successful(fetches).where(F.col("kind") == kind) for kind in ("listing", "article"))
+        entries = crawling.wanted_entries(parse_listings(listings, self.crawl.layout), self.crawl)
+        entries = entries.unionByName(listings.selectExpr("fetch_id", "url AS page_url"), allowMissingColumns=True)
+        bodies = parse_articles(first_fetches(articles), self.crawl.layout)
+        appends = lambda: self._append("entries", entries, batch), lambda: self._append("articles", bodies, batch)
+        side_by_side(self.spark, appends)
+        with materialized(self._urls_concerned(batch), "concerned_urls") as urls:
+            self._append("items", urls.join(self._items_at(urls), "url", "left"), batch)
+
+    def _urls_concerned(self, batch: int) -> DataFrame:
+        """The URLs of the batch's articles, and those on any fetch of the batch's listings."""
+        entries, in_batch = self._read("entries"), F.col("batch") == batch
+        listed = entries.join(entries.where(in_batch).select("page_url").distinct(), "page_url", "left_semi")
+        return listed.select("url").dropna().union(self._read("articles").where(in_batch).select("url")).distinct()
+
+    def _items_at(self, urls: DataFrame) -> DataFrame:
+        entries = self._read("entries")
+        saved = entries.groupBy("page_url").agg(F.min("fetch_id").alias("fetch_id"))
+        standing = entries.join(saved, "fetch_id", "left_semi")
+        requests = crawling.article_requests(standing.join(urls, "url", "left_semi"))
+        pages = first_fetches(self._read("articles").join(urls, "url", "left_semi"))
+        return crawling.with_date_text(requests.join(pages, "url"))
+
+    def _read(self, table: str) -> DataFrame:
+        return read_if_present(self.spark, f"{self.folder}/{table}", record(TABLES[table], batch=BIGINT))
+
+    def _append(self, table: str, rows: DataFrame, batch: int) -> None:
+        numbered = rows.to(TABLES[table]).withColumn("batch", F.lit(batch).cast("long"))
+        numbered.write.parquet(f"{self.folder}/{table}", mode="append")
 
 
 def form_items(listing_pages: DataFrame, article_pages: DataFrame, items: PageItems, run: StreamRun) -> StreamingQuery:
     """Keep an item table current from the streams of listing and article fetches."""
-    return run.start(by_kind(listing_pages, article_pages), items.add_pages)
+    return run.start(crawling.by_kind(listing_pages, article_pages), items.add_pages)

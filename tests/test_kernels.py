@@ -1,10 +1,13 @@
 """The helpers that run in Python workers. All pages and texts here are made up for the tests."""
 
 import math
+import subprocess
+import sys
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from boardmood.kernels import word_cuts
 from boardmood.kernels.classifiers import FAILED, classify_all
@@ -146,3 +149,13 @@ def test_a_failure_costs_only_its_own_text(texts, batch_size):
 
     expected = [text and (FAILED if set(text) & set("!?") else (text, 1.0)) for text in texts]
     assert classify_all(classify, texts, batch_size) == expected
+
+
+def test_kernels_run_where_the_library_is_not_installed(tmp_path):
+    def task():
+        [(_, body)] = read_pages(["u"], ["<p id=main-content>ab c"], article_fields, PageLayout())
+        return word_cuts.cut_texts([body], word_cuts.longest_match, word_cuts.build_lexicon({})).to_pylist()
+
+    worker = "import pickle, sys; sys.modules['boardmood'] = None; print(pickle.load(sys.stdin.buffer)())"
+    output = subprocess.check_output([sys.executable, "-c", worker], input=cloudpickle.dumps(task), cwd=tmp_path)
+    assert output.strip() == b"[['ab']]"

@@ -164,12 +164,12 @@ def test_rows_that_a_retried_task_staged_twice_count_once(spark, odd_dir, load,
     assert_same_rows(database.read(), sql_rows(odd_dir, store_sql.STORE_AFTER_LOAD))
 
 
-def test_a_database_load_that_stopped_between_days_is_finished_by_a_rerun(spark, odd_dir, load):
+def test_a_database_load_that_failed_for_one_day_is_finished_by_a_rerun(spark, odd_dir, load):
     database = ArticleDatabase(spark, in_process_url(spark))
     database.upsert(spark.createDataFrame(STORED, ARTICLES))
     with stop_at(ArticleDatabase, "_insert_new", call=2):
         load(ITEMS, database)
-    assert len(load(ITEMS, database)) == 2
+    assert len(load(ITEMS, database)) == 1
     assert_same_rows(database.read(), sql_rows(odd_dir, store_sql.STORE_AFTER_LOAD))
 
 
