@@ -49,9 +49,10 @@ OPTIONS = {
     "archive": {"help": "folder with the Parquet tables start_urls, listing_pages and article_pages"},
     "feed": {"help": "Parquet folder of incoming rows"},
     "store": {"help": "the article store: a catalog table's name, or a JDBC address"},
+    "source": {"help": "the store to copy from"},
     "table": {"help": "name of the catalog table of analysed articles"},
     "quarantine": {"help": "folder for rejected items; one for each source of items"},
-    "snapshot": {"help": "location of the analysed snapshot"},
+    "snapshot": {"help": "location of the CSV snapshot; a report also reads FILE.parquet or table:NAME"},
     "output": {"help": "where to publish the result"},
     "progress": {"help": "folder in which progress is saved, so that a stopped run can resume"},
     "labels": {"help": "Parquet table of hand labels"},
@@ -113,6 +114,12 @@ def load_items(spark, feed, store, quarantine):
     return ingest.load_items(spark.read.schema(schemas.ITEM_FEED).parquet(feed), open_store(spark, store), quarantine)
 
 
+@command
+def copy_store(spark, source, store):
+    """Upsert all articles of another store, for instance to move from a database to a catalog table."""
+    return open_store(spark, store).upsert(open_store(spark, source).read())
+
+
 @command
 def repair(spark, quarantine, output):
     """Write the quarantined items that only lack a full time as a feed that can be loaded."""
@@ -220,7 +227,6 @@ def main(arguments: list[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("boardmood").setLevel(logging.INFO)
     # Spark's default catalog forgets its tables when the session ends.
-    uses_catalog = "table" in options or not options.get("store", "jdbc:").startswith("jdbc:")
-    settings = {"spark.sql.catalogImplementation": "hive"} if uses_catalog else {}
+    settings = {"spark.sql.catalogImplementation": "hive"}
     spark = SparkSession.getActiveSession() or build_session(f"boardmood {name}", settings)
     log.info("Finished %s: %s", name, COMMANDS[name](spark, **options))

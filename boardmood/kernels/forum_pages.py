@@ -4,7 +4,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from boardmood.kernels.links import resolve_link
-from boardmood.kernels.markup import Element, own_texts, read_page
+from boardmood.kernels.markup import Element, KnownTags, own_texts, read_page
 
 
 class PageLayout(NamedTuple):
@@ -21,8 +21,8 @@ class PageLayout(NamedTuple):
     body: str = "#main-content"
 
 
-def _first(values):
-    return next(iter(values), None)
+def _first(values: list):
+    return values[0] if values else None
 
 
 def listing_fields(page: Element, url: str, layout: PageLayout) -> tuple:
@@ -33,28 +33,27 @@ def listing_fields(page: Element, url: str, layout: PageLayout) -> tuple:
         entries.append(
             (
                 link and _first(own_texts([link, *link.descendants()])),
-                link and resolve_link(url, link.href),
+                link and resolve_link(url, link.tag.href),
                 _first(own_texts(entry.select(layout.entry_author))),
                 _first(own_texts(entry.select(layout.entry_date))),
                 _first(own_texts(entry.select(layout.entry_badge))),
             )
         )
-    buttons = page.select(layout.paging_link)
-    older = _first(each.href for each in buttons if each.nth_child == layout.older_link_place and each.href is not None)
-    return entries, resolve_link(url, older)
+    buttons = [each.tag for each in page.select(layout.paging_link) if each.nth_child == layout.older_link_place]
+    return entries, resolve_link(url, _first([button.href for button in buttons if button.href is not None]))
 
 
 def article_fields(page: Element, url: str, layout: PageLayout) -> tuple:
     """An article's header values, and the body's own text without comments, links or other nested markup."""
-    body = _first(page.select(layout.body))
-    return own_texts(page.select(layout.header_value)), "".join(own_texts([body])) if body else ""
+    return own_texts(page.select(layout.header_value)), "".join(own_texts(page.select(layout.body)[:1]))
 
 
 def read_pages(urls: list[str], pages: list[str | None], pick: Callable, layout: PageLayout) -> list[tuple]:
     """The fields that ``pick`` finds on each page. A failed fetch reads like an empty page."""
-    known_tags, fields = {}, []
+    tags, fields = KnownTags(), []
     for url, html in zip(urls, pages):
-        root = read_page(html or "", known_tags)
+        root = read_page(html or "", tags)
         fields.append(pick(root, url, layout))
+        # The page and its elements refer to each other; parting them frees both at once.
         root.page.clear()
     return fields

@@ -5,102 +5,119 @@ its XPath functions reject pages that are not well-formed XML.
 """
 
 import re
-from collections.abc import Iterator
 from html import unescape
+from itertools import count
 
 # HTML elements that never have content, and the open elements that a new start tag ends.
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 IMPLIED_ENDS = {"a": "a", "div": "p", "li": "li", "p": "p"}
 
 _MARKUP = re.compile(
-    r"""(<(?: !--.*?(?:-->|\Z)                                             # comment
-            | (script|style|title|textarea)[\s>].*?(?:</\2\s*>|\Z)         # element that holds no markup
-            | /?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?         # tag, perhaps cut off
-            | [!?/][^>]*+>? ))                                             # doctype and the like""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    r"""<(?: (/[a-zA-Z][^>]*+>?)                                                # end tag
+           | ((?i:script|style|title|textarea))[\s>].*?(?:</(?i:\2)\s*>|\Z)     # element that holds no markup
+           | ([a-zA-Z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?)            # start tag, perhaps cut off
+           | !--.*?(?:-->|\Z) | [!?/][^>]*+>? )                                 # comment, doctype and the like""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)(.*)>\Z", re.ASCII | re.DOTALL)
+_TAG = re.compile(r"/?([^\s/>]+)(.*)>\Z", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In an attribute an entity needs its semicolon, so that "?a=1&copy=2" stays a query string.
 _ENTITY = re.compile(r"&#?\w+;", re.ASCII)
-_NO_TAG = (None, False, False, None, ())
 
 
-def _read_tag(markup: str) -> tuple:
-    """A tag's name, whether it closes, whether it opens, its href, and the simple selectors it matches."""
-    tag = _TAG.match(markup)
-    if not tag:
-        return _NO_TAG
-    name, attributes = tag[2].lower(), {}
-    for key, *value in _ATTRIBUTE.findall(tag[3]):
-        attributes.setdefault(key.lower(), _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(value)))
-    classes = attributes.get("class", "").split()
-    selectors = {name, "#" + attributes.get("id", ""), *(f"{name}.{each}" for each in classes)}
-    self_closed = tag[3] == "/" or tag[3].endswith((" /", '"/', "'/"))
-    return name, bool(tag[1]), name not in VOID_TAGS and not self_closed, attributes.get("href"), selectors
+class Tag:
+    """What a tag says: its ``name``, or ``None`` if it is cut off; its ``href``; the simple selectors it matches."""
+
+    __slots__ = ("name", "href", "selectors", "has_content", "ends")
+
+    def __init__(self, markup: str):
+        whole = _TAG.match(markup)
+        name, rest = (whole[1].lower(), whole[2]) if whole else (None, "")
+        attributes = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(rest))}
+        if "&" in rest:
+            attributes = {key: _ENTITY.sub(lambda found: unescape(found[0]), text) for key, text in attributes.items()}
+        self.name, self.href, self.ends = name, attributes.get("href"), IMPLIED_ENDS.get(name)
+        self.has_content = name not in VOID_TAGS and rest != "/" and not rest.endswith((" /", '"/', "'/"))
+        classes = attributes.get("class", "").split()
+        self.selectors = {name, "#" + attributes.get("id", ""), *[f"{name}.{each}" for each in classes]}
+
+
+class KnownTags(dict):
+    """Tags by their markup. Pages repeat their tags, so a batch of pages reads each one once."""
+
+    def __missing__(self, markup: str) -> Tag:
+        self[markup] = tag = Tag(markup)
+        return tag
 
 
 class Element:
     """An element. ``page[start:end]`` are its descendants; ``texts`` are its own, each with its place in the page."""
 
-    __slots__ = ("name", "href", "selectors", "nth_child", "children", "texts", "page", "start", "end")
+    __slots__ = ("tag", "nth_child", "children", "texts", "page", "start", "end")
 
-    def __init__(self, page: list, name: str, href: str | None, selectors: set[str], nth_child: int):
+    def __init__(self, page: list, tag: Tag, nth_child: int):
         page.append(self)
-        self.name, self.href, self.selectors, self.nth_child = name, href, selectors, nth_child
-        self.page, self.start, self.end = page, len(page), None
+        self.page, self.start, self.end = page, len(page), None if tag.has_content else 0
+        self.tag, self.nth_child = tag, nth_child
         self.children, self.texts = 0, []
 
     def descendants(self) -> list["Element"]:
         return self.page[self.start : self.end]
 
-    def select(self, selector: str) -> Iterator["Element"]:
+    def select(self, selector: str) -> list["Element"]:
         """Descendants matching steps of the forms ``tag``, ``tag.class`` and ``#id``, separated by spaces."""
-        step, _, rest = selector.partition(" ")
-        for element in self.descendants():
-            if step in element.selectors:
-                yield from element.select(rest) if rest else (element,)
+        page, found = self.page, [self]
+        for step in selector.split():
+            scopes = found if len(found) < 2 else _outermost(found)
+            found = [each for scope in scopes for each in page[scope.start : scope.end] if step in each.tag.selectors]
+        return found
+
 
+def _outermost(elements: list[Element]) -> list[Element]:
+    """Those of the elements, given in page order, that are not inside another of them."""
+    kept = elements[:1]
+    for element in elements[1:]:
+        if kept[-1].end is not None and element.start > kept[-1].end:
+            kept.append(element)
+    return kept
 
-def read_page(html: str, known_tags: dict[str, tuple]) -> Element:
-    """The root of a page. Pages repeat their tags, so a batch shares ``known_tags`` to read each one once."""
+
+def read_page(html: str, tags: KnownTags) -> Element:
+    """The root of a page. Elements that are still open end with the page."""
     page = []
-    parent = Element(page, "", None, set(), 0)
+    parent = Element(page, tags["#root>"], 0)
     open_elements = [parent]
-    pieces = _MARKUP.split(html) + ["", None]
-    for place, (text, markup, opaque) in enumerate(zip(pieces[0::3], pieces[1::3], pieces[2::3])):
+    pieces = iter(_MARKUP.split(html) + [None] * _MARKUP.groups)
+    for place, text, end_tag, opaque, start_tag in zip(count(), pieces, pieces, pieces, pieces):
         if text:
             parent.texts.append((place, text))
-        if opaque:
-            parent.children += 1
-            continue
-        if markup not in known_tags:
-            known_tags[markup] = _read_tag(markup)
-        name, closes, opens, href, selectors = known_tags[markup]
-        if closes:
-            if parent.name == name or _is_open(name, open_elements):
-                while (ended := open_elements.pop()).name != name:
-                    ended.end = len(page)
-                ended.end = len(page)
-        elif name:
-            if IMPLIED_ENDS.get(name) == parent.name:
+        if start_tag:
+            tag = tags[start_tag]
+            if tag.ends == parent.tag.name:
                 open_elements.pop().end = len(page)
                 parent = open_elements[-1]
             parent.children += 1
-            element = Element(page, name, href, selectors, parent.children)
-            if opens:
-                open_elements.append(element)
-            else:
-                element.end = len(page)
-        parent = open_elements[-1]
+            element = Element(page, tag, parent.children)
+            if tag.has_content:
+                open_elements.append(parent := element)
+        elif end_tag:
+            name = tags[end_tag].name
+            if name == parent.tag.name or _is_open(name, open_elements):
+                while (ended := open_elements.pop()).tag.name != name:
+                    ended.end = len(page)
+                ended.end, parent = len(page), open_elements[-1]
+        elif opaque:
+            parent.children += 1
     return page[0]
 
 
 def _is_open(name: str, open_elements: list[Element]) -> bool:
     """Whether an end tag has an element to close. As in a browser, it does not reach out of a ``div``."""
-    return next((each.name for each in reversed(open_elements) if each.name in (name, "div")), None) == name
+    names = (each.tag.name for each in reversed(open_elements))
+    return next((each for each in names if each in (name, "div")), "") == name
 
 
-def own_texts(elements: Iterator[Element]) -> list[str]:
+def own_texts(elements: list[Element]) -> list[str]:
     """The text nodes directly inside the elements, in page order and with entities decoded."""
-    return [unescape(text) for _, text in sorted({text for element in elements for text in element.texts})]
+    texts = elements[0].texts if len(elements) == 1 else sorted(text for each in elements for text in each.texts)
+    return [unescape(text) for _, text in texts]

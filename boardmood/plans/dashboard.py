@@ -9,7 +9,8 @@ from boardmood.concurrency import side_by_side
 from boardmood.functions.tokens import parse_tokens
 from boardmood.operators.reports import DETAIL_COLUMNS, Request, daily_trend, detail_rows, kpis, label_shares
 from boardmood.operators.word_cloud import word_cloud
-from boardmood.schemas import REPORT_SNAPSHOT
+from boardmood.plans.analysis import analyzed_table
+from boardmood.schemas import ARTICLE_KEY, REPORT_SNAPSHOT
 from boardmood.sources.editions import Publication
 from boardmood.sources.scratch import materialize
 from boardmood.sources.snapshot_csv import read_csv
@@ -23,16 +24,18 @@ def with_token_lists(snapshot: DataFrame) -> DataFrame:
 
 
 def load_report_input(spark: SparkSession, snapshot: str) -> DataFrame:
-    """A snapshot, from a ``.parquet`` table or from CSV, with its token lists. A missing one has no rows.
+    """The analysed articles in CSV, in a ``.parquet`` snapshot, or in the analysed table given as ``table:NAME``.
 
-    Rows that come without a ``row_id`` are numbered as they are read.
+    A missing snapshot has no rows. CSV rows without a ``row_id`` are numbered as they are read. The table has
+    no order, so its rows get a hash of their key, which lets a request's filters reach the scan.
     """
+    if snapshot.startswith("table:"):
+        articles = analyzed_table(spark, snapshot.removeprefix("table:")).read()
+        return articles.withColumn("row_id", F.xxhash64(*ARTICLE_KEY)).select(*REPORT_SNAPSHOT.names)
     if snapshot.rstrip("/").endswith(".parquet"):
-        rows = read_if_present(spark, snapshot, REPORT_SNAPSHOT)
-    else:
-        rows = read_csv(spark, snapshot, REPORT_SNAPSHOT)
-        rows = rows.withColumn("row_id", F.coalesce("row_id", F.monotonically_increasing_id()))
-    return with_token_lists(rows)
+        return with_token_lists(read_if_present(spark, snapshot, REPORT_SNAPSHOT))
+    rows = with_token_lists(read_csv(spark, snapshot, REPORT_SNAPSHOT))
+    return rows.withColumn("row_id", F.coalesce("row_id", F.monotonically_increasing_id()))
 
 
 def build_dashboard(

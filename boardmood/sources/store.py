@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardmood.functions.dates import TABLE_PREFIX
 from boardmood.operators.inventory import distinct_days
 from boardmood.operators.upserts import apply_changes, pending_changes, with_sequence_columns
 from boardmood.schemas import ARTICLES, STORED_ARTICLES
@@ -13,6 +14,8 @@ from boardmood.sources.database import ArticleDatabase
 from boardmood.sources.day_table import DayTable
 from boardmood.sources.scratch import materialized
 
+DATABASE_SETTINGS = "spark.boardmood.database."
+
 
 class ArticleStore(Protocol):
     """What the jobs need of a store."""
@@ -56,5 +59,11 @@ class ArticleTable:
 
 
 def open_store(spark: SparkSession, location: str) -> ArticleStore:
-    """The store at a JDBC address, or in the catalog table of that name."""
-    return ArticleDatabase(spark, location) if location.startswith("jdbc:") else ArticleTable(spark, location)
+    """The store in the catalog table of that name, or at a JDBC address.
+
+    A database's ``user``, ``password`` and table ``prefix`` come from the settings ``spark.boardmood.database.*``.
+    """
+    if not location.startswith("jdbc:"):
+        return ArticleTable(spark, location)
+    login = {name: value for name in ("user", "password") if (value := spark.conf.get(DATABASE_SETTINGS + name, None))}
+    return ArticleDatabase(spark, location, login, spark.conf.get(DATABASE_SETTINGS + "prefix", TABLE_PREFIX))

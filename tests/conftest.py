@@ -45,7 +45,7 @@ def empty_dir(tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty_tables"))
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def data_dir(request):
     """In turn: the sample tables, small hand-built tables full of edge cases, and tables without rows."""
     return request.getfixturevalue(f"{request.param}_dir")

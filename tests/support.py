@@ -91,14 +91,17 @@ def stop_at(owner, name: str, call: int = 1, after: bool = False):
 
 @contextlib.contextmanager
 def session_settings(spark, settings: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def counting_model(spark) -> tuple[PythonModel, Accumulator]:

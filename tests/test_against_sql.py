@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the rows that DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from boardmood.queries import (
@@ -18,7 +20,7 @@ from boardmood.queries import (
     text,
     text_sql,
 )
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 SQL_OF = {
     crawl.saved_pages: crawl_sql.SAVED_PAGES,
@@ -82,6 +84,14 @@ SQL_OF = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The future rows of each selected query. Small queries mostly wait on Spark, so several run at a time."""
+    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(6) as threads:
+        return {query: threads.submit(lambda run: rows_of(run(spark, data_dir)), query) for query in selected}
+
+
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), sql_rows(data_dir, SQL_OF[query]))
+def test_query_matches_its_sql(results, data_dir, query):
+    assert_same_rows(results[query].result(), sql_rows(data_dir, SQL_OF[query]))

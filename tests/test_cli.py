@@ -10,6 +10,7 @@ from boardmood import cli
 from boardmood.queries import reports_sql, terms_sql
 from boardmood.queries.inputs import CRAWL
 from boardmood.schemas import INPUT_TABLES
+from boardmood.sources.database import in_process_url
 from boardmood.sources.editions import Publication
 from boardmood.sources.scratch import scratch_table
 from boardmood.sources.snapshot_csv import read_snapshot
@@ -64,9 +65,19 @@ def test_the_stages_one_by_one(spark, run, places, tmp_path):
     in_window = store.read().where("table_day <= '2026-06-03'").count()
     assert published(spark, tmp_path / "panels", "kpi").first().n_total == in_window
     assert spark.table(places["table"]).count() == in_window
+    run("report --snapshot table:{table} --report-time 2026-06-03 --stop-words {stopword_lines} --output {out}/direct")
+    for panel in "kpi", "trend":
+        assert_same_rows(published(spark, tmp_path / "direct", panel), published(spark, tmp_path / "panels", panel))
     assert not published(spark, tmp_path / "frontier").isEmpty()
 
 
+def test_moving_from_a_database_to_a_table(spark, run, places):
+    url = in_process_url(spark)
+    open_store(spark, url).upsert(spark.read.parquet(places["daily_articles"]))
+    run("copy-store --store {store} --source " + url)
+    assert_same_rows(open_store(spark, places["store"]).read(), STORED)
+
+
 def test_a_daily_run_with_a_trained_model(spark, run, tmp_path):
     words = "--dictionary {dictionary_lines} --store {store} "
     run("train --labels {article_labels} --held-out-from 2026-06-02 --output {out}/model " + words)

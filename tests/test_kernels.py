@@ -92,6 +92,12 @@ def test_older_link_is_a_second_child_with_an_href(buttons, older):
     assert read_pages(["http://a/"], [page], listing_fields, PageLayout()) == [([], older)]
 
 
+def test_unclosed_entries_each_keep_their_own_fields():
+    page = "".join(f"<div class=r-ent><div class=meta><div class=author>{number}</div>" for number in range(300))
+    [(entries, _)] = read_pages(["http://a/"], [page], listing_fields, PageLayout())
+    assert [author for _, _, author, _, _ in entries] == list(map(str, range(300)))
+
+
 def test_another_layout():
     layout = PageLayout(entry="li.post", entry_link="a", entry_author="i", entry_date="u", entry_badge="b.votes")
     page = "<li class=post><a href=1><em>one</em> more</a><i>ann</i><li class=post><u>6/2</u><b class=votes>3"

@@ -14,10 +14,10 @@ from boardmood.schemas import ARTICLES, ITEM_FEED, STORED_ARTICLES
 from boardmood.sources.database import ArticleDatabase, in_process_url
 from boardmood.sources.day_table import DayTable
 from boardmood.sources.scratch import scratch_table
-from boardmood.sources.store import open_store
+from boardmood.sources.store import DATABASE_SETTINGS, open_store
 from boardmood.sources.tables import read_table
 from tests.odd_tables import DAY, DAYS, ITEMS, STORED, item, stored
-from tests.support import assert_same_rows, data_files, plan_of, sql_rows, stop_at
+from tests.support import assert_same_rows, data_files, plan_of, session_settings, sql_rows, stop_at
 
 
 @pytest.fixture(params=["table", "database"])
@@ -173,6 +173,28 @@ def test_a_database_load_that_failed_for_one_day_is_finished_by_a_rerun(spark, o
     assert_same_rows(database.read(), sql_rows(odd_dir, store_sql.STORE_AFTER_LOAD))
 
 
+def test_a_database_that_other_tools_filled_can_be_used(spark, load):
+    # The login is made up for the test; the in-process database accepts any.
+    settings = {"prefix": "posts_", "user": "analyst", "password": "made up"}
+    with session_settings(spark, {DATABASE_SETTINGS + name: value for name, value in settings.items()}):
+        database = open_store(spark, in_process_url(spark))
+    database._execute(
+        "CREATE TABLE POSTS_20260602 (article_id VARCHAR(50) PRIMARY KEY, title VARCHAR(255), author VARCHAR(100), "
+        "created_at TIMESTAMP, push_count VARCHAR(10), url CLOB, content CLOB)",
+        "INSERT INTO posts_20260602 VALUES ('a', 'stored', 'bob', '2026-06-02 12:00:00', '1', 'u', '多頭')",
+        *(f"CREATE TABLE {name} (n INT)" for name in ("posts_99999999", "posts_20260601_old", "other_20260601")),
+    )
+    assert database.days() == load([item(1, "a", title=None)], database) == [DAY]
+    assert_same_rows(database.read(), [stored("a", title=None)])
+
+
+def test_days_at_the_ends_of_the_calendar(store, load):
+    times = ["0001-01-01 00:00:00", "1500-03-01 12:00:00", "9999-12-31 23:59:59"]
+    days = load([item(seq, "far", date_text=time) for seq, time in enumerate(times)], store)
+    assert list(map(str, days)) == [time[:10] for time in times]
+    assert sorted(text for (text,) in store.read(days).selectExpr("string(created_at)").collect()) == times
+
+
 def test_a_table_prefix_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="table name"):
         ArticleDatabase(spark, in_process_url(spark), prefix="a; DROP TABLE b")
