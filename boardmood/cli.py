@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from boardmood import schemas
-from boardmood.operators import segmentation
+from boardmood.operators import new_words, segmentation
 from boardmood.operators.crawl import Crawl
 from boardmood.operators.reports import Request
 from boardmood.plans import analysis, daily, dashboard, ingest, retention, training
@@ -29,7 +29,7 @@ from boardmood.streaming.pages import PageItems, form_items
 SEGMENTERS = {
     "longest": segmentation.with_tokens,
     "probable": lambda articles, words: segmentation.with_most_probable_tokens(articles, words).drop("log_prob"),
-    "learning": segmentation.with_tokens_beyond_dictionary,
+    "learning": new_words.with_tokens_beyond_dictionary,
     "jieba": lambda articles, words: segmentation.with_supplied_tokens(articles, words, jieba_segmenter()),
 }
 

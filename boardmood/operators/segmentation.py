@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from boardmood.functions.text import SPACE
 from boardmood.kernels import word_cuts
 from boardmood.operators.lexicons import collect_if_small, with_words_found
-from boardmood.operators.terms import count_occurrences
 from boardmood.sources.scratch import materialize
 
 WORD_LIST = "array<string>"
@@ -23,6 +22,11 @@ WORD_LIST = "array<string>"
 SegmenterLoader = Callable[[list[tuple[str, int | None]]], Callable[[str], Iterable[str]]]
 
 
+def total_frequency(entries: DataFrame) -> int:
+    """The sum of a dictionary's frequencies, in which a missing or zero one counts as 1. It is at least 1."""
+    return int(entries.select(F.sum(F.greatest("freq", F.lit(1)).cast("decimal(38)"))).first()[0] or 1)
+
+
 class Dictionary:
     """The segmenter's ``(word, freq)`` entries. They are read on first use and stay as they were then.
 
@@ -46,7 +50,7 @@ class Dictionary:
     @cached_property
     def _table_and_total(self) -> tuple[DataFrame, int]:
         table = materialize(self.entries, "dictionary")
-        return table, int(table.select(F.sum(F.greatest("freq", F.lit(1)).cast("decimal(38)"))).first()[0])
+        return table, total_frequency(table)
 
     def cut(self, articles: DataFrame, method: Callable, name: str, result_type: str = WORD_LIST) -> DataFrame:
         """Add what one of the :mod:`word_cuts` methods makes of each article."""
@@ -98,22 +102,3 @@ def with_supplied_tokens(articles: DataFrame, dictionary: Dictionary, load: Segm
     long_enough = F.filter("tokens", lambda piece: F.length(piece) >= word_cuts.SHORTEST_TOKEN)
     tokens = F.filter(long_enough, lambda piece: piece.rlike(f"[^{SPACE}]"))
     return pieces.withColumn("tokens", tokens)
-
-
-def dictionary_candidates(
-    articles: DataFrame, dictionary: Dictionary, min_articles: int = 5, max_length: int = 4
-) -> DataFrame:
-    """Short runs of Chinese characters that :func:`with_tokens` keeps skipping: likely slang that is not yet listed."""
-    gaps = dictionary.cut(articles, word_cuts.unmatched_runs, "tokens")
-    counts = count_occurrences(gaps).where((F.length("term") <= max_length) & (F.col("n_articles") >= min_articles))
-    return counts.withColumnRenamed("term", "candidate")
-
-
-def with_tokens_beyond_dictionary(articles: DataFrame, dictionary: Dictionary, min_articles: int = 2) -> DataFrame:
-    """Add the likeliest ``tokens`` under the dictionary and the unlisted words that these articles keep using.
-
-    The unlisted words are the :func:`dictionary_candidates`, with their counts as frequencies.
-    """
-    unlisted = dictionary_candidates(articles, dictionary, min_articles).select("candidate", "n")
-    extended = Dictionary(materialize(dictionary.entries.union(unlisted), "extended_dictionary"))
-    return with_most_probable_tokens(articles, extended).drop("log_prob")

@@ -43,8 +43,9 @@ def _words_and_pairs(articles: DataFrame, stop_words: DataFrame, by: Sequence[st
     Numbers are passed over, while a stop word keeps the words on either side of it apart.
     """
     lists = articles.select(*by, F.filter("tokens", lambda token: ~is_number(token)).alias("words"))
-    placed = lists.select("*", F.posexplode_outer("words").alias("pos", "term")).where(F.col("term").isNotNull())
-    neighbours = placed.groupBy(*by, "term", F.get("words", F.col("pos") + 1).alias("next"))
+    with_next = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
+    placed = lists.select(*by, F.inline_outer(with_next).alias("term", "next"))
+    neighbours = placed.where(F.col("term").isNotNull()).groupBy(*by, "term", "next")
     counts = materialize(without_stop_words(neighbours.agg(F.count("*").alias("n")), stop_words), "neighbours")
     words = materialize(fold_variants(counts.groupBy(*by, "term").agg(F.sum("n").alias("n")), by), "words")
     return words, without_stop_words(counts.where(F.col("next").isNotNull()), stop_words, "next")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardmood.operators import segmentation
+from boardmood.operators import new_words, segmentation
 from boardmood.operators.cleaning import cleaning_effect, with_signature_apart
 from boardmood.operators.terms import term_counts, top_terms
 from boardmood.queries.inputs import cleaned_articles, dictionary, stop_words
@@ -54,12 +54,12 @@ def segment_unknown_words(
     articles, words = cleaned_articles(spark, data_dir), dictionary(spark, data_dir)
     if segmenter:
         return segmentation.with_supplied_tokens(articles, words, segmenter).select(*ARTICLE_KEY, "tokens")
-    return segmentation.with_tokens_beyond_dictionary(articles, words).select(*ARTICLE_KEY, "tokens")
+    return new_words.with_tokens_beyond_dictionary(articles, words).select(*ARTICLE_KEY, "tokens")
 
 
 def dictionary_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring Chinese strings that the dictionary misses, for an editor to consider as new slang."""
-    return segmentation.dictionary_candidates(cleaned_articles(spark, data_dir), dictionary(spark, data_dir))
+    return new_words.dictionary_candidates(cleaned_articles(spark, data_dir), dictionary(spark, data_dir))
 
 
 def store_top_terms_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

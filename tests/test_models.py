@@ -54,7 +54,7 @@ def test_words_held_out_of_the_dictionary_are_found_again(spark, sample_dir, tmp
     lines = [row for row in table_rows(sample_dir, "dictionary_lines") if not held_out & set(row["line_text"].split())]
     data_dir = write_tables(tmp_path, daily_articles=table_rows(sample_dir, "daily_articles"), dictionary_lines=lines)
     found = token_counts(text.segment_unknown_words, data_dir)
-    assert sum(min(found[word], known[word]) for word in held_out) >= 0.75 * sum(known[word] for word in held_out)
+    assert sum(min(found[word], known[word]) for word in held_out) >= 0.9 * sum(known[word] for word in held_out)
     assert (found & known).total() >= 0.95 * found.total()
 
 
