@@ -151,24 +151,26 @@ def most_probable(batch: TextBatch, lexicon: Lexicon) -> pa.Array:
     cuts = batch.sure_cuts(longest)
     best, rest = _best_scores(batch, cuts, single, words)
 
-    # A word's loss is what the cut gives up by taking it. A run may give up TIE in all.
-    allowance = np.full(len(single), TIE)
-    while True:
-        steps, loss = batch.plain_steps(), best - single - rest[1:]
-        for length, starts, weights in words:
-            word_loss = best[starts] - (weights + rest[starts + length])
-            tied = np.flatnonzero(word_loss <= allowance[starts])
-            steps[starts[tied]], loss[starts[tied]] = length, word_loss[tied]
-        taken = batch.follow(steps)
-        loss = np.where(taken & batch.han & (steps > 1), loss, 0.0)
-        spent = np.cumsum(loss)
-        spent -= np.maximum.accumulate(np.where(batch.han, 0.0, spent))
-        overspent = np.flatnonzero((spent > TIE) & (np.append(0.0, spent[:-1]) <= TIE))
-        if not len(overspent):
-            break
-        allowance[overspent] = np.nextafter(loss[overspent], 0)
-    log_prob = np.add.reduceat(np.where(cuts, best, 0.0), batch.text_starts[:-1])
-    return pa.StructArray.from_arrays([batch.tokens(taken, steps), pa.array(log_prob)], ["tokens", "log_prob"])
+    steps, near_ties = batch.plain_steps(), {}
+    for length, starts, weights in words:
+        loss = best[starts] - (weights + rest[starts + length])
+        steps[starts[loss == 0]] = length
+        for word in np.flatnonzero((loss > 0) & (loss <= TIE)):
+            near_ties.setdefault(starts[word], []).append((length, loss[word]))
+    _take_near_ties(batch, steps, near_ties)
+    log_prob = pa.array(np.add.reduceat(np.where(cuts, best, 0.0), batch.text_starts[:-1]))
+    return pa.StructArray.from_arrays([batch.tokens(batch.follow(steps), steps), log_prob], ["tokens", "log_prob"])
+
+
+def _take_near_ties(batch: TextBatch, steps: np.ndarray, near_ties: dict[int, list[tuple[int, float]]]) -> None:
+    """Lengthen steps to words that are almost as good, as long as their run loses no more than ``TIE`` in all."""
+    run_starts, run_ends = _runs(batch.han)
+    for run in np.unique(np.searchsorted(run_ends, list(near_ties), side="right")):
+        at, allowance = run_starts[run], TIE
+        while at < run_ends[run]:
+            affordable = [(length, loss) for length, loss in near_ties.get(at, ()) if loss <= allowance]
+            steps[at], loss = max([(steps[at], 0.0), *affordable])
+            at, allowance = at + steps[at], allowance - loss
 
 
 def _best_scores(batch: TextBatch, cuts: np.ndarray, single: np.ndarray, words: list) -> tuple[np.ndarray, np.ndarray]:

@@ -51,7 +51,7 @@ class DayTable:
         return (rows if days is None else rows.where(on_days(days))).select(*self.schema.names)
 
     def write(self, rows: DataFrame, replace: Collection[date] = ()) -> None:
-        """Add rows to their days, creating days on first use. The days in ``replace`` lose their old rows."""
+        """Add rows to their days, creating days on first use. In the days to ``replace`` they oust the old rows."""
         self._create()
         latest = {day: max(revisions) for day, revisions in self._revisions().items()}
         # The clock keeps a retry clear of the files that a failed attempt may have left.

@@ -10,7 +10,7 @@ from boardmood.functions.dates import TABLE_PREFIX
 from boardmood.operators.inventory import distinct_days
 from boardmood.operators.upserts import apply_changes, pending_changes, with_sequence_columns
 from boardmood.schemas import ARTICLES, STORED_ARTICLES
-from boardmood.sources.database import ArticleDatabase
+from boardmood.sources.database import WRITERS, ArticleDatabase
 from boardmood.sources.day_table import DayTable
 from boardmood.sources.scratch import materialized
 
@@ -61,9 +61,15 @@ class ArticleTable:
 def open_store(spark: SparkSession, location: str) -> ArticleStore:
     """The store in the catalog table of that name, or at a JDBC address.
 
-    A database's ``user``, ``password`` and table ``prefix`` come from the settings ``spark.boardmood.database.*``.
+    A database's ``user``, ``password``, table ``prefix`` and number of ``writers`` are the session's settings of
+    these names under ``spark.boardmood.database``.
     """
     if not location.startswith("jdbc:"):
         return ArticleTable(spark, location)
-    login = {name: value for name in ("user", "password") if (value := spark.conf.get(DATABASE_SETTINGS + name, None))}
-    return ArticleDatabase(spark, location, login, spark.conf.get(DATABASE_SETTINGS + "prefix", TABLE_PREFIX))
+
+    def setting(name: str, default: str | None = None) -> str | None:
+        return spark.conf.get(DATABASE_SETTINGS + name, default)
+
+    login = {name: setting(name) for name in ("user", "password") if setting(name)}
+    prefix, writers = setting("prefix", TABLE_PREFIX), int(setting("writers") or WRITERS)
+    return ArticleDatabase(spark, location, login, prefix, writers=writers)

@@ -45,7 +45,7 @@ class PageItems:
     def add_pages(self, fetches: DataFrame, batch: int) -> None:
         """Take in a batch of fetches of both ``kind``s, and revise the items that it concerns."""
         listings, articles = (successful(fetches).where(F.col("kind") == kind) for kind in ("listing", "article"))
-        entries = crawling.wanted_entries(parse_listings(listings, self.crawl.layout), self.crawl)
+        entries = crawling.wanted_entries(parse_listings(first_fetches(listings), self.crawl.layout), self.crawl)
         entries = entries.unionByName(listings.selectExpr("fetch_id", "url AS page_url"), allowMissingColumns=True)
         bodies = parse_articles(first_fetches(articles), self.crawl.layout)
         appends = lambda: self._append("entries", entries, batch), lambda: self._append("articles", bodies, batch)

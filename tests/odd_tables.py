@@ -136,6 +136,7 @@ STORED = [
     stored("stored ", title="an id that differs only by a trailing space"),
     stored("", title="", author="", url="", push_count=""),
     stored("#it's", title=" \N{ROCKET}, \"x\" ", created_at=datetime(2026, 3, 8, 2, 30, 0, 123456)),
+    stored("stored before there were limits " * 5, title="t" * 2000, author="a" * 300, push_count="1" * 30),
     stored("nulls", title=None, author=None, created_at=None, push_count=None, url=None),
 ]
 

@@ -138,6 +138,12 @@ def test_near_ties_share_one_allowance_per_run():
     assert cut["tokens"] == ["甲乙", "乙丙", "乙丙", "甲乙"] == plain.most_probable(text, frequencies, 2 * 10**10 + 6)[0]
 
 
+def test_a_huge_run_in_which_every_cut_ties_is_cut_in_linear_time():
+    lexicon = word_cuts.build_lexicon({"哈哈": 1, "哈": 3, "x": 5})
+    [cut] = word_cuts.cut_texts(["哈" * 100_000], word_cuts.most_probable, lexicon).to_pylist()
+    assert math.isclose(cut["log_prob"], 100_000 * math.log(1 / 3))
+
+
 def test_texts_longer_than_a_portion_are_cut_whole():
     size = word_cuts.PORTION_CHARACTERS
     texts = ["甲乙" * size, "", "甲乙", "丙" * size + "甲乙"]
