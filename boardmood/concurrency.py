@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
 
-def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_most: int = 8) -> list[T]:
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], at_most: int = 8) -> list[T]:
     """The actions' results in order. All of them end before this returns or raises the first one's error."""
     with ThreadPoolExecutor(at_most) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]

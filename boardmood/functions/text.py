@@ -1,5 +1,10 @@
 """White space, and the rules that reduce a forum post to the words its author wrote."""
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,19 +79,24 @@ def strip_symbols(text: Column) -> Column:
     return F.regexp_replace(text, SYMBOLS, "")
 
 
+class CleaningRule(NamedTuple):
+    """A way of stripping text, and the marks of which a post needs one for there to be anything to strip."""
+
+    strip: Callable[[Column], Column]
+    marks: tuple[str, ...] = ()
+
+    def apply(self, text: Column, post: Column) -> Column:
+        """Strip what is left of a post. A search for the marks is several times cheaper than the regex."""
+        if not self.marks:
+            return self.strip(text)
+        return F.when(reduce(or_, map(post.contains, self.marks)), self.strip(text)).otherwise(text)
+
+
 # In the order in which they apply: each rule sees what the one before it left.
 CLEANING_RULES = {
-    "signature": strip_signature,
-    "system_line": strip_system_notes,
-    "quote": strip_quotes,
-    "link": strip_links,
-    "symbol": strip_symbols,
+    "signature": CleaningRule(strip_signature, ("--",)),
+    "system_line": CleaningRule(strip_system_notes, ("※",)),
+    "quote": CleaningRule(strip_quotes, (">",)),
+    "link": CleaningRule(strip_links, ("://", "www.")),
+    "symbol": CleaningRule(strip_symbols),
 }
-
-
-def clean_text(content: Column) -> Column:
-    """Apply all cleaning rules and trim. The result is never null."""
-    text = F.coalesce(content, F.lit(""))
-    for rule in CLEANING_RULES.values():
-        text = rule(text)
-    return trim_space(text)

@@ -1,14 +1,26 @@
 """Cleans article bodies, and measures what the cleaner does."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardmood.functions.text import CLEANING_RULES, clean_text, signature, strip_signature, trim_space
+from boardmood.functions.text import CLEANING_RULES, signature, strip_signature, trim_space
+
+# The columns that hold the text before any rule and after each one.
+STAGES = ["before_cleaning", *(f"after_{name}" for name in CLEANING_RULES)]
+
+
+def _with_stages(articles: DataFrame) -> DataFrame:
+    staged = articles.withColumn(STAGES[0], F.coalesce("content", F.lit("")))
+    for rule, (before, after) in zip(CLEANING_RULES.values(), pairwise(STAGES)):
+        staged = staged.withColumn(after, rule.apply(F.col(before), F.col("content")))
+    return staged.withColumn("clean_content", trim_space(F.col(STAGES[-1])))
 
 
 def with_clean_content(articles: DataFrame) -> DataFrame:
-    """Add ``clean_content``, the text that tokenising and scoring work on."""
-    return articles.withColumn("clean_content", clean_text(F.col("content")))
+    """Add ``clean_content``, the text that tokenising and scoring work on. It is never null."""
+    return _with_stages(articles).drop(*STAGES)
 
 
 def with_signature_apart(articles: DataFrame) -> DataFrame:
@@ -19,21 +31,20 @@ def with_signature_apart(articles: DataFrame) -> DataFrame:
 
 def cleaning_effect(articles: DataFrame, by: str = "table_day") -> DataFrame:
     """Per group: how many articles each rule changes, how many end up empty, and the characters before and after."""
-    stages = articles.select(by, F.coalesce("content", F.lit("")).alias("raw"))
-    previous, changed = "raw", []
-    for name, rule in CLEANING_RULES.items():
-        stages = stages.withColumn(name, rule(F.col(previous)))
-        # Rules only delete, so comparing sizes is enough.
-        changed.append(F.count_if(F.octet_length(name) < F.octet_length(previous)).alias(f"n_{name}"))
-        previous = name
+    # Rules only delete, so comparing sizes is enough.
+    changed = [
+        F.count_if(F.octet_length(after) < F.octet_length(before)).alias(f"n_{name}")
+        for name, (before, after) in zip(CLEANING_RULES, pairwise(STAGES))
+    ]
     return (
-        stages.withColumn("chars_after", F.length(trim_space(F.col(previous))))
+        _with_stages(articles)
+        .withColumn("chars_after", F.length("clean_content"))
         .groupBy(by)
         .agg(
             F.count("*").alias("n_articles"),
             *changed,
             F.count_if(F.col("chars_after") == 0).alias("n_empty"),
-            F.sum(F.length("raw")).alias("chars_before"),
+            F.sum(F.length(STAGES[0])).alias("chars_before"),
             F.sum("chars_after").alias("chars_after"),
         )
     )

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from boardmood.sources.scratch import materialize, materialized
 from boardmood.sources.store import ArticleStore
 from boardmood.sources.tables import read_if_present, read_table
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class PageArchive:
@@ -47,7 +50,7 @@ def crawl_of_run(run_day: date, domains: tuple[str, ...], nearest_year: bool = F
     return Crawl(days_before(run_day, 1), domains, nearest_year=nearest_year)
 
 
-def _screen[T](items: DataFrame, quarantine: str, take: Callable[[DataFrame], T]) -> T:
+def _screen(items: DataFrame, quarantine: str, take: Callable[[DataFrame], T]) -> T:
     """Quarantine the items that the store would refuse, while ``take`` deals with the others."""
     actions = lambda: take(accepted_items(items)), lambda: append_new_items(rejected_items(items), quarantine)
     return side_by_side(items.sparkSession, actions)[0]

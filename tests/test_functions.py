@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boardmood.functions import dates, filters, measures, posts, text, tokens, urls
+from boardmood.operators.cleaning import with_clean_content
 from boardmood.queries import text as text_queries
 from boardmood.queries import text_sql
 from tests.odd_tables import stored, write_tables
@@ -21,6 +22,10 @@ def check(spark, function, cases: dict, kind="string"):
     assert dict(zip(cases, evaluate(spark, function, list(cases), kind))) == cases
 
 
+def cleaned(spark, bodies) -> dict:
+    return dict(with_clean_content(spark.createDataFrame([(body,) for body in bodies], "content string")).collect())
+
+
 def test_cleaning_cases(spark):
     cases = {
         None: "",
@@ -49,7 +54,7 @@ def test_cleaning_cases(spark):
         "！？…": "",
         "> q\rz\nb": "b",
     }
-    check(spark, text.clean_text, cases)
+    assert cleaned(spark, cases) == cases
 
 
 @pytest.mark.parametrize(
@@ -64,7 +69,7 @@ def test_cleaning_cases(spark):
 def test_cleaning_of_random_bodies(spark, tmp_path, query, sql):
     chance = random.Random(7)
     pieces = ["\n"] * 9 + ["--"] * 4
-    pieces += [" ", "\r", WIDE_SPACE, "\x1c", "-", ">", "a", "漲", "\N{ROCKET}", "※ 編輯:", "www."]
+    pieces += [" ", "\r", WIDE_SPACE, "\x1c", "-", ">", "a", "漲", "\N{ROCKET}", "※ 編輯:", "www.", "ww", "w.", "http:/", "/"]
     bodies = ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(3000)]
     data_dir = write_tables(tmp_path, daily_articles=[stored(str(n), content=body) for n, body in enumerate(bodies)])
     assert_same_rows(query(spark, data_dir), sql_rows(data_dir, sql))
@@ -72,7 +77,7 @@ def test_cleaning_of_random_bodies(spark, tmp_path, query, sql):
 
 def test_huge_bodies_are_cleaned_whole(spark):
     bodies = ["a" + " " * 10**6 + "b", "漲\n" * 10**6 + "--\nsig", "\n--" * 10**5 + "x"]
-    assert evaluate(spark, lambda body: F.length(text.clean_text(body)), bodies) == [10**6 + 2, 2 * 10**6 - 1, 0]
+    assert list(map(len, map(cleaned(spark, bodies).get, bodies))) == [10**6 + 2, 2 * 10**6 - 1, 0]
 
 
 def test_both_forms_of_white_space_agree_with_python(spark):
