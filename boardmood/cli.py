@@ -61,6 +61,7 @@ OPTIONS = {
     "stop_words": {"help": "file of one stop word per line"},
     "model": {"help": "cues:PARQUET, learned:FOLDER, onnx:FOLDER or transformers:NAME"},
     "segmenter": {"choices": SEGMENTERS},
+    "byte_order_mark": FLAG | {"help": "mark the files as UTF-8, which spreadsheets need"},
     "sweep": FLAG | {"help": "also remove the older days that missed runs left behind"},
     "continuous": FLAG | {"help": "keep running; otherwise stop on catching up"},
 }
@@ -127,10 +128,10 @@ def repair(spark, quarantine, output):
 
 
 @command
-def analyze(spark, run_day, store, dictionary, model, snapshot, segmenter="longest"):
+def analyze(spark, run_day, store, dictionary, model, snapshot, segmenter="longest", byte_order_mark=False):
     """Analyse the last seven days and replace the CSV snapshot."""
-    analyzer = _analyzer(spark, dictionary, model, segmenter)
-    return analysis.analyze_window(open_store(spark, store), run_day, analyzer, snapshot).n_articles
+    analyzer, articles = _analyzer(spark, dictionary, model, segmenter), open_store(spark, store)
+    return analysis.analyze_window(articles, run_day, analyzer, snapshot, byte_order_mark=byte_order_mark).n_articles
 
 
 @command

@@ -25,6 +25,14 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _ENTITY = re.compile(r"&#?\w+;", re.ASCII)
 
 
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a number of thousands of digits, which names no character anyway.
+        return unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text))
+
+
 class Tag:
     """What a tag says: its ``name``, or ``None`` if it is cut off; its ``href``; the simple selectors it matches."""
 
@@ -35,7 +43,7 @@ class Tag:
         name, rest = (whole[1].lower(), whole[2]) if whole else (None, "")
         attributes = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(rest))}
         if "&" in rest:
-            attributes = {key: _ENTITY.sub(lambda found: unescape(found[0]), text) for key, text in attributes.items()}
+            attributes = {key: _ENTITY.sub(lambda found: _decode(found[0]), text) for key, text in attributes.items()}
         self.name, self.href, self.ends = name, attributes.get("href"), IMPLIED_ENDS.get(name)
         self.has_content = name not in VOID_TAGS and rest != "/" and not rest.endswith((" /", '"/', "'/"))
         classes = attributes.get("class", "").split()
@@ -120,4 +128,4 @@ def _is_open(name: str, open_elements: list[Element]) -> bool:
 def own_texts(elements: list[Element]) -> list[str]:
     """The text nodes directly inside the elements, in page order and with entities decoded."""
     texts = elements[0].texts if len(elements) == 1 else sorted(text for each in elements for text in each.texts)
-    return [unescape(text) for _, text in texts]
+    return [_decode(text) for _, text in texts]

@@ -54,7 +54,12 @@ def preview_articles(articles: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def analyze_window(
-    store: ArticleStore, run_day: date, analyzer: Analyzer, snapshot: str, days: int = WINDOW_DAYS
+    store: ArticleStore,
+    run_day: date,
+    analyzer: Analyzer,
+    snapshot: str,
+    days: int = WINDOW_DAYS,
+    byte_order_mark: bool = False,
 ) -> AnalysisReport:
     """The analysis job: analyse the run day and the days before it, and replace the CSV snapshot.
 
@@ -64,7 +69,7 @@ def analyze_window(
     analyzed = materialize(analyzer(spread(store.read(recent_days(run_day, days)))), "analyzed")
     report = AnalysisReport(analyzed, analyzed.count(), preview_articles(analyzed).select(*PREVIEW_COLUMNS).collect())
     if report.n_articles:
-        publish_snapshot(analyzed, snapshot)
+        publish_snapshot(analyzed, snapshot, byte_order_mark)
         log.info("Analysed %d articles, starting with %s", report.n_articles, report.preview)
     else:
         log.warning("No articles in the %d days up to %s; the snapshot stays as it is.", days, run_day)

@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next aggregation its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed size, and the rows of a hot key compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A stream repeats more generated classes in each batch than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression makes plans slow to build.

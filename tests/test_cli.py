@@ -1,5 +1,6 @@
 """Every command, run on the small tables."""
 
+import codecs
 import shutil
 from datetime import date
 from pathlib import Path
@@ -59,7 +60,9 @@ def test_the_stages_one_by_one(spark, run, places, tmp_path):
     run("expire --run-day 2026-06-03 --store {store} --sweep")
     assert store.days()[0] == date(2026, 5, 29)
 
-    run("analyze --run-day 2026-06-03 --store {store} --snapshot {out}/snapshot --segmenter probable " + MODEL_OPTIONS)
+    snapshot = "--snapshot {out}/snapshot --byte-order-mark "
+    run("analyze --run-day 2026-06-03 --store {store} --segmenter probable " + snapshot + MODEL_OPTIONS)
+    assert next((tmp_path / "snapshot").rglob("*.csv")).read_bytes().startswith(codecs.BOM_UTF8)
     run("analyze-new --run-day 2026-06-03 --store {store} --table {table} --segmenter learning " + MODEL_OPTIONS)
     run("report --snapshot {out}/snapshot --report-time 2026-06-03 --stop-words {stopword_lines} --output {out}/panels")
     in_window = store.read().where("table_day <= '2026-06-03'").count()

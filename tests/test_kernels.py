@@ -61,6 +61,7 @@ def test_links_keep_their_spelling():
         ("a</span></b>b", "ab"),
         ("a<p>x<p>y</p>b<p>z<div></div>c", "abc"),
         ("a<a href=/x/>link</a>b", "ab"),
+        ("a&#" + "9" * 5000 + ";&#xD800;", "a" + "\N{REPLACEMENT CHARACTER}" * 2),
         ("a<span cla", "a"),
         ("a<!-- never closed </div>", "a"),
         ("a" + "<b>" * 5000 + "x" + "</b>" * 5000 + "b", "ab"),
