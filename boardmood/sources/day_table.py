@@ -12,7 +12,7 @@ from boardmood.sources.tables import no_rows
 
 # A row group is the least that a task can take, and analysing articles costs far more than reading them.
 ROW_GROUP_BYTES = 8 * 2**20
-SALTS_PER_DAY = 16
+SALTS_PER_DAY = 8
 
 
 def on_days(days: Iterable[date]) -> Column:

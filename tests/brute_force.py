@@ -17,6 +17,12 @@ HAN_RUN = re.compile("[\N{CJK UNIFIED IDEOGRAPH-4E00}-\N{CJK UNIFIED IDEOGRAPH-9
 ASCII_RUN = re.compile("[A-Za-z0-9]+")
 
 
+class _Text(minidom.Text):
+    def __init__(self, data, place):
+        super().__init__()
+        self.data, self.place = data, place
+
+
 class _DomBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -36,7 +42,7 @@ class _DomBuilder(HTMLParser):
             del self.path[depths[-1] :]
 
     def handle_data(self, data):
-        self.path[-1].appendChild(self.document.createTextNode(data))
+        self.path[-1].appendChild(_Text(data, self.getpos()))
 
 
 def _dom(html):
@@ -52,7 +58,8 @@ def _find(scopes, tag, css_class=None):
 
 
 def _texts(elements):
-    return [node.data for element in elements for node in element.childNodes if node.nodeType == node.TEXT_NODE]
+    nodes = {node for element in elements for node in element.childNodes if node.nodeType == node.TEXT_NODE}
+    return [node.data for node in sorted(nodes, key=lambda node: node.place)]
 
 
 def _first(values):

@@ -3,6 +3,7 @@
 Every name, page and text in this module is made up for the tests, the deliberately broken ones included.
 """
 
+import random
 from datetime import date, datetime, timedelta
 from itertools import cycle
 from pathlib import Path
@@ -247,3 +248,29 @@ def write_odd_tables(folder: Path) -> str:
         stopword_lines=_lines(["可以\r", " The", "the", "the", "", "\N{IDEOGRAPHIC SPACE}", "two words"]),
         sentiment_cues=[{"cue": cue, "effect": effect} for cue, effect in CUES.items()],
     )
+
+
+def write_tangled_archive(folder: Path, seed: int) -> str:
+    """A random archive in which listings are fetched again with other content, and chains merge and loop."""
+    chance = random.Random(seed)
+
+    def some_entry():
+        href = chance.choice(["", "//www.forum.example/bbs/"]) + f"post{chance.randrange(25)}.html"
+        return entry(href, chance.choice(["6/01", "6/02", "6/02", "6/03"]), title=f"title {chance.random()}")
+
+    def some_listing():
+        page = listing(f"list{chance.randrange(32)}", *(some_entry() for _ in range(chance.randrange(6))))
+        return f"{SITE}/list{chance.randrange(30)}", chance.choice([page, page, page, None])
+
+    def some_article():
+        page = article(f"body {chance.random()}", f"Tue Jun {chance.choice([2, 2, 2, 1, 31])} 10:00:00 2026")
+        site = chance.choice([SITE, "https://www.forum.example/bbs"])
+        return f"{site}/post{chance.randrange(25)}.html", chance.choice([page, page, page, None])
+
+    return write_tables(
+        folder,
+        start_urls=[{"start_url": f"{SITE}/list{chance.randrange(32)}"} for _ in range(8)],
+        listing_pages=fetches([some_listing() for _ in range(120)]),
+        article_pages=fetches([some_article() for _ in range(100)]),
+        daily_articles=[stored(f"post{number}") for number in range(8)],
+    )

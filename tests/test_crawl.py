@@ -10,10 +10,20 @@ from boardmood.operators.chains import follow_chains
 from boardmood.operators.crawl import Crawl
 from boardmood.queries import analysis, analysis_sql, crawl, store, streams
 from tests import brute_force as plain
-from tests.odd_tables import SITE, entry, fetches, listing, write_tables
+from tests.odd_tables import SITE, entry, fetches, listing, write_tables, write_tangled_archive
 from tests.support import assert_same_rows, sql_rows, table_rows
 
 
+@pytest.fixture(scope="module")
+def tangled_dir(tmp_path_factory):
+    return write_tangled_archive(tmp_path_factory.mktemp("tangled"), seed=0)
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty", "tangled"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def archive(data_dir):
     return plain.Archive(data_dir)

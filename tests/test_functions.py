@@ -69,7 +69,8 @@ def test_cleaning_cases(spark):
 def test_cleaning_of_random_bodies(spark, tmp_path, query, sql):
     chance = random.Random(7)
     pieces = ["\n"] * 9 + ["--"] * 4
-    pieces += [" ", "\r", WIDE_SPACE, "\x1c", "-", ">", "a", "漲", "\N{ROCKET}", "※ 編輯:", "www.", "ww", "w.", "http:/", "/"]
+    pieces += [" ", "\r", WIDE_SPACE, "\x1c", "-", ">", "a", "漲", "\N{ROCKET}"]
+    pieces += ["※ 編輯:", "www.", "ww", "w.", "http:/", "/"]
     bodies = ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(3000)]
     data_dir = write_tables(tmp_path, daily_articles=[stored(str(n), content=body) for n, body in enumerate(bodies)])
     assert_same_rows(query(spark, data_dir), sql_rows(data_dir, sql))

@@ -1,6 +1,7 @@
 """The helpers that run in Python workers. All pages and texts here are made up for the tests."""
 
 import math
+import random
 import subprocess
 import sys
 
@@ -99,6 +100,33 @@ def test_unclosed_entries_each_keep_their_own_fields():
     assert [author for _, _, author, _, _ in entries] == list(map(str, range(300)))
 
 
+START_TAGS = [
+    *(f'div class="x {name}"' for name in ("r-ent", "title", "meta", "author", "date", "nrec", "btn-group-paging")),
+    *("DIV ID=main-content", "span", "span class='article-meta-value'", "b data-k='a>b'"),
+]
+LEAVES = ["x", " y\n", "&lt;&#x6F32;", "<br>", "<!-- <div> -->", "<a href='../a?b&amp;c'>t</a>", "<a>u</a>"]
+
+
+def random_markup(chance, depth):
+    if not depth or chance.random() < 0.3:
+        return chance.choice(LEAVES)
+    tag, inside = chance.choice(START_TAGS), [random_markup(chance, depth - 1) for _ in range(chance.randrange(6))]
+    return f"<{tag}>{''.join(inside)}</{tag.split()[0]}>"
+
+
+def test_random_pages_read_as_with_the_standard_librarys_parser():
+    chance = random.Random(4)
+    for _ in range(600):
+        fetch = {"fetch_id": 0, "url": "http://h/p/q", "html": random_markup(chance, 6)}
+        [(entries, older)], [(values, body)] = (
+            read_pages([fetch["url"]], [fetch["html"]], pick, PageLayout()) for pick in (listing_fields, article_fields)
+        )
+        fields = ["title", "url", "author", "list_date", "push_count"]
+        expected = [tuple(map(each.get, fields)) for each in plain.entries(fetch)]
+        assert [(*each[:-1], each[-1] or "0") for each in entries] == expected
+        assert (older, values, body.strip()) == (plain.older_url(fetch), plain.header_values(fetch), plain.body(fetch))
+
+
 def test_another_layout():
     layout = PageLayout(entry="li.post", entry_link="a", entry_author="i", entry_date="u", entry_badge="b.votes")
     page = "<li class=post><a href=1><em>one</em> more</a><i>ann</i><li class=post><u>6/2</u><b class=votes>3"
