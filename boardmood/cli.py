@@ -1,6 +1,7 @@
 """The command line: one command per job. A command's options are the parameters of its function."""
 
 import argparse
+import importlib
 import inspect
 import logging
 from collections.abc import Callable
@@ -47,6 +48,8 @@ OPTIONS = {
     "domains": {"nargs": "+", "help": "the domains, subdomains included, on which the crawl stays"},
     "nearest_year": FLAG | {"help": "read listing dates in the nearest year, not the target day's"},
     "archive": {"help": "folder with the Parquet tables start_urls, listing_pages and article_pages"},
+    "name": {"help": "a function of boardmood.queries, such as terms.surging_terms"},
+    "data_dir": {"help": "folder of the Parquet input tables"},
     "feed": {"help": "Parquet folder of incoming rows"},
     "store": {"help": "the article store: a catalog table's name, or a JDBC address"},
     "source": {"help": "the store to copy from"},
@@ -209,6 +212,14 @@ def stream_dashboard(spark, feed, filters, stop_words, report_time, output, prog
     )
 
 
+@command
+def query(spark, name, data_dir, output):
+    """Publish the result of a ready-made query as Parquet."""
+    module, _, function = name.partition(".")
+    ready_made = getattr(importlib.import_module(f"boardmood.queries.{module}"), function)
+    Publication(spark, output).publish(ready_made(spark, data_dir))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="boardmood", description="Forum sentiment analytics on Apache Spark.")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardmood.sources.scratch import materialize
+from boardmood.scratch import materialize
 
 # Each pass multiplies the distance covered by this factor, at the price of one join less than it.
 GROWTH = 4

@@ -16,7 +16,7 @@ from boardmood.functions.urls import on_domains
 from boardmood.kernels.forum_pages import PageLayout
 from boardmood.operators.chains import follow_chains
 from boardmood.operators.pages import first_fetches, listing_entries, parse_articles, parse_listings, successful
-from boardmood.sources.scratch import materialize
+from boardmood.scratch import materialize
 
 REQUEST_FIELDS = ["article_id", "title", "author", "list_date", "push_count"]
 ITEM_COLUMNS = ["url", "fetch_id", "article_id", "title", "author", "date_text", "content", "push_count"]

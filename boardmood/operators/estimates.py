@@ -11,7 +11,7 @@ from boardmood.operators.reports import TREND_KEY, labelled_by_day, with_report_
 from boardmood.operators.sentiment import SentimentModel, with_sentiment
 from boardmood.operators.terms import TOP_TERMS, most_frequent_first, only_terms
 from boardmood.schemas import ARTICLE_KEY
-from boardmood.sources.scratch import materialize
+from boardmood.scratch import materialize
 
 # Gives a frequent-items sketch of 65,536 slots, which miscounts or misses at most 7 / 65,536 of all occurrences.
 TRACKED_TERMS = 30_000

@@ -14,7 +14,7 @@ from boardmood.functions.measures import NEGATIVE, POSITIVE
 from boardmood.operators.segmentation import Dictionary, with_tokens
 from boardmood.operators.sentiment import verdict
 from boardmood.schemas import ARTICLE_KEY, BIGINT, STRING, record
-from boardmood.sources.scratch import materialize
+from boardmood.scratch import materialize
 
 TOKEN_WEIGHTS = record(token=STRING, weight=BIGINT)
 # Weights are log-odds in millionths.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from boardmood.kernels.word_cuts import unmatched_runs
 from boardmood.operators.segmentation import Dictionary, total_frequency, with_most_probable_tokens
 from boardmood.operators.terms import count_occurrences
-from boardmood.sources.scratch import materialize
+from boardmood.scratch import materialize
 
 # Nearly all Chinese words have at most four characters, and they average about two.
 LONGEST_WORD = 4

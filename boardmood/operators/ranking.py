@@ -10,6 +10,7 @@ SMALL_K = 100
 
 def top_k(rows: DataFrame, order: list[Column], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows in a total order, numbered from 1 in the column ``rank``."""
+    # Spark warns of a window without partitions, but only the k rows reach it.
     return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 

@@ -18,7 +18,7 @@ from boardmood.operators.ranking import top_k_per_group
 from boardmood.operators.reports import DETAIL_COLUMNS, DETAIL_ROWS, Request, daily_trend
 from boardmood.operators.terms import TOP_TERMS, term_counts, top_terms
 from boardmood.operators.word_cloud import word_cloud
-from boardmood.sources.scratch import scratch_folder
+from boardmood.scratch import scratch_folder
 
 # One pass over the articles answers as many filters as a bigint has value bits; more take further passes.
 FILTERS_PER_PASS = 63

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from boardmood.functions.text import SPACE
 from boardmood.kernels import word_cuts
 from boardmood.operators.lexicons import collect_if_small, with_words_found
-from boardmood.sources.scratch import materialize
+from boardmood.scratch import materialize
 
 WORD_LIST = "array<string>"
 

@@ -15,7 +15,7 @@ from boardmood.functions.measures import net_sentiment, sentiment_counts
 from boardmood.functions.tokens import each_token, is_number
 from boardmood.operators.lexicons import without_stop_words
 from boardmood.operators.ranking import top_k, top_k_per_group
-from boardmood.sources.scratch import materialize
+from boardmood.scratch import materialize
 
 TOP_TERMS = 80
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from boardmood.functions.measures import net_sentiment, sentiment_counts
 from boardmood.kernels.term_vectors import Mentions
 from boardmood.operators.terms import most_frequent_first, term_counts
-from boardmood.sources.scratch import materialize
+from boardmood.scratch import materialize
 
 # The topic of the articles that mention no term of the vocabulary.
 NO_TOPIC = 0

@@ -9,7 +9,7 @@ from boardmood.functions.measures import log_likelihood_ratio
 from boardmood.functions.tokens import is_number, singular_spelling, term_stem
 from boardmood.operators.lexicons import without_stop_words
 from boardmood.operators.terms import TOP_TERMS, top_terms
-from boardmood.sources.scratch import materialize
+from boardmood.scratch import materialize
 
 # Two words form a phrase if their log-likelihood ratio exceeds this.
 PHRASE_THRESHOLD = 30

@@ -14,8 +14,8 @@ from boardmood.operators.segmentation import Dictionary, with_tokens
 from boardmood.operators.sentiment import SentimentModel, with_sentiment
 from boardmood.operators.upserts import patch_rows, with_outcome
 from boardmood.schemas import ANALYZED_ARTICLES, ARTICLE_KEY, REFRESHED_COLUMNS
+from boardmood.scratch import materialize
 from boardmood.sources.day_table import DayTable
-from boardmood.sources.scratch import materialize
 from boardmood.sources.snapshot_csv import publish_snapshot
 from boardmood.sources.store import ArticleStore
 from boardmood.sources.tables import spread

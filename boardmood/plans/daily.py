@@ -6,12 +6,12 @@ from datetime import date, datetime, time
 
 from pyspark.sql import SparkSession
 
+from boardmood.files import exists, write_marker
 from boardmood.operators.reports import Request
 from boardmood.plans.analysis import Analyzer, analyze_window
 from boardmood.plans.dashboard import build_dashboard
 from boardmood.plans.ingest import PageArchive, crawl_of_run, ingest_crawl
 from boardmood.plans.retention import expire_day
-from boardmood.sources.files import exists, write_marker
 from boardmood.sources.store import open_store
 
 log = logging.getLogger(__name__)

@@ -11,8 +11,8 @@ from boardmood.operators.reports import DETAIL_COLUMNS, Request, daily_trend, de
 from boardmood.operators.word_cloud import word_cloud
 from boardmood.plans.analysis import analyzed_table
 from boardmood.schemas import ARTICLE_KEY, REPORT_SNAPSHOT
+from boardmood.scratch import materialize
 from boardmood.sources.editions import Publication
-from boardmood.sources.scratch import materialize
 from boardmood.sources.snapshot_csv import read_csv
 from boardmood.sources.tables import read_if_present, spread
 from boardmood.sources.word_files import load_stop_words

@@ -22,9 +22,9 @@ from boardmood.operators.items import (
 )
 from boardmood.operators.upserts import SEQUENCE_COLUMNS
 from boardmood.schemas import ITEM_FEED, QUARANTINE
+from boardmood.scratch import materialize, materialized
 from boardmood.sources.editions import Publication
 from boardmood.sources.item_log import append_new_items
-from boardmood.sources.scratch import materialize, materialized
 from boardmood.sources.store import ArticleStore
 from boardmood.sources.tables import read_if_present, read_table
 

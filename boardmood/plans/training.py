@@ -21,8 +21,8 @@ from boardmood.operators.learning import (
 from boardmood.operators.segmentation import Dictionary
 from boardmood.operators.sentiment import NO_TEXT, model_text, with_sentiment
 from boardmood.schemas import ARTICLE_KEY
+from boardmood.scratch import materialize
 from boardmood.sources.models import load_token_weights, save_token_weights
-from boardmood.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -19,9 +19,9 @@ from boardmood.plans.training import imitate_past_labels, train_on_hand_labels
 from boardmood.queries import inputs
 from boardmood.queries.inputs import DOMAINS, REPORT_TIME, RUN_DAY
 from boardmood.schemas import ARTICLE_KEY
+from boardmood.scratch import scratch_folder, scratch_table
 from boardmood.sources.day_table import on_days
 from boardmood.sources.models import onnx_model
-from boardmood.sources.scratch import scratch_folder, scratch_table
 from boardmood.sources.snapshot_csv import publish_snapshot, read_snapshot
 from boardmood.sources.tables import read_table, spread, table_path
 

@@ -9,7 +9,7 @@ from boardmood.operators import pages
 from boardmood.operators.crawl import Crawl
 from boardmood.plans.ingest import PageArchive, publish_frontier, retrace_crawl
 from boardmood.queries.inputs import CRAWL, DOMAINS
-from boardmood.sources.scratch import scratch_folder
+from boardmood.scratch import scratch_folder
 from boardmood.sources.tables import read_table, spread
 
 

@@ -10,7 +10,7 @@ from boardmood.operators.sentiment import SentimentModel, cue_model
 from boardmood.plans.analysis import Analyzer
 from boardmood.plans.dashboard import with_token_lists
 from boardmood.plans.ingest import crawl_of_run
-from boardmood.sources.scratch import scratch_table
+from boardmood.scratch import scratch_table
 from boardmood.sources.store import ArticleTable
 from boardmood.sources.tables import read_table, spread, table_path
 from boardmood.sources.word_files import load_dictionary, load_stop_words

@@ -12,7 +12,7 @@ from boardmood.operators.estimates import confidence_quantiles
 from boardmood.operators.reports import Request
 from boardmood.plans.dashboard import build_dashboard
 from boardmood.queries.inputs import REPORT_TIME
-from boardmood.sources.scratch import scratch_folder
+from boardmood.scratch import scratch_folder
 from boardmood.sources.tables import read_table, table_path
 
 BUSIEST_STOCK_THIS_WEEK = Request(REPORT_TIME, range_days=7, keyword="zelvo")

@@ -22,9 +22,9 @@ from boardmood.plans import ingest, retention
 from boardmood.queries import inputs
 from boardmood.queries.inputs import DOMAINS, RUN_DAY
 from boardmood.schemas import ARTICLE_KEY, QUARANTINE
+from boardmood.scratch import materialize, scratch_folder
 from boardmood.sources.database import ArticleDatabase, in_process_url
 from boardmood.sources.item_log import append_new_items
-from boardmood.sources.scratch import materialize, scratch_folder
 from boardmood.sources.store import ArticleStore
 from boardmood.sources.tables import read_table
 

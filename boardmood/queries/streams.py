@@ -10,8 +10,8 @@ from boardmood.plans.dashboard import with_token_lists
 from boardmood.queries import inputs
 from boardmood.queries.inputs import CRAWL, REPORT_TIME
 from boardmood.schemas import ARTICLE_KEY
+from boardmood.scratch import scratch_folder, scratch_table
 from boardmood.sources.editions import Publication
-from boardmood.sources.scratch import scratch_folder, scratch_table
 from boardmood.sources.tables import read_table
 from boardmood.streaming.articles import analyze_arrivals, upsert_items
 from boardmood.streaming.dashboard import live_filter_kpis, live_top_terms, live_trend

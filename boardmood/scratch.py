@@ -15,7 +15,7 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from boardmood.sources.files import hadoop_path
+from boardmood.files import hadoop_path
 
 _folders_by_application: dict[str, str] = {}
 _lock = threading.Lock()

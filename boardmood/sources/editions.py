@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from boardmood.sources.files import exists, hadoop_path, matching_names, write_marker
+from boardmood.files import exists, hadoop_path, matching_names, write_marker
 from boardmood.sources.tables import no_rows
 
 EDITION_PREFIX = "edition-"

@@ -5,13 +5,13 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardmood.files import exists
 from boardmood.kernels.classifiers import load_onnx_classifier, load_transformers_classifier
 from boardmood.operators.learning import TOKEN_WEIGHTS, LearnedModel
 from boardmood.operators.segmentation import Dictionary, SegmenterLoader
 from boardmood.operators.sentiment import PythonModel, SentimentModel, cue_model
 from boardmood.schemas import SENTIMENT_CUES
 from boardmood.sources.editions import Publication
-from boardmood.sources.files import exists
 
 ONNX_FILES = ("model.onnx", "tokenizer.json", "config.json")
 # An ONNX file cannot be larger; a base-sized transformer takes a fifth of this.

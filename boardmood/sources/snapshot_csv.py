@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from boardmood.files import exists
 from boardmood.functions.tokens import parse_tokens, print_tokens
 from boardmood.schemas import ANALYZED_ARTICLES, STRING, record
 from boardmood.sources.editions import Publication
-from boardmood.sources.files import exists
 from boardmood.sources.tables import no_rows
 
 ANALYZED_SNAPSHOT = StructType([field for field in ANALYZED_ARTICLES if field.name != "table_day"])

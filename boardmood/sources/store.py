@@ -10,9 +10,9 @@ from boardmood.functions.dates import TABLE_PREFIX
 from boardmood.operators.inventory import distinct_days
 from boardmood.operators.upserts import apply_changes, pending_changes, with_sequence_columns
 from boardmood.schemas import ARTICLES, STORED_ARTICLES
+from boardmood.scratch import materialized
 from boardmood.sources.database import WRITERS, ArticleDatabase
 from boardmood.sources.day_table import DayTable
-from boardmood.sources.scratch import materialized
 
 DATABASE_SETTINGS = "spark.boardmood.database."
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boardmood.files import exists
 from boardmood.schemas import INPUT_TABLES
-from boardmood.sources.files import exists
 
 
 def table_path(data_dir: str, name: str) -> str:

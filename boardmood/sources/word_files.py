@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardmood.files import exists
 from boardmood.operators.lexicons import parse_dictionary, parse_stop_words
 from boardmood.schemas import FILE_LINES
-from boardmood.sources.files import exists
 from boardmood.sources.tables import no_rows
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from boardmood.sources.scratch import scratch_folder
+from boardmood.scratch import scratch_folder
 
 REFRESH_INTERVAL = "60 seconds"
 REPLAY_BATCHES = 3

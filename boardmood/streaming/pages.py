@@ -14,7 +14,7 @@ from boardmood.operators import crawl as crawling
 from boardmood.operators.crawl import ITEM_COLUMNS, REQUEST_FIELDS, Crawl
 from boardmood.operators.pages import first_fetches, parse_articles, parse_listings, successful
 from boardmood.schemas import BIGINT, LOCAL_TIME, STRING, record
-from boardmood.sources.scratch import materialized
+from boardmood.scratch import materialized
 from boardmood.sources.tables import read_if_present
 from boardmood.streaming.feeds import StreamRun
 

@@ -11,9 +11,9 @@ from boardmood import cli
 from boardmood.queries import reports_sql, terms_sql
 from boardmood.queries.inputs import CRAWL
 from boardmood.schemas import INPUT_TABLES
+from boardmood.scratch import scratch_table
 from boardmood.sources.database import in_process_url
 from boardmood.sources.editions import Publication
-from boardmood.sources.scratch import scratch_table
 from boardmood.sources.snapshot_csv import read_snapshot
 from boardmood.sources.store import open_store
 from boardmood.sources.tables import table_path
@@ -106,6 +106,11 @@ def test_the_streams(spark, run, places, odd_dir, tmp_path):
         assert_same_rows(published(spark, tmp_path / name), sql_rows(odd_dir, sql))
 
 
+def test_a_ready_made_query(spark, run, odd_dir, tmp_path):
+    run("query --name reports.sentiment_shares --data-dir {data} --output {out}/shares")
+    assert_same_rows(published(spark, tmp_path / "shares"), sql_rows(odd_dir, reports_sql.LABEL_SHARES))
+
+
 def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         cli.main(["expire", "--store", "articles"])

@@ -8,9 +8,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from boardmood import scratch
 from boardmood.queries import common_sql, text_sql
 from boardmood.schemas import REPORT_SNAPSHOT
-from boardmood.sources import scratch
 from boardmood.sources.editions import OWN_EDITIONS_KEPT, Publication
 from boardmood.sources.snapshot_csv import ANALYZED_SNAPSHOT, ESCAPES, publish_snapshot, read_csv, read_snapshot
 from boardmood.sources.word_files import load_dictionary, load_stop_words

@@ -13,8 +13,8 @@ from boardmood.plans.ingest import load_items
 from boardmood.queries import analysis_sql, inputs
 from boardmood.queries.inputs import DOMAINS, REPORT_TIME, RUN_DAY
 from boardmood.schemas import ITEM_FEED
+from boardmood.scratch import scratch_table
 from boardmood.sources.day_table import DayTable
-from boardmood.sources.scratch import scratch_table
 from boardmood.sources.snapshot_csv import read_snapshot, write_csv
 from boardmood.sources.store import open_store
 from boardmood.sources.tables import read_table, table_path

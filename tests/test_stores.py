@@ -11,9 +11,9 @@ from boardmood.plans.retention import expire_day, sweep_days
 from boardmood.queries import inputs, store_sql
 from boardmood.queries.inputs import RUN_DAY
 from boardmood.schemas import ARTICLES, ITEM_FEED, STORED_ARTICLES
+from boardmood.scratch import scratch_table
 from boardmood.sources.database import ArticleDatabase, in_process_url
 from boardmood.sources.day_table import DayTable
-from boardmood.sources.scratch import scratch_table
 from boardmood.sources.store import DATABASE_SETTINGS, open_store
 from boardmood.sources.tables import read_table
 from tests.odd_tables import DAY, DAYS, ITEMS, STORED, item, stored
