@@ -1,8 +1,9 @@
-"""A catalog table with a partition per day, whose days can be replaced without ever being lost."""
+"""A catalog table split by day, in which a job that stops at any moment neither loses nor doubles rows."""
 
 import time
 from collections.abc import Callable, Collection, Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,20 @@ def on_days(days: Iterable[date]) -> Column:
     return F.expr(f"table_day IN ({literals})") if literals else F.lit(False)
 
 
+class Partition(NamedTuple):
+    """The rows that one write gave to one revision of a day."""
+
+    table_day: date
+    revision: int
+    write_id: int
+
+
 class DayTable:
-    """A managed Parquet table of articles, partitioned by ``table_day`` and, within a day, by ``revision``.
+    """A managed Parquet table of articles, in which every write makes partitions of its own.
 
-    Overwriting a partition deletes its files before the new ones are in place, so a stop at that moment
-    would lose the day. Here a day is replaced by inserting a higher revision, which the catalog lists
-    only once all its files are written, and then dropping the lower one. Readers take the highest.
+    The catalog lists a partition only once all its files are in place, so what a stopped job wrote is never
+    read. Overwriting a partition instead could lose its rows, and appending to one could double the new ones.
+    A day is replaced by writing a higher revision and then dropping the lower one. Readers take the highest.
 
     The catalog owns the files and deletes them when a partition is dropped. The table lies wherever its
     database does. Only one job may write to it at a time.
@@ -37,32 +46,34 @@ class DayTable:
 
     def days(self) -> list[date]:
         """The stored days, oldest first, from the catalog alone."""
-        return sorted(self._revisions())
+        return list(_current_revisions(self._partitions()))
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all. No other day's files are listed or read."""
-        revisions = self._revisions()
-        if not revisions:
+        partitions = self._partitions()
+        if not partitions:
             return no_rows(self.spark, self.schema)
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
-        for day, revision in self._superseded(revisions):
+        for day, revision in {(each.table_day, each.revision) for each in _superseded(partitions)}:
             rows = rows.where(~on_days([day]) | (F.col("revision") != revision))
         return (rows if days is None else rows.where(on_days(days))).select(*self.schema.names)
 
     def write(self, rows: DataFrame, replace: Collection[date] = ()) -> None:
         """Add rows to their days, creating days on first use. In the days to ``replace`` they oust the old rows."""
         self._create()
-        latest = {day: max(revisions) for day, revisions in self._revisions().items()}
+        partitions = self._partitions()
         # The clock keeps a retry clear of the files that a failed attempt may have left.
-        fresh = max(time.time_ns() // 1000, max(latest.values(), default=0) + 1)
-        kept = ", ".join(f"DATE '{day}', {revision}L" for day, revision in latest.items() if day not in replace)
-        revision = F.expr(f"coalesce(try_element_at(map({kept}), table_day), {fresh}L)") if kept else F.lit(fresh)
+        write_id = max([time.time_ns() // 1000, *(each.write_id + 1 for each in partitions)])
+        current = _current_revisions(partitions)
+        kept = ", ".join(f"DATE '{day}', {current[day]}L" for day in current if day not in replace)
+        revision = f"coalesce(try_element_at(map({kept}), table_day), {write_id}L)" if kept else f"{write_id}L"
         # The salt shares a busy day among tasks. Rebalancing then splits large shares and packs small ones together.
         salt = F.pmod(F.xxhash64("article_id"), F.lit(SALTS_PER_DAY))
-        placed = rows.withColumns({"revision": revision, "salt": salt}).hint("rebalance", "table_day", "salt")
-        placed.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
-        self._drop(self._superseded(self._revisions()))
+        placed = rows.withColumns({"revision": F.expr(revision), "write_id": F.lit(write_id), "salt": salt})
+        balanced = placed.hint("rebalance", "table_day", "salt")
+        balanced.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
+        self._drop(_superseded(self._partitions()))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[date]:
         """Apply changes that say by ``is_new`` whether they add a row or alter one, and return their days.
@@ -75,39 +86,46 @@ class DayTable:
         if only_gains:
             self.write(combine(self.read(rewritten), changes), replace=rewritten)
         else:
-            self._drop(self._superseded(self._revisions()))
+            self._drop(_superseded(self._partitions()))
         return sorted(only_gains)
 
     def drop_days(self, days: Iterable[date]) -> list[date]:
         """Drop those of the days that exist, with their data, and return them."""
-        revisions = self._revisions()
-        present = sorted(revisions.keys() & set(days))
-        self._drop([(day, revision) for day in present for revision in revisions[day]])
-        return present
+        unwanted = set(days)
+        partitions = [each for each in self._partitions() if each.table_day in unwanted]
+        self._drop(partitions)
+        return list(_current_revisions(partitions))
 
     def _create(self) -> None:
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}, revision BIGINT) "
-            f"USING parquet OPTIONS ('parquet.block.size' = {ROW_GROUP_BYTES}) PARTITIONED BY (table_day, revision)"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}, revision BIGINT, write_id BIGINT) "
+            f"USING parquet OPTIONS ('parquet.block.size' = {ROW_GROUP_BYTES}) "
+            "PARTITIONED BY (table_day, revision, write_id)"
         )
 
-    def _revisions(self) -> dict[date, list[int]]:
+    def _partitions(self) -> list[Partition]:
+        """All partitions in ascending order."""
         if not self.spark.catalog.tableExists(self.name):
-            return {}
-        revisions = {}
-        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            day, revision = (part.partition("=")[2] for part in partition.split("/"))
-            revisions.setdefault(date.fromisoformat(day), []).append(int(revision))
-        return {day: sorted(found) for day, found in revisions.items()}
-
-    @staticmethod
-    def _superseded(revisions: dict[date, list[int]]) -> list[tuple[date, int]]:
-        return [(day, revision) for day, found in revisions.items() for revision in found[:-1]]
-
-    def _drop(self, partitions: list[tuple[date, int]]) -> None:
+            return []
+        partitions = []
+        for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
+            day, revision, write_id = (part.partition("=")[2] for part in path.split("/"))
+            partitions.append(Partition(date.fromisoformat(day), int(revision), int(write_id)))
+        return sorted(partitions)
+
+    def _drop(self, partitions: list[Partition]) -> None:
         if not partitions:
             return
         if self.spark.catalog.getTable(self.name).tableType != "MANAGED":
             raise ValueError(f"{self.name} must be a managed table: dropping a day would leave its files behind.")
-        specs = ", ".join(f"PARTITION (table_day = '{day}', revision = {revision})" for day, revision in partitions)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+        specs = ("PARTITION (table_day = '{}', revision = {}, write_id = {})".format(*each) for each in partitions)
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
+
+
+def _current_revisions(partitions: list[Partition]) -> dict[date, int]:
+    return {each.table_day: each.revision for each in partitions}
+
+
+def _superseded(partitions: list[Partition]) -> list[Partition]:
+    current = _current_revisions(partitions)
+    return [each for each in partitions if each.revision < current[each.table_day]]

@@ -66,10 +66,22 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def table_folder(table: DayTable) -> Path:
+    details = table.spark.sql(f"DESCRIBE TABLE EXTENDED {table.name}").where("col_name = 'Location'").first()
+    return Path(urlsplit(details.data_type).path)
+
+
 def data_files(table: DayTable) -> set[Path]:
     """All Parquet files under a table's folder, whether or not the catalog still lists them."""
-    details = table.spark.sql(f"DESCRIBE TABLE EXTENDED {table.name}").where("col_name = 'Location'").first()
-    return set(Path(urlsplit(details.data_type).path).rglob("*.parquet"))
+    return set(table_folder(table).rglob("*.parquet"))
+
+
+def undo_job_commit(folder: Path, files: set[Path]) -> None:
+    """Put files back where a job that is killed just before its commit leaves the output of its finished tasks."""
+    for file in files:
+        pending = folder / "_temporary/0/task_202606030000_0001_m_000000" / file.relative_to(folder)
+        pending.parent.mkdir(parents=True, exist_ok=True)
+        file.rename(pending)
 
 
 @contextlib.contextmanager

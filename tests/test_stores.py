@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -17,7 +18,16 @@ from boardmood.sources.day_table import DayTable
 from boardmood.sources.store import DATABASE_SETTINGS, open_store
 from boardmood.sources.tables import read_table
 from tests.odd_tables import DAY, DAYS, ITEMS, STORED, item, stored
-from tests.support import assert_same_rows, data_files, plan_of, session_settings, sql_rows, stop_at
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    plan_of,
+    session_settings,
+    sql_rows,
+    stop_at,
+    table_folder,
+    undo_job_commit,
+)
 
 
 @pytest.fixture(params=["table", "database"])
@@ -90,6 +100,31 @@ def test_a_stop_before_the_old_day_is_dropped_doubles_nothing(odd_dir, table_sto
     assert not [file for file in data_files(table_store.table) if f"table_day={DAY}" in file.parts]
 
 
+def test_articles_that_a_killed_job_left_uncommitted_are_not_doubled(spark, table_store, load):
+    table, items = table_store.table, [item(1, "new")]
+
+    def partitions():
+        return {row.partition for row in spark.sql(f"SHOW PARTITIONS {table.name}").collect()}
+
+    files_before, partitions_before = data_files(table), partitions()
+    load(items, table_store)
+    undo_job_commit(table_folder(table), data_files(table) - files_before)
+    for partition in partitions() - partitions_before:
+        spec = ", ".join("{} = '{}'".format(*part.split("=")) for part in partition.split("/"))
+        spark.sql(f"ALTER TABLE {table.name} DROP PARTITION ({spec})")
+    assert table_store.read().count() == len(STORED)
+    load(items, table_store)
+    assert table_store.read().count() == len(STORED) + 1
+
+
+def test_rejected_items_that_a_killed_job_left_uncommitted_are_not_doubled(spark, load, quarantine):
+    store, items = inputs.empty_store(spark), [item(1, None), item(2, None)]
+    load(items[:1], store)
+    undo_job_commit(Path(quarantine), set(Path(quarantine).glob("*.parquet")))
+    load(items, store)
+    assert sorted(row.seq for row in spark.read.parquet(quarantine).collect()) == [1, 2]
+
+
 def test_a_failed_rewrite_loses_nothing(table_store):
     table = table_store.table
     with pytest.raises(Exception, match="made to fail"):
@@ -128,8 +163,8 @@ def test_retention_deletes_the_days_files_and_no_others(table_store):
 def test_a_table_over_files_that_the_catalog_does_not_own_is_refused(spark, tmp_path):
     name = scratch_table(spark, "external")
     spark.sql(
-        f"CREATE TABLE {name} ({STORED_ARTICLES.toDDL()}, revision BIGINT) USING parquet "
-        f"PARTITIONED BY (table_day, revision) LOCATION '{tmp_path}'"
+        f"CREATE TABLE {name} ({STORED_ARTICLES.toDDL()}, revision BIGINT, write_id BIGINT) USING parquet "
+        f"PARTITIONED BY (table_day, revision, write_id) LOCATION '{tmp_path}'"
     )
     store = open_store(spark, name)
     store.upsert(spark.createDataFrame(STORED, ARTICLES))
