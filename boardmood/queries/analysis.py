@@ -110,7 +110,9 @@ def analyze_new_articles_only(spark: SparkSession, data_dir: str, run_day: date
     return rows.select(*ARTICLE_KEY, "title", "push_count", "tokens", *SENTIMENT, "newly_analyzed")
 
 
-def daily_run(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+def daily_run(
+    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, domains: tuple[str, ...] = DOMAINS
+) -> DataFrame:
     """Run one whole day (ingest, analyse, report, expire) and return the trend panel that it published."""
     locations = daily.Locations(
         archive=data_dir,
@@ -121,5 +123,5 @@ def daily_run(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> Da
         panels=scratch_folder(spark, "panels"),
         progress=scratch_folder(spark, "progress"),
     )
-    daily.run_day(spark, run_day, DOMAINS, inputs.analyzer(spark, data_dir), locations)
+    daily.run_day(spark, run_day, domains, inputs.analyzer(spark, data_dir), locations)
     return read_panel(spark, locations.panels, "trend")

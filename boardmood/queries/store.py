@@ -84,10 +84,12 @@ def load_scraped_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
-def crawl_ingest_day(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+def crawl_ingest_day(
+    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, domains: tuple[str, ...] = DOMAINS
+) -> DataFrame:
     """The whole store after ingesting the day before the run day from the saved pages."""
     store, archive = inputs.store_copy(spark, data_dir), ingest.PageArchive.read(spark, data_dir)
-    ingest.ingest_crawl(archive, ingest.crawl_of_run(run_day, DOMAINS), store, scratch_folder(spark, "quarantine"))
+    ingest.ingest_crawl(archive, ingest.crawl_of_run(run_day, domains), store, scratch_folder(spark, "quarantine"))
     return store.read()
 
 
