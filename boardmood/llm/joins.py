@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardmood.llm.batches import unused_name
+from boardmood.llm.steps import settle
 
-MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 MAX_HOT_KEYS = 4096
 ROWS_PER_SALT = 500
 SAMPLED_SHARE = 0.02
@@ -31,14 +32,16 @@ def _salt_count(rows: DataFrame, key: str) -> Column | None:
     return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join rows to a table that has few rows for each key. Both sides must give the key the same type.
 
     The rows of a hot key are dealt out by their ``spread_by`` column, and the table's rows for that key are repeated
     for each part. Hot keys are found in a sample, which decides only where rows go, never which rows result. That
-    reads ``rows`` a second time, so they should be cheap to read.
+    reads ``rows`` a second time, or ``like`` instead if given: cheaper rows with the same keys.
     """
-    salts = None if _will_be_broadcast(table) else _salt_count(rows, key)
+    salts = None if _will_be_broadcast(table) else _salt_count(rows if like is None else like, key)
     if salts is None:
         return rows.join(table, key, how)
     salt = unused_name()
@@ -47,14 +50,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str
     return dealt.join(repeated, [key, salt], how).drop(salt)
 
 
-def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents whose ``doc_id`` is in the one column of ``ids``, and the others.
+def split_by(rows: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is in the one column of ``listed``, and the others.
 
-    Up to ``MAX_BROADCAST_IDS`` distinct ids are broadcast, which spares shuffling the texts; more are joined.
+    Up to ``MAX_BROADCAST_KEYS`` distinct keys are broadcast, which spares shuffling the rows; more are joined.
     """
     name = unused_name()
-    ids = ids.toDF(name).distinct()
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    listed = F.col("doc_id") == F.col(name)
-    return docs.join(ids, listed, "left_semi"), docs.join(ids, listed, "left_anti")
+    keys = settle(listed.toDF(name).distinct(), "listed_keys")
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return rows.join(keys, key == F.col(name), "left_semi"), rows.join(keys, key == F.col(name), "left_anti")

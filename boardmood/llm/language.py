@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from boardmood.llm.arrays import GOLDEN, from_binary, mix, offsets_of, row_sums
 from boardmood.llm.batches import Columns, slices, unused_name, whole_text, with_computed
+from boardmood.llm.steps import collect_bits
 from boardmood.llm.texts import CONTINUATION_BYTES, WHITE_SPACE, Texts, all_but
 from boardmood.scratch import materialized
 
@@ -124,26 +125,21 @@ def fit_language_filters(labelled: DataFrame, min_rate: float = 2e-6, min_ratio:
         totals = dict(sizes.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).collect())
         if len(totals) > MAX_LANGUAGES:
             raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
-        words = np.zeros(-(-len(totals) // 8) * SLOTS // 8, "<i8")
-        if totals:
-            number = F.array_position(F.lit(list(totals)), F.col("lang")).cast("int") - 1
-            rate = F.col("n") / F.lit([float(total) for total in totals.values()])[number]
-            highest = F.max("rate").over(Window.partitionBy("gram"))
-            probed = [F.shiftrightunsigned("gram", SLOT_BITS * probe).bitwiseAND(SLOTS - 1) for probe in range(PROBES)]
-            bit = (F.shiftright("number", 3).cast("bigint") * SLOTS + F.col("slot")) * 8 + F.col("number") % 8
-            filled = (
-                counts.select("gram", number.alias("number"), rate.alias("rate"))
-                .where(F.col("rate") >= min_rate)
-                .withColumn("highest", highest)
-                .where(F.col("rate") >= min_ratio * F.col("highest"))
-                .select("number", F.explode(F.array(*probed)).alias("slot"))
-                .select(bit.alias("bit"))
-                .groupBy(F.shiftright("bit", 6).alias("word"))
-                .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
-                .toArrow()
-            )
-            words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return LanguageFilters.of(list(totals), words.view(np.uint8).reshape(-1, SLOTS))
+        if not totals:
+            return LanguageFilters.of([], np.zeros((0, SLOTS), np.uint8))
+        number = F.array_position(F.lit(list(totals)), F.col("lang")).cast("int") - 1
+        rate = F.col("n") / F.lit([float(total) for total in totals.values()])[number]
+        probed = [F.shiftrightunsigned("gram", SLOT_BITS * probe).bitwiseAND(SLOTS - 1) for probe in range(PROBES)]
+        filled = (
+            counts.select("gram", number.alias("number"), rate.alias("rate"))
+            .where(F.col("rate") >= min_rate)
+            .withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
+            .where(F.col("rate") >= min_ratio * F.col("highest"))
+            .select("number", F.explode(F.array(*probed)).alias("slot"))
+        )
+        bit = (F.shiftright("number", 3).cast("bigint") * SLOTS + F.col("slot")) * 8 + F.col("number") % 8
+        n_planes = (len(totals) + 7) // 8
+        return LanguageFilters.of(list(totals), collect_bits(filled, bit, n_planes * SLOTS).reshape(-1, SLOTS))
 
 
 def _shipped(docs: DataFrame, filters: LanguageFilters):
