@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardmood.llm.decontamination import with_contamination
 from boardmood.llm.inputs import BYTE_TOKENIZER, PIECE_MODEL, held_out, read_corpus_table, tokenizer_file
 from boardmood.llm.language import fit_language_filters, with_language
+from boardmood.llm.near_duplicates import Similarity, find_near_duplicates
+from boardmood.llm.passages import remove_passages
 from boardmood.llm.pieces import PieceModel, encode_pieces
 from boardmood.llm.quality_classifier import fit_quality_model, with_quality_score
 from boardmood.llm.quality_rules import fit_vote_model, with_quality_verdict, with_statistics
@@ -64,15 +67,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and how much of which."""
+    return with_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")).drop("text")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as shards, and read back where each one lies."""
     stored = write_shards(read_corpus_table(spark, data_dir, "documents"), scratch_folder(spark, "shards"))
     return stored.select("doc_id", "shard_id", "shard_depth", "shard_bytes", text_bytes().alias("n_bytes"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document has, and which words those were."""
+    removed = F.aggregate("passages", F.lit(0).cast("bigint"), lambda n, cut: n + cut["end_word"] - cut["first_word"])
+    return remove_passages(_texts(spark, data_dir)).select(
+        "doc_id", (F.size("passages") > 0).alias("has_repeat"), removed.alias("n_removed_words"), "passages", "text"
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic counts, and whether the weighed votes of the quality rules keep it."""
     measured = materialize(with_statistics(_texts(spark, data_dir)).drop("text"), "text_statistics")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = with_quality_verdict(measured, fit_vote_model(measured))
     return judged.select("doc_id", *counts, "base_failed", "kept", "posterior")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by four-word shingles at a similarity of 0.8."""
+    return find_near_duplicates(_texts(spark, data_dir), Similarity(shingle_words=4, percent=80))
