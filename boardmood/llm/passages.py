@@ -6,10 +6,10 @@
    subsequences that start there are candidates.
 4. Candidates are verified on their words, and what holds is merged into passages.
 5. The earliest window can be a chance match that hides the true source. Subsequences that were seen before under
-   every hash function, yet stayed untouched, are therefore compared exactly with all that share their min-hash.
+   every hash function, yet are not wholly cut, are therefore compared exactly with all that share their min-hash.
 
-So no passage of the least length that an earlier document has word for word is left whole; near copies are found with
-high probability. Words lie between ASCII white space and A-Z are lower-cased. Repeats within one document stay.
+So a passage of the least length that an earlier document has word for word is always cut, and near copies are cut
+with high probability. Words lie between ASCII white space and A-Z are lower-cased. Repeats within one document stay.
 """
 
 import re
@@ -243,11 +243,11 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     passages = _merged(_verified(candidates, blocks, search), search.min_words)
 
     cuts = passages.select("doc_id", "first", "end").toDF("cut_id", "cut_first", "cut_end")
-    all_touched = F.expr(f"doc_id = cut_id AND cut_first < first + {search.min_words} AND cut_end >= `end`")
-    untouched = settle(in_mind.join(cuts, all_touched, "left_anti"), "untouched_starts")
-    if untouched.isEmpty():
+    covered = F.expr(f"doc_id = cut_id AND cut_first <= first AND cut_end >= `end` + {search.min_words - 1}")
+    uncovered = settle(in_mind.join(cuts, covered, "left_anti"), "uncovered_starts")
+    if uncovered.isEmpty():
         return passages
-    return _merged(passages.union(_verbatim(untouched, peers, blocks, search)), search.min_words)
+    return _merged(passages.union(_verbatim(uncovered, peers, blocks, search)), search.min_words)
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
