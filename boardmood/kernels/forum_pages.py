@@ -1,14 +1,34 @@
-"""Where the forum's two kinds of page keep their fields."""
+"""Picks the fields out of the forum's two kinds of page, in one pass of the standard library's HTML parser.
 
+Which text belongs to an element depends on nesting, which Spark's regex functions cannot follow, and
+its XPath functions reject pages that are not well-formed XML.
+"""
+
+import re
+from collections import defaultdict
 from collections.abc import Callable
+from html.parser import HTMLParser
 from typing import NamedTuple
 
 from boardmood.kernels.links import resolve_link
-from boardmood.kernels.markup import Element, KnownTags, own_texts, read_page
+
+# HTML elements that never have content, those whose content is not markup, and the open elements that a start tag ends.
+VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
+OPAQUE_TAGS = ("script", "style", "title", "textarea")
+IMPLIED_ENDS = {"a": "a", "div": "p", "li": "li", "p": "p"}
+
+# Where some versions of the parser differ from a browser.
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
+_PADDED_END_TAG = re.compile(rf"</({'|'.join(OPAQUE_TAGS)})[\s/][^<>]*+>", re.IGNORECASE)
+_ABSURD_CHARACTER = re.compile(r"&#[0-9]{100,};?")
+_QUERY_AMPERSAND = re.compile(r"&(?!#?\w+;)", re.ASCII)
 
 
 class PageLayout(NamedTuple):
-    """Selectors for the forum's markup. Those of an entry's fields apply inside the entry."""
+    """Where the fields are: an element as ``tag``, ``tag.class`` or ``#id``, perhaps after one that must enclose it.
+
+    The places of an entry's fields apply inside the entry.
+    """
 
     entry: str = "div.r-ent"
     entry_link: str = "div.title a"
@@ -21,39 +41,167 @@ class PageLayout(NamedTuple):
     body: str = "#main-content"
 
 
-def _first(values: list):
-    return values[0] if values else None
+class _Attributes(HTMLParser):
+    """The attributes of one start tag."""
+
+    def handle_starttag(self, tag, attrs):
+        self.values = dict(reversed(attrs))
+
+
+class _OpenElement:
+    """``fields`` are those that the element holds and ``scope`` those that it or an ancestor encloses.
+
+    Both map a field to the number of open entries that lie around its enclosing element, and so may take it.
+    """
+
+    __slots__ = ("tag", "fields", "scope", "children")
+
+    def __init__(self, tag: str, fields: dict[str, int], scope: dict[str, int]):
+        self.tag, self.fields, self.scope, self.children = tag, fields, scope, 0
+
+
+class FieldPicker(HTMLParser):
+    """Collects the fields of one page at a time. It keeps no tree, only the elements that are open."""
+
+    CDATA_CONTENT_ELEMENTS = OPAQUE_TAGS
+
+    def __init__(self, layout: PageLayout):
+        super().__init__()
+        places = layout._asdict()
+        self._older_link_place = places.pop("older_link_place")
+        self._encloses, self._holds = defaultdict(list), defaultdict(list)
+        for field, place in places.items():
+            outer, _, inner = place.rpartition(" ")
+            if " " in outer:
+                raise ValueError(f"{place!r} names more than an element and one around it.")
+            self._holds[inner].append((field, bool(outer)))
+            self._encloses[outer].append(field)
 
+    def read(self, html: str) -> "FieldPicker":
+        """Fill ``entries``, ``older_href``, ``header_values`` and ``body`` from a page."""
+        self.reset()
+        self.entries, self.older_href, self.header_values, self.body = [], None, [], None
+        self._open, self._depths = [_OpenElement("", {}, {})], defaultdict(list)
+        self._open_entries, self._untitled, self._text = [], [], []
+        html = _PADDED_END_TAG.sub(r"</\1>", _ABSURD_CHARACTER.sub("\N{REPLACEMENT CHARACTER}", html))
+        # The unclosed comment brings out the last text. Closing the parser would turn a cut-off tag into text too.
+        self.feed(html + "<!--")
+        self._end_text()
+        return self
 
-def listing_fields(page: Element, url: str, layout: PageLayout) -> tuple:
+    def parse_comment(self, i, report=True):
+        self._end_text()
+        comment = _COMMENT.match(self.rawdata, i)
+        return comment.end() if comment else -1
+
+    def parse_marked_section(self, i, report=True):
+        return self.parse_bogus_comment(i)
+
+    def updatepos(self, i, j):
+        """Line numbers are not needed, and counting them is a tenth of the work."""
+        return j
+
+    def handle_data(self, data):
+        if (self._open[-1].fields or self._untitled) and not self.cdata_elem:
+            self._text.append(data)
+
+    def handle_starttag(self, tag, attrs):
+        self._end_text()
+        if IMPLIED_ENDS.get(tag) == self._open[-1].tag:
+            self._close_innermost()
+        parent, attributes = self._open[-1], dict(reversed(attrs))
+        parent.children += 1
+        element = _OpenElement(tag, {}, parent.scope)
+        classes = (attributes.get("class") or "").split()
+        for name in tag, f"#{attributes.get('id')}", *[f"{tag}.{each}" for each in classes]:
+            if name in self._encloses:
+                element.scope = element.scope | dict.fromkeys(self._encloses[name], len(self._open_entries))
+            for field, enclosed in self._holds.get(name, ()):
+                if not enclosed or field in parent.scope:
+                    element.fields[field] = parent.scope[field] if enclosed else len(self._open_entries)
+        self._depths[tag].append(len(self._open))
+        self._open.append(element)
+        if element.fields:
+            self._begin_fields(element.fields, attributes, parent.children)
+        if tag in VOID_TAGS:
+            self._close_innermost()
+
+    def handle_endtag(self, tag):
+        # As in a browser, an end tag does not reach out of a div.
+        depths, divs = self._depths.get(tag), self._depths["div"]
+        if depths and not (divs and divs[-1] > depths[-1]):
+            self._end_text()
+            for _ in range(len(self._open) - depths[-1]):
+                self._close_innermost()
+
+    def _close_innermost(self) -> None:
+        element = self._open.pop()
+        self._depths[element.tag].pop()
+        if "entry" in element.fields:
+            self._open_entries.pop()
+        while self._untitled and self._untitled[-1][0] > len(self._open):
+            self._untitled.pop()
+
+    def _href(self, attributes: dict) -> str | None:
+        """In an attribute an entity needs its semicolon, so that ``?a=1&copy=2`` stays a query string."""
+        if "&" in self.get_starttag_text():
+            again = _Attributes()
+            again.feed(_QUERY_AMPERSAND.sub("&amp;", self.get_starttag_text()))
+            attributes = again.values
+        return attributes["href"] or "" if "href" in attributes else None
+
+    def _offer(self, field: str, value: str | None, n_entries: int) -> list[dict]:
+        """Give a value to those of the outermost open entries that have none yet, and return them."""
+        first = n_entries
+        while first and field not in self._open_entries[first - 1]:
+            first -= 1
+            self._open_entries[first][field] = value
+        return self._open_entries[first:n_entries]
+
+    def _begin_fields(self, fields: dict[str, int], attributes: dict, place: int) -> None:
+        if "entry_link" in fields:
+            linked = self._offer("href", self._href(attributes), fields["entry_link"])
+            self._untitled += [(len(self._open), entry) for entry in linked]
+        if "paging_link" in fields and place == self._older_link_place and self.older_href is None:
+            self.older_href = self._href(attributes)
+        if "entry" in fields:
+            self.entries.append({})
+            self._open_entries.append(self.entries[-1])
+        if "body" in fields:
+            if self.body is None:
+                self.body = []
+            else:
+                del fields["body"]
+
+    def _end_text(self) -> None:
+        """Hand out the text node that ends here."""
+        if not self._text:
+            return
+        text, self._text = "".join(self._text), []
+        for field, n_entries in self._open[-1].fields.items():
+            if field == "body":
+                self.body.append(text)
+            elif field == "header_value":
+                self.header_values.append(text)
+            else:
+                self._offer(field, text, n_entries)
+        while self._untitled:
+            self._untitled.pop()[1]["title"] = text
+
+
+def listing_fields(page: FieldPicker, url: str) -> tuple:
     """A listing's entries, and its link to the next older listing."""
-    entries = []
-    for entry in page.select(layout.entry):
-        link = _first(entry.select(layout.entry_link))
-        entries.append(
-            (
-                link and _first(own_texts([link, *link.descendants()])),
-                link and resolve_link(url, link.tag.href),
-                _first(own_texts(entry.select(layout.entry_author))),
-                _first(own_texts(entry.select(layout.entry_date))),
-                _first(own_texts(entry.select(layout.entry_badge))),
-            )
-        )
-    buttons = [each.tag for each in page.select(layout.paging_link) if each.nth_child == layout.older_link_place]
-    return entries, resolve_link(url, _first([button.href for button in buttons if button.href is not None]))
-
-
-def article_fields(page: Element, url: str, layout: PageLayout) -> tuple:
+    others = "entry_author", "entry_date", "entry_badge"
+    rows = [(each.get("title"), resolve_link(url, each.get("href")), *map(each.get, others)) for each in page.entries]
+    return rows, resolve_link(url, page.older_href)
+
+
+def article_fields(page: FieldPicker, url: str) -> tuple:
     """An article's header values, and the body's own text without comments, links or other nested markup."""
-    return own_texts(page.select(layout.header_value)), "".join(own_texts(page.select(layout.body)[:1]))
+    return page.header_values, "".join(page.body or ())
 
 
 def read_pages(urls: list[str], pages: list[str | None], pick: Callable, layout: PageLayout) -> list[tuple]:
-    """The fields that ``pick`` finds on each page. A failed fetch reads like an empty page."""
-    tags, fields = KnownTags(), []
-    for url, html in zip(urls, pages):
-        root = read_page(html or "", tags)
-        fields.append(pick(root, url, layout))
-        # The page and its elements refer to each other; parting them frees both at once.
-        root.page.clear()
-    return fields
+    """The fields that ``pick`` takes from each page. A failed fetch reads like an empty page."""
+    picker = FieldPicker(layout)
+    return [pick(picker.read(html or ""), url) for url, html in zip(urls, pages)]

@@ -4,6 +4,7 @@ import math
 import random
 import subprocess
 import sys
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -64,6 +65,10 @@ def test_links_keep_their_spelling():
         ("a<a href=/x/>link</a>b", "ab"),
         ("a&#" + "9" * 5000 + ";&#xD800;", "a" + "\N{REPLACEMENT CHARACTER}" * 2),
         ("a<span cla", "a"),
+        ("a<!-->b<!--->c<!--x--!>d<!-- -- > -->e", "abcde"),
+        ("a<script>x</script foo>b<textarea></div></TEXTAREA/>c", "abc"),
+        ("a<param name=x>b<![if x]>c<![ odd>d<?xml?>e", "abcde"),
+        ("a &amp", "a &"),
         ("a<!-- never closed </div>", "a"),
         ("a" + "<b>" * 5000 + "x" + "</b>" * 5000 + "b", "ab"),
     ],
@@ -74,6 +79,17 @@ def test_body_is_the_elements_own_text(inside, body):
     assert read_pages(["u"], [page], article_fields, PageLayout()) == [([], body)]
 
 
+@pytest.mark.parametrize(
+    ("opening", "repeated"),
+    [("<b>", "</i>"), ("<div class=r-ent>", "<div class=nrec><span>1"), ("", "<!--"), ("", "<a "), ("", "</script ")],
+)
+def test_a_megabyte_of_broken_markup_is_read_in_linear_time(opening, repeated):
+    count, started = 2**20 // len(opening + repeated), time.process_time()
+    page = "<div id=main-content>text" + opening * count + repeated * count
+    assert read_pages(["u"], [page], article_fields, PageLayout()) == [([], "text")]
+    assert time.process_time() - started < 10
+
+
 def test_header_values_come_in_page_order():
     page = '<span class="a article-meta-value">1<span class=article-meta-value>2<b>x</b></span>3</span><span>y</span>'
     assert read_pages(["u", "u"], [page, None], article_fields, PageLayout()) == [(["1", "2", "3"], ""), ([], "")]
@@ -114,7 +130,7 @@ def random_markup(chance, depth):
     return f"<{tag}>{''.join(inside)}</{tag.split()[0]}>"
 
 
-def test_random_pages_read_as_with_the_standard_librarys_parser():
+def test_random_pages_read_as_from_a_document_tree():
     chance = random.Random(4)
     for _ in range(600):
         fetch = {"fetch_id": 0, "url": "http://h/p/q", "html": random_markup(chance, 6)}
