@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardmood.llm.joins import lookup
 from boardmood.llm.steps import settle
+from boardmood.operators.hot_keys import lookup
 
 
 def _flattened(forest: DataFrame) -> DataFrame:

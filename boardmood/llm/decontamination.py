@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from boardmood.llm.arrays import cover_counts, offsets_of, owners, ranges, to_lists
 from boardmood.llm.batches import Columns, map_slices, unused_name, whole_text, with_computed
-from boardmood.llm.joins import lookup, split_by
-from boardmood.llm.steps import collect_bits, settle
+from boardmood.llm.joins import split_by
+from boardmood.llm.steps import collect_bits, keeping_only_result, settle
 from boardmood.llm.texts import CONTINUATION_BYTES, DIGITS, LEAD_BYTES, LOWER_CASE, Texts, all_but, shingles
 from boardmood.llm.tiling import greedy_tiles
+from boardmood.operators.hot_keys import lookup
 
 FILTER_BITS = 26
 _TILES = "array<struct<item_word: int, doc_word: int, n_words: int>>"
@@ -117,6 +118,7 @@ def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
     return map_slices(pairs, tile, f"doc {key}, item {key}, n_words bigint, tiles {_TILES}")
 
 
+@keeping_only_result
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:
     items = settle(_items(benchmark, rule.min_match), "benchmark_items")
     item_seeds = items.select("item", F.size("item_words").alias("n_words"), F.explode("seeds").alias("seed"))
@@ -130,7 +132,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> Data
     covered = F.aggregate("tiles.n_words", F.lit(0).cast("bigint"), lambda total, size: total + size)
     found = _tiled(pairs, rule.min_match).where(rule.reached_by(covered, F.col("n_words")))
     coverage = (covered / F.col("n_words")).alias("coverage")
-    return settle(found.select("doc", F.col("item.id").alias("item_id"), coverage, "tiles"), "benchmark_matches")
+    return found.select("doc", F.col("item.id").alias("item_id"), coverage, "tiles")
 
 
 def find_benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:

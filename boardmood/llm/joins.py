@@ -1,6 +1,4 @@
-"""Joins that stay balanced when one key holds much of a table, whatever the session's settings."""
-
-from collections import defaultdict
+"""Divides a large table by a list of keys, without moving it if the list is short."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,45 +7,6 @@ from boardmood.llm.batches import unused_name
 from boardmood.llm.steps import settle
 
 MAX_BROADCAST_KEYS = 1_000_000
-MAX_HOT_KEYS = 4096
-ROWS_PER_SALT = 500
-SAMPLED_SHARE = 0.02
-
-
-def _will_be_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def _salt_count(rows: DataFrame, key: str) -> Column | None:
-    """Into how many parts to split each value of the key; None if no value is hot."""
-    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled = rows.select(F.xxhash64(key).alias("key")).sample(SAMPLED_SHARE, seed=0).groupBy("key").count()
-    hottest = sampled.where(F.col("count") >= 2 * ROWS_PER_SALT * SAMPLED_SHARE).orderBy(F.desc("count"))
-    keys_by_salts = defaultdict(list)
-    for hashed_key, count in hottest.limit(MAX_HOT_KEYS).collect():
-        salts = 1 << int(count / SAMPLED_SHARE / ROWS_PER_SALT).bit_length()
-        keys_by_salts[min(salts, most)].append(f"{hashed_key}L")
-    cases = [f"WHEN xxhash64(`{key}`) IN ({', '.join(keys)}) THEN {salts}" for salts, keys in keys_by_salts.items()]
-    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", like: DataFrame | None = None
-) -> DataFrame:
-    """Join rows to a table that has few rows for each key. Both sides must give the key the same type.
-
-    The rows of a hot key are dealt out by their ``spread_by`` column, and the table's rows for that key are repeated
-    for each part. Hot keys are found in a sample, which decides only where rows go, never which rows result. That
-    reads ``rows`` a second time, or ``like`` instead if given: cheaper rows with the same keys.
-    """
-    salts = None if _will_be_broadcast(table) else _salt_count(rows if like is None else like, key)
-    if salts is None:
-        return rows.join(table, key, how)
-    salt = unused_name()
-    dealt = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
-    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [key, salt], how).drop(salt)
 
 
 def split_by(rows: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame, DataFrame]:

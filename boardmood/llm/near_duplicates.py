@@ -23,10 +23,11 @@ from boardmood.llm.batches import Columns, map_slices
 from boardmood.llm.collisions import colliding
 from boardmood.llm.components import connected_components
 from boardmood.llm.identity import Corpus
-from boardmood.llm.joins import lookup, split_by
+from boardmood.llm.joins import split_by
 from boardmood.llm.set_sketch import REGISTERS, band_keys, band_width, joint_similarity, sketch_sets
-from boardmood.llm.steps import settle
+from boardmood.llm.steps import keeping_only_result, settle
 from boardmood.llm.texts import folded_words, shingles
+from boardmood.operators.hot_keys import lookup
 
 # How far an estimate may lie below the threshold and still be verified: over six standard errors at 0.8.
 ESTIMATE_MARGIN = 0.2
@@ -185,6 +186,7 @@ def _remaining_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
     return met.where(once_across & enough(F.least("rest", "other_rest"), "size", "other_size"))
 
 
+@keeping_only_result
 def _groups(corpus: Corpus, similarity: Similarity) -> DataFrame:
     schema = "doc_id bigint, n_shingles bigint, digest binary, registers binary"
     sketches = settle(map_slices(corpus.texts, similarity.sketch, schema), "sketches")

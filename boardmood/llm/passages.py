@@ -25,9 +25,10 @@ from boardmood.llm.batches import Columns, map_slices, unused_name, whole_text
 from boardmood.llm.collisions import colliding
 from boardmood.llm.compact_windows import agreed_parts, compact_windows, similar_stretches, stretches
 from boardmood.llm.identity import Corpus
-from boardmood.llm.joins import lookup, split_by
-from boardmood.llm.steps import settle
+from boardmood.llm.joins import split_by
+from boardmood.llm.steps import keeping_only_result, settle
 from boardmood.llm.texts import folded_words, shingles
+from boardmood.operators.hot_keys import lookup
 
 STARTS_PER_BLOCK = 1024
 USUAL_WORD_BYTES = 6
@@ -226,6 +227,7 @@ def _merged(spans: DataFrame, min_words: int) -> DataFrame:
     return settle(merged.where(F.col("end") - F.col("first") >= min_words).drop("run"), "passages")
 
 
+@keeping_only_result
 def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Each repeated passage: its ``doc_id``, its words ``[first, end)`` and the earliest ``source_id`` found for it.
 

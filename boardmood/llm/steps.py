@@ -1,12 +1,18 @@
 """Ways of handing one step's result to the next."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
+from contextvars import ContextVar
+from functools import wraps
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardmood.scratch import materialize
+from boardmood.scratch import materialize, materialized
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_passing_steps: ContextVar[ExitStack | None] = ContextVar("passing_steps", default=None)
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
@@ -18,11 +24,28 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows, label)
+        steps = _passing_steps.get()
+        return steps.enter_context(materialized(rows, label)) if steps else materialize(rows, label)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Settle an operator's result, and then remove the steps that it settled on the way."""
+
+    @wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        with ExitStack() as steps:
+            outer = _passing_steps.set(steps)
+            try:
+                result = operator(*arguments, **options)
+            finally:
+                _passing_steps.reset(outer)
+            return settle(result, operator.__name__.strip("_"))
+
+    return run
+
+
 def collect_bits(rows: DataFrame, bit: Column, n_bytes: int) -> np.ndarray:
     """A bit array, a multiple of eight bytes long, with every row's bit set. Only the array itself is collected."""
     filled = (

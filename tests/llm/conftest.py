@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from boardmood.llm import joins
+from boardmood.operators import hot_keys
 
 
 @pytest.fixture(scope="session")
@@ -23,8 +24,8 @@ def sample_quality(sample_dir):
 def as_if_large(spark, monkeypatch):
     """Makes small tables take the routes of large ones: nothing is broadcast, and a few rows make a key hot."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", -1)
-    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(hot_keys, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(hot_keys, "ROWS_PER_SALT", 10)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
