@@ -11,31 +11,35 @@ document's place in the whole stream is its part's base plus its offset. Every t
 its own and the manifest is written last, so files of lost or repeated tasks are never read.
 """
 
-import json
 from collections.abc import Iterator
 from contextlib import ExitStack
+from functools import partial
 from itertools import accumulate, chain
 from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from boardmood.files import hadoop_path
+from boardmood.kernels.per_worker import once_per_worker
 from boardmood.llm.arrays import from_binary, offsets_of, take_rows, to_binary, to_lists
 from boardmood.llm.batches import slices, whole_text
-from boardmood.llm.texts import Texts
+from boardmood.llm.texts import LOWER_CASE, UPPER_CASE, Texts
 
-MAX_CACHED_BYTES = 48 << 20
-CACHE_ENTRY_BYTES = 130
-CHUNKS_PER_CALL = 4096
+CHUNKS_PER_CALL = 256
+MAX_REMEMBERED_BYTES = 32 << 20
 IDS_PER_READ = 1 << 20
 
+# Keeps chunks apart within one call of the library. No chunk holds it, as texts are cut before its space.
+_SEPARATOR = "\x7f \x7f"
 _PART = "part int, name string, id_bytes int, n_docs bigint, n_null_ids bigint, n_tokens bigint"
 _MANIFEST = f"{_PART}, base bigint"
 
@@ -43,56 +47,73 @@ _MANIFEST = f"{_PART}, base bigint"
 class TextEncoder:
     """Gives the ids that a ``tokenizers`` tokenizer gives, without its special tokens, padding or truncation.
 
-    A byte-level tokenizer never merges across the space that follows a word. Its texts are cut there, and the
-    library is asked only about chunks that it has not seen lately. Any other tokenizer is given whole texts.
+    A byte-level tokenizer never merges a word with the space, comma or full stop after it. Its texts are cut there,
+    and the library is asked only about chunks that are not remembered. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = self._keeps_words_apart(json.loads(definition))
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._by_chunks = self._keeps_words_apart()
+        if self._by_chunks:
+            self._tokenizer.add_special_tokens([_SEPARATOR])
+        self._forget()
 
-    @staticmethod
-    def _keeps_words_apart(settings: dict) -> bool:
-        splitter = settings.get("pre_tokenizer") or {}
+    def _keeps_words_apart(self) -> bool:
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
         return (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter.get("add_prefix_space")
-            and not settings.get("normalizer")
-            and not settings["model"].get("dropout")
-            and not any(" " in token["content"] or token["rstrip"] for token in settings.get("added_tokens", []))
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and self._tokenizer.normalizer is None
+            and not getattr(self._tokenizer.model, "dropout", None)
+            and not any(set(" ,.") & set(token.content) or token.rstrip for token in added)
         )
 
     def _ask_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        rows = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(rows), np.uint32), offsets_of(np.fromiter(map(len, rows), np.int64))
-
-    def _chunk_ids(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if self._cached_bytes > MAX_CACHED_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        unseen = [chunk for chunk in chunks if chunk not in self._cache]
-        for start in range(0, len(unseen), CHUNKS_PER_CALL):
-            asked = unseen[start : start + CHUNKS_PER_CALL]
-            ids, offsets = self._ask_library([chunk.decode() for chunk in asked])
-            self._cache.update(zip(asked, to_binary(ids, offsets).to_numpy(zero_copy_only=False)))
-            self._cached_bytes += ids.nbytes + sum(map(len, asked)) + CACHE_ENTRY_BYTES * len(asked)
-        return from_binary(pa.array([self._cache[chunk] for chunk in chunks], pa.binary()), np.uint32)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        rows = [np.array(encode([text])[0].ids, np.uint32) for text in texts]
+        return np.concatenate([np.zeros(0, np.uint32), *rows]), offsets_of(np.fromiter(map(len, rows), np.int64))
+
+    def _forget(self) -> None:
+        self._chunks, self._ids, self._offsets = pa.array([], pa.binary()), np.zeros(0, np.uint32), np.zeros(1, int)
+
+    def _learn(self, chunks: pa.Array) -> None:
+        joined = Texts.of(chunks, after=_SEPARATOR.encode())
+        calls = np.split(joined.data, joined.offsets[CHUNKS_PER_CALL:-1:CHUNKS_PER_CALL])
+        ids, _ = self._ask_library([call.tobytes().decode() for call in calls])
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        self._chunks = pa.concat_arrays([self._chunks, chunks])
+        self._offsets = np.append(self._offsets, len(self._ids) + ends - np.arange(len(ends)))
+        self._ids = np.append(self._ids, np.delete(ids, ends))
+
+    def _remembered_as(self, chunks: pa.Array) -> np.ndarray:
+        """The numbers of distinct chunks among the remembered ones, which the new ones join."""
+        if self._chunks.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
+        met = pc.index_in(self._chunks, chunks)
+        numbers = np.full(len(chunks), -1)
+        numbers[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._chunks) + np.arange(len(new))
+        self._learn(chunks.take(new))
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's."""
-        if not self._by_words:
+        if not self._by_chunks:
             return self._ask_library(texts.to_pylist())
         batch = Texts(*from_binary(texts))
         # White space beyond ASCII is two bytes that begin with C2, or three that begin with E1, E2 or E3.
         ends_word = batch.data > ord(" ")
         ends_word[1:] &= batch.data[:-1] != 0xC2
         ends_word[2:] &= ~batch.is_in(b"\xe1\xe2\xe3")[:-2]
-        chunks, sequence, first_chunks = batch.distinct_chunks(ends_word[:-1] & (batch.data[1:] == ord(" ")))
-        ids, offsets = take_rows(*self._chunk_ids(chunks.to_numpy(zero_copy_only=False).tolist()), sequence)
+        may_cut = ends_word[:-1] & (batch.data[1:] == ord(" "))
+        may_cut |= batch.is_in(LOWER_CASE + UPPER_CASE)[:-1] & batch.is_in(b",.")[1:]
+        chunks, sequence, first_chunks = batch.distinct_chunks(may_cut)
+        numbers = self._remembered_as(chunks)
+        ids, offsets = take_rows(self._ids, self._offsets, numbers[sequence])
         return ids, offsets[first_chunks]
 
 
@@ -101,11 +122,11 @@ def _qualified(spark: SparkSession, folder: str) -> str:
     return file_system.resolvePath(path).toUri().toASCIIString()
 
 
-def _write_part(batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int, id_bytes: int):
+def _write_part(batches: Iterator[pa.RecordBatch], folder: str, encoder: TextEncoder, end_id: int, id_bytes: int):
     first = next(batches, None)
     if first is None:
         return
-    encoder, number = TextEncoder(definition), TaskContext.get().partitionId()
+    number = TaskContext.get().partitionId()
     storage, root = fs.FileSystem.from_uri(folder)
     name = f"tokens-{number:06d}-{uuid4().hex}"
     n_docs = n_null_ids = n_tokens = 0
@@ -141,6 +162,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     file_system.mkdirs(manifest.getParent())
     location = _qualified(spark, folder)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = once_per_worker(spark, lambda: TextEncoder(definition.value))
     id_bytes = 2 if max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab().values()) < 1 << 16 else 4
 
     order = ["doc_id", F.xxhash64("text")]
@@ -148,7 +170,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     written = (
         texts.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(lambda batches: _write_part(iter(batches), location, definition.value, end_id, id_bytes), _PART)
+        .mapInArrow(lambda batches: _write_part(iter(batches), location, encoder(), end_id, id_bytes), _PART)
     )
     parts = sorted(written.collect())
     bases = accumulate((part.n_tokens for part in parts), initial=0)
