@@ -4,6 +4,9 @@ The method is spectral clustering of the terms. A few passes of subspace iterati
 Tropp, 2011) find the main directions of the term co-occurrence matrix without ever forming that matrix or
 any pair of terms. The directions are then turned to point at one theme each (Damle, Minden and Ying, 2019).
 It needs far fewer passes than LDA, and unlike LDA or k-means it has no poor local optimum to settle in.
+
+Every term takes part. The terms' vectors are rows of a DataFrame, and only square matrices with a side of the
+number of directions are ever collected.
 """
 
 from collections.abc import Iterator
@@ -14,94 +17,122 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardmood.functions.measures import net_sentiment, sentiment_counts
-from boardmood.kernels.term_vectors import Mentions
-from boardmood.operators.terms import most_frequent_first, term_counts
+from boardmood.operators.hot_keys import lookup
+from boardmood.operators.ranking import top_k_per_group
+from boardmood.operators.terms import only_terms
 from boardmood.scratch import materialize
 
-# The topic of the articles that mention no term of the vocabulary.
+# The topic of the articles that mention no term.
 NO_TOPIC = 0
-MIN_ARTICLES_PER_TERM = 3
-PASSES = 3
+PASSES = 6
 # Following more directions than are wanted makes the wanted ones converge sooner.
-SPARE_DIRECTIONS = 24
-# Added to every length, so that an article of a word or two does not become a theme of its own.
+SPARE_DIRECTIONS = 16
+# Added to every article's length and every term's frequency, so that neither an article of a word or two nor one
+# full of words of its own becomes a theme.
 LENGTH_DAMPING = 30
+FREQUENCY_DAMPING = 5
 
 
 def discover_topics(
-    articles: DataFrame,
-    stop_words: DataFrame,
-    topics: int = 8,
-    leading_terms: int = 10,
-    vocabulary_size: int = 5000,
-    seed: int = 0,
+    articles: DataFrame, stop_words: DataFrame, topics: int = 8, leading_terms: int = 10, seed: int = 0
 ) -> DataFrame:
     """Per ``topic``, numbered from 1: its ``leading_terms``, its number of articles and their sentiment.
 
-    Every article counts for exactly one topic. Themes are told apart by the ``vocabulary_size`` most widespread
-    terms, which also bounds everything that is collected or broadcast.
+    Every article counts for exactly one topic.
     """
-    mentions = materialize(articles.select("sentiment_label", F.array_distinct("tokens").alias("tokens")), "mentions")
-    widespread = term_counts(mentions, stop_words).where(F.col("n") >= MIN_ARTICLES_PER_TERM)
-    vocabulary = widespread.orderBy(*most_frequent_first()).limit(vocabulary_size).toArrow()
-    topic, leaders = F.lit(NO_TOPIC), [[]]
-    if vocabulary.num_rows:
-        terms, scale = vocabulary["term"].combine_chunks(), 1 / np.sqrt(vocabulary["n"].to_numpy())[:, None]
-        loadings = _turn_to_themes(_main_directions(mentions, terms, scale, topics, seed))
-        topic = _strongest_theme(mentions, terms, scale * loadings)
-        distinctive = loadings - loadings.mean(axis=1, keepdims=True)
-        leaders += [terms.take(np.argsort(-each, kind="stable")[:leading_terms]).to_pylist() for each in distinctive.T]
-    counts = mentions.withColumn("topic", topic).groupBy("topic").agg(*sentiment_counts())
-    names = F.lit(leaders).cast("array<array<string>>")[F.col("topic")].alias("leading_terms")
-    return counts.select("topic", names, *counts.columns[1:], net_sentiment().alias("net_sentiment"))
-
-
-def _main_directions(mentions: DataFrame, terms: pa.Array, scale: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """The leading eigenvectors of the co-occurrence matrix, with each term scaled down by its frequency."""
-    directions = np.random.default_rng(seed).normal(size=(len(terms), count + SPARE_DIRECTIONS)) / scale
-    for _ in range(PASSES):
-        directions = scale * _times_cooccurrence(mentions, terms, scale * np.linalg.qr(directions).Q)
-    return np.linalg.svd(directions, full_matrices=False).U[:, :count]
-
-
-def _times_cooccurrence(mentions: DataFrame, terms: pa.Array, matrix: np.ndarray) -> np.ndarray:
-    """One pass over the articles. Each task adds up its share of the product, and Spark adds up the tasks."""
-    shared = mentions.sparkSession.sparkContext.broadcast((terms, matrix))
-    columns = [f"direction_{number}" for number in range(matrix.shape[1])]
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, term_rows = shared.value
-        product = np.zeros_like(term_rows)
+    numbered = articles.select(F.monotonically_increasing_id().alias("article"), "sentiment_label", "tokens")
+    numbered = materialize(numbered, "articles")
+    tokens = numbered.select("article", F.explode(F.array_distinct("tokens")).alias("term"))
+    mentions = materialize(only_terms(tokens, stop_words).select("article", "term"), "mentions")
+    if mentions.isEmpty():
+        counts = numbered.groupBy(F.lit(NO_TOPIC).alias("topic")).agg(*sentiment_counts())
+        named = counts.withColumn("leading_terms", F.lit(None))
+    else:
+        themes, count = _themes(mentions, topics, seed)
+        strongest = F.array_position("vector", F.array_max("vector")).cast("int").alias("topic")
+        assigned = numbered.join(_per_article(mentions, themes, count).select("article", strongest), "article", "left")
+        counts = assigned.fillna({"topic": NO_TOPIC}).groupBy("topic").agg(*sentiment_counts())
+        named = counts.join(_leading_terms(themes, count, leading_terms), "topic", "left")
+    names = F.coalesce("leading_terms", F.array().cast("array<string>")).alias("leading_terms")
+    return named.select("topic", names, *counts.columns[1:], net_sentiment().alias("net_sentiment"))
+
+
+def _summed(rows: DataFrame, key: str, width: int, divisor: str) -> DataFrame:
+    """Per key, the number ``n`` of its rows and the sum of their vectors over a function of that number."""
+    sums = ", ".join(f"sum(vector[{place}]) / ({divisor.format(n='count(*)')})" for place in range(width))
+    return rows.groupBy(key).agg(F.count("*").alias("n"), F.expr(f"array({sums})").alias("vector"))
+
+
+def _per_article(mentions: DataFrame, terms: DataFrame, width: int) -> DataFrame:
+    """Dividing by its length keeps a long article from outweighing many short ones."""
+    scaled = F.transform("vector", lambda value: value / F.sqrt(F.col("n") + FREQUENCY_DAMPING))
+    placed = lookup(mentions, terms.select("term", scaled.alias("vector")), "term", "article")
+    return _summed(placed, "article", width, f"{{n}} + {LENGTH_DAMPING}")
+
+
+def _per_term(placed: DataFrame, width: int) -> DataFrame:
+    return materialize(_summed(placed, "term", width, f"sqrt({{n}} + {FREQUENCY_DAMPING})"), "term_vectors")
+
+
+def _times(terms: DataFrame, matrix: np.ndarray) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def product(vectors: pa.Array) -> pa.Array:
+        rows = vectors.flatten().to_numpy().reshape(-1, len(matrix)) @ matrix
+        return pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1]).cast(pa.list_(pa.float64()))
+
+    return terms.withColumn("vector", product("vector"))
+
+
+def _to_main_directions(terms: DataFrame, width: int) -> np.ndarray:
+    """The matrix that turns the vectors' columns into orthonormal ones, the strongest first."""
+
+    def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
         for batch in batches:
-            found = Mentions(batch["tokens"], vocabulary)
-            # Dividing by its length keeps a long article from outweighing many short ones.
-            product += found.per_term(found.per_article(term_rows) / (found.lengths[:, None] + LENGTH_DAMPING))
-        yield pa.record_batch([np.arange(len(product)), *product.T], ["term", *columns])
-
-    shares = mentions.select("tokens").mapInArrow(multiply, ", ".join(["term long", *(f"{c} double" for c in columns)]))
-    product = shares.groupBy("term").sum(*columns).toArrow().sort_by("term")
-    return np.column_stack([column.to_numpy() for column in product.columns[1:]])
-
-
-def _turn_to_themes(directions: np.ndarray) -> np.ndarray:
-    """Rotate the directions so that each passes close to one of the terms that differ most from one another."""
-    unexplained, anchors = directions, []
-    for _ in range(directions.shape[1]):
-        anchors.append(np.linalg.norm(unexplained, axis=1).argmax())
-        anchor = unexplained[anchors[-1]]
-        unexplained = unexplained - np.outer(unexplained @ anchor, anchor) / (anchor @ anchor)
-    left, _, right = np.linalg.svd(directions[anchors].T)
-    return directions @ left @ right
-
-
-def _strongest_theme(mentions: DataFrame, terms: pa.Array, weights: np.ndarray) -> Column:
-    shared = mentions.sparkSession.sparkContext.broadcast((terms, weights))
-
-    @F.arrow_udf("int")
-    def strongest(tokens: pa.Array) -> pa.Array:
-        vocabulary, term_rows = shared.value
-        found = Mentions(tokens, vocabulary)
-        themes = found.per_article(term_rows).argmax(axis=1) + 1
-        return pa.array(np.where(found.lengths > 0, themes, NO_TOPIC), pa.int32())
-
-    return strongest("tokens")
+            rows = batch["vector"].flatten().to_numpy().reshape(-1, width)
+            total += rows.T @ rows
+        yield pa.record_batch({"cell": np.arange(total.size), "share": total.ravel()})
+
+    cells = terms.select("vector").mapInArrow(gram, "cell long, share double").groupBy("cell").sum("share")
+    strengths, directions = np.linalg.eigh(cells.toArrow().sort_by("cell")[1].to_numpy().reshape(width, width))
+    real = np.flatnonzero(strengths > 1e-12 * strengths[-1])[::-1]
+    return directions[:, real] / np.sqrt(strengths[real])
+
+
+def _themes(mentions: DataFrame, count: int, seed: int) -> tuple[DataFrame, int]:
+    """Each term's weight in each theme, and the number of themes: ``count``, unless the articles span fewer."""
+    width = count + SPARE_DIRECTIONS
+    draws = ", ".join(f"xxhash64(article, {seed}, {place}) / 9e18" for place in range(width))
+    terms = _per_term(mentions.withColumn("vector", F.expr(f"array({draws})")), width)
+    for _ in range(PASSES - 1):
+        matrix = _to_main_directions(terms, width)
+        width = matrix.shape[1]
+        terms = _per_term(mentions.join(_per_article(mentions, _times(terms, matrix), width), "article"), width)
+    matrix = _to_main_directions(terms, width)[:, :count]
+    directions = materialize(_times(terms, matrix), "term_directions")
+    return _times(directions, _turn_to_themes(directions, matrix.shape[1])), matrix.shape[1]
+
+
+def _squared_length(basis: np.ndarray) -> Column:
+    """That of the part of ``vector`` which lies in the span of these orthonormal rows."""
+    products = (" + ".join(f"vector[{place}] * {value:e}" for place, value in enumerate(row)) for row in basis)
+    return F.expr(" + ".join(f"pow({product}, 2)" for product in products))
+
+
+def _turn_to_themes(directions: DataFrame, count: int) -> np.ndarray:
+    """The rotation after which each direction passes close to one of the terms that differ most from one another."""
+    anchors, unexplained = [], np.eye(count)
+    while len(unexplained):
+        anchors.append(directions.orderBy(_squared_length(unexplained).desc(), "term").first().vector)
+        unexplained = np.linalg.svd(anchors).Vh[len(anchors) :]
+    left, _, right = np.linalg.svd(np.transpose(anchors))
+    return left @ right
+
+
+def _leading_terms(themes: DataFrame, count: int, k: int) -> DataFrame:
+    """The terms that weigh most in each theme beyond their mean weight."""
+    mean = F.aggregate("vector", F.lit(0.0), lambda total, weight: total + weight) / count if count > 1 else F.lit(0)
+    weights = themes.select("term", mean.alias("mean"), F.posexplode("vector").alias("theme", "weight"))
+    best = top_k_per_group(weights, ["theme"], [(F.col("weight") - F.col("mean")).desc(), F.asc("term")], k, "rank")
+    in_order = F.array_sort(F.collect_list(F.struct("rank", "term")))["term"]
+    return best.groupBy((F.col("theme") + 1).alias("topic")).agg(in_order.alias("leading_terms"))
