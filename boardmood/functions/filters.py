@@ -2,33 +2,54 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from boardmood.functions.dates import local_time
+from boardmood.kernels.keywords import java_pattern
 
 # Ignore case beyond ASCII too, let \w and \b know Chinese, and let only a line feed end a line.
 KEYWORD_FLAGS = "(?iUd)"
 
 
-def in_time_range(time: Column, report_time: datetime, range_days: int | None) -> Column:
-    """At or after the start of the range, with no upper bound. Without a range even a null time passes."""
-    if range_days is None:
-        return F.lit(True)
+def range_start(report_time: datetime, range_days: int) -> datetime:
+    """Where a range begins, or the end of the calendar if it begins beyond that."""
     try:
-        return time >= local_time(report_time - timedelta(days=range_days))
+        return report_time - timedelta(days=range_days)
     except OverflowError:
-        return time.isNotNull() & F.lit(range_days > 0)
+        return datetime.min if range_days > 0 else datetime.max
+
+
+def in_time_range(time: Column, report_time: datetime, range_days: int | None) -> Column:
+    """At or after the start of the range, with no upper bound. Without a range even a null time passes."""
+    return F.lit(True) if range_days is None else time >= local_time(range_start(report_time, range_days))
 
 
 def matches_keyword(title: Column, keyword: str | None, regex: bool = True) -> Column:
-    """The keyword occurs anywhere in the title, in any case. Without a keyword even a null title passes."""
+    """The keyword, a Perl-style pattern, occurs in the title, in any case. Without one even a null title passes."""
     if not keyword:
         return F.lit(True)
-    return title.rlike(KEYWORD_FLAGS + keyword) if regex else F.lower(title).contains(F.lower(F.lit(keyword)))
+    if regex:
+        return title.rlike(KEYWORD_FLAGS + java_pattern(keyword))
+    return F.lower(title).contains(F.lower(F.lit(keyword)))
+
+
+def keyword_fault(spark: SparkSession, keyword: str | None) -> str | None:
+    """Why :func:`matches_keyword` cannot use the keyword, as the regex engine that runs it says; None if it can."""
+    try:
+        spark._jvm.java.util.regex.Pattern.compile(KEYWORD_FLAGS + java_pattern(keyword or ""))
+    except IllegalArgumentException as error:
+        return str(error).partition(" near index")[0]
+    return None
 
 
 def is_valid_keyword(keyword: Column) -> Column:
-    """Whether :func:`matches_keyword` can use the keyword, as the regex engine that runs it decides."""
-    pattern = F.concat_ws("", F.lit(KEYWORD_FLAGS), keyword)
-    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
+    """Whether a column's keywords have no :func:`keyword_fault`."""
+
+    @F.arrow_udf("string")
+    def patterns(keywords: pa.Array) -> pa.Array:
+        return pa.array([KEYWORD_FLAGS + java_pattern(each or "") for each in keywords.to_pylist()], pa.string())
+
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), patterns(keyword)).isNotNull()

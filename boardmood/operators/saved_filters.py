@@ -12,12 +12,12 @@ from itertools import batched, chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardmood.functions.filters import is_valid_keyword
+from boardmood.functions.filters import is_valid_keyword, keyword_fault
 from boardmood.functions.measures import fraction, sentiment_counts
 from boardmood.operators.ranking import top_k_per_group
 from boardmood.operators.reports import DETAIL_COLUMNS, DETAIL_ROWS, Request, daily_trend
 from boardmood.operators.terms import TOP_TERMS, term_counts, top_terms
-from boardmood.operators.word_cloud import word_cloud
+from boardmood.operators.word_cloud import cloud_of_neighbours, count_neighbours
 from boardmood.scratch import scratch_folder
 
 # One pass over the articles answers as many filters as a bigint has value bits; more take further passes.
@@ -37,8 +37,18 @@ class RequestSet:
 
     def split(self, marked: DataFrame) -> DataFrame:
         """One row for each bit that is set in ``requests``, with its number as ``request``."""
-        numbered = marked.withColumn("request", F.explode(F.sequence(F.lit(0), F.lit(len(self.filter_ids)))))
-        return numbered.where(F.bit_get("requests", "request") == 1).drop("requests")
+        numbers = F.sequence(F.lit(0), F.lit(len(self.filter_ids)))
+        set_bits = F.filter(numbers, lambda number: F.bit_get("requests", number) == 1)
+        return marked.withColumn("request", F.explode(set_bits)).drop("requests")
+
+    def counted(self, articles: DataFrame, count: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+        """Each ``request``'s sums ``n`` of what ``count`` finds in the ``tokens``, given grouping columns.
+
+        An article is counted once, however many requests keep it, and not at all if none does.
+        """
+        marked = self.mark(articles).withColumn("tokens", F.when(F.col("requests") != 0, F.col("tokens")))
+        shared = self.split(count(marked, ["requests"]))
+        return shared.groupBy(*shared.drop("n").columns).agg(F.sum("n").alias("n"))
 
     def tag(self, articles: DataFrame) -> DataFrame:
         """One row per article and ``request`` that keeps it."""
@@ -53,8 +63,8 @@ class RequestSet:
 
 def request_sets(filters: DataFrame, report_time: datetime) -> Iterator[RequestSet]:
     """The filters with a well-formed keyword, one pass's worth at a time. There is always at least one set."""
-    valid = filters.where(is_valid_keyword(F.col("keyword"))).select("filter_id", "range_days", "keyword")
-    pages = batched(valid.toLocalIterator(), FILTERS_PER_PASS)
+    saved = filters.select("filter_id", "range_days", "keyword").toLocalIterator()
+    pages = batched((each for each in saved if not keyword_fault(filters.sparkSession, each.keyword)), FILTERS_PER_PASS)
     for page in chain([next(pages, ())], pages):
         filter_ids = {}
         for filter_id, range_days, keyword in page:
@@ -99,11 +109,10 @@ def trend_per_filter(articles: DataFrame, filters: DataFrame, report_time: datet
 def top_terms_per_filter(
     articles: DataFrame, filters: DataFrame, report_time: datetime, stop_words: DataFrame, k: int = TOP_TERMS
 ) -> DataFrame:
-    """The ``k`` commonest terms of every filter. An article's tokens are counted once, however many keep it."""
+    """The ``k`` commonest terms of every filter."""
 
     def commonest(requests: RequestSet) -> DataFrame:
-        shared_counts = term_counts(requests.mark(articles), stop_words, ["requests"])
-        counts = requests.split(shared_counts).groupBy("request", "term").agg(F.sum("n").alias("n"))
+        counts = requests.counted(articles, lambda marked, by: term_counts(marked, stop_words, by))
         return top_terms(counts, k, ["request"])
 
     return answer_filters(filters, report_time, commonest)
@@ -113,9 +122,11 @@ def word_cloud_per_filter(
     articles: DataFrame, filters: DataFrame, report_time: datetime, stop_words: DataFrame, k: int = TOP_TERMS
 ) -> DataFrame:
     """The word cloud of every filter. Spellings and phrases are decided by that filter's articles alone."""
-    return answer_filters(
-        filters, report_time, lambda requests: word_cloud(requests.tag(articles), stop_words, k, ["request"])
-    )
+
+    def cloud(requests: RequestSet) -> DataFrame:
+        return cloud_of_neighbours(requests.counted(articles, count_neighbours), stop_words, k, ["request"])
+
+    return answer_filters(filters, report_time, cloud)
 
 
 def detail_rows_per_filter(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boardmood.functions.measures import log_likelihood_ratio
 from boardmood.functions.tokens import is_number, singular_spelling, term_stem
+from boardmood.operators.hot_keys import lookup
 from boardmood.operators.lexicons import without_stop_words
 from boardmood.operators.terms import TOP_TERMS, top_terms
 from boardmood.scratch import materialize
@@ -37,16 +38,17 @@ def fold_variants(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return spellings.groupBy(*by, "stem").agg(spelling.alias("term"), F.sum("n").alias("n"))
 
 
-def _words_and_pairs(articles: DataFrame, stop_words: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The folded words, and ``(term, next, n)`` for neighbours within an article, from one pass over the articles.
-
-    Numbers are passed over, while a stop word keeps the words on either side of it apart.
-    """
+def count_neighbours(articles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(term, next, n)`` for each word and the one after it, null at an article's end. Numbers are passed over."""
     lists = articles.select(*by, F.filter("tokens", lambda token: ~is_number(token)).alias("words"))
     with_next = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
     placed = lists.select(*by, F.inline_outer(with_next).alias("term", "next"))
-    neighbours = placed.where(F.col("term").isNotNull()).groupBy(*by, "term", "next")
-    counts = materialize(without_stop_words(neighbours.agg(F.count("*").alias("n")), stop_words), "neighbours")
+    return placed.where(F.col("term").isNotNull()).groupBy(*by, "term", "next").agg(F.count("*").alias("n"))
+
+
+def _words_and_pairs(neighbours: DataFrame, stop_words: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The folded words, and the pairs of neighbours. A stop word keeps the words on either side of it apart."""
+    counts = materialize(without_stop_words(neighbours, stop_words), "neighbours")
     words = materialize(fold_variants(counts.groupBy(*by, "term").agg(F.sum("n").alias("n")), by), "words")
     return words, without_stop_words(counts.where(F.col("next").isNotNull()), stop_words, "next")
 
@@ -59,18 +61,19 @@ def _phrases(words: DataFrame, pairs: DataFrame, by: Sequence[str], threshold: f
         "first": singular_spelling(F.substring_index("stem", " ", 1)),
         "second": F.substring_index("stem", " ", -1),
     }
+    sampled = pairs.withColumn("stem", term_stem(F.concat_ws(" ", "term", "next"))).withColumns(stems)
     for side, stem in stems.items():
         word = words.select(*by, F.col("stem").alias(side), F.col("n").alias(f"n_{side}"))
-        scored = scored.withColumn(side, stem).join(word, [*by, side], "left")
+        scored = lookup(scored.withColumn(side, stem), word, [*by, side], "stem", "left", like=sampled)
     totals = words.groupBy(*by).agg(F.sum("n").alias("total"))
-    scored = scored.join(totals, list(by), "left") if by else scored.withColumn("total", totals.scalar())
+    scored = lookup(scored, totals, by, "stem", "left", sampled) if by else scored.withColumn("total", totals.scalar())
     score = log_likelihood_ratio(*map(F.col, ("n", "n_first", "n_second", "total")))
     return scored.select(*by, "term", "n", score.alias("score"), *stems).where(F.col("score") > threshold)
 
 
 def collocations(articles: DataFrame, stop_words: DataFrame, threshold: float = PHRASE_THRESHOLD) -> DataFrame:
     """``(phrase, n, score)`` for the neighbouring words that are strongly associated."""
-    phrases = _phrases(*_words_and_pairs(articles, stop_words, ()), (), threshold)
+    phrases = _phrases(*_words_and_pairs(count_neighbours(articles), stop_words, ()), (), threshold)
     return phrases.select(F.col("term").alias("phrase"), "n", "score")
 
 
@@ -82,7 +85,14 @@ def word_cloud(
     threshold: float = PHRASE_THRESHOLD,
 ) -> DataFrame:
     """The ``k`` heaviest words and phrases. A word does not keep the occurrences that its phrases take."""
-    words, pairs = _words_and_pairs(articles, stop_words, by)
+    return cloud_of_neighbours(count_neighbours(articles, by), stop_words, k, by, threshold)
+
+
+def cloud_of_neighbours(
+    neighbours: DataFrame, stop_words: DataFrame, k: int, by: Sequence[str], threshold: float = PHRASE_THRESHOLD
+) -> DataFrame:
+    """:func:`word_cloud` from the result of :func:`count_neighbours`."""
+    words, pairs = _words_and_pairs(neighbours, stop_words, by)
     # A phrase holds a space and a word's stem does not, so the phrase can serve as its own stem.
     transfers = _phrases(words, pairs, by, threshold).selectExpr(
         *by, "stack(3, term, term, n, `first`, NULL, -n, `second`, NULL, -n) AS (stem, term, n)"
