@@ -5,8 +5,10 @@ marker file appears. Readers therefore get the old edition or the new one, never
 a failed job leaves the old one in force.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,18 +21,26 @@ MARKER = "_PUBLISHED"
 # A long-running publisher keeps this many of its editions, so that slow readers can finish.
 OWN_EDITIONS_KEPT = 3
 
+log = logging.getLogger(__name__)
+
 
 class Publication:
     """The editions at one location. Only one job may publish there at a time.
 
-    An instance clears away old editions that it wrote itself. Those of earlier runs are left for the
-    storage's own expiry rules.
+    An instance clears away old editions that it wrote itself. Those of earlier runs are only reported, for
+    an operator or the storage's own expiry rules to clear.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark, self.location = spark, location
         self._own_editions: list[str] = []
 
+    @staticmethod
+    @cache
+    def at(spark: SparkSession, location: str) -> "Publication":
+        """This process's one publisher for a location, so that repeated jobs clear their own old editions."""
+        return Publication(spark, location)
+
     def _names(self) -> list[str]:
         return matching_names(self.spark, self.location, EDITION_PREFIX + "[0-9]" * 9)
 
@@ -43,6 +53,11 @@ class Publication:
         folders = (f"{self.location}/{name}" for name in reversed(self._names()))
         return next((folder for folder in folders if exists(self.spark, f"{folder}/{MARKER}")), None)
 
+    def superseded(self) -> list[str]:
+        """The folders of the editions, finished or not, that are older than the current one."""
+        folders, current = [f"{self.location}/{name}" for name in self._names()], self.current()
+        return folders[: folders.index(current)] if current in folders else []
+
     @contextmanager
     def new_edition(self) -> Iterator[str]:
         """An unused folder to write into, which becomes current if the block ends without an error."""
@@ -54,6 +69,8 @@ class Publication:
         if len(self._own_editions) > OWN_EDITIONS_KEPT:
             file_system, oldest = hadoop_path(self.spark, self._own_editions.pop(0))
             file_system.delete(oldest, True)
+        if len(self._own_editions) == 1 and (left := self.superseded()):
+            log.warning("%d editions of earlier runs can be cleared away, up to %s", len(left), left[-1])
 
     def publish(self, rows: DataFrame) -> None:
         """Make the rows, as Parquet, the current edition."""

@@ -1,5 +1,7 @@
 """The analysed snapshot as CSV, the form in which the analysis hands over to dashboards and spreadsheets."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -16,8 +18,8 @@ OTHER_COLUMN_NAMES = {"date": "created_at"}
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the field.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8"}
-# CSV parsers lose NUL characters, so these are written as an escape that starts with a Unicode noncharacter.
-ESCAPES = {"\ufdd0": "\ufdd01", "\x00": "\ufdd00"}
+# Left to itself, the parser takes NUL for the character that escapes the escape, and drops it from quoted fields.
+_READING = _DIALECT | {"charToEscapeQuoteEscaping": '"', "header": True, "multiLine": True}
 # A file with multi-line fields is read by a single task, so files are kept to a modest size.
 ROWS_PER_FILE = 100_000
 
@@ -33,24 +35,30 @@ def write_csv(rows: DataFrame, folder: str, byte_order_mark: bool = False) -> No
 
 def publish_snapshot(analyzed: DataFrame, location: str, byte_order_mark: bool = False) -> None:
     """Replace the snapshot at a location, as a whole, by these analysed articles."""
-    with Publication(analyzed.sparkSession, location).new_edition() as folder:
+    with Publication.at(analyzed.sparkSession, location).new_edition() as folder:
         write_csv(analyzed.select(*ANALYZED_SNAPSHOT.names), folder, byte_order_mark)
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Typed rows from a published snapshot, a folder of CSV files or one file; none if it is missing.
 
-    The files must agree in the order of their columns. Each may start with a byte order mark and may call
-    its time column ``date``. Empty text and columns that the files lack load as null.
+    Each file is read by its own header, which may start with a byte order mark and may call the time column ``date``.
+    Empty text and columns that a file lacks load as null.
     """
     publication = Publication(spark, location)
     folder = publication.current() if publication.has_editions() else location
-    header = _header(spark, folder) if folder and exists(spark, folder) else []
-    if not header:
+    if not folder or not exists(spark, folder):
         return no_rows(spark, schema)
-    layout = record(**dict.fromkeys(header, STRING))
-    text = spark.read.schema(layout).options(header=True, multiLine=True, **_DIALECT).csv(folder)
-    return text.select(*(_from_text(field, header).alias(field.name) for field in schema))
+    files = _files_by_header(spark, folder) if folder == location else _header_of_edition(spark, folder)
+    parts = []
+    for line, paths in sorted(files.items()):
+        names = [name.strip(BYTE_ORDER_MARK + '"') for name in line.split(",")]
+        header = [OTHER_COLUMN_NAMES.get(name, name) for name in names]
+        if len(set(header)) < len(header):
+            raise ValueError(f"{paths[0]} names a column twice.")
+        text = spark.read.schema(record(**dict.fromkeys(header, STRING))).options(**_READING).csv(paths)
+        parts.append(text.select(*(_from_text(field, header).alias(field.name) for field in schema)))
+    return reduce(DataFrame.union, parts) if parts else no_rows(spark, schema)
 
 
 def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
@@ -58,22 +66,26 @@ def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
     return read_csv(spark, location, ANALYZED_SNAPSHOT).fillna({"clean_content": ""})
 
 
-def _header(spark: SparkSession, folder: str) -> list[str]:
-    line = spark.read.text(folder).first()
-    names = [name.strip(BYTE_ORDER_MARK + '"') for name in line.value.split(",")] if line else []
-    return [OTHER_COLUMN_NAMES.get(name, name) for name in names]
+def _header_of_edition(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """One job wrote all of an edition's files, so any one of them tells their header."""
+    return {line.value: [folder] for line in spark.read.text(folder).take(1)}
+
+
+def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    lines = spark.read.text(folder).where("_metadata.file_block_start = 0 AND value <> ''")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    # A file's address is percent-encoded, while a reader takes plain paths in which it expands wildcards.
+    plain = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    paths = F.sort_array(F.collect_list(F.regexp_replace(plain, r"[\\*?\[\]{}]", r"\\$0")))
+    return dict(headers.groupBy("header").agg(paths).collect())
 
 
 def _as_text(field: StructField) -> Column:
     value = F.col(field.name)
-    text = print_tokens(value) if isinstance(field.dataType, ArrayType) else value.cast("string")
-    for character, escape in ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(escape))
-    return text
+    return print_tokens(value) if isinstance(field.dataType, ArrayType) else value.cast("string")
 
 
 def _from_text(field: StructField, header: list[str]) -> Column:
-    text = F.nullif(F.col(field.name), F.lit("")) if field.name in header else F.lit(None)
-    for character, escape in reversed(ESCAPES.items()):
-        text = F.replace(text, F.lit(escape), F.lit(character))
+    text = F.nullif(F.col(field.name), F.lit("")) if field.name in header else F.lit(None).cast("string")
     return parse_tokens(text) if isinstance(field.dataType, ArrayType) else text.cast(field.dataType)

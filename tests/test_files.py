@@ -12,7 +12,7 @@ from boardmood import scratch
 from boardmood.queries import common_sql, text_sql
 from boardmood.schemas import REPORT_SNAPSHOT
 from boardmood.sources.editions import OWN_EDITIONS_KEPT, Publication
-from boardmood.sources.snapshot_csv import ANALYZED_SNAPSHOT, ESCAPES, publish_snapshot, read_csv, read_snapshot
+from boardmood.sources.snapshot_csv import ANALYZED_SNAPSHOT, publish_snapshot, read_csv, read_snapshot
 from boardmood.sources.word_files import load_dictionary, load_stop_words
 from tests.odd_tables import DICTIONARY
 from tests.support import assert_same_rows, session_settings, sql_rows, table_rows
@@ -41,8 +41,7 @@ def test_any_text_survives_the_snapshot(spark, tmp_path, byte_order_mark):
         assert file.read_bytes().startswith(b"\xef\xbb\xbfarticle_id," if byte_order_mark else b"article_id,")
         with file.open(encoding="utf-8-sig", newline="") as lines:
             records += csv.DictReader(lines)
-    escapes = str.maketrans(ESCAPES)
-    assert_same_rows(records, [{name: str(value).translate(escapes) for name, value in row.items()} for row in rows])
+    assert_same_rows(records, [{name: str(value) for name, value in row.items()} for row in rows])
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -57,6 +56,21 @@ def test_files_from_other_tools_load_whatever_their_time_column_is_called(spark,
     assert_same_rows(read_csv(spark, str(tmp_path / "0.csv"), REPORT_SNAPSHOT), [blank | {"row_id": 0}])
 
 
+def test_files_from_other_tools_load_unchanged_whatever_the_order_of_their_columns(spark, tmp_path):
+    values = {"title": "\ufdd00,\x00\ufdd01", "author": "ann"}
+    for name, columns in ("a [1] 5%+.csv", ["title", "author"]), ("b.csv", ["author", "other", "title"]):
+        with (tmp_path / name).open("w", encoding="utf-8", newline="") as file:
+            csv.writer(file).writerows([columns, map(values.get, columns)])
+    assert_same_rows(read_csv(spark, str(tmp_path), REPORT_SNAPSHOT).select(*values), [values] * 2)
+
+
+def test_repeated_snapshots_clear_their_own_editions_and_report_those_of_earlier_runs(spark, tmp_path):
+    Publication(spark, str(tmp_path)).publish(spark.range(1))
+    for _ in range(OWN_EDITIONS_KEPT + 2):
+        publish_snapshot(spark.createDataFrame([analyzed_row("text")], ANALYZED_SNAPSHOT), str(tmp_path))
+    assert [folder[-1] for folder in Publication(spark, str(tmp_path)).superseded()] == ["1", "4", "5"]
+
+
 def test_a_missing_snapshot_has_no_rows_but_all_columns(spark, tmp_path):
     for location in tmp_path, tmp_path / "missing":
         assert read_snapshot(spark, str(location)).collect() == []
