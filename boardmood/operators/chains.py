@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardmood.operators.hot_keys import lookup
 from boardmood.scratch import materialize
 
 # Each pass multiplies the distance covered by this factor, at the price of one join less than it.
@@ -38,7 +39,7 @@ def _extend(known: DataFrame, stride: int) -> DataFrame:
         # Routes that have ended would all meet in the task for the null key, so they get keys of their own.
         key = F.struct(F.col(here).isNotNull().alias("live"), F.coalesce(here, stops[0]).alias("url"))
         onward = jumps.select(F.struct(F.lit(True).alias("live"), F.col("origin").alias("url")), "url")
-        routes = routes.withColumn("key", key).join(onward.toDF("key", there), "key", "left")
+        routes = lookup(routes.withColumn("key", key), onward.toDF("key", there), "key", "origin", "left")
     reached = routes.select("origin", "depth", F.posexplode(F.array(*stops)).alias("hops", "url"))
     return (
         reached.where(F.col("url").isNotNull() & (~is_jump | (F.col("hops") == GROWTH - 1)))

@@ -15,6 +15,7 @@ from boardmood.functions.text import trim_space
 from boardmood.functions.urls import on_domains
 from boardmood.kernels.forum_pages import PageLayout
 from boardmood.operators.chains import follow_chains
+from boardmood.operators.hot_keys import lookup
 from boardmood.operators.pages import first_fetches, listing_entries, parse_articles, parse_listings, successful
 from boardmood.scratch import materialize
 
@@ -123,9 +124,12 @@ def with_date_text(articles: DataFrame) -> DataFrame:
 def assemble_items(requests: DataFrame, article_pages: DataFrame, crawl: Crawl) -> DataFrame:
     """The item of each request whose page was saved, with the page's ``fetched_at``.
 
-    Both sides have one row per URL and are already partitioned by it. Only requested pages are parsed.
+    Other pages are dropped before repeated fetches are sorted out. The requests are written down first, so that Spark
+    knows their size: if it can broadcast them, the rest of the archive is never shuffled.
     """
-    pages = requests.join(first_fetches(successful(article_pages)), "url")
+    requests = materialize(requests, "requests")
+    requested = lookup(successful(article_pages), requests.select("url"), "url", "fetch_id", "left_semi", article_pages)
+    pages = requests.join(first_fetches(requested), "url")
     return with_date_text(parse_articles(pages, crawl.layout)).select(*ITEM_COLUMNS, "fetched_at")
 
 
@@ -166,10 +170,10 @@ def coverage(visits: DataFrame, listings: DataFrame, article_pages: DataFrame, c
         .agg(F.count_if("fetched").alias("pages_read"), F.max_by(reason, "depth").alias("stop_reason"))
     )
     wanted = visits.join(wanted_entries(listings, crawl), "page_url").select("start_url", "url").distinct()
-    # A post pinned on every board is a hot key, which Spark can split only if no aggregate shares the join's shuffle.
+    # A post pinned on every board is a hot key.
     outcomes = materialize(_fetch_outcomes(article_pages).select("url", "saved"), "fetch_outcomes")
     articles = (
-        wanted.join(outcomes, "url", "left")
+        lookup(wanted, outcomes, "url", "start_url", "left")
         .groupBy("start_url")
         .agg(F.count("*").alias("articles_wanted"), F.count_if("saved").alias("articles_saved"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardmood.functions.measures import NEGATIVE, POSITIVE
+from boardmood.operators.hot_keys import lookup
 from boardmood.operators.segmentation import Dictionary, with_tokens
 from boardmood.operators.sentiment import verdict
 from boardmood.schemas import ARTICLE_KEY, BIGINT, STRING, record
@@ -69,7 +70,7 @@ def positive_probabilities(rows: DataFrame, weights: DataFrame | None, key: Sequ
     """``positive_probability`` for each key, from its ``tokens``. It is 0.5 without weights or known tokens."""
     if weights is None:
         return rows.select(*key, F.lit(0.5).alias("positive_probability"))
-    weighed = rows.select(*key, F.explode_outer("tokens").alias("token")).join(weights, "token", "left")
+    weighed = lookup(rows.select(*key, F.explode_outer("tokens").alias("token")), weights, "token", key, "left")
     log_odds = F.coalesce(F.sum("weight"), F.lit(0)) / WEIGHT_UNIT
     return weighed.groupBy(*key).agg(_logistic(log_odds).alias("positive_probability"))
 
