@@ -9,9 +9,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardmood.schemas import ARTICLE_KEY, FIXED_COLUMNS, REFRESHED_COLUMNS
+from boardmood.schemas import ARTICLE_KEY, BODY_KEY, FIXED_COLUMNS, REFRESHED_COLUMNS
 
 SEQUENCE_COLUMNS = ["first_seq", "last_seq"]
+COLUMNS_BY_MARK = {"is_earlier": [*FIXED_COLUMNS, "first_seq"], "is_later": [*REFRESHED_COLUMNS, "last_seq"]}
 
 
 def with_sequence_columns(articles: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def pending_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
     Comparing sequence numbers makes the result independent of the order in which batches arrive: an item
     from before the one that made a row supplies its fixed columns after all, and an item from before the
-    one that last refreshed it is ignored. Stored bodies are not read.
+    one that last refreshed it is ignored. Stored bodies are not read, and a body that does not count is dropped.
     """
     old_last, new_last = F.col("old.last_seq"), F.col("last_seq")
     is_later = F.when(new_last.isNull(), differs_from_stored()).otherwise(old_last.isNull() | (new_last > old_last))
@@ -60,10 +61,12 @@ def pending_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
         "is_earlier": F.coalesce(F.col("first_seq") < F.col("old.first_seq"), F.lit(False)),
         "is_later": is_later,
     }
+    brings_body = F.col("is_new") | F.col("is_earlier")
     return (
         with_stored(incoming, stored, REFRESHED_COLUMNS + SEQUENCE_COLUMNS)
         .withColumns(marks | {"last_seq": F.coalesce(new_last, old_last)})
         .where(reduce(or_, map(F.col, marks)))
+        .withColumns({column: F.when(brings_body, F.col(column)) for column in FIXED_COLUMNS})
         .drop("old")
     )
 
@@ -80,9 +83,22 @@ def patch_rows(rows: DataFrame, patches: DataFrame, columns_by_mark: dict[str, l
     return joined.withColumns(patched).drop("patch")
 
 
+def net_changes(changes: DataFrame) -> DataFrame:
+    """One change per article: of each group of columns, what the last ``write_id`` with its mark brought."""
+    latest = [
+        F.max_by(column, F.when(F.col(mark), F.col("write_id"))).alias(column)
+        for mark, columns in COLUMNS_BY_MARK.items()
+        for column in columns
+    ]
+    return changes.groupBy(*ARTICLE_KEY).agg(*latest, *(F.bool_or(mark).alias(mark) for mark in COLUMNS_BY_MARK))
+
+
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows after :func:`pending_changes`, and the new articles."""
-    columns_by_mark = {"is_earlier": [*FIXED_COLUMNS, "first_seq"], "is_later": [*REFRESHED_COLUMNS, "last_seq"]}
-    # Few updates bring a body that counts, so the others' bodies stay out of the join.
-    updates = changes.where(~F.col("is_new")).withColumn("content", F.when(F.col("is_earlier"), F.col("content")))
-    return patch_rows(stored, updates, columns_by_mark).unionByName(changes.where("is_new").select(*stored.columns))
+    """The stored rows after their :func:`net_changes`."""
+    return patch_rows(stored, changes, COLUMNS_BY_MARK)
+
+
+def without_bodies_of(articles: DataFrame, done: DataFrame) -> DataFrame:
+    """The articles whose key ``done`` lacks, or has only with another ``first_seq`` and so another body."""
+    body = F.struct(*BODY_KEY)
+    return articles.withColumn("body", body).join(done.select(body.alias("body")), "body", "left_anti").drop("body")

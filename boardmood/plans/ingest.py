@@ -24,9 +24,9 @@ from boardmood.operators.upserts import SEQUENCE_COLUMNS
 from boardmood.schemas import ITEM_FEED, QUARANTINE
 from boardmood.scratch import materialize, materialized
 from boardmood.sources.editions import Publication
-from boardmood.sources.item_log import append_new_items
+from boardmood.sources.item_log import append_new_items, read_items
 from boardmood.sources.store import ArticleStore
-from boardmood.sources.tables import read_if_present, read_table
+from boardmood.sources.tables import read_table
 
 T = TypeVar("T")
 
@@ -71,7 +71,7 @@ def repair_quarantine(spark: SparkSession, quarantine: str, repaired_feed: str)
 
     The quarantine keeps all its items as they came. Returns what became of each one refused for its time.
     """
-    outcomes = recover_listing_dates(read_if_present(spark, quarantine, QUARANTINE))
+    outcomes = recover_listing_dates(read_items(spark, quarantine, QUARANTINE))
     repaired = outcomes.where("recovered").withColumn("date_text", F.col("created_at").cast("string"))
     append_new_items(repaired.select(*ITEM_FEED.names), repaired_feed)
     return outcomes
@@ -88,7 +88,7 @@ def publish_frontier(archive: PageArchive, crawl: Crawl, location: str) -> DataF
     """Replace the list of URLs that the crawler still has to fetch, and return it as written."""
     visits, listings = retrace_crawl(archive, crawl)
     due = crawling.frontier(visits, listings, archive.listing_pages, archive.article_pages, crawl)
-    publication = Publication(due.sparkSession, location)
+    publication = Publication.at(due.sparkSession, location)
     publication.publish(due)
     return publication.read(due.schema)
 

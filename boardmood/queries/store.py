@@ -23,8 +23,8 @@ from boardmood.queries import inputs
 from boardmood.queries.inputs import DOMAINS, RUN_DAY
 from boardmood.schemas import ARTICLE_KEY, QUARANTINE
 from boardmood.scratch import materialize, scratch_folder
-from boardmood.sources.database import ArticleDatabase, in_process_url
-from boardmood.sources.item_log import append_new_items
+from boardmood.sources.database import ArticleDatabase, in_process_database
+from boardmood.sources.item_log import append_new_items, read_items
 from boardmood.sources.store import ArticleStore
 from boardmood.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def validate_scraped_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed out as accepted and quarantined items, and list from both what became of each item."""
     accepted, quarantine = scratch_folder(spark, "accepted"), scratch_folder(spark, "quarantine")
     ingest.split_feed(read_table(spark, data_dir, "scraped_items"), accepted, quarantine)
-    written = spark.read.schema(QUARANTINE).parquet(accepted, quarantine)
+    written = read_items(spark, accepted, QUARANTINE).union(read_items(spark, quarantine, QUARANTINE))
     return written.select("seq", "article_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
@@ -131,26 +131,38 @@ def sweep_expired_days(spark: SparkSession, data_dir: str, run_day: date = RUN_D
     return _retention_effect(inputs.store_copy(spark, data_dir), retention.sweep_days, run_day)
 
 
-def _filled_database(spark: SparkSession, data_dir: str, url: str | None = None) -> ArticleDatabase:
-    database = ArticleDatabase(spark, url or in_process_url(spark))
+def _from_filled_database(
+    spark: SparkSession, data_dir: str, url: str | None, use: Callable[[ArticleDatabase], DataFrame]
+) -> DataFrame:
+    if url is None:
+        with in_process_database(spark) as own_url:
+            return materialize(_from_filled_database(spark, data_dir, own_url, use), "database_rows")
+    database = ArticleDatabase(spark, url)
     database.upsert(read_table(spark, data_dir, "daily_articles"))
-    return database
+    return use(database)
 
 
 def database_window_read(
     spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, url: str | None = None
 ) -> DataFrame:
     """Put the stored articles into the database at ``url``, or an in-process one, and read the window's tables."""
-    return _filled_database(spark, data_dir, url).read(recent_days(run_day))
+    return _from_filled_database(spark, data_dir, url, lambda database: database.read(recent_days(run_day)))
 
 
 def database_daily_upsert(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Put the stored articles into the database at ``url``, or an in-process one, load the feed, and read it all."""
-    database = _filled_database(spark, data_dir, url)
-    ingest.load_items(read_table(spark, data_dir, "scraped_items"), database, scratch_folder(spark, "quarantine"))
-    return database.read()
+
+    def load(database: ArticleDatabase) -> DataFrame:
+        ingest.load_items(read_table(spark, data_dir, "scraped_items"), database, scratch_folder(spark, "quarantine"))
+        return database.read()
+
+    return _from_filled_database(spark, data_dir, url, load)
 
 
-def database_expire_day(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
-    """:func:`expire_old_day` on a copy of the store in an in-process database, where it drops that day's table."""
-    return _retention_effect(_filled_database(spark, data_dir), retention.expire_day, run_day)
+def database_expire_day(
+    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, url: str | None = None
+) -> DataFrame:
+    """:func:`expire_old_day` in the database at ``url``, or an in-process one, where it drops that day's table."""
+    return _from_filled_database(
+        spark, data_dir, url, lambda database: _retention_effect(database, retention.expire_day, run_day)
+    )

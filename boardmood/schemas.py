@@ -46,10 +46,16 @@ FIXED_COLUMNS = ["author", "created_at", "url", "content"]
 
 # The store also notes which feed items supplied the fixed and the refreshed columns of a row.
 STORED_ARTICLES = record(ARTICLES, first_seq=BIGINT, last_seq=BIGINT)
+# A change to a stored article brings its fixed columns if it is earlier, and its refreshed ones if it is later.
+ARTICLE_CHANGES = record(STORED_ARTICLES, is_earlier=T.BooleanType(), is_later=T.BooleanType())
 
 ANALYZED_ARTICLES = record(
     ARTICLES, clean_content=STRING, tokens=T.ArrayType(STRING), sentiment_label=STRING, sentiment_score=DOUBLE
 )
+# What is derived from a body notes which item supplied it, since an earlier item that arrives late replaces it.
+ANALYZED_TABLE = record(ANALYZED_ARTICLES, first_seq=BIGINT)
+BODY_KEY = [*ARTICLE_KEY, "first_seq"]
+BODY_LABELS = record(table_day=DATE, article_id=STRING, first_seq=BIGINT, sentiment_label=STRING)
 REPORT_SNAPSHOT = record(
     row_id=BIGINT,
     article_id=STRING,
@@ -65,6 +71,7 @@ REPORT_SNAPSHOT = record(
 REPORT_FILTERS = record(filter_id=BIGINT, range_days=T.IntegerType(), keyword=STRING)
 ARTICLE_LABELS = record(label_id=BIGINT, article_id=STRING, table_day=DATE, hand_label=STRING)
 FILE_LINES = record(line_no=BIGINT, line_text=STRING)
+WORD_FREQUENCIES = record(word=STRING, freq=BIGINT)
 SENTIMENT_CUES = record(cue=STRING, effect=STRING)
 
 INPUT_TABLES = {

@@ -1,19 +1,24 @@
 """A catalog table split by day, in which a job that stops at any moment neither loses nor doubles rows."""
 
 import time
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
-from datetime import date
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boardmood.files import hadoop_path
 from boardmood.sources.tables import no_rows
 
 # A row group is the least that a task can take, and analysing articles costs far more than reading them.
 ROW_GROUP_BYTES = 8 * 2**20
 SALTS_PER_DAY = 8
+# A stream that writes every minute gathers a day's partitions once an hour.
+MAX_WRITES_PER_DAY = 60
+TIME_PROPERTY = "boardmood.latest_time."
 
 
 def on_days(days: Iterable[date]) -> Column:
@@ -29,6 +34,12 @@ class Partition(NamedTuple):
     revision: int
     write_id: int
 
+    @classmethod
+    def of(cls, path: str) -> "Partition":
+        """The partition that a folder's last three names stand for."""
+        day, revision, write_id = (part.partition("=")[2] for part in path.split("/")[-3:])
+        return cls(date.fromisoformat(day), int(revision), int(write_id))
+
 
 class DayTable:
     """A managed Parquet table of articles, in which every write makes partitions of its own.
@@ -48,16 +59,24 @@ class DayTable:
         """The stored days, oldest first, from the catalog alone."""
         return list(_current_revisions(self._partitions()))
 
+    def writes_by_day(self) -> dict[date, int]:
+        """In how many partitions each stored day lies."""
+        return Counter(each.table_day for each in self._partitions())
+
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all. No other day's files are listed or read."""
+        return self.read_writes(days).drop("write_id")
+
+    def read_writes(self, days: Iterable[date] | None = None) -> DataFrame:
+        """:meth:`read` with each row's ``write_id``, which is higher for a later write."""
         partitions = self._partitions()
         if not partitions:
-            return no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self.schema).withColumn("write_id", F.lit(0).cast("long"))
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
         for day, revision in {(each.table_day, each.revision) for each in _superseded(partitions)}:
             rows = rows.where(~on_days([day]) | (F.col("revision") != revision))
-        return (rows if days is None else rows.where(on_days(days))).select(*self.schema.names)
+        return (rows if days is None else rows.where(on_days(days))).select(*self.schema.names, "write_id")
 
     def write(self, rows: DataFrame, replace: Collection[date] = ()) -> None:
         """Add rows to their days, creating days on first use. In the days to ``replace`` they oust the old rows."""
@@ -75,6 +94,16 @@ class DayTable:
         balanced.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
         self._drop(_superseded(self._partitions()))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, and gather any day that then lies in more than ``MAX_WRITES_PER_DAY`` partitions into one."""
+        self.write(rows)
+        if scattered := self.scattered_days():
+            self.write(self.read(scattered), replace=scattered)
+
+    def scattered_days(self) -> list[date]:
+        """The days that lie in too many partitions."""
+        return [day for day, writes in self.writes_by_day().items() if writes > MAX_WRITES_PER_DAY]
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[date]:
         """Apply changes that say by ``is_new`` whether they add a row or alter one, and return their days.
 
@@ -83,6 +112,7 @@ class DayTable:
         """
         only_gains = dict(changes.groupBy("table_day").agg(F.bool_and("is_new")).collect())
         rewritten = [day for day, gains in only_gains.items() if not gains]
+        rewritten += [day for day in self.scattered_days() if day in only_gains]
         if only_gains:
             self.write(combine(self.read(rewritten), changes), replace=rewritten)
         else:
@@ -96,6 +126,15 @@ class DayTable:
         self._drop(partitions)
         return list(_current_revisions(partitions))
 
+    def unlisted_folders(self) -> list[str]:
+        """The folders that killed writes have left. No job reads or expires them; ask while none is writing."""
+        if not self.spark.catalog.tableExists(self.name):
+            return []
+        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'").first()[1]
+        file_system, pattern = hadoop_path(self.spark, f"{location}/table_day=*/revision=*/write_id=*")
+        folders, listed = (each.getPath().toString() for each in file_system.globStatus(pattern)), self._partitions()
+        return [folder for folder in folders if Partition.of(folder) not in listed]
+
     def _create(self) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}, revision BIGINT, write_id BIGINT) "
@@ -107,11 +146,7 @@ class DayTable:
         """All partitions in ascending order."""
         if not self.spark.catalog.tableExists(self.name):
             return []
-        partitions = []
-        for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            day, revision, write_id = (part.partition("=")[2] for part in path.split("/"))
-            partitions.append(Partition(date.fromisoformat(day), int(revision), int(write_id)))
-        return sorted(partitions)
+        return sorted(Partition.of(path) for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
 
     def _drop(self, partitions: list[Partition]) -> None:
         if not partitions:
@@ -122,6 +157,41 @@ class DayTable:
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
 
 
+class TimedDayTable(DayTable):
+    """A day table that notes the latest ``created_at`` of each partition in the catalog.
+
+    An article need not lie in the day of its time, so only such a note can prove that a day has none in a range.
+    """
+
+    def write(self, rows: DataFrame, replace: Collection[date] = ()) -> None:
+        super().write(rows, replace)
+        noted, partitions = self._noted_times(), self._partitions()
+        if new := [each for each in partitions if _time_property(each) not in noted]:
+            written = self.read_writes().where(F.col("write_id").isin({each.write_id for each in new}))
+            latest = written.groupBy("table_day", "write_id").agg(F.max("created_at").cast("string").alias("time"))
+            times = {_time_property(each): each.time for each in latest.collect()}
+            notes = ", ".join(f"'{name}' = '{times.get(name) or ''}'" for name in map(_time_property, new))
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({notes})")
+        if stale := noted.keys() - map(_time_property, partitions):
+            self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ({', '.join(map(repr, stale))})")
+
+    def days_since(self, start: datetime) -> list[date]:
+        """The days that may hold an article from ``start`` on. A partition without its note yet may."""
+        noted = self._noted_times()
+        times = ((each.table_day, noted.get(_time_property(each), str(datetime.max))) for each in self._partitions())
+        return sorted({day for day, latest in times if latest and datetime.fromisoformat(latest) >= start})
+
+    def _noted_times(self) -> dict[str, str]:
+        if not self.spark.catalog.tableExists(self.name):
+            return {}
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
+        return {name: value for name, value in properties if name.startswith(TIME_PROPERTY)}
+
+
+def _time_property(partition: Partition) -> str:
+    return f"{TIME_PROPERTY}{partition.table_day}.{partition.write_id}"
+
+
 def _current_revisions(partitions: list[Partition]) -> dict[date, int]:
     return {each.table_day: each.revision for each in partitions}
 

@@ -2,14 +2,16 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardmood.concurrency import side_by_side
 from boardmood.functions.dates import TABLE_PREFIX
 from boardmood.operators.inventory import distinct_days
-from boardmood.operators.upserts import apply_changes, pending_changes, with_sequence_columns
-from boardmood.schemas import ARTICLES, STORED_ARTICLES
+from boardmood.operators.upserts import apply_changes, net_changes, pending_changes, with_sequence_columns
+from boardmood.schemas import ARTICLE_CHANGES, ARTICLES, STORED_ARTICLES
 from boardmood.scratch import materialized
 from boardmood.sources.database import WRITERS, ArticleDatabase
 from boardmood.sources.day_table import DayTable
@@ -26,6 +28,9 @@ class ArticleStore(Protocol):
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The articles of the given days, or of all. Missing days are skipped, and no other day is read."""
 
+    def read_versions(self, days: Iterable[date] | None = None) -> DataFrame:
+        """:meth:`read` with ``first_seq``, which changes whenever an article's body is replaced."""
+
     def upsert(self, articles: DataFrame) -> list[date]:
         """Apply one row per day and id, and return the days that changed. Doing it again changes nothing."""
 
@@ -34,28 +39,75 @@ class ArticleStore(Protocol):
 
 
 class ArticleTable:
-    """The store as a catalog table of Parquet files; see :class:`DayTable`."""
+    """The store as two catalog tables of Parquet files; see :class:`DayTable`.
+
+    New articles are appended to the first. Changes to known ones are appended to ``NAME_changes``, nearly always
+    without a body, and are applied on reading. A load therefore writes only what it brings.
+    """
 
     def __init__(self, spark: SparkSession, name: str):
         self.table = DayTable(spark, name, STORED_ARTICLES)
+        self.changes = DayTable(spark, f"{name}_changes", ARTICLE_CHANGES)
 
     def days(self) -> list[date]:
         return self.table.days()
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        return self.table.read(days).select(*ARTICLES.names)
+        return self._current(days).select(*ARTICLES.names)
+
+    def read_versions(self, days: Iterable[date] | None = None) -> DataFrame:
+        return self._current(days).select(*ARTICLES.names, "first_seq")
 
     def upsert(self, articles: DataFrame) -> list[date]:
         """Articles that carry their ``first_seq`` and ``last_seq`` in the feed may arrive in any order."""
-        articles = with_sequence_columns(articles)
-        if not self.days():
+        articles, stored_days = with_sequence_columns(articles), self.days()
+        # An expiry that stopped midway has left the changes of a day that is gone.
+        self.changes.drop_days(set(self.changes.days()) - set(stored_days))
+        if not stored_days:
             self.table.write(articles)
             return self.days()
-        with materialized(pending_changes(articles, self.table.read(distinct_days(articles))), "changes") as changes:
-            return self.table.merge(changes, apply_changes)
+        with (
+            materialized(articles, "batch") as batch,
+            materialized(pending_changes(batch, self._current(distinct_days(batch))), "changes") as pending,
+        ):
+            touched = pending.select("table_day", "is_new").distinct().collect()
+            writes = {
+                True: partial(self.table.write, pending.where("is_new")),
+                False: partial(self.changes.write, pending.where("NOT is_new")),
+            }
+            side_by_side(self.table.spark, [writes[is_new] for is_new in {each.is_new for each in touched}])
+        self.compact(self.table.scattered_days())
+        if scattered := self.changes.scattered_days():
+            self.changes.write(net_changes(self.changes.read_writes(scattered)), replace=scattered)
+        return sorted({each.table_day for each in touched})
+
+    def compact(self, days: Iterable[date] | None = None) -> list[date]:
+        """Write days anew, each as one partition with its changes applied, so that reading them needs no join.
+
+        By default these are all days with changes or several partitions. Returns them.
+        """
+        if days is None:
+            changed = self.changes.days()
+            days = [day for day, writes in self.table.writes_by_day().items() if writes > 1 or day in changed]
+        if days := sorted(days):
+            # If the job stops between these steps, the changes are applied a second time to no effect.
+            self.table.write(self._current(days), replace=days)
+            self.changes.drop_days(days)
+        return days
 
     def drop_days(self, days: Iterable[date]) -> list[date]:
-        return self.table.drop_days(days)
+        days = list(days)
+        dropped = self.table.drop_days(days)
+        self.changes.drop_days(days)
+        return dropped
+
+    def _current(self, days: Iterable[date] | None) -> DataFrame:
+        wanted = set(self.days() if days is None else days)
+        changed = sorted(wanted.intersection(self.changes.days()))
+        unchanged = self.table.read(sorted(wanted.difference(changed)))
+        if not changed:
+            return unchanged
+        return unchanged.unionByName(apply_changes(self.table.read(changed), net_changes(self.changes.read_writes(changed))))
 
 
 def open_store(spark: SparkSession, location: str) -> ArticleStore:

@@ -13,7 +13,9 @@ from boardmood.queries import inputs, store_sql
 from boardmood.queries.inputs import RUN_DAY
 from boardmood.schemas import ARTICLES, ITEM_FEED, STORED_ARTICLES
 from boardmood.scratch import scratch_table
-from boardmood.sources.database import ArticleDatabase, in_process_url
+from boardmood.sources import database as databases
+from boardmood.sources import day_table
+from boardmood.sources.database import ArticleDatabase, in_process_database, in_process_url
 from boardmood.sources.day_table import DayTable
 from boardmood.sources.store import DATABASE_SETTINGS, open_store
 from boardmood.sources.tables import read_table
@@ -60,7 +62,7 @@ def test_consecutive_batches_and_a_replay_equal_one_load(spark, odd_dir, store,
     assert_same_rows(store.read(), sql_rows(odd_dir, store_sql.STORE_AFTER_LOAD))
     reasons = {row["seq"]: row["reason"] for row in sql_rows(odd_dir, store_sql.ITEM_VERDICTS)}
     rejected = [each | {"reason": reasons[each["seq"]]} for each in ITEMS if reasons[each["seq"]]]
-    assert_same_rows(spark.read.parquet(quarantine), rejected)
+    assert_same_rows(spark.read.parquet(quarantine).drop("scrape_day"), rejected)
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -82,19 +84,51 @@ def test_an_old_item_does_not_undo_a_later_crawl(spark, table_store, load):
     assert table_store.read([DAY]).where("article_id = 'stored'").first().title == "from the pages"
 
 
-def test_only_days_with_a_changed_row_are_rewritten(table_store, load):
+def test_a_repeated_scrape_or_a_new_badge_writes_no_body(spark, table_store, load):
     before = data_files(table_store.table)
-    days = load([item(1, "stored"), item(2, "late", date_text="2026-05-26 10:00:00")], table_store)
-    assert days == [date(2026, 5, 26), DAY]
-    assert before - data_files(table_store.table) == {file for file in before if f"table_day={DAY}" in file.parts}
+    assert load([item(1, "stored")], table_store) == load([item(2, "stored", push_count="爆")], table_store) == [DAY]
+    assert data_files(table_store.table) == before
+    assert table_store.changes.read().select("content").collect() == [(None,)] * 2
+    assert load([item(3, "late", date_text="2026-05-26 10:00:00")], table_store) == [date(2026, 5, 26)]
+    assert ["table_day=2026-05-26" in file.parts for file in data_files(table_store.table) ^ before] == [True]
+
+
+def test_partitions_stay_few_over_many_batches(spark, load, monkeypatch):
+    monkeypatch.setattr(day_table, "MAX_WRITES_PER_DAY", 2)
+    store, newest_first = inputs.empty_store(spark), [item(seq, "a") for seq in (10, 11, 9, 12)]
+    items = newest_first + [item(20 + number, name) for number, name in enumerate("bcd")]
+    for each in items:
+        load([each], store)
+        assert max(store.table.writes_by_day()[DAY], store.changes.writes_by_day()[DAY]) <= 2
+    at_once = merge_versions(route_to_days(accepted_items(spark.createDataFrame(items, ITEM_FEED))))
+    assert_same_rows(store.read(), at_once.select(*ARTICLES.names))
+
+
+def test_the_changes_of_a_day_whose_expiry_stopped_do_not_come_back(table_store, load):
+    load([item(1, "stored", title="before the expiry")], table_store)
+    with stop_at(DayTable, "drop_days", after=True):
+        table_store.drop_days([DAY])
+    load([item(0, "stored", title="after it")], table_store)
+    assert [row.title for row in table_store.read([DAY]).collect()] == ["after it"]
+
+
+def test_two_crawls_with_the_same_numbers_both_keep_their_rejected_items(spark, load, quarantine):
+    store, crawls = inputs.empty_store(spark), [[item(1, None, title="one")], [item(1, None, title="other")]]
+    for items in crawls * 2:
+        load(items, store)
+    assert sorted(row.title for row in spark.read.parquet(quarantine).collect()) == ["one", "other"]
 
 
 def test_a_stop_before_the_old_day_is_dropped_doubles_nothing(odd_dir, table_store, load):
-    with stop_at(DayTable, "_drop"):
+    with stop_at(DayTable, "write"):
         load(ITEMS, table_store)
+    load(ITEMS, table_store)
+    with stop_at(DayTable, "_drop"):
+        table_store.compact()
     expected = sql_rows(odd_dir, store_sql.STORE_AFTER_LOAD)
     assert_same_rows(table_store.read(), expected)
     load(ITEMS, table_store)
+    assert DAY in table_store.compact() and not data_files(table_store.changes)
     assert_same_rows(table_store.read(), expected)
     table_store.drop_days([DAY])
     assert not [file for file in data_files(table_store.table) if f"table_day={DAY}" in file.parts]
@@ -117,10 +151,16 @@ def test_articles_that_a_killed_job_left_uncommitted_are_not_doubled(spark, tabl
     assert table_store.read().count() == len(STORED) + 1
 
 
+def test_the_folder_of_a_killed_write_is_reported(table_store):
+    left = table_folder(table_store.table) / f"table_day={DAY}/revision=1/write_id=1"
+    left.mkdir(parents=True)
+    assert table_store.table.unlisted_folders() == [f"file:{left}"]
+
+
 def test_rejected_items_that_a_killed_job_left_uncommitted_are_not_doubled(spark, load, quarantine):
     store, items = inputs.empty_store(spark), [item(1, None), item(2, None)]
     load(items[:1], store)
-    undo_job_commit(Path(quarantine), set(Path(quarantine).glob("*.parquet")))
+    undo_job_commit(Path(quarantine), set(Path(quarantine).rglob("*.parquet")))
     load(items, store)
     assert sorted(row.seq for row in spark.read.parquet(quarantine).collect()) == [1, 2]
 
@@ -178,16 +218,21 @@ def test_repaired_items_can_be_loaded(spark, load, quarantine, tmp_path):
     load([item(1, "a", date_text="12/31"), item(2, "b", date_text="soon"), item(3, None, date_text="6/02")], store)
     for _ in range(2):
         repair_quarantine(spark, quarantine, repaired)
-    assert_same_rows(spark.read.parquet(repaired), [item(1, "a", date_text="2025-12-31 00:00:00")])
+    assert_same_rows(spark.read.parquet(repaired).drop("scrape_day"), [item(1, "a", date_text="2025-12-31 00:00:00")])
     assert load_items(spark.read.parquet(repaired), store, quarantine) == [date(2025, 12, 31)]
     assert {2, 3} <= {row.seq for row in spark.read.parquet(quarantine).collect()}
 
 
-def test_a_big_database_table_is_read_by_several_tasks(spark):
-    database = ArticleDatabase(spark, in_process_url(spark), prefix="Posts_", rows_per_task=2)
-    database.upsert(spark.createDataFrame(STORED, ARTICLES))
-    assert database.read([DAY]).rdd.getNumPartitions() >= 8
-    assert_same_rows(database.read(), STORED)
+def test_a_big_database_table_is_split_among_tasks_by_one_query(spark, monkeypatch):
+    with in_process_database(spark) as url:
+        database = ArticleDatabase(spark, url, prefix="Posts_", rows_per_task=2)
+        database.upsert(spark.createDataFrame(STORED, ARTICLES))
+        asked, ask = [], databases._values
+        monkeypatch.setattr(databases, "_values", lambda connection, sql: asked.append(sql) or ask(connection, sql))
+        sizes = database.read([DAY]).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+        assert len(asked) == 1 and len(sizes) >= 7 and max(size for _, size in sizes) <= 3
+        assert_same_rows(database.read(), STORED)
+    assert database.days() == []
 
 
 def test_rows_that_a_retried_task_staged_twice_count_once(spark, odd_dir, load, monkeypatch):
