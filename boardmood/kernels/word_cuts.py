@@ -139,13 +139,30 @@ def unmatched_runs(batch: TextBatch, lexicon: Lexicon) -> pa.Array:
 
 def most_probable(batch: TextBatch, lexicon: Lexicon) -> pa.Array:
     """Tokens and log-probability of the best cut of the Chinese runs; among ties, longer pieces come first."""
+    steps, _, log_prob = _most_probable_steps(batch, lexicon)
+    tokens = batch.tokens(batch.follow(steps), steps)
+    return pa.StructArray.from_arrays([tokens, pa.array(log_prob)], ["tokens", "log_prob"])
+
+
+def most_probable_with_unknown(batch: TextBatch, lexicon: Lexicon) -> pa.Array:
+    """The tokens of :func:`most_probable`, and as one token each run of characters that it could put in no word."""
+    steps, is_word, _ = _most_probable_steps(batch, lexicon)
+    taken = batch.follow(steps)
+    starts, ends = _runs(taken & batch.han & (steps == 1) & ~is_word)
+    steps[starts] = ends - starts
+    return batch.tokens(taken, steps)
+
+
+def _most_probable_steps(batch: TextBatch, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best cut's steps, which characters are words by themselves, and each text's log-probability."""
+    is_word = np.zeros(len(batch.codes), bool)
     *_, unknown_weight = lexicon
     single = np.where(batch.han, unknown_weight, 0.0)
     longest, words = np.ones(len(single), np.int64), []
     for length, starts, weights in batch.words(lexicon, batch.han):
         longest[starts] = length
         if length == 1:
-            single[starts] = weights
+            single[starts], is_word[starts] = weights, True
         else:
             words.append((length, starts, weights))
     cuts = batch.sure_cuts(longest)
@@ -158,8 +175,7 @@ def most_probable(batch: TextBatch, lexicon: Lexicon) -> pa.Array:
         for word in np.flatnonzero((loss > 0) & (loss <= TIE)):
             near_ties.setdefault(starts[word], []).append((length, loss[word]))
     _take_near_ties(batch, steps, near_ties)
-    log_prob = pa.array(np.add.reduceat(np.where(cuts, best, 0.0), batch.text_starts[:-1]))
-    return pa.StructArray.from_arrays([batch.tokens(batch.follow(steps), steps), log_prob], ["tokens", "log_prob"])
+    return steps, is_word, np.add.reduceat(np.where(cuts, best, 0.0), batch.text_starts[:-1])
 
 
 def _take_near_ties(batch: TextBatch, steps: np.ndarray, near_ties: dict[int, list[tuple[int, float]]]) -> None:

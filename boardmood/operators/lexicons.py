@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardmood.functions.text import character_grams, split_at_space, trim_space
+from boardmood.operators.hot_keys import lookup
 from boardmood.schemas import ARTICLE_KEY
 
 # A word list within both limits is broadcast. A larger one is joined to the texts instead.
 MAX_BROADCAST_WORDS = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+# A longer word is looked up by this many of its first characters.
+LOOKUP_LENGTH = 4
 
 
 def parse_dictionary(lines: DataFrame) -> DataFrame:
@@ -41,17 +44,15 @@ def collect_if_small(words: DataFrame) -> pa.Table | None:
 
 
 def with_words_found(texts: DataFrame, column: str, words: DataFrame, key: Sequence[str] = ARTICLE_KEY) -> DataFrame:
-    """Add ``words_found``: the rows of ``words`` whose ``word`` occurs in the text, or null if there are none.
+    """Add ``words_found``: the rows of ``words`` whose ``word`` occurs in the text, null or empty for none.
 
-    Each text's substrings of the lengths that words have are joined to the list, which may be of any size.
-    What is gathered for a text is bounded by that text's length.
+    Each text's short substrings are joined to the starts of the words, of which there may be any number. ``key``
+    names the columns that tell the texts apart.
     """
-    lengths = [length for (length,) in words.select(F.length("word")).distinct().collect()] or [1]
+    entries = words.select(F.left("word", F.lit(LOOKUP_LENGTH)).alias("start"), F.struct(*words.columns).alias("entry"))
+    lengths = [length for (length,) in entries.select(F.length("start")).distinct().collect()] or [1]
     grams = F.array_distinct(F.concat(*(character_grams(F.col(column), length) for length in lengths)))
-    found = (
-        texts.select(*key, F.explode(grams).alias("word"))
-        .join(words, "word")
-        .groupBy(*key)
-        .agg(F.collect_list(F.struct(*words.columns)).alias("words_found"))
-    )
-    return texts.join(found, list(key), "left").select(*texts.columns, "words_found")
+    begun = lookup(texts.select(*key, F.explode(grams).alias("start")), entries, "start", key)
+    found = begun.groupBy(*key).agg(F.collect_list("entry").alias("words_begun"))
+    whole = F.filter("words_begun", lambda entry: F.col(column).contains(entry["word"])).alias("words_found")
+    return texts.join(found, list(key), "left").select(*texts.columns, whole)

@@ -1,35 +1,38 @@
 """Finds the Chinese words that articles use but the dictionary lacks, such as new slang."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardmood.kernels.word_cuts import unmatched_runs
-from boardmood.operators.segmentation import Dictionary, total_frequency, with_most_probable_tokens
+from boardmood.kernels.word_cuts import most_probable_with_unknown, unmatched_runs
+from boardmood.operators.segmentation import Dictionary, Segmenter, total_frequency
 from boardmood.operators.terms import count_occurrences
 from boardmood.scratch import materialize
 
-# Nearly all Chinese words have at most four characters, and they average about two.
-LONGEST_WORD = 4
+# An editor is shown only short strings. Chinese words average about two characters.
+LONGEST_CANDIDATE = 4
 CHARACTERS_PER_WORD = 2
 
 
 def _recurring(runs: DataFrame, min_articles: int) -> DataFrame:
-    return count_occurrences(runs).where((F.length("term") <= LONGEST_WORD) & (F.col("n_articles") >= min_articles))
+    return count_occurrences(runs).where(F.col("n_articles") >= min_articles)
 
 
 def dictionary_candidates(articles: DataFrame, dictionary: Dictionary, min_articles: int = 5) -> DataFrame:
     """``(candidate, n, n_articles)`` for the short runs of characters that longest match keeps having to skip."""
     skipped = dictionary.cut(articles, unmatched_runs, "tokens")
-    return _recurring(skipped, min_articles).withColumnRenamed("term", "candidate")
+    short = _recurring(skipped, min_articles).where(F.length("term") <= LONGEST_CANDIDATE)
+    return short.withColumnRenamed("term", "candidate")
 
 
 def learn_unlisted_words(articles: DataFrame, dictionary: Dictionary, min_articles: int = 2) -> DataFrame:
-    """``(word, freq)`` entries for the unlisted words, with frequencies on the dictionary's scale.
+    """``(word, freq)`` entries for the recurring unlisted words of any length, with frequencies on the dictionary's scale.
 
     A new word may contain a character that is a word by itself, so only longer words are taken to end one. A run
     that is no commoner than what remains without its first or last character is that word with a stray neighbour.
     """
-    longer_words = Dictionary(dictionary.entries.where(F.length("word") > 1))
+    longer_words = Dictionary(dictionary.entries.where(F.length("word") > 1), dictionary.key)
     skipped = longer_words.cut(articles, unmatched_runs, "tokens")
     runs = materialize(skipped.select("tokens", F.length("clean_content").alias("characters")), "unmatched_runs")
     counts = materialize(_recurring(runs, min_articles).select(F.col("term").alias("word"), "n"), "run_counts")
@@ -42,7 +45,16 @@ def learn_unlisted_words(articles: DataFrame, dictionary: Dictionary, min_articl
     return words.select("word", freq.alias("freq"))
 
 
-def with_tokens_beyond_dictionary(articles: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Add the likeliest ``tokens`` under the dictionary together with the words learned from these same articles."""
-    entries = materialize(dictionary.entries.union(learn_unlisted_words(articles, dictionary)), "extended_dictionary")
-    return with_most_probable_tokens(articles, Dictionary(entries)).drop("log_prob")
+def statistical_segmenter(learned_words: DataFrame) -> Segmenter:
+    """A segmenter that takes the likeliest cut under a dictionary together with :func:`learn_unlisted_words`.
+
+    Characters that belong to no word of either list are kept together as a token, so a word seen for the first time
+    is not lost. Nothing is learned while segmenting, so an article's tokens do not depend on the others in its batch.
+    """
+
+    @cache
+    def extended(dictionary: Dictionary) -> Dictionary:
+        unlisted = learned_words.join(dictionary.entries, "word", "left_anti")
+        return Dictionary(dictionary.entries.unionByName(unlisted), dictionary.key)
+
+    return lambda articles, dictionary: extended(dictionary).cut(articles, most_probable_with_unknown, "tokens")

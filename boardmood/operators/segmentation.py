@@ -3,7 +3,7 @@
 ``articles`` have ``clean_content``. Tokens keep their order, case and repeats, and have at least two characters.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
 import pyarrow as pa
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from boardmood.functions.text import SPACE
 from boardmood.kernels import word_cuts
+from boardmood.kernels.per_worker import once_per_worker
 from boardmood.operators.lexicons import collect_if_small, with_words_found
+from boardmood.schemas import ARTICLE_KEY
 from boardmood.scratch import materialize
 
 WORD_LIST = "array<string>"
@@ -31,11 +33,12 @@ class Dictionary:
     """The segmenter's ``(word, freq)`` entries. They are read on first use and stay as they were then.
 
     A dictionary within the broadcast limits goes to every executor, and segmenting shuffles nothing. A larger
-    one is joined to the articles, each of which is then cut with just the words that occur in it.
+    one is joined to the articles, each of which is then cut with just the words that occur in it. ``key`` names
+    the columns that tell the articles apart for that join.
     """
 
-    def __init__(self, entries: DataFrame):
-        self.entries = entries.select("word", "freq")
+    def __init__(self, entries: DataFrame, key: Sequence[str] = ARTICLE_KEY):
+        self.entries, self.key = entries.select("word", "freq"), key
 
     @cached_property
     def frequencies(self) -> dict[str, int | None] | None:
@@ -64,15 +67,26 @@ class Dictionary:
             # Otherwise Spark copies the call into later filters and cuts each text twice.
             return articles.withColumn(name, cut.asNondeterministic()("clean_content"))
 
-        table, total = self._table_and_total
+        _, total = self._table_and_total
+
+        def cut_batch(texts: list[str], frequencies: dict[str, int | None]) -> pa.Array:
+            return word_cuts.cut_texts(texts, method, word_cuts.build_lexicon(frequencies, total))
+
+        return self.cut_with_words_found(articles, cut_batch, name, result_type)
+
+    def cut_with_words_found(self, articles: DataFrame, cut_batch: Callable, name: str, result_type: str) -> DataFrame:
+        """Add what ``cut_batch`` makes of each batch of texts and the entries that occur in them."""
 
         @F.arrow_udf(result_type)
-        def cut_with_own_words(texts: pa.Array, found: pa.Array) -> pa.Array:
-            frequencies = {entry["word"]: entry["freq"] for entry in found.flatten().to_pylist()}
-            return word_cuts.cut_texts(texts.to_pylist(), method, word_cuts.build_lexicon(frequencies, total))
+        def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+            return cut_batch(texts.to_pylist(), {entry["word"]: entry["freq"] for entry in found.flatten().to_pylist()})
+
+        joined = with_words_found(articles, "clean_content", self._table_and_total[0], self.key)
+        return joined.withColumn(name, cut.asNondeterministic()("clean_content", "words_found")).drop("words_found")
+
 
-        result = cut_with_own_words.asNondeterministic()("clean_content", "words_found")
-        return with_words_found(articles, "clean_content", table).withColumn(name, result).drop("words_found")
+# Adds ``tokens`` to articles with the help of a dictionary.
+Segmenter = Callable[[DataFrame, Dictionary], DataFrame]
 
 
 def with_tokens(articles: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -87,18 +101,28 @@ def with_most_probable_tokens(articles: DataFrame, dictionary: Dictionary) -> Da
 
 
 def with_supplied_tokens(articles: DataFrame, dictionary: Dictionary, load: SegmenterLoader) -> DataFrame:
-    """Add ``tokens`` from an outside segmenter, which each task loads once and tells the dictionary's words."""
-    if dictionary.frequencies is None:
-        raise ValueError("An outside segmenter holds the whole dictionary, and this one is too large to broadcast.")
-    shared = articles.sparkSession.sparkContext.broadcast(sorted(dictionary.frequencies.items()))
+    """Add ``tokens`` from an outside segmenter, which each worker loads once and tells the dictionary's words.
+
+    Beyond the broadcast limits it is loaded for each batch with the words that occur in that batch. The tokens are
+    the same, provided that a word has no effect on a text in which it does not occur.
+    """
 
-    @F.arrow_udf(WORD_LIST)
-    def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split = load(shared.value)
-        for texts in batches:
-            yield pa.array([list(split(text)) if text else [] for text in texts.to_pylist()], pa.list_(pa.string()))
+    def split_all(texts: list[str], split: Callable[[str], Iterable[str]]) -> pa.Array:
+        return pa.array([list(split(text)) if text else [] for text in texts], pa.list_(pa.string()))
 
-    pieces = articles.withColumn("tokens", segment.asNondeterministic()("clean_content"))
+    if dictionary.frequencies is None:
+        pieces = dictionary.cut_with_words_found(
+            articles, lambda texts, found: split_all(texts, load(sorted(found.items()))), "tokens", WORD_LIST
+        )
+    else:
+        entries = articles.sparkSession.sparkContext.broadcast(sorted(dictionary.frequencies.items()))
+        segmenter = once_per_worker(articles.sparkSession, lambda: load(entries.value))
+
+        @F.arrow_udf(WORD_LIST)
+        def segment(texts: pa.Array) -> pa.Array:
+            return split_all(texts.to_pylist(), segmenter())
+
+        pieces = articles.withColumn("tokens", segment.asNondeterministic()("clean_content"))
     long_enough = F.filter("tokens", lambda piece: F.length(piece) >= word_cuts.SHORTEST_TOKEN)
     tokens = F.filter(long_enough, lambda piece: piece.rlike(f"[^{SPACE}]"))
     return pieces.withColumn("tokens", tokens)

@@ -1,6 +1,6 @@
 """Gives articles a sentiment label and the model's confidence in it. The model is replaceable."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from boardmood.functions.measures import NEGATIVE, POSITIVE
 from boardmood.kernels.classifiers import FAILED, Classifier, classify_all, load_cue_classifier
+from boardmood.kernels.per_worker import once_per_worker
 from boardmood.operators.lexicons import collect_if_small, with_words_found
+from boardmood.schemas import ARTICLE_KEY
 
 # A model reads this many code points of the cleaned body, which fits a transformer's 512 tokens.
 MODEL_INPUT_LENGTH = 300
@@ -46,7 +48,7 @@ def with_sentiment(articles: DataFrame, model: SentimentModel) -> DataFrame:
 
 @dataclass(frozen=True)
 class PythonModel:
-    """A model that runs in Python workers. Each task calls ``load`` once and passes it batches of texts.
+    """A model that runs in Python workers. Each worker calls ``load`` once in a job and passes it batches of texts.
 
     If loading fails, the job stops. If the model fails on a text, that text alone gets 'ERROR' at 0.0.
     """
@@ -55,7 +57,7 @@ class PythonModel:
     batch_size: int = 32
 
     def predict(self, texts: DataFrame) -> DataFrame:
-        load, batch_size = self.load, self.batch_size
+        load, batch_size = once_per_worker(texts.sparkSession, self.load), self.batch_size
         verdicts = pa.struct([("label", pa.string()), ("score", pa.float64())])
 
         @F.arrow_udf("struct<label: string, score: double>")
@@ -73,6 +75,7 @@ class JoinedCueModel:
     """The cue model for a list of ``(word, effect)`` cues that is too large to broadcast."""
 
     cues: DataFrame
+    key: Sequence[str]
 
     def predict(self, texts: DataFrame) -> DataFrame:
         effects = F.coalesce("words_found.effect", F.array())
@@ -82,17 +85,18 @@ class JoinedCueModel:
             (F.greatest(positive, negative) + 1) / (positive + negative + 2),
         )
         result = F.when(fail > 0, verdict(*FAILED)).when(F.col("model_text").isNotNull(), counted)
-        return with_words_found(texts, "model_text", self.cues).withColumn("verdict", result)
+        return with_words_found(texts, "model_text", self.cues, self.key).withColumn("verdict", result)
 
 
-def cue_model(cues: DataFrame) -> SentimentModel:
+def cue_model(cues: DataFrame, key: Sequence[str] = ARTICLE_KEY) -> SentimentModel:
     """A small model given as ``(cue, effect)`` rows: the side with more distinct cues in the text wins.
 
     A tie is positive. Confidence is the winner's smoothed share of the cues, and a 'fail' cue is an error.
+    ``key`` tells the texts apart if the cues are too many to broadcast and must be joined to them.
     """
     usable = cues.where((F.col("cue") != "") & F.col("effect").isin(*CUE_EFFECTS)).select("cue", "effect")
     table = collect_if_small(usable)
     if table is None:
-        return JoinedCueModel(usable.withColumnRenamed("cue", "word"))
+        return JoinedCueModel(usable.withColumnRenamed("cue", "word"), key)
     effects = cues.sparkSession.sparkContext.broadcast(dict(zip(table["cue"].to_pylist(), table["effect"].to_pylist())))
     return PythonModel(lambda: load_cue_classifier(effects.value), batch_size=16)

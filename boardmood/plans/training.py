@@ -1,4 +1,4 @@
-"""Trains a sentiment model on earlier articles, saves it, and scores and checks it on later ones."""
+"""Learns and saves models: sentiment from earlier articles, checked on later ones, and the unlisted words."""
 
 import logging
 from dataclasses import dataclass
@@ -18,10 +18,12 @@ from boardmood.operators.learning import (
     positive_probabilities,
     recall_by_class,
 )
+from boardmood.operators.new_words import learn_unlisted_words
 from boardmood.operators.segmentation import Dictionary
 from boardmood.operators.sentiment import NO_TEXT, model_text, with_sentiment
 from boardmood.schemas import ARTICLE_KEY
 from boardmood.scratch import materialize
+from boardmood.sources.editions import Publication
 from boardmood.sources.models import load_token_weights, save_token_weights
 
 log = logging.getLogger(__name__)
@@ -69,3 +71,9 @@ def imitate_past_labels(snapshot: DataFrame, held_out_from: datetime, model_loca
     recall = recall_by_class(labelled, "sentiment_label", "predicted_label")
     log.info("Agreement with the labels from %s on: %s", held_out_from, recall)
     return TrainingReport(labelled.select("row_id", "predicted_label", "positive_probability"), recall)
+
+
+def learn_words(articles: DataFrame, dictionary: Dictionary, location: str) -> None:
+    """Replace the list at a location by the words that these stored articles use and the dictionary lacks."""
+    words = learn_unlisted_words(with_clean_content(articles), dictionary)
+    Publication.at(articles.sparkSession, location).publish(words)

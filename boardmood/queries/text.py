@@ -5,8 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from boardmood.operators import new_words, segmentation
 from boardmood.operators.cleaning import cleaning_effect, with_signature_apart
 from boardmood.operators.terms import term_counts, top_terms
+from boardmood.plans.training import learn_words
 from boardmood.queries.inputs import cleaned_articles, dictionary, stop_words
 from boardmood.schemas import ARTICLE_KEY
+from boardmood.scratch import scratch_folder
+from boardmood.sources.models import open_segmenter
 from boardmood.sources.tables import read_table, spread
 
 
@@ -48,13 +51,18 @@ def segment_by_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_unknown_words(
-    spark: SparkSession, data_dir: str, segmenter: segmentation.SegmenterLoader | None = None
+    spark: SparkSession, data_dir: str, segmenter: segmentation.Segmenter | None = None
 ) -> DataFrame:
-    """Each stored article's words, unlisted ones included: by a supplied segmenter, or as learned from the articles."""
-    articles, words = cleaned_articles(spark, data_dir), dictionary(spark, data_dir)
-    if segmenter:
-        return segmentation.with_supplied_tokens(articles, words, segmenter).select(*ARTICLE_KEY, "tokens")
-    return new_words.with_tokens_beyond_dictionary(articles, words).select(*ARTICLE_KEY, "tokens")
+    """Each stored article's words by a supplied segmenter that also knows unlisted ones.
+
+    Without one, a statistical segmenter is first trained on the stored articles, saved and loaded.
+    """
+    words = dictionary(spark, data_dir)
+    if segmenter is None:
+        location = scratch_folder(spark, "learned_words")
+        learn_words(spread(read_table(spark, data_dir, "daily_articles")), words, location)
+        segmenter = open_segmenter(spark, f"learned:{location}")
+    return segmenter(cleaned_articles(spark, data_dir), words).select(*ARTICLE_KEY, "tokens")
 
 
 def dictionary_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from boardmood.files import exists
 from boardmood.kernels.classifiers import load_onnx_classifier, load_transformers_classifier
 from boardmood.operators.learning import TOKEN_WEIGHTS, LearnedModel
-from boardmood.operators.segmentation import Dictionary, SegmenterLoader
+from boardmood.operators.new_words import statistical_segmenter
+from boardmood.operators.segmentation import (
+    Dictionary,
+    Segmenter,
+    SegmenterLoader,
+    with_most_probable_tokens,
+    with_supplied_tokens,
+    with_tokens,
+)
 from boardmood.operators.sentiment import PythonModel, SentimentModel, cue_model
-from boardmood.schemas import SENTIMENT_CUES
+from boardmood.schemas import SENTIMENT_CUES, WORD_FREQUENCIES
 from boardmood.sources.editions import Publication
 
 ONNX_FILES = ("model.onnx", "tokenizer.json", "config.json")
@@ -47,9 +55,25 @@ def jieba_segmenter() -> SegmenterLoader:
     return load
 
 
+def open_segmenter(spark: SparkSession, address: str) -> Segmenter:
+    """The segmenter ``longest``, ``probable`` or ``jieba``, or the one with the word list at ``learned:FOLDER``."""
+    match address.split(":", 1):
+        case ["longest"]:
+            return with_tokens
+        case ["probable"]:
+            return lambda articles, dictionary: with_most_probable_tokens(articles, dictionary).drop("log_prob")
+        case ["jieba"]:
+            return lambda articles, dictionary: with_supplied_tokens(articles, dictionary, jieba_segmenter())
+        case ["learned", location]:
+            if Publication(spark, location).current() is None:
+                raise FileNotFoundError(f"No word list has been saved at {location}.")
+            return statistical_segmenter(Publication(spark, location).read(WORD_FREQUENCIES))
+    raise ValueError(f"{address!r} is none of longest, probable, jieba and learned:FOLDER.")
+
+
 def save_token_weights(spark: SparkSession, weights: DataFrame | None, location: str) -> None:
     """Replace the learned model at a location. ``None`` records that training had no examples of a class."""
-    with Publication(spark, location).new_edition() as folder:
+    with Publication.at(spark, location).new_edition() as folder:
         if weights is not None:
             weights.write.parquet(f"{folder}/weights")
 

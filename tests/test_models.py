@@ -1,5 +1,7 @@
 """Sentiment models, segmenters and topics. All texts and labels built here are made up for the tests."""
 
+import json
+import os
 import random
 import re
 from collections import Counter
@@ -8,13 +10,16 @@ from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models
 
 from boardmood.operators import lexicons
+from boardmood.operators.segmentation import Dictionary, with_supplied_tokens
+from boardmood.operators.sentiment import PythonModel, with_sentiment
 from boardmood.operators.topics import NO_TOPIC
-from boardmood.plans.training import imitate_past_labels, train_on_hand_labels
+from boardmood.plans.training import imitate_past_labels, learn_words, train_on_hand_labels
 from boardmood.queries import analysis, analysis_sql, inputs, terms, text, text_sql
 from boardmood.schemas import ARTICLE_KEY
-from boardmood.sources.models import open_model
+from boardmood.sources.models import open_model, open_segmenter
 from boardmood.sources.tables import read_table
 from tests import brute_force as plain
 from tests.odd_tables import DAY, stored, write_tables
@@ -65,12 +70,68 @@ def test_unknown_words_among_odd_rows(spark, odd_dir, empty_dir):
     assert text.segment_unknown_words(spark, empty_dir).collect() == []
 
 
-def test_a_supplied_segmenter_is_given_the_dictionary(spark, odd_dir):
+def test_long_and_unrepeated_new_words_are_kept_whatever_the_batch(spark, tmp_path):
+    bodies = ["多頭甲乙丙丁戊空頭"] * 20 + ["多頭己庚辛空頭", "壬甲乙丙丁戊甲乙丙丁戊"]
+    articles = [stored(f"{number:02}", content=body) for number, body in enumerate(bodies)]
+    lines = [{"line_no": number, "line_text": f"{word} 50"} for number, word in enumerate(["多頭", "空頭"])]
+    data_dir = write_tables(tmp_path, daily_articles=articles, dictionary_lines=lines)
+    expected = [["多頭", "甲乙丙丁戊", "空頭"]] * 20 + [["多頭", "己庚辛", "空頭"], ["甲乙丙丁戊"] * 2]
+    assert [row.tokens for row in sorted(text.segment_unknown_words(spark, data_dir).collect())] == expected
+
+    dictionary = inputs.dictionary(spark, data_dir)
+    learn_words(read_table(spark, data_dir, "daily_articles"), dictionary, str(tmp_path / "words"))
+    alone = inputs.cleaned_articles(spark, data_dir).where("article_id = '21'")
+    assert open_segmenter(spark, f"learned:{tmp_path}/words")(alone, dictionary).first().tokens == expected[-1]
+
+
+def words_of_frequency_five(articles, dictionary):
     def load(entries):
-        return re.compile("|".join(word for word, freq in entries if freq == 5) + r"|\s+|.", re.DOTALL).findall
+        words = [word for word, freq in entries if freq == 5]
+        return re.compile("|".join([*words, r"\s+", "."]), re.DOTALL).findall
+
+    return with_supplied_tokens(articles, dictionary, load)
 
-    tokens = {row.article_id: row.tokens for row in text.segment_unknown_words(spark, odd_dir, load).collect()}
+
+def test_a_supplied_segmenter_is_given_a_dictionary_of_any_size(spark, odd_dir, monkeypatch):
+    rows = sorted(text.segment_unknown_words(spark, odd_dir, words_of_frequency_five).collect())
+    tokens = {row.article_id: row.tokens for row in rows}
     assert (tokens["body 0"], tokens["body 4"], tokens["body 7"]) == ([], ["少年股神"], ["研究生"])
+    monkeypatch.setattr(lexicons, "MAX_BROADCAST_WORDS", 0)
+    assert sorted(text.segment_unknown_words(spark, odd_dir, words_of_frequency_five).collect()) == rows
+
+    texts = spark.createDataFrame([(1, "甲乙丙丁戊己"), (2, "甲乙丙丁庚")], "line int, clean_content string")
+    dictionary = Dictionary(spark.createDataFrame([("甲乙丙丁戊", 5)], "word string, freq long"), key=["line"])
+    assert [row.tokens for row in sorted(words_of_frequency_five(texts, dictionary).collect())] == [["甲乙丙丁戊"], []]
+
+
+# A made-up ONNX graph: logits = Flatten(Gather([[0, 1], [1, 0]], input_ids)). A third token has no row, and fails.
+TWO_WORD_NETWORK = (
+    b"\x08\x08:\x85\x01"
+    b"\n \n\x05table\n\tinput_ids\x12\x04rows\"\x06Gather"
+    b"\n\x17\n\x04rows\x12\x06logits\"\x07Flatten\x12\x04test"
+    b"*\x1f\x08\x02\x08\x02\x10\x01B\x05tableJ\x10\0\0\0\0\0\0\x80?\0\0\x80?\0\0\0\0"
+    b"Z\x11\n\tinput_ids\x12\x04\n\x02\x08\x07b\x0e\n\x06logits\x12\x04\n\x02\x08\x01B\x02\x10\r"
+)
+
+
+def test_a_text_on_which_an_onnx_model_fails_is_the_only_error(spark, tmp_path):
+    (tmp_path / "model.onnx").write_bytes(TWO_WORD_NETWORK)
+    (tmp_path / "config.json").write_text(json.dumps({"id2label": {0: "Negative", 1: "Positive"}}))
+    Tokenizer(models.WordLevel({"up": 0, "down": 1, "other": 2}, "other")).save(str(tmp_path / "tokenizer.json"))
+    texts = spark.createDataFrame([(each,) for each in ("up", "other", "down", "")], "clean_content string").coalesce(1)
+    rows = with_sentiment(texts, open_model(spark, f"onnx:{tmp_path}", None)).collect()
+    assert [row.sentiment_label for row in rows] == ["Positive", "ERROR", "Negative", "NEUTRAL"]
+    assert [row.sentiment_score for row in rows] == pytest.approx([0.731, 0, 0.731, 0.5], abs=0.001)
+
+
+def test_a_model_is_loaded_once_in_each_worker(spark):
+    def load():
+        copy = f"{os.getpid()} {random.SystemRandom().random()}"
+        return lambda texts: [(copy, 1.0)] * len(texts)
+
+    texts = spark.range(200, numPartitions=200).selectExpr("'text' AS clean_content")
+    copies = {row.sentiment_label for row in with_sentiment(texts, PythonModel(load)).collect()}
+    assert len(copies) == len({copy.split()[0] for copy in copies}) < 200
 
 
 def test_a_supplied_model_reads_each_text_once_and_never_an_empty_one(spark, odd_dir):
@@ -165,7 +226,7 @@ def test_planted_themes_are_recovered(spark, tmp_path):
         return {"tokens": str([*own, *general, "the", "2330"]), "sentiment_label": label}
 
     posts = [post(theme) for theme, size in sizes.items() for _ in range(size)]
-    posts += [{"tokens": tokens} for tokens in (None, "[]", "['the', 'rare']")]
+    posts += [{"tokens": tokens} for tokens in (None, "[]", "['the', '42']")]
     data_dir = write_tables(tmp_path, report_snapshot=posts, stopword_lines=[{"line_no": 1, "line_text": "the"}])
     unassigned, *found = sorted(terms.discover_topics(spark, data_dir, count=4).collect())
     assert unassigned == (NO_TOPIC, [], 3, 0, 0, 0.0)
@@ -174,6 +235,19 @@ def test_planted_themes_are_recovered(spark, tmp_path):
     assert [row.leading_terms[0][:4] for row in found if row.net_sentiment < 0] == ["ship"]
 
 
+def test_a_theme_of_the_rarest_among_many_thousand_terms_is_recovered(spark, tmp_path):
+    chance, vocabularies = random.Random(3), {"chip": 2000, "ship": 2000, "bank": 2000, "gold": 6000}
+    posts = [
+        {"tokens": str([f"{theme}{chance.randrange(size)}" for _ in range(20)])}
+        for theme, size in vocabularies.items()
+        for _ in range(1500)
+    ]
+    found = terms.discover_topics(spark, write_tables(tmp_path, report_snapshot=posts), count=4).collect()
+    assert all(len({term[:4] for term in row.leading_terms}) == 1 for row in found)
+    sizes = {row.leading_terms[0][:4]: row.n_articles for row in found}
+    assert sizes == pytest.approx(dict.fromkeys(vocabularies, 1500), rel=0.02)
+
+
 def test_every_article_has_one_topic(spark, data_dir):
     topics = rows_of(terms.discover_topics(spark, data_dir))
     assert sum(row["n_articles"] for row in topics) == len(table_rows(data_dir, "report_snapshot"))
