@@ -1,7 +1,8 @@
 """White space, and the rules that reduce a forum post to the words its author wrote."""
 
 from collections.abc import Callable
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -18,10 +19,10 @@ HAN = r"\x{4E00}-\x{9FA5}"
 
 # What the cleaner deletes: the forum's own notes (sending site, article address, edit), quoted
 # lines, links, and all but Chinese characters, ASCII letters, digits and white space.
-SYSTEM_NOTE = r"※ (?:發信站|文章網址|編輯):[^\n]*"
+SYSTEM_MARKERS = ("※ 發信站:", "※ 文章網址:", "※ 編輯:")
 QUOTED_LINE = r"(?:\A|\n)>[^\n]*"
 LINK = rf"(?:https?://|www\.)[^{SPACE}]+"
-SYMBOLS = rf"[^{HAN}a-zA-Z0-9{SPACE}]+"
+WORD_CHARACTERS = rf"{HAN}a-zA-Z0-9"
 
 # A signature starts within this many lines of the end, at a "--" line with some text below it.
 SIGNATURE_LINES = 14
@@ -59,9 +60,10 @@ def strip_signature(text: Column) -> Column:
     return F.substr(text, F.lit(1), F.length(text) - F.length(_signature_with_line_feed(text)))
 
 
-def strip_system_notes(text: Column) -> Column:
-    """Delete from a system marker to the end of its line."""
-    return F.regexp_replace(text, SYSTEM_NOTE, "")
+def strip_system_notes(text: Column, markers: tuple[str, ...] = SYSTEM_MARKERS) -> Column:
+    """Delete from any of the markers, which are literal text, to the end of its line."""
+    literals = ["".join(rf"\x{{{ord(character):X}}}" for character in marker) for marker in markers if marker]
+    return F.regexp_replace(text, rf"(?:{'|'.join(literals)})[^\n]*", "") if literals else text
 
 
 def strip_quotes(text: Column) -> Column:
@@ -74,9 +76,9 @@ def strip_links(text: Column) -> Column:
     return F.regexp_replace(text, LINK, "")
 
 
-def strip_symbols(text: Column) -> Column:
-    """Delete punctuation and other scripts without leaving a gap, so '3.5%' becomes '35'."""
-    return F.regexp_replace(text, SYMBOLS, "")
+def strip_symbols(text: Column, kept: str = WORD_CHARACTERS) -> Column:
+    """Delete all but white space and the kept characters without leaving a gap, so '3.5%' becomes '35'."""
+    return F.regexp_replace(text, f"[^{SPACE}{kept}]+", "")
 
 
 class CleaningRule(NamedTuple):
@@ -92,11 +94,20 @@ class CleaningRule(NamedTuple):
         return F.when(reduce(or_, map(post.contains, self.marks)), self.strip(text)).otherwise(text)
 
 
-# In the order in which they apply: each rule sees what the one before it left.
-CLEANING_RULES = {
-    "signature": CleaningRule(strip_signature, ("--",)),
-    "system_line": CleaningRule(strip_system_notes, ("※",)),
-    "quote": CleaningRule(strip_quotes, (">",)),
-    "link": CleaningRule(strip_links, ("://", "www.")),
-    "symbol": CleaningRule(strip_symbols),
-}
+@dataclass(frozen=True)
+class Cleaning:
+    """A forum's system ``markers``, and the characters that are ``kept``, as the inside of a regex class."""
+
+    markers: tuple[str, ...] = SYSTEM_MARKERS
+    kept: str = WORD_CHARACTERS
+
+    def rules(self) -> dict[str, CleaningRule]:
+        """The rules in the order in which they apply: each sees what the one before it left."""
+        marker_starts = tuple(dict.fromkeys(marker[:1] for marker in self.markers))
+        return {
+            "signature": CleaningRule(strip_signature, ("--",)),
+            "system_line": CleaningRule(partial(strip_system_notes, markers=self.markers), marker_starts),
+            "quote": CleaningRule(strip_quotes, (">",)),
+            "link": CleaningRule(strip_links, ("://", "www.")),
+            "symbol": CleaningRule(partial(strip_symbols, kept=self.kept)),
+        }

@@ -5,22 +5,23 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardmood.functions.text import CLEANING_RULES, signature, strip_signature, trim_space
+from boardmood.functions.text import Cleaning, signature, strip_signature, trim_space
 
+RULE_NAMES = list(Cleaning().rules())
 # The columns that hold the text before any rule and after each one.
-STAGES = ["before_cleaning", *(f"after_{name}" for name in CLEANING_RULES)]
+STAGES = ["before_cleaning", *(f"after_{name}" for name in RULE_NAMES)]
 
 
-def _with_stages(articles: DataFrame) -> DataFrame:
+def _with_stages(articles: DataFrame, cleaning: Cleaning) -> DataFrame:
     staged = articles.withColumn(STAGES[0], F.coalesce("content", F.lit("")))
-    for rule, (before, after) in zip(CLEANING_RULES.values(), pairwise(STAGES)):
+    for rule, (before, after) in zip(cleaning.rules().values(), pairwise(STAGES)):
         staged = staged.withColumn(after, rule.apply(F.col(before), F.col("content")))
     return staged.withColumn("clean_content", trim_space(F.col(STAGES[-1])))
 
 
-def with_clean_content(articles: DataFrame) -> DataFrame:
+def with_clean_content(articles: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Add ``clean_content``, the text that tokenising and scoring work on. It is never null."""
-    return _with_stages(articles).drop(*STAGES)
+    return _with_stages(articles, cleaning).drop(*STAGES)
 
 
 def with_signature_apart(articles: DataFrame) -> DataFrame:
@@ -29,15 +30,15 @@ def with_signature_apart(articles: DataFrame) -> DataFrame:
     return articles.withColumns({"body": strip_signature(content), "signature": signature(content)})
 
 
-def cleaning_effect(articles: DataFrame, by: str = "table_day") -> DataFrame:
+def cleaning_effect(articles: DataFrame, by: str = "table_day", cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Per group: how many articles each rule changes, how many end up empty, and the characters before and after."""
     # Rules only delete, so comparing sizes is enough.
     changed = [
         F.count_if(F.octet_length(after) < F.octet_length(before)).alias(f"n_{name}")
-        for name, (before, after) in zip(CLEANING_RULES, pairwise(STAGES))
+        for name, (before, after) in zip(RULE_NAMES, pairwise(STAGES))
     ]
     return (
-        _with_stages(articles)
+        _with_stages(articles, cleaning)
         .withColumn("chars_after", F.length("clean_content"))
         .groupBy(by)
         .agg(

@@ -20,6 +20,7 @@ from boardmood.functions.measures import (
 )
 from boardmood.functions.posts import badge_votes, title_category
 from boardmood.operators.ranking import top_k_per_group
+from boardmood.schemas import ARTICLE_KEY
 
 # The ranges that the dashboard offers, in days.
 TIME_RANGES = {"all": None, "1d": 1, "7d": 7, "30d": 30}
@@ -106,6 +107,12 @@ def detail_rows(articles: DataFrame, n: int = DETAIL_ROWS) -> DataFrame:
     return articles.select("row_id", *DETAIL_COLUMNS).orderBy("row_id").limit(n)
 
 
+def newest_rows(articles: DataFrame, n: int = DETAIL_ROWS) -> DataFrame:
+    """The latest articles of the latest stored days, for a spot check."""
+    order = F.desc("table_day"), F.desc("created_at"), F.asc("article_id")
+    return articles.select(*ARTICLE_KEY, *DETAIL_COLUMNS).orderBy(*order).limit(n)
+
+
 def most_confident(articles: DataFrame, n: int = 5) -> DataFrame:
     """Per day and ``side``, the ``n`` positive or negative articles of which the model is surest."""
     score = F.col("sentiment_score")

@@ -1,42 +1,44 @@
 """Cleans, tokenises and scores stored articles, into a CSV snapshot or into a table that is kept up to date."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from boardmood.functions.dates import WINDOW_DAYS, recent_days
+from boardmood.functions.text import Cleaning
 from boardmood.operators.cleaning import with_clean_content
-from boardmood.operators.segmentation import Dictionary, with_tokens
-from boardmood.operators.sentiment import SentimentModel, with_sentiment
-from boardmood.operators.upserts import patch_rows, with_outcome
-from boardmood.schemas import ANALYZED_ARTICLES, ARTICLE_KEY, REFRESHED_COLUMNS
+from boardmood.operators.segmentation import Dictionary, Segmenter, with_tokens
+from boardmood.operators.sentiment import SentimentModel, model_text, with_sentiment
+from boardmood.operators.upserts import differs_from_stored, patch_rows, with_stored
+from boardmood.schemas import ANALYZED_TABLE, ARTICLE_KEY, REFRESHED_COLUMNS
 from boardmood.scratch import materialize
-from boardmood.sources.day_table import DayTable
+from boardmood.sources.day_table import DayTable, TimedDayTable
 from boardmood.sources.snapshot_csv import publish_snapshot
 from boardmood.sources.store import ArticleStore
 from boardmood.sources.tables import spread
 
 PREVIEW_ROWS = 5
-PREVIEW_COLUMNS = ["title", "sentiment_label", "sentiment_score"]
+SENTIMENT = ["sentiment_label", "sentiment_score"]
+PREVIEW_COLUMNS = ["title", *SENTIMENT]
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Analyzer:
-    """A dictionary, a sentiment model and a way of segmenting from :mod:`boardmood.operators.segmentation`."""
+    """A dictionary, a sentiment model, a way of segmenting and the cleaning rules."""
 
     dictionary: Dictionary
     model: SentimentModel
-    segment: Callable[[DataFrame, Dictionary], DataFrame] = with_tokens
+    segment: Segmenter = with_tokens
+    cleaning: Cleaning = Cleaning()
 
     def __call__(self, articles: DataFrame) -> DataFrame:
         """Add ``clean_content``, ``tokens``, ``sentiment_label`` and ``sentiment_score``."""
-        return with_sentiment(self.segment(with_clean_content(articles), self.dictionary), self.model)
+        return with_sentiment(self.segment(with_clean_content(articles, self.cleaning), self.dictionary), self.model)
 
 
 @dataclass(frozen=True)
@@ -76,9 +78,9 @@ def analyze_window(
     return report
 
 
-def analyzed_table(spark: SparkSession, name: str) -> DayTable:
+def analyzed_table(spark: SparkSession, name: str) -> TimedDayTable:
     """The catalog table of analysed articles with that name."""
-    return DayTable(spark, name, ANALYZED_ARTICLES)
+    return TimedDayTable(spark, name, ANALYZED_TABLE)
 
 
 def update_window(
@@ -86,19 +88,54 @@ def update_window(
 ) -> DataFrame:
     """The incremental analysis job: bring the table up to date for the window, and return the keys it analysed.
 
-    A stored body never changes, so only articles that the table lacks reach the model, and the others just
-    pass on their new title and badge. Finding out which is which reads no bodies.
+    Only articles that the table lacks reach the model, and those whose body a late item has replaced. The others
+    just pass on their new title and badge. Finding out which is which reads no bodies.
     """
     window = recent_days(run_day, days)
-    articles, is_new = store.read(window), F.col("outcome") == "inserted"
-    outcomes = with_outcome(articles, table.read(window)).where(F.col("outcome") != "unchanged")
-    changes = materialize(outcomes.select(*ARTICLE_KEY, *REFRESHED_COLUMNS, is_new.alias("is_new")), "changes")
-    new_keys = changes.where("is_new").select(*ARTICLE_KEY)
+    articles, is_new = store.read_versions(window), F.col("old").isNull()
+    marks = {"is_new": is_new, "is_due": is_new | ~F.col("first_seq").eqNullSafe(F.col("old.first_seq"))}
+    compared = with_stored(articles, table.read(window), [*REFRESHED_COLUMNS, "first_seq"]).withColumns(marks)
+    differing = compared.where(F.col("is_due") | differs_from_stored())
+    changes = materialize(differing.select(*ARTICLE_KEY, *REFRESHED_COLUMNS, *marks), "changes")
+    due_keys = changes.where("is_due").select(*ARTICLE_KEY)
 
     def combine(analyzed: DataFrame, changes: DataFrame) -> DataFrame:
-        updates = changes.withColumn("is_update", ~F.col("is_new")).where("is_update")
-        refreshed = patch_rows(analyzed, updates, {"is_update": REFRESHED_COLUMNS})
-        return refreshed.unionByName(analyzer(articles.join(new_keys, ARTICLE_KEY, "left_semi")))
+        updates = changes.withColumn("is_update", ~F.col("is_due")).where("is_update")
+        standing = analyzed.join(due_keys, ARTICLE_KEY, "left_anti")
+        refreshed = patch_rows(standing, updates, {"is_update": REFRESHED_COLUMNS})
+        return refreshed.unionByName(analyzer(articles.join(due_keys, ARTICLE_KEY, "left_semi")))
 
     table.merge(changes, combine)
-    return new_keys
+    return due_keys
+
+
+def _text_digests() -> dict[str, Column]:
+    return {"text_digest": F.sha2("clean_content", 256), "input_digest": F.sha2(model_text(), 256)}
+
+
+def apply_cleaning_rules(store: ArticleStore, analyzer: Analyzer, table: DayTable) -> DataFrame:
+    """Bring the analysed table in line with the analyzer's cleaning rules, and return what that changed.
+
+    Only changed texts are segmented again, and only those whose start has changed reach the model. Days without a
+    change are not rewritten, so a second run does nothing. The result has the key, ``previous_label`` and
+    ``model_input_changed`` of every article whose text changed. Texts are compared by digest, which keeps the old
+    ones out of the join; an article that has left the store, or has another body there, is left as it is.
+    """
+    days = table.days()
+    before = table.read(days).withColumns(_text_digests())
+    cleaned = with_clean_content(store.read_versions(days), analyzer.cleaning).withColumns(_text_digests())
+    compared = with_stored(cleaned, before, [*_text_digests(), "first_seq", "sentiment_label"])
+    same_body = F.col("first_seq").eqNullSafe(F.col("old.first_seq"))
+    changed = compared.where(same_body & (F.col("text_digest") != F.col("old.text_digest"))).select(
+        *ARTICLE_KEY,
+        "clean_content",
+        F.col("old.sentiment_label").alias("previous_label"),
+        (~F.col("input_digest").eqNullSafe(F.col("old.input_digest"))).alias("model_input_changed"),
+    )
+    segmented = materialize(analyzer.segment(changed, analyzer.dictionary), "changed_texts")
+    rescored = with_sentiment(segmented.where("model_input_changed"), analyzer.model)
+    both = rescored.unionByName(segmented.where("NOT model_input_changed"), allowMissingColumns=True)
+    changes = materialize(both.withColumns({"is_new": F.lit(False), "text_changed": F.lit(True)}), "changes")
+    columns_by_mark = {"text_changed": ["clean_content", "tokens"], "model_input_changed": SENTIMENT}
+    table.merge(changes, lambda analyzed, patches: patch_rows(analyzed, patches, columns_by_mark))
+    return changes.select(*ARTICLE_KEY, "previous_label", *columns_by_mark)

@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardmood.concurrency import side_by_side
+from boardmood.functions.filters import keyword_fault, range_start
 from boardmood.functions.tokens import parse_tokens
-from boardmood.operators.reports import DETAIL_COLUMNS, Request, daily_trend, detail_rows, kpis, label_shares
+from boardmood.operators.reports import (
+    DETAIL_COLUMNS,
+    Request,
+    daily_trend,
+    detail_rows,
+    kpis,
+    label_shares,
+    newest_rows,
+)
 from boardmood.operators.word_cloud import word_cloud
 from boardmood.plans.analysis import analyzed_table
 from boardmood.schemas import ARTICLE_KEY, REPORT_SNAPSHOT
@@ -17,21 +26,25 @@ from boardmood.sources.snapshot_csv import read_csv
 from boardmood.sources.tables import read_if_present, spread
 from boardmood.sources.word_files import load_stop_words
 
+TABLE_ADDRESS = "table:"
+
 
 def with_token_lists(snapshot: DataFrame) -> DataFrame:
     """Turn the printed ``tokens`` of a snapshot back into lists."""
     return snapshot.withColumn("tokens", parse_tokens(F.col("tokens")))
 
 
-def load_report_input(spark: SparkSession, snapshot: str) -> DataFrame:
+def load_report_input(spark: SparkSession, snapshot: str, request: Request) -> DataFrame:
     """The analysed articles in CSV, in a ``.parquet`` snapshot, or in the analysed table given as ``table:NAME``.
 
-    A missing snapshot has no rows. CSV rows without a ``row_id`` are numbered as they are read. The table has
-    no order, so its rows get a hash of their key, which lets a request's filters reach the scan.
+    A missing snapshot has no rows. CSV rows without a ``row_id`` are numbered as they are read. Of the table, only
+    the days that may hold an article in the request's range are read.
     """
-    if snapshot.startswith("table:"):
-        articles = analyzed_table(spark, snapshot.removeprefix("table:")).read()
-        return articles.withColumn("row_id", F.xxhash64(*ARTICLE_KEY)).select(*REPORT_SNAPSHOT.names)
+    if snapshot.startswith(TABLE_ADDRESS):
+        table = analyzed_table(spark, snapshot.removeprefix(TABLE_ADDRESS))
+        if request.range_days is None:
+            return table.read()
+        return table.read(table.days_since(range_start(request.report_time, request.range_days)))
     if snapshot.rstrip("/").endswith(".parquet"):
         return with_token_lists(read_if_present(spark, snapshot, REPORT_SNAPSHOT))
     rows = with_token_lists(read_csv(spark, snapshot, REPORT_SNAPSHOT))
@@ -43,16 +56,21 @@ def build_dashboard(
 ) -> dict[str, DataFrame]:
     """Publish the panels 'kpi', 'trend', 'share', 'term' and 'detail' together, and return them as written.
 
-    The snapshot is read and filtered once. The panels are small jobs, so they run side by side.
+    The snapshot is read and filtered once. The panels are small jobs, so they run side by side. A malformed
+    keyword is refused before anything is read.
     """
-    selected = load_report_input(spark, snapshot).where(request.keeps())
-    kept = materialize(selected.select("row_id", "tokens", *DETAIL_COLUMNS), "kept")
+    if fault := keyword_fault(spark, request.keyword):
+        raise ValueError(f"The keyword {request.keyword!r} is malformed: {fault}.")
+    selected = load_report_input(spark, snapshot, request).where(request.keeps())
+    # A table has no order of its own, so its spot check starts from the newest articles.
+    key, first_rows = (ARTICLE_KEY, newest_rows) if snapshot.startswith(TABLE_ADDRESS) else (["row_id"], detail_rows)
+    kept = materialize(selected.select(*key, "tokens", *DETAIL_COLUMNS), "kept")
     panels = {
         "kpi": lambda: kpis(kept),
         "trend": lambda: daily_trend(kept),
         "share": lambda: label_shares(kept),
         "term": lambda: word_cloud(spread(kept), load_stop_words(spark, stop_words)),
-        "detail": lambda: detail_rows(kept),
+        "detail": lambda: first_rows(kept),
     }
 
     def write(name: str, edition: str) -> DataFrame:
@@ -60,7 +78,7 @@ def build_dashboard(
         panel.write.parquet(f"{edition}/{name}")
         return spark.read.schema(panel.schema).parquet(f"{edition}/{name}")
 
-    with Publication(spark, output).new_edition() as edition:
+    with Publication.at(spark, output).new_edition() as edition:
         return dict(zip(panels, side_by_side(spark, [partial(write, name, edition) for name in panels])))
 
 

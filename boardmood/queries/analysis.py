@@ -1,18 +1,28 @@
 """Queries that score the stored articles, and dry runs of the analysis, training and daily jobs."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardmood.functions.dates import days_before, recent_days
+from boardmood.functions.text import SYSTEM_MARKERS, WORD_CHARACTERS, Cleaning
 from boardmood.operators.cleaning import with_clean_content
 from boardmood.operators.estimates import sampled_shares
 from boardmood.operators.learning import confusion_table, latest_hand_labels
 from boardmood.operators.reports import daily_trend
 from boardmood.operators.sentiment import SentimentModel, with_sentiment
 from boardmood.plans import daily
-from boardmood.plans.analysis import PREVIEW_COLUMNS, analyze_window, analyzed_table, preview_articles, update_window
+from boardmood.plans.analysis import (
+    PREVIEW_COLUMNS,
+    SENTIMENT,
+    analyze_window,
+    analyzed_table,
+    apply_cleaning_rules,
+    preview_articles,
+    update_window,
+)
 from boardmood.plans.dashboard import read_panel
 from boardmood.plans.ingest import load_items
 from boardmood.plans.training import imitate_past_labels, train_on_hand_labels
@@ -25,7 +35,11 @@ from boardmood.sources.models import onnx_model
 from boardmood.sources.snapshot_csv import publish_snapshot, read_snapshot
 from boardmood.sources.tables import read_table, spread, table_path
 
-SENTIMENT = ["sentiment_label", "sentiment_score"]
+# Two more spellings of the edit note go, while decimals, percentages and the rarer Chinese characters stay.
+REVISED_CLEANING = Cleaning(
+    markers=(*SYSTEM_MARKERS, "※編輯:", "※ 編輯："),
+    kept=WORD_CHARACTERS + r".%\x{9FA6}-\x{9FFF}\x{20000}-\x{2A6DF}",
+)
 HAND_LABELS_HELD_OUT_FROM = days_before(RUN_DAY, 1)
 SNAPSHOT_HELD_OUT_FROM = REPORT_TIME - timedelta(days=2)
 
@@ -103,13 +117,21 @@ def analyze_new_articles_only(spark: SparkSession, data_dir: str, run_day: date
     """Analyse the window, load the feed, and catch up. ``newly_analyzed`` marks the rows that catching up scored."""
     store, analyzer = inputs.store_copy(spark, data_dir), inputs.analyzer(spark, data_dir)
     table = analyzed_table(spark, scratch_table(spark, "analyzed"))
-    table.write(analyzer(store.read(recent_days(run_day))))
+    table.write(analyzer(store.read_versions(recent_days(run_day))))
     load_items(read_table(spark, data_dir, "scraped_items"), store, scratch_folder(spark, "quarantine"))
     new_keys = update_window(store, run_day, analyzer, table).withColumn("newly_analyzed", F.lit(True))
     rows = table.read().join(new_keys, ARTICLE_KEY, "left").fillna({"newly_analyzed": False})
     return rows.select(*ARTICLE_KEY, "title", "push_count", "tokens", *SENTIMENT, "newly_analyzed")
 
 
+def reanalyze_after_rule_change(spark: SparkSession, data_dir: str, cleaning: Cleaning = REVISED_CLEANING) -> DataFrame:
+    """Analyse all articles, change the cleaning rules, and return the updated table with what moved in it."""
+    store, table = inputs.store_copy(spark, data_dir), inputs.analyzed_copy(spark, data_dir)
+    changes = apply_cleaning_rules(store, replace(inputs.analyzer(spark, data_dir), cleaning=cleaning), table)
+    rows = table.read().select(*ARTICLE_KEY, "clean_content", "tokens", *SENTIMENT).join(changes, ARTICLE_KEY, "left")
+    return rows.withColumn("previous_label", F.coalesce("previous_label", "sentiment_label")).fillna(False)
+
+
 def daily_run(
     spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, domains: tuple[str, ...] = DOMAINS
 ) -> DataFrame:

@@ -1,11 +1,11 @@
 """The results of :mod:`boardmood.queries.analysis` in DuckDB's SQL."""
 
-from boardmood.queries.common_sql import ARTICLE_COLUMNS, IN_WINDOW, trend_of
+from boardmood.queries.common_sql import ARTICLE_COLUMNS, IN_WINDOW, filtered, trend_of
 from boardmood.queries.store_sql import STORE_AFTER_LOAD
-from boardmood.queries.text_sql import cleaning_stages_of, tokens_of
+from boardmood.queries.text_sql import USUAL_RULES, cleaning_stages_of, tokens_of
 
 
-def _scored(articles: str) -> str:
+def _scored(articles: str, rules: tuple[str, str] = USUAL_RULES) -> str:
     def cues(effect: str) -> str:
         present = "cue <> '' AND contains(substr(clean_content, 1, 300), cue)"
         return f"(SELECT count(*) FROM sentiment_cues WHERE effect = '{effect}' AND {present})"
@@ -17,14 +17,14 @@ SELECT {ARTICLE_COLUMNS}, clean_content,
        CASE WHEN clean_content = '' THEN 0.5 WHEN fails > 0 THEN 0.0
             ELSE (greatest(p, n) + 1) / (p + n + 2) END AS sentiment_score
 FROM (SELECT *, {cues("positive")} AS p, {cues("negative")} AS n, {cues("fail")} AS fails
-      FROM ({cleaning_stages_of(articles)}))
+      FROM ({cleaning_stages_of(articles, rules)}))
 """
 
 
-def _analyzed(articles: str) -> str:
+def _analyzed(articles: str, rules: tuple[str, str] = USUAL_RULES) -> str:
     return f"""
 SELECT {ARTICLE_COLUMNS}, clean_content, tokens, sentiment_label, sentiment_score
-FROM ({_scored(articles)}) JOIN ({tokens_of(articles)}) USING (table_day, article_id)
+FROM ({_scored(articles, rules)}) JOIN ({tokens_of(articles, rules)}) USING (table_day, article_id)
 """
 
 
@@ -55,6 +55,19 @@ SELECT table_day, article_id, now.title, now.push_count, tokens, sentiment_label
 FROM ({_analyzed("loaded")}) now LEFT JOIN daily_articles earlier USING (table_day, article_id)
 """
 
+_REVISED_RULES = f"{USUAL_RULES[0]}|※編輯:|※ 編輯：", r"\x{4E00}-\x{9FFF}\x{20000}-\x{2A6DF}a-zA-Z0-9.%"
+ANALYZED_UNDER_REVISED_RULES = f"""
+SELECT table_day, article_id, now.clean_content, tokens, now.sentiment_label, now.sentiment_score,
+       earlier.sentiment_label AS previous_label, now.clean_content <> earlier.clean_content AS text_changed,
+       left(now.clean_content, 300) <> left(earlier.clean_content, 300) AS model_input_changed
+FROM ({_analyzed("daily_articles", _REVISED_RULES)}) now JOIN ({_SCORED}) earlier USING (table_day, article_id)
+"""
+
+TREND_PER_FILTER_AFTER_LOAD = f"""
+WITH loaded AS MATERIALIZED ({STORE_AFTER_LOAD}), labelled AS MATERIALIZED ({_scored("loaded")})
+{trend_of(filtered("labelled"), by="filter_id,")}
+"""
+
 CONFUSION_TABLE = f"""
 WITH latest AS (
     SELECT * FROM article_labels QUALIFY label_id = max(label_id) OVER (PARTITION BY table_day, article_id)

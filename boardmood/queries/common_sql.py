@@ -17,14 +17,19 @@ SELECT DISTINCT regexp_replace(line_text, '{OUTER_SPACE}', '', 'g') AS word FROM
 """
 IS_TERM = f"NOT regexp_full_match(term, '[0-9]+') AND lower(term) NOT IN (SELECT lower(word) FROM ({STOP_WORDS}))"
 
-# Each saved filter with the snapshot rows that it keeps.
-FILTERED_ROWS = f"""(
-    SELECT filter_id, report_snapshot.* FROM report_filters JOIN report_snapshot
+
+def filtered(rows: str) -> str:
+    """Each saved filter with the rows that it keeps."""
+    return f"""(
+    SELECT filter_id, kept.* FROM report_filters JOIN {rows} kept
     ON (range_days IS NULL OR created_at >= {REPORT_TIME} - to_days(range_days))
     AND (coalesce(keyword, '') = '' OR try(regexp_matches(title, keyword, 'i')))
 )"""
 
 
+FILTERED_ROWS = filtered("report_snapshot")
+
+
 def trend_of(rows: str, by: str = "") -> str:
     """Articles per day and label; ``by`` is a leading grouping column with its comma."""
     return f"""

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from boardmood.operators.cleaning import with_clean_content
 from boardmood.operators.segmentation import Dictionary
 from boardmood.operators.sentiment import SentimentModel, cue_model
-from boardmood.plans.analysis import Analyzer
+from boardmood.operators.upserts import with_sequence_columns
+from boardmood.plans.analysis import Analyzer, analyzed_table
 from boardmood.plans.dashboard import with_token_lists
 from boardmood.plans.ingest import crawl_of_run
 from boardmood.scratch import scratch_table
+from boardmood.sources.day_table import DayTable
 from boardmood.sources.store import ArticleTable
 from boardmood.sources.tables import read_table, spread, table_path
 from boardmood.sources.word_files import load_dictionary, load_stop_words
@@ -61,3 +63,10 @@ def store_copy(spark: SparkSession, data_dir: str) -> ArticleTable:
     store = empty_store(spark)
     store.upsert(read_table(spark, data_dir, "daily_articles"))
     return store
+
+
+def analyzed_copy(spark: SparkSession, data_dir: str) -> DayTable:
+    """A working table of all stored articles, analysed and written out day by day."""
+    table = analyzed_table(spark, scratch_table(spark, "analyzed"))
+    table.write(analyzer(spark, data_dir)(with_sequence_columns(spread(read_table(spark, data_dir, "daily_articles")))))
+    return table

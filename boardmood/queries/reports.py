@@ -10,12 +10,13 @@ from boardmood.functions.measures import fraction
 from boardmood.operators import reports, saved_filters
 from boardmood.operators.estimates import confidence_quantiles
 from boardmood.operators.reports import Request
-from boardmood.plans.dashboard import build_dashboard
-from boardmood.queries.inputs import REPORT_TIME
+from boardmood.plans.dashboard import TABLE_ADDRESS, build_dashboard
+from boardmood.queries.inputs import REPORT_TIME, analyzed_copy
 from boardmood.scratch import scratch_folder
 from boardmood.sources.tables import read_table, table_path
 
 BUSIEST_STOCK_THIS_WEEK = Request(REPORT_TIME, range_days=7, keyword="zelvo")
+LAST_DAY = Request(REPORT_TIME, range_days=1)
 TWO_STOCKS_THIS_MONTH = Request(REPORT_TIME, range_days=30, keyword="zelvo|évorq")
 
 
@@ -94,8 +95,18 @@ def filter_detail_rows(spark: SparkSession, data_dir: str, report_time: datetime
 
 def dashboard_report(spark: SparkSession, data_dir: str, request: Request = BUSIEST_STOCK_THIS_WEEK) -> DataFrame:
     """Run the report job, and return its five panels as one table of ``(panel, item, n, figure)``."""
-    snapshot, stop_words = table_path(data_dir, "report_snapshot"), table_path(data_dir, "stopword_lines")
+    return _panels_as_rows(spark, data_dir, table_path(data_dir, "report_snapshot"), request)
+
+
+def analyzed_table_report(spark: SparkSession, data_dir: str, request: Request = LAST_DAY) -> DataFrame:
+    """:func:`dashboard_report` from the table of all analysed articles, reading only the days that the range needs."""
+    return _panels_as_rows(spark, data_dir, TABLE_ADDRESS + analyzed_copy(spark, data_dir).name, request)
+
+
+def _panels_as_rows(spark: SparkSession, data_dir: str, snapshot: str, request: Request) -> DataFrame:
+    stop_words = table_path(data_dir, "stopword_lines")
     panels = build_dashboard(spark, snapshot, request, stop_words, scratch_folder(spark, "panels"))
+    detail_key = panels["detail"].drop(*reports.DETAIL_COLUMNS).columns
     cards = [F.col(f"n_{card}").alias(card) for card in ("total", "positive", "negative")]
     panels["kpi"] = panels["kpi"].unpivot("n_total", cards, "card", "n")
 
@@ -110,6 +121,6 @@ def dashboard_report(spark: SparkSession, data_dir: str, request: Request = BUSI
             rows("trend", F.concat_ws("|", *reports.TREND_KEY), F.col("n_articles"), None),
             rows("share", F.col("sentiment_label"), F.col("n_articles"), F.col("share")),
             rows("term", F.col("term"), F.col("n"), F.col("weight")),
-            rows("detail", F.col("row_id"), None, F.col("sentiment_score")),
+            rows("detail", F.concat_ws("|", *detail_key), None, F.col("sentiment_score")),
         ],
     )

@@ -1,5 +1,6 @@
 """The results of :mod:`boardmood.queries.reports` in DuckDB's SQL."""
 
+from boardmood.queries.analysis_sql import ANALYZED_STORE
 from boardmood.queries.common_sql import FILTERED_ROWS, POLAR_COUNTS, REPORT_TIME, trend_of
 from boardmood.queries.terms_sql import word_cloud_of
 
@@ -89,9 +90,11 @@ SELECT filter_id, row_id, (row_number() OVER (PARTITION BY filter_id ORDER BY ro
 FROM {FILTERED_ROWS} QUALIFY row_rank <= 20
 """
 
-DASHBOARD_PANELS = f"""
+
+def _panels_of(kept: str, detail_item: str) -> str:
+    return f"""
 WITH kept AS MATERIALIZED (
-    SELECT * FROM report_snapshot WHERE created_at >= {REPORT_TIME} - INTERVAL 7 DAY AND title ILIKE '%zelvo%'
+    {kept}
 ), cards AS (
     SELECT unnest(['total', 'positive', 'negative']) AS item, unnest([n_total, n_positive, n_negative]) AS n, n_total
     FROM (SELECT count(*) AS n_total, {POLAR_COUNTS} FROM kept)
@@ -100,5 +103,18 @@ SELECT 'kpi' AS panel, item, n, 100 * n / greatest(1, n_total) AS figure FROM ca
 UNION ALL SELECT 'trend', report_day || '|' || sentiment_label, n_articles, NULL FROM ({trend_of("kept")})
 UNION ALL SELECT 'share', sentiment_label, n_articles, share FROM ({_shares_of("kept")})
 UNION ALL SELECT 'term', term, n, weight FROM ({word_cloud_of("kept")})
-UNION ALL SELECT 'detail', row_id::VARCHAR, NULL, sentiment_score FROM (SELECT * FROM kept ORDER BY row_id LIMIT 20)
+UNION ALL SELECT 'detail', {detail_item}, NULL, sentiment_score FROM (SELECT * FROM kept ORDER BY row_id LIMIT 20)
 """
+
+
+DASHBOARD_PANELS = _panels_of(
+    f"SELECT * FROM report_snapshot WHERE created_at >= {REPORT_TIME} - INTERVAL 7 DAY AND title ILIKE '%zelvo%'",
+    "row_id::VARCHAR",
+)
+
+ANALYZED_TABLE_PANELS = _panels_of(
+    f"""SELECT * REPLACE (array_to_string(tokens, ' ') AS tokens),
+           row_number() OVER (ORDER BY table_day DESC, created_at DESC, article_id) AS row_id
+    FROM ({ANALYZED_STORE}) WHERE created_at >= {REPORT_TIME} - INTERVAL 1 DAY""",
+    "table_day || '|' || article_id",
+)

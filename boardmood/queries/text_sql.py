@@ -8,9 +8,13 @@ FROM (SELECT line_no, regexp_extract_all(line_text, '[^{SPACE}]+') AS fields FRO
 WHERE len(fields) > 0 QUALIFY line_no = max(line_no) OVER (PARTITION BY fields[1])
 """
 
+# The system markers as a pattern, and the kept characters as the inside of a class.
+USUAL_RULES = "※ (?:發信站|文章網址|編輯):", r"\x{4E00}-\x{9FA5}a-zA-Z0-9"
 
-def cleaning_stages_of(articles: str) -> str:
+
+def cleaning_stages_of(articles: str, rules: tuple[str, str] = USUAL_RULES) -> str:
     """The articles with their text after each cleaning rule, ending in ``clean_content``."""
+    markers, kept = rules
     return rf"""
 WITH lined AS (SELECT *, string_split(coalesce(content, ''), chr(10)) AS lines FROM {articles}),
 trimmed AS (SELECT *, [regexp_replace(line, '{OUTER_SPACE}', '', 'g') FOR line IN lines] AS bare FROM lined),
@@ -25,22 +29,23 @@ separated AS (
            array_to_string(lines[separator:], chr(10)) AS signature
     FROM separated
 )
-SELECT *, regexp_replace(body, '※ (發信站|文章網址|編輯):[^\n]*', '', 'g') AS no_notes,
+SELECT *, regexp_replace(body, '(?:{markers})[^\n]*', '', 'g') AS no_notes,
        regexp_replace(no_notes, '(\A|\n)>[^\n]*', '', 'g') AS no_quotes,
        regexp_replace(no_quotes, '(https?://|www\.)[^{SPACE}]+', '', 'g') AS no_links,
-       regexp_replace(no_links, '[^\x{{4E00}}-\x{{9FA5}}a-zA-Z0-9{SPACE}]', '', 'g') AS no_symbols,
+       regexp_replace(no_links, '[^{kept}{SPACE}]', '', 'g') AS no_symbols,
        regexp_replace(no_symbols, '{OUTER_SPACE}', '', 'g') AS clean_content
 FROM signed
 """
 
 
-def _scan_of(articles: str) -> str:
+def _scan_of(articles: str, rules: tuple[str, str] = USUAL_RULES) -> str:
     """Every piece that the longest-match scan takes or skips, by stretch between white space and by position."""
     return f"""
 WITH RECURSIVE words AS ({DICTIONARY}),
 stretches AS (
     SELECT table_day, article_id, unnest(parts) AS stretch, generate_subscripts(parts, 1) AS stretch_no
-    FROM (SELECT *, regexp_extract_all(clean_content, '[^{SPACE}]+') AS parts FROM ({cleaning_stages_of(articles)}))
+    FROM (SELECT *, regexp_extract_all(clean_content, '[^{SPACE}]+') AS parts
+          FROM ({cleaning_stages_of(articles, rules)}))
 ), places AS (
     SELECT stretch, unnest(range(1, length(stretch) + 1)) AS place FROM (SELECT DISTINCT stretch FROM stretches)
 ), longest AS (
@@ -60,13 +65,13 @@ SELECT * FROM stretches JOIN scan USING (stretch)
 """
 
 
-def tokens_of(articles: str) -> str:
+def tokens_of(articles: str, rules: tuple[str, str] = USUAL_RULES) -> str:
     """The longest-match tokens of each article."""
     return f"""
 SELECT table_day, article_id, coalesce(tokens, []) AS tokens
 FROM {articles} LEFT JOIN (
     SELECT table_day, article_id, list(taken ORDER BY stretch_no, place) AS tokens
-    FROM ({_scan_of(articles)}) WHERE length(taken) >= 2 GROUP BY ALL
+    FROM ({_scan_of(articles, rules)}) WHERE length(taken) >= 2 GROUP BY ALL
 ) USING (table_day, article_id)
 """
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from boardmood.operators.inventory import distinct_days
+from boardmood.operators.upserts import with_sequence_columns
 from boardmood.plans.analysis import Analyzer
 from boardmood.plans.ingest import load_items
 from boardmood.schemas import ARTICLE_KEY
@@ -26,6 +27,7 @@ def analyze_arrivals(articles: DataFrame, analyzer: Analyzer, table: DayTable, r
 
     def append_unseen(batch: DataFrame, _: int) -> None:
         seen = table.read(distinct_days(batch)).select(*ARTICLE_KEY)
-        table.write(analyzer(batch.dropDuplicates(ARTICLE_KEY).join(seen, ARTICLE_KEY, "left_anti")))
+        unseen = batch.dropDuplicates(ARTICLE_KEY).join(seen, ARTICLE_KEY, "left_anti")
+        table.append(analyzer(with_sequence_columns(unseen)))
 
     return run.start(articles, append_unseen)

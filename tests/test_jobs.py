@@ -4,11 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
+from boardmood.functions.text import WORD_CHARACTERS, Cleaning
 from boardmood.operators.reports import DETAIL_COLUMNS, Request
 from boardmood.operators.sentiment import PythonModel
 from boardmood.plans import daily
-from boardmood.plans.analysis import Analyzer, analyze_window, analyzed_table, update_window
-from boardmood.plans.dashboard import build_dashboard, read_panel
+from boardmood.plans.analysis import Analyzer, analyze_window, analyzed_table, apply_cleaning_rules, update_window
+from boardmood.plans.dashboard import build_dashboard, load_report_input, read_panel
 from boardmood.plans.ingest import load_items
 from boardmood.queries import analysis_sql, inputs
 from boardmood.queries.inputs import DOMAINS, REPORT_TIME, RUN_DAY
@@ -18,8 +19,8 @@ from boardmood.sources.day_table import DayTable
 from boardmood.sources.snapshot_csv import read_snapshot, write_csv
 from boardmood.sources.store import open_store
 from boardmood.sources.tables import read_table, table_path
-from tests.odd_tables import item
-from tests.support import assert_same_rows, counting_model, rows_of, sql_rows, stop_at
+from tests.odd_tables import item, stored, write_tables
+from tests.support import assert_same_rows, counting_model, data_files, rows_of, sql_rows, stop_at
 
 
 def test_analysis_replaces_the_snapshot_only_when_it_has_something_to_publish(spark, odd_dir, tmp_path):
@@ -57,6 +58,41 @@ def test_incremental_analysis_scores_each_article_once(spark, odd_dir, tmp_path)
     assert table.read().where("article_id = 'stored'").select("title", "tokens").collect() == [(None, ["多頭"])]
 
 
+def test_incremental_analysis_follows_a_body_that_a_late_item_replaced(spark, odd_dir, tmp_path):
+    store, analyzer = inputs.empty_store(spark), inputs.analyzer(spark, odd_dir)
+    table = analyzed_table(spark, scratch_table(spark, "analyzed"))
+    for items in [item(5, "a", content="later body"), item(6, "b")], [item(1, "a", content="first text")]:
+        load_items(spark.createDataFrame(items, ITEM_FEED), store, str(tmp_path))
+        assert update_window(store, RUN_DAY, analyzer, table).count() == len(items)
+    assert table.read().where("article_id = 'a'").first().tokens == ["first", "text"]
+    assert_same_rows(table.read().drop("first_seq"), analyzer(store.read()))
+
+
+def test_changed_rules_score_only_changed_inputs_and_can_be_applied_again(spark, tmp_path):
+    # Made-up bodies, which the new rules change at the start, beyond what a model reads, to nothing and not at all.
+    bodies = ["3.5%", "x" * 300 + " 3.5%", "a.(note) gone", "(note) all of it", "same"]
+    data_dir = write_tables(tmp_path, daily_articles=[stored(str(n), content=body) for n, body in enumerate(bodies)])
+    (model, scored), words = counting_model(spark), inputs.dictionary(spark, data_dir)
+    store, table = inputs.store_copy(spark, data_dir), analyzed_table(spark, scratch_table(spark, "analyzed"))
+    update_window(store, RUN_DAY, Analyzer(words, model), table)
+    scored.value, revised = 0, Analyzer(words, model, cleaning=Cleaning(("(note)",), WORD_CHARACTERS + ".%"))
+    with stop_at(DayTable, "_drop"):
+        apply_cleaning_rules(store, revised, table)
+    assert apply_cleaning_rules(store, revised, table).isEmpty() and scored.value == 2
+    assert_same_rows(table.read().drop("first_seq"), revised(store.read()))
+
+
+def test_a_report_reads_only_the_days_that_hold_an_article_in_its_range(spark, tmp_path):
+    times = {20: datetime(2026, 6, 2), 21: datetime(2026, 6, 1, 23, 59, 59), 22: None, 30: datetime(2027, 1, 1)}
+    articles = [stored(str(day), date(2026, 5, day), created_at=time) for day, time in times.items()]
+    table = inputs.analyzed_copy(spark, write_tables(tmp_path, daily_articles=articles))
+    for file in data_files(table):
+        if {"table_day=2026-05-21", "table_day=2026-05-22"} & set(file.parts):
+            file.write_bytes(b"deliberately corrupted for the test, so that reading it would fail")
+    rows = load_report_input(spark, f"table:{table.name}", Request(REPORT_TIME, range_days=1)).collect()
+    assert sorted(row.article_id for row in rows) == ["20", "30"]
+
+
 def test_dashboard_is_the_same_from_csv_as_from_the_table(spark, odd_dir, tmp_path):
     rows = read_table(spark, odd_dir, "report_snapshot")
     write_csv(rows, str(tmp_path / "csv"))
