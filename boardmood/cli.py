@@ -11,28 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from boardmood import schemas
-from boardmood.operators import new_words, segmentation
+from boardmood.functions.text import SYSTEM_MARKERS, WORD_CHARACTERS, Cleaning
 from boardmood.operators.crawl import Crawl
 from boardmood.operators.reports import Request
+from boardmood.operators.segmentation import Dictionary
 from boardmood.plans import analysis, daily, dashboard, ingest, retention, training
 from boardmood.plans.analysis import Analyzer
 from boardmood.session import build_session
 from boardmood.sources.editions import Publication
-from boardmood.sources.models import jieba_segmenter, open_model
+from boardmood.sources.models import open_model, open_segmenter
 from boardmood.sources.store import ArticleTable, open_store
 from boardmood.sources.tables import read_table, table_path
 from boardmood.sources.word_files import load_dictionary, load_stop_words
 from boardmood.streaming import articles as article_streams
 from boardmood.streaming import dashboard as live
 from boardmood.streaming.feeds import StreamRun, await_all, read_feed
+from boardmood.streaming.monitor import Monitor
 from boardmood.streaming.pages import PageItems, form_items
 
-SEGMENTERS = {
-    "longest": segmentation.with_tokens,
-    "probable": lambda articles, words: segmentation.with_most_probable_tokens(articles, words).drop("log_prob"),
-    "learning": new_words.with_tokens_beyond_dictionary,
-    "jieba": lambda articles, words: segmentation.with_supplied_tokens(articles, words, jieba_segmenter()),
-}
+CLEANING_SETTINGS = "spark.boardmood.cleaning."
 
 DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 TIME = {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DD[THH:MM:SS]"}
@@ -54,7 +51,7 @@ OPTIONS = {
     "store": {"help": "the article store: a catalog table's name, or a JDBC address"},
     "source": {"help": "the store to copy from"},
     "table": {"help": "name of the catalog table of analysed articles"},
-    "quarantine": {"help": "folder for rejected items; one for each source of items"},
+    "quarantine": {"help": "folder for rejected items"},
     "snapshot": {"help": "location of the CSV snapshot; a report also reads FILE.parquet or table:NAME"},
     "output": {"help": "where to publish the result"},
     "progress": {"help": "folder in which progress is saved, so that a stopped run can resume"},
@@ -63,7 +60,8 @@ OPTIONS = {
     "dictionary": {"help": "file of 'word frequency' lines"},
     "stop_words": {"help": "file of one stop word per line"},
     "model": {"help": "cues:PARQUET, learned:FOLDER, onnx:FOLDER or transformers:NAME"},
-    "segmenter": {"choices": SEGMENTERS},
+    "segmenter": {"help": "longest, probable, jieba or learned:FOLDER"},
+    "state_partitions": {"type": int, "help": "partitions of the term counts, fixed at the first start"},
     "byte_order_mark": FLAG | {"help": "mark the files as UTF-8, which spreadsheets need"},
     "sweep": FLAG | {"help": "also remove the older days that missed runs left behind"},
     "continuous": FLAG | {"help": "keep running; otherwise stop on catching up"},
@@ -82,9 +80,14 @@ def command(job: Callable) -> Callable:
     return job
 
 
+def _cleaning(spark: SparkSession) -> Cleaning:
+    markers = spark.conf.get(CLEANING_SETTINGS + "markers", "|".join(SYSTEM_MARKERS))
+    return Cleaning(tuple(markers.split("|")), spark.conf.get(CLEANING_SETTINGS + "kept", WORD_CHARACTERS))
+
+
 def _analyzer(spark: SparkSession, dictionary: str, model: str, segmenter: str) -> Analyzer:
-    words = segmentation.Dictionary(load_dictionary(spark, dictionary))
-    return Analyzer(words, open_model(spark, model, words), SEGMENTERS[segmenter])
+    words = Dictionary(load_dictionary(spark, dictionary))
+    return Analyzer(words, open_model(spark, model, words), open_segmenter(spark, segmenter), _cleaning(spark))
 
 
 def _stream(spark: SparkSession, feed: str, schema: StructType) -> DataFrame:
@@ -144,6 +147,13 @@ def analyze_new(spark, run_day, store, dictionary, model, table, segmenter="long
     return analysis.update_window(open_store(spark, store), run_day, analyzer, analyzed).count()
 
 
+@command
+def reanalyze(spark, store, dictionary, model, table, segmenter="longest"):
+    """Bring the analysed table in line with changed cleaning rules, scoring only where the model's input changed."""
+    analyzer, analyzed = _analyzer(spark, dictionary, model, segmenter), analysis.analyzed_table(spark, table)
+    return analysis.apply_cleaning_rules(open_store(spark, store), analyzer, analyzed).count()
+
+
 @command
 def report(spark, snapshot, report_time, stop_words, output, range_days=None, keyword=None):
     """Publish the dashboard's five panels."""
@@ -157,6 +167,21 @@ def expire(spark, run_day, store, sweep=False):
     return (retention.sweep_days if sweep else retention.expire_day)(open_store(spark, store), run_day)
 
 
+@command
+def compact(spark, store):
+    """Fold a catalog table's pending changes into its days, which makes reading them cheaper."""
+    return ArticleTable(spark, store).compact()
+
+
+@command
+def leftovers(spark, output=None, table=None):
+    """Print the folders that can be deleted: an output's superseded editions, and a table's unlisted files."""
+    editions = Publication(spark, output).superseded() if output else []
+    unlisted = ArticleTable(spark, table).table.unlisted_folders() if table else []
+    print(*editions, *unlisted, sep="\n")
+    return len(editions) + len(unlisted)
+
+
 @command
 def daily_run(spark, run_day, archive, domains, store, dictionary, stop_words, model, output, segmenter="longest"):
     """Ingest, analyse, report and expire. Quarantine, snapshot, panels and progress go under the output folder."""
@@ -169,10 +194,16 @@ def daily_run(spark, run_day, archive, domains, store, dictionary, stop_words, m
 def train(spark, store, labels, dictionary, held_out_from, output):
     """Learn a sentiment model from hand labels, for use as learned:OUTPUT."""
     articles, hand_labels = open_store(spark, store).read(), spark.read.schema(schemas.ARTICLE_LABELS).parquet(labels)
-    words = segmentation.Dictionary(load_dictionary(spark, dictionary))
+    words = Dictionary(load_dictionary(spark, dictionary))
     return training.train_on_hand_labels(articles, hand_labels, words, held_out_from, output).recall
 
 
+@command
+def learn_words(spark, store, dictionary, output):
+    """Learn the words that the stored articles use and the dictionary lacks, for use as learned:OUTPUT."""
+    training.learn_words(open_store(spark, store).read(), Dictionary(load_dictionary(spark, dictionary)), output)
+
+
 @command
 def stream_items(spark, feed, store, quarantine, progress, continuous=False):
     """Load feed items into a catalog table as they arrive."""
@@ -197,21 +228,35 @@ def stream_analysis(spark, feed, dictionary, model, table, progress, segmenter="
 
 
 @command
-def stream_dashboard(spark, feed, filters, stop_words, report_time, output, progress, continuous=False):
+def stream_dashboard(
+    spark, feed, filters, stop_words, report_time, output, progress, continuous=False, state_partitions=None
+):
     """Keep the trend, the saved requests' figures and the top terms current under the output folder."""
 
-    def places(name: str) -> tuple[Publication, StreamRun]:
-        return Publication(spark, f"{output}/{name}"), StreamRun(f"{progress}/{name}", continuous)
+    def places(name: str, partitions: int | None = None) -> tuple[Publication, StreamRun]:
+        return Publication(spark, f"{output}/{name}"), StreamRun(f"{progress}/{name}", continuous, partitions)
 
     articles = dashboard.with_token_lists(_stream(spark, feed, schemas.REPORT_SNAPSHOT))
     requests = spark.read.schema(schemas.REPORT_FILTERS).parquet(filters)
     await_all(
         live.live_trend(articles, *places("trend")),
         live.live_filter_kpis(articles, requests, report_time, *places("kpis")),
-        live.live_top_terms(articles, load_stop_words(spark, stop_words), *places("terms")),
+        live.live_top_terms(articles, load_stop_words(spark, stop_words), *places("terms", state_partitions)),
     )
 
 
+@command
+def stream_monitor(
+    spark, feed, store, quarantine, dictionary, model, filters, report_time, output, progress, continuous=False
+):
+    """Store and score feed items as they arrive, and keep every saved request's trend current."""
+    scorer = open_model(spark, model, Dictionary(load_dictionary(spark, dictionary)))
+    requests = spark.read.schema(schemas.REPORT_FILTERS).parquet(filters)
+    monitor = Monitor(ArticleTable(spark, store), scorer, requests, report_time, output, _cleaning(spark))
+    items, run = _stream(spark, feed, schemas.ITEM_FEED), StreamRun(progress, continuous)
+    monitor.start(items, quarantine, run).awaitTermination()
+
+
 @command
 def query(spark, name, data_dir, output):
     """Publish the result of a ready-made query as Parquet."""

@@ -16,6 +16,7 @@ from boardmood.sources.tables import read_table
 from boardmood.streaming.articles import analyze_arrivals, upsert_items
 from boardmood.streaming.dashboard import live_filter_kpis, live_top_terms, live_trend
 from boardmood.streaming.feeds import StreamRun, replay
+from boardmood.streaming.monitor import Monitor
 from boardmood.streaming.pages import PageItems, form_items
 
 
@@ -75,3 +76,12 @@ def stream_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     articles, output = with_token_lists(_replayed(spark, data_dir, "report_snapshot", "tokens")), _new_output(spark)
     live_top_terms(articles, inputs.stop_words(spark, data_dir), output, _new_run(spark)).awaitTermination()
     return spark.read.parquet(output.current())
+
+
+def stream_live_monitor(spark: SparkSession, data_dir: str, report_time: datetime = REPORT_TIME) -> DataFrame:
+    """Every saved request's trend as last published while the item feed was stored and scored."""
+    store, filters = inputs.store_copy(spark, data_dir), read_table(spark, data_dir, "report_filters")
+    items, output = _replayed(spark, data_dir, "scraped_items"), _new_output(spark)
+    monitor = Monitor(store, inputs.model(spark, data_dir), filters, report_time, output.location)
+    monitor.start(items, scratch_folder(spark, "quarantine"), _new_run(spark)).awaitTermination()
+    return spark.read.parquet(output.current())

@@ -46,4 +46,4 @@ def live_top_terms(
         contenders = risen.union(output.read(risen.schema)).groupBy("term").agg(F.max("n").alias("n"))
         output.publish(top_terms(contenders, k))
 
-    return run.start_counting(term_counts(articles, stop_words), publish, "update")
+    return run.start_counting(term_counts(articles, stop_words), publish, "update", grows=True)

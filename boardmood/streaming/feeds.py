@@ -11,6 +11,14 @@ from boardmood.scratch import scratch_folder
 
 REFRESH_INTERVAL = "60 seconds"
 REPLAY_BATCHES = 3
+PARTITIONS = "spark.sql.shuffle.partitions"
+# State on the executors' disks, of which a batch saves only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -37,8 +45,9 @@ class StreamRun:
     Starting again with the same ``checkpoint`` resumes. A batch that was cut short is then delivered again,
     so every batch handler here gives the same result when it is repeated.
 
-    Each partition of a stream's state writes a file in every batch, and Spark cannot merge small ones as it does
-    in batch jobs. So there is one per core, unless ``state_partitions`` says otherwise at the first start.
+    The first start fixes the number of partitions of a stream's state, and each writes a file in every batch. Unless
+    ``state_partitions`` says otherwise, a small state has one per core and a growing one the session's number of
+    shuffle partitions.
     """
 
     checkpoint: str
@@ -51,15 +60,23 @@ class StreamRun:
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).foreachBatch(handle).start()
 
-    def start_counting(self, counts: DataFrame, handle: BatchHandler, mode: str) -> StreamingQuery:
-        """:meth:`start` for a streaming aggregation, which keeps the settings that the session has at this moment."""
-        spark, setting = counts.sparkSession, "spark.sql.shuffle.partitions"
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, self.state_partitions or spark.sparkContext.defaultParallelism)
+    def start_counting(self, counts: DataFrame, handle: BatchHandler, mode: str, grows: bool = False) -> StreamingQuery:
+        """:meth:`start` for a streaming aggregation. A state that ``grows`` with the data is kept off the heap."""
+        spark = counts.sparkSession
+        usual_partitions = spark.conf.get(PARTITIONS) if grows else spark.sparkContext.defaultParallelism
+        settings = {PARTITIONS: self.state_partitions or usual_partitions} | (STATE_ON_DISK if grows else {})
+        before = {name: spark.conf.get(name, None) for name in settings}
+        # A stream keeps the settings that the session has when it starts.
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         try:
             return self.start(counts, handle, mode)
         finally:
-            spark.conf.set(setting, usual)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -2,7 +2,8 @@
 
 A stream-stream join cannot do this. The lowest ``fetch_id`` of a URL counts, not the first to arrive, so a
 late listing can change items that were already formed or withdraw them. Instead every page is parsed once
-into tables that hold the unmatched ones too, and each batch forms just the items it concerns.
+into tables that hold the unmatched ones too, and each batch forms just the items it concerns. It finds
+their fetches from ids and URLs alone, and reads bodies only from the batches that brought those fetches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from boardmood.concurrency import side_by_side
 from boardmood.operators import crawl as crawling
 from boardmood.operators.crawl import ITEM_COLUMNS, REQUEST_FIELDS, Crawl
+from boardmood.operators.hot_keys import lookup
 from boardmood.operators.pages import first_fetches, parse_articles, parse_listings, successful
 from boardmood.schemas import BIGINT, LOCAL_TIME, STRING, record
 from boardmood.scratch import materialized
@@ -50,8 +52,11 @@ class PageItems:
         bodies = parse_articles(first_fetches(articles), self.crawl.layout)
         appends = lambda: self._append("entries", entries, batch), lambda: self._append("articles", bodies, batch)
         side_by_side(self.spark, appends)
-        with materialized(self._urls_concerned(batch), "concerned_urls") as urls:
-            self._append("items", urls.join(self._items_at(urls), "url", "left"), batch)
+        with (
+            materialized(self._urls_concerned(batch), "concerned_urls") as urls,
+            materialized(self._winning_fetches(urls), "winning_fetches") as winners,
+        ):
+            self._append("items", urls.join(self._items_of(winners), "url", "left"), batch)
 
     def _urls_concerned(self, batch: int) -> DataFrame:
         """The URLs of the batch's articles, and those on any fetch of the batch's listings."""
@@ -59,20 +64,27 @@ class PageItems:
         listed = entries.join(entries.where(in_batch).select("page_url").distinct(), "page_url", "left_semi")
         return listed.select("url").dropna().union(self._read("articles").where(in_batch).select("url")).distinct()
 
-    def _items_at(self, urls: DataFrame) -> DataFrame:
+    def _winning_fetches(self, urls: DataFrame) -> DataFrame:
+        """The request for each of the URLs that has an item, with the ``fetch_id`` and ``batch`` of its body."""
         entries = self._read("entries")
-        saved = entries.groupBy("page_url").agg(F.min("fetch_id").alias("fetch_id"))
-        standing = entries.join(saved, "fetch_id", "left_semi")
-        requests = crawling.article_requests(standing.join(urls, "url", "left_semi"))
-        pages = first_fetches(self._read("articles").join(urls, "url", "left_semi"))
-        return crawling.with_date_text(requests.join(pages, "url"))
+        listed = lookup(entries, urls, "url", "fetch_id", "left_semi")
+        on_their_pages = entries.where(F.col("url").isNull()).join(listed.select("page_url").distinct(), "page_url")
+        saved = on_their_pages.groupBy("page_url").agg(F.min("fetch_id").alias("fetch_id"))
+        requests = crawling.article_requests(listed.join(saved, "fetch_id", "left_semi"))
+        fetches = lookup(self._read("articles").select("url", "fetch_id", "batch"), urls, "url", "fetch_id", "left_semi")
+        return requests.join(first_fetches(fetches), "url")
+
+    def _items_of(self, winners: DataFrame) -> DataFrame:
+        batches = [batch for (batch,) in winners.select("batch").distinct().collect()]
+        bodies = self._read("articles").where(F.col("batch").isin(batches)).drop("url")
+        return crawling.with_date_text(winners.join(bodies, ["batch", "fetch_id"]))
 
     def _read(self, table: str) -> DataFrame:
         return read_if_present(self.spark, f"{self.folder}/{table}", record(TABLES[table], batch=BIGINT))
 
     def _append(self, table: str, rows: DataFrame, batch: int) -> None:
         numbered = rows.to(TABLES[table]).withColumn("batch", F.lit(batch).cast("long"))
-        numbered.write.parquet(f"{self.folder}/{table}", mode="append")
+        numbered.write.parquet(f"{self.folder}/{table}", mode="append", partitionBy="batch")
 
 
 def form_items(listing_pages: DataFrame, article_pages: DataFrame, items: PageItems, run: StreamRun) -> StreamingQuery:

@@ -54,6 +54,7 @@ SQL_OF = {
     analysis.analyze_recent_articles: analysis_sql.ANALYZED_WINDOW,
     analysis.snapshot_csv_round_trip: analysis_sql.RELOADED_SNAPSHOT,
     analysis.analyze_new_articles_only: analysis_sql.ANALYZED_WINDOW_AFTER_LOAD,
+    analysis.reanalyze_after_rule_change: analysis_sql.ANALYZED_UNDER_REVISED_RULES,
     reports.search_titles: reports_sql.TITLE_MATCHES,
     reports.sentiment_kpis: reports_sql.KPIS_BY_RANGE,
     reports.daily_sentiment_trend: reports_sql.DAILY_TREND,
@@ -67,6 +68,7 @@ SQL_OF = {
     reports.filter_trends: reports_sql.TREND_PER_FILTER,
     reports.filter_detail_rows: reports_sql.DETAIL_ROWS_PER_FILTER,
     reports.dashboard_report: reports_sql.DASHBOARD_PANELS,
+    reports.analyzed_table_report: reports_sql.ANALYZED_TABLE_PANELS,
     terms.term_frequencies: terms_sql.TERM_FREQUENCIES,
     terms.top_terms: terms_sql.TOP_TERMS,
     terms.fold_term_variants: terms_sql.FOLDED_TERMS,
@@ -81,6 +83,7 @@ SQL_OF = {
     streams.stream_live_trend: reports_sql.DAILY_TREND,
     streams.stream_filter_kpis: reports_sql.KPIS_PER_FILTER,
     streams.stream_top_terms: terms_sql.TOP_TERMS,
+    streams.stream_live_monitor: analysis_sql.TREND_PER_FILTER_AFTER_LOAD,
 }
 
 

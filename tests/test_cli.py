@@ -20,7 +20,7 @@ from boardmood.sources.tables import table_path
 from boardmood.streaming.pages import PageItems
 from tests import brute_force as plain
 from tests.odd_tables import STORED
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, session_settings, sql_rows
 
 
 @pytest.fixture
@@ -63,7 +63,14 @@ def test_the_stages_one_by_one(spark, run, places, tmp_path):
     snapshot = "--snapshot {out}/snapshot --byte-order-mark "
     run("analyze --run-day 2026-06-03 --store {store} --segmenter probable " + snapshot + MODEL_OPTIONS)
     assert next((tmp_path / "snapshot").rglob("*.csv")).read_bytes().startswith(codecs.BOM_UTF8)
-    run("analyze-new --run-day 2026-06-03 --store {store} --table {table} --segmenter learning " + MODEL_OPTIONS)
+    run("compact --store {store}")
+    run("learn-words --store {store} --dictionary {dictionary_lines} --output {out}/words")
+    tables = "--store {store} --table {table} --segmenter learned:{out}/words " + MODEL_OPTIONS
+    run("analyze-new --run-day 2026-06-03 " + tables)
+    with session_settings(spark, {cli.CLEANING_SETTINGS + "kept": "0-9"}):
+        run("reanalyze " + tables)
+    assert spark.table(places["table"]).where("clean_content RLIKE '[a-z]'").isEmpty()
+    run("leftovers --output {out}/snapshot --table {store}")
     run("report --snapshot {out}/snapshot --report-time 2026-06-03 --stop-words {stopword_lines} --output {out}/panels")
     in_window = store.read().where("table_day <= '2026-06-03'").count()
     assert published(spark, tmp_path / "panels", "kpi").first().n_total == in_window
@@ -97,6 +104,11 @@ def test_the_streams(spark, run, places, odd_dir, tmp_path):
         "stream-dashboard --feed {report_snapshot} --filters {report_filters} --stop-words {stopword_lines} "
         "--report-time 2026-06-03 --output {out} --progress {out}/4"
     )
+    run(
+        "stream-monitor --feed {scraped_items} --store {store} --quarantine {out}/bad --filters {report_filters} "
+        "--report-time 2026-06-03 --output {out}/monitor --progress {out}/5 " + MODEL_OPTIONS
+    )
+    assert not published(spark, tmp_path / "monitor").isEmpty()
     archive = plain.Archive(odd_dir)
     assert open_store(spark, places["store"]).days()
     assert_same_rows(PageItems(spark, str(tmp_path / "items"), CRAWL).read(), archive.items(archive.saved["listing"]))
