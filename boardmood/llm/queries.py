@@ -13,7 +13,7 @@ from boardmood.llm.quality_classifier import fit_quality_model, with_quality_sco
 from boardmood.llm.quality_rules import fit_vote_model, with_quality_verdict, with_statistics
 from boardmood.llm.sharding import text_bytes, write_shards
 from boardmood.llm.token_files import read_token_files, write_token_files
-from boardmood.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, labelled_by_rules, with_url_verdict
+from boardmood.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, labelled_by_lists, with_url_verdict
 from boardmood.scratch import materialize, scratch_folder
 
 END_ID = 2
@@ -54,9 +54,9 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by the rules, and elsewhere by trees trained on the URLs that the rules decide."""
+    """Allow or block every page: by the rules, and elsewhere by trees trained on the rules and a list of words."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    judged = with_url_verdict(pages, URL_RULES, fit_url_model(labelled_by_rules(pages, URL_RULES)))
+    judged = with_url_verdict(pages, URL_RULES, fit_url_model(labelled_by_lists(pages, URL_RULES)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 

@@ -19,6 +19,8 @@ ALLOW, BLOCK = "allow", "block"
 FOLDS = 5
 # The suffixes of a host for which statistics are kept, by their number of labels.
 SUFFIXES = {"top_level": 1, "domain": 2}
+# Words that mark a host as one of the kinds of site that blocklists usually name.
+UNWANTED_WORDS = ("ads", "adult", "bet", "bets", "casino", "gambling", "pills", "poker", "porn", "spam", "xxx")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -144,10 +146,15 @@ def fit_url_model(labelled: DataFrame, n_trees: int = 12, depth: int = 3, learni
     return UrlModel(fit_boosted_trees(examples, features, "blocked", n_trees, depth, learning_rate), statistics)
 
 
-def labelled_by_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """The URLs that a rule decides, as labelled rows from which the trees learn to extend the rules."""
-    ruled = with_rules(pages.select("url"), rules).where(F.col("rule").isNotNull())
-    return ruled.select("url", (F.col("verdict") == BLOCK).alias("blocked"))
+def labelled_by_lists(pages: DataFrame, rules: Sequence[UrlRule], words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """Rough labels to learn from where there are no hand labels.
+
+    A URL has its rule's verdict. Without a rule it is blocked if a run of letters in its host is one of the words, and
+    otherwise taken for harmless; without a host it has no label.
+    """
+    listed = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)).cast("array<string>"))
+    blocked = F.coalesce(F.col("verdict") == BLOCK, F.when(F.col("host") != "", listed))
+    return with_rules(pages.select("url"), rules).select("url", blocked.alias("blocked"))
 
 
 def with_url_verdict(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, threshold: float = 0.5) -> DataFrame:

@@ -4,19 +4,21 @@ import math
 import random
 import re
 from collections import Counter
+from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
 
 from boardmood.llm import queries
 from boardmood.llm.queries import URL_RULES
-from boardmood.llm.url_filter import UrlRule, entropy, fit_url_model, labelled_by_rules, with_rules, with_url_verdict
+from boardmood.llm.url_filter import UrlRule, entropy, fit_url_model, labelled_by_lists, with_rules, with_url_verdict
 from tests.llm.corpora import assert_clashing_columns_survive, invented_words, plan_of, with_clashing_columns
 from tests.support import evaluate
 
 ODD_URLS = [
-    *[None, "", "example.net/en/", "://", "x://net", "x://net/", "HTTP://WWW.Example.NET/en/a", "http://example.net/EN/"],
-    *["http://badexample.net/en/", "http://a.org?x=/fr/", "http://a.org/fr/#x?y", "http://É.ORG/fr/", "http://a.net:80/"],
+    *[None, "", "example.net/en/", "://", "x://net", "x://net/", "HTTP://WWW.Example.NET/en/a"],
+    *["http://example.net/EN/", "http://badexample.net/en/", "http://a.net:80/"],
+    *["http://a.org?x=/fr/", "http://a.org/fr/#x?y", "http://É.ORG/fr/"],
     *["a?b=http://example.com/de/\n1", "http://" + "a." * 20_000 + "net/" + "b/." * 20_000],
 ]
 
@@ -44,6 +46,14 @@ def test_sample_pages_are_judged_without_python(spark, sample_dir):
     assert not re.search("Python|Pandas|Arrow|RDD", plan_of(judged))
     for row in rows:
         assert_judged_by_the_rules_first(row, urls[row.page_id])
+    by_trees = [(row.verdict == "block") == ("-" in row.host) for row in rows if row.rule is None]
+    assert {row.verdict for row in rows if row.rule is None} == {"allow", "block"} and mean(by_trees) >= 0.95
+
+
+def test_labels_come_from_the_rules_and_then_from_whole_words_of_the_host(spark):
+    labels = {"x://casino.org/fr/": False, "x://a.net/": True, "x://My-Casino7.org/": True, "x://roads.org/ads": False}
+    pages = spark.createDataFrame([(url,) for url in [*labels, None]], "url string")
+    assert dict(labelled_by_lists(pages, URL_RULES).collect()) == labels | {None: None}
 
 
 def test_the_trees_learn_lexical_signs_and_suffixes_and_take_odd_rows(spark, as_if_large):
@@ -54,7 +64,8 @@ def test_the_trees_learn_lexical_signs_and_suffixes_and_take_odd_rows(spark, as_
         domain = draw.choice(names[:5] if kind == "domain" else names[5:] + names[5:6] * 30)
         path = "/".join(draw.choices(names, k=draw.randint(7, 9) if kind == "deep" else draw.randint(1, 4)))
         query = "&".join(f"{name[0]}=a" for name in draw.choices(names, k=6 if kind == "parameters" else 1))
-        return f"http://www.{domain}.example/{draw.getrandbits(80) if kind == 'digits' else path}?{query}", kind != "plain"
+        path = draw.getrandbits(80) if kind == "digits" else path
+        return f"http://www.{domain}.example/{path}?{query}", kind != "plain"
 
     examples = [labelled() for _ in range(1500)] + [(url, None) for url in ODD_URLS] + [(None, True)]
     unseen = [labelled() for _ in range(400)] + [(url, None) for url in ODD_URLS * 2]
@@ -69,7 +80,8 @@ def test_the_trees_learn_lexical_signs_and_suffixes_and_take_odd_rows(spark, as_
 
 
 def test_equally_long_rules_go_by_host_and_then_block(spark):
-    rules = [UrlRule("block", "b", "/aa"), UrlRule("allow", "a.b", "/"), UrlRule("allow", "c", "/"), UrlRule("block", "c", "/")]
+    rules = [UrlRule("block", "b", "/aa"), UrlRule("allow", "a.b", "/")]
+    rules += [UrlRule("allow", "c", "/"), UrlRule("block", "c", "/")]
     ruled = with_rules(spark.createDataFrame([("x://a.b/aa",), ("x://c/",)], "url string"), rules)
     assert ruled.select("rule", "verdict").collect() == [("a.b/", "allow"), ("c/", "block")]
 
@@ -81,6 +93,6 @@ def test_entropy_counts_characters(spark):
 
 def test_without_labelled_urls_only_the_rules_block(spark):
     none, some = (spark.createDataFrame(rows, "url string") for rows in ([], [("x://a.net/",), ("x://a.com/",)]))
-    model = fit_url_model(labelled_by_rules(none, URL_RULES))
+    model = fit_url_model(labelled_by_lists(none, URL_RULES))
     assert [row.verdict for row in with_url_verdict(some, URL_RULES, model).collect()] == ["block", "allow"]
     assert with_url_verdict(none, [], model).collect() == []
