@@ -35,7 +35,7 @@ def compact_windows(values: np.ndarray, offsets: np.ndarray, width: int) -> tupl
 
 
 def stretches(group: np.ndarray, first: np.ndarray, end: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-    """``group``, ``first`` and ``end`` of the maximal stretches that lie in at least ``depth`` of a group's intervals."""
+    """``group``, ``first`` and ``end`` of the maximal stretches in at least ``depth`` of a group's intervals."""
     points, place = np.unique(np.append((group << 32) + first, (group << 32) + end), return_inverse=True)
     deep = cover_counts(place[: len(first)], place[len(first) :], len(points)) >= depth
     edges = points[np.flatnonzero(np.diff(deep, prepend=False))]

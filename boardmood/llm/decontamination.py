@@ -71,7 +71,7 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
 
 
 def _stretches(docs: DataFrame, item_seeds: DataFrame, min_match: int) -> DataFrame:
-    """For each document with any, the ``seeds`` that pass the filter, and the ``words`` in them with their ``places``."""
+    """Each document's ``seeds`` that pass the filter, if any, and the ``words`` in them with their ``places``."""
     mask = (1 << FILTER_BITS) - 1
     probes = F.array(*(F.shiftrightunsigned("seed", shift).bitwiseAND(mask) for shift in (0, FILTER_BITS)))
     bits = collect_bits(item_seeds, F.explode(probes), 1 << FILTER_BITS - 3)

@@ -14,12 +14,21 @@ RATE = 20
 TOP = np.iinfo(np.uint16).max
 MAX_MISS_RATE = 1e-5
 POINTS_PER_STEP = 1 << 15
+ELEMENTS_PER_PART = 1 << 19
 
 
 def sketch_sets(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One row of registers for each set of 64-bit hashes; zeros for an empty set.
+    """One row of registers for each set of 64-bit hashes; zeros for an empty set. A huge set is merged from parts."""
+    sketches = np.zeros((len(offsets) - 1, REGISTERS), np.uint16)
+    for start in range(0, len(elements), ELEMENTS_PER_PART):
+        part = elements[start : start + ELEMENTS_PER_PART]
+        sketches = merge(sketches, _sketch_part(part, (offsets - start).clip(0, len(part))))
+    return sketches
+
+
+def _sketch_part(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """An element makes its values in ascending order, from exponential spacings, and gives each to a random register.
 
-    An element makes its values in ascending order, from exponential spacings, and gives each to a random register.
     It stops once no register of its set can improve, which for a large set is after a value or two.
     """
     least = np.full((len(offsets) - 1, REGISTERS), np.inf)

@@ -20,6 +20,7 @@ from tests.llm.corpora import (
 )
 
 ITEM, OTHER_ITEM = invented_words(1, 40), invented_words(2, 40)
+TOKENS, TOKENS_AND_GAPS = st.integers(-1, 1), st.sampled_from([-1, 0, 1, 1, None])
 
 
 def tiles_by_definition(pattern, text, min_match):
@@ -47,7 +48,7 @@ def benchmark(spark):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.integers(-1, 1), max_size=25), st.lists(st.sampled_from([-1, 0, 1, 1, None]), max_size=35), st.integers(1, 4))
+@given(st.lists(TOKENS, max_size=25), st.lists(TOKENS_AND_GAPS, max_size=35), st.integers(1, 4))
 def test_tiles_are_those_of_the_plain_greedy_search(pattern, text, min_match):
     assert greedy_tiles(pattern, text, min_match) == tiles_by_definition(pattern, text, min_match)
 

@@ -56,7 +56,7 @@ def sketches(*sets):
 
 
 def test_sketches_merge_into_that_of_the_union_whatever_shares_their_batch():
-    one, other, union, empty = sketches(np.arange(3), np.arange(2, 9000), np.arange(9000), np.arange(0))
+    one, other, union, empty = sketches(np.arange(3), np.arange(2, 600_000), np.arange(600_000), np.arange(0))
     assert (merge(one, other) == union).all() and not empty.any()
     assert (sketches(np.arange(3))[0] == one).all()
 
@@ -96,7 +96,8 @@ def test_large_families_chains_and_odd_texts_are_grouped_as_by_all_pairs(spark,
     texts += [long, edited(long, 50, 7), long[:100_000]]
     texts = [" ".join(words) for words in texts] + 2 * ODD_TEXTS + ["One two", "one\nTWO ", "one two three", "two one"]
     random.Random(0).shuffle(texts)
-    assert sorted(find_near_duplicates(documents(spark, texts)).collect()) == groups_by_all_pairs(dict(enumerate(texts)), 5)
+    groups = find_near_duplicates(documents(spark, texts)).collect()
+    assert sorted(groups) == groups_by_all_pairs(dict(enumerate(texts)), 5)
 
 
 def test_dropping_handles_null_and_shared_ids_and_keeps_other_columns(spark):

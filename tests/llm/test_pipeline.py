@@ -19,7 +19,8 @@ ITEM = prose(1000, 30, LETTERS)
 
 
 def as_corpus(docs):
-    return docs.withColumns({"lang": F.lit("aa"), "source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("bigint")})
+    n_chars = F.length("text").cast("bigint")
+    return docs.withColumns({"lang": F.lit("aa"), "source": F.lit(None).cast("string"), "n_chars": n_chars})
 
 
 @pytest.fixture
@@ -41,15 +42,18 @@ def test_every_stage_takes_effect(spark, folder):
         25: f"{prose(51, 100, LETTERS)} {ITEM}",
     }
     unlabelled = as_corpus(documents(spark, [(26, foreign)])).withColumn("lang", F.lit(None))
-    as_corpus(documents(spark, list((clean | planted).items()))).union(unlabelled).write.parquet(f"{folder}/documents.parquet")
-    rows = corpus_pipeline.run(spark, folder).collect()
+    labelled = as_corpus(documents(spark, list((clean | planted).items())))
+    labelled.union(unlabelled).write.parquet(f"{folder}/documents.parquet")
+    corpus_pipeline.main([folder, f"{folder}/result"])
+    rows = spark.read.parquet(f"{folder}/result").collect()
     assert {row.doc_id: row.text for row in rows} == clean | {23: own}
     assert all(row.round_trip and row.n_pieces > 0 and row.n_chars == len(row.text) for row in rows)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stage):
-    rows = [*enumerate(ODD_TEXTS), *[(None, "no id")] * 2, *[(50, "the same row")] * 2, (52, prose(0, 300_000, LETTERS))]
+    rows = [*enumerate(ODD_TEXTS), *[(None, "no id")] * 2, *[(50, "the same row")] * 2]
+    rows.append((52, prose(0, 300_000, LETTERS)))
     docs = with_clashing_columns(as_corpus(documents(spark, rows)))
     result = stage(spark, docs, folder)
     found = result.collect()

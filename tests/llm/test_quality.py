@@ -56,7 +56,7 @@ def test_words_with_the_same_neighbours_get_like_vectors(spark):
     assert cat @ dog == pytest.approx(1) and cat @ rain < 0.5
 
 
-def test_held_out_documents_are_scored_well_and_their_labels_are_never_read(spark, sample_dir, sample_quality, tmp_path):
+def test_held_out_documents_are_scored_well_without_their_labels(spark, sample_dir, sample_quality, tmp_path):
     rows = sorted(queries.quality_scores(spark, sample_dir).collect())
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)

@@ -65,7 +65,8 @@ def test_odd_rows_make_one_ordered_stream_that_numpy_can_map(spark, tmp_path, en
     expected = [(doc_id, [*encode(text), 9]) for doc_id, text in rows]
     parts, mapped = pq.read_table(folder / "manifest").to_pylist(), []
     for part in parts:
-        tokens, offsets = (np.memmap(folder / f"{part['name']}.{k}", t, "r") for k, t in [("bin", "<u2"), ("idx", "<u8")])
+        tokens = np.memmap(folder / f"{part['name']}.bin", "<u2", "r")
+        offsets = np.memmap(folder / f"{part['name']}.idx", "<u8", "r")
         assert part["base"] == sum(map(len, mapped)) and offsets[-1] == len(tokens)
         mapped += [tokens[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
     assert len(parts) > 1 and mapped == [ids for _, ids in expected]
