@@ -5,6 +5,8 @@ A stage's result is written as Parquet to the shared working space and read back
 an earlier stage. No stage fails on nulls, repeated rows or an empty table; each says what it does with them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from boardmood.llm.near_duplicates import drop_near_duplicates
 from boardmood.llm.passages import remove_passages
 from boardmood.llm.pieces import PieceModel, encode_pieces
 from boardmood.llm.steps import settle
+from boardmood.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``piece_ids``, ``n_pieces`` and ``round_trip`` in every row. A null or empty text has no pieces."""
+    """Set every row's ``piece_ids``, ``n_pieces`` and ``round_trip``. A null or empty text has no pieces."""
     return encode_pieces(docs, PieceModel.load(tokenizer_file(PIECE_MODEL)), verify=True)
 
 
@@ -74,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline as a job."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into piece ids for training.")
+    parser.add_argument("data_dir", help="folder with the Parquet tables documents and benchmark")
+    parser.add_argument("output", help="a new folder for the result")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("boardmood corpus pipeline")
+    run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
