@@ -3,9 +3,8 @@
 import re
 
 # The POSIX character classes, as Java names them.
-POSIX_CLASSES = {
-    name.lower(): name for name in "Alnum Alpha ASCII Blank Cntrl Digit Graph Lower Print Punct Space Upper XDigit".split()
-} | {"word": "IsWord"}
+_JAVA_NAMES = "Alnum Alpha ASCII Blank Cntrl Digit Graph Lower Print Punct Space Upper XDigit".split()
+POSIX_CLASSES = {name.lower(): name for name in _JAVA_NAMES} | {"word": "IsWord"}
 
 _ESCAPE = r"\\Q.*?(?:\\E|\Z)|\\[pPxN]\{[^}]*\}|\\."
 _IN_CLASS = re.compile(rf"{_ESCAPE}|\[:(?P<negated>\^?)(?P<posix>\w+):\]|(?P<literal>[\[\]&])", re.DOTALL)

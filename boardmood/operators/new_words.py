@@ -27,7 +27,7 @@ def dictionary_candidates(articles: DataFrame, dictionary: Dictionary, min_artic
 
 
 def learn_unlisted_words(articles: DataFrame, dictionary: Dictionary, min_articles: int = 2) -> DataFrame:
-    """``(word, freq)`` entries for the recurring unlisted words of any length, with frequencies on the dictionary's scale.
+    """``(word, freq)`` for the recurring unlisted words of any length, with frequencies on the dictionary's scale.
 
     A new word may contain a character that is a word by itself, so only longer words are taken to end one. A run
     that is no commoner than what remains without its first or last character is that word with a stray neighbour.

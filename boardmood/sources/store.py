@@ -107,7 +107,8 @@ class ArticleTable:
         unchanged = self.table.read(sorted(wanted.difference(changed)))
         if not changed:
             return unchanged
-        return unchanged.unionByName(apply_changes(self.table.read(changed), net_changes(self.changes.read_writes(changed))))
+        changes = net_changes(self.changes.read_writes(changed))
+        return unchanged.unionByName(apply_changes(self.table.read(changed), changes))
 
 
 def open_store(spark: SparkSession, location: str) -> ArticleStore:

@@ -71,8 +71,8 @@ class PageItems:
         on_their_pages = entries.where(F.col("url").isNull()).join(listed.select("page_url").distinct(), "page_url")
         saved = on_their_pages.groupBy("page_url").agg(F.min("fetch_id").alias("fetch_id"))
         requests = crawling.article_requests(listed.join(saved, "fetch_id", "left_semi"))
-        fetches = lookup(self._read("articles").select("url", "fetch_id", "batch"), urls, "url", "fetch_id", "left_semi")
-        return requests.join(first_fetches(fetches), "url")
+        fetches = self._read("articles").select("url", "fetch_id", "batch")
+        return requests.join(first_fetches(lookup(fetches, urls, "url", "fetch_id", "left_semi")), "url")
 
     def _items_of(self, winners: DataFrame) -> DataFrame:
         batches = [batch for (batch,) in winners.select("batch").distinct().collect()]
