@@ -11,7 +11,15 @@ import pytest
 
 from boardmood.llm import queries
 from boardmood.llm.queries import URL_RULES
-from boardmood.llm.url_filter import UrlRule, entropy, fit_url_model, labelled_by_lists, with_rules, with_url_verdict
+from boardmood.llm.url_filter import (
+    UNWANTED_WORDS,
+    UrlRule,
+    entropy,
+    fit_url_model,
+    labelled_by_lists,
+    with_rules,
+    with_url_verdict,
+)
 from tests.llm.corpora import assert_clashing_columns_survive, invented_words, plan_of, with_clashing_columns
 from tests.support import evaluate
 
@@ -46,8 +54,9 @@ def test_sample_pages_are_judged_without_python(spark, sample_dir):
     assert not re.search("Python|Pandas|Arrow|RDD", plan_of(judged))
     for row in rows:
         assert_judged_by_the_rules_first(row, urls[row.page_id])
-    by_trees = [(row.verdict == "block") == ("-" in row.host) for row in rows if row.rule is None]
-    assert {row.verdict for row in rows if row.rule is None} == {"allow", "block"} and mean(by_trees) >= 0.95
+    unruled = [(row.verdict, set(re.split("[.-]", row.host)) & set(UNWANTED_WORDS)) for row in rows if row.rule is None]
+    assert {verdict for verdict, _ in unruled} == {"allow", "block"}
+    assert mean((verdict == "block") == bool(listed) for verdict, listed in unruled) >= 0.95
 
 
 def test_labels_come_from_the_rules_and_then_from_whole_words_of_the_host(spark):
