@@ -16,6 +16,7 @@ from boardmood.kernels.links import resolve_link
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 OPAQUE_TAGS = ("script", "style", "title", "textarea")
 IMPLIED_ENDS = {"a": "a", "div": "p", "li": "li", "p": "p"}
+LONGEST_KNOWN_TAG = 200
 
 # Where some versions of the parser differ from a browser.
 _COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
@@ -48,6 +49,15 @@ class _Attributes(HTMLParser):
         self.values = dict(reversed(attrs))
 
 
+def _href(markup: str, attributes: dict[str, str | None]) -> str | None:
+    """In an attribute an entity needs its semicolon, so that ``?a=1&copy=2`` stays a query string."""
+    if "&" in markup:
+        again = _Attributes()
+        again.feed(_QUERY_AMPERSAND.sub("&amp;", markup))
+        attributes = again.values
+    return attributes["href"] or "" if "href" in attributes else None
+
+
 class _OpenElement:
     """``fields`` are those that the element holds and ``scope`` those that it or an ancestor encloses.
 
@@ -70,6 +80,7 @@ class FieldPicker(HTMLParser):
         places = layout._asdict()
         self._older_link_place = places.pop("older_link_place")
         self._encloses, self._holds = defaultdict(list), defaultdict(list)
+        self._known_tags = {}
         for field, place in places.items():
             outer, _, inner = place.rpartition(" ")
             if " " in outer:
@@ -101,30 +112,27 @@ class FieldPicker(HTMLParser):
         """Line numbers are not needed, and counting them is a tenth of the work."""
         return j
 
+    def parse_starttag(self, i):
+        """Pages repeat their tags, so the parser is asked about each only once."""
+        markup = self.rawdata[i : self.rawdata.find(">", i, i + LONGEST_KNOWN_TAG) + 1]
+        if markup not in self._known_tags:
+            return super().parse_starttag(i)
+        self._open_element(*self._known_tags[markup])
+        return i + len(markup)
+
     def handle_data(self, data):
         if (self._open[-1].fields or self._untitled) and not self.cdata_elem:
             self._text.append(data)
 
     def handle_starttag(self, tag, attrs):
-        self._end_text()
-        if IMPLIED_ENDS.get(tag) == self._open[-1].tag:
-            self._close_innermost()
-        parent, attributes = self._open[-1], dict(reversed(attrs))
-        parent.children += 1
-        element = _OpenElement(tag, {}, parent.scope)
-        classes = (attributes.get("class") or "").split()
-        for name in tag, f"#{attributes.get('id')}", *[f"{tag}.{each}" for each in classes]:
-            if name in self._encloses:
-                element.scope = element.scope | dict.fromkeys(self._encloses[name], len(self._open_entries))
-            for field, enclosed in self._holds.get(name, ()):
-                if not enclosed or field in parent.scope:
-                    element.fields[field] = parent.scope[field] if enclosed else len(self._open_entries)
-        self._depths[tag].append(len(self._open))
-        self._open.append(element)
-        if element.fields:
-            self._begin_fields(element.fields, attributes, parent.children)
-        if tag in VOID_TAGS:
-            self._close_innermost()
+        attributes, markup = dict(reversed(attrs)), self.get_starttag_text()
+        names = tag, f"#{attributes.get('id')}", *[f"{tag}.{each}" for each in (attributes.get("class") or "").split()]
+        encloses = [field for name in names for field in self._encloses.get(name, ())]
+        holds = [field for name in names for field in self._holds.get(name, ())]
+        href = _href(markup, attributes) if holds else None
+        if tag not in OPAQUE_TAGS and not markup.endswith("/>"):
+            self._known_tags[markup] = tag, encloses, holds, href
+        self._open_element(tag, encloses, holds, href)
 
     def handle_endtag(self, tag):
         # As in a browser, an end tag does not reach out of a div.
@@ -134,6 +142,23 @@ class FieldPicker(HTMLParser):
             for _ in range(len(self._open) - depths[-1]):
                 self._close_innermost()
 
+    def _open_element(self, tag: str, encloses: list[str], holds: list[tuple[str, bool]], href: str | None) -> None:
+        self._end_text()
+        if IMPLIED_ENDS.get(tag) == self._open[-1].tag:
+            self._close_innermost()
+        parent, n_entries = self._open[-1], len(self._open_entries)
+        parent.children += 1
+        scope, fields = parent.scope, {}
+        for field, must_be_enclosed in holds:
+            if not must_be_enclosed or field in scope:
+                fields[field] = scope[field] if must_be_enclosed else n_entries
+        self._depths[tag].append(len(self._open))
+        self._open.append(_OpenElement(tag, fields, scope | dict.fromkeys(encloses, n_entries) if encloses else scope))
+        if fields:
+            self._begin_fields(fields, href, parent.children)
+        if tag in VOID_TAGS:
+            self._close_innermost()
+
     def _close_innermost(self) -> None:
         element = self._open.pop()
         self._depths[element.tag].pop()
@@ -142,14 +167,6 @@ class FieldPicker(HTMLParser):
         while self._untitled and self._untitled[-1][0] > len(self._open):
             self._untitled.pop()
 
-    def _href(self, attributes: dict) -> str | None:
-        """In an attribute an entity needs its semicolon, so that ``?a=1&copy=2`` stays a query string."""
-        if "&" in self.get_starttag_text():
-            again = _Attributes()
-            again.feed(_QUERY_AMPERSAND.sub("&amp;", self.get_starttag_text()))
-            attributes = again.values
-        return attributes["href"] or "" if "href" in attributes else None
-
     def _offer(self, field: str, value: str | None, n_entries: int) -> list[dict]:
         """Give a value to those of the outermost open entries that have none yet, and return them."""
         first = n_entries
@@ -158,12 +175,12 @@ class FieldPicker(HTMLParser):
             self._open_entries[first][field] = value
         return self._open_entries[first:n_entries]
 
-    def _begin_fields(self, fields: dict[str, int], attributes: dict, place: int) -> None:
+    def _begin_fields(self, fields: dict[str, int], href: str | None, place: int) -> None:
         if "entry_link" in fields:
-            linked = self._offer("href", self._href(attributes), fields["entry_link"])
+            linked = self._offer("href", href, fields["entry_link"])
             self._untitled += [(len(self._open), entry) for entry in linked]
         if "paging_link" in fields and place == self._older_link_place and self.older_href is None:
-            self.older_href = self._href(attributes)
+            self.older_href = href
         if "entry" in fields:
             self.entries.append({})
             self._open_entries.append(self.entries[-1])
