@@ -24,7 +24,10 @@ def range_start(report_time: datetime, range_days: int) -> datetime:
 
 def in_time_range(time: Column, report_time: datetime, range_days: int | None) -> Column:
     """At or after the start of the range, with no upper bound. Without a range even a null time passes."""
-    return F.lit(True) if range_days is None else time >= local_time(range_start(report_time, range_days))
+    if range_days is None:
+        return F.lit(True)
+    start = range_start(report_time, range_days)
+    return time.isNotNull() if start == datetime.min else time >= local_time(start)
 
 
 def matches_keyword(title: Column, keyword: str | None, regex: bool = True) -> Column:

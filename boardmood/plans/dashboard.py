@@ -34,15 +34,15 @@ def with_token_lists(snapshot: DataFrame) -> DataFrame:
     return snapshot.withColumn("tokens", parse_tokens(F.col("tokens")))
 
 
-def load_report_input(spark: SparkSession, snapshot: str, request: Request) -> DataFrame:
+def load_report_input(spark: SparkSession, snapshot: str, request: Request | None = None) -> DataFrame:
     """The analysed articles in CSV, in a ``.parquet`` snapshot, or in the analysed table given as ``table:NAME``.
 
     A missing snapshot has no rows. CSV rows without a ``row_id`` are numbered as they are read. Of the table, only
-    the days that may hold an article in the request's range are read.
+    the days that may hold an article in a request's range are read.
     """
     if snapshot.startswith(TABLE_ADDRESS):
         table = analyzed_table(spark, snapshot.removeprefix(TABLE_ADDRESS))
-        if request.range_days is None:
+        if request is None or request.range_days is None:
             return table.read()
         return table.read(table.days_since(range_start(request.report_time, request.range_days)))
     if snapshot.rstrip("/").endswith(".parquet"):
