@@ -65,16 +65,23 @@ class PassageSearch:
         return -(-2 * self.width * self.percent // (100 + self.percent))
 
     def windows(self, docs: pa.RecordBatch) -> Columns:
-        """Every compact window, with the ``count`` starts that it stands for, the first ``back`` from its center."""
+        """Every compact window, with the ``count`` starts that it stands for, the first ``back`` from its center.
+
+        Neighbours with the same min-hash are joined, or text that repeats one phrase would have a window at every word.
+        """
         tokens, offsets = shingles(*folded_words(docs["text"]), self.shingle_words)
         found = []
         for function, seed in enumerate(seeds(self.n_hashes) | 1):
             left, center, right = compact_windows((tokens * seed >> 32).astype(np.uint32), offsets, self.width)
-            first, last = np.maximum(left, center - self.width + 1), np.minimum(center, right - self.width)
-            found.append((tokens[center] * seed, center, first, last, np.full(len(center), function)))
-        key, center, first, last, function = map(np.concatenate, zip(*found))
+            order = np.argsort(center)
+            left, center, right = left[order], center[order], right[order]
+            first, end = np.maximum(left, center - self.width + 1), np.minimum(center, right - self.width) + 1
+            opens = run_starts(tokens[center]) | (first != np.roll(end, 1)) | np.isin(first, offsets)
+            center, first, end = center[opens], first[opens], end[np.roll(opens, -1)]
+            found.append((tokens[center] * seed, center, first, end, np.full(len(center), function)))
+        key, center, first, end, function = map(np.concatenate, zip(*found))
         doc = np.searchsorted(offsets, center, "right") - 1
-        place = {"center": center - offsets[doc], "back": center - first, "count": last - first + 1}
+        place = {"center": center - offsets[doc], "back": center - first, "count": end - first}
         return {"key": key, "doc_id": docs["doc_id"].to_numpy()[doc], "function": function} | place
 
     def candidates(self, docs: pa.RecordBatch) -> Columns:
@@ -139,14 +146,14 @@ class PassageSearch:
     def contents(self, pieces: pa.RecordBatch) -> Columns:
         """A hash of all the words of each subsequence."""
         hashes, offsets = self._shingles(pieces["words"], self.min_words)
-        carried = {name: pieces[name].take(owners(offsets)) for name in ("doc_id", "text_key")}
+        carried = {name: pieces[name].take(owners(offsets)) for name in ("doc_id", "text_key", "is_wanted")}
         first = ranges(pieces["first"].to_numpy(), np.diff(offsets))
         return carried | {"first": first, "content": hashes.view(np.int64)}
 
 
 def _shared_windows(corpus: Corpus, search: PassageSearch) -> DataFrame:
     expected = corpus.n_bytes // USUAL_WORD_BYTES * 2 * search.n_hashes // (search.width + 1)
-    found = colliding(corpus.texts, search.windows, expected, center="i4", back="i2", count="i2", function="i1")
+    found = colliding(corpus.texts, search.windows, expected, center="i4", back="i2", count="i4", function="i1")
     first = F.col("center") - F.col("back")
     return settle(found, "shared_windows").withColumns({"first": first, "end": first + F.col("count")})
 
@@ -204,14 +211,12 @@ def _verified(candidates: DataFrame, blocks: DataFrame, search: PassageSearch) -
 
 def _verbatim(wanted: DataFrame, peers: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:
     """The wanted subsequences that an earlier document has word for word, among its windows with the same key."""
-
-    def contents(starts: DataFrame) -> DataFrame:
-        pieces = _with_words(starts.select("doc_id", "first", "end"), blocks, search)
-        return map_slices(pieces, search.contents, "doc_id bigint, text_key bigint, first int, content bigint")
-
-    offered = contents(lookup(peers, wanted.select("key").distinct(), "key", "doc_id"))
-    earliest = offered.groupBy("content").agg(F.min("doc_id").alias("source_id"))
-    found = lookup(settle(contents(wanted), "passage_contents"), earliest, "content", "doc_id")
+    offered = lookup(peers, wanted.select("key").distinct(), "key", "doc_id").withColumn("is_wanted", F.lit(False))
+    starts = offered.unionByName(wanted.select(*peers.columns, F.lit(True).alias("is_wanted"))).drop("key")
+    schema = "doc_id bigint, text_key bigint, is_wanted boolean, first int, content bigint"
+    contents = settle(map_slices(_with_words(starts, blocks, search), search.contents, schema), "passage_contents")
+    earliest = contents.where("NOT is_wanted").groupBy("content").agg(F.min("doc_id").alias("source_id"))
+    found = lookup(contents.where("is_wanted"), earliest, "content", "doc_id")
     end = (F.col("first") + search.min_words).alias("end")
     return found.where("doc_id > source_id").select("doc_id", "text_key", "source_id", "first", end)
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from boardmood.llm import queries
 from boardmood.llm.arrays import offsets_of
 from boardmood.llm.compact_windows import compact_windows, stretches
-from boardmood.llm.passages import cut_words, remove_passages
+from boardmood.llm.passages import cut_words, find_passages, remove_passages
 from tests.llm.corpora import (
     ODD_TEXTS,
     WORD,
@@ -103,6 +103,20 @@ def test_planted_passages_go_to_the_word_and_odd_rows_stay(spark, as_if_large):
     assert_clashing_columns_survive(found)
 
 
+def test_near_copies_at_the_threshold_are_cut_and_those_below_it_are_not(spark):
+    def framed(seed, words):
+        return " ".join(invented_words(-seed, 30) + words + invented_words(-seed - 5000, 30))
+
+    texts = []
+    for number in range(1, 301):
+        # One changed word leaves 41 of 46 shingles, a similarity of 0.804; two leave 0.64.
+        passage = invented_words(10_000 + number, 50)
+        once, twice = passage[:25] + ["x"] + passage[26:], passage[:12] + ["y"] + passage[13:38] + ["z"] + passage[39:]
+        texts += [framed(3 * number + place, words) for place, words in enumerate([passage, once, twice])]
+    cut = [row.doc_id % 3 for row in find_passages(documents(spark, texts)).collect()]
+    assert set(cut) == {1} and len(cut) >= 0.98 * 300
+
+
 def test_an_empty_table_has_no_passages(spark):
     cut = remove_passages(documents(spark, []))
     assert cut.columns == ["doc_id", "text", "passages"] and cut.isEmpty()
