@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from boardmood.llm.arrays import run_starts
 
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = dict[str, np.ndarray | pa.Array | list]
 
@@ -29,6 +30,16 @@ def unused_name() -> str:
     return "_" + uuid4().hex.translate(str.maketrans("abcdef", "012345"))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the rows' session send Python about two slices at a time, unless its batch size has been chosen.
+
+    Spark's default is sixteen times as much, of which the JVM and the worker would each hold copies to no purpose.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+    return rows
+
+
 def _row_bytes(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         return 8 * column.value_lengths().fill_null(0).to_numpy().astype(np.int64)
@@ -38,10 +49,12 @@ def _row_bytes(column: pa.Array) -> np.ndarray:
 
 
 def slices(rows: pa.Array | pa.RecordBatch) -> Iterator:
-    """Consecutive, non-empty slices that hold at most ``SLICE_BYTES`` beyond their first row."""
+    """Consecutive, non-empty slices of like size, which hold about ``SLICE_BYTES`` beyond their first row."""
     columns = rows.columns if isinstance(rows, pa.RecordBatch) else [rows]
     filled = np.cumsum(sum(_row_bytes(column) + 8 for column in columns))
-    for start, end in pairwise([*np.flatnonzero(run_starts(filled // SLICE_BYTES)), len(rows)]):
+    total = int(filled.max(initial=1))
+    number = (filled - 1) * max(round(total / SLICE_BYTES), 1) // total
+    for start, end in pairwise([*np.flatnonzero(run_starts(number)), len(rows)]):
         yield rows.slice(start, end - start)
 
 
@@ -59,7 +72,7 @@ def map_slices(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], sc
             for part in slices(batch):
                 yield as_batch(compute(part), arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return in_small_batches(rows).mapInArrow(run, schema)
 
 
 def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
@@ -76,4 +89,4 @@ def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array],
     computed = F.arrow_udf(run, result_type).asNondeterministic()(source)
     name = unused_name()
     fields = {field: F.col(name)[field] for field in result_type.names}
-    return rows.withColumn(name, computed).withColumns(fields).drop(name)
+    return in_small_batches(rows).withColumn(name, computed).withColumns(fields).drop(name)

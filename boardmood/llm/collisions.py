@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from boardmood.llm.arrays import from_binary, mix, run_starts, to_binary
-from boardmood.llm.batches import Columns, slices
+from boardmood.llm.batches import Columns, in_small_batches, slices
 
-RECORDS_PER_GROUP = 250_000
-MAX_HELD_RECORDS = 1_000_000
+RECORDS_PER_GROUP = 50_000
+MAX_HELD_RECORDS = 500_000
 MIN_GROUPS = 256
 ALONE, LEADS, FOLLOWS = range(3)
 
@@ -71,5 +71,5 @@ def colliding(
         kept = np.flatnonzero(records["role"] != ALONE)
         return pa.table([*(records[field][kept] for field in fields), records["role"][kept] == LEADS], schema)
 
-    scattered = rows.mapInArrow(scatter, "group bigint, records binary")
+    scattered = in_small_batches(rows).mapInArrow(scatter, "group bigint, records binary")
     return scattered.groupBy("group").applyInArrow(gather, from_arrow_schema(schema))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardmood.llm.arrays import GOLDEN, from_binary, mix, offsets_of, row_sums
-from boardmood.llm.batches import Columns, slices, unused_name, whole_text, with_computed
+from boardmood.llm.batches import Columns, in_small_batches, slices, unused_name, whole_text, with_computed
 from boardmood.llm.steps import collect_bits
 from boardmood.llm.texts import CONTINUATION_BYTES, WHITE_SPACE, Texts, all_but
 from boardmood.scratch import materialized
@@ -119,7 +119,7 @@ def fit_language_filters(labelled: DataFrame, min_rate: float = 2e-6, min_ratio:
     large the corpus; more than ``MAX_LANGUAGES`` labels are refused.
     """
     texts = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
-    partial = texts.mapInArrow(_count_grams, "lang string, gram bigint, n bigint")
+    partial = in_small_batches(texts).mapInArrow(_count_grams, "lang string, gram bigint, n bigint")
     with materialized(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language_grams") as counts:
         sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"))
         totals = dict(sizes.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).collect())

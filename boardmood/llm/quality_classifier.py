@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardmood.llm.arrays import mix, owners, run_starts, to_lists
-from boardmood.llm.batches import Columns, slices, whole_text, with_computed
+from boardmood.llm.batches import Columns, in_small_batches, slices, whole_text, with_computed
 from boardmood.llm.network import Network, fit_network
 from boardmood.llm.texts import CONTINUATION_BYTES, DIGITS, LEAD_BYTES, LOWER_CASE, UPPER_CASE, Texts
 
@@ -70,7 +70,7 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
     """The context vectors of all texts' words, at unit length. Each task sums its own before the shuffle."""
     names = [f"d{place}" for place in range(DIMENSIONS)]
     schema = ", ".join(f"{name} bigint" for name in ["bucket", *names])
-    partial = docs.select(whole_text().alias("text")).mapInArrow(_sum_contexts, schema)
+    partial = in_small_batches(docs).select(whole_text().alias("text")).mapInArrow(_sum_contexts, schema)
     buckets, *sums = partial.groupBy("bucket").sum(*names).toArrow().columns
     vectors = np.zeros((BUCKETS, DIMENSIONS))
     vectors[buckets.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
