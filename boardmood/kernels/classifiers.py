@@ -68,6 +68,8 @@ def load_onnx_classifier(files: dict[str, bytes]) -> Classifier:
     options = onnxruntime.SessionOptions()
     # Spark already runs a task on every core.
     options.intra_op_num_threads = 1
+    # A failure is raised as well as logged, and finding the text to blame would log it at every halving.
+    options.log_severity_level = 4
     network = onnxruntime.InferenceSession(bytes(files["model.onnx"]), options)
     encoding_fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
     inputs = {each.name: encoding_fields[each.name] for each in network.get_inputs()}
