@@ -286,5 +286,7 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch(), re
     affected, unaffected = split_by(docs, F.col("doc_id"), passages.select("doc_id"))
     same_text = (F.col("doc_id") == F.col(doc_id)) & (F.xxhash64(whole_text()) == F.col(text_key))
     joined = affected.join(by_text.toDF(doc_id, text_key, cuts), same_text, "left").drop(doc_id, text_key)
-    rows = joined.withColumn("text", shortened("text", cuts)).unionByName(unaffected, allowMissingColumns=True)
+    # Without the mark, a later filter on the text would make Spark cut it twice, in a second worker.
+    cut = joined.withColumn("text", shortened.asNondeterministic()("text", cuts))
+    rows = cut.unionByName(unaffected, allowMissingColumns=True)
     return rows.withColumn(report, F.coalesce(cuts, F.array().cast(_PASSAGE_LIST))).drop(cuts)

@@ -10,6 +10,7 @@ from tests.llm.corpora import (
     documents,
     edited,
     invented_words,
+    plan_of,
     prose,
     with_clashing_columns,
 )
@@ -56,6 +57,7 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stage):
     rows.append((52, prose(0, 300_000, LETTERS)))
     docs = with_clashing_columns(as_corpus(documents(spark, rows)))
     result = stage(spark, docs, folder)
+    assert plan_of(result).count("ArrowEvalPython") <= 1
     found = result.collect()
     assert result.dtypes[: len(docs.columns)] == docs.dtypes
     assert result.columns == docs.columns or stage is corpus_pipeline.STAGES[-1][1]
