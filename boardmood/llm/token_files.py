@@ -178,8 +178,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     listed.coalesce(1).write.parquet(f"{folder}/manifest")
 
 
-def _read_part(part: dict, folder: str, packed: bool) -> Iterator[pa.RecordBatch]:
-    storage, root = fs.FileSystem.from_uri(folder)
+def read_part(part: dict, storage: fs.FileSystem, root: str, packed: bool = False) -> Iterator[pa.RecordBatch]:
+    """The documents of one row of the manifest, in batches of about ``IDS_PER_READ`` ids or one longer document."""
     open_file = pa.memory_map if isinstance(storage, fs.LocalFileSystem) else storage.open_input_file
 
     def view(file: pa.NativeFile, dtype: str, start: int, count: int) -> np.ndarray:
@@ -218,7 +218,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch.to_pylist():
-                yield from _read_part(part, location, packed)
+                yield from read_part(part, *fs.FileSystem.from_uri(location), packed)
 
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"

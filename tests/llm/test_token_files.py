@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 from tokenizers import Tokenizer
 
 from boardmood.llm import queries, token_files
 from boardmood.llm.inputs import BYTE_TOKENIZER, tokenizer_file
-from boardmood.llm.token_files import TextEncoder, read_token_files, write_token_files
+from boardmood.llm.token_files import TextEncoder, read_part, read_token_files, write_token_files
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import session_settings
 
@@ -83,6 +84,18 @@ def test_another_kind_of_tokenizer_and_ids_beyond_sixteen_bits(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path)).collect() == [(0, 0, len(ids), ids)]
 
 
+def test_storage_that_cannot_be_mapped_is_read_in_ranges(spark, tmp_path, encode, monkeypatch):
+    texts = [*ODD_TEXTS, *(prose(seed, 20) for seed in range(20))]
+    write_token_files(documents(spark, texts), str(tmp_path), tokenizer_file(BYTE_TOKENIZER), end_id=2)
+    monkeypatch.setattr(token_files, "IDS_PER_READ", 200)
+    monkeypatch.delattr(pa, "memory_map")
+    storage = fs.SubTreeFileSystem(str(tmp_path.parent), fs.LocalFileSystem())
+    parts = pq.read_table(tmp_path / "manifest").to_pylist()
+    batches = [batch for part in parts for batch in read_part(part, storage, tmp_path.name)]
+    assert len(batches) > len(parts)
+    assert pa.Table.from_batches(batches)["ids"].to_pylist() == [[*encode(text), 2] for text in texts]
+
+
 def test_an_empty_table_gives_no_parts(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(BYTE_TOKENIZER), end_id=2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
