@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from boardmood.llm.arrays import from_binary, from_lists, offsets_of, take_rows, to_binary, to_lists
+from boardmood.llm.arrays import from_binary, from_lists, offsets_of, run_starts, take_rows, to_binary, to_lists
 from boardmood.llm.batches import Columns, whole_text, with_computed
 from boardmood.llm.double_array import DoubleArray
 from boardmood.llm.texts import Texts
@@ -26,6 +26,8 @@ SPACE_MARKER = "▁"
 UNKNOWN_TEXT = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
+STARTS_PER_LATTICE = 1 << 15
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -98,34 +100,44 @@ class PieceModel:
         order = np.argsort(origin, kind="stable")
         return origin[order], size[order], piece[order], score[order]
 
-    def _best_paths(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Viterbi search of all chunks in step, from their ends backwards."""
-        data, offsets = from_binary(chunks)
-        room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-        longest = int(room.max(initial=0))
-        starts = np.argsort(room.astype(np.min_scalar_type(longest)), kind="stable")
-        room = room[starts]
+    def _first_pieces(self, data: np.ndarray, starts: np.ndarray, room: np.ndarray, best: np.ndarray) -> tuple:
+        """The id and the end of the first piece on each start's best path, whose score is entered in ``best``.
+
+        The starts come in ascending order of ``room``, and ``best`` must hold the scores of all that lie beyond them.
+        """
         origin, size, piece, total = self._lattice(data, starts, room)
-        finished = len(data)
-        target = np.where(size == room[origin], finished, starts[origin] + size)
+        target = np.where(size == room[origin], len(data), starts[origin] + size)
         edges = offsets_of(np.bincount(origin, minlength=len(starts)))
-
-        best = np.zeros(len(data) + 1)
-        for low, high in pairwise(np.searchsorted(room, np.arange(1, longest + 2)).tolist()):
+        for low, high in pairwise([*np.flatnonzero(run_starts(room)).tolist(), len(starts)]):
             step = slice(edges[low], edges[high])
             total[step] += best[target[step]]
             best[starts[low:high]] = np.maximum.reduceat(total[step], edges[low:high] - step.start)
-
         winners = np.flatnonzero(total == best[starts][origin])
-        chosen = np.zeros(len(data), np.intp)
-        np.maximum.at(chosen, starts[origin[winners]], winners)
-        on_path, place = np.zeros(len(data), bool), offsets[:-1]
+        chosen = np.zeros(len(starts), np.intp)
+        np.maximum.at(chosen, origin[winners], winners)
+        return piece[chosen], target[chosen]
+
+    def _best_paths(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Viterbi search of all chunks in step, from their ends backwards.
+
+        A run of spaces or dashes has over a dozen edges at every byte, so the lattice is built a part at a time.
+        """
+        data, offsets = from_binary(chunks)
+        room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+        order = np.argsort(room.astype(np.min_scalar_type(room.max(initial=0))), kind="stable")
+        finished = len(data)
+        best, piece, target = np.zeros(finished + 1), np.empty(finished, np.int32), np.empty(finished, np.intp)
+        for first in range(0, finished, STARTS_PER_LATTICE):
+            starts = order[first : first + STARTS_PER_LATTICE]
+            piece[starts], target[starts] = self._first_pieces(data, starts, room[starts], best)
+
+        on_path, place = np.zeros(finished, bool), offsets[:-1]
         while len(place):
             on_path[place] = True
-            place = target[chosen[place]]
+            place = target[place]
             place = place[place != finished]
         places = np.flatnonzero(on_path)
-        return piece[chosen[places]], np.searchsorted(places, offsets)
+        return piece[places], np.searchsorted(places, offsets)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text's highest-scoring segmentation. Among equals, the longer first piece wins."""
