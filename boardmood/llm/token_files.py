@@ -14,7 +14,7 @@ its own and the manifest is written last, so files of lost or repeated tasks are
 from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import partial
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 from uuid import uuid4
 
@@ -32,7 +32,7 @@ from boardmood.files import hadoop_path
 from boardmood.kernels.per_worker import once_per_worker
 from boardmood.llm.arrays import from_binary, offsets_of, take_rows, to_binary, to_lists
 from boardmood.llm.batches import slices, whole_text
-from boardmood.llm.texts import LOWER_CASE, UPPER_CASE, Texts
+from boardmood.llm.texts import DIGITS, LOWER_CASE, UPPER_CASE, WHITE_SPACE, Texts
 
 CHUNKS_PER_CALL = 256
 MAX_REMEMBERED_BYTES = 32 << 20
@@ -47,8 +47,9 @@ _MANIFEST = f"{_PART}, base bigint"
 class TextEncoder:
     """Gives the ids that a ``tokenizers`` tokenizer gives, without its special tokens, padding or truncation.
 
-    A byte-level tokenizer never merges a word with the space, comma or full stop after it. Its texts are cut there,
-    and the library is asked only about chunks that are not remembered. Any other tokenizer is given whole texts.
+    A byte-level tokenizer never merges a word with the white space after it, nor a run of letters or digits with what
+    ends it. Its texts are cut there, and the library is asked only about chunks that are not remembered. Any other
+    tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -57,6 +58,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._by_chunks = self._keeps_words_apart()
         if self._by_chunks:
+            self._separable = self._separable_pairs()
             self._tokenizer.add_special_tokens([_SEPARATOR])
         self._forget()
 
@@ -68,9 +70,20 @@ class TextEncoder:
             and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
             and not getattr(self._tokenizer.model, "dropout", None)
-            and not any(set(" ,.") & set(token.content) or token.rstrip for token in added)
+            and not any(" " in token.content or token.rstrip or token.single_word for token in added)
         )
 
+    def _separable_pairs(self) -> np.ndarray:
+        """For every two bytes, whether no token spans them, provided that the first does not end white space."""
+        separable = np.zeros((256, 256), bool)
+        separable[ord(" ") + 1 :, list(WHITE_SPACE)] = True
+        for run in (LOWER_CASE + UPPER_CASE, DIGITS):
+            separable[np.ix_(list(run), [byte for byte in range(128) if byte not in run])] = True
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            for pair in pairwise(token.content.encode()):
+                separable[pair] = False
+        return separable.ravel()
+
     def _ask_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         rows = [np.array(encode([text])[0].ids, np.uint32) for text in texts]
@@ -105,12 +118,10 @@ class TextEncoder:
         if not self._by_chunks:
             return self._ask_library(texts.to_pylist())
         batch = Texts(*from_binary(texts))
+        may_cut = self._separable.take(batch.data[:-1].astype(np.uint16) << 8 | batch.data[1:])
         # White space beyond ASCII is two bytes that begin with C2, or three that begin with E1, E2 or E3.
-        ends_word = batch.data > ord(" ")
-        ends_word[1:] &= batch.data[:-1] != 0xC2
-        ends_word[2:] &= ~batch.is_in(b"\xe1\xe2\xe3")[:-2]
-        may_cut = ends_word[:-1] & (batch.data[1:] == ord(" "))
-        may_cut |= batch.is_in(LOWER_CASE + UPPER_CASE)[:-1] & batch.is_in(b",.")[1:]
+        may_cut[1:] &= batch.data[:-2] != 0xC2
+        may_cut[2:] &= ~batch.is_in(b"\xe1\xe2\xe3")[:-3]
         chunks, sequence, first_chunks = batch.distinct_chunks(may_cut)
         numbers = self._remembered_as(chunks)
         ids, offsets = take_rows(self._ids, self._offsets, numbers[sequence])

@@ -1,7 +1,7 @@
 """Token files against the tokenizer itself, and their layout as a training job reads it."""
 
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -40,6 +40,20 @@ def test_encoding_by_chunks_gives_the_ids_of_the_whole_text(encoder, encode, tex
     assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == list(map(encode, texts))
 
 
+def test_every_three_fragments_in_a_row_give_the_ids_of_the_whole_text(encoder, encode):
+    texts = list(map("".join, product([*FRAGMENTS, *"|<-_\r\x0b\0٣"], repeat=3)))
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == list(map(encode, texts))
+
+
+@pytest.mark.parametrize("unit", ["a\n", "漢字\n", "12;", '{"key":[1]}', "QUJD0"])
+def test_a_long_text_without_spaces_reaches_the_library_in_small_parts(encoder, encode, monkeypatch, unit):
+    asked, ask = [], encoder._ask_library
+    monkeypatch.setattr(encoder, "_ask_library", lambda texts: asked.extend(texts) or ask(texts))
+    assert encoder.encode(pa.array([unit * 5000]))[0].tolist() == encode(unit * 5000)
+    assert max(map(len, asked)) < 100
+
+
 def test_forgetting_chunks_changes_no_ids(encoder, encode, monkeypatch):
     monkeypatch.setattr(token_files, "MAX_REMEMBERED_BYTES", 5000)
     for text in [prose(seed % 2, 700) for seed in range(4)]:
