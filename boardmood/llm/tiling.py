@@ -10,7 +10,7 @@ MODULUS = 2**61 - 1
 RADIX = 1_000_003
 
 
-def _running_hashes(tokens: Sequence[int], marked: list[bool], length: int) -> Iterator[tuple[int, int]]:
+def _running_hashes(tokens: Sequence[int], marked: bytearray, length: int) -> Iterator[tuple[int, int]]:
     """The start and hash of every stretch of this many unmarked tokens."""
     dropped_weight = pow(RADIX, length, MODULUS)
     value = held = 0
@@ -26,26 +26,35 @@ def _running_hashes(tokens: Sequence[int], marked: list[bool], length: int) -> I
             yield place - length + 1, value
 
 
+def _free_before(tokens: Sequence[int | None], marked: bytearray, place: int) -> int | None:
+    """The token before a place, if there is one and it is unmarked."""
+    return tokens[place - 1] if place and not marked[place - 1] else None
+
+
 def greedy_tiles(pattern: Sequence[int], text: Sequence[int | None], min_match: int) -> list[tuple[int, int, int]]:
     """``(place in pattern, place in text, length)`` of the tiles, in the order in which they are laid.
 
     The longest common stretch of unmarked tokens is marked again and again, until none has ``min_match`` tokens. Among
     equals, the earliest in the pattern and then in the text goes first. ``None`` in the text matches nothing.
     """
-    in_pattern, in_text = [False] * len(pattern), [token is None for token in text]
+    in_pattern, in_text = bytearray(len(pattern)), bytearray(token is None for token in text)
 
     def agree(here: int, there: int) -> bool:
         inside = 0 <= here < len(pattern) and 0 <= there < len(text)
         return inside and pattern[here] == text[there] and not in_pattern[here] and not in_text[there]
 
     def maximal_matches(search: int) -> Iterator[tuple[int, int, int]]:
-        places = defaultdict(list)
+        # Places are filed by the token before them, so all that only continue a match are passed over at once.
+        places = defaultdict(lambda: defaultdict(list))
         for here, value in _running_hashes(pattern, in_pattern, search):
-            places[value].append(here)
+            places[value][_free_before(pattern, in_pattern, here)].append(here)
         for there, value in _running_hashes(text, in_text, search) if places else ():
-            for here in places.get(value, ()):
-                if not agree(here - 1, there - 1):
-                    length = 0
+            for before, starts in places.get(value, {}).items():
+                if before is not None and before == _free_before(text, in_text, there):
+                    continue
+                for here in starts:
+                    # The hashed tokens themselves are compared only when the tile is laid.
+                    length = search
                     while agree(here + length, there + length):
                         length += 1
                     yield -length, here, there
@@ -56,6 +65,8 @@ def greedy_tiles(pattern: Sequence[int], text: Sequence[int | None], min_match:
         while matches and -matches[0][0] >= search:
             negated, here, there = heapq.heappop(matches)
             length = -negated
+            if min(in_pattern.count(0, here, here + length), in_text.count(0, there, there + length)) < search:
+                continue
             free = [agree(here + step, there + step) for step in range(length)]
             if all(free):
                 in_pattern[here : here + length] = in_text[there : there + length] = free

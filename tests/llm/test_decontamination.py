@@ -53,6 +53,19 @@ def test_tiles_are_those_of_the_plain_greedy_search(pattern, text, min_match):
     assert greedy_tiles(pattern, text, min_match) == tiles_by_definition(pattern, text, min_match)
 
 
+def test_one_word_repeated_in_both_is_not_compared_at_every_pair_of_places():
+    class CountedReads(list):
+        reads = 0
+
+        def __getitem__(self, place):
+            self.reads += 1
+            return super().__getitem__(place)
+
+    text = CountedReads([1] * 5000)
+    assert greedy_tiles([1] * 200 + list(range(2, 202)), text, 4) == [(0, 0, 200)]
+    assert text.reads < 20 * len(text)
+
+
 def test_sample_documents_are_flagged_as_by_tiling_every_pair(spark, sample_dir, sample_docs):
     def words(text):
         return [hash(word) for word in re.findall(r"[a-z0-9\x80-\U0010ffff]+", text.lower())]
