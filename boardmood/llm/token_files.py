@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers
 from tokenizers.pre_tokenizers import ByteLevel
 
 from boardmood.files import hadoop_path
@@ -40,6 +40,9 @@ IDS_PER_READ = 1 << 20
 
 # Keeps chunks apart within one call of the library. No chunk holds it, as texts are cut before its space.
 _SEPARATOR = "\x7f \x7f"
+# A chunk that a byte-level tokenizer would not split further: Latin or Cyrillic letters, perhaps after a space.
+_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+_WORD_SEPARATOR = "\0"
 _PART = "part int, name string, id_bytes int, n_docs bigint, n_null_ids bigint, n_tokens bigint"
 _MANIFEST = f"{_PART}, base bigint"
 
@@ -58,7 +61,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._by_chunks = self._keeps_words_apart()
         if self._by_chunks:
-            self._separable = self._separable_pairs()
+            self._separable, self._word_tokenizer = self._separable_pairs(), self._without_splitting()
             self._tokenizer.add_special_tokens([_SEPARATOR])
         self._forget()
 
@@ -84,22 +87,41 @@ class TextEncoder:
                 separable[pair] = False
         return separable.ravel()
 
-    def _ask_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+    def _without_splitting(self) -> Tokenizer | None:
+        """The same model for words that need no splitting, which is half of the library's work.
+
+        None if words could come out otherwise that way, or could merge with ``_WORD_SEPARATOR``.
+        """
+        model, bare = self._tokenizer.model, Tokenizer(self._tokenizer.model)
+        bare.normalizer = normalizers.ByteLevel()
+        separator = bare.normalizer.normalize_str(_WORD_SEPARATOR)
+        is_equal = (
+            isinstance(model, models.BPE)
+            and not (model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+            and not any(token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values())
+            and [token for token in bare.get_vocab() if separator in token] == [separator]
+        )
+        return bare if is_equal else None
+
+    def _ask_library(self, tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
         rows = [np.array(encode([text])[0].ids, np.uint32) for text in texts]
         return np.concatenate([np.zeros(0, np.uint32), *rows]), offsets_of(np.fromiter(map(len, rows), np.int64))
 
     def _forget(self) -> None:
         self._chunks, self._ids, self._offsets = pa.array([], pa.binary()), np.zeros(0, np.uint32), np.zeros(1, int)
 
-    def _learn(self, chunks: pa.Array) -> None:
-        joined = Texts.of(chunks, after=_SEPARATOR.encode())
+    def _learn(self, chunks: pa.Array, tokenizer: Tokenizer, separator: str) -> np.ndarray:
+        """Remember new chunks, and return their numbers."""
+        joined = Texts.of(chunks, after=separator.encode())
         calls = np.split(joined.data, joined.offsets[CHUNKS_PER_CALL:-1:CHUNKS_PER_CALL])
-        ids, _ = self._ask_library([call.tobytes().decode() for call in calls])
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        ids, _ = self._ask_library(tokenizer, [call.tobytes().decode() for call in calls])
+        [separator_id] = tokenizer.encode(separator, add_special_tokens=False).ids
+        ends = np.flatnonzero(ids == separator_id)
         self._chunks = pa.concat_arrays([self._chunks, chunks])
         self._offsets = np.append(self._offsets, len(self._ids) + ends - np.arange(len(ends)))
         self._ids = np.append(self._ids, np.delete(ids, ends))
+        return np.arange(len(self._chunks) - len(chunks), len(self._chunks))
 
     def _remembered_as(self, chunks: pa.Array) -> np.ndarray:
         """The numbers of distinct chunks among the remembered ones, which the new ones join."""
@@ -109,14 +131,17 @@ class TextEncoder:
         numbers = np.full(len(chunks), -1)
         numbers[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
         new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._chunks) + np.arange(len(new))
-        self._learn(chunks.take(new))
+        if self._word_tokenizer is not None:
+            is_word = pc.match_substring_regex(chunks.take(new).cast(pa.string()), _WORD).to_numpy(zero_copy_only=False)
+            words, new = new[is_word], new[~is_word]
+            numbers[words] = self._learn(chunks.take(words), self._word_tokenizer, _WORD_SEPARATOR)
+        numbers[new] = self._learn(chunks.take(new), self._tokenizer, _SEPARATOR)
         return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's."""
         if not self._by_chunks:
-            return self._ask_library(texts.to_pylist())
+            return self._ask_library(self._tokenizer, texts.to_pylist())
         batch = Texts(*from_binary(texts))
         may_cut = self._separable.take(batch.data[:-1].astype(np.uint16) << 8 | batch.data[1:])
         # White space beyond ASCII is two bytes that begin with C2, or three that begin with E1, E2 or E3.

@@ -49,11 +49,20 @@ def test_every_three_fragments_in_a_row_give_the_ids_of_the_whole_text(encoder,
 @pytest.mark.parametrize("unit", ["a\n", "漢字\n", "12;", '{"key":[1]}', "QUJD0"])
 def test_a_long_text_without_spaces_reaches_the_library_in_small_parts(encoder, encode, monkeypatch, unit):
     asked, ask = [], encoder._ask_library
-    monkeypatch.setattr(encoder, "_ask_library", lambda texts: asked.extend(texts) or ask(texts))
+    monkeypatch.setattr(encoder, "_ask_library", lambda tokenizer, texts: asked.extend(texts) or ask(tokenizer, texts))
     assert encoder.encode(pa.array([unit * 5000]))[0].tolist() == encode(unit * 5000)
     assert max(map(len, asked)) < 100
 
 
+@pytest.mark.parametrize("added", [[], ["ing"], ["a1", "x\n"]])
+def test_words_of_any_letters_give_the_same_ids_also_with_added_tokens(added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    tokenizer.add_tokens(added)
+    text = "singing a1 box\n" + " ".join(f"a{chr(code)}{chr(code)}s" for code in range(0x500))
+    ids, _ = TextEncoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_forgetting_chunks_changes_no_ids(encoder, encode, monkeypatch):
     monkeypatch.setattr(token_files, "MAX_REMEMBERED_BYTES", 5000)
     for text in [prose(seed % 2, 700) for seed in range(4)]:
