@@ -25,8 +25,10 @@ MAX_LANGUAGES = 512
 MAX_HELD_COUNTS = 1_000_000
 GRAMS_PER_LETTER = 3
 PROBES = 3
+# Each probe reads the hash rotated by this many more bits. The smallest filter has as many slots as they can name.
 SLOT_BITS = 21
 SLOTS = 1 << SLOT_BITS
+SLOTS_PER_GRAM = 8
 
 
 def _word_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -65,14 +67,15 @@ class LanguageFilters:
     def of(cls, languages: list[str], planes: np.ndarray) -> "LanguageFilters":
         """Filters whose error rates are taken from how full they are."""
         filled = [np.count_nonzero(planes[number // 8] & (1 << number % 8)) for number in range(len(languages))]
-        return cls(languages, planes, (np.array(filled) / SLOTS) ** PROBES)
+        return cls(languages, planes, (np.array(filled) / planes.shape[1]) ** PROBES)
 
     def identify(self, texts: pa.Array) -> Columns:
         """Each text's language and score."""
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         grams, gram_offsets, sequence, first_words = _word_grams(texts)
-        slots = [(grams >> SLOT_BITS * probe & SLOTS - 1).view(np.int64) for probe in range(PROBES)]
+        rotated = (grams >> SLOT_BITS * probe | grams << -SLOT_BITS * probe % 64 for probe in range(PROBES))
+        slots = [(hashes & self.planes.shape[1] - 1).view(np.int64) for hashes in rotated]
         n_grams = row_sums(np.diff(gram_offsets)[sequence], first_words)
         shares = np.empty((len(self.languages), len(texts)))
         for number, by_chance in enumerate(self.false_positive_rates):
@@ -110,36 +113,46 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from drained()
 
 
-def fit_language_filters(labelled: DataFrame, min_rate: float = 2e-6, min_ratio: float = 0.2) -> LanguageFilters:
+def _planes(members: DataFrame, n_languages: int, n_grams: int) -> np.ndarray:
+    """Filters with room for ``n_grams`` each, that hold every ``gram`` for the language with its ``number``."""
+    n_slots = max(SLOTS, 1 << (SLOTS_PER_GRAM * n_grams - 1).bit_length())
+    rotated = (
+        F.shiftrightunsigned("gram", SLOT_BITS * probe).bitwiseOR(F.shiftleft("gram", -SLOT_BITS * probe % 64))
+        for probe in range(PROBES)
+    )
+    probed = F.array(*(hashes.bitwiseAND(n_slots - 1) for hashes in rotated))
+    filled = members.select("number", F.explode(probed).alias("slot"))
+    bit = (F.shiftright("number", 3).cast("bigint") * n_slots + F.col("slot")) * 8 + F.col("number") % 8
+    return collect_bits(filled, bit, (n_languages + 7) // 8 * n_slots).reshape(-1, n_slots)
+
+
+def fit_language_filters(labelled: DataFrame, min_ratio: float = 0.2) -> LanguageFilters:
     """Learn filters from the ``text`` and ``lang`` of all rows; those without a language or a letter add nothing.
 
-    A language has an n-gram that makes up at least ``min_rate`` of its n-grams, so a filter never holds more than
-    ``1 / min_rate``. The rate must also reach ``min_ratio`` of the n-gram's highest rate in any language, which
-    keeps out quoted foreign lines and mislabelled texts. The filters take 2 MiB for every eight languages, however
-    large the corpus; more than ``MAX_LANGUAGES`` labels are refused.
+    A language has every n-gram of its texts, however rare, whose rate reaches ``min_ratio`` of its highest rate in any
+    language, which keeps out quoted foreign lines and mislabelled texts. The filters are sized for the language with
+    the most distinct n-grams: every eight languages take 8 to 16 bytes for each of those, and at least 2 MiB. More
+    than ``MAX_LANGUAGES`` labels are refused.
     """
     texts = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     partial = in_small_batches(texts).mapInArrow(_count_grams, "lang string, gram bigint, n bigint")
     with materialized(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language_grams") as counts:
-        sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-        totals = dict(sizes.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).collect())
+        sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("n_grams"))
+        largest_first = sizes.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).collect()
+        totals = {size.lang: size.total for size in largest_first}
         if len(totals) > MAX_LANGUAGES:
             raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
         if not totals:
             return LanguageFilters.of([], np.zeros((0, SLOTS), np.uint8))
         number = F.array_position(F.lit(list(totals)), F.col("lang")).cast("int") - 1
         rate = F.col("n") / F.lit([float(total) for total in totals.values()])[number]
-        probed = [F.shiftrightunsigned("gram", SLOT_BITS * probe).bitwiseAND(SLOTS - 1) for probe in range(PROBES)]
-        filled = (
+        members = (
             counts.select("gram", number.alias("number"), rate.alias("rate"))
-            .where(F.col("rate") >= min_rate)
             .withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
             .where(F.col("rate") >= min_ratio * F.col("highest"))
-            .select("number", F.explode(F.array(*probed)).alias("slot"))
         )
-        bit = (F.shiftright("number", 3).cast("bigint") * SLOTS + F.col("slot")) * 8 + F.col("number") % 8
-        n_planes = (len(totals) + 7) // 8
-        return LanguageFilters.of(list(totals), collect_bits(filled, bit, n_planes * SLOTS).reshape(-1, SLOTS))
+        most_grams = max(size.n_grams for size in largest_first)
+        return LanguageFilters.of(list(totals), _planes(members, len(totals), most_grams))
 
 
 def _shipped(docs: DataFrame, filters: LanguageFilters):

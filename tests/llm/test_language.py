@@ -50,6 +50,17 @@ def test_the_whole_text_counts(filters):
     assert (found["lang_pred"][0], found["score"][0]) == ("l4", pytest.approx(0.75, abs=0.01))
 
 
+def test_a_language_of_many_rare_grams_keeps_its_documents(spark):
+    # Made-up words over 3,000 Han letters: about a million n-grams, nearly all of which occur once.
+    letters = "".join(map(chr, range(0x4E00, 0x4E00 + 3000)))
+    texts = [prose(seed, 1000, letters) for seed in range(60)]
+    learned = fit_language_filters(spark.createDataFrame([("han", text) for text in texts], "lang string, text string"))
+    unseen, foreign = " ".join(text.split()[7] for text in texts), prose(1, 1000)
+    kept = keep_languages(documents(spark, [*texts, unseen, foreign]), learned)
+    assert [row.doc_id for row in kept.collect()] == list(range(61))
+    assert learned.identify(pa.array(texts))["score"].min() == 1 and learned.false_positive_rates.max() < 0.04
+
+
 def test_a_crowded_filter_gains_nothing_from_its_false_positives():
     crowded = LanguageFilters.of(["any"], (np.random.default_rng(0).random((1, SLOTS)) < 0.8).astype(np.uint8))
     assert crowded.false_positive_rates == pytest.approx([0.8**3], abs=0.01)
