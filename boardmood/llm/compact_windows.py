@@ -51,25 +51,67 @@ def agreed_parts(group: np.ndarray, first: np.ndarray, end: np.ndarray, depth: i
     return met, np.maximum(first[met], starts[low[met]]), np.minimum(end[met], ends[high[met]])
 
 
-def similar_stretches(
-    own: np.ndarray, other: np.ndarray, offsets: np.ndarray, width: int, needed: int
-) -> tuple[np.ndarray, ...]:
-    """Slide a window of ``width`` tokens along pairs of equally long rows, and keep it where they share ``needed``.
+def paired_tokens(own: np.ndarray, other: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places, in the order of ``own``, of the tokens that pairs of equally long rows share under ``width`` apart.
 
-    Returns the row, first token and end of each run of such windows, trimmed to its outermost shared tokens. Tokens
-    are paired one to one, in the same place where possible, so a repeated token is never counted too often.
+    Tokens are paired one to one, in the same place where possible, so a repeated token is never counted too often.
     """
     row = owners(offsets)
     level, moved = np.flatnonzero(own == other), np.flatnonzero(own != other)
     salt = row[moved].view(np.uint64) * GOLDEN
     _, here, there = np.intersect1d(own[moved] + salt, other[moved] + salt, return_indices=True)
     here, there = np.append(level, moved[here]), np.append(level, moved[there])
-    near = np.abs(here - there) < width
-    here, there = here[near], there[near]
-    shared = cover_counts(np.maximum(np.maximum(here, there) - width + 1, 0), np.minimum(here, there) + 1, len(own))
-    starts = np.flatnonzero((shared >= needed) & (np.arange(len(own)) + width <= offsets[1:][row]))
+    near = np.flatnonzero(np.abs(here - there) < width)
+    near = near[np.argsort(here[near], kind="stable")]
+    return here[near], there[near]
+
+
+def similar_stretches(
+    here: np.ndarray, there: np.ndarray, offsets: np.ndarray, width: int, needed: int
+) -> tuple[np.ndarray, ...]:
+    """Slide a window of ``width`` tokens along the rows, and keep it where it has ``needed`` :func:`paired_tokens`.
+
+    Returns the row, first token and end of each run of such windows, trimmed to its outermost shared tokens.
+    """
+    row = owners(offsets)
+    shared = cover_counts(np.maximum(np.maximum(here, there) - width + 1, 0), np.minimum(here, there) + 1, len(row))
+    starts = np.flatnonzero((shared >= needed) & (np.arange(len(row)) + width <= offsets[1:][row]))
     opens = run_starts(starts - np.arange(len(starts)), row[starts])
-    here.sort()
     first = here[np.searchsorted(here, starts[opens])]
     end = here[np.searchsorted(here, starts[np.roll(opens, -1)] + width) - 1] + 1
     return row[first], first - offsets[row[first]], end - offsets[row[first]]
+
+
+def _reached(group: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The furthest end among the earlier intervals of each one's group; groups ascend."""
+    furthest = np.maximum.accumulate((group << 32) + end) & 0xFFFFFFFF
+    return np.where(run_starts(group), 0, np.roll(furthest, 1))
+
+
+def in_step(group: np.ndarray, first: np.ndarray, end: np.ndarray, shift: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line up each group's runs of shared tokens so that they follow one another, without overlap, in both texts.
+
+    A run lies ``shift`` further on in the other text. Returns the indexes of the runs that remain, and their new firsts.
+    """
+    order = np.lexsort((-end, first, group))
+    group, first, end, shift = group[order], first[order], end[order], shift[order]
+    first = np.maximum.reduce([first, _reached(group, end), _reached(group, end + shift) - shift])
+    return order[first < end], first[first < end]
+
+
+def similar_chains(
+    group: np.ndarray, first: np.ndarray, end: np.ndarray, other_gaps: np.ndarray | int, width: int, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last run of each longest chain that spans ``width`` tokens and has a similarity of ``percent``.
+
+    A chain joins ordered runs of one group that are under ``width`` tokens apart. The other text has ``other_gaps``
+    unshared tokens before each run.
+    """
+    gaps, gains = first - np.roll(end, 1), (end - first) * (100 - percent)
+    apart = run_starts(group) | (np.maximum(gaps, other_gaps) >= width)
+    # A chain is similar enough if its gains make up for its gaps, and nothing makes up for runs that lie apart.
+    balance = np.cumsum(gains - np.where(apart, gains.sum() + 1, (gaps + other_gaps) * percent))
+    best_ahead = np.maximum.accumulate(balance[::-1])[::-1]
+    last = np.searchsorted(-best_ahead, gains - balance, "right") - 1
+    opens = np.flatnonzero(run_starts(np.maximum.accumulate(last)) & (end[last] - first >= width))
+    return opens, last[opens]

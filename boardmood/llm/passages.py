@@ -4,7 +4,8 @@
 2. A window is paired with the earliest one that has its min-hash, so a common passage makes a star, not all pairs.
 3. Paired windows are joined as intervals. Where enough hash functions point at one place of one source, the
    subsequences that start there are candidates.
-4. Candidates are verified on their words, and what holds is merged into passages.
+4. Candidates are verified on their words. The runs shared with one source are joined across short gaps and judged
+   as a whole, and what holds is merged into passages.
 5. The earliest window can be a chance match that hides the true source. Subsequences that were seen before under
    every hash function, yet are not wholly cut, are therefore compared exactly with all that share their min-hash.
 
@@ -23,7 +24,15 @@ from pyspark.sql import functions as F
 from boardmood.llm.arrays import from_binary, from_lists, offsets_of, owners, ranges, run_starts, seeds, to_binary
 from boardmood.llm.batches import Columns, map_slices, unused_name, whole_text
 from boardmood.llm.collisions import colliding
-from boardmood.llm.compact_windows import agreed_parts, compact_windows, similar_stretches, stretches
+from boardmood.llm.compact_windows import (
+    agreed_parts,
+    compact_windows,
+    in_step,
+    paired_tokens,
+    similar_chains,
+    similar_stretches,
+    stretches,
+)
 from boardmood.llm.identity import Corpus
 from boardmood.llm.joins import split_by
 from boardmood.llm.steps import keeping_only_result, settle
@@ -38,7 +47,7 @@ _PASSAGE_LIST = "array<struct<first_word: int, end_word: int, source_id: bigint>
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """Subsequences of ``min_words`` match if their shingles, repeats counted, have a similarity of ``percent``.
+    """Subsequences of ``min_words`` or more match if their shingles, repeats counted, have a similarity of ``percent``.
 
     A candidate needs the same min-hash under ``min_votes`` of ``n_hashes`` functions. Subsequences are named by
     their first word, and a range ``[first, end)`` of those is a range of starts.
@@ -135,13 +144,44 @@ class PassageSearch:
         return shingles(words.astype(np.uint64), offsets, n_words)
 
     def verify(self, pieces: pa.RecordBatch) -> Columns:
-        """The spans of words that the matching subsequences of each candidate cover."""
+        """Each candidate's runs of shared shingles, and with no ``shift`` its matches of the least length."""
         own, offsets = self._shingles(pieces["words"], self.shingle_words)
         other, _ = self._shingles(pieces["source_words"], self.shingle_words)
-        row, first, end = similar_stretches(own, other, offsets, self.width, self.needed)
+        here, there = paired_tokens(own, other, offsets, self.width)
+        matched, low, high = similar_stretches(here, there, offsets, self.width, self.needed)
+        owner = owners(offsets)[here]
+        opens, place = run_starts(owner, here - np.arange(len(here)), there - here), here - offsets[owner]
+        row = np.append(matched, owner[opens])
         origin = pieces["first"].to_numpy()[row]
-        carried = {name: pieces[name].take(row) for name in ("doc_id", "text_key", "source_id")}
-        return carried | {"first": origin + first, "end": origin + end + self.shingle_words - 1}
+        shift = pieces["shift"].to_numpy()[row] + np.append(np.zeros_like(matched), (there - here)[opens])
+        return {name: pieces[name].take(row) for name in ("doc_id", "text_key", "source_id")} | {
+            "first": origin + np.append(low, place[opens]),
+            "end": origin + np.append(high, place[np.roll(opens, -1)] + 1),
+            "shift": pa.array(shift, mask=np.arange(len(row)) < len(matched)),
+        }
+
+    def joined(self, pairs: pa.RecordBatch) -> Columns:
+        """The spans of words that match, at any length, given all that :meth:`verify` found of one source."""
+        runs, offsets = from_lists(pairs["runs"])
+        first, end, shift = (field.fill_null(0).to_numpy().astype(np.int64) for field in runs.flatten())
+        pair, is_match = owners(offsets), runs.field("shift").is_null().to_numpy(zero_copy_only=False)
+        found = [(pair[is_match], first[is_match], end[is_match])]
+
+        order = np.flatnonzero(~is_match)
+        order = order[np.lexsort((shift[order], pair[order]))]
+        new_line = run_starts(pair[order], shift[order])
+        line, first, end = stretches(np.cumsum(new_line) - 1, first[order], end[order], 1)
+        pair, shift = pair[order[new_line][line]], shift[order[new_line][line]]
+        nearby = np.cumsum(run_starts(pair) | (shift - np.roll(shift, 1) >= self.width))
+        # Each alignment is also tried alone, since a repeated phrase can put a stray run between two of its runs.
+        for group in line, nearby:
+            kept, low = in_step(group, first, end, shift)
+            source_gaps = low + shift[kept] - np.roll(end[kept] + shift[kept], 1)
+            opens, last = similar_chains(group[kept], low, end[kept], source_gaps, self.width, self.percent)
+            found.append((pair[kept[opens]], low[opens], end[kept[last]]))
+        row, first, end = map(np.concatenate, zip(*found))
+        carried = {name: pairs[name].take(row) for name in ("doc_id", "text_key", "source_id")}
+        return carried | {"first": first, "end": end + self.shingle_words - 1}
 
     def contents(self, pieces: pa.RecordBatch) -> Columns:
         """A hash of all the words of each subsequence."""
@@ -206,7 +246,9 @@ def _verified(candidates: DataFrame, blocks: DataFrame, search: PassageSearch) -
     fetched = fetched.withColumn("source_words", _covered("source_words", F.col("shift"), search))
     shorter = F.least(F.length("words"), F.length("source_words"))
     evened = {name: F.substring(name, 1, shorter) for name in ("words", "source_words")}
-    return map_slices(_with_words(fetched, blocks, search).withColumns(evened), search.verify, _SPANS)
+    runs = map_slices(_with_words(fetched, blocks, search).withColumns(evened), search.verify, f"{_SPANS}, shift int")
+    listed = F.collect_list(F.struct("first", "end", "shift")).alias("runs")
+    return map_slices(runs.groupBy("doc_id", "text_key", "source_id").agg(listed), search.joined, _SPANS)
 
 
 def _verbatim(wanted: DataFrame, peers: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:

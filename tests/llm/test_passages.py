@@ -117,6 +117,24 @@ def test_near_copies_at_the_threshold_are_cut_and_those_below_it_are_not(spark):
     assert set(cut) == {1} and len(cut) >= 0.98 * 300
 
 
+def surrounded(seed: int, words: list[str], before: int = 30) -> str:
+    return " ".join(invented_words(50_000 + seed, before) + words + invented_words(60_000 + seed, 30))
+
+
+def test_a_passage_is_judged_whole_where_no_fifty_of_its_words_match(spark):
+    # Two changed neighbours leave 48 of 54 shingles in 58 words, a similarity of exactly 0.8; 57 words fall short.
+    cases = [(size, ["x", "y"], 30) for size in range(50, 101)]
+    cases += [(90, ["x", "y", "z", "w"], 30), (90, [], 30), (100, ["x", "y"], 1000)]
+    texts, expected = [], []
+    for size, middle, before in cases:
+        source, passage = len(texts), invented_words(20_000 + len(texts), size)
+        copy = passage[: size // 2 - 1] + middle + passage[size // 2 + 1 :]
+        texts += [surrounded(source, passage, before + 7), surrounded(source + 1, copy, before)]
+        expected += [(source + 1, source, before, before + len(copy))] * (size >= 58)
+    found = find_passages(documents(spark, texts)).select("doc_id", "source_id", "first", "end")
+    assert sorted(found.collect()) == expected
+
+
 def test_an_empty_table_has_no_passages(spark):
     cut = remove_passages(documents(spark, []))
     assert cut.columns == ["doc_id", "text", "passages"] and cut.isEmpty()
