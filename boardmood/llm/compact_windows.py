@@ -82,6 +82,15 @@ def similar_stretches(
     return row[first], first - offsets[row[first]], end - offsets[row[first]]
 
 
+def minimizers(place: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
+    """Whether each entry has the least value in some ``width`` consecutive places. Only a place's first counts."""
+    places, entry = np.unique(place, return_index=True)
+    offsets = np.append(np.flatnonzero(run_starts(places - np.arange(len(places)))), len(places))
+    least = np.zeros(len(place), bool)
+    least[entry[compact_windows(values[entry], offsets, width)[1]]] = True
+    return least
+
+
 def _reached(group: np.ndarray, end: np.ndarray) -> np.ndarray:
     """The furthest end among the earlier intervals of each one's group; groups ascend."""
     furthest = np.maximum.accumulate((group << 32) + end) & 0xFFFFFFFF
@@ -91,7 +100,7 @@ def _reached(group: np.ndarray, end: np.ndarray) -> np.ndarray:
 def in_step(group: np.ndarray, first: np.ndarray, end: np.ndarray, shift: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Line up each group's runs of shared tokens so that they follow one another, without overlap, in both texts.
 
-    A run lies ``shift`` further on in the other text. Returns the indexes of the runs that remain, and their new firsts.
+    A run lies ``shift`` further on in the other text. Returns the remaining runs' indexes and their new firsts.
     """
     order = np.lexsort((-end, first, group))
     group, first, end, shift = group[order], first[order], end[order], shift[order]

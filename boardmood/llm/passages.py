@@ -8,9 +8,12 @@
    as a whole, and what holds is merged into passages.
 5. The earliest window can be a chance match that hides the true source. Subsequences that were seen before under
    every hash function, yet are not wholly cut, are therefore compared exactly with all that share their min-hash.
+6. It can hide the source of a near copy too. Starts that have enough votes but are still not cut are compared with all
+   earlier windows of their min-hashes, by a join on their rarest shingles, and verified as in step 4.
 
 So a passage of the least length that an earlier document has word for word is always cut, and near copies are cut
-with high probability. Words lie between ASCII white space and A-Z are lower-cased. Repeats within one document stay.
+with a high probability that other documents do not lower. Words lie between ASCII white space and A-Z are
+lower-cased. Repeats within one document stay.
 """
 
 import re
@@ -21,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardmood.llm.arrays import from_binary, from_lists, offsets_of, owners, ranges, run_starts, seeds, to_binary
+from boardmood.llm.arrays import from_binary, from_lists, mix, offsets_of, owners, ranges, run_starts, seeds, to_binary
 from boardmood.llm.batches import Columns, map_slices, unused_name, whole_text
 from boardmood.llm.collisions import colliding
 from boardmood.llm.compact_windows import (
     agreed_parts,
     compact_windows,
     in_step,
+    minimizers,
     paired_tokens,
     similar_chains,
     similar_stretches,
@@ -41,6 +45,8 @@ from boardmood.operators.hot_keys import lookup
 
 STARTS_PER_BLOCK = 1024
 USUAL_WORD_BYTES = 6
+MIN_PART_BYTES = 128 << 20
+PLAIN, ECHO, NEAR_ECHO, LONG_ECHO = range(4)
 _SPANS = "doc_id bigint, text_key bigint, source_id bigint, first int, end int"
 _PASSAGE_LIST = "array<struct<first_word: int, end_word: int, source_id: bigint>>"
 
@@ -73,6 +79,12 @@ class PassageSearch:
         """How many of them a match shares."""
         return -(-2 * self.width * self.percent // (100 + self.percent))
 
+    @property
+    def unbroken(self) -> int:
+        """How many shingles in a row a match shares somewhere, since an edit spoils all the shingles around it."""
+        shared_per_edit = (2 * self.shingle_words - 1) * self.percent // max(100 - self.percent, 1)
+        return max(min(shared_per_edit // 2, self.needed // 2), 1)
+
     def windows(self, docs: pa.RecordBatch) -> Columns:
         """Every compact window, with the ``count`` starts that it stands for, the first ``back`` from its center.
 
@@ -190,6 +202,87 @@ class PassageSearch:
         first = ranges(pieces["first"].to_numpy(), np.diff(offsets))
         return carried | {"first": first, "content": hashes.view(np.int64)}
 
+    def voted_keys(self, docs: pa.RecordBatch) -> Columns:
+        """The keys of those of each document's windows that stand for a start with enough votes."""
+        doc, key, first, end = _unlisted(docs)
+        return {"key": key[agreed_parts(doc, first, end, self.min_votes)[0]]}
+
+    def voted_regions(self, docs: pa.RecordBatch) -> Columns:
+        """The starts that have enough votes from each document's windows, with their surroundings."""
+        doc, first, end = stretches(*_unlisted(docs), self.min_votes)
+        doc, first, end = stretches(doc, np.maximum(first - self.width, 0), end + self.width, 1)
+        return {"doc_id": docs["doc_id"].take(doc), "first": first, "end": end}
+
+    def _echo_marks(self, tokens: np.ndarray, row: np.ndarray, is_echo: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        """Keys, places and kinds for each run of echoes with each shingle near it, and for the ends of long runs."""
+        opens = run_starts(row, tokens)
+        closes = np.roll(opens, -1)
+        first, last = np.flatnonzero(opens & is_echo), np.flatnonzero(closes & is_echo)
+        key, spot, marks = mix(tokens[first]), (row << 32) + np.arange(len(row)), []
+        for side, (facing, nearest) in enumerate([(closes, spot[first] - self.width), (opens, spot[last] + 1)]):
+            low, high = np.searchsorted(spot[facing], [nearest, nearest + self.width])
+            near = np.flatnonzero(facing)[ranges(low, high - low)]
+            marks.append((np.repeat(key, high - low) + tokens[near] + side, near, NEAR_ECHO))
+        order = np.lexsort((key, row[first]))
+        key, first, last = key[order], first[order], last[order]
+        low, high = similar_chains(np.cumsum(run_starts(row[first], key)), first, last + 1, 0, self.width, self.percent)
+        marks += [(key[low], first[low], LONG_ECHO), (key[low] + 1, last[high], LONG_ECHO)]
+        return [(keys, places, np.full(len(keys), kind)) for keys, places, kind in marks]
+
+    def placed_shingles(self, pieces: pa.RecordBatch) -> Columns:
+        """Every shingle, with its place in its document and its kind.
+
+        An echo is one word said over and over. It fits any alignment, so marks around its run are probed for it.
+        """
+        words, word_offsets = from_binary(pieces["words"], np.uint32)
+        tokens, offsets = self._shingles(pieces["words"], self.shingle_words)
+        row, changes, word = owners(offsets), np.cumsum(run_starts(words)), ranges(word_offsets[:-1], np.diff(offsets))
+        is_echo = changes[word] == changes[word + self.shingle_words - 1]
+        own = tokens, np.arange(len(tokens)), np.where(is_echo, ECHO, PLAIN)
+        key, at, kind = map(np.concatenate, zip(own, *self._echo_marks(tokens, row, is_echo)))
+        place = ranges(pieces["first"].to_numpy(), np.diff(offsets))[at]
+        return {"key": key, "doc_id": pieces["doc_id"].to_numpy()[row[at]], "place": place, "kind": kind}
+
+    def probes(self, docs: pa.RecordBatch) -> Columns:
+        """A few of each document's shingles that were seen before, one of which any source of a further cut has.
+
+        Only a chain that would match if a single source had all its shingles can hold a passage. A source then has a
+        mark or the rarest shingle of a run, and also a shingle outside any given cut. The cheaper set is taken, and
+        each probe names the starts to verify.
+        """
+        doc, key, place, kind, holders, cut = _unlisted(docs)
+        owner, first, end = stretches(doc, place, place + 1, 1)
+        opens, last = similar_chains(owner, first, end, 0, self.width, self.percent)
+        owner, first, end = stretches(owner[opens], first[opens], end[last], 1)
+        spot = (doc << 32) + place
+        begun, chain = (np.searchsorted((owner << 32) + edge, spot, "right") for edge in (first, end))
+        inside = np.flatnonzero(chain < begun)
+        inside = inside[np.lexsort((kind[inside], spot[inside]))]
+        chain, key, place, kind, holders, cut = (each[inside] for each in (chain, key, place, kind, holders, cut))
+        rarest = minimizers(spot[inside], np.where(kind == PLAIN, holders, np.inf), self.unbroken) & (kind == PLAIN)
+        rarest |= (kind == NEAR_ECHO) | (kind == LONG_ECHO) & (cut < 0)
+
+        part = np.unique((chain << 32) + cut, return_inverse=True)[1]
+        commonest_first = np.lexsort((-np.bincount(part, holders * (cut >= 0))[part], chain))
+        outside = (cut < 0) | (cut != cut[commonest_first[run_starts(chain)]][chain])
+        # Such a probe is verified along the whole chain, any other only in its surroundings.
+        cost = np.bincount(chain, np.where(outside & (kind == ECHO), np.inf, holders * outside)) * (end - first)
+        whole = (cost < np.bincount(chain, holders * rarest) * self.width)[chain]
+        low, high = np.where(whole, first[chain], place - self.width), np.where(whole, end[chain], place + self.width)
+        taken = np.where(whole, outside, rarest)
+        found = {"key": key, "place": place, "first": np.maximum(low - self.width, 0), "end": high}
+        return {"doc_id": docs["doc_id"].take(owner[chain[taken]])} | {name: found[name][taken] for name in found}
+
+
+def _listed(rows: DataFrame, *fields: str) -> DataFrame:
+    return rows.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("listed"))
+
+
+def _unlisted(docs: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The row of each entry that :func:`_listed` gathered, and then the entries' fields."""
+    entries, offsets = from_lists(docs["listed"])
+    return owners(offsets), *(field.to_numpy().astype(np.int64) for field in entries.flatten())
+
 
 def _shared_windows(corpus: Corpus, search: PassageSearch) -> DataFrame:
     expected = corpus.n_bytes // USUAL_WORD_BYTES * 2 * search.n_hashes // (search.width + 1)
@@ -274,6 +367,77 @@ def _merged(spans: DataFrame, min_words: int) -> DataFrame:
     return settle(merged.where(F.col("end") - F.col("first") >= min_words).drop("run"), "passages")
 
 
+def _cuts(passages: DataFrame) -> DataFrame:
+    return passages.select("doc_id", "first", "end").toDF("cut_id", "cut_first", "cut_end")
+
+
+def _uncovered(starts: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
+    covered = F.expr(f"doc_id = cut_id AND cut_first <= first AND cut_end >= `end` + {search.min_words - 1}")
+    return starts.join(_cuts(passages), covered, "left_anti")
+
+
+def _doubtful_regions(windows: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
+    """The starts that have enough votes but are not cut, and those of any document that share enough keys with them."""
+    unconfirmed = _listed(_uncovered(windows.where("NOT leads"), passages, search), "key", "first", "end")
+    keys = map_slices(unconfirmed, search.voted_keys, "key bigint").distinct()
+    peers = lookup(windows.select("key", "doc_id", "first", "end"), settle(keys, "doubtful_keys"), "key", "doc_id")
+    regions = map_slices(_listed(peers, "first", "end"), search.voted_regions, "doc_id bigint, first int, end int")
+    return settle(regions, "doubtful_regions")
+
+
+def _shared_shingles(regions: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:
+    """The shingles that occur twice in the regions. Of equal texts the earliest stands for all, the rest being cut."""
+    expected = regions.select(F.sum(F.col("end") - F.col("first") + search.width)).first()[0]
+    pieces = _with_words(regions, blocks, search).groupBy("text_key", "first", "words")
+    distinct = pieces.agg(F.min("doc_id").alias("doc_id"))
+    return settle(colliding(distinct, search.placed_shingles, expected, place="i4", kind="i1"), "shared_shingles")
+
+
+def _probes(familiar: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
+    in_cut = F.expr(f"doc_id = cut_id AND cut_first <= place AND cut_end >= place + {search.shingle_words}")
+    marked = familiar.join(_cuts(passages), in_cut, "left").withColumn("cut", F.coalesce("cut_first", F.lit(-1)))
+    by_doc = _listed(marked, "key", "place", "kind", "holders", "cut")
+    schema = "doc_id bigint, key bigint, place int, first int, end int"
+    return settle(map_slices(by_doc, search.probes, schema), "probes")
+
+
+def _probed(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """A candidate for each earlier holder of a probe."""
+    sources = holders.select("key", F.col("doc_id").alias("source_id"), F.col("place").alias("source_place"))
+    paired = lookup(sources, probes, "key", "source_id").where("doc_id > source_id")
+    shift, block = F.col("source_place") - F.col("place"), F.floor(F.col("first") / STARTS_PER_BLOCK)
+    aligned = paired.withColumns({"shift": shift, "block": block}).groupBy("doc_id", "source_id", "shift", "block")
+    found = aligned.agg(F.greatest(F.min("first"), -F.col("shift")).alias("first"), F.max("end").alias("end"))
+    return settle(found.drop("block"), "probed_candidates")
+
+
+def _in_parts(candidates: DataFrame, corpus: Corpus, search: PassageSearch) -> list[DataFrame]:
+    """All the candidates, in parts whose words take about as much room as the corpus."""
+    n_words = candidates.select(F.sum(F.col("end") - F.col("first") + search.min_words)).first()[0] or 0
+    n_parts = -(-4 * n_words // max(corpus.n_bytes, MIN_PART_BYTES))
+    return [candidates.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)) == part) for part in range(n_parts)]
+
+
+def _with_hidden_copies(passages: DataFrame, corpus: Corpus, windows: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add the near copies whose source is not the earliest holder of their min-hashes."""
+    regions = _doubtful_regions(windows, passages, search)
+    if regions.isEmpty():
+        return passages
+    blocks = _word_blocks(corpus, regions.select("doc_id"), search)
+    shared = _shared_shingles(regions, blocks, search)
+    counts = shared.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("source_id"))
+    familiar = lookup(shared.where("NOT leads"), counts, "key", "doc_id").where("doc_id > source_id")
+    # The earliest holders go first, so that a large group of copies is cut before all its pairs would be tried.
+    for holders in shared.where("leads"), shared:
+        probes = _probes(familiar, passages, search)
+        if probes.isEmpty():
+            break
+        for candidates in _in_parts(_probed(probes, holders), corpus, search):
+            passages = _merged(passages.union(_verified(candidates, blocks, search)), search.min_words)
+        familiar = familiar.join(probes.select("doc_id"), "doc_id", "left_semi")
+    return passages
+
+
 @keeping_only_result
 def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Each repeated passage: its ``doc_id``, its words ``[first, end)`` and the earliest ``source_id`` found for it.
@@ -291,12 +455,10 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     blocks = _word_blocks(corpus, involved, search)
     passages = _merged(_verified(candidates, blocks, search), search.min_words)
 
-    cuts = passages.select("doc_id", "first", "end").toDF("cut_id", "cut_first", "cut_end")
-    covered = F.expr(f"doc_id = cut_id AND cut_first <= first AND cut_end >= `end` + {search.min_words - 1}")
-    uncovered = settle(in_mind.join(cuts, covered, "left_anti"), "uncovered_starts")
-    if uncovered.isEmpty():
-        return passages
-    return _merged(passages.union(_verbatim(uncovered, peers, blocks, search)), search.min_words)
+    uncovered = settle(_uncovered(in_mind, passages, search), "uncovered_starts")
+    if not uncovered.isEmpty():
+        passages = _merged(passages.union(_verbatim(uncovered, peers, blocks, search)), search.min_words)
+    return _with_hidden_copies(passages, corpus, windows, search)
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:

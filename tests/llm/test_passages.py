@@ -1,6 +1,7 @@
 """Repeated passages against a search of all windows, and compact windows against their definition."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -135,6 +136,46 @@ def test_a_passage_is_judged_whole_where_no_fifty_of_its_words_match(spark):
     assert sorted(found.collect()) == expected
 
 
+def test_earlier_fragments_do_not_hide_the_source_of_a_near_copy(spark):
+    texts, expected = [], []
+    for size in range(60, 100):
+        passage, changed = invented_words(30_000 + size, size), ["x", "y"][: 1 + size % 2]
+        # Every shingle is first seen in several documents that quote too little to match.
+        fragments = [passage[at : at + 20] for at in range(0, size - 10, 10)] * 3
+        copy = passage[: size // 2] + changed + passage[size // 2 + len(changed) :]
+        texts += [surrounded(doc_id, words) for doc_id, words in enumerate([*fragments, passage, copy], len(texts))]
+        expected += [(len(texts) - 1, len(texts) - 2, 30, 30 + size)]
+    found = find_passages(documents(spark, texts)).select("doc_id", "source_id", "first", "end")
+    assert sorted(found.collect()) == expected
+
+
+def test_a_near_copy_is_cut_beyond_the_part_that_many_documents_quote(spark, as_if_large):
+    passage = invented_words(40_000, 100)
+    quotes = [passage[:80]] * 30 + [passage[70:]]
+    texts = [surrounded(*each) for each in enumerate([*quotes, passage, passage[:80] + ["x"] + passage[81:]])]
+    found = find_passages(documents(spark, texts)).select("doc_id", "first", "end")
+    assert sorted(found.collect()) == [*((doc_id, 30, 110) for doc_id in [*range(1, 30), 31]), (32, 30, 130)]
+
+
+@pytest.mark.parametrize(
+    "source, copy",
+    [
+        pytest.param("c " * 61, "c " * 30 + "x " + "c " * 30, id="one word"),
+        pytest.param(
+            "a " * 30 + "y " + "b " * 30,
+            "a " * 30 + "x " + "b " * 30,
+            id="two words",
+            marks=pytest.mark.xfail(reason="Min-hashes count a repeated shingle once, so votes lack.", strict=True),
+        ),
+    ],
+)
+def test_near_copies_that_only_repeat_words_find_their_source(spark, source, copy):
+    decoys = [[word] * 30 for word in "abc"] + [["a"] * 9 + ["x"] + ["b"] * 9, ["c"] * 9 + ["x"] + ["c"] * 9]
+    texts = [surrounded(*each) for each in enumerate(decoys)] + [source, copy]
+    found = find_passages(documents(spark, texts)).select("doc_id", "source_id", "first", "end")
+    assert found.collect() == [(6, 5, 0, 61)]
+
+
 def test_an_empty_table_has_no_passages(spark):
     cut = remove_passages(documents(spark, []))
     assert cut.columns == ["doc_id", "text", "passages"] and cut.isEmpty()
