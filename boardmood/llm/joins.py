@@ -1,43 +1,17 @@
 """Divides a large table by a list of keys, and moves as little of it as the length of the list allows."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardmood.llm.batches import unused_name
 from boardmood.llm.steps import settle
+from boardmood.operators.sieves import SIEVE_WORDS, sieve
 
 MAX_BROADCAST_KEYS = 1_000_000
-SIEVE_WORDS = 1 << 20
-SIEVE_PROBES = 3
 # A fuller sieve would pass half of the unlisted rows, which no longer pays for reading the table twice.
 MAX_SIEVED_KEYS = 32 * SIEVE_WORDS
 
 
-def _sieve_place(key: Column) -> tuple[Column, Column]:
-    """A key's word in a blocked Bloom filter, and the mask of its bits in that word."""
-    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
-    places = (F.shiftright(hashed, 6 * probe).bitwiseAND(63).cast("int") for probe in range(SIEVE_PROBES))
-    mask = reduce(lambda bits, bit: bits.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
-    return F.shiftrightunsigned(hashed, 6 * SIEVE_PROBES) % SIEVE_WORDS, mask
-
-
-def sieve(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be in the one column of ``keys``, and those whose key is surely not. No row moves.
-
-    The Bloom filter is a broadcast table of at most ``SIEVE_WORDS`` pairs of integers, however many keys there are.
-    """
-    word, bits = unused_name(), unused_name()
-    listed_word, listed_mask = _sieve_place(keys[0])
-    filled = keys.groupBy(listed_word.alias(word)).agg(F.bit_or(listed_mask).alias(bits))
-    words = F.broadcast(settle(filled, "key_sieve"))
-    # Equal values of different types have different hashes.
-    own_word, own_mask = _sieve_place(key.try_cast(keys.schema[0].dataType))
-    passes = (own_word == F.col(word)) & (F.col(bits).bitwiseAND(own_mask) == own_mask)
-    return _matched_and_not(rows, words, passes)
-
-
 def _matched_and_not(rows: DataFrame, table: DataFrame, matches: Column) -> tuple[DataFrame, DataFrame]:
     return rows.join(table, matches, "left_semi"), rows.join(table, matches, "left_anti")
 
@@ -46,7 +20,7 @@ def split_by(rows: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame
     """The rows whose key is in the one column of ``listed``, and the others, among them those with a null key.
 
     Up to ``MAX_BROADCAST_KEYS`` distinct keys are broadcast, which spares shuffling the rows. More are joined, and up
-    to ``MAX_SIEVED_KEYS`` only to the rows that pass a :func:`sieve`. The result is the same either way.
+    to ``MAX_SIEVED_KEYS`` only to the rows that pass a Bloom filter. The result is the same either way.
     """
     name = unused_name()
     keys = settle(listed.toDF(name).distinct(), "listed_keys")
