@@ -3,6 +3,9 @@
 import random
 import re
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,3 +68,19 @@ def assert_clashing_columns_survive(rows, *replaced: str) -> None:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def write_documents(folder, rows: list[tuple]) -> str:
+    """A data folder whose ``documents`` are these rows of id, text and language."""
+    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string())])
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    pq.write_table(table, folder / "documents.parquet")
+    return str(folder)
+
+
+def sql_on_documents(data_dir: str, sql: str) -> list[dict]:
+    """What DuckDB makes of a query over a folder's ``documents``."""
+    with duckdb.connect(config={"memory_limit": "4GB"}) as database:
+        database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        result = database.sql(sql)
+        return [dict(zip(result.columns, row)) for row in result.fetchall()]
