@@ -1,6 +1,6 @@
 """Each corpus operator, applied with its usual settings to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardmood.llm.decontamination import with_contamination
@@ -8,9 +8,11 @@ from boardmood.llm.inputs import BYTE_TOKENIZER, PIECE_MODEL, held_out, read_cor
 from boardmood.llm.language import fit_language_filters, with_language
 from boardmood.llm.near_duplicates import Similarity, find_near_duplicates
 from boardmood.llm.passages import remove_passages
+from boardmood.llm.phrases import find_collocations
 from boardmood.llm.pieces import PieceModel, encode_pieces
 from boardmood.llm.quality_classifier import fit_quality_model, with_quality_score
 from boardmood.llm.quality_rules import fit_vote_model, with_quality_verdict, with_statistics
+from boardmood.llm.secret_scans import BASE_RULES, SecretLedger, scan_secrets
 from boardmood.llm.sharding import text_bytes, write_shards
 from boardmood.llm.token_files import read_token_files, write_token_files
 from boardmood.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, labelled_by_lists, with_url_verdict
@@ -97,3 +99,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, by four-word shingles at a similarity of 0.8."""
     return find_near_duplicates(_texts(spark, data_dir), Similarity(shingle_words=4, percent=80))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words whose parts go together most."""
+    return find_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find.
+
+    Given the folder of an earlier run's ledger, only the texts that are new since then are scanned.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def written(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(spans, ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    found = scan_secrets(_texts(spark, data_dir), SecretLedger(spark, ledger or scratch_folder(spark, "secret_ledger")))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
+        F.sha2(written(of_kinds(*base)), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+    )
