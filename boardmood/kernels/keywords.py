@@ -1,41 +1,82 @@
-"""Respells the few forms in which Perl-style regular expressions differ from Java's, which Spark matches with."""
+"""Respells the forms in which Perl-style regular expressions differ from Java's, which Spark matches with."""
 
 import re
 
 # The POSIX character classes, as Java names them.
 _JAVA_NAMES = "Alnum Alpha ASCII Blank Cntrl Digit Graph Lower Print Punct Space Upper XDigit".split()
 POSIX_CLASSES = {name.lower(): name for name in _JAVA_NAMES} | {"word": "IsWord"}
+# Escapes with a fixed spelling. \K only moves the start of a match, which a search does not report.
+IN_CLASS_ESCAPES = {r"\b": r"\x08", r"\E": "", r"\8": "8", r"\9": "9"}
+OUTER_ESCAPES = {r"\N": r"[^\n]", r"\E": "", r"\K": ""}
+# Java lets a number refer to a group that does not exist, but not a name.
+MISSING_GROUP = r"\k<referenced>"
 
-_ESCAPE = r"\\Q.*?(?:\\E|\Z)|\\[pPxN]\{[^}]*\}|\\."
-_IN_CLASS = re.compile(rf"{_ESCAPE}|\[:(?P<negated>\^?)(?P<posix>\w+):\]|(?P<literal>[\[\]&])", re.DOTALL)
+_REPEAT = r"\{\d+,?\d*\}"
+_ESCAPE = rf"""\\(?: Q.*?(?:\\E|\Z) | [pPxo]\{{[^}}]*\}} | N(?!{_REPEAT})\{{[^}}]*\}}
+                   | x[0-9A-Fa-f]{{0,2}} | [0-7]{{1,3}} | c. | . )"""
+_IN_CLASS = re.compile(
+    rf"(?P<escape>{_ESCAPE}) | \[:(?P<negated>\^?)(?P<posix>\w+):\] | (?P<literal>[\[\]&\#\ ])", re.DOTALL | re.VERBOSE
+)
 _FORMS = re.compile(
-    rf"""\(\?P=(?P<reference>\w+)\) | \\k[<{{'](?P<escaped_reference>\w+)[>}}'] | {_ESCAPE}
+    rf"""(?P<reference> \(\?P=\w+\) | \\k[<{{']\w+[>}}'] | \\g(?:\{{-?\w+\}}|-?[0-9]+) | \\[1-9][0-9]* )
+       | (?P<escape>{_ESCAPE})
        | \[(?P<negated>\^?+)(?P<members>\]?+(?:{_ESCAPE}|\[:\^?\w+:\]|[^\]])*+)\]
-       | (?P<comment>\(\?\#[^)]*\)) | \(\?P?[<'](?P<name>(?!\d)\w+)[>']
-       | \{{\d+,?\d*\}} | \{{,(?P<at_most>\d+)\}} | (?P<brace>\{{)""",
+       | (?P<comment>\(\?\#[^)]*\)) | (?P<group> \((?!\?) | \(\?P?[<'](?P<name>(?!\d)\w+)[>'] )
+       | {_REPEAT} | \{{,(?P<at_most>\d+)\}} | (?P<brace>\{{)""",
     re.DOTALL | re.VERBOSE,
 )
+_HEXADECIMAL = re.compile(r"\\(?:x\{?|N\{U\+)([0-9A-Fa-f]*)\}?")
+_OCTAL = re.compile(r"\\(?:o\{)?([0-7]+)\}?")
+_PROPERTY = re.compile(r"\\([pP])\{(\^?)(.*)\}")
+
+
+def _escape(escape: str) -> str:
+    """An escape that means the same in a class and outside one."""
+    for form, base in (_HEXADECIMAL, 16), (_OCTAL, 8):
+        if code := form.fullmatch(escape):
+            return rf"\x{{{int(code[1] or '0', base):X}}}"
+    if named := _PROPERTY.fullmatch(escape):
+        letter, negated, name = named.groups()
+        prefix = "" if re.match(r"I[sn][A-Z_]|.*=", name) else "Is"
+        return rf"\{letter.swapcase() if negated else letter}{{{prefix}{name}}}"
+    return escape[:2] + escape[2:].upper() if escape.startswith(r"\c") else escape
 
 
 def _in_class(form: re.Match) -> str:
     if form["posix"]:
         return rf"\{'P' if form['negated'] else 'p'}{{{POSIX_CLASSES.get(form['posix'], '')}}}"
-    return "\\" * bool(form["literal"]) + form[0]
+    return "\\" + form[0] if form["literal"] else IN_CLASS_ESCAPES.get(form[0], _escape(form[0]))
+
+
+def _reference(form: re.Match, groups: list[re.Match]) -> str:
+    """A reference to a group by number, by distance or by name, as one by number."""
+    target = re.search(r"(-?\w+)\W?\Z", re.sub(r"\A\\[gk]", "", form[0]))[1]
+    n_opened = sum(group.start() < form.start() for group in groups)
+    if not re.fullmatch(r"-?[0-9]{1,9}", target):
+        numbers = [number for number, group in enumerate(groups, 1) if group["name"] == target]
+    elif (octal := re.match(r"\\[0-7]{1,3}", form[0])) and int(target) > max(n_opened, 9):
+        return _escape(octal[0]) + form[0][octal.end() :]
+    else:
+        number = int(target) + (n_opened + 1) * target.startswith("-")
+        numbers = [number] if 0 < number <= len(groups) else []
+    return f"(?:{'|'.join(rf'\{number}' for number in numbers)})" if numbers else MISSING_GROUP
 
 
-def _respelled(form: re.Match) -> str:
-    # Java's group names are ASCII letters and digits.
-    if name := form["name"]:
-        return f"(?<g{name.encode().hex()}>"
-    if name := form["reference"] or form["escaped_reference"]:
-        return rf"\k<g{name.encode().hex()}>"
+def _respelled(form: re.Match, groups: list[re.Match]) -> str:
+    if form["reference"]:
+        return _reference(form, groups)
+    if form["escape"]:
+        return OUTER_ESCAPES.get(form[0], _escape(form[0]))
     if form["members"]:
         return f"[{form['negated']}{_IN_CLASS.sub(_in_class, form['members'])}]"
     if form["at_most"]:
         return f"{{0,{form['at_most']}}}"
+    if form["group"]:
+        return "("
     return "" if form["comment"] else "\\" * bool(form["brace"]) + form[0]
 
 
 def java_pattern(keyword: str) -> str:
     """The keyword with the same meaning to Java. A malformed one stays malformed."""
-    return _FORMS.sub(_respelled, keyword)
+    groups = [form for form in _FORMS.finditer(keyword) if form["group"]]
+    return _FORMS.sub(lambda form: _respelled(form, groups), keyword)

@@ -29,6 +29,25 @@ MATCHES = {
     "^23{,2}0": 1,
     r"\p{IsHan}{2}|\Q{z\E": 2,
     r"(?<=\{)z|\[$": 2,
+    r"\0|[\b]|\060": 1,
+    r"^\N{2}$": 1,
+    r"\N{U+65B0}\N": 1,
+    r"(a)\g1": 1,
+    r"(2)(3)\g{-1}0": 1,
+    r"(?<one>3)\g{one}|(?<one>a)\k'one'": 2,
+    r"(3)\10": 0,
+    r"\141\o{141}|\x26\x9?": 2,
+    r"[\173-\175]$": 2,
+    r"\p{Han}\p{^Han}": 1,
+    r"zel\Kvo\E\ci?": 3,
+    r"(?x) \] [ #] z": 1,
+    r"(a)\2": None,
+    r"(?:a)[(]\1": None,
+    r"(a)\g{-2}": None,
+    r"(a)\g0": None,
+    r"(?<one>a)\k<two>": None,
+    r"[\N]": None,
+    r"\p{Nothing}": None,
     "(a": None,
     "[a": None,
     "[]": None,
