@@ -1,5 +1,7 @@
 """The analysed snapshot as CSV, the form in which the analysis hands over to dashboards and spreadsheets."""
 
+import csv
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +12,7 @@ from boardmood.files import exists
 from boardmood.functions.tokens import parse_tokens, print_tokens
 from boardmood.schemas import ANALYZED_ARTICLES, STRING, record
 from boardmood.sources.editions import Publication
+from boardmood.sources.first_lines import files_with_first_lines, first_lines
 from boardmood.sources.tables import no_rows
 
 ANALYZED_SNAPSHOT = StructType([field for field in ANALYZED_ARTICLES if field.name != "table_day"])
@@ -23,6 +26,8 @@ _READING = _DIALECT | {"charToEscapeQuoteEscaping": '"', "header": True, "multiL
 # A file with multi-line fields is read by a single task, so files are kept to a modest size.
 ROWS_PER_FILE = 100_000
 
+Header = tuple[str, ...]
+
 
 def write_csv(rows: DataFrame, folder: str, byte_order_mark: bool = False) -> None:
     """Add rows to a folder as CSV files with a header. Spreadsheets need the byte order mark to see UTF-8."""
@@ -43,7 +48,7 @@ def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFram
     """Typed rows from a published snapshot, a folder of CSV files or one file; none if it is missing.
 
     Each file is read by its own header, which may start with a byte order mark and may call the time column ``date``.
-    Empty text and columns that a file lacks load as null.
+    Empty text and columns that a file lacks load as null. Only first lines are read ahead, so each row is read once.
     """
     publication = Publication(spark, location)
     folder = publication.current() if publication.has_editions() else location
@@ -51,9 +56,7 @@ def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFram
         return no_rows(spark, schema)
     files = _files_by_header(spark, folder) if folder == location else _header_of_edition(spark, folder)
     parts = []
-    for line, paths in sorted(files.items()):
-        names = [name.strip(BYTE_ORDER_MARK + '"') for name in line.split(",")]
-        header = [OTHER_COLUMN_NAMES.get(name, name) for name in names]
+    for header, paths in sorted(files.items()):
         if len(set(header)) < len(header):
             raise ValueError(f"{paths[0]} names a column twice.")
         text = spark.read.schema(record(**dict.fromkeys(header, STRING))).options(**_READING).csv(paths)
@@ -66,19 +69,25 @@ def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
     return read_csv(spark, location, ANALYZED_SNAPSHOT).fillna({"clean_content": ""})
 
 
-def _header_of_edition(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+def _header(line: str) -> Header:
+    [names] = csv.reader([line.removeprefix(BYTE_ORDER_MARK)])
+    return tuple(OTHER_COLUMN_NAMES.get(name, name) for name in (each.lstrip(BYTE_ORDER_MARK) for each in names))
+
+
+def _header_of_edition(spark: SparkSession, folder: str) -> dict[Header, list[str]]:
     """One job wrote all of an edition's files, so any one of them tells their header."""
-    return {line.value: [folder] for line in spark.read.text(folder).take(1)}
+    return {_header(line.value): [folder] for line in spark.read.text(folder).take(1)}
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    lines = spark.read.text(folder).where("_metadata.file_block_start = 0 AND value <> ''")
-    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-    headers = numbered.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
-    # A file's address is percent-encoded, while a reader takes plain paths in which it expands wildcards.
-    plain = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    paths = F.sort_array(F.collect_list(F.regexp_replace(plain, r"[\\*?\[\]{}]", r"\\$0")))
-    return dict(headers.groupBy("header").agg(paths).collect())
+def _files_by_header(spark: SparkSession, folder: str) -> dict[Header, list[str]]:
+    """The folder as a whole if its files agree on their columns, and otherwise the files of each kind."""
+    headers = set(map(_header, first_lines(spark, folder)))
+    if len(headers) <= 1:
+        return dict.fromkeys(headers, [folder])
+    files = defaultdict(list)
+    for path, line in files_with_first_lines(spark, folder):
+        files[_header(line)].append(path)
+    return files
 
 
 def _as_text(field: StructField) -> Column:
@@ -86,6 +95,6 @@ def _as_text(field: StructField) -> Column:
     return print_tokens(value) if isinstance(field.dataType, ArrayType) else value.cast("string")
 
 
-def _from_text(field: StructField, header: list[str]) -> Column:
+def _from_text(field: StructField, header: Header) -> Column:
     text = F.nullif(F.col(field.name), F.lit("")) if field.name in header else F.lit(None).cast("string")
     return parse_tokens(text) if isinstance(field.dataType, ArrayType) else text.cast(field.dataType)

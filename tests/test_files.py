@@ -1,12 +1,14 @@
 """CSV snapshots, editions, word files and the working space. All texts here are made up for the tests."""
 
 import csv
+import gzip
 import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 
 from boardmood import scratch
 from boardmood.queries import common_sql, text_sql
@@ -15,7 +17,7 @@ from boardmood.sources.editions import OWN_EDITIONS_KEPT, Publication
 from boardmood.sources.snapshot_csv import ANALYZED_SNAPSHOT, publish_snapshot, read_csv, read_snapshot
 from boardmood.sources.word_files import load_dictionary, load_stop_words
 from tests.odd_tables import DICTIONARY
-from tests.support import assert_same_rows, session_settings, sql_rows, table_rows
+from tests.support import assert_same_rows, plan_of, session_settings, sql_rows, table_rows
 
 
 def analyzed_row(text: str) -> dict:
@@ -64,6 +66,18 @@ def test_files_from_other_tools_load_unchanged_whatever_the_order_of_their_colum
     assert_same_rows(read_csv(spark, str(tmp_path), REPORT_SNAPSHOT).select(*values), [values] * 2)
 
 
+def test_headers_are_learned_without_reading_the_rows_or_changing_the_session(spark, tmp_path):
+    # The files are deliberately cut off after half a megabyte, so that reading any to its end fails.
+    for number, header in enumerate([b"\n\nrow_id,title\n", b'"a, b",date\n'] * 20):
+        (tmp_path / f"{number}.csv.gz").write_bytes(gzip.compress(header + b"1,some title\n" * 40_000, 0)[:-100])
+    settings = spark.conf.getAll
+    rows = read_csv(spark, str(tmp_path), REPORT_SNAPSHOT)
+    assert spark.conf.getAll == settings and SparkSession.getActiveSession().conf.getAll == settings
+    assert len(rows.inputFiles()) == 40 and "Union" in plan_of(rows)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        spark.read.text(str(tmp_path)).count()
+
+
 def test_repeated_snapshots_clear_their_own_editions_and_report_those_of_earlier_runs(spark, tmp_path):
     Publication(spark, str(tmp_path)).publish(spark.range(1))
     for _ in range(OWN_EDITIONS_KEPT + 2):
