@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardmood.operators.hot_keys import lookup
+from boardmood.operators.hot_keys import lookup, will_be_broadcast
 from boardmood.scratch import materialize
 
-# Each pass multiplies the distance covered by this factor, at the price of one join less than it.
-GROWTH = 4
+# Each pass multiplies the distance covered by a factor, at the price of one join less than it. Broadcast joins are
+# cheap to chain. A shuffled one is first sampled for hot pages, which is cheap only on rows that are written down.
+BROADCAST_GROWTH = 4
+SHUFFLED_GROWTH = 2
 
 
 def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -25,24 +27,28 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     jumps = links.select(F.col("page_url").alias("origin"), F.col("next_url").alias("url"))
     known, stride = walks.unionByName(jumps, allowMissingColumns=True), 1
     while True:
-        known, stride = materialize(_extend(known, stride), "chains"), stride * GROWTH
+        growth = BROADCAST_GROWTH if will_be_broadcast(_onward(known)) else SHUFFLED_GROWTH
+        known, stride = materialize(_extend(known, stride, growth), "chains"), stride * growth
         if known.where(depth == stride - 1).isEmpty():
             return known.where(~is_jump).toDF("start_url", "page_url", "depth")
 
 
-def _extend(known: DataFrame, stride: int) -> DataFrame:
-    is_jump = F.col("depth").isNull()
-    jumps = known.where(is_jump).select("origin", "url")
-    stops = [f"stop_{hop}" for hop in range(GROWTH)]
+def _onward(known: DataFrame) -> DataFrame:
+    key = F.struct(F.lit(True).alias("live"), F.col("origin").alias("url"))
+    return known.where(F.col("depth").isNull()).select(key, "url")
+
+
+def _extend(known: DataFrame, stride: int, growth: int) -> DataFrame:
+    is_jump, onward = F.col("depth").isNull(), _onward(known)
+    stops = [f"stop_{hop}" for hop in range(growth)]
     routes = known.withColumnRenamed("url", stops[0])
     for here, there in zip(stops, stops[1:]):
         # Routes that have ended would all meet in the task for the null key, so they get keys of their own.
         key = F.struct(F.col(here).isNotNull().alias("live"), F.coalesce(here, stops[0]).alias("url"))
-        onward = jumps.select(F.struct(F.lit(True).alias("live"), F.col("origin").alias("url")), "url")
         routes = lookup(routes.withColumn("key", key), onward.toDF("key", there), "key", "origin", "left")
     reached = routes.select("origin", "depth", F.posexplode(F.array(*stops)).alias("hops", "url"))
     return (
-        reached.where(F.col("url").isNotNull() & (~is_jump | (F.col("hops") == GROWTH - 1)))
+        reached.where(F.col("url").isNotNull() & (~is_jump | (F.col("hops") == growth - 1)))
         .groupBy("origin", "url", is_jump)
         .agg(F.min(F.col("depth") + F.col("hops") * stride).alias("depth"))
         .select("origin", "url", "depth")

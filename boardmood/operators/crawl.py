@@ -6,6 +6,7 @@ fetches the posts listed under that day. ``listings`` are saved listings as :fun
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,17 @@ from pyspark.sql import functions as F
 from boardmood.functions.dates import parse_listing_date
 from boardmood.functions.text import trim_space
 from boardmood.functions.urls import on_domains
-from boardmood.kernels.forum_pages import PageLayout
 from boardmood.operators.chains import follow_chains
 from boardmood.operators.hot_keys import lookup
-from boardmood.operators.pages import first_fetches, listing_entries, parse_articles, parse_listings, successful
+from boardmood.operators.pages import (
+    PageLayout,
+    listing_entries,
+    parse_articles,
+    parse_chosen,
+    parse_listings,
+    parse_saved,
+    saved_fetch_ids,
+)
 from boardmood.scratch import materialize
 
 REQUEST_FIELDS = ["article_id", "title", "author", "list_date", "push_count"]
@@ -53,8 +61,8 @@ class Crawl:
 
 
 def saved_listings(listing_pages: DataFrame, crawl: Crawl) -> DataFrame:
-    """The first successful fetch of each listing, parsed. Repeats are dropped before the costly parsing."""
-    return parse_listings(first_fetches(successful(listing_pages).drop("fetched_at")), crawl.layout)
+    """The first successful fetch of each listing, parsed."""
+    return parse_saved(listing_pages, partial(parse_listings, layout=crawl.layout))
 
 
 def dated_entries(listings: DataFrame, crawl: Crawl) -> DataFrame:
@@ -124,13 +132,12 @@ def with_date_text(articles: DataFrame) -> DataFrame:
 def assemble_items(requests: DataFrame, article_pages: DataFrame, crawl: Crawl) -> DataFrame:
     """The item of each request whose page was saved, with the page's ``fetched_at``.
 
-    Other pages are dropped before repeated fetches are sorted out. The requests are written down first, so that Spark
-    knows their size: if it can broadcast them, the rest of the archive is never shuffled.
+    First each request is given the id of its page, in a join of narrow rows that has one row for a URL on either
+    side. That is written down, so that its size is known. Then just those pages are parsed, where they are read.
     """
-    requests = materialize(requests, "requests")
-    requested = lookup(successful(article_pages), requests.select("url"), "url", "fetch_id", "left_semi", article_pages)
-    pages = requests.join(first_fetches(requested), "url")
-    return with_date_text(parse_articles(pages, crawl.layout)).select(*ITEM_COLUMNS, "fetched_at")
+    chosen = requests.join(saved_fetch_ids(article_pages), "url").select("fetch_id", *REQUEST_FIELDS)
+    articles = parse_chosen(article_pages, materialize(chosen, "chosen"), partial(parse_articles, layout=crawl.layout))
+    return with_date_text(articles).select(*ITEM_COLUMNS, "fetched_at")
 
 
 def _fetch_outcomes(fetches: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ def _listed(names: Names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows the table to be within its own limit for broadcasts."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
@@ -48,7 +49,7 @@ def lookup(
     the same keys.
     """
     key = _listed(key)
-    salts = None if _will_be_broadcast(table) else _salt_count(rows if like is None else like, key)
+    salts = None if will_be_broadcast(table) else _salt_count(rows if like is None else like, key)
     if salts is None:
         return rows.join(table, key, how)
     salt = f"salt_{uuid4().hex}"

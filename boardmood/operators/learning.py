@@ -87,7 +87,7 @@ def model_tokens(texts: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 @dataclass(frozen=True)
 class LearnedModel:
-    """Token weights as a sentiment model for articles. Without weights it abstains, which reads as 'NEUTRAL'."""
+    """Token weights as a model for texts with the dictionary's key. Without weights it abstains, as 'NEUTRAL'."""
 
     weights: DataFrame | None
     dictionary: Dictionary
@@ -95,12 +95,13 @@ class LearnedModel:
     def predict(self, texts: DataFrame) -> DataFrame:
         if self.weights is None:
             return texts.withColumn("verdict", F.lit(None))
-        tokens = model_tokens(texts.select(*ARTICLE_KEY, "model_text"), self.dictionary)
+        key = list(self.dictionary.key)
+        tokens = model_tokens(texts.select(*key, "model_text"), self.dictionary)
         readable, positive = tokens.where(F.col("model_text").isNotNull()), F.col("positive_probability")
-        verdicts = positive_probabilities(readable, self.weights, ARTICLE_KEY).select(
-            *ARTICLE_KEY, verdict(likelier_label(positive), F.greatest(positive, 1 - positive)).alias("verdict")
+        verdicts = positive_probabilities(readable, self.weights, key).select(
+            *key, verdict(likelier_label(positive), F.greatest(positive, 1 - positive)).alias("verdict")
         )
-        return texts.join(verdicts, ARTICLE_KEY, "left")
+        return texts.join(verdicts, key, "left")
 
 
 def confusion_table(scored: DataFrame) -> DataFrame:

@@ -1,42 +1,52 @@
-"""From saved fetches ``(fetch_id, url, html, fetched_at)`` to the fields on the pages."""
+"""From saved fetches ``(fetch_id, url, html, fetched_at)`` to the fields on the pages.
+
+HTML is by far the bulk of an archive, so it is never shuffled. Which fetches count is settled on ids and URLs, and
+those pages are then parsed in the tasks that read them.
+"""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
 
 from boardmood.functions.dates import parse_header_time
 from boardmood.functions.posts import badge_or_zero
 from boardmood.functions.text import trim_space
 from boardmood.functions.urls import article_id_from_url, on_domains, url_host
-from boardmood.kernels.forum_pages import PageLayout, article_fields, listing_fields, read_pages
-from boardmood.schemas import STRING, record
+from boardmood.operators.hot_keys import will_be_broadcast
+from boardmood.operators.nodes import NodeLists
+from boardmood.operators.sieves import sieve
+from boardmood.sources.tables import in_shares
 
-ENTRY_FIELDS = record(title=STRING, url=STRING, author=STRING, list_date=STRING, badge=STRING)
-LISTING_FIELDS = record(entries=ArrayType(ENTRY_FIELDS), older_url=STRING)
-ARTICLE_FIELDS = record(meta_values=ArrayType(STRING), body=STRING)
 # An article's header gives author, board, title and time, in that order.
 HEADER_TIME_INDEX = 3
 
 
-def _page_fields(pick: Callable, fields: StructType, layout: PageLayout) -> Column:
-    arrow_type = to_arrow_type(fields)
+class PageLayout(NamedTuple):
+    """Where the fields are: an element as ``tag``, ``tag.class`` or ``#id``, after any that must enclose it.
 
-    @F.arrow_udf(fields)
-    def page_fields(urls: pa.Array, pages: pa.Array) -> pa.Array:
-        return pa.array(read_pages(urls.to_pylist(), pages.to_pylist(), pick, layout), arrow_type)
+    The places of an entry's fields apply inside the entry, and those of a comment's inside the comment.
+    """
 
-    # Otherwise Spark copies the call into later filters and reads each page twice.
-    return page_fields.asNondeterministic()("url", "html")
+    entry: str = "div.r-ent"
+    entry_link: str = "div.title a"
+    entry_author: str = "div.meta div.author"
+    entry_date: str = "div.meta div.date"
+    entry_badge: str = "div.nrec span"
+    paging_link: str = "div.btn-group-paging a"
+    older_link_place: int = 2
+    header_value: str = "span.article-meta-value"
+    body: str = "#main-content"
+    comment: str = "#main-content div.push"
+    comment_reader: str = "span.who"
+    comment_text: str = "span.says"
 
 
-def first_fetches(fetches: DataFrame, url: str = "url") -> DataFrame:
-    """The row with the lowest ``fetch_id`` per URL. Each task passes on one row of a much-fetched URL."""
-    others = [column for column in fetches.columns if column != url]
-    return fetches.groupBy(url).agg(F.min_by(F.struct(*others), "fetch_id").alias("first")).select(url, "first.*")
+def first_fetches(fetches: DataFrame) -> DataFrame:
+    """Of rows without HTML, the one with the lowest ``fetch_id`` per URL. A task passes on one row for each URL."""
+    others = [column for column in fetches.columns if column != "url"]
+    return fetches.groupBy("url").agg(F.min_by(F.struct(*others), "fetch_id").alias("first")).select("url", "first.*")
 
 
 def successful(fetches: DataFrame) -> DataFrame:
@@ -44,8 +54,31 @@ def successful(fetches: DataFrame) -> DataFrame:
     return fetches.where(F.col("html").isNotNull())
 
 
+def saved_fetch_ids(fetches: DataFrame) -> DataFrame:
+    """``(url, fetch_id)`` of each URL's saved page, its first successful fetch."""
+    return successful(fetches).groupBy("url").agg(F.min("fetch_id").alias("fetch_id"))
+
+
+def parse_chosen(fetches: DataFrame, chosen: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``parse`` makes of the fetches that have a row in ``chosen``, with that row's columns beside ``fetch_id``.
+
+    Ids within Spark's broadcast limit are sent to the scan. Of more, the scan gets a Bloom filter of fixed size, and
+    the few unwanted pages that pass it are dropped once parsed. The rows are the same either way.
+    """
+    ids, pages = chosen.select("fetch_id"), in_shares(successful(fetches), "fetch_id")
+    if not will_be_broadcast(ids):
+        return parse(sieve(pages, F.col("fetch_id"), ids)[0]).join(chosen, "fetch_id")
+    parsed = parse(pages.join(F.broadcast(ids), "fetch_id"))
+    return parsed if chosen.columns == ids.columns else parsed.join(chosen, "fetch_id")
+
+
+def parse_saved(fetches: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``parse`` makes of each URL's saved page. Repeated fetches are dropped before the costly parsing."""
+    return parse_chosen(fetches, saved_fetch_ids(fetches).select("fetch_id"), parse)
+
+
 def summarize_fetches(fetches: DataFrame) -> DataFrame:
-    """Per URL, its first successful fetch and how often it was tried and failed. No HTML is shuffled."""
+    """Per URL, its first successful fetch and how often it was tried and failed."""
     page = F.struct("fetch_id", "fetched_at", F.length("html").cast("long").alias("html_chars"))
     outcomes = fetches.select("url", F.when(F.col("html").isNotNull(), page).alias("page"))
     return (
@@ -65,11 +98,42 @@ def classify_hosts(urls: DataFrame, domains: tuple[str, ...]) -> DataFrame:
     return urls.select(url).distinct().withColumns({"host": url_host(url), "allowed": on_domains(url, domains)})
 
 
+def _entries(page: NodeLists, layout: PageLayout) -> Column:
+    blocks = page.elements(layout.entry)
+    places = {"author": layout.entry_author, "list_date": layout.entry_date, "badge": layout.entry_badge}
+    texts = [page.first_in(blocks, page.text_field(place)).alias(name) for name, place in places.items()]
+    links = page.first_in(blocks, page.link_field(layout.entry_link)).alias("first_link")
+
+    def entry(found: Column) -> Column:
+        title, url = found["first_link"]["text"], F.nullif(found["first_link"]["link"], F.lit(""))
+        return F.struct(title.alias("title"), url.alias("url"), *(found[name].alias(name) for name in places))
+
+    return F.transform(F.arrays_zip(links, *texts), entry)
+
+
+def _older_link(page: NodeLists, layout: PageLayout) -> Column:
+    def leads_back(button: Column) -> Column:
+        return (button["child_number"] == layout.older_link_place) & button["link"].isNotNull()
+
+    return F.get(F.filter(page.elements(layout.paging_link), leads_back), 0)["link"]
+
+
+def _body(page: NodeLists, layout: PageLayout) -> Column:
+    bodies = page.elements(layout.body)
+    own = F.filter("texts", lambda text: F.get("elements", text["parent"])["pos"] == F.get(bodies, 0)["pos"])
+    return trim_space(F.array_join(own["value"], ""))
+
+
+def _comments(page: NodeLists, layout: PageLayout) -> Column:
+    blocks, places = page.elements(layout.comment), {"reader": layout.comment_reader, "text": layout.comment_text}
+    return F.arrays_zip(*(page.first_in(blocks, page.text_field(place)).alias(name) for name, place in places.items()))
+
+
 def parse_listings(fetches: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
     """``(fetch_id, page_url, entries, older_url)`` for each fetch of a listing."""
-    fields = _page_fields(listing_fields, LISTING_FIELDS, layout)
-    parsed = fetches.select("fetch_id", F.col("url").alias("page_url"), fields.alias("fields"))
-    return parsed.select("fetch_id", "page_url", "fields.*")
+    page = NodeLists(fetches)
+    parsed = page.select(entries=_entries(page, layout), older_link=_older_link(page, layout))
+    return parsed.selectExpr("fetch_id", "url AS page_url", "entries", "nullif(older_link, '') AS older_url")
 
 
 def listing_entries(listings: DataFrame) -> DataFrame:
@@ -88,13 +152,17 @@ def listing_entries(listings: DataFrame) -> DataFrame:
 
 
 def parse_articles(fetches: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
-    """Replace ``html`` by the article's ``meta_values``, ``header_time`` and ``content``."""
-    fields = _page_fields(article_fields, ARTICLE_FIELDS, layout)
-    parsed = fetches.withColumns({"fields": fields, "has_page": F.col("html").isNotNull()})
-    return parsed.withColumns(
-        {
-            "meta_values": F.col("fields.meta_values"),
-            "header_time": parse_header_time(F.get("fields.meta_values", HEADER_TIME_INDEX)),
-            "content": F.when(F.col("has_page"), trim_space(F.col("fields.body"))),
-        }
-    ).drop("html", "fields", "has_page")
+    """Replace ``html`` by the article's ``meta_values``, ``header_time`` and ``content``, in one reading of the page.
+
+    The content is the text directly in the body, without the header, comments or any other nested markup.
+    """
+    page = NodeLists(fetches.withColumn("has_page", F.col("html").isNotNull()))
+    values, content = F.col(page.texts(layout.header_value))["value"], F.when(F.col("has_page"), _body(page, layout))
+    parsed = page.select(meta_values=values, content=content).drop("has_page")
+    return parsed.withColumn("header_time", parse_header_time(F.get("meta_values", HEADER_TIME_INDEX)))
+
+
+def parse_discussions(fetches: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
+    """Replace ``html`` by the article's ``content`` and its ``comments``, each a ``reader`` and a ``text`` or null."""
+    page = NodeLists(fetches)
+    return page.select(content=_body(page, layout), comments=_comments(page, layout))

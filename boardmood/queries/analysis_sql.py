@@ -5,13 +5,15 @@ from boardmood.queries.store_sql import STORE_AFTER_LOAD
 from boardmood.queries.text_sql import USUAL_RULES, cleaning_stages_of, tokens_of
 
 
-def _scored(articles: str, rules: tuple[str, str] = USUAL_RULES) -> str:
+def scored(articles: str, rules: tuple[str, str] = USUAL_RULES, columns: str = ARTICLE_COLUMNS) -> str:
+    """Those columns of the articles, with what the cleaner and the cue model make of their ``content``."""
+
     def cues(effect: str) -> str:
         present = "cue <> '' AND contains(substr(clean_content, 1, 300), cue)"
         return f"(SELECT count(*) FROM sentiment_cues WHERE effect = '{effect}' AND {present})"
 
     return f"""
-SELECT {ARTICLE_COLUMNS}, clean_content,
+SELECT {columns}, clean_content,
        CASE WHEN clean_content = '' THEN 'NEUTRAL' WHEN fails > 0 THEN 'ERROR' WHEN p >= n THEN 'Positive'
             ELSE 'Negative' END AS sentiment_label,
        CASE WHEN clean_content = '' THEN 0.5 WHEN fails > 0 THEN 0.0
@@ -24,11 +26,11 @@ FROM (SELECT *, {cues("positive")} AS p, {cues("negative")} AS n, {cues("fail")}
 def _analyzed(articles: str, rules: tuple[str, str] = USUAL_RULES) -> str:
     return f"""
 SELECT {ARTICLE_COLUMNS}, clean_content, tokens, sentiment_label, sentiment_score
-FROM ({_scored(articles, rules)}) JOIN ({tokens_of(articles, rules)}) USING (table_day, article_id)
+FROM ({scored(articles, rules)}) JOIN ({tokens_of(articles, rules)}) USING (table_day, article_id)
 """
 
 
-_SCORED, _ANALYZED = _scored("daily_articles"), _analyzed("daily_articles")
+_SCORED, _ANALYZED = scored("daily_articles"), _analyzed("daily_articles")
 
 ARTICLE_SENTIMENT = f"SELECT table_day, article_id, sentiment_label, sentiment_score FROM ({_SCORED})"
 WEEKLY_TREND = trend_of(f"(SELECT * FROM ({_SCORED}) WHERE {IN_WINDOW})")
@@ -64,7 +66,7 @@ FROM ({_analyzed("daily_articles", _REVISED_RULES)}) now JOIN ({_SCORED}) earlie
 """
 
 TREND_PER_FILTER_AFTER_LOAD = f"""
-WITH loaded AS MATERIALIZED ({STORE_AFTER_LOAD}), labelled AS MATERIALIZED ({_scored("loaded")})
+WITH loaded AS MATERIALIZED ({STORE_AFTER_LOAD}), labelled AS MATERIALIZED ({scored("loaded")})
 {trend_of(filtered("labelled"), by="filter_id,")}
 """
 

@@ -7,10 +7,13 @@ from boardmood.functions.dates import parse_listing_date
 from boardmood.operators import crawl as crawling
 from boardmood.operators import pages
 from boardmood.operators.crawl import Crawl
+from boardmood.operators.sentiment import SentimentModel, cue_model
+from boardmood.plans.comments import score_comments
 from boardmood.plans.ingest import PageArchive, publish_frontier, retrace_crawl
 from boardmood.queries.inputs import CRAWL, DOMAINS
+from boardmood.schemas import COMMENT_KEY
 from boardmood.scratch import scratch_folder
-from boardmood.sources.tables import read_table, spread
+from boardmood.sources.tables import in_shares, read_table
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -18,11 +21,11 @@ def _fetches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _every_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.parse_listings(spread(read_table(spark, data_dir, "listing_pages")))
+    return pages.parse_listings(in_shares(read_table(spark, data_dir, "listing_pages"), "fetch_id"))
 
 
 def _every_article(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.parse_articles(spread(read_table(spark, data_dir, "article_pages")))
+    return pages.parse_articles(in_shares(read_table(spark, data_dir, "article_pages"), "fetch_id"))
 
 
 def saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +99,12 @@ def crawl_coverage(spark: SparkSession, data_dir: str, crawl: Crawl = CRAWL) ->
     """Per board: how far the crawl got, why it stopped, and how many of the target day's posts it saved."""
     archive = PageArchive.read(spark, data_dir)
     return crawling.coverage(*retrace_crawl(archive, crawl), archive.article_pages, crawl)
+
+
+def reader_comment_sentiment(
+    spark: SparkSession, data_dir: str, domains: tuple[str, ...] = DOMAINS, model: SentimentModel | None = None
+) -> DataFrame:
+    """Score every comment on the saved pages; per article, its own label beside how its readers react."""
+    model = model or cue_model(read_table(spark, data_dir, "sentiment_cues"), COMMENT_KEY)
+    article_pages = read_table(spark, data_dir, "article_pages")
+    return score_comments(article_pages, domains, model, scratch_folder(spark, "comments"))

@@ -56,6 +56,20 @@ ANALYZED_ARTICLES = record(
 ANALYZED_TABLE = record(ANALYZED_ARTICLES, first_seq=BIGINT)
 BODY_KEY = [*ARTICLE_KEY, "first_seq"]
 BODY_LABELS = record(table_day=DATE, article_id=STRING, first_seq=BIGINT, sentiment_label=STRING)
+# The number-th title and badge of an article, and the item that brought them; none did if it was stored already.
+OPENED_REVISIONS = record(
+    table_day=DATE,
+    article_id=STRING,
+    number=BIGINT,
+    title=STRING,
+    push_count=STRING,
+    from_seq=BIGINT,
+    seen_at=LOCAL_TIME,
+)
+COMMENT_KEY = ["url", "position"]
+SCORED_COMMENTS = record(
+    url=STRING, position=T.IntegerType(), reader=STRING, text=STRING, sentiment_label=STRING, sentiment_score=DOUBLE
+)
 REPORT_SNAPSHOT = record(
     row_id=BIGINT,
     article_id=STRING,

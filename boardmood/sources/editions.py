@@ -77,7 +77,7 @@ class Publication:
         with self.new_edition() as folder:
             rows.write.parquet(folder)
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The rows last passed to :meth:`publish`, or none."""
+    def read(self, schema: StructType, table: str = "") -> DataFrame:
+        """The rows last passed to :meth:`publish`, or those of one ``table`` of the current edition; or none."""
         folder = self.current()
-        return self.spark.read.schema(schema).parquet(folder) if folder else no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(f"{folder}/{table}") if folder else no_rows(self.spark, schema)

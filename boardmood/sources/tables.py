@@ -1,5 +1,7 @@
 """Parquet inputs, always read with their declared schemas."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,6 +9,8 @@ from pyspark.sql.types import StructType
 from boardmood.files import exists
 from boardmood.schemas import INPUT_TABLES
 
+MAX_SHARES = 8
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The file or folder that holds an input table."""
@@ -35,3 +39,14 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def in_shares(scan: DataFrame, key: str) -> DataFrame:
+    """:func:`spread` for rows that are cheaper to read again than to shuffle. All rows are kept.
+
+    Up to ``MAX_SHARES`` tasks read each split side by side, and each passes on its own share of the keys.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    n_shares = min(cores // max(scan.rdd.getNumPartitions(), 1), MAX_SHARES)
+    shares = [scan.where(f"pmod(hash({key}), {n_shares}) = {share}") for share in range(n_shares)]
+    return reduce(DataFrame.union, shares) if n_shares > 1 else scan

@@ -6,6 +6,8 @@ into tables that hold the unmatched ones too, and each batch forms just the item
 their fetches from ids and URLs alone, and reads bodies only from the batches that brought those fetches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from boardmood.concurrency import side_by_side
 from boardmood.operators import crawl as crawling
 from boardmood.operators.crawl import ITEM_COLUMNS, REQUEST_FIELDS, Crawl
 from boardmood.operators.hot_keys import lookup
-from boardmood.operators.pages import first_fetches, parse_articles, parse_listings, successful
+from boardmood.operators.pages import first_fetches, parse_articles, parse_saved, successful
 from boardmood.schemas import BIGINT, LOCAL_TIME, STRING, record
 from boardmood.scratch import materialized
 from boardmood.sources.tables import read_if_present
@@ -47,9 +49,9 @@ class PageItems:
     def add_pages(self, fetches: DataFrame, batch: int) -> None:
         """Take in a batch of fetches of both ``kind``s, and revise the items that it concerns."""
         listings, articles = (successful(fetches).where(F.col("kind") == kind) for kind in ("listing", "article"))
-        entries = crawling.wanted_entries(parse_listings(first_fetches(listings), self.crawl.layout), self.crawl)
+        entries = crawling.wanted_entries(crawling.saved_listings(listings, self.crawl), self.crawl)
         entries = entries.unionByName(listings.selectExpr("fetch_id", "url AS page_url"), allowMissingColumns=True)
-        bodies = parse_articles(first_fetches(articles), self.crawl.layout)
+        bodies = parse_saved(articles, partial(parse_articles, layout=self.crawl.layout))
         appends = lambda: self._append("entries", entries, batch), lambda: self._append("articles", bodies, batch)
         side_by_side(self.spark, appends)
         with (

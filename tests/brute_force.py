@@ -98,6 +98,13 @@ def header_values(fetch):
     return _texts(_find([_dom(fetch["html"])], "span", "article-meta-value"))
 
 
+def comments(fetch):
+    root = _dom(fetch["html"])
+    inside = _find([each for each in _find([root], "*") if each.getAttribute("id") == "main-content"], "div", "push")
+    blocks = [block for block in _find([root], "div", "push") if block in inside]
+    return [tuple(_first(_texts(_find([block], "span", name))) for name in ("who", "says")) for block in blocks]
+
+
 def header_time(fetch):
     with suppress(IndexError, ValueError):
         return datetime.strptime(header_values(fetch)[3], "%c")

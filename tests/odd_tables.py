@@ -39,6 +39,10 @@ def article(body, time="Tue Jun  2 12:34:56 2026") -> str:
     return f'<div id="main-content">{header}{body}<div class="push">a comment</div></div>'
 
 
+def comment(reader, text) -> str:
+    return f'<div class="push"><span class="who">{reader}</span><span class="says">{text}</span></div>'
+
+
 def fetches(pages) -> list[dict]:
     """Fetch rows, stored in the reverse order of their ids and with times that run against them."""
     rows = [
@@ -89,6 +93,7 @@ LISTINGS = [
 ]
 BOARDS = ["A", "A", "Loop", "Joins", "Away", "Gap", "Last", "Blank", "Unknown"]
 
+COMMENTS = [("ann", ": 多頭"), ("ann", ": 多頭"), ("ann ", "> 空頭"), ("", "擦鞋童"), ("bob", ""), ("cy", "空<b>x</b>頭")]
 ARTICLE_PAGES = [
     (f"{SITE}/A/1.html", None),
     (f"{SITE}/A/1.html", article("\n漲停<span>lost</span>&lt;多頭&gt;<br>\n<!-- <div> -->tail&nbsp;")),
@@ -105,6 +110,12 @@ ARTICLE_PAGES = [
     (f"{SITE}/A/old.html", article("old", "Fri May 29 23:59:59 2026")),
     (f"{SITE}/A/unreached.html", article("beyond the end of the walk")),
     (f"{SITE}/A/only-in-a-later-fetch.html", article("withdrawn")),
+    (
+        f"{SITE}/A/discussed.html",
+        comment("outside", "多頭")
+        + article("空頭" + "".join(comment(*each) for each in COMMENTS)).removesuffix("</div>")
+        + '<div class="push"><span class="who">cut off</span><span class="says">空頭',
+    ),
     (f"{SITE}/A/unlisted.html", article("x", "Tue Jun  2 12:34:60 2026")),
 ]
 

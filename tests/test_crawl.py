@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from boardmood.operators.chains import follow_chains
+from boardmood.operators import chains
 from boardmood.operators.crawl import Crawl
 from boardmood.queries import analysis, analysis_sql, crawl, store, streams
 from tests import brute_force as plain
@@ -146,7 +146,9 @@ def test_daily_run_reports_the_trend_of_the_ingested_store(spark, data_dir, arch
     assert_same_rows(analysis.daily_run(spark, data_dir), sql_rows(after_ingest, analysis_sql.WEEKLY_TREND))
 
 
-def test_long_merging_and_looping_chains(spark):
+@pytest.mark.parametrize("is_small", [True, False])
+def test_long_merging_and_looping_chains(spark, monkeypatch, is_small):
+    monkeypatch.setattr(chains, "will_be_broadcast", lambda table: is_small)
     chance = random.Random(1)
     links = {f"line {step}": f"line {step + 1}" for step in range(1100)}
     links |= {f"ring {step}": f"ring {(step + 1) % 64}" for step in range(64)}
@@ -160,7 +162,7 @@ def test_long_merging_and_looping_chains(spark):
         while page is not None and page not in depths:
             depths[page], page = len(depths), links.get(page)
         expected += [{"start_url": start, "page_url": page, "depth": depth} for page, depth in depths.items()]
-    visits = follow_chains(
+    visits = chains.follow_chains(
         spark.createDataFrame([(start,) for start in starts], "start_url string"),
         spark.createDataFrame(list(links.items()), "page_url string, next_url string"),
     )

@@ -1,20 +1,18 @@
 """The helpers that run in Python workers. All pages and texts here are made up for the tests."""
 
 import math
-import random
 import subprocess
 import sys
-import time
+from html.parser import HTMLParser
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
 from boardmood.kernels import word_cuts
 from boardmood.kernels.classifiers import FAILED, classify_all
-from boardmood.kernels.forum_pages import PageLayout, article_fields, listing_fields, read_pages
 from boardmood.kernels.links import resolve_link
+from boardmood.kernels.page_nodes import NodeLister
 from tests import brute_force as plain
 
 # The examples of RFC 3986, section 5.4, for the base http://a/b/c/d;p?q.
@@ -51,103 +49,19 @@ def test_links_keep_their_spelling():
     assert resolve_link("http://a/", "") is None
 
 
-@pytest.mark.parametrize(
-    ("inside", "body"),
-    [
-        ("a<div>x<div>y</div>z</div>b</div>after", "ab"),
-        ("a<br>b<BR/>c<img src=x>d<span/>e", "abcde"),
-        ("a<!-- </div> -->b<script>if (1<2) '</div>'</script>c<STYLE a>p{}</style >d", "abcd"),
-        ("1 < 2 <3 &amp;&#x6F32;&nbsp;&unknown; >", "1 < 2 <3 &漲\xa0&unknown; >"),
-        ("a<span title='</div>' x=\">\">x</span>b", "ab"),
-        ("a<span>x</div>after", "a"),
-        ("a</span></b>b", "ab"),
-        ("a<p>x<p>y</p>b<p>z<div></div>c", "abc"),
-        ("a<a href=/x/>link</a>b", "ab"),
-        ("a&#" + "9" * 5000 + ";&#xD800;", "a" + "\N{REPLACEMENT CHARACTER}" * 2),
-        ("a<span cla", "a"),
-        ("a<!-->b<!--->c<!--x--!>d<!-- -- > -->e", "abcde"),
-        ("a<script>x</script foo>b<textarea></div></TEXTAREA/>c", "abc"),
-        ("a<param name=x>b<![if x]>c<![ odd>d<?xml?>e", "abcde"),
-        ("a &amp", "a &"),
-        ("a<!-- never closed </div>", "a"),
-        ("a" + "<b>" * 5000 + "x" + "</b>" * 5000 + "b", "ab"),
-    ],
-    ids=lambda value: value[:30],
-)
-def test_body_is_the_elements_own_text(inside, body):
-    page = f"<!DOCTYPE html><title><div id=main-content></title><span><DIV class=x ID=main-content>{inside}"
-    assert read_pages(["u"], [page], article_fields, PageLayout()) == [([], body)]
-
-
-@pytest.mark.parametrize(
-    ("opening", "repeated"),
-    [("<b>", "</i>"), ("<div class=r-ent>", "<div class=nrec><span>1"), ("", "<!--"), ("", "<a "), ("", "</script ")],
-)
-def test_a_megabyte_of_broken_markup_is_read_in_linear_time(opening, repeated):
-    count, started = 2**20 // len(opening + repeated), time.process_time()
-    page = "<div id=main-content>text" + opening * count + repeated * count
-    assert read_pages(["u"], [page], article_fields, PageLayout()) == [([], "text")]
-    assert time.process_time() - started < 10
-
-
-def test_header_values_come_in_page_order():
-    page = '<span class="a article-meta-value">1<span class=article-meta-value>2<b>x</b></span>3</span><span>y</span>'
-    assert read_pages(["u", "u"], [page, None], article_fields, PageLayout()) == [(["1", "2", "3"], ""), ([], "")]
-
-
-@pytest.mark.parametrize(
-    ("buttons", "older"),
-    [
-        ("text<img><!-- c --><a href=b>", "http://a/b"),
-        ("<script></script><a href=b>", "http://a/b"),
-        ("<a href=a></a><a></a><a href=c></a><p><i></i><a href='d?x=1&copy=2&amp;y'>", "http://a/d?x=1&copy=2&y"),
-        ("<a href=a></a><a href></a><p><i></i><a href=d>", None),
-        ("<a href=a>", None),
-    ],
-)
-def test_older_link_is_a_second_child_with_an_href(buttons, older):
-    page = f'<div class="btn-group-paging">{buttons}'
-    assert read_pages(["http://a/"], [page], listing_fields, PageLayout()) == [([], older)]
-
-
-def test_unclosed_entries_each_keep_their_own_fields():
-    page = "".join(f"<div class=r-ent><div class=meta><div class=author>{number}</div>" for number in range(300))
-    [(entries, _)] = read_pages(["http://a/"], [page], listing_fields, PageLayout())
-    assert [author for _, _, author, _, _ in entries] == list(map(str, range(300)))
-
-
-START_TAGS = [
-    *(f'div class="x {name}"' for name in ("r-ent", "title", "meta", "author", "date", "nrec", "btn-group-paging")),
-    *("DIV ID=main-content", "span", "span class='article-meta-value'", "b data-k='a>b'"),
-]
-LEAVES = ["x", " y\n", "&lt;&#x6F32;", "<br>", "<!-- <div> -->", "<a href='../a?b&amp;c'>t</a>", "<a>u</a>"]
-
-
-def random_markup(chance, depth):
-    if not depth or chance.random() < 0.3:
-        return chance.choice(LEAVES)
-    tag, inside = chance.choice(START_TAGS), [random_markup(chance, depth - 1) for _ in range(chance.randrange(6))]
-    return f"<{tag}>{''.join(inside)}</{tag.split()[0]}>"
-
-
-def test_random_pages_read_as_from_a_document_tree():
-    chance = random.Random(4)
-    for _ in range(600):
-        fetch = {"fetch_id": 0, "url": "http://h/p/q", "html": random_markup(chance, 6)}
-        [(entries, older)], [(values, body)] = (
-            read_pages([fetch["url"]], [fetch["html"]], pick, PageLayout()) for pick in (listing_fields, article_fields)
-        )
-        fields = ["title", "url", "author", "list_date", "push_count"]
-        expected = [tuple(map(each.get, fields)) for each in plain.entries(fetch)]
-        assert [(*each[:-1], each[-1] or "0") for each in entries] == expected
-        assert (older, values, body.strip()) == (plain.older_url(fetch), plain.header_values(fetch), plain.body(fetch))
-
-
-def test_another_layout():
-    layout = PageLayout(entry="li.post", entry_link="a", entry_author="i", entry_date="u", entry_badge="b.votes")
-    page = "<li class=post><a href=1><em>one</em> more</a><i>ann</i><li class=post><u>6/2</u><b class=votes>3"
-    entries = [("one", "http://a/1", "ann", None, None), (None, None, None, "6/2", "3")]
-    assert read_pages(["http://a/"], [page], listing_fields, layout) == [(entries, None)]
+def test_nodes_are_flat_rows_in_document_order():
+    elements, texts = NodeLister().read("http://a/", "x<p id=i class='c d'>1 < 2<!>3<br><a href=b>y</p>z")
+    assert elements == [
+        (1, 1, "p", "i", ["c", "d"], None, 7),
+        (4, 1, "br", None, [], None, 5),
+        (5, 2, "a", None, [], "http://a/b", 7),
+    ]
+    assert texts == [(0, -1, "x"), (2, 0, "1 < 2"), (3, 0, "3"), (6, 2, "y"), (7, -1, "z")]
+
+
+def test_only_the_parsers_public_callbacks_are_overridden():
+    overridden = {name for name in vars(NodeLister) if hasattr(HTMLParser, name) and not name.startswith("__")}
+    assert overridden == {"handle_starttag", "handle_endtag", "handle_data", "handle_comment"}
 
 
 TEXTS = st.lists(st.text("甲乙丙aB1 \n\N{IDEOGRAPHIC SPACE}", max_size=12) | st.text("甲乙", max_size=9), min_size=1)
@@ -210,7 +124,7 @@ def test_a_failure_costs_only_its_own_text(texts, batch_size):
 
 def test_kernels_run_where_the_library_is_not_installed(tmp_path):
     def task():
-        [(_, body)] = read_pages(["u"], ["<p id=main-content>ab c"], article_fields, PageLayout())
+        _, [(_, _, body)] = NodeLister().read("u", "<p id=main-content>ab c")
         return word_cuts.cut_texts([body], word_cuts.longest_match, word_cuts.build_lexicon({})).to_pylist()
 
     worker = "import pickle, sys; sys.modules['boardmood'] = None; print(pickle.load(sys.stdin.buffer)())"
