@@ -22,8 +22,9 @@ from boardmood.plans import ingest, retention
 from boardmood.queries import inputs
 from boardmood.queries.inputs import DOMAINS, RUN_DAY
 from boardmood.schemas import ARTICLE_KEY, QUARANTINE
-from boardmood.scratch import materialize, scratch_folder
+from boardmood.scratch import materialize, scratch_folder, scratch_table
 from boardmood.sources.database import ArticleDatabase, in_process_database
+from boardmood.sources.history import ArticleHistory
 from boardmood.sources.item_log import append_new_items, read_items
 from boardmood.sources.store import ArticleStore
 from boardmood.sources.tables import read_table
@@ -67,6 +68,13 @@ def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_log(merge_versions(_versions(spark, data_dir)), read_table(spark, data_dir, "daily_articles"))
 
 
+def article_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title and vote badge that each article has had in the store and the feed, as written and read back."""
+    history = ArticleHistory(spark, scratch_table(spark, "history"))
+    history.record(read_table(spark, data_dir, "scraped_items"), read_table(spark, data_dir, "daily_articles"))
+    return history.read()
+
+
 def write_daily_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed into an empty store; per day, the items routed there and the rows read back."""
     versions, store = _versions(spark, data_dir), inputs.empty_store(spark)

@@ -63,6 +63,19 @@ SELECT table_day, article_id, CASE
 FROM ({MERGED_VERSIONS}) fed LEFT JOIN daily_articles kept USING (table_day, article_id)
 """
 
+REVISION_HISTORY = f"""
+WITH sightings AS (
+    SELECT table_day, article_id, title, push_count, seq, scraped_at FROM ({_VERSIONS})
+    UNION ALL SELECT table_day, article_id, title, push_count, NULL, NULL FROM daily_articles
+), openings AS (
+    FROM sightings WINDOW in_order AS (PARTITION BY table_day, article_id ORDER BY seq NULLS FIRST)
+    QUALIFY [title, push_count] IS DISTINCT FROM lag([title, push_count]) OVER in_order
+)
+SELECT table_day, article_id, row_number() OVER in_order AS revision, title, push_count, seq AS from_seq,
+       lead(seq) OVER in_order AS to_seq, scraped_at AS seen_at
+FROM openings WINDOW in_order AS (PARTITION BY table_day, article_id ORDER BY seq NULLS FIRST)
+"""
+
 FIRST_LOAD_BY_DAY = f"""
 SELECT table_day, {_TABLE_NAME}, sum(n_versions)::BIGINT AS n_items, count(*) AS n_rows,
        count(*) - count(created_at) AS n_undated

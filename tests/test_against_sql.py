@@ -10,6 +10,7 @@ from boardmood.queries import (
     common_sql,
     crawl,
     crawl_sql,
+    pages_sql,
     reports,
     reports_sql,
     store,
@@ -25,11 +26,19 @@ from tests.support import assert_same_rows, rows_of, sql_rows
 SQL_OF = {
     crawl.saved_pages: crawl_sql.SAVED_PAGES,
     crawl.filter_allowed_domain: crawl_sql.URL_HOSTS,
+    crawl.extract_listing_entries: pages_sql.LISTING_ENTRIES,
+    crawl.extract_older_links: pages_sql.OLDER_LINKS,
+    crawl.extract_article_headers: pages_sql.ARTICLE_HEADERS,
+    crawl.extract_article_bodies: pages_sql.ARTICLE_BODIES,
+    crawl.target_day_requests: pages_sql.TARGET_DAY_REQUESTS,
+    crawl.assemble_items: pages_sql.ASSEMBLED_ITEMS,
+    crawl.reader_comment_sentiment: pages_sql.READER_REACTIONS,
     store.validate_scraped_items: store_sql.ITEM_VERDICTS,
     store.feed_rejections_by_day: store_sql.REJECTIONS_BY_DAY,
     store.recover_listing_dated_items: store_sql.RECOVERED_ITEMS,
     store.merge_item_versions: store_sql.MERGED_VERSIONS,
     store.upsert_change_log: store_sql.CHANGE_LOG,
+    store.article_revision_history: store_sql.REVISION_HISTORY,
     store.write_daily_tables: store_sql.FIRST_LOAD_BY_DAY,
     store.load_scraped_items: store_sql.STORE_AFTER_LOAD,
     store.day_table_inventory: store_sql.DAY_INVENTORY,
