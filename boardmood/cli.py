@@ -15,10 +15,11 @@ from boardmood.functions.text import SYSTEM_MARKERS, WORD_CHARACTERS, Cleaning
 from boardmood.operators.crawl import Crawl
 from boardmood.operators.reports import Request
 from boardmood.operators.segmentation import Dictionary
-from boardmood.plans import analysis, daily, dashboard, ingest, retention, training
+from boardmood.plans import analysis, comments, daily, dashboard, ingest, retention, training
 from boardmood.plans.analysis import Analyzer
 from boardmood.session import build_session
 from boardmood.sources.editions import Publication
+from boardmood.sources.history import ArticleHistory
 from boardmood.sources.models import open_model, open_segmenter
 from boardmood.sources.store import ArticleTable, open_store
 from boardmood.sources.tables import read_table, table_path
@@ -51,6 +52,8 @@ OPTIONS = {
     "store": {"help": "the article store: a catalog table's name, or a JDBC address"},
     "source": {"help": "the store to copy from"},
     "table": {"help": "name of the catalog table of analysed articles"},
+    "history": {"help": "name of the catalog table of article revisions"},
+    "seq": {"type": int, "help": "the number of a feed item"},
     "quarantine": {"help": "folder for rejected items"},
     "snapshot": {"help": "location of the CSV snapshot; a report also reads FILE.parquet or table:NAME"},
     "output": {"help": "where to publish the result"},
@@ -121,6 +124,19 @@ def load_items(spark, feed, store, quarantine):
     return ingest.load_items(spark.read.schema(schemas.ITEM_FEED).parquet(feed), open_store(spark, store), quarantine)
 
 
+@command
+def record_history(spark, feed, store, history):
+    """Keep the titles and vote badges that loading the feed would overwrite. Run it before load-items."""
+    items = spark.read.schema(schemas.ITEM_FEED).parquet(feed)
+    ArticleHistory(spark, history).record(items, open_store(spark, store).read())
+
+
+@command
+def earlier_states(spark, history, seq, output):
+    """Publish every article's title and vote badge as they were after a given feed item."""
+    Publication(spark, output).publish(ArticleHistory(spark, history).states_at(seq))
+
+
 @command
 def copy_store(spark, source, store):
     """Upsert all articles of another store, for instance to move from a database to a catalog table."""
@@ -154,6 +170,14 @@ def reanalyze(spark, store, dictionary, model, table, segmenter="longest"):
     return analysis.apply_cleaning_rules(open_store(spark, store), analyzer, analyzed).count()
 
 
+@command
+def score_comments(spark, archive, domains, dictionary, model, output):
+    """Score the readers' comments on the saved pages, and publish them with a summary for each article."""
+    scorer = open_model(spark, model, Dictionary(load_dictionary(spark, dictionary), schemas.COMMENT_KEY))
+    article_pages = read_table(spark, archive, "article_pages")
+    return comments.score_comments(article_pages, tuple(domains), scorer, output, cleaning=_cleaning(spark)).count()
+
+
 @command
 def report(spark, snapshot, report_time, stop_words, output, range_days=None, keyword=None):
     """Publish the dashboard's five panels."""

@@ -20,8 +20,8 @@ from boardmood.scratch import materialize
 
 WORD_LIST = "array<string>"
 
-# Given the dictionary's (word, frequency) pairs, returns a function from a text to its words.
-SegmenterLoader = Callable[[list[tuple[str, int | None]]], Callable[[str], Iterable[str]]]
+# Given sorted (word, frequency) pairs and the whole dictionary's total, returns a function from a text to its words.
+SegmenterLoader = Callable[[list[tuple[str, int | None]], int], Callable[[str], Iterable[str]]]
 
 
 def total_frequency(entries: DataFrame) -> int:
@@ -46,14 +46,20 @@ class Dictionary:
         words = collect_if_small(self.entries)
         return None if words is None else dict(zip(words["word"].to_pylist(), words["freq"].to_pylist()))
 
+    @cached_property
+    def total(self) -> int:
+        """The :func:`total_frequency` of all entries, by which a word's frequency becomes a probability."""
+        if self.frequencies is None:
+            return total_frequency(self._table)
+        return sum(freq or 1 for freq in self.frequencies.values()) or 1
+
     @cached_property
     def _broadcast(self) -> Broadcast:
         return self.entries.sparkSession.sparkContext.broadcast(word_cuts.build_lexicon(self.frequencies))
 
     @cached_property
-    def _table_and_total(self) -> tuple[DataFrame, int]:
-        table = materialize(self.entries, "dictionary")
-        return table, total_frequency(table)
+    def _table(self) -> DataFrame:
+        return materialize(self.entries, "dictionary")
 
     def cut(self, articles: DataFrame, method: Callable, name: str, result_type: str = WORD_LIST) -> DataFrame:
         """Add what one of the :mod:`word_cuts` methods makes of each article."""
@@ -67,7 +73,7 @@ class Dictionary:
             # Otherwise Spark copies the call into later filters and cuts each text twice.
             return articles.withColumn(name, cut.asNondeterministic()("clean_content"))
 
-        _, total = self._table_and_total
+        total = self.total
 
         def cut_batch(texts: list[str], frequencies: dict[str, int | None]) -> pa.Array:
             return word_cuts.cut_texts(texts, method, word_cuts.build_lexicon(frequencies, total))
@@ -81,7 +87,7 @@ class Dictionary:
         def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
             return cut_batch(texts.to_pylist(), {entry["word"]: entry["freq"] for entry in found.flatten().to_pylist()})
 
-        joined = with_words_found(articles, "clean_content", self._table_and_total[0], self.key)
+        joined = with_words_found(articles, "clean_content", self._table, self.key)
         return joined.withColumn(name, cut.asNondeterministic()("clean_content", "words_found")).drop("words_found")
 
 
@@ -103,20 +109,22 @@ def with_most_probable_tokens(articles: DataFrame, dictionary: Dictionary) -> Da
 def with_supplied_tokens(articles: DataFrame, dictionary: Dictionary, load: SegmenterLoader) -> DataFrame:
     """Add ``tokens`` from an outside segmenter, which each worker loads once and tells the dictionary's words.
 
-    Beyond the broadcast limits it is loaded for each batch with the words that occur in that batch. The tokens are
-    the same, provided that a word has no effect on a text in which it does not occur.
+    Beyond the broadcast limits it is loaded for each batch with the words that occur in that batch. Either way it is
+    told the total of the whole dictionary, the one thing through which a word bears on texts that lack it. A segmenter
+    that divides by that total, and not by the sum of the words it was given, cuts alike on both routes.
     """
+    total = dictionary.total
 
     def split_all(texts: list[str], split: Callable[[str], Iterable[str]]) -> pa.Array:
         return pa.array([list(split(text)) if text else [] for text in texts], pa.list_(pa.string()))
 
     if dictionary.frequencies is None:
         pieces = dictionary.cut_with_words_found(
-            articles, lambda texts, found: split_all(texts, load(sorted(found.items()))), "tokens", WORD_LIST
+            articles, lambda texts, found: split_all(texts, load(sorted(found.items()), total)), "tokens", WORD_LIST
         )
     else:
         entries = articles.sparkSession.sparkContext.broadcast(sorted(dictionary.frequencies.items()))
-        segmenter = once_per_worker(articles.sparkSession, lambda: load(entries.value))
+        segmenter = once_per_worker(articles.sparkSession, lambda: load(entries.value, total))
 
         @F.arrow_udf(WORD_LIST)
         def segment(texts: pa.Array) -> pa.Array:

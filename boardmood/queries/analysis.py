@@ -1,11 +1,13 @@
 """Queries that score the stored articles, and dry runs of the analysis, training and daily jobs."""
 
+import logging
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardmood.files import exists
 from boardmood.functions.dates import days_before, recent_days
 from boardmood.functions.text import SYSTEM_MARKERS, WORD_CHARACTERS, Cleaning
 from boardmood.operators.cleaning import with_clean_content
@@ -42,6 +44,9 @@ REVISED_CLEANING = Cleaning(
 )
 HAND_LABELS_HELD_OUT_FROM = days_before(RUN_DAY, 1)
 SNAPSHOT_HELD_OUT_FROM = REPORT_TIME - timedelta(days=2)
+MODEL_FOLDER = "sentiment_model"
+
+log = logging.getLogger(__name__)
 
 
 def _window(spark: SparkSession, data_dir: str, run_day: date) -> DataFrame:
@@ -54,9 +59,17 @@ def score_sentiment(spark: SparkSession, data_dir: str, model: SentimentModel |
     return scored.select(*ARTICLE_KEY, *SENTIMENT)
 
 
-def score_sentiment_pretrained(spark: SparkSession, data_dir: str, model_folder: str) -> DataFrame:
-    """:func:`score_sentiment` with the pretrained model whose ONNX export is in a folder."""
-    return score_sentiment(spark, data_dir, onnx_model(spark, model_folder))
+def score_sentiment_pretrained(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+    """:func:`score_sentiment` with the pretrained model whose ONNX export is in a folder.
+
+    By default that is ``sentiment_model`` in the data folder; if there is none, the cue model scores, with a warning.
+    A folder that was named must exist.
+    """
+    usual_folder = f"{data_dir}/{MODEL_FOLDER}"
+    if model_folder is None and not exists(spark, usual_folder):
+        log.warning("There is no pretrained model at %s; scoring with the cue model instead.", usual_folder)
+        return score_sentiment(spark, data_dir)
+    return score_sentiment(spark, data_dir, onnx_model(spark, model_folder or usual_folder))
 
 
 def weekly_sentiment_trend(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:

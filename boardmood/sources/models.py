@@ -44,12 +44,16 @@ def transformers_model(name_or_folder: str, batch_size: int = 32) -> PythonModel
 def jieba_segmenter() -> SegmenterLoader:
     """The optional ``jieba`` package as a segmenter. Its hidden Markov model also finds unlisted words."""
 
-    def load(entries: list[tuple[str, int | None]]) -> Callable[[str], Iterable[str]]:
+    def load(entries: list[tuple[str, int | None]], total: int) -> Callable[[str], Iterable[str]]:
         import jieba
 
         segmenter = jieba.Tokenizer()
-        for word, freq in entries:
-            segmenter.add_word(word, freq or None)
+        segmenter.initialize()
+        # Adding a word moves the package's total and the frequencies it suggests, so both are settled beforehand.
+        combined_total = segmenter.total + total
+        for word, freq in [(word, freq or segmenter.suggest_freq(word)) for word, freq in entries]:
+            segmenter.add_word(word, freq)
+        segmenter.total = combined_total
         return segmenter.cut
 
     return load
@@ -88,10 +92,13 @@ def load_token_weights(spark: SparkSession, location: str) -> DataFrame | None:
 
 
 def open_model(spark: SparkSession, address: str, dictionary: Dictionary) -> SentimentModel:
-    """The model at ``cues:PARQUET``, ``learned:FOLDER``, ``onnx:FOLDER`` or ``transformers:NAME``."""
+    """The model at ``cues:PARQUET``, ``learned:FOLDER``, ``onnx:FOLDER`` or ``transformers:NAME``.
+
+    The first two are for texts that have the dictionary's key.
+    """
     match address.split(":", 1):
         case ["cues", location]:
-            return cue_model(spark.read.schema(SENTIMENT_CUES).parquet(location))
+            return cue_model(spark.read.schema(SENTIMENT_CUES).parquet(location), dictionary.key)
         case ["learned", location]:
             return LearnedModel(load_token_weights(spark, location), dictionary)
         case ["onnx", location]:

@@ -1,23 +1,16 @@
-"""Makes an ONNX model folder for the library's pretrained-model path, since none is supplied.
+"""A made-up ONNX model for testing the path that pretrained models take.
 
-The model is a stand-in, not a pretrained network: a tokenizer that knows the sentiment cues, and a graph that
-adds up one pair of logits per token. It has the files, inputs and output of an exported transformer, so
-loading, broadcasting, padding, batching and the fallbacks are the real ones. The ``onnx`` package is not
-installed, so the few protobuf messages are written by hand, with the field numbers of the public onnx.proto.
+It is a tokenizer that knows the sentiment cues, and a graph that adds up one pair of logits per token. It has the
+files, inputs and output of an exported transformer, so loading, padding, batching and the fallbacks are the real
+ones. The few protobuf messages are written by hand, with the field numbers of the public onnx.proto.
 """
 
 import json
+from pathlib import Path
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from boardmood.files import hadoop_path
-from boardmood.operators.lexicons import collect_if_small
-from boardmood.queries import analysis
-from boardmood.scratch import scratch_folder
-from boardmood.sources.tables import read_table
-
 FLOAT, INT64 = 1, 7
 LABELS = ["Negative", "Positive"]
 # A slight lean per token makes a text without cues positive, as in the cue model.
@@ -71,7 +64,7 @@ def _network(token_logits: np.ndarray) -> bytes:
     return _message((1, 8), (7, graph), (8, _message((2, 13))))
 
 
-def write_stand_in_model(spark: SparkSession, effects: dict[str, str]) -> str:
+def write_stand_in_model(folder: Path, effects: dict[str, str]) -> str:
     """Write the model for a map of cues to their effects, and return its folder.
 
     A 'fail' cue gets a token for which the network has no row, so the runtime raises an error on it.
@@ -89,19 +82,7 @@ def write_stand_in_model(spark: SparkSession, effects: dict[str, str]) -> str:
         "tokenizer.json": tokenizer.to_str().encode(),
         "config.json": json.dumps({"id2label": dict(enumerate(LABELS))}).encode(),
     }
-    folder = scratch_folder(spark, "stand_in_model")
+    folder.mkdir()
     for name, content in files.items():
-        file_system, path = hadoop_path(spark, f"{folder}/{name}")
-        stream = file_system.create(path)
-        stream.write(content)
-        stream.close()
-    return folder
-
-
-def score_sentiment_pretrained(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score every stored article through the library's ONNX path with the stand-in model."""
-    cues = collect_if_small(read_table(spark, sf_dir, "sentiment_cues").where("cue <> ''"))
-    if cues is None:
-        raise ValueError("There are too many cues for a stand-in model.")
-    effects = dict(zip(cues["cue"].to_pylist(), cues["effect"].to_pylist()))
-    return analysis.score_sentiment_pretrained(spark, sf_dir, write_stand_in_model(spark, effects))
+        (folder / name).write_bytes(content)
+    return str(folder)

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from boardmood import cli
-from boardmood.queries import reports_sql, terms_sql
+from boardmood.queries import pages_sql, reports_sql, terms_sql
 from boardmood.queries.inputs import CRAWL
 from boardmood.schemas import INPUT_TABLES
 from boardmood.scratch import scratch_table
@@ -82,6 +82,15 @@ def test_the_stages_one_by_one(spark, run, places, tmp_path):
     assert spark.table(places["table"]).where("clean_content RLIKE '[a-z]'").isEmpty()
 
 
+def test_comments_and_history(spark, run, places, odd_dir, tmp_path):
+    run("score-comments --output {out}/comments " + f"{CRAWL_OPTIONS} {MODEL_OPTIONS}")
+    reactions = published(spark, tmp_path / "comments", "reactions")
+    assert_same_rows(reactions, sql_rows(odd_dir, pages_sql.READER_REACTIONS))
+    run("record-history --feed {scraped_items} --store {store} --history {table}")
+    run("earlier-states --history {table} --seq 2 --output {out}/states")
+    assert [row[1:] for row in published(spark, tmp_path / "states").collect()] == [("new", "title 2", "2")]
+
+
 def test_moving_from_a_database_to_a_table(spark, run, places):
     url = in_process_url(spark)
     open_store(spark, url).upsert(spark.read.parquet(places["daily_articles"]))

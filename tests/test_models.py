@@ -1,12 +1,15 @@
 """Sentiment models, segmenters and topics. All texts and labels built here are made up for the tests."""
 
 import json
+import math
 import os
 import random
 import re
+import sys
 from collections import Counter
 from datetime import datetime
 from statistics import mean
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,10 +22,11 @@ from boardmood.operators.topics import NO_TOPIC
 from boardmood.plans.training import imitate_past_labels, learn_words, train_on_hand_labels
 from boardmood.queries import analysis, analysis_sql, inputs, terms, text, text_sql
 from boardmood.schemas import ARTICLE_KEY
-from boardmood.sources.models import open_model, open_segmenter
+from boardmood.sources.models import jieba_segmenter, open_model, open_segmenter
 from boardmood.sources.tables import read_table
 from tests import brute_force as plain
 from tests.odd_tables import DAY, stored, write_tables
+from tests.onnx_stand_in import write_stand_in_model
 from tests.support import assert_same_rows, counting_model, plan_of, rows_of, sql_rows, table_rows
 
 
@@ -85,7 +89,7 @@ def test_long_and_unrepeated_new_words_are_kept_whatever_the_batch(spark, tmp_pa
 
 
 def words_of_frequency_five(articles, dictionary):
-    def load(entries):
+    def load(entries, total):
         words = [word for word, freq in entries if freq == 5]
         return re.compile("|".join([*words, r"\s+", "."]), re.DOTALL).findall
 
@@ -104,6 +108,78 @@ def test_a_supplied_segmenter_is_given_a_dictionary_of_any_size(spark, odd_dir,
     assert [row.tokens for row in sorted(words_of_frequency_five(texts, dictionary).collect())] == [["甲乙丙丁戊"], []]
 
 
+def likeliest_words(articles, dictionary):
+    def load(entries, total):
+        frequencies = dict(entries)
+        return lambda text: plain.most_probable(text, frequencies, total)[0]
+
+    return with_supplied_tokens(articles, dictionary, load)
+
+
+@pytest.mark.parametrize("broadcast_words", [100, 0])
+def test_a_segmenter_that_weighs_words_cuts_alike_on_both_routes(spark, monkeypatch, broadcast_words):
+    # 甲乙 beats 甲 and 乙 only under a total above 100, which it owes to a word that the text lacks.
+    monkeypatch.setattr(lexicons, "MAX_BROADCAST_WORDS", broadcast_words)
+    entries = [("甲", 10), ("乙", 10), ("甲乙", 1), ("丙丁", 1000), ("戊", None), ("己", 0)]
+    dictionary = Dictionary(spark.createDataFrame(entries, "word string, freq long"), key=["line"])
+    texts = spark.createDataFrame([(1, "甲乙")], "line int, clean_content string")
+    assert (dictionary.total, likeliest_words(texts, dictionary).first().tokens) == (1023, ["甲乙"])
+
+
+class MadeUpJieba:
+    """The members that the adapter uses. As in the package, each added word moves the total and later suggestions."""
+
+    def initialize(self):
+        self.total, self.words = 500, {}
+
+    def suggest_freq(self, word):
+        return self.total // 100
+
+    def add_word(self, word, freq):
+        self.words[word], self.total = freq, self.total + freq
+
+    def cut(self, word):
+        return self.words[word], self.total
+
+
+def test_jieba_weighs_a_word_alike_whichever_others_it_is_told(monkeypatch):
+    monkeypatch.setitem(sys.modules, "jieba", SimpleNamespace(Tokenizer=MadeUpJieba))
+    whole, part = ([("丙丁", 1000), ("甲乙", None)][start:] for start in (0, 1))
+    assert jieba_segmenter()(whole, 1001)("甲乙") == jieba_segmenter()(part, 1001)("甲乙") == (5, 1501)
+
+
+def test_onnx_model_gives_the_softmax_of_its_logits_whatever_shares_the_batch(spark, tmp_path):
+    # The last body has its only cue beyond the 300 characters that a model reads.
+    bodies = ["多頭多頭", "空頭", None, "！", "x" * 300 + "空頭"]
+    data_dir = write_tables(tmp_path, daily_articles=[stored(str(n), content=body) for n, body in enumerate(bodies)])
+    model = write_stand_in_model(tmp_path / "export", {"多頭": "positive", "空頭": "negative"})
+    rows = sorted(analysis.score_sentiment_pretrained(spark, data_dir, model).collect())
+    assert [row.sentiment_label for row in rows] == ["Positive", "Negative", "NEUTRAL", "NEUTRAL", "Positive"]
+    margins = [2, 1, 0, 0, 0.001]
+    assert [row.sentiment_score for row in rows] == pytest.approx([1 / (1 + math.exp(-each)) for each in margins])
+
+
+def test_the_data_folders_own_model_labels_every_article_much_as_its_cues_do(spark, data_dir, tmp_path):
+    by_cues = {tuple(row.values())[:2]: row for row in sql_rows(data_dir, analysis_sql.ARTICLE_SENTIMENT)}
+    effects = {row["cue"]: row["effect"] for row in table_rows(data_dir, "sentiment_cues") if row["cue"]}
+    with_model = write_tables(tmp_path, daily_articles=table_rows(data_dir, "daily_articles"))
+    write_stand_in_model(tmp_path / analysis.MODEL_FOLDER, effects)
+    rows = analysis.score_sentiment_pretrained(spark, with_model).collect()
+    assert sorted(row[:2] for row in rows) == sorted(by_cues)
+    labels = [(row.sentiment_label, by_cues[row[:2]]["sentiment_label"]) for row in rows]
+    for fallback in "NEUTRAL", "ERROR":
+        assert all((label == fallback) == (expected == fallback) for label, expected in labels)
+    assert sum(label == expected for label, expected in labels) >= 0.9 * len(rows)
+
+
+def test_without_a_pretrained_model_the_cues_score_unless_a_folder_was_named(spark, odd_dir, tmp_path, caplog):
+    scored = analysis.score_sentiment_pretrained(spark, odd_dir)
+    assert_same_rows(scored, sql_rows(odd_dir, analysis_sql.ARTICLE_SENTIMENT))
+    assert "no pretrained model" in caplog.text
+    with pytest.raises(Exception, match="nowhere"):
+        analysis.score_sentiment_pretrained(spark, odd_dir, f"{tmp_path}/nowhere")
+
+
 # A made-up ONNX graph: logits = Flatten(Gather([[0, 1], [1, 0]], input_ids)). A third token has no row, and fails.
 TWO_WORD_NETWORK = (
     b"\x08\x08:\x85\x01"
