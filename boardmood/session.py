@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -9,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skew is judged by compressed size, and the rows of a hot key compress unusually well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # The JVM and a Python worker each hold copies of a batch of pages or texts, and a larger one is no faster.
+    ARROW_BATCH_BYTES: "4m",
     # A stream repeats more generated classes in each batch than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression makes plans slow to build.
