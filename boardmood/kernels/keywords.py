@@ -8,21 +8,24 @@ POSIX_CLASSES = {name.lower(): name for name in _JAVA_NAMES} | {"word": "IsWord"
 # Escapes with a fixed spelling. \K only moves the start of a match, which a search does not report.
 IN_CLASS_ESCAPES = {r"\b": r"\x08", r"\E": "", r"\8": "8", r"\9": "9"}
 OUTER_ESCAPES = {r"\N": r"[^\n]", r"\E": "", r"\K": ""}
-# Java lets a number refer to a group that does not exist, but not a name.
+# Java accepts a reference to a missing number and a count with nothing to repeat. It refuses these in their place.
 MISSING_GROUP = r"\k<referenced>"
+NOTHING_TO_REPEAT = "(*)"
 
-_REPEAT = r"\{\d+,?\d*\}"
+_REPEAT = r"\{(?:\d+,?\d*|,\d+)\}"
 _ESCAPE = rf"""\\(?: Q.*?(?:\\E|\Z) | [pPxo]\{{[^}}]*\}} | N(?!{_REPEAT})\{{[^}}]*\}}
                    | x[0-9A-Fa-f]{{0,2}} | [0-7]{{1,3}} | c. | . )"""
 _IN_CLASS = re.compile(
     rf"(?P<escape>{_ESCAPE}) | \[:(?P<negated>\^?)(?P<posix>\w+):\] | (?P<literal>[\[\]&\#\ ])", re.DOTALL | re.VERBOSE
 )
 _FORMS = re.compile(
-    rf"""(?P<reference> \(\?P=\w+\) | \\k[<{{']\w+[>}}'] | \\g(?:\{{-?\w+\}}|-?[0-9]+) | \\[1-9][0-9]* )
+    rf"""(?P<stray_repeat> (?: \A | [(|*+?] | \(\?[:=!>] | {_REPEAT} ) {_REPEAT} )
+       | \(\?(?P<reset>\^?)(?P<flags>[aimsux]*)(?P<after_flags>(?:-[imsx]+)?[:)])
+       | (?P<reference> \(\?P=\w+\) | \\k[<{{']\w+[>}}'] | \\g(?:\{{-?\w+\}}|-?[0-9]+) | \\[1-9][0-9]* )
        | (?P<escape>{_ESCAPE})
        | \[(?P<negated>\^?+)(?P<members>\]?+(?:{_ESCAPE}|\[:\^?\w+:\]|[^\]])*+)\]
        | (?P<comment>\(\?\#[^)]*\)) | (?P<group> \((?!\?) | \(\?P?[<'](?P<name>(?!\d)\w+)[>'] )
-       | {_REPEAT} | \{{,(?P<at_most>\d+)\}} | (?P<brace>\{{)""",
+       | \{{,(?P<at_most>\d+)\}} | {_REPEAT} | (?P<brace>\{{)""",
     re.DOTALL | re.VERBOSE,
 )
 _HEXADECIMAL = re.compile(r"\\(?:x\{?|N\{U\+)([0-9A-Fa-f]*)\}?")
@@ -62,7 +65,18 @@ def _reference(form: re.Match, groups: list[re.Match]) -> str:
     return f"(?:{'|'.join(rf'\{number}' for number in numbers)})" if numbers else MISSING_GROUP
 
 
+def _flags(form: re.Match) -> str:
+    """Java has no ``^`` to reset the flags, and limits classes to ASCII by clearing a flag, not by setting ``a``."""
+    on, off = form["flags"].replace("a", ""), form["after_flags"][1:-1] + "U" * ("a" in form["flags"])
+    off += "".join(flag for flag in "imsx" if form["reset"] and flag not in on)
+    return f"(?{on}{'-' * bool(off)}{off}{form['after_flags'][-1]}"
+
+
 def _respelled(form: re.Match, groups: list[re.Match]) -> str:
+    if form["stray_repeat"]:
+        return NOTHING_TO_REPEAT
+    if form["after_flags"]:
+        return _flags(form)
     if form["reference"]:
         return _reference(form, groups)
     if form["escape"]:

@@ -41,6 +41,10 @@ MATCHES = {
     r"\p{Han}\p{^Han}": 1,
     r"zel\Kvo\E\ci?": 3,
     r"(?x) \] [ #] z": 1,
+    r"(?a)\[\w|(?^:ZELVO)$|(?-i)AA": 1,
+    r"(?^i:ZELVO)\*{0}": 3,
+    "{2}": None,
+    "a+{2}": None,
     r"(a)\2": None,
     r"(?:a)[(]\1": None,
     r"(a)\g{-2}": None,
