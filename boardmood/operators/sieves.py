@@ -6,8 +6,6 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardmood.scratch import materialize
-
 SIEVE_WORDS = 1 << 20
 SIEVE_PROBES = 3
 
@@ -28,8 +26,7 @@ def sieve(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, Dat
     """
     hashed, word, bits = (f"{name}_{uuid4().hex}" for name in ("hashed", "word", "bits"))
     listed_word, listed_mask = _place(F.xxhash64(keys[0]))
-    filled = keys.groupBy(listed_word.alias(word)).agg(F.bit_or(listed_mask).alias(bits))
-    words = F.broadcast(materialize(filled, "key_sieve"))
+    words = F.broadcast(keys.withColumn(word, listed_word).groupBy(word).agg(F.bit_or(listed_mask).alias(bits)))
     # Equal values of different types have different hashes. The generator keeps Spark from hashing for every probe.
     probing = rows.withColumn(hashed, F.explode(F.array(F.xxhash64(key.try_cast(keys.schema[0].dataType)))))
     own_word, own_mask = _place(F.col(hashed))
