@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from boardmood import schemas
 from boardmood.functions.text import SYSTEM_MARKERS, WORD_CHARACTERS, Cleaning
 from boardmood.operators.crawl import Crawl
+from boardmood.operators.pages import PageLayout, layout_coverage
 from boardmood.operators.reports import Request
 from boardmood.operators.segmentation import Dictionary
 from boardmood.plans import analysis, comments, daily, dashboard, ingest, retention, training
@@ -31,6 +32,7 @@ from boardmood.streaming.monitor import Monitor
 from boardmood.streaming.pages import PageItems, form_items
 
 CLEANING_SETTINGS = "spark.boardmood.cleaning."
+LAYOUT_SETTINGS = "spark.boardmood.layout."
 
 DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 TIME = {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DD[THH:MM:SS]"}
@@ -62,8 +64,8 @@ OPTIONS = {
     "filters": {"help": "Parquet table of saved dashboard requests"},
     "dictionary": {"help": "file of 'word frequency' lines"},
     "stop_words": {"help": "file of one stop word per line"},
-    "model": {"help": "cues:PARQUET, learned:FOLDER, onnx:FOLDER or transformers:NAME"},
-    "segmenter": {"help": "longest, probable, jieba or learned:FOLDER"},
+    "model": {"help": "cues:PARQUET, learned:FOLDER, onnx:FOLDER, transformers:NAME or python:MODULE:LOADER"},
+    "segmenter": {"help": "longest, probable, jieba, learned:FOLDER or python:MODULE:LOADER"},
     "state_partitions": {"type": int, "help": "partitions of the term counts, fixed at the first start"},
     "byte_order_mark": FLAG | {"help": "mark the files as UTF-8, which spreadsheets need"},
     "sweep": FLAG | {"help": "also remove the older days that missed runs left behind"},
@@ -88,6 +90,15 @@ def _cleaning(spark: SparkSession) -> Cleaning:
     return Cleaning(tuple(markers.split("|")), spark.conf.get(CLEANING_SETTINGS + "kept", WORD_CHARACTERS))
 
 
+def _layout(spark: SparkSession) -> PageLayout:
+    usual = PageLayout()._asdict().items()
+    return PageLayout(*(type(value)(spark.conf.get(LAYOUT_SETTINGS + field, str(value))) for field, value in usual))
+
+
+def _fetches(spark: SparkSession, archive: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, archive, "listing_pages"), read_table(spark, archive, "article_pages")
+
+
 def _analyzer(spark: SparkSession, dictionary: str, model: str, segmenter: str) -> Analyzer:
     words = Dictionary(load_dictionary(spark, dictionary))
     return Analyzer(words, open_model(spark, model, words), open_segmenter(spark, segmenter), _cleaning(spark))
@@ -100,21 +111,27 @@ def _stream(spark: SparkSession, feed: str, schema: StructType) -> DataFrame:
 @command
 def ingest_pages(spark, run_day, archive, domains, store, quarantine, nearest_year=False):
     """Load the posts of the day before the run day from saved pages."""
-    crawl = ingest.crawl_of_run(run_day, tuple(domains), nearest_year)
+    crawl = ingest.crawl_of_run(run_day, tuple(domains), nearest_year, _layout(spark))
     return ingest.ingest_crawl(ingest.PageArchive.read(spark, archive), crawl, open_store(spark, store), quarantine)
 
 
 @command
 def backfill(spark, first_day, last_day, archive, domains, store, quarantine):
     """Load a range of days from all saved pages."""
-    fetches = read_table(spark, archive, "listing_pages"), read_table(spark, archive, "article_pages")
-    return ingest.backfill(*fetches, Crawl(last_day, tuple(domains), first_day), open_store(spark, store), quarantine)
+    crawl = Crawl(last_day, tuple(domains), first_day, layout=_layout(spark))
+    return ingest.backfill(*_fetches(spark, archive), crawl, open_store(spark, store), quarantine)
+
+
+@command
+def check_layout(spark, archive, output):
+    """Publish on how many saved pages each field is found, to catch a change in the forum's markup."""
+    Publication(spark, output).publish(layout_coverage(*_fetches(spark, archive), _layout(spark)))
 
 
 @command
 def frontier(spark, run_day, archive, domains, output, nearest_year=False):
     """Publish the URLs that the crawler still has to fetch."""
-    crawl = ingest.crawl_of_run(run_day, tuple(domains), nearest_year)
+    crawl = ingest.crawl_of_run(run_day, tuple(domains), nearest_year, _layout(spark))
     return ingest.publish_frontier(ingest.PageArchive.read(spark, archive), crawl, output).count()
 
 
@@ -174,8 +191,8 @@ def reanalyze(spark, store, dictionary, model, table, segmenter="longest"):
 def score_comments(spark, archive, domains, dictionary, model, output):
     """Score the readers' comments on the saved pages, and publish them with a summary for each article."""
     scorer = open_model(spark, model, Dictionary(load_dictionary(spark, dictionary), schemas.COMMENT_KEY))
-    article_pages = read_table(spark, archive, "article_pages")
-    return comments.score_comments(article_pages, tuple(domains), scorer, output, cleaning=_cleaning(spark)).count()
+    pages = read_table(spark, archive, "article_pages")
+    return comments.score_comments(pages, tuple(domains), scorer, output, _layout(spark), _cleaning(spark)).count()
 
 
 @command
@@ -211,7 +228,8 @@ def daily_run(spark, run_day, archive, domains, store, dictionary, stop_words, m
     """Ingest, analyse, report and expire. Quarantine, snapshot, panels and progress go under the output folder."""
     outputs = (f"{output}/{name}" for name in ("quarantine", "snapshot", "panels", "progress"))
     locations = daily.Locations(archive, stop_words, store, *outputs)
-    return daily.run_day(spark, run_day, tuple(domains), _analyzer(spark, dictionary, model, segmenter), locations)
+    analyzer = _analyzer(spark, dictionary, model, segmenter)
+    return daily.run_day(spark, run_day, tuple(domains), analyzer, locations, _layout(spark))
 
 
 @command
@@ -239,7 +257,7 @@ def stream_items(spark, feed, store, quarantine, progress, continuous=False):
 def stream_pages(spark, run_day, archive, domains, output, progress, continuous=False):
     """Form the items of the day before the run day as pages arrive in the archive."""
     fetches = (_stream(spark, table_path(archive, f"{kind}_pages"), schemas.PAGES) for kind in ("listing", "article"))
-    items = PageItems(spark, output, ingest.crawl_of_run(run_day, tuple(domains)))
+    items = PageItems(spark, output, ingest.crawl_of_run(run_day, tuple(domains), layout=_layout(spark)))
     form_items(*fetches, items, StreamRun(progress, continuous)).awaitTermination()
 
 

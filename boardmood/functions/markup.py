@@ -1,8 +1,8 @@
-"""Chooses among the nodes of a page, which its row holds as the flat lists ``elements`` and ``texts``.
+"""Cuts a page into tokens, and chooses among its nodes, which its row holds as the lists ``elements`` and ``texts``.
 
-Every node has its ``pos`` in document order, and an element encloses the nodes from there to its ``end``. So nesting
-is a matter of comparing numbers, and two lists are matched by sorting their positions together. However deep or broken
-a page's nesting is, that never compares every node with every other, and no row leaves its task.
+Every node has an even ``pos`` in document order, and an element encloses those between its odd ``start`` and ``end``.
+So nesting is a matter of comparing numbers, and two lists are matched by sorting their numbers together. However deep
+or broken a page's nesting is, that never compares every node with every other, and no row leaves its task.
 
 Lists are passed by column name. An expression in their place would be evaluated again for every node.
 """
@@ -14,23 +14,28 @@ from pyspark.sql import functions as F
 
 _STEP = re.compile(r"(?=.)(?P<tag>[\w-]*)(?:\.(?P<class>[\w:-]+)|#(?P<id>[\w:.-]+))?")
 
-# The elements whose content is not markup, and the forms of tags and comments, as browsers read them.
-_OPAQUE = r"(?:script|style|title|textarea)(?=[\s/>])"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+"""
-_ORDINARY = rf"[^<]++|<(?!{_OPAQUE}{_ATTRIBUTES}(?<!/)>)[a-z]{_ATTRIBUTES}>|<[/?][^>]*+>|<(?![a-z/?!])"
-_OPAQUE_ELEMENT = rf"(<({_OPAQUE}){_ATTRIBUTES}>).*?(</\3)(?=[\s/>])[^>]*+(?=>)"
-_COMMENT = r"(<!)(?:--(?:-?|.*?--!?)|(?!--)[^>]*+)(?=>)"
-_NEXT_TO_EMPTY = rf"(?is)\G((?:{_ORDINARY})*+)(?:{_OPAQUE_ELEMENT}|{_COMMENT}|.*)"
+# A token as browsers see it, and then what is skipped after it. An empty group notes which kind of token it was.
+_TOKEN = rf"""(?isx)
+    ( (?: [^<]++ | <(?![a-z/?!]) )++
+    | <(?<opaque>script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}(?<!/)> (?<isOpaque>)
+    | <[a-z]{_ATTRIBUTES}>
+    | <!-- (?<isComment>)
+    | <[/?!][^>]*+>
+    | (?<isCutOff>)(?=.)
+    )
+    (?: \k<isOpaque> .*?(?=</\k<opaque>[\s/>]|\z) | \k<isComment> (?:-?>|.*?(?:--!?>|\z)) | \k<isCutOff> .+ )?
+"""
 _ABSURD_CHARACTER = r"&#[0-9]{100,};?"
 
 
-def plain_markup(html: Column) -> Column:
-    """The page with its comments, scripts and the like emptied, and without a tag or comment that is cut off.
+def markup_tokens(html: Column) -> Column:
+    """A page's tags and runs of text, in order.
 
-    These are the places where HTML parsers disagree, and they are often most of a page.
+    What comments, scripts and the like contain is left out; it is often most of a page. A cut-off tag is ''.
     """
-    emptied = F.regexp_replace(html, _NEXT_TO_EMPTY, "$1$2$4$5")
-    return F.regexp_replace(emptied, _ABSURD_CHARACTER, "\N{REPLACEMENT CHARACTER}")
+    sane = F.when(html.contains("&#"), F.regexp_replace(html, _ABSURD_CHARACTER, "\N{REPLACEMENT CHARACTER}"))
+    return F.regexp_extract_all(sane.otherwise(html), F.lit(_TOKEN), 1)
 
 
 def selector_steps(selector: str) -> list[str]:
@@ -61,24 +66,22 @@ def texts_directly_in(step: str) -> Column:
     return F.expr(f"filter(texts, node -> {_fits('get(elements, node.parent)', step)})")
 
 
-def _counts_up_to(points: str, marks: str, inclusive: bool = True) -> str:
-    """For each of the ascending points, the number of marks before it, and if ``inclusive`` at it."""
-    odd = f"transform({points}, point -> 2 * point {'+' if inclusive else '-'} 1)"
-    merged = f"sort_array(concat({odd}, transform({marks}, mark -> 2 * mark)))"
-    places = f"array_remove(transform({merged}, (number, place) -> if(number % 2 = 0, -1, place)), -1)"
-    return f"transform({places}, (place, points_before) -> place - points_before)"
+def _places_among(own: str, others: str, parity: int) -> str:
+    """Where each of some ascending numbers of one parity stands once numbers of the other are sorted in."""
+    merged = f"sort_array(concat({own}, {others}))"
+    return f"array_remove(transform({merged}, (number, place) -> if(number % 2 = {parity}, place, -1)), -1)"
 
 
 def inside_any(nodes: str, scopes: str) -> Column:
-    """The nodes that lie in one of the elements ``scopes``: more of those have begun than have ended."""
-    begun = _counts_up_to(f"{nodes}.pos", f"{scopes}.pos", inclusive=False)
-    ended = _counts_up_to(f"{nodes}.pos", f"{scopes}.end")
+    """The nodes that lie in one of the elements ``scopes``: more of those have begun before them than have ended."""
+    begun, ended = (_places_among(f"{nodes}.pos", f"{scopes}.{edge}", parity=0) for edge in ("start", "end"))
     depths = f"zip_with({begun}, {ended}, (begun, ended) -> begun - ended)"
     return F.array_compact(F.expr(f"zip_with({nodes}, {depths}, (node, depth) -> if(depth > 0, node, NULL))"))
 
 
 def first_inside(nodes: str, scopes: str) -> Column:
     """For each of the elements ``scopes``, its ``pos`` and the ``value`` of the first node in it; null if none is."""
-    passed, following = _counts_up_to(f"{scopes}.pos", f"{nodes}.pos"), f"get({nodes}, passed)"
-    found = f"if({following}.pos < scope.end, named_struct('pos', scope.pos, 'value', {following}.value), NULL)"
-    return F.expr(f"zip_with({scopes}, {passed}, (scope, passed) -> {found})")
+    # What stands before the k-th scope is k other scopes and the nodes that it has passed.
+    scope, following = f"{scopes}[k]", f"get({nodes}, place - k)"
+    found = f"if({following}.pos < {scope}.end, named_struct('pos', {scope}.pos, 'value', {following}.value), NULL)"
+    return F.expr(f"transform({_places_among(f'{scopes}.start', f'{nodes}.pos', parity=1)}, (place, k) -> {found})")

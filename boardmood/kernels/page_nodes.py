@@ -1,4 +1,4 @@
-"""Lists the elements and text nodes of pages as flat rows, from the callbacks of the standard HTML parser.
+"""Pairs the tags of pages that Spark has cut into tokens, and lists their elements and text nodes as flat rows.
 
 Nesting is the one thing about a page that Spark's own functions cannot follow. Nothing here knows which nodes matter:
 they are chosen and put together by the expressions in ``functions.markup``.
@@ -6,9 +6,10 @@ they are chosen and put together by the expressions in ``functions.markup``.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable
+from html import unescape
 from html.parser import HTMLParser
+from itertools import islice
 
 import pyarrow as pa
 
@@ -17,92 +18,84 @@ from boardmood.kernels.links import resolve_link
 # HTML elements that never have content, and the open elements that a start tag ends.
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 IMPLIED_ENDS = {"a": "a", "div": "p", "li": "li", "p": "p"}
-NODES_PER_ARRAY = 20_000
+TEXT, START, CHILDLESS, END, OTHER = range(5)
 
+_MARKUP = re.compile(r"(?P<tag></?[a-zA-Z])|<[/?!]|\Z")
 _QUERY_AMPERSAND = re.compile(r"&(?!#?\w+;)", re.ASCII)
 
+# A kind, then the text or the tag's name, and for an element its id, classes and href.
+Token = tuple[int, str, tuple | None]
 
-@dataclass(slots=True)
-class _OpenElement:
-    number: int
-    tag: str
-    n_children: int = 0
 
+class TokenReader(HTMLParser):
+    """Tells what one token is, through the public callbacks of the standard HTML parser."""
 
-class _LinkReader(HTMLParser):
-    """In an attribute an entity needs its semicolon, so that ``?a=1&copy=2`` stays a query string."""
-
-    def read(self, start_tag: str) -> str:
-        self.feed(_QUERY_AMPERSAND.sub("&amp;", start_tag))
-        return self.href
+    def read(self, token: str) -> Token:
+        """In an attribute an entity needs its semicolon, so that ``?a=1&copy=2`` stays a query string."""
+        if not (markup := _MARKUP.match(token)):
+            return TEXT, unescape(token), None
+        self.found = OTHER, "", None
+        if markup["tag"]:
+            self.reset()
+            self.feed(_QUERY_AMPERSAND.sub("&amp;", token))
+        return self.found
 
     def handle_starttag(self, tag, attrs):
-        self.href = dict(reversed(attrs))["href"]
-
-
-class NodeLister(HTMLParser):
-    """Numbers the nodes of one page at a time in document order. It keeps no tree, only the elements that are open."""
+        values = dict(reversed(attrs))
+        href = values["href"] or "" if "href" in values else None
+        details = values.get("id"), (values.get("class") or "").split(), href
+        self.found = CHILDLESS if tag in VOID_TAGS else START, tag, details
 
-    def read(self, url: str, html: str) -> tuple[list[tuple], list[tuple]]:
-        """Elements as ``(pos, child_number, tag, id, classes, link, end)``, and texts as ``(pos, parent, value)``."""
-        self.reset()
-        self.url, self.elements, self.texts, self.pieces, self.n_nodes = url, [], [], None, 0
-        self.open, self.depths = [_OpenElement(-1, "")], defaultdict(list)
-        self.feed(html)
-        self.close()
-        self._close_down_to(1)
-        return self.elements, [(pos, parent, "".join(pieces)) for pos, parent, pieces in self.texts]
-
-    def handle_starttag(self, tag, attrs):
-        if IMPLIED_ENDS.get(tag) == self.open[-1].tag:
-            self._close_down_to(len(self.open) - 1)
-        parent, values = self.open[-1], dict(reversed(attrs))
-        parent.n_children += 1
-        self.depths[tag].append(len(self.open))
-        self.open.append(_OpenElement(len(self.elements), tag))
-        classes, link = (values.get("class") or "").split(), self._link(values["href"]) if "href" in values else None
-        self.elements.append((self.n_nodes, parent.n_children, tag, values.get("id"), classes, link))
-        self.n_nodes, self.pieces = self.n_nodes + 1, None
-        if tag in VOID_TAGS:
-            self._close_down_to(len(self.open) - 1)
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        self.found = CHILDLESS, *self.found[1:]
 
     def handle_endtag(self, tag):
-        # As in a browser, an end tag does not reach out of a div.
-        depths, divs = self.depths.get(tag), self.depths["div"]
-        if depths and not (divs and divs[-1] > depths[-1]):
-            self._close_down_to(depths[-1])
-
-    def handle_data(self, data):
-        if self.pieces is None:
-            self.pieces = []
-            self.texts.append((self.n_nodes, self.open[-1].number, self.pieces))
-            self.n_nodes += 1
-        self.pieces.append(data)
-
-    def handle_comment(self, data):
-        self.pieces = None
-
-    def _link(self, href: str | None) -> str:
-        if href and "&" in (start_tag := self.get_starttag_text()):
-            href = _LinkReader().read(start_tag)
-        return resolve_link(self.url, href) or ""
-
-    def _close_down_to(self, depth: int) -> None:
-        self.pieces = None
-        while len(self.open) > depth:
-            element = self.open.pop()
-            self.depths[element.tag].pop()
-            self.elements[element.number] += (self.n_nodes,)
-
-
-def list_nodes(urls: pa.Array, pages: pa.Array, node_lists: pa.DataType) -> Iterator[pa.Array]:
-    """The elements and texts of each page, a few pages at a time. A failed fetch reads like an empty page."""
-    lister, held, n_nodes = NodeLister(), [], 0
-    for url, html in zip(urls, pages):
-        held.append(lister.read(url.as_py(), html.as_py() or ""))
-        n_nodes += lister.n_nodes
-        if n_nodes >= NODES_PER_ARRAY:
-            yield pa.array(held, node_lists)
-            held, n_nodes = [], 0
-    if held:
-        yield pa.array(held, node_lists)
+        self.found = END, tag, None
+
+
+def nest(url: str, tokens: Iterable[Token]) -> tuple[list[tuple], list[tuple]]:
+    """Elements as ``(pos, child_number, tag, id, classes, link, start, end)``, texts as ``(pos, parent, value)``."""
+    elements, texts, pieces, pos = [], [], None, -2
+    # For each open element, outermost first: its place in the list, its tag and its number of children so far.
+    path, depths = [[-1, "", 0]], defaultdict(list)
+
+    def close_down_to(depth: int) -> None:
+        while len(path) > depth:
+            place, tag, _ = path.pop()
+            depths[tag].pop()
+            elements[place] += (pos + 1,)
+
+    for kind, value, details in tokens:
+        if kind == TEXT:
+            if pieces is None:
+                texts.append((pos := pos + 2, path[-1][0], pieces := []))
+            pieces.append(value)
+            continue
+        if kind == END:
+            # As in a browser, an end tag does not reach out of a div, and one that ends nothing is passed over.
+            if not (own := depths[value]) or depths["div"][-1:] > own[-1:]:
+                continue
+            close_down_to(own[-1])
+        elif kind != OTHER:
+            if IMPLIED_ENDS.get(value) == path[-1][1]:
+                close_down_to(len(path) - 1)
+            (element_id, classes, href), parent = details, path[-1]
+            parent[2] += 1
+            link = href and resolve_link(url, href)
+            depths[value].append(len(path))
+            path.append([len(elements), value, 0])
+            elements.append((pos := pos + 2, parent[2], value, element_id, classes, link, pos + 1))
+            if kind == CHILDLESS:
+                close_down_to(len(path) - 1)
+        pieces = None
+    close_down_to(1)
+    return elements, [(pos, parent, "".join(pieces)) for pos, parent, pieces in texts]
+
+
+def list_nodes(urls: pa.Array, pages: pa.Array, node_lists: pa.DataType) -> pa.Array:
+    """The elements and texts of each page, given as a list of tokens. A failed fetch reads like an empty page."""
+    coded = pages.flatten().dictionary_encode()
+    meanings = list(map(TokenReader().read, coded.dictionary.to_numpy(zero_copy_only=False)))
+    tokens, sizes = map(meanings.__getitem__, coded.indices.to_numpy().tolist()), pages.value_lengths().fill_null(0)
+    return pa.array((nest(url, islice(tokens, n)) for url, n in zip(urls.to_pylist(), sizes.to_pylist())), node_lists)

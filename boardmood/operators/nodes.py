@@ -1,7 +1,6 @@
 """Turns HTML into lists of nodes, and selects from those lists. Nothing here shuffles or knows the forum."""
 
 from collections.abc import Iterator
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,7 @@ from boardmood.functions.markup import (
     elements_like,
     first_inside,
     inside_any,
-    plain_markup,
+    markup_tokens,
     selector_steps,
     texts_directly_in,
 )
@@ -22,10 +21,13 @@ from boardmood.schemas import STRING, record
 
 INT = IntegerType()
 # An element is its parent's child_number-th, from 1. Its link is absolute, '' for an empty href and null without one.
-ELEMENT = record(pos=INT, child_number=INT, tag=STRING, id=STRING, classes=ArrayType(STRING), link=STRING, end=INT)
+ELEMENT = record(
+    pos=INT, child_number=INT, tag=STRING, id=STRING, classes=ArrayType(STRING), link=STRING, start=INT, end=INT
+)
 # A text's parent is a place in the list of elements, or -1.
 TEXT_NODE = record(pos=INT, parent=INT, value=STRING)
 NODE_LISTS = record(elements=ArrayType(ELEMENT), texts=ArrayType(TEXT_NODE))
+PAGES_PER_STEP = 128
 
 
 def with_nodes(fetches: DataFrame) -> DataFrame:
@@ -35,10 +37,11 @@ def with_nodes(fetches: DataFrame) -> DataFrame:
     @F.arrow_udf(NODE_LISTS)
     def page_nodes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for urls, pages in batches:
-            yield from list_nodes(urls, pages, arrow_type)
+            for start in range(0, len(urls), PAGES_PER_STEP):
+                yield list_nodes(urls.slice(start, PAGES_PER_STEP), pages.slice(start, PAGES_PER_STEP), arrow_type)
 
     # Otherwise Spark copies the call into later filters and reads each page twice.
-    nodes = page_nodes.asNondeterministic()("url", plain_markup(F.col("html")))
+    nodes = page_nodes.asNondeterministic()("url", markup_tokens(F.col("html")))
     kept = [column for column in fetches.columns if column != "html"]
     return fetches.select(*kept, nodes.alias("nodes")).select(*kept, "nodes.*")
 
@@ -50,26 +53,26 @@ class NodeLists:
     """
 
     def __init__(self, fetches: DataFrame):
-        self._fetches, self._numbers = fetches, count()
+        self._fetches = fetches
         self._layers: list[dict[str, Column]] = []
         self._layer_of: dict[str, int] = {}
-        self._fitting: dict[str, str] = {}
+        self._selected: dict[str, str] = {}
 
     def define(self, nodes: Column, *sources: str) -> str:
         """Name an expression over the page's nodes and the lists ``sources``."""
-        name, layer = f"nodes_{next(self._numbers)}", max((self._layer_of.get(each, -1) for each in sources), default=-1)
-        self._layer_of[name] = layer + 1
-        if layer + 1 == len(self._layers):
+        name, layer = f"nodes_{len(self._layer_of)}", max((self._layer_of[each] + 1 for each in sources), default=0)
+        if layer == len(self._layers):
             self._layers.append({})
-        self._layers[layer + 1][name] = nodes
+        self._layers[layer][name], self._layer_of[name] = nodes, layer
         return name
 
     def elements(self, selector: str) -> str:
         """The elements that a selector names, in document order."""
         *around, step = selector_steps(selector)
-        if step not in self._fitting:
-            self._fitting[step] = self.define(elements_like(step))
-        return self._within(self._fitting[step], around)
+        if selector not in self._selected:
+            found = self._within(self.elements(step), around) if around else self.define(elements_like(step))
+            self._selected[selector] = found
+        return self._selected[selector]
 
     def texts(self, selector: str) -> str:
         """The text nodes directly in those elements, in document order."""

@@ -62,14 +62,13 @@ def saved_fetch_ids(fetches: DataFrame) -> DataFrame:
 def parse_chosen(fetches: DataFrame, chosen: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """What ``parse`` makes of the fetches that have a row in ``chosen``, with that row's columns beside ``fetch_id``.
 
-    Ids within Spark's broadcast limit are sent to the scan. Of more, the scan gets a Bloom filter of fixed size, and
-    the few unwanted pages that pass it are dropped once parsed. The rows are the same either way.
+    Rows within Spark's broadcast limit are sent to the scan, so ``parse`` must pass their columns through. Of more, the
+    scan gets a Bloom filter of fixed size, and the few unwanted pages that pass it are dropped once parsed.
     """
-    ids, pages = chosen.select("fetch_id"), in_shares(successful(fetches), "fetch_id")
-    if not will_be_broadcast(ids):
-        return parse(sieve(pages, F.col("fetch_id"), ids)[0]).join(chosen, "fetch_id")
-    parsed = parse(pages.join(F.broadcast(ids), "fetch_id"))
-    return parsed if chosen.columns == ids.columns else parsed.join(chosen, "fetch_id")
+    pages = in_shares(successful(fetches), "fetch_id")
+    if will_be_broadcast(chosen):
+        return parse(pages.join(F.broadcast(chosen), "fetch_id"))
+    return parse(sieve(pages, F.col("fetch_id"), chosen.select("fetch_id"))[0]).join(chosen, "fetch_id")
 
 
 def parse_saved(fetches: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -166,3 +165,28 @@ def parse_discussions(fetches: DataFrame, layout: PageLayout = PageLayout()) ->
     """Replace ``html`` by the article's ``content`` and its ``comments``, each a ``reader`` and a ``text`` or null."""
     page = NodeLists(fetches)
     return page.select(content=_body(page, layout), comments=_comments(page, layout))
+
+
+def _selector_counts(fetches: DataFrame, selectors: dict[str, str]) -> DataFrame:
+    def counted(pages: DataFrame) -> DataFrame:
+        page = NodeLists(pages)
+        return page.select(**{field: F.size(page.elements(selector)) for field, selector in selectors.items()})
+
+    def totals(field: str) -> Column:
+        pages = F.count("*").alias("n_pages"), F.count_if(F.col(field) > 0).alias("n_pages_with")
+        return F.struct(F.lit(field).alias("field"), *pages, F.zeroifnull(F.sum(field)).alias("n_elements"))
+
+    return parse_saved(fetches, counted).agg(F.array(*map(totals, selectors)).alias("all")).select(F.inline("all"))
+
+
+def layout_coverage(listing_pages: DataFrame, article_pages: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
+    """Per ``field`` of the layout: the saved pages of its kind, those that have its element, and all such elements.
+
+    When a forum changes its markup, extraction does not fail but quietly finds nothing. This shows which field went.
+    """
+    in_listing = {"entry": layout.entry, "paging_link": layout.paging_link}
+    in_article = {"header_value": layout.header_value, "body": layout.body, "comment": layout.comment}
+    for block, selectors in ("entry", in_listing), ("comment", in_article):
+        inner = {field: place for field, place in layout._asdict().items() if field.startswith(f"{block}_")}
+        selectors |= {field: f"{selectors[block]} {place}" for field, place in inner.items()}
+    return _selector_counts(listing_pages, in_listing).union(_selector_counts(article_pages, in_article))

@@ -26,8 +26,9 @@ def score_comments(
     model that joins its texts to a table must have been made with ``COMMENT_KEY`` as their key.
     """
     spark = article_pages.sparkSession
-    texts, publication = discussion_texts(article_pages, domains, layout), Publication.at(spark, location)
-    with materialized(score_discussions(texts, model, cleaning), "scored") as scored, publication.new_edition() as folder:
+    texts = score_discussions(discussion_texts(article_pages, domains, layout), model, cleaning)
+    publication = Publication.at(spark, location)
+    with materialized(texts, "scored_texts") as scored, publication.new_edition() as folder:
         reactions = reader_reactions(scored)
         writes = (
             lambda: only_comments(scored).write.parquet(f"{folder}/comments"),

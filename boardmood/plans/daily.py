@@ -7,6 +7,7 @@ from datetime import date, datetime, time
 from pyspark.sql import SparkSession
 
 from boardmood.files import exists, write_marker
+from boardmood.operators.pages import PageLayout
 from boardmood.operators.reports import Request
 from boardmood.plans.analysis import Analyzer, analyze_window
 from boardmood.plans.dashboard import build_dashboard
@@ -30,7 +31,14 @@ class Locations:
     progress: str
 
 
-def run_day(spark: SparkSession, day: date, domains: tuple[str, ...], analyzer: Analyzer, at: Locations) -> list[str]:
+def run_day(
+    spark: SparkSession,
+    day: date,
+    domains: tuple[str, ...],
+    analyzer: Analyzer,
+    at: Locations,
+    layout: PageLayout = PageLayout(),
+) -> list[str]:
     """Run the stages that are not yet marked as done for this day, in order, and return their names.
 
     A stage that stopped before its mark was set simply runs again, which neither loses nor doubles rows.
@@ -38,7 +46,7 @@ def run_day(spark: SparkSession, day: date, domains: tuple[str, ...], analyzer:
     store, everything = open_store(spark, at.store), Request(datetime.combine(day, time.min))
     stages = {
         "ingest": lambda: ingest_crawl(
-            PageArchive.read(spark, at.archive), crawl_of_run(day, domains), store, at.quarantine
+            PageArchive.read(spark, at.archive), crawl_of_run(day, domains, layout=layout), store, at.quarantine
         ),
         "analyze": lambda: analyze_window(store, day, analyzer, at.snapshot),
         "report": lambda: build_dashboard(spark, at.snapshot, everything, at.stop_words, at.panels),

@@ -20,6 +20,7 @@ from boardmood.operators.items import (
     rejected_items,
     route_to_days,
 )
+from boardmood.operators.pages import PageLayout
 from boardmood.operators.upserts import SEQUENCE_COLUMNS
 from boardmood.schemas import ITEM_FEED, QUARANTINE
 from boardmood.scratch import materialize, materialized
@@ -45,9 +46,11 @@ class PageArchive:
         return cls(*(read_table(spark, folder, name) for name in ("start_urls", "listing_pages", "article_pages")))
 
 
-def crawl_of_run(run_day: date, domains: tuple[str, ...], nearest_year: bool = False) -> Crawl:
+def crawl_of_run(
+    run_day: date, domains: tuple[str, ...], nearest_year: bool = False, layout: PageLayout = PageLayout()
+) -> Crawl:
     """A scheduled run collects the day before it, which is the latest complete one."""
-    return Crawl(days_before(run_day, 1), domains, nearest_year=nearest_year)
+    return Crawl(days_before(run_day, 1), domains, nearest_year=nearest_year, layout=layout)
 
 
 def _screen(items: DataFrame, quarantine: str, take: Callable[[DataFrame], T]) -> T:

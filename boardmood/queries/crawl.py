@@ -13,7 +13,7 @@ from boardmood.plans.ingest import PageArchive, publish_frontier, retrace_crawl
 from boardmood.queries.inputs import CRAWL, DOMAINS
 from boardmood.schemas import COMMENT_KEY
 from boardmood.scratch import scratch_folder
-from boardmood.sources.tables import in_shares, read_table
+from boardmood.sources.tables import read_table, spread
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -21,11 +21,11 @@ def _fetches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _every_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.parse_listings(in_shares(read_table(spark, data_dir, "listing_pages"), "fetch_id"))
+    return pages.parse_listings(spread(read_table(spark, data_dir, "listing_pages")))
 
 
 def _every_article(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.parse_articles(in_shares(read_table(spark, data_dir, "article_pages"), "fetch_id"))
+    return pages.parse_articles(spread(read_table(spark, data_dir, "article_pages")))
 
 
 def saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,11 @@ def extract_article_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _every_article(spark, data_dir).select("fetch_id", "url", "content")
 
 
+def page_layout_coverage(spark: SparkSession, data_dir: str, crawl: Crawl = CRAWL) -> DataFrame:
+    """On how many saved pages each field of the layout is found. A drop shows that the forum's markup has changed."""
+    return pages.layout_coverage(*_fetches(spark, data_dir), crawl.layout)
+
+
 def date_listing_entries(spark: SparkSession, data_dir: str, crawl: Crawl = CRAWL) -> DataFrame:
     """Each linked entry's date, how it lies to the target day, and its date if the nearest year is meant."""
     nearest = parse_listing_date(F.col("list_date"), crawl.target_day, nearest_year=True)

@@ -12,6 +12,7 @@ _TOKEN = (
     r"(?is)<!--.*?(-->|$)|<script.*?(</script>|$)|<style.*?(</style>|$)|<title.*?(</title>|$)"
     rf"|<[a-z/!]{_IN_TAG}*(>|$)|([^<]|<[^a-z/!<]|<$)+"
 )
+_ENTITIES = """MAP {'&amp': '&', '&lt': '<', '&gt': '>', '&quot': '"', '&nbsp': chr(160)}"""
 _CHILDLESS = "'', 'br', 'hr', 'img', 'link', 'meta', 'script', 'style', 'title'"
 
 
@@ -19,7 +20,7 @@ def _decoded(text: str) -> str:
     return f"""array_to_string([CASE
         WHEN regexp_full_match(part, '&#[0-9]+;?') THEN chr(trim(part, '&#;')::INT)
         WHEN regexp_full_match(part, '(?i)&#x[0-9a-f]+;?') THEN chr(('0' || trim(part, '&#;'))::INT)
-        ELSE coalesce(MAP {{'&amp': '&', '&lt': '<', '&gt': '>', '&quot': '"', '&nbsp': chr(160)}}[rtrim(part, ';')], part)
+        ELSE coalesce({_ENTITIES}[rtrim(part, ';')], part)
     END FOR part IN regexp_extract_all({text}, '&#?[0-9a-zA-Z]*;?|[^&]+')], '')"""
 
 
@@ -57,7 +58,8 @@ WITH tokens AS (
     ON node.fetch_id = opening.fetch_id AND node.depth = opening.depth + 1 AND node.pos > opening.pos
 ), elements AS MATERIALIZED (
     SELECT fetch_id, pos, tag, last, {_attribute("id")} AS id, {_decoded(_attribute("href"))} AS href,
-           list_append([tag || '.' || name FOR name IN string_split({_attribute("class")}, ' ')], tag) AS names,
+           list_concat([tag || '.' || name FOR name IN string_split({_attribute("class")}, ' ')], [tag, '#' || id])
+           AS names,
            row_number() OVER (PARTITION BY fetch_id, parent ORDER BY pos) AS child_number
     FROM (
         SELECT node.*, if(node.step = 0, node.pos, coalesce(closing.pos, 2147483647)) AS last
@@ -65,7 +67,8 @@ WITH tokens AS (
         ON node.fetch_id = closing.fetch_id AND node.depth + 1 = closing.depth AND node.pos < closing.pos
     )
 ), texts AS MATERIALIZED (
-    SELECT fetch_id, pos, parent, {_decoded("token")} AS value FROM placed WHERE NOT regexp_matches(token, '^<[a-zA-Z/!]')
+    SELECT fetch_id, pos, parent, {_decoded("token")} AS value
+    FROM placed WHERE NOT regexp_matches(token, '^<[a-zA-Z/!]')
 )"""
 
 
@@ -174,3 +177,34 @@ SELECT url, article.sentiment_label AS article_label, count(reader) AS n_comment
 FROM ({scored("pages", columns="url")}) article LEFT JOIN ({scored("said", columns="url, reader")}) comment USING (url)
 GROUP BY url, article_label
 """
+
+
+def _coverage(kind: str, selectors: dict[str, str]) -> str:
+    saved, counts = f"(SELECT fetch_id FROM ({SAVED_PAGES}) WHERE kind = '{kind}' AND fetch_id IS NOT NULL)", []
+    for field, selector in selectors.items():
+        found = _named(selector.split()[0])
+        for name in selector.split()[1:]:
+            found = f"(FROM {_named(name)} own SEMI JOIN {found} around ON {_inside('own', 'around')})"
+        counts.append(f"""
+SELECT '{field}' AS field, count(DISTINCT fetch_id) AS n_pages,
+       count(DISTINCT fetch_id) FILTER (pos IS NOT NULL) AS n_pages_with, count(pos) AS n_elements
+FROM {saved} LEFT JOIN {found} USING (fetch_id)""")
+    return f"({_with_nodes(f'{kind}_pages')} {' UNION ALL '.join(counts)})"
+
+
+_LISTING_FIELDS = {
+    "entry": "div.r-ent",
+    "entry_link": "div.r-ent div.title a",
+    "entry_author": "div.r-ent div.meta div.author",
+    "entry_date": "div.r-ent div.meta div.date",
+    "entry_badge": "div.r-ent div.nrec span",
+    "paging_link": "div.btn-group-paging a",
+}
+_ARTICLE_FIELDS = {
+    "header_value": "span.article-meta-value",
+    "body": "#main-content",
+    "comment": "#main-content div.push",
+    "comment_reader": "#main-content div.push span.who",
+    "comment_text": "#main-content div.push span.says",
+}
+LAYOUT_COVERAGE = f"{_coverage('listing', _LISTING_FIELDS)} UNION ALL {_coverage('article', _ARTICLE_FIELDS)}"

@@ -1,6 +1,7 @@
 """Sentiment models and segmenters that come from files or optional packages."""
 
 from collections.abc import Callable, Iterable
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,10 @@ def jieba_segmenter() -> SegmenterLoader:
 
 
 def open_segmenter(spark: SparkSession, address: str) -> Segmenter:
-    """The segmenter ``longest``, ``probable`` or ``jieba``, or the one with the word list at ``learned:FOLDER``."""
+    """The segmenter ``longest``, ``probable`` or ``jieba``, or the one with the word list at ``learned:FOLDER``.
+
+    ``python:MODULE:LOADER`` names a ``SegmenterLoader`` of your own, in a module that the executors can import.
+    """
     match address.split(":", 1):
         case ["longest"]:
             return with_tokens
@@ -72,7 +76,10 @@ def open_segmenter(spark: SparkSession, address: str) -> Segmenter:
             if Publication(spark, location).current() is None:
                 raise FileNotFoundError(f"No word list has been saved at {location}.")
             return statistical_segmenter(Publication(spark, location).read(WORD_FREQUENCIES))
-    raise ValueError(f"{address!r} is none of longest, probable, jieba and learned:FOLDER.")
+        case ["python", name]:
+            load = resolve_name(name)
+            return lambda articles, dictionary: with_supplied_tokens(articles, dictionary, load)
+    raise ValueError(f"{address!r} is none of longest, probable, jieba, learned:FOLDER and python:MODULE:LOADER.")
 
 
 def save_token_weights(spark: SparkSession, weights: DataFrame | None, location: str) -> None:
@@ -94,7 +101,8 @@ def load_token_weights(spark: SparkSession, location: str) -> DataFrame | None:
 def open_model(spark: SparkSession, address: str, dictionary: Dictionary) -> SentimentModel:
     """The model at ``cues:PARQUET``, ``learned:FOLDER``, ``onnx:FOLDER`` or ``transformers:NAME``.
 
-    The first two are for texts that have the dictionary's key.
+    The first two are for texts that have the dictionary's key. ``python:MODULE:LOADER`` names the ``load`` of a
+    :class:`PythonModel`, in a module that the executors can import.
     """
     match address.split(":", 1):
         case ["cues", location]:
@@ -105,4 +113,6 @@ def open_model(spark: SparkSession, address: str, dictionary: Dictionary) -> Sen
             return onnx_model(spark, location)
         case ["transformers", name]:
             return transformers_model(name)
-    raise ValueError(f"{address!r} does not start with cues:, learned:, onnx: or transformers:")
+        case ["python", name]:
+            return PythonModel(resolve_name(name))
+    raise ValueError(f"{address!r} does not start with cues:, learned:, onnx:, transformers: or python:")

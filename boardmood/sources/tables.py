@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from boardmood.files import exists
 from boardmood.schemas import INPUT_TABLES
 
-MAX_SHARES = 8
+MAX_SHARES = 4
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -30,6 +30,7 @@ SQL_OF = {
     crawl.extract_older_links: pages_sql.OLDER_LINKS,
     crawl.extract_article_headers: pages_sql.ARTICLE_HEADERS,
     crawl.extract_article_bodies: pages_sql.ARTICLE_BODIES,
+    crawl.page_layout_coverage: pages_sql.LAYOUT_COVERAGE,
     crawl.target_day_requests: pages_sql.TARGET_DAY_REQUESTS,
     crawl.assemble_items: pages_sql.ASSEMBLED_ITEMS,
     crawl.reader_comment_sentiment: pages_sql.READER_REACTIONS,

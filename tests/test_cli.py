@@ -91,6 +91,12 @@ def test_comments_and_history(spark, run, places, odd_dir, tmp_path):
     assert [row[1:] for row in published(spark, tmp_path / "states").collect()] == [("new", "title 2", "2")]
 
 
+def test_a_layout_that_no_longer_fits_shows_in_its_coverage(spark, run, tmp_path):
+    with session_settings(spark, {cli.LAYOUT_SETTINGS + "entry_date": "time.posted"}):
+        run("check-layout --archive {data} --output {out}/layout")
+    assert published(spark, tmp_path / "layout").where("n_elements = 0").select("field").collect() == [("entry_date",)]
+
+
 def test_moving_from_a_database_to_a_table(spark, run, places):
     url = in_process_url(spark)
     open_store(spark, url).upsert(spark.read.parquet(places["daily_articles"]))

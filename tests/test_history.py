@@ -42,7 +42,8 @@ def test_a_load_that_reached_only_some_days_is_completed_and_any_state_restored(
     history.record(*inputs)
     assert_same_rows(history.read(), sql_rows(odd_dir, store_sql.REVISION_HISTORY))
     for seq in 0, 2, 6, 99:
-        then = write_tables(tmp_path, daily_articles=STORED, scraped_items=[each for each in ITEMS if each["seq"] <= seq])
+        applied = [each for each in ITEMS if each["seq"] <= seq]
+        then = write_tables(tmp_path, daily_articles=STORED, scraped_items=applied)
         expected = sql_rows(then, f"SELECT {STATE_COLUMNS} FROM ({store_sql.STORE_AFTER_LOAD})")
         assert_same_rows(history.states_at(seq), expected)
 

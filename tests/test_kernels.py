@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from boardmood.kernels import word_cuts
 from boardmood.kernels.classifiers import FAILED, classify_all
 from boardmood.kernels.links import resolve_link
-from boardmood.kernels.page_nodes import NodeLister
+from boardmood.kernels.page_nodes import TokenReader, nest
 from tests import brute_force as plain
 
 # The examples of RFC 3986, section 5.4, for the base http://a/b/c/d;p?q.
@@ -50,18 +50,19 @@ def test_links_keep_their_spelling():
 
 
 def test_nodes_are_flat_rows_in_document_order():
-    elements, texts = NodeLister().read("http://a/", "x<p id=i class='c d'>1 < 2<!>3<br><a href=b>y</p>z")
+    tokens = ["x", "<p id=i class='c d'>", "1 ", "</b>", "&lt; 2", "<!--", "3", "<br>", "<a href=b>", "y", "</p>", "z"]
+    elements, texts = nest("http://a/", map(TokenReader().read, tokens))
     assert elements == [
-        (1, 1, "p", "i", ["c", "d"], None, 7),
-        (4, 1, "br", None, [], None, 5),
-        (5, 2, "a", None, [], "http://a/b", 7),
+        (2, 1, "p", "i", ["c", "d"], None, 3, 13),
+        (8, 1, "br", None, [], None, 9, 9),
+        (10, 2, "a", None, [], "http://a/b", 11, 13),
     ]
-    assert texts == [(0, -1, "x"), (2, 0, "1 < 2"), (3, 0, "3"), (6, 2, "y"), (7, -1, "z")]
+    assert texts == [(0, -1, "x"), (4, 0, "1 < 2"), (6, 0, "3"), (12, 2, "y"), (14, -1, "z")]
 
 
 def test_only_the_parsers_public_callbacks_are_overridden():
-    overridden = {name for name in vars(NodeLister) if hasattr(HTMLParser, name) and not name.startswith("__")}
-    assert overridden == {"handle_starttag", "handle_endtag", "handle_data", "handle_comment"}
+    overridden = {name for name in vars(TokenReader) if hasattr(HTMLParser, name) and not name.startswith("__")}
+    assert overridden == {"handle_starttag", "handle_startendtag", "handle_endtag"}
 
 
 TEXTS = st.lists(st.text("甲乙丙aB1 \n\N{IDEOGRAPHIC SPACE}", max_size=12) | st.text("甲乙", max_size=9), min_size=1)
@@ -124,7 +125,7 @@ def test_a_failure_costs_only_its_own_text(texts, batch_size):
 
 def test_kernels_run_where_the_library_is_not_installed(tmp_path):
     def task():
-        _, [(_, _, body)] = NodeLister().read("u", "<p id=main-content>ab c")
+        _, [(_, _, body)] = nest("u", map(TokenReader().read, ["<p id=main-content>", "ab c"]))
         return word_cuts.cut_texts([body], word_cuts.longest_match, word_cuts.build_lexicon({})).to_pylist()
 
     worker = "import pickle, sys; sys.modules['boardmood'] = None; print(pickle.load(sys.stdin.buffer)())"

@@ -108,12 +108,19 @@ def test_a_supplied_segmenter_is_given_a_dictionary_of_any_size(spark, odd_dir,
     assert [row.tokens for row in sorted(words_of_frequency_five(texts, dictionary).collect())] == [["甲乙丙丁戊"], []]
 
 
-def likeliest_words(articles, dictionary):
-    def load(entries, total):
-        frequencies = dict(entries)
-        return lambda text: plain.most_probable(text, frequencies, total)[0]
+def load_likeliest_words(entries, total):
+    frequencies = dict(entries)
+    return lambda text: plain.most_probable(text, frequencies, total)[0]
 
-    return with_supplied_tokens(articles, dictionary, load)
+
+def load_optimist():
+    return lambda texts: [("Positive", 1.0)] * len(texts)
+
+
+def test_a_model_can_be_named_by_its_loader(spark):
+    texts = spark.createDataFrame([("甲",), ("",)], "clean_content string").coalesce(1)
+    rows = with_sentiment(texts, open_model(spark, f"python:{__name__}:load_optimist", None)).collect()
+    assert rows == [("甲", "Positive", 1.0), ("", "NEUTRAL", 0.5)]
 
 
 @pytest.mark.parametrize("broadcast_words", [100, 0])
@@ -123,6 +130,7 @@ def test_a_segmenter_that_weighs_words_cuts_alike_on_both_routes(spark, monkeypa
     entries = [("甲", 10), ("乙", 10), ("甲乙", 1), ("丙丁", 1000), ("戊", None), ("己", 0)]
     dictionary = Dictionary(spark.createDataFrame(entries, "word string, freq long"), key=["line"])
     texts = spark.createDataFrame([(1, "甲乙")], "line int, clean_content string")
+    likeliest_words = open_segmenter(spark, f"python:{__name__}:load_likeliest_words")
     assert (dictionary.total, likeliest_words(texts, dictionary).first().tokens) == (1023, ["甲乙"])
 
 
