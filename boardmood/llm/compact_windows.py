@@ -10,22 +10,38 @@ import numpy as np
 from boardmood.llm.arrays import GOLDEN, cover_counts, offsets_of, owners, ranges, run_starts
 
 
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _possible_centers(values: np.ndarray, width: int) -> np.ndarray:
+    """The places that hold the least of some ``width`` consecutive values."""
+    least = np.pad(_sliding(np.minimum, values, width), (width - 1, min(width - 1, len(values))))
+    return np.flatnonzero(values == _sliding(np.maximum, least, width))
+
+
 def compact_windows(values: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``left``, ``center`` and ``right`` of the nodes that span at least ``width`` values, for the tree of every row.
 
     The trees are built from their roots, a level of all of them at a time. Of equal minima the leftmost is the parent,
-    and the whole chain of them is taken in one level, so repetitive text makes no deeper descent.
+    and the whole chain of them is taken in one level, so repetitive text makes no deeper descent. Only the few places
+    that can be such a node are searched. Values must not be negative.
     """
-    left, right = offsets[:-1], offsets[1:]
+    left, right, places = offsets[:-1], offsets[1:], _possible_centers(values, width)
     found = [(left[:0],) * 3]
     while (wide := right - left >= width).any():
         left, right = left[wide], right[wide]
-        sizes = right - left
-        starts = offsets_of(sizes)[:-1]
-        level = values[ranges(left, sizes)]
+        low = np.searchsorted(places, left)
+        sizes = np.searchsorted(places, right) - low
+        starts, inside = offsets_of(sizes)[:-1], places[ranges(low, sizes)]
+        level = values[inside]
         minima = np.flatnonzero(level == np.repeat(np.minimum.reduceat(level, starts), sizes))
         node = np.searchsorted(starts, minima, "right") - 1
-        center, is_first = left[node] + minima - starts[node], run_starts(node)
+        center, is_first = inside[minima], run_starts(node)
         own_left = np.where(is_first, left[node], np.roll(center, 1) + 1)
         found.append((own_left, center, right[node]))
         left, right = np.append(own_left, center[np.roll(is_first, -1)] + 1), np.append(center, right)
@@ -34,23 +50,74 @@ def compact_windows(values: np.ndarray, offsets: np.ndarray, width: int) -> tupl
     return left[wide], center[wide], right[wide]
 
 
+def repeats_within(tokens: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Each longest range of starts from which ``width`` tokens of a row hold some token at least ``times`` > 1 times.
+
+    Returns the place of the token's first occurrence there, ``times``, and the ``first`` and ``end`` of the starts.
+    """
+    short, recurs = tokens.astype(np.uint32), np.zeros(len(tokens), bool)
+    for distance in range(1, min(width, len(tokens))):
+        equal = np.flatnonzero(short[distance:] == short[:-distance])
+        recurs[equal] = recurs[equal + distance] = True
+    places = np.flatnonzero(recurs)
+    places = places[np.argsort(tokens[places], kind="stable")]
+    row = np.searchsorted(offsets, places, "right") - 1
+    kind, leading = np.cumsum(run_starts(tokens[places], row)), np.arange(len(places))
+    found = [(places[:0],) * 4]
+    for times in range(2, width + 1):
+        leading = leading[leading + times <= len(places)]
+        first = np.maximum(places[leading + times - 1] - width + 1, offsets[row[leading]])
+        end = np.minimum(places[leading], offsets[row[leading] + 1] - width) + 1
+        held = np.flatnonzero((kind[leading] == kind[leading + times - 1]) & (first < end))
+        if not len(held):
+            break
+        leading, first, end = leading[held], first[held], end[held]
+        opens = run_starts(kind[leading]) | (first > np.roll(end, 1))
+        found.append((places[leading[opens]], np.full(opens.sum(), times), first[opens], end[np.roll(opens, -1)]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def stretches(group: np.ndarray, first: np.ndarray, end: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
     """``group``, ``first`` and ``end`` of the maximal stretches in at least ``depth`` of a group's intervals."""
-    points, place = np.unique(np.append((group << 32) + first, (group << 32) + end), return_inverse=True)
-    deep = cover_counts(place[: len(first)], place[len(first) :], len(points)) >= depth
-    edges = points[np.flatnonzero(np.diff(deep, prepend=False))]
-    return edges[0::2] >> 32, edges[0::2] & 0xFFFFFFFF, edges[1::2] & 0xFFFFFFFF
+    # A place is that deep if, for some n, n + depth intervals have begun there and at most n have ended.
+    begins = np.sort((group << 32) + first)[depth - 1 :]
+    ends = np.sort((group << 32) + end)[: len(begins)]
+    begins, ends = begins[begins < ends], ends[begins < ends]
+    opens = begins > np.append(-1, ends[:-1])
+    return begins[opens] >> 32, begins[opens] & 0xFFFFFFFF, ends[np.roll(opens, -1)] & 0xFFFFFFFF
+
 
+def labelled_unions(group: np.ndarray, label: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The unions of a group's touching intervals with one label, as the index of one of those, a first and an end."""
+    order = np.lexsort((label, group))
+    opens = run_starts(group[order], label[order])
+    number, first, end = stretches(np.cumsum(opens) - 1, first[order], end[order], 1)
+    return order[opens][number], first, end
 
-def agreed_parts(group: np.ndarray, first: np.ndarray, end: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-    """The indexes of the intervals that meet such a stretch, and their extent from the first meeting to the last."""
-    owner, starts, ends = stretches(group, first, end, depth)
+
+def agreed_parts(
+    group: np.ndarray, voter: np.ndarray, first: np.ndarray, end: np.ndarray, depth: int
+) -> tuple[np.ndarray, ...]:
+    """The indexes of the intervals that meet a stretch on which ``depth`` of a group's voters agree.
+
+    With them comes their extent from the first such meeting to the last.
+    """
+    vote, *voted = labelled_unions(group, voter, first, end)
+    owner, starts, ends = stretches(group[vote], *voted, depth)
     low = np.searchsorted((owner << 32) + ends, (group << 32) + first, "right")
     high = np.searchsorted((owner << 32) + starts, (group << 32) + end) - 1
     met = np.flatnonzero(low <= high)
     return met, np.maximum(first[met], starts[low[met]]), np.minimum(end[met], ends[high[met]])
 
 
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """Equal values told apart by how many of them came before."""
+    order, numbered = np.argsort(values, kind="stable"), values.copy()
+    ranks = np.arange(len(values))
+    numbered[order] += (ranks - np.maximum.accumulate(ranks * run_starts(values[order]))).view(np.uint64)
+    return numbered
+
+
 def paired_tokens(own: np.ndarray, other: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The places, in the order of ``own``, of the tokens that pairs of equally long rows share under ``width`` apart.
 
@@ -59,7 +126,8 @@ def paired_tokens(own: np.ndarray, other: np.ndarray, offsets: np.ndarray, width
     row = owners(offsets)
     level, moved = np.flatnonzero(own == other), np.flatnonzero(own != other)
     salt = row[moved].view(np.uint64) * GOLDEN
-    _, here, there = np.intersect1d(own[moved] + salt, other[moved] + salt, return_indices=True)
+    sides = (_numbered(side[moved] + salt) for side in (own, other))
+    _, here, there = np.intersect1d(*sides, assume_unique=True, return_indices=True)
     here, there = np.append(level, moved[here]), np.append(level, moved[there])
     near = np.flatnonzero(np.abs(here - there) < width)
     near = near[np.argsort(here[near], kind="stable")]
@@ -82,15 +150,6 @@ def similar_stretches(
     return row[first], first - offsets[row[first]], end - offsets[row[first]]
 
 
-def minimizers(place: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
-    """Whether each entry has the least value in some ``width`` consecutive places. Only a place's first counts."""
-    places, entry = np.unique(place, return_index=True)
-    offsets = np.append(np.flatnonzero(run_starts(places - np.arange(len(places)))), len(places))
-    least = np.zeros(len(place), bool)
-    least[entry[compact_windows(values[entry], offsets, width)[1]]] = True
-    return least
-
-
 def _reached(group: np.ndarray, end: np.ndarray) -> np.ndarray:
     """The furthest end among the earlier intervals of each one's group; groups ascend."""
     furthest = np.maximum.accumulate((group << 32) + end) & 0xFFFFFFFF

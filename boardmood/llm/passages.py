@@ -8,287 +8,142 @@
    as a whole, and what holds is merged into passages.
 5. The earliest window can be a chance match that hides the true source. Subsequences that were seen before under
    every hash function, yet are not wholly cut, are therefore compared exactly with all that share their min-hash.
-6. It can hide the source of a near copy too. Starts that have enough votes but are still not cut are compared with all
-   earlier windows of their min-hashes, by a join on their rarest shingles, and verified as in step 4.
+6. It can hide the source of a near copy too. Where starts have enough votes but are still not cut, steps 3 and 4 are
+   repeated with the other holders of their min-hashes, until a source is found or none is left; see :mod:`shelves`.
 
-So a passage of the least length that an earlier document has word for word is always cut, and near copies are cut
-with a high probability that other documents do not lower. Words lie between ASCII white space and A-Z are
-lower-cased. Repeats within one document stay.
+So a passage of the least length that an earlier document has word for word is always cut. With a high probability,
+which other documents do not lower, a near copy of that length keeps none of its shared shingles, and no uncut part of a
+text is a near copy. Words lie between ASCII white space and A-Z are lower-cased. Repeats within one document stay.
 """
 
 import re
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardmood.llm.arrays import from_binary, from_lists, mix, offsets_of, owners, ranges, run_starts, seeds, to_binary
+from boardmood.llm.arrays import from_lists, offsets_of, owners, ranges, run_starts, to_binary
 from boardmood.llm.batches import Columns, map_slices, unused_name, whole_text
 from boardmood.llm.collisions import colliding
-from boardmood.llm.compact_windows import (
-    agreed_parts,
-    compact_windows,
-    in_step,
-    minimizers,
-    paired_tokens,
-    similar_chains,
-    similar_stretches,
-    stretches,
-)
+from boardmood.llm.compact_windows import agreed_parts, labelled_unions
 from boardmood.llm.identity import Corpus
 from boardmood.llm.joins import split_by
+from boardmood.llm.passage_search import REPEAT, PassageSearch, packed_shingles
+from boardmood.llm.shelves import search_shelves
 from boardmood.llm.steps import keeping_only_result, settle
 from boardmood.llm.texts import folded_words, shingles
 from boardmood.operators.hot_keys import lookup
 
 STARTS_PER_BLOCK = 1024
+# A block also holds this many words on either side, so that a stretch can be judged with its surroundings.
+MARGIN = 50
 USUAL_WORD_BYTES = 6
-MIN_PART_BYTES = 128 << 20
-PLAIN, ECHO, NEAR_ECHO, LONG_ECHO = range(4)
 _SPANS = "doc_id bigint, text_key bigint, source_id bigint, first int, end int"
 _PASSAGE_LIST = "array<struct<first_word: int, end_word: int, source_id: bigint>>"
 
 
-@dataclass(frozen=True)
-class PassageSearch:
-    """Subsequences of ``min_words`` or more match if their shingles, repeats counted, have a similarity of ``percent``.
+def _short_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words, offsets = folded_words(texts)
+    return words.astype(np.uint32), offsets
 
-    A candidate needs the same min-hash under ``min_votes`` of ``n_hashes`` functions. Subsequences are named by
-    their first word, and a range ``[first, end)`` of those is a range of starts.
-    """
 
-    min_words: int = 50
-    shingle_words: int = 5
-    percent: int = 80
-    n_hashes: int = 6
-    min_votes: int = 2
-
-    def __post_init__(self):
-        if not (0 < self.shingle_words <= self.min_words < 1 << 15 and 0 < self.min_votes <= self.n_hashes < 1 << 7):
-            raise ValueError("A passage must hold a shingle, and a candidate needs from one vote to n_hashes.")
-
-    @property
-    def width(self) -> int:
-        """The shingles in a subsequence."""
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def needed(self) -> int:
-        """How many of them a match shares."""
-        return -(-2 * self.width * self.percent // (100 + self.percent))
-
-    @property
-    def unbroken(self) -> int:
-        """How many shingles in a row a match shares somewhere, since an edit spoils all the shingles around it."""
-        shared_per_edit = (2 * self.shingle_words - 1) * self.percent // max(100 - self.percent, 1)
-        return max(min(shared_per_edit // 2, self.needed // 2), 1)
-
-    def windows(self, docs: pa.RecordBatch) -> Columns:
-        """Every compact window, with the ``count`` starts that it stands for, the first ``back`` from its center.
-
-        Neighbours with the same min-hash are joined, or text that repeats one phrase would have a window at every word.
-        """
-        tokens, offsets = shingles(*folded_words(docs["text"]), self.shingle_words)
-        found = []
-        for function, seed in enumerate(seeds(self.n_hashes) | 1):
-            left, center, right = compact_windows((tokens * seed >> 32).astype(np.uint32), offsets, self.width)
-            order = np.argsort(center)
-            left, center, right = left[order], center[order], right[order]
-            first, end = np.maximum(left, center - self.width + 1), np.minimum(center, right - self.width) + 1
-            opens = run_starts(tokens[center]) | (first != np.roll(end, 1)) | np.isin(first, offsets)
-            center, first, end = center[opens], first[opens], end[np.roll(opens, -1)]
-            found.append((tokens[center] * seed, center, first, end, np.full(len(center), function)))
-        key, center, first, end, function = map(np.concatenate, zip(*found))
-        doc = np.searchsorted(offsets, center, "right") - 1
-        place = {"center": center - offsets[doc], "back": center - first, "count": end - first}
-        return {"key": key, "doc_id": docs["doc_id"].to_numpy()[doc], "function": function} | place
-
-    def candidates(self, docs: pa.RecordBatch) -> Columns:
-        """From each document's paired windows, the starts to verify against a source, and those to keep in mind.
-
-        The latter were seen before under every hash function. They have the first function's ``key`` and no source.
-        """
-        pairs, offsets = from_lists(docs["pairs"])
-        key, function, first, end, source, shift, source_first, source_end = (
-            field.to_numpy().astype(np.int64) for field in pairs.flatten()
-        )
-        doc = owners(offsets)
-        seen, seen_first, seen_end = agreed_parts(doc, first, end, self.n_hashes)
-        once = function[seen] == 0
-
-        first, end = np.maximum(first, source_first - shift), np.minimum(end, source_end - shift)
-        order = np.flatnonzero(first < end)
-        order = order[np.lexsort((shift[order], source[order], doc[order]))]
-        # Inserted or deleted words move the alignment a little, so votes for neighbouring shifts are counted together.
-        apart = run_starts(doc[order], source[order])
-        apart[1:] |= np.diff(shift[order]) > self.width - self.needed
-        voted, low, high = agreed_parts(np.cumsum(apart), first[order], end[order], self.min_votes)
-        voted = order[voted]
-        new_line = run_starts(doc[voted], source[voted], shift[voted])
-        widened = np.maximum(low - self.width, np.maximum(-shift[voted], 0)), high + self.width
-        line, low, high = stretches(np.cumsum(new_line) - 1, *widened, 1)
-
-        rows = np.append(voted[new_line][line], seen[once])
-        in_mind = np.arange(len(rows)) >= len(line)
-        return {
-            "doc_id": docs["doc_id"].take(doc[rows]),
-            "first": np.append(low, seen_first[once]),
-            "end": np.append(high, seen_end[once]),
-            "source_id": pa.array(source[rows], mask=in_mind),
-            "shift": shift[rows],
-            "key": pa.array(key[rows], mask=~in_mind),
-        }
-
-    def blocks(self, docs: pa.RecordBatch) -> Columns:
-        """Each text's word hashes in overlapping blocks, so that any subsequence lies in the block of its start."""
-        words, offsets = folded_words(docs["text"])
-        counts = np.maximum((np.diff(offsets) - self.min_words) // STARTS_PER_BLOCK + 1, 0)
-        doc, block = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts)
-        starts = offsets[doc] + block * STARTS_PER_BLOCK
-        sizes = np.minimum(offsets[doc + 1] - starts, STARTS_PER_BLOCK + self.min_words - 1)
-        packed = to_binary(words[ranges(starts, sizes)].astype(np.uint32), offsets_of(sizes))
-        return {name: docs[name].take(doc) for name in ("doc_id", "text_key")} | {"block": block, "words": packed}
-
-    def _shingles(self, packed: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-        words, offsets = from_binary(packed, np.uint32)
-        return shingles(words.astype(np.uint64), offsets, n_words)
-
-    def verify(self, pieces: pa.RecordBatch) -> Columns:
-        """Each candidate's runs of shared shingles, and with no ``shift`` its matches of the least length."""
-        own, offsets = self._shingles(pieces["words"], self.shingle_words)
-        other, _ = self._shingles(pieces["source_words"], self.shingle_words)
-        here, there = paired_tokens(own, other, offsets, self.width)
-        matched, low, high = similar_stretches(here, there, offsets, self.width, self.needed)
-        owner = owners(offsets)[here]
-        opens, place = run_starts(owner, here - np.arange(len(here)), there - here), here - offsets[owner]
-        row = np.append(matched, owner[opens])
-        origin = pieces["first"].to_numpy()[row]
-        shift = pieces["shift"].to_numpy()[row] + np.append(np.zeros_like(matched), (there - here)[opens])
-        return {name: pieces[name].take(row) for name in ("doc_id", "text_key", "source_id")} | {
-            "first": origin + np.append(low, place[opens]),
-            "end": origin + np.append(high, place[np.roll(opens, -1)] + 1),
-            "shift": pa.array(shift, mask=np.arange(len(row)) < len(matched)),
-        }
-
-    def joined(self, pairs: pa.RecordBatch) -> Columns:
-        """The spans of words that match, at any length, given all that :meth:`verify` found of one source."""
-        runs, offsets = from_lists(pairs["runs"])
-        first, end, shift = (field.fill_null(0).to_numpy().astype(np.int64) for field in runs.flatten())
-        pair, is_match = owners(offsets), runs.field("shift").is_null().to_numpy(zero_copy_only=False)
-        found = [(pair[is_match], first[is_match], end[is_match])]
-
-        order = np.flatnonzero(~is_match)
-        order = order[np.lexsort((shift[order], pair[order]))]
-        new_line = run_starts(pair[order], shift[order])
-        line, first, end = stretches(np.cumsum(new_line) - 1, first[order], end[order], 1)
-        pair, shift = pair[order[new_line][line]], shift[order[new_line][line]]
-        nearby = np.cumsum(run_starts(pair) | (shift - np.roll(shift, 1) >= self.width))
-        # Each alignment is also tried alone, since a repeated phrase can put a stray run between two of its runs.
-        for group in line, nearby:
-            kept, low = in_step(group, first, end, shift)
-            source_gaps = low + shift[kept] - np.roll(end[kept] + shift[kept], 1)
-            opens, last = similar_chains(group[kept], low, end[kept], source_gaps, self.width, self.percent)
-            found.append((pair[kept[opens]], low[opens], end[kept[last]]))
-        row, first, end = map(np.concatenate, zip(*found))
-        carried = {name: pairs[name].take(row) for name in ("doc_id", "text_key", "source_id")}
-        return carried | {"first": first, "end": end + self.shingle_words - 1}
-
-    def contents(self, pieces: pa.RecordBatch) -> Columns:
-        """A hash of all the words of each subsequence."""
-        hashes, offsets = self._shingles(pieces["words"], self.min_words)
-        carried = {name: pieces[name].take(owners(offsets)) for name in ("doc_id", "text_key", "is_wanted")}
-        first = ranges(pieces["first"].to_numpy(), np.diff(offsets))
-        return carried | {"first": first, "content": hashes.view(np.int64)}
-
-    def voted_keys(self, docs: pa.RecordBatch) -> Columns:
-        """The keys of those of each document's windows that stand for a start with enough votes."""
-        doc, key, first, end = _unlisted(docs)
-        return {"key": key[agreed_parts(doc, first, end, self.min_votes)[0]]}
-
-    def voted_regions(self, docs: pa.RecordBatch) -> Columns:
-        """The starts that have enough votes from each document's windows, with their surroundings."""
-        doc, first, end = stretches(*_unlisted(docs), self.min_votes)
-        doc, first, end = stretches(doc, np.maximum(first - self.width, 0), end + self.width, 1)
-        return {"doc_id": docs["doc_id"].take(doc), "first": first, "end": end}
-
-    def _echo_marks(self, tokens: np.ndarray, row: np.ndarray, is_echo: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-        """Keys, places and kinds for each run of echoes with each shingle near it, and for the ends of long runs."""
-        opens = run_starts(row, tokens)
-        closes = np.roll(opens, -1)
-        first, last = np.flatnonzero(opens & is_echo), np.flatnonzero(closes & is_echo)
-        key, spot, marks = mix(tokens[first]), (row << 32) + np.arange(len(row)), []
-        for side, (facing, nearest) in enumerate([(closes, spot[first] - self.width), (opens, spot[last] + 1)]):
-            low, high = np.searchsorted(spot[facing], [nearest, nearest + self.width])
-            near = np.flatnonzero(facing)[ranges(low, high - low)]
-            marks.append((np.repeat(key, high - low) + tokens[near] + side, near, NEAR_ECHO))
-        order = np.lexsort((key, row[first]))
-        key, first, last = key[order], first[order], last[order]
-        low, high = similar_chains(np.cumsum(run_starts(row[first], key)), first, last + 1, 0, self.width, self.percent)
-        marks += [(key[low], first[low], LONG_ECHO), (key[low] + 1, last[high], LONG_ECHO)]
-        return [(keys, places, np.full(len(keys), kind)) for keys, places, kind in marks]
-
-    def placed_shingles(self, pieces: pa.RecordBatch) -> Columns:
-        """Every shingle, with its place in its document and its kind.
-
-        An echo is one word said over and over. It fits any alignment, so marks around its run are probed for it.
-        """
-        words, word_offsets = from_binary(pieces["words"], np.uint32)
-        tokens, offsets = self._shingles(pieces["words"], self.shingle_words)
-        row, changes, word = owners(offsets), np.cumsum(run_starts(words)), ranges(word_offsets[:-1], np.diff(offsets))
-        is_echo = changes[word] == changes[word + self.shingle_words - 1]
-        own = tokens, np.arange(len(tokens)), np.where(is_echo, ECHO, PLAIN)
-        key, at, kind = map(np.concatenate, zip(own, *self._echo_marks(tokens, row, is_echo)))
-        place = ranges(pieces["first"].to_numpy(), np.diff(offsets))[at]
-        return {"key": key, "doc_id": pieces["doc_id"].to_numpy()[row[at]], "place": place, "kind": kind}
-
-    def probes(self, docs: pa.RecordBatch) -> Columns:
-        """A few of each document's shingles that were seen before, one of which any source of a further cut has.
-
-        Only a chain that would match if a single source had all its shingles can hold a passage. A source then has a
-        mark or the rarest shingle of a run, and also a shingle outside any given cut. The cheaper set is taken, and
-        each probe names the starts to verify.
-        """
-        doc, key, place, kind, holders, cut = _unlisted(docs)
-        owner, first, end = stretches(doc, place, place + 1, 1)
-        opens, last = similar_chains(owner, first, end, 0, self.width, self.percent)
-        owner, first, end = stretches(owner[opens], first[opens], end[last], 1)
-        spot = (doc << 32) + place
-        begun, chain = (np.searchsorted((owner << 32) + edge, spot, "right") for edge in (first, end))
-        inside = np.flatnonzero(chain < begun)
-        inside = inside[np.lexsort((kind[inside], spot[inside]))]
-        chain, key, place, kind, holders, cut = (each[inside] for each in (chain, key, place, kind, holders, cut))
-        rarest = minimizers(spot[inside], np.where(kind == PLAIN, holders, np.inf), self.unbroken) & (kind == PLAIN)
-        rarest |= (kind == NEAR_ECHO) | (kind == LONG_ECHO) & (cut < 0)
-
-        part = np.unique((chain << 32) + cut, return_inverse=True)[1]
-        commonest_first = np.lexsort((-np.bincount(part, holders * (cut >= 0))[part], chain))
-        outside = (cut < 0) | (cut != cut[commonest_first[run_starts(chain)]][chain])
-        # Such a probe is verified along the whole chain, any other only in its surroundings.
-        cost = np.bincount(chain, np.where(outside & (kind == ECHO), np.inf, holders * outside)) * (end - first)
-        whole = (cost < np.bincount(chain, holders * rarest) * self.width)[chain]
-        low, high = np.where(whole, first[chain], place - self.width), np.where(whole, end[chain], place + self.width)
-        taken = np.where(whole, outside, rarest)
-        found = {"key": key, "place": place, "first": np.maximum(low - self.width, 0), "end": high}
-        return {"doc_id": docs["doc_id"].take(owner[chain[taken]])} | {name: found[name][taken] for name in found}
-
-
-def _listed(rows: DataFrame, *fields: str) -> DataFrame:
+def _listed(rows: DataFrame, *fields: Column | str) -> DataFrame:
+    """One row for each document. It has no more entries than the text has windows."""
     return rows.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("listed"))
 
 
 def _unlisted(docs: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """The row of each entry that :func:`_listed` gathered, and then the entries' fields."""
+    """The row of each entry of the column ``listed``, and then the entries' fields."""
     entries, offsets = from_lists(docs["listed"])
-    return owners(offsets), *(field.to_numpy().astype(np.int64) for field in entries.flatten())
+    return owners(offsets), *(field.to_numpy(zero_copy_only=False).astype(np.int64) for field in entries.flatten())
+
+
+def _list_windows(search: PassageSearch, docs: pa.RecordBatch) -> Columns:
+    """Every compact window, with the ``count`` starts that it stands for, the first ``back`` from its center."""
+    words, offsets = _short_words(docs["text"])
+    tokens, offsets = shingles(words.astype(np.uint64), offsets, search.shingle_words)
+    key, function, doc, center, first, end = search.windows(tokens, offsets)
+    place = {"center": center, "back": center - first, "count": end - first}
+    return {"key": key, "doc_id": docs["doc_id"].to_numpy()[doc], "function": function} | place
+
+
+def _list_candidates(search: PassageSearch, docs: pa.RecordBatch) -> Columns:
+    """From each document's paired windows, the starts to verify against a source, and those to keep in mind.
+
+    The latter were seen before under every hash function. They have the first function's ``key`` and no source.
+    """
+    doc, key, function, voter, first, end, source, shift, source_first, source_end = _unlisted(docs)
+    plain = np.flatnonzero(function != REPEAT)
+    seen, seen_first, seen_end = agreed_parts(doc[plain], function[plain], first[plain], end[plain], search.n_hashes)
+    once = function[plain[seen]] == 0
+    pair = (doc << 32) + np.unique(source, return_inverse=True)[1]
+    both = np.maximum(first, source_first - shift), np.minimum(end, source_end - shift)
+    vote, low, high = search.voted_lines(pair, shift, voter, *both)
+    rows = np.append(vote, plain[seen[once]])
+    in_mind = np.arange(len(rows)) >= len(vote)
+    return {
+        "doc_id": docs["doc_id"].take(doc[rows]),
+        "first": np.append(low, seen_first[once]),
+        "end": np.append(high, seen_end[once]),
+        "source_id": pa.array(source[rows], mask=in_mind),
+        "shift": shift[rows],
+        "key": pa.array(key[rows], mask=~in_mind),
+    }
+
+
+def _list_blocks(search: PassageSearch, docs: pa.RecordBatch) -> Columns:
+    """Each text's word hashes in overlapping blocks, so that any subsequence lies in the block of its start."""
+    words, offsets = _short_words(docs["text"])
+    counts = np.maximum((np.diff(offsets) - search.min_words) // STARTS_PER_BLOCK + 1, 0)
+    doc, block = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts)
+    origin = np.maximum(block * STARTS_PER_BLOCK - MARGIN, 0)
+    sizes = np.minimum(np.diff(offsets)[doc], (block + 1) * STARTS_PER_BLOCK + search.min_words - 1 + MARGIN) - origin
+    packed = to_binary(words[ranges(offsets[doc] + origin, sizes)], offsets_of(sizes))
+    carried = {name: docs[name].take(doc) for name in ("doc_id", "text_key")}
+    return carried | {"block": block, "origin": origin, "words": packed}
+
+
+def _verify(search: PassageSearch, pieces: pa.RecordBatch) -> Columns:
+    own, offsets = packed_shingles(pieces["words"], search.shingle_words)
+    other, _ = packed_shingles(pieces["source_words"], search.shingle_words)
+    row, first, end, drift, is_match = search.compared(own, other, offsets)
+    origin, shift = (pieces[name].to_numpy()[row] for name in ("first", "shift"))
+    found = {"first": origin + first, "end": origin + end, "shift": shift + drift, "is_match": is_match}
+    return {name: pieces[name].take(row) for name in ("doc_id", "text_key", "source_id")} | found
+
+
+def _judge(search: PassageSearch, pairs: pa.RecordBatch) -> Columns:
+    *runs, is_match = _unlisted(pairs)
+    row, first, end = search.judged(*runs, is_match > 0)
+    return {name: pairs[name].take(row) for name in ("doc_id", "text_key", "source_id")} | {"first": first, "end": end}
+
+
+def _list_contents(search: PassageSearch, pieces: pa.RecordBatch) -> Columns:
+    """A hash of all the words of each subsequence, and its span. Where one word is repeated, equal ones are joined."""
+    hashes, offsets = packed_shingles(pieces["words"], search.min_words)
+    piece, first = owners(offsets), ranges(pieces["first"].to_numpy(), np.diff(offsets))
+    opens = run_starts(piece, hashes)
+    carried = {name: pieces[name].take(piece[opens]) for name in ("doc_id", "text_key", "is_wanted")}
+    span = {"first": first[opens], "end": first[np.roll(opens, -1)] + search.min_words}
+    return carried | span | {"content": hashes[opens].view(np.int64)}
+
+
+def _list_voted(search: PassageSearch, docs: pa.RecordBatch) -> Columns:
+    doc, label, voter, first, end = _unlisted(docs)
+    voted, first, end = agreed_parts(doc, voter, first, end, search.min_votes)
+    union, first, end = labelled_unions(doc[voted], label[voted], first, end)
+    example = voted[union]
+    return {"doc_id": docs["doc_id"].take(doc[example]), "label": label[example], "first": first, "end": end}
 
 
 def _shared_windows(corpus: Corpus, search: PassageSearch) -> DataFrame:
     expected = corpus.n_bytes // USUAL_WORD_BYTES * 2 * search.n_hashes // (search.width + 1)
-    found = colliding(corpus.texts, search.windows, expected, center="i4", back="i2", count="i4", function="i1")
-    first = F.col("center") - F.col("back")
-    return settle(found, "shared_windows").withColumns({"first": first, "end": first + F.col("count")})
+    details = {"center": "i4", "back": "i2", "count": "i4", "function": "i1"}
+    found = colliding(corpus.texts, partial(_list_windows, search), expected, **details)
+    first, voter = F.col("center") - F.col("back"), F.expr(f"if(function = {REPEAT}, key, center)")
+    return settle(found, "shared_windows").withColumns({"first": first, "end": first + F.col("count"), "voter": voter})
 
 
 def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
@@ -296,10 +151,9 @@ def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
     sources = earliest.toDF("key", "source_id", "source_center", "source_first", "source_end")
     paired = lookup(windows.where(~F.col("leads")), sources, "key", "doc_id").where("doc_id > source_id")
     shift = (F.col("source_center") - F.col("center")).alias("shift")
-    pair = F.struct("key", "function", "first", "end", "source_id", shift, "source_first", "source_end")
-    by_doc = paired.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(pair).alias("pairs"))
+    fields = "key", "function", "voter", "first", "end", "source_id", shift, "source_first", "source_end"
     schema = "doc_id bigint, first int, end int, source_id bigint, shift int, key bigint"
-    return settle(map_slices(by_doc, search.candidates, schema), "passage_candidates")
+    return settle(map_slices(_listed(paired, *fields), partial(_list_candidates, search), schema), "passage_candidates")
 
 
 def _block_key(doc_id: str) -> Column:
@@ -308,8 +162,9 @@ def _block_key(doc_id: str) -> Column:
 
 def _word_blocks(corpus: Corpus, ids: DataFrame, search: PassageSearch) -> DataFrame:
     texts = split_by(corpus.texts, F.col("doc_id"), ids)[0].withColumn("text_key", F.xxhash64("text"))
-    blocks = map_slices(texts, search.blocks, "doc_id bigint, text_key bigint, block int, words binary")
-    return settle(blocks, "word_blocks").select(_block_key("doc_id").alias("place"), "text_key", "words")
+    schema = "doc_id bigint, text_key bigint, block int, origin int, words binary"
+    blocks = settle(map_slices(texts, partial(_list_blocks, search), schema), "word_blocks")
+    return blocks.select(_block_key("doc_id").alias("place"), "text_key", "origin", "words")
 
 
 def _cut_at_blocks(starts: DataFrame, doc_id: str, shift: Column, name: str) -> DataFrame:
@@ -321,39 +176,43 @@ def _cut_at_blocks(starts: DataFrame, doc_id: str, shift: Column, name: str) ->
     return pieces.withColumns(clipped | {name: _block_key(doc_id)}).drop("block")
 
 
-def _covered(words: str, shift: Column, search: PassageSearch) -> Column:
+def _words_between(first: Column, end: Column) -> Column:
+    """The part of a block that lies between two places of its text."""
+    return F.substring("words", 4 * (first - F.col("origin")) + 1, 4 * (end - first))
+
+
+def _covered(shift: Column, search: PassageSearch) -> Column:
     """The part of a block that the subsequences of a range of starts cover."""
-    skipped, n_words = (F.col("first") + shift) % STARTS_PER_BLOCK, F.col("end") - F.col("first") + search.min_words - 1
-    return F.substring(words, 4 * skipped + 1, 4 * n_words)
+    return _words_between(F.col("first") + shift, F.col("end") + shift + search.min_words - 1)
 
 
 def _with_words(starts: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:
     pieces = _cut_at_blocks(starts, "doc_id", F.lit(0), "place").join(blocks, "place")
-    return pieces.withColumn("words", _covered("words", F.lit(0), search)).drop("place")
+    return pieces.withColumn("words", _covered(F.lit(0), search)).drop("place", "origin")
 
 
 def _verified(candidates: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:
-    aligned = _cut_at_blocks(candidates, "source_id", F.col("shift"), "source_place")
-    sources = blocks.select(F.col("place").alias("source_place"), F.col("words").alias("source_words"))
-    fetched = lookup(aligned, sources, "source_place", "doc_id").drop("source_place")
-    fetched = fetched.withColumn("source_words", _covered("source_words", F.col("shift"), search))
+    aligned = _cut_at_blocks(candidates, "source_id", F.col("shift"), "place")
+    fetched = lookup(aligned, blocks.drop("text_key"), "place", "doc_id")
+    fetched = fetched.select(*candidates.columns, _covered(F.col("shift"), search).alias("source_words"))
     shorter = F.least(F.length("words"), F.length("source_words"))
     evened = {name: F.substring(name, 1, shorter) for name in ("words", "source_words")}
-    runs = map_slices(_with_words(fetched, blocks, search).withColumns(evened), search.verify, f"{_SPANS}, shift int")
-    listed = F.collect_list(F.struct("first", "end", "shift")).alias("runs")
-    return map_slices(runs.groupBy("doc_id", "text_key", "source_id").agg(listed), search.joined, _SPANS)
+    pieces = _with_words(fetched, blocks, search).withColumns(evened)
+    runs = map_slices(pieces, partial(_verify, search), f"{_SPANS}, shift int, is_match boolean")
+    listed = F.collect_list(F.struct("first", "end", "shift", "is_match")).alias("listed")
+    return map_slices(runs.groupBy("doc_id", "text_key", "source_id").agg(listed), partial(_judge, search), _SPANS)
 
 
 def _verbatim(wanted: DataFrame, peers: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:
     """The wanted subsequences that an earlier document has word for word, among its windows with the same key."""
     offered = lookup(peers, wanted.select("key").distinct(), "key", "doc_id").withColumn("is_wanted", F.lit(False))
     starts = offered.unionByName(wanted.select(*peers.columns, F.lit(True).alias("is_wanted"))).drop("key")
-    schema = "doc_id bigint, text_key bigint, is_wanted boolean, first int, content bigint"
-    contents = settle(map_slices(_with_words(starts, blocks, search), search.contents, schema), "passage_contents")
+    schema = "doc_id bigint, text_key bigint, is_wanted boolean, first int, end int, content bigint"
+    pieces = _with_words(starts, blocks, search)
+    contents = settle(map_slices(pieces, partial(_list_contents, search), schema), "passage_contents")
     earliest = contents.where("NOT is_wanted").groupBy("content").agg(F.min("doc_id").alias("source_id"))
     found = lookup(contents.where("is_wanted"), earliest, "content", "doc_id")
-    end = (F.col("first") + search.min_words).alias("end")
-    return found.where("doc_id > source_id").select("doc_id", "text_key", "source_id", "first", end)
+    return found.where("doc_id > source_id").select("doc_id", "text_key", "source_id", "first", "end")
 
 
 def _merged(spans: DataFrame, min_words: int) -> DataFrame:
@@ -367,75 +226,52 @@ def _merged(spans: DataFrame, min_words: int) -> DataFrame:
     return settle(merged.where(F.col("end") - F.col("first") >= min_words).drop("run"), "passages")
 
 
-def _cuts(passages: DataFrame) -> DataFrame:
-    return passages.select("doc_id", "first", "end").toDF("cut_id", "cut_first", "cut_end")
-
-
 def _uncovered(starts: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
+    cuts = passages.select("doc_id", "first", "end").toDF("cut_id", "cut_first", "cut_end")
     covered = F.expr(f"doc_id = cut_id AND cut_first <= first AND cut_end >= `end` + {search.min_words - 1}")
-    return starts.join(_cuts(passages), covered, "left_anti")
-
-
-def _doubtful_regions(windows: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
-    """The starts that have enough votes but are not cut, and those of any document that share enough keys with them."""
-    unconfirmed = _listed(_uncovered(windows.where("NOT leads"), passages, search), "key", "first", "end")
-    keys = map_slices(unconfirmed, search.voted_keys, "key bigint").distinct()
-    peers = lookup(windows.select("key", "doc_id", "first", "end"), settle(keys, "doubtful_keys"), "key", "doc_id")
-    regions = map_slices(_listed(peers, "first", "end"), search.voted_regions, "doc_id bigint, first int, end int")
-    return settle(regions, "doubtful_regions")
-
-
-def _shared_shingles(regions: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:
-    """The shingles that occur twice in the regions. Of equal texts the earliest stands for all, the rest being cut."""
-    expected = regions.select(F.sum(F.col("end") - F.col("first") + search.width)).first()[0]
-    pieces = _with_words(regions, blocks, search).groupBy("text_key", "first", "words")
-    distinct = pieces.agg(F.min("doc_id").alias("doc_id"))
-    return settle(colliding(distinct, search.placed_shingles, expected, place="i4", kind="i1"), "shared_shingles")
+    return starts.join(cuts, covered, "left_anti")
 
 
-def _probes(familiar: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
-    in_cut = F.expr(f"doc_id = cut_id AND cut_first <= place AND cut_end >= place + {search.shingle_words}")
-    marked = familiar.join(_cuts(passages), in_cut, "left").withColumn("cut", F.coalesce("cut_first", F.lit(-1)))
-    by_doc = _listed(marked, "key", "place", "kind", "holders", "cut")
-    schema = "doc_id bigint, key bigint, place int, first int, end int"
-    return settle(map_slices(by_doc, search.probes, schema), "probes")
+def _voted(windows: DataFrame, label: str, search: PassageSearch) -> DataFrame:
+    """For each document and value of the column ``label``, the starts for which enough of all its windows stand."""
+    by_doc, schema = _listed(windows, label, "voter", "first", "end"), "doc_id bigint, label bigint, first int, end int"
+    return map_slices(by_doc, partial(_list_voted, search), schema).withColumnRenamed("label", label)
 
 
-def _probed(probes: DataFrame, holders: DataFrame) -> DataFrame:
-    """A candidate for each earlier holder of a probe."""
-    sources = holders.select("key", F.col("doc_id").alias("source_id"), F.col("place").alias("source_place"))
-    paired = lookup(sources, probes, "key", "source_id").where("doc_id > source_id")
-    shift, block = F.col("source_place") - F.col("place"), F.floor(F.col("first") / STARTS_PER_BLOCK)
-    aligned = paired.withColumns({"shift": shift, "block": block}).groupBy("doc_id", "source_id", "shift", "block")
-    found = aligned.agg(F.greatest(F.min("first"), -F.col("shift")).alias("first"), F.max("end").alias("end"))
-    return settle(found.drop("block"), "probed_candidates")
+def _stretch_size(search: PassageSearch) -> Column:
+    return F.col("end") - F.col("first") + search.min_words + 2 * MARGIN
 
 
-def _in_parts(candidates: DataFrame, corpus: Corpus, search: PassageSearch) -> list[DataFrame]:
-    """All the candidates, in parts whose words take about as much room as the corpus."""
-    n_words = candidates.select(F.sum(F.col("end") - F.col("first") + search.min_words)).first()[0] or 0
-    n_parts = -(-4 * n_words // max(corpus.n_bytes, MIN_PART_BYTES))
-    return [candidates.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)) == part) for part in range(n_parts)]
+def _doubtful_starts(windows: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
+    """The starts that have enough votes but are not cut, and those of any document that share enough keys with them.
 
-
-def _with_hidden_copies(passages: DataFrame, corpus: Corpus, windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """Add the near copies whose source is not the earliest holder of their min-hashes."""
-    regions = _doubtful_regions(windows, passages, search)
-    if regions.isEmpty():
-        return passages
-    blocks = _word_blocks(corpus, regions.select("doc_id"), search)
-    shared = _shared_shingles(regions, blocks, search)
-    counts = shared.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("source_id"))
-    familiar = lookup(shared.where("NOT leads"), counts, "key", "doc_id").where("doc_id > source_id")
-    # The earliest holders go first, so that a large group of copies is cut before all its pairs would be tried.
-    for holders in shared.where("leads"), shared:
-        probes = _probes(familiar, passages, search)
-        if probes.isEmpty():
-            break
-        for candidates in _in_parts(_probed(probes, holders), corpus, search):
-            passages = _merged(passages.union(_verified(candidates, blocks, search)), search.min_words)
-        familiar = familiar.join(probes.select("doc_id"), "doc_id", "left_semi")
-    return passages
+    They come by block and by ``neighbourhood``, the block in which their key was first seen, with its ``n_words``. A
+    neighbourhood of only two is left out, since those have met already.
+    """
+    keys = _voted(_uncovered(windows.where("NOT leads"), passages, search), "key", search).select("key").distinct()
+    first_seen = F.xxhash64("doc_id", F.floor(F.col("center") / STARTS_PER_BLOCK)).alias("neighbourhood")
+    doubtful = settle(windows.where("leads").select("key", first_seen).join(keys, "key"), "doubtful_keys")
+    peers = _voted(lookup(windows, doubtful, "key", "doc_id"), "neighbourhood", search)
+    by_block = _cut_at_blocks(peers, "doc_id", F.lit(0), "place").groupBy("neighbourhood", "place")
+    starts = settle(by_block.agg(F.min("first").alias("first"), F.max("end").alias("end")), "voted_starts")
+    n_words = F.sum(_stretch_size(search)).alias("n_words")
+    crowded = starts.groupBy("neighbourhood").agg(n_words, F.count("*").alias("n")).where("n > 2").drop("n")
+    return settle(lookup(starts, crowded, "neighbourhood", "place"), "doubtful_starts")
+
+
+def _stretches(starts: DataFrame, corpus: Corpus, passages: DataFrame, search: PassageSearch) -> DataFrame:
+    """The words around those starts, with the cuts made there. Of equal texts the earliest stands for all."""
+    blocks = _word_blocks(corpus, starts.select("place.id"), search)
+    originals = blocks.groupBy("text_key", "place.block").agg(F.min("place").alias("place")).select("place")
+    reach = {"first": F.greatest(F.col("first") - MARGIN - search.min_words, F.lit(0)), "end": F.col("end") + MARGIN}
+    cuts = passages.withColumn("cut", F.struct("source_id", "first", "end")).withColumns(reach)
+    nearby = _cut_at_blocks(cuts, "doc_id", F.lit(0), "place")
+    by_block = nearby.groupBy("place").agg(F.collect_list("cut").alias("cuts"))
+    origin = F.greatest(F.col("first") - MARGIN, F.lit(0))
+    words = _words_between(origin, F.col("end") + search.min_words - 1 + MARGIN)
+    found = starts.join(originals, "place").join(blocks, "place").join(by_block, "place", "left")
+    stretch = F.col("place.id").alias("doc_id"), "text_key", origin.alias("origin"), words.alias("words")
+    return found.select("neighbourhood", "n_words", *stretch, "cuts")
 
 
 @keeping_only_result
@@ -458,7 +294,11 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     uncovered = settle(_uncovered(in_mind, passages, search), "uncovered_starts")
     if not uncovered.isEmpty():
         passages = _merged(passages.union(_verbatim(uncovered, peers, blocks, search)), search.min_words)
-    return _with_hidden_copies(passages, corpus, windows, search)
+    doubtful = _doubtful_starts(windows, passages, search)
+    if not (n_words := doubtful.select(F.sum(_stretch_size(search))).first()[0]):
+        return passages
+    hidden = search_shelves(_stretches(doubtful, corpus, passages, search), n_words, search)
+    return _merged(passages.union(hidden), search.min_words)
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:

@@ -1,19 +1,25 @@
 """Repeated passages against a search of all windows, and compact windows against their definition."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from boardmood.llm import queries
-from boardmood.llm.arrays import offsets_of
-from boardmood.llm.compact_windows import compact_windows, stretches
+from boardmood.llm import queries, shelves
+from boardmood.llm.arrays import offsets_of, to_binary
+from boardmood.llm.compact_windows import agreed_parts, compact_windows, repeats_within, stretches
+from boardmood.llm.passage_search import PassageSearch
 from boardmood.llm.passages import cut_words, find_passages, remove_passages
+from boardmood.llm.texts import folded_words
 from tests.llm.corpora import (
     ODD_TEXTS,
     WORD,
     assert_clashing_columns_survive,
     documents,
+    edited,
     invented_words,
     with_clashing_columns,
 )
@@ -55,11 +61,30 @@ def test_every_long_enough_subsequence_lies_in_one_window_that_has_its_minimum(r
     ]
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 3), max_size=20), min_size=1, max_size=4), st.integers(1, 7))
+def test_every_repeat_in_every_subsequence_is_listed_once(rows, width):
+    tokens, offsets = np.array(sum(rows, []), np.uint64), offsets_of([len(row) for row in rows])
+    found = zip(*repeats_within(tokens, offsets, width))
+    assert sorted((start, tokens[place], times) for place, times, *span in found for start in range(*span)) == [
+        (start, token, times)
+        for first, end in zip(offsets, offsets[1:])
+        for start in range(first, end - width + 1)
+        for token, count in sorted(Counter(tokens[start : start + width]).items())
+        for times in range(2, count + 1)
+    ]
+
+
 def test_stretches_need_enough_intervals_of_one_group():
     group, first, end = np.array([[0, 0, 10], [0, 5, 8], [0, 8, 20], [1, 0, 30], [2, 1, 4], [2, 3, 9]]).T
     assert np.array(stretches(group, first, end, 2)).T.tolist() == [[0, 5, 10], [2, 3, 4]]
 
 
+def test_a_voter_counts_once_however_many_of_its_intervals_overlap():
+    voter, first, end = np.array([[7, 0, 10], [7, 2, 12], [8, 11, 20], [9, 30, 40]]).T
+    assert np.array(agreed_parts(0 * voter, voter, first, end, 2)).T.tolist() == [[1, 11, 12], [2, 11, 12]]
+
+
 def test_cutting_keeps_the_other_words_and_their_lines():
     assert cut_words("a b c\nd  e f g", [(1, 3), (5, 6)]) == "a\nd  e g"
     assert cut_words(" a b c ", [(0, 1), (2, 3)]) == "b"
@@ -161,12 +186,7 @@ def test_a_near_copy_is_cut_beyond_the_part_that_many_documents_quote(spark, as_
     "source, copy",
     [
         pytest.param("c " * 61, "c " * 30 + "x " + "c " * 30, id="one word"),
-        pytest.param(
-            "a " * 30 + "y " + "b " * 30,
-            "a " * 30 + "x " + "b " * 30,
-            id="two words",
-            marks=pytest.mark.xfail(reason="Min-hashes count a repeated shingle once, so votes lack.", strict=True),
-        ),
+        pytest.param("a " * 30 + "y " + "b " * 30, "a " * 30 + "x " + "b " * 30, id="two words"),
     ],
 )
 def test_near_copies_that_only_repeat_words_find_their_source(spark, source, copy):
@@ -176,6 +196,42 @@ def test_near_copies_that_only_repeat_words_find_their_source(spark, source, cop
     assert found.collect() == [(6, 5, 0, 61)]
 
 
+def words_in_near_copies(texts: list[list[str]]) -> set:
+    """``(doc_id, position)`` of the words in shared shingles, wherever any 50 words match any 50 of an earlier text."""
+    placed = [{tuple(words[at : at + 5]): at for at in range(len(words) - 4)} for words in texts]
+    found = set()
+    for doc_id, own in enumerate(placed):
+        for source in placed[:doc_id]:
+            shared = [(at, source[shingle]) for shingle, at in own.items() if shingle in source]
+            for low, (first, last) in enumerate(zip(shared, shared[40:])):
+                if last[0] - first[0] < 46 and last[1] - first[1] < 46:
+                    found.update((doc_id, at + step) for at, _ in shared[low : low + 41] for step in range(5))
+    return found
+
+
+def test_an_edited_family_on_many_shelves_is_cut_as_by_a_search_of_all_pairs(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(shelves, "SHELF_WORDS", 2000)
+    family = [edited(invented_words(1, 260), 12, seed) for seed in range(150)]
+    rows = remove_passages(documents(spark, map(" ".join, family))).collect()
+    cut, expected = {(row.doc_id, at) for row in rows for at in cut_positions(row)}, words_in_near_copies(family)
+    assert len(expected) > 10_000 and len(cut & expected) >= 0.9 * len(expected)
+
+
+def test_a_stretch_stops_at_its_first_sources_however_large_its_family(monkeypatch):
+    def pairs_verified(size: int) -> int:
+        tried, matches = [], shelves.Shelf.matches
+        words, offsets = folded_words(pa.array([" ".join(edited(base, 12, seed)) for seed in range(size)]))
+        zeros, packed = np.zeros(size, int), to_binary(words.astype(np.uint32), offsets)
+        rows = pa.table({"neighbourhood": zeros, "doc_id": np.arange(size), "origin": zeros, "words": packed})
+        shelf = shelves.Shelf(rows, PassageSearch())
+        monkeypatch.setattr(shelf, "matches", lambda row, source: tried.append(len(row)) or matches(shelf, row, source))
+        shelf.completed((zeros[:0],) * 4, zeros == 0, zeros == 0)
+        return sum(tried)
+
+    base = invented_words(1, 260)
+    assert pairs_verified(300) < 2.5 * pairs_verified(150) < 3000
+
+
 def test_an_empty_table_has_no_passages(spark):
     cut = remove_passages(documents(spark, []))
     assert cut.columns == ["doc_id", "text", "passages"] and cut.isEmpty()
