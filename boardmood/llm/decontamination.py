@@ -1,12 +1,13 @@
 """Finds the documents that hold much of a benchmark item, even with its parts in another order.
 
-A seed is ``min_match`` consecutive words. One pass over the corpus keeps just the stretches of each text whose seeds
-pass a Bloom filter of the benchmark's, since no tile can lie elsewhere. Those seeds are joined to the benchmark, and
-a document and item that share enough of them are tiled greedily. The item's coverage is the share of its words in
-tiles. Texts are never shuffled to find it, and the benchmark may have any size: a fuller filter only passes more.
-
-Words are runs of ASCII letters, digits and characters beyond ASCII, in lower case, so case, spacing and ASCII
-punctuation do not hide a passage.
+A seed is ``min_match`` consecutive words, or all the words of a shorter item. One pass over the corpus keeps just the
+stretches of each text whose seeds pass a Bloom filter of the benchmark's, since no tile can lie elsewhere. Those seeds
+are joined to each item's rarest ones, without which it cannot be covered, so a stock phrase pairs nothing. A document
+and item that meet are tiled greedily. The item's coverage is the share of its words in tiles. Texts are never shuffled
+to find it, and the benchmark may have any size: a fuller filter only passes more.
+
+Words are runs of letters, marks and digits of any script, in lower case and compatibility form, so case, spacing,
+punctuation and typography do not hide a passage. In scripts that are written without spaces each character is a word.
 """
 
 from dataclasses import dataclass
@@ -26,6 +27,12 @@ from boardmood.llm.tiling import greedy_tiles
 from boardmood.operators.hot_keys import lookup
 
 FILTER_BITS = 26
+# The soft hyphen and the zero-width joiners, which do not show. Then all else beyond ASCII that parts words, with the
+# apostrophe that Unicode counts as a letter. Then the scripts that are written without spaces.
+_INVISIBLE = r"[\x{AD}\x{200C}\x{200D}\x{2060}\x{FEFF}]"
+_PARTING = r"[^\x00-\x7F\pL\pM\pN]|\x{2BC}"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_KEY = "struct<id: bigint, text_key: bigint>"
 _TILES = "array<struct<item_word: int, doc_word: int, n_words: int>>"
 
 
@@ -44,13 +51,16 @@ class Contamination:
         if self.min_match < 1 or not 0 < self.percent <= 100:
             raise ValueError("A tile needs a word, and the percentage must be from 1 to 100.")
 
-    def reached_by(self, covered: Column, item_words: Column) -> Column:
-        """Whether so many covered words are enough."""
-        return (100 * covered >= self.percent * item_words) & (covered >= F.least(item_words, F.lit(self.min_words)))
+    def needed(self, item_words: Column) -> Column:
+        """How many of an item's words must be covered."""
+        return F.greatest(F.ceil(item_words * self.percent / 100), F.least(item_words, F.lit(self.min_words)))
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    batch = Texts.of(pc.utf8_lower(texts))
+    plain = pc.utf8_lower(pc.utf8_normalize(texts, "NFKD"))
+    for pattern, replacement in (_INVISIBLE, ""), (_PARTING, " "), (_UNSPACED, r" \0 "):
+        plain = pc.replace_substring_regex(plain, pattern, replacement)
+    batch = Texts.of(plain)
     words = batch.split(all_but(LOWER_CASE + DIGITS + LEAD_BYTES + CONTINUATION_BYTES))
     return batch.hashes(words), words.offsets
 
@@ -63,30 +73,36 @@ def _row_key(id_column: str) -> Column:
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
     def tokenize(texts: pa.Array) -> Columns:
         words, offsets = _words(texts)
-        seeds, seed_offsets = shingles(words, offsets, min_match)
+        seeds, seed_offsets = shingles(words, offsets, min_match, keep_short=True)
         return {"item_words": to_lists(words.view("i8"), offsets), "seeds": to_lists(seeds.view("i8"), seed_offsets)}
 
     distinct = benchmark.select(_row_key("item_id").alias("item"), "text").distinct()
     return with_computed(distinct, whole_text(), tokenize, "item_words array<bigint>, seeds array<bigint>").drop("text")
 
 
-def _stretches(docs: DataFrame, item_seeds: DataFrame, min_match: int) -> DataFrame:
+def _stretches(docs: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
     """Each document's ``seeds`` that pass the filter, if any, and the ``words`` in them with their ``places``."""
     mask = (1 << FILTER_BITS) - 1
     probes = F.array(*(F.shiftrightunsigned("seed", shift).bitwiseAND(mask) for shift in (0, FILTER_BITS)))
-    bits = collect_bits(item_seeds, F.explode(probes), 1 << FILTER_BITS - 3)
+    bits = collect_bits(items.select(F.explode("seeds").alias("seed")), F.explode(probes), 1 << FILTER_BITS - 3)
+    item_sizes = items.select(F.least(F.size("item_words"), F.lit(min_match))).distinct().collect()
+    seed_sizes = sorted({size for (size,) in item_sizes if size} | {min_match})
     shipped = docs.sparkSession.sparkContext.broadcast(bits)
 
-    def extract(rows: pa.RecordBatch) -> Columns:
-        words, offsets = _words(rows["text"])
-        seeds, seed_offsets = shingles(words, offsets, min_match)
+    def passing(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        seeds, seed_offsets = shingles(words, offsets, size)
         starts = ranges(offsets[:-1], np.diff(seed_offsets))
         for shift in (0, FILTER_BITS):
             bit = (seeds >> shift & mask).view(np.int64)
             passed = np.flatnonzero(shipped.value[bit >> 3] >> (bit & 7) & 1)
             seeds, starts = seeds[passed], starts[passed]
-        places = np.flatnonzero(cover_counts(starts, starts + min_match, len(words)))
-        n_seeds = np.diff(np.searchsorted(starts, offsets))
+        return seeds, starts, starts + size
+
+    def extract(rows: pa.RecordBatch) -> Columns:
+        words, offsets = _words(rows["text"])
+        seeds, starts, ends = map(np.concatenate, zip(*(passing(words, offsets, size) for size in seed_sizes)))
+        places, order = np.flatnonzero(cover_counts(starts, ends, len(words))), np.argsort(starts, kind="stable")
+        seeds, n_seeds = seeds[order], np.diff(np.searchsorted(starts[order], offsets))
         hit = np.flatnonzero(n_seeds)
         by_doc = offsets_of(np.diff(np.searchsorted(places, offsets))[hit])
         return {
@@ -96,11 +112,34 @@ def _stretches(docs: DataFrame, item_seeds: DataFrame, min_match: int) -> DataFr
             "places": to_lists((places - offsets[hit][owners(by_doc)]).astype(np.int32), by_doc),
         }
 
-    schema = "doc struct<id: bigint, text_key: bigint>, seeds array<bigint>, words array<bigint>, places array<int>"
+    schema = f"doc {_KEY}, seeds array<bigint>, words array<bigint>, places array<int>"
     texts = docs.select(_row_key("doc_id").alias("doc"), whole_text().alias("text"))
     return map_slices(texts, extract, schema).distinct()
 
 
+def _telling_seeds(items: DataFrame, doc_seeds: DataFrame, rule: Contamination) -> DataFrame:
+    """Each ``item`` with its rarest ``seed`` values. Its other seeds, all together, would not cover enough of it."""
+
+    def choose(rows: pa.RecordBatch) -> Columns:
+        chosen = []
+        for seeds, needed in zip(rows["seeds"].to_pylist(), rows["needed"].to_pylist()):
+            covered = set()
+            while seeds:
+                covered.update(range(seeds[-1]["place"], seeds[-1]["place"] + rule.min_match))
+                if len(covered) >= needed:
+                    break
+                seeds.pop()
+            chosen.append(sorted({each["seed"] for each in seeds}))
+        return {"item": rows["item"], "seeds": chosen}
+
+    needed = rule.needed(F.size("item_words").cast("bigint")).alias("needed")
+    item_seeds = items.select("item", needed, F.posexplode("seeds").alias("place", "seed"))
+    held = lookup(item_seeds, doc_seeds.groupBy("seed").count(), "seed", "item")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "seed", "place"))).alias("seeds")
+    chosen = map_slices(held.groupBy("item", "needed").agg(rarest_first), choose, f"item {_KEY}, seeds array<bigint>")
+    return settle(chosen.select("item", F.explode("seeds").alias("seed")), "telling_seeds")
+
+
 def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
     def tile(rows: pa.RecordBatch) -> Columns:
         found = []
@@ -111,26 +150,23 @@ def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
                     gap = [None] if origins and origins[-1] != place - 1 else []
                     text += [*gap, word]
                     origins += [*gap, place]
-            found.append([(here, origins[there], size) for here, there, size in greedy_tiles(item, text, min_match)])
+            tiles = greedy_tiles(item, text, min(min_match, len(item)))
+            found.append([(here, origins[there], size) for here, there, size in tiles])
         return {"doc": rows["doc"], "item": rows["item"], "n_words": rows["item_words"].value_lengths(), "tiles": found}
 
-    key = "struct<id: bigint, text_key: bigint>"
-    return map_slices(pairs, tile, f"doc {key}, item {key}, n_words bigint, tiles {_TILES}")
+    return map_slices(pairs, tile, f"doc {_KEY}, item {_KEY}, n_words bigint, tiles {_TILES}")
 
 
 @keeping_only_result
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:
     items = settle(_items(benchmark, rule.min_match), "benchmark_items")
-    item_seeds = items.select("item", F.size("item_words").alias("n_words"), F.explode("seeds").alias("seed"))
-    stretches = settle(_stretches(docs, item_seeds, rule.min_match), "benchmark_stretches")
+    stretches = settle(_stretches(docs, items, rule.min_match), "benchmark_stretches")
     doc_seeds = stretches.select("doc", F.explode(F.array_distinct("seeds")).alias("seed"))
-    shared = lookup(doc_seeds, item_seeds, "seed", "doc").groupBy("doc", "item", "n_words").count()
-    # Every tiled word lies in a shared seed, which bounds the coverage from above.
-    hopeful = shared.where(rule.reached_by(F.col("count") * rule.min_match, F.col("n_words"))).select("doc", "item")
-    hopeful = settle(hopeful, "benchmark_pairs")
-    pairs = lookup(hopeful.join(stretches.drop("seeds"), "doc"), items.drop("seeds"), "item", "doc", like=hopeful)
+    met = lookup(doc_seeds, _telling_seeds(items, doc_seeds, rule), "seed", "doc")
+    hopeful = settle(met.select("doc", "item").distinct(), "benchmark_pairs")
+    pairs = lookup(hopeful, items.drop("seeds"), "item", "doc").join(stretches.drop("seeds"), "doc")
     covered = F.aggregate("tiles.n_words", F.lit(0).cast("bigint"), lambda total, size: total + size)
-    found = _tiled(pairs, rule.min_match).where(rule.reached_by(covered, F.col("n_words")))
+    found = _tiled(pairs, rule.min_match).where(covered >= rule.needed(F.col("n_words")))
     coverage = (covered / F.col("n_words")).alias("coverage")
     return found.select("doc", F.col("item.id").alias("item_id"), coverage, "tiles")
 
@@ -139,7 +175,8 @@ def find_benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: Contamin
     """``doc_id``, ``item_id``, ``coverage`` and ``tiles`` wherever a document holds an item (``item_id``, ``text``).
 
     Repeated rows of either table count once, and null ids are reported as they are. A null or empty text matches
-    nothing, nor does an item of fewer than ``min_match`` words. Other columns are ignored.
+    nothing. An item of fewer than ``min_words`` words matches wherever it occurs whole, however short it is, so give
+    questions together with their answers. Other columns are ignored.
     """
     return _matches(docs, benchmark, rule).select(F.col("doc.id").alias("doc_id"), "item_id", "coverage", "tiles")
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from boardmood.llm import queries
+from boardmood.llm import decontamination, queries
 from boardmood.llm.decontamination import drop_contaminated, find_benchmark_matches, with_contamination
 from boardmood.llm.tiling import greedy_tiles
 from tests.llm.corpora import (
@@ -68,7 +68,7 @@ def test_one_word_repeated_in_both_is_not_compared_at_every_pair_of_places():
 
 def test_sample_documents_are_flagged_as_by_tiling_every_pair(spark, sample_dir, sample_docs):
     def words(text):
-        return [hash(word) for word in re.findall(r"[a-z0-9\x80-\U0010ffff]+", text.lower())]
+        return [hash(word) for word in re.findall(r"[^\W_]+", text.lower())]
 
     def seeds(tokens):
         return set(zip(tokens, tokens[1:], tokens[2:], tokens[3:]))
@@ -101,7 +101,8 @@ def test_reordered_reworded_and_partial_items_among_odd_rows(spark, benchmark, a
         " ".join(ITEM[:19] * 5): (False, None, 0.0),
         " ".join(reversed(ITEM)): (False, None, 0.0),
         " ".join(ITEM[:24] + OTHER_ITEM[:30]): (True, None, 0.75),
-        "a b c u v w x y": (False, None, 0.0),
+        "a b u v w x y c": (False, None, 0.0),
+        "a b c u v w x y": (True, 7, 1.0),
         "u v w x y z": (True, 8, 1.0),
     } | dict.fromkeys(ODD_TEXTS, (False, None, 0.0))
     rows = [(doc_id, text) for text in outcomes for doc_id in (None, 1, 1)]
@@ -112,6 +113,38 @@ def test_reordered_reworded_and_partial_items_among_odd_rows(spark, benchmark, a
     assert_clashing_columns_survive(found)
 
 
+def test_typography_and_unspaced_scripts_hide_no_item(spark):
+    # Made-up items: one full of apostrophes, one of Han characters, and one of a single word.
+    quoted, han = " ".join(f"l'{word}'s" for word in ITEM), "".join(map(chr, range(0x4E00, 0x4E32)))
+    items = spark.createDataFrame(list(enumerate([quoted, han, "Confiné"])), "item_id int, text string")
+    outcomes = {
+        quoted.replace("'", "\N{RIGHT SINGLE QUOTATION MARK}"): 0,
+        quoted.replace("'", "\N{MODIFIER LETTER APOSTROPHE}").replace(" ", "\N{NO-BREAK SPACE}"): 0,
+        "«" + quoted.replace(" ", "\N{EM DASH}").replace("e", "e\N{SOFT HYPHEN}") + "»": 0,
+        han: 1,
+        f"山水{han[25:]}，火{han[:25]}。": 1,
+        han[:24]: None,
+        "\N{FULLWIDTH LATIN CAPITAL LETTER C}on\N{LATIN SMALL LIGATURE FI}ne\N{COMBINING ACUTE ACCENT}…": 2,
+        "confine confinés": None,
+    }
+    found = with_contamination(documents(spark, outcomes), items).collect()
+    assert {row.text: row.item_id for row in found} == outcomes and {row.coverage for row in found} == {0, 1}
+
+
+def test_a_stock_phrase_pairs_no_document_with_an_item(spark, monkeypatch):
+    joined, lookup = [], decontamination.lookup
+
+    def counted_lookup(*given):
+        joined.append(lookup(*given).count())
+        return lookup(*given)
+
+    monkeypatch.setattr(decontamination, "lookup", counted_lookup)
+    texts = ["Which of the following is true about " + " ".join(invented_words(seed, 20)) for seed in range(600)]
+    items = spark.createDataFrame(list(enumerate(texts[:300])), "item_id int, text string")
+    assert [row[:2] for row in find_benchmark_matches(documents(spark, texts[299:]), items).collect()] == [(0, 299)]
+    assert max(joined) < 5 * 300
+
+
 def test_tiles_are_reported_and_flagged_rows_dropped(spark, benchmark):
     swapped = " ".join(["one", "two", *OTHER_ITEM[25:], "three", *OTHER_ITEM[:25]])
     docs = documents(spark, [(1, swapped), (1, "clean"), (None, swapped), (None, None)])
