@@ -7,15 +7,15 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from boardmood.llm.arrays import run_starts
+from boardmood.session import ARROW_BATCH_BYTES, SETTINGS
 
 SLICE_BYTES = 2 << 20
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = dict[str, np.ndarray | pa.Array | list]
 
@@ -30,14 +30,14 @@ def unused_name() -> str:
     return "_" + uuid4().hex.translate(str.maketrans("abcdef", "012345"))
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """Have the rows' session send Python about two slices at a time, unless its batch size has been chosen.
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python about two slices at a time from now on, unless its batch size has been chosen.
 
     Spark's default is sixteen times as much, of which the JVM and the worker would each hold copies to no purpose.
+    This is for the start of a job. Operators never call it.
     """
-    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
-    return rows
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, SETTINGS[ARROW_BATCH_BYTES])
 
 
 def _row_bytes(column: pa.Array) -> np.ndarray:
@@ -72,7 +72,7 @@ def map_slices(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], sc
             for part in slices(batch):
                 yield as_batch(compute(part), arrow_schema)
 
-    return in_small_batches(rows).mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
@@ -89,4 +89,4 @@ def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array],
     computed = F.arrow_udf(run, result_type).asNondeterministic()(source)
     name = unused_name()
     fields = {field: F.col(name)[field] for field in result_type.names}
-    return in_small_batches(rows).withColumn(name, computed).withColumns(fields).drop(name)
+    return rows.withColumn(name, computed).withColumns(fields).drop(name)

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardmood.llm.batches import use_small_batches
 from boardmood.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -13,7 +14,11 @@ FOLDS = 5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels``, ``benchmark`` or ``pages``, with whatever further columns it has."""
+    """``documents``, ``labels``, ``benchmark`` or ``pages``, with whatever further columns it has.
+
+    Every ready-made query starts here, so this also makes the session :func:`use_small_batches`.
+    """
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -3,32 +3,39 @@
 All languages' filters share their hash functions, and a slot holds one bit for each language. Three probes, ANDed,
 thus name every language that has an n-gram. A text goes to the language that has the largest share of its n-grams,
 once the share that false positives would explain is taken off.
+
+Eight languages make a plane, which is sized for the largest of them. Planes that together are within a checked size are
+broadcast, and identifying then shuffles nothing. Larger ones stay a table, to which the texts' n-grams are joined, with
+equal results.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardmood.llm.arrays import GOLDEN, from_binary, mix, offsets_of, row_sums
-from boardmood.llm.batches import Columns, in_small_batches, slices, unused_name, whole_text, with_computed
-from boardmood.llm.steps import collect_bits
+from boardmood.llm.arrays import GOLDEN, from_binary, mix, offsets_of, owners, row_sums, take_rows
+from boardmood.llm.batches import Columns, map_slices, slices, unused_name, whole_text, with_computed
 from boardmood.llm.texts import CONTINUATION_BYTES, WHITE_SPACE, Texts, all_but
-from boardmood.scratch import materialized
+from boardmood.operators.hot_keys import lookup
+from boardmood.scratch import materialize, materialized
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
+MAX_BROADCAST_BYTES = 128 << 20
 MAX_HELD_COUNTS = 1_000_000
 GRAMS_PER_LETTER = 3
 PROBES = 3
-# Each probe reads the hash rotated by this many more bits. The smallest filter has as many slots as they can name.
+# Each probe reads the hash rotated by this many more bits. A plane is kept sparse until it has as many slots as those
+# can name, and beyond that only grows so as to keep its least number of slots for each n-gram.
 SLOT_BITS = 21
 SLOTS = 1 << SLOT_BITS
+SPARSE_SLOTS_PER_GRAM = 256
 SLOTS_PER_GRAM = 8
+TEXT_FOLDS = 1 << 15
 
 
 def _word_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -57,107 +64,197 @@ def _word_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The languages, the one with the most text first, and for every slot a bit mask of them, eight to a plane."""
+    """The languages, the one with the most text first, and for every slot of a plane a bit mask of its eight.
+
+    The planes lie end to end from their ``offsets``: as the array ``slots``, or if too large for that as the table
+    ``cells``, of eight slots each. ``usual_scores`` are what the training texts of each language score on the whole.
+    """
 
     languages: list[str]
-    planes: np.ndarray
+    offsets: np.ndarray
     false_positive_rates: np.ndarray
+    usual_scores: np.ndarray
+    slots: np.ndarray | None = None
+    cells: DataFrame | None = None
 
     @classmethod
     def of(cls, languages: list[str], planes: np.ndarray) -> "LanguageFilters":
-        """Filters whose error rates are taken from how full they are."""
+        """Filters of equally large planes, whose error rates are taken from how full they are."""
         filled = [np.count_nonzero(planes[number // 8] & (1 << number % 8)) for number in range(len(languages))]
-        return cls(languages, planes, (np.array(filled) / planes.shape[1]) ** PROBES)
+        offsets, rates = offsets_of([planes.shape[1]] * len(planes)), (np.array(filled) / planes.shape[1]) ** PROBES
+        return cls(languages, offsets, rates, np.ones(len(languages)), planes.ravel())
 
     def identify(self, texts: pa.Array) -> Columns:
-        """Each text's language and score."""
+        """Each text's language and score, from the ``slots``."""
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         grams, gram_offsets, sequence, first_words = _word_grams(texts)
-        rotated = (grams >> SLOT_BITS * probe | grams << -SLOT_BITS * probe % 64 for probe in range(PROBES))
-        slots = [(hashes & self.planes.shape[1] - 1).view(np.int64) for hashes in rotated]
+        turns = range(0, PROBES * SLOT_BITS, SLOT_BITS)
+        rotated = [(grams >> turn | grams << -turn % 64).view(np.int64) for turn in turns]
         n_grams = row_sums(np.diff(gram_offsets)[sequence], first_words)
-        shares = np.empty((len(self.languages), len(texts)))
+        best, scores = np.zeros(len(texts), int), np.zeros(len(texts))
         for number, by_chance in enumerate(self.false_positive_rates):
             if number % 8 == 0:
-                masks = np.bitwise_and.reduce([self.planes[number // 8][probed] for probed in slots])
+                plane = self.slots[self.offsets[number // 8] : self.offsets[number // 8 + 1]]
+                masks = np.bitwise_and.reduce([plane[hashes & len(plane) - 1] for hashes in rotated])
             hits = row_sums(row_sums(masks >> number % 8 & 1, gram_offsets)[sequence], first_words)
-            shares[number] = (hits / np.maximum(n_grams, 1) - by_chance) / max(1 - by_chance, 1e-9)
-        shares = shares.clip(0, 1)
+            shares = ((hits / np.maximum(n_grams, 1) - by_chance) / max(1 - by_chance, 1e-9)).clip(0, 1)
+            best[shares > scores], scores = number, np.maximum(scores, shares)
         names = np.array([*self.languages, UNDETERMINED], object)
-        return {"lang_pred": names[np.where(n_grams > 0, shares.argmax(0), -1)], "score": shares.max(0)}
+        return {"lang_pred": names[np.where(n_grams > 0, best, -1)], "score": scores}
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts by language and n-gram, summed within the task as far as its memory allows."""
+def _totals(keys: np.ndarray, counts: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys, each with the sum of its counts, its lowest ``low`` and its highest ``high``."""
+    distinct = pa.array(keys).dictionary_encode()
+    number, size = distinct.indices.to_numpy().astype(np.intp), len(distinct.dictionary)
+    lowest, highest = np.full(size, TEXT_FOLDS, low.dtype), np.zeros(size, high.dtype)
+    np.minimum.at(lowest, number, low)
+    np.maximum.at(highest, number, high)
+    return distinct.dictionary.to_numpy(), np.bincount(number, counts).astype(np.int64), lowest, highest
+
 
-    def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distinct = pa.array(grams).dictionary_encode()
-        return distinct.dictionary.to_numpy(), np.bincount(distinct.indices.to_numpy(), counts).astype(np.int64)
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts and the range of folds by language and n-gram, combined within the task as far as its memory allows."""
 
     def drained() -> Iterator[pa.RecordBatch]:
         while held:
-            language, (grams, counts) = held.popitem()
-            yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams.view(np.int64), "n": counts})
+            language, found = held.popitem()
+            yield pa.record_batch([pa.repeat(language, len(found[0])), *found], ["lang", "gram", "n", "low", "high"])
 
-    held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    held: dict[str, tuple[np.ndarray, ...]] = {}
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
-            for texts in slices(batch["text"].filter(pc.equal(batch["lang"], language))):
-                grams, offsets, sequence, _ = _word_grams(texts)
-                counts = np.repeat(np.bincount(sequence), np.diff(offsets))
-                known_grams, known_counts = held.get(language, (grams[:0], counts[:0]))
-                held[language] = summed(np.concatenate([known_grams, grams]), np.concatenate([known_counts, counts]))
-                if sum(len(known) for known, _ in held.values()) > MAX_HELD_COUNTS:
+            for rows in slices(batch.filter(pc.equal(batch["lang"], language))):
+                grams, offsets, sequence, first_words = _word_grams(rows["text"])
+                fold = rows["fold"].to_numpy()[owners(first_words)]
+                words, *by_word = _totals(sequence, np.ones(len(sequence)), fold, fold)
+                grams, offsets = take_rows(grams.view(np.int64), offsets, words)
+                new = grams, *(np.repeat(each, np.diff(offsets)) for each in by_word)
+                held[language] = _totals(*(map(np.concatenate, zip(held[language], new)) if language in held else new))
+                if sum(len(known[0]) for known in held.values()) > MAX_HELD_COUNTS:
                     yield from drained()
     yield from drained()
 
 
-def _planes(members: DataFrame, n_languages: int, n_grams: int) -> np.ndarray:
-    """Filters with room for ``n_grams`` each, that hold every ``gram`` for the language with its ``number``."""
-    n_slots = max(SLOTS, 1 << (SLOTS_PER_GRAM * n_grams - 1).bit_length())
+def _per_number(values: np.ndarray, number: Column | str) -> Column:
+    """The value at each row's place in a list with one for every language or plane."""
+    kind = "double" if values.dtype.kind == "f" else "bigint"
+    return F.get(F.split(F.lit(",".join(map(repr, values.tolist()))), ",").cast(f"array<{kind}>"), number)
+
+
+def _probed_slots(offsets: np.ndarray, plane: Column) -> Column:
+    """The slots of a ``gram`` in a plane."""
+    first, last = _per_number(offsets, plane), _per_number(np.diff(offsets) - 1, plane)
     rotated = (
         F.shiftrightunsigned("gram", SLOT_BITS * probe).bitwiseOR(F.shiftleft("gram", -SLOT_BITS * probe % 64))
         for probe in range(PROBES)
     )
-    probed = F.array(*(hashes.bitwiseAND(n_slots - 1) for hashes in rotated))
-    filled = members.select("number", F.explode(probed).alias("slot"))
-    bit = (F.shiftright("number", 3).cast("bigint") * n_slots + F.col("slot")) * 8 + F.col("number") % 8
-    return collect_bits(filled, bit, (n_languages + 7) // 8 * n_slots).reshape(-1, n_slots)
+    return F.array(*(first + hashes.bitwiseAND(last) for hashes in rotated))
+
+
+def _plane_size(n_grams: int) -> int:
+    return 1 << (max(min(SPARSE_SLOTS_PER_GRAM * n_grams, SLOTS), SLOTS_PER_GRAM * n_grams) - 1).bit_length()
 
 
-def fit_language_filters(labelled: DataFrame, min_ratio: float = 0.2) -> LanguageFilters:
+def _filters(members: DataFrame, languages: list[str], n_grams: list[int]) -> LanguageFilters:
+    """Filters that hold every ``gram`` for the language with its ``number``, of whose text it makes up ``rate``."""
+
+    def sums(rows: DataFrame, value: Column | str) -> np.ndarray:
+        found = rows.groupBy("number").agg(F.sum(value).cast("double")).toArrow()
+        return np.bincount(*(column.to_numpy() for column in found.columns), len(languages))[: len(languages)]
+
+    offsets = offsets_of([_plane_size(max(n_grams[first : first + 8])) for first in range(0, len(languages), 8)])
+    probed = members.withColumn("slot", F.explode(_probed_slots(offsets, F.shiftright("number", 3))))
+    bits = F.expr("bit_or(shiftleft(1L, int(slot % 8 * 8 + number % 8)))").alias("bits")
+    by_cell = probed.groupBy(F.shiftright("slot", 3).alias("cell"), F.shiftright("number", 3).alias("plane"))
+    cells = materialize(by_cell.agg(bits), "language_cells")
+    lanes = cells.withColumn("number", F.explode(F.sequence(8 * F.col("plane"), 8 * F.col("plane") + 7)))
+    filled = sums(lanes, F.expr(f"bit_count(bits & shiftleft({0x0101010101010101}L, number % 8))"))
+    rates = (filled / np.diff(offsets)[np.arange(len(languages)) // 8]) ** PROBES
+    filters = LanguageFilters(languages, offsets, rates, sums(members, "rate").round(9))
+    if offsets[-1] > MAX_BROADCAST_BYTES:
+        return replace(filters, cells=cells.drop("plane"))
+    collected, words = cells.toArrow(), np.zeros(offsets[-1] // 8, "<i8")
+    words[collected["cell"].to_numpy()] = collected["bits"].to_numpy()
+    return replace(filters, slots=words.view(np.uint8))
+
+
+def fit_language_filters(labelled: DataFrame, min_ratio: float = 0.2, corroborated: bool = False) -> LanguageFilters:
     """Learn filters from the ``text`` and ``lang`` of all rows; those without a language or a letter add nothing.
 
     A language has every n-gram of its texts, however rare, whose rate reaches ``min_ratio`` of its highest rate in any
-    language, which keeps out quoted foreign lines and mislabelled texts. The filters are sized for the language with
-    the most distinct n-grams: every eight languages take 8 to 16 bytes for each of those, and at least 2 MiB. More
-    than ``MAX_LANGUAGES`` labels are refused.
+    language, which keeps out quoted foreign lines and mislabelled texts. There may be any number of languages.
+
+    Filters that will judge their own training rows should be ``corroborated``. Texts are dealt into folds by their
+    hash, and an n-gram needs two folds. A row is then scored as if neither it nor its copies had been learned from.
     """
-    texts = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
-    partial = in_small_batches(texts).mapInArrow(_count_grams, "lang string, gram bigint, n bigint")
-    with materialized(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language_grams") as counts:
-        sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("n_grams"))
-        largest_first = sizes.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).collect()
-        totals = {size.lang: size.total for size in largest_first}
-        if len(totals) > MAX_LANGUAGES:
-            raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
-        if not totals:
+    fold = F.pmod(F.xxhash64(whole_text()), F.lit(TEXT_FOLDS)).cast("int").alias("fold")
+    texts = labelled.where("lang IS NOT NULL")
+    texts = texts.select(whole_text("lang").alias("lang"), whole_text().alias("text"), fold)
+    partial = texts.mapInArrow(_count_grams, "lang string, gram bigint, n bigint, low int, high int")
+    combined = F.sum("n").alias("n"), (F.min("low") < F.max("high")).alias("in_two_folds")
+    with materialized(partial.groupBy("lang", "gram").agg(*combined), "language_grams") as counts:
+        sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*"))
+        if not (largest_first := sizes.orderBy(F.desc("total"), "lang").collect()):
             return LanguageFilters.of([], np.zeros((0, SLOTS), np.uint8))
-        number = F.array_position(F.lit(list(totals)), F.col("lang")).cast("int") - 1
-        rate = F.col("n") / F.lit([float(total) for total in totals.values()])[number]
+        languages, totals, n_grams = map(list, zip(*largest_first))
         members = (
-            counts.select("gram", number.alias("number"), rate.alias("rate"))
+            counts.withColumn("number", F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1)
+            .withColumn("rate", F.col("n") / _per_number(np.array(totals), "number"))
             .withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
-            .where(F.col("rate") >= min_ratio * F.col("highest"))
+            .where((F.col("rate") >= min_ratio * F.col("highest")) & (F.col("in_two_folds") | F.lit(not corroborated)))
         )
-        most_grams = max(size.n_grams for size in largest_first)
-        return LanguageFilters.of(list(totals), _planes(members, len(totals), most_grams))
-
-
-def _shipped(docs: DataFrame, filters: LanguageFilters):
-    parts = docs.sparkSession.sparkContext.broadcast((filters.languages, filters.planes, filters.false_positive_rates))
-    return lambda texts: LanguageFilters(*parts.value).identify(texts)
+        with materialized(members.select("gram", "number", "rate"), "language_members") as stored:
+            return _filters(stored, languages, n_grams)
+
+
+def _grams_of_texts(rows: pa.RecordBatch) -> Columns:
+    """For each distinct word of each text, its n-grams, and how often ``n`` the text has that word."""
+    grams, gram_offsets, sequence, first_words = _word_grams(rows["text"])
+    used, counts = np.unique((owners(first_words) << 32) + sequence, return_counts=True)
+    grams, offsets = take_rows(grams.view(np.int64), gram_offsets, used & 0xFFFFFFFF)
+    use = owners(offsets)
+    return {"digest": rows["digest"].take(used[use] >> 32), "gram": grams, "n": counts[use]}
+
+
+def _identified_by_join(texts: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """``digest``, ``lang_pred`` and ``score`` of the distinct texts that have a letter, from the table of cells."""
+    listed = map_slices(texts.distinct(), _grams_of_texts, "digest binary, gram bigint, n bigint")
+    grams = materialize(listed.groupBy("digest", "gram").agg(F.sum("n").alias("n")), "text_grams")
+    planes = F.explode(F.sequence(F.lit(0), F.lit(len(filters.offsets) - 2)))
+    probes = grams.select("gram").distinct().withColumn("plane", planes)
+    probes = probes.withColumn("slot", F.explode(_probed_slots(filters.offsets, F.col("plane"))))
+    answers = probes.withColumn("cell", F.shiftright("slot", 3)).join(filters.cells, "cell", "left")
+    mask = F.expr("bit_and(shiftright(zeroifnull(bits), int(slot % 8 * 8)))").alias("mask")
+    masks = answers.groupBy("gram", "plane").agg(mask)
+    numbers = F.expr("filter(sequence(8 * plane, 8 * plane + 7), number -> getbit(mask, number % 8) = 1)")
+    holders = materialize(masks.select("gram", F.explode(numbers).alias("number")), "gram_languages")
+
+    hits = lookup(grams, holders, "gram", "digest").groupBy("digest", "number").agg(F.sum("n").alias("hits"))
+    counted = grams.groupBy("digest").agg(F.sum("n").alias("n_grams")).join(hits, "digest", "left")
+    by_chance = _per_number(filters.false_positive_rates, "number")
+    share = (F.col("hits") / F.col("n_grams") - by_chance) / F.greatest(1 - by_chance, F.lit(1e-9))
+    ranked = F.when(share > 0, F.struct(F.least(share, F.lit(1.0)).alias("score"), (-F.col("number")).alias("negated")))
+    best = counted.groupBy("digest").agg(F.max(ranked).alias("best"))
+    language = F.get(F.lit(filters.languages), -F.zeroifnull("best.negated"))
+    return best.select("digest", language.alias("lang_pred"), F.zeroifnull("best.score").alias("score"))
+
+
+def _with_verdict(docs: DataFrame, filters: LanguageFilters, language: str, score: str) -> DataFrame:
+    if filters.cells is None:
+        shipped = docs.sparkSession.sparkContext.broadcast(vars(filters))
+
+        def identify(texts: pa.Array) -> Columns:
+            return dict(zip([language, score], LanguageFilters(**shipped.value).identify(texts).values()))
+
+        return with_computed(docs, whole_text(), identify, f"{language} string, {score} double")
+    key, digest = unused_name(), F.unhex(F.sha2(whole_text(), 256))
+    found = _identified_by_join(docs.select(digest.alias("digest"), whole_text().alias("text")), filters)
+    stored = materialize(found.toDF(key, language, score), "text_languages")
+    joined = lookup(docs.withColumn(key, digest), stored, key, "doc_id" if "doc_id" in docs.columns else key, "left")
+    defaults = {language: F.coalesce(language, F.lit(UNDETERMINED)), score: F.zeroifnull(score)}
+    return joined.drop(key).withColumns(defaults)
 
 
 def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -166,18 +263,22 @@ def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     A text without a letter is ``und`` at 0, as is every text if nothing was learned. A tie goes to the language
     that had the most training text, and then to the first by name.
     """
-    return with_computed(docs, whole_text(), _shipped(docs, filters), "lang_pred string, score double")
+    language, score = unused_name(), unused_name()
+    identified = _with_verdict(docs, filters, language, score)
+    return identified.withColumns({"lang_pred": F.col(language), "score": F.col(score)}).drop(language, score)
 
 
 def keep_languages(
     docs: DataFrame, filters: LanguageFilters, wanted: list[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The unchanged rows that are in a wanted language, by default any learned one, with at least ``min_score``."""
-    identify, name = _shipped(docs, filters), unused_name()
-    accepted = [language for language in (filters.languages if wanted is None else wanted) if language != UNDETERMINED]
+    """The unchanged rows in a wanted language, by default any learned one, that reach ``min_score`` of its usual score.
 
-    def accept(texts: pa.Array) -> Columns:
-        found = identify(texts)
-        return {name: np.isin(found["lang_pred"], accepted) & (found["score"] >= min_score)}
-
-    return with_computed(docs, whole_text(), accept, f"{name} boolean").where(F.col(name)).drop(name)
+    Where most n-grams are rare, as with a large alphabet, even a typical text has many that no other has. Measuring
+    against the language's usual score keeps such texts.
+    """
+    accepted = set(filters.languages if wanted is None else wanted) - {UNDETERMINED}
+    least = np.where([name in accepted for name in filters.languages], min_score * filters.usual_scores, np.inf)
+    language, score = unused_name(), unused_name()
+    number = F.array_position(F.lit(filters.languages).cast("array<string>"), F.col(language)).cast("int")
+    is_kept = F.col(score) >= _per_number(np.append(np.inf, least), number)
+    return _with_verdict(docs, filters, language, score).where(is_kept).drop(language, score)

@@ -10,9 +10,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardmood.llm.batches import unused_name
+from boardmood.llm.batches import unused_name, use_small_batches
 from boardmood.llm.decontamination import drop_contaminated
-from boardmood.llm.inputs import PIECE_MODEL, held_out, read_corpus_table, tokenizer_file
+from boardmood.llm.inputs import PIECE_MODEL, read_corpus_table, tokenizer_file
 from boardmood.llm.language import fit_language_filters, keep_languages
 from boardmood.llm.near_duplicates import drop_near_duplicates
 from boardmood.llm.passages import remove_passages
@@ -22,12 +22,13 @@ from boardmood.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of ``lang``, and drop the texts of which no one language explains half.
+    """Learn the languages of ``lang``, and drop the texts that fit none half as well as its texts usually do.
 
-    Null and letterless texts go, and so does everything if no row has a language to learn from. A row's own ``lang``
-    and id, null or not, do not decide about it, and repeated rows fare alike.
+    Null and letterless texts go, and so does everything if no row has a language to learn from. Ids play no part, no
+    text vouches for itself through its ``lang``, and repeated rows fare alike.
     """
-    return keep_languages(docs, fit_language_filters(docs.where(~held_out())))
+    use_small_batches(spark)
+    return keep_languages(docs, fit_language_filters(docs, corroborated=True))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,6 +36,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Rows equal in id and text become one. Rows without an id and texts without a word link to nothing, and stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,6 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars`` follows the cut. Rows without an id, and null, empty or short texts, stay as they are; repeated rows
     are cut alike.
     """
+    use_small_batches(spark)
     cuts = unused_name()
     was_cut = F.size(cuts) > 0
     remaining = remove_passages(docs, report=cuts).where(~was_cut | (F.col("text") != ""))
@@ -59,6 +62,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set every row's ``piece_ids``, ``n_pieces`` and ``round_trip``. A null or empty text has no pieces."""
+    use_small_batches(spark)
     return encode_pieces(docs, PieceModel.load(tokenizer_file(PIECE_MODEL)), verify=True)
 
 

@@ -11,12 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from boardmood.llm.batches import SLICE_BYTES, slices
+from boardmood.llm.batches import SLICE_BYTES, slices, use_small_batches
 from boardmood.llm.collisions import colliding
 from boardmood.llm.near_duplicates import Similarity
+from boardmood.llm.quality_rules import with_statistics
 from boardmood.llm.steps import keeping_only_result, settle
 from boardmood.llm.texts import folded_words, shingles
-from tests.llm.corpora import WORD
+from boardmood.session import ARROW_BATCH_BYTES
+from tests.llm.corpora import WORD, documents
+from tests.support import session_settings
 
 
 def test_slices_keep_every_row_and_are_small_beyond_their_first():
@@ -60,6 +63,17 @@ def test_an_operator_leaves_its_result_and_none_of_its_steps(spark):
     assert step_files and not any(file.exists() for file in step_files)
 
 
+def test_only_the_start_of_a_job_changes_the_sessions_batch_size(spark):
+    with session_settings(spark, {ARROW_BATCH_BYTES: "1m"}):
+        use_small_batches(spark)
+        assert spark.conf.get(ARROW_BATCH_BYTES) == "1m"
+        spark.conf.unset(ARROW_BATCH_BYTES)
+        with_statistics(documents(spark, ["text"])).collect()
+        assert spark.conf.get(ARROW_BATCH_BYTES, None) is None
+        use_small_batches(spark)
+        assert spark.conf.get(ARROW_BATCH_BYTES) == "4m"
+
+
 def test_worker_code_runs_where_the_library_is_not_installed(tmp_path):
     def task():
         return Similarity().sketch(pa.record_batch({"doc_id": [1], "text": ["a b c d e f"]}))["n_shingles"]

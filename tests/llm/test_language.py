@@ -1,13 +1,15 @@
 """Language identification on held-out documents, and the arithmetic of its filters."""
 
+import re
 import string
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from boardmood.llm import queries
+from boardmood.llm import language, queries
 from boardmood.llm.language import SLOTS, LanguageFilters, fit_language_filters, keep_languages, with_language
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -44,6 +46,51 @@ def test_more_than_eight_languages_ties_and_quoted_foreign_text(filters):
     assert list(found["lang_pred"]) == list(ALPHABETS) and found["score"].min() > 0.95
 
 
+def exact_grams(text: str) -> list[str]:
+    padded = [f" {word}  " for word in re.findall(r"[^\W\d_]+", text.lower())]
+    return [word[at : at + size] for word in padded for at in range(len(word) - 3) for size in (2, 3, 4)]
+
+
+def test_scores_are_those_of_exact_sets_of_grams(spark, sample_docs):
+    learned, judged, counts = sample_docs[:150], sample_docs[150:250], defaultdict(Counter)
+    for doc in learned:
+        counts[doc["lang"]].update(exact_grams(doc["text"]))
+    totals, sets = {name: own.total() for name, own in counts.items()}, defaultdict(set)
+    for gram in set().union(*counts.values()):
+        rates = {name: own[gram] / totals[name] for name, own in counts.items()}
+        for name in (each for each in rates if rates[each] >= 0.2 * max(rates.values())):
+            sets[name].add(gram)
+    rows = [(doc["lang"], doc["text"]) for doc in learned]
+    fitted = fit_language_filters(spark.createDataFrame(rows, "lang string, text string"))
+    found = fitted.identify(pa.array([doc["text"] for doc in judged]))
+    for doc, name, score in zip(judged, found["lang_pred"], found["score"]):
+        grams = exact_grams(doc["text"])
+        share, best = max((np.mean([gram in own for gram in grams]), each) for each, own in sets.items())
+        assert (name, score) == (best, pytest.approx(share, abs=0.005))
+
+
+def test_filters_of_many_languages_are_sized_by_plane_and_give_the_same_as_a_table(spark, monkeypatch):
+    alphabets = {f"x{n}": chr(0x4E00 + 2 * n) + chr(0x4E01 + 2 * n) for n in range(513)}
+    rows = [(name, prose(0, 20, letters)) for name, letters in alphabets.items()] + [("large", prose(0, 20_000))]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    texts = [prose(1, 5, letters) for letters in alphabets.values()] + [prose(1, 50), "жж"] + 2 * ODD_TEXTS
+    docs, broadcast = with_clashing_columns(documents(spark, texts)), fit_language_filters(labelled)
+    assert len(broadcast.slots) < 2 * SLOTS
+    expected = sorted(with_language(docs, broadcast).collect())
+    assert [row.lang_pred for row in expected[:514]] == [*alphabets, "large"]
+
+    monkeypatch.setattr(language, "MAX_BROADCAST_BYTES", SLOTS)
+    table = fit_language_filters(labelled)
+    assert table.slots is None and sorted(with_language(docs, table).collect()) == expected
+
+
+def test_no_text_vouches_for_itself_and_a_large_alphabet_loses_nothing(spark):
+    han = "".join(map(chr, range(0x4E00, 0x4E00 + 300)))
+    typical = [("abc", prose(n, 500, "abc")) for n in range(20)] + [("han", prose(n, 300, han)) for n in range(20)]
+    docs = spark.createDataFrame(typical + [("abc", prose(1, 100))] * 3, "lang string, text string")
+    assert sorted(keep_languages(docs, fit_language_filters(docs, corroborated=True)).collect()) == sorted(typical)
+
+
 def test_the_whole_text_counts(filters):
     text = prose(1, 20_000, ALPHABETS["l3"]) + " " + prose(2, 60_000, ALPHABETS["l4"])
     found = filters.identify(pa.array([text]))

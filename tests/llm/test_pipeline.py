@@ -51,6 +51,12 @@ def test_every_stage_takes_effect(spark, folder):
     assert all(row.round_trip and row.n_pieces > 0 and row.n_chars == len(row.text) for row in rows)
 
 
+def test_an_id_never_decides_whether_a_text_has_a_language(spark, folder):
+    texts = [prose(seed, 200, LETTERS) for seed in range(10)] + [prose(0, 200, "bcdfghjk")] * 10
+    kept = corpus_pipeline.keep_known_languages(spark, as_corpus(documents(spark, texts)), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(10))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stage):
     rows = [*enumerate(ODD_TEXTS), *[(None, "no id")] * 2, *[(50, "the same row")] * 2]
