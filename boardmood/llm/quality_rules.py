@@ -5,8 +5,9 @@ each votes good, votes bad or abstains on good and on bad documents. A document
 probability of being good, so one unreliable rule cannot reject it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardmood.llm.arrays import GOLDEN, cover_counts, owners, ranges, row_sums, run_starts
-from boardmood.llm.batches import Columns, whole_text, with_computed
+from boardmood.llm.batches import Columns, map_slices, whole_text, with_computed
 from boardmood.llm.texts import (
     CONTINUATION_BYTES,
     DIGITS,
@@ -26,13 +27,14 @@ from boardmood.llm.texts import (
     all_but,
     shingles,
 )
+from boardmood.scratch import materialized
 
 SYMBOLS = b"#*$%&|<>"
 SENTENCE_ENDS = b".?!"
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-MAX_RULES = 12
+MAX_COLLECTED_VOTES = 5_000_000
 BAD, ABSTAIN, GOOD = range(3)
 
 STATISTICS = (
@@ -165,36 +167,53 @@ class VoteModel:
 _PRIOR_VOTES = np.array([[[3.0, 2.0, 5.0]], [[0.2, 1.0, 8.8]]])
 
 
-def fit_vote_model(measured: DataFrame, rules: Sequence[Rule] = PROSE_RULES, max_steps: int = 500) -> VoteModel:
-    """Estimate the rules' accuracies from their votes on all rows of :func:`with_statistics`.
+def _expected_votes(patterns: pa.Table, model: VoteModel) -> np.ndarray:
+    """How often each rule casts each vote on bad and on good documents, if the model tells those apart."""
+    votes = patterns["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(model.rules))
+    cast, counts = np.eye(3, dtype=bool)[votes], patterns["count"].to_numpy()
+    log_odds = model.prior_log_odds + np.einsum("prv,rv->p", cast, model.evidence)
+    # Anchoring the documents against which no rule votes keeps a clean corpus from being split in two.
+    posterior = np.where(cast[:, :, BAD].any(1), 0.5 + 0.5 * np.tanh(log_odds / 2), 1.0)
+    return np.einsum("cp,prv->crv", counts * np.stack([1 - posterior, posterior]), cast)
 
-    Spark counts the documents with each pattern of votes, which is all that the estimate depends on. There are at
-    most ``3 ** MAX_RULES`` patterns.
-    """
-    if not 0 < len(rules) <= MAX_RULES:
-        raise ValueError(f"Give from 1 to {MAX_RULES} rules.")
-    pattern = sum(rule.vote() * 3**place for place, rule in enumerate(rules))
-    counted = measured.groupBy(pattern.alias("pattern")).count().toArrow().sort_by("pattern")
-    counts = counted["count"].to_numpy()
-    cast = np.eye(3, dtype=bool)[counted["pattern"].to_numpy()[:, None] // 3 ** np.arange(len(rules)) % 3]
 
-    def maximise(good: np.ndarray, bad: np.ndarray) -> VoteModel:
-        votes = np.einsum("cp,prv->crv", np.stack([bad, good]), cast) + _PRIOR_VOTES
-        return VoteModel(rules, (good.sum() + 1) / (good.sum() + bad.sum() + 2), votes / votes.sum(2, keepdims=True))
+def _expected_in_tasks(patterns: DataFrame, model: VoteModel) -> np.ndarray:
+    def expect(some: pa.RecordBatch) -> Columns:
+        sums = _expected_votes(pa.table(some), model).ravel()
+        return {"place": np.arange(len(sums)), "n": sums}
 
-    # Anchoring the documents against which no rule votes keeps a clean corpus from being split in two.
-    unchallenged = ~cast[:, :, BAD].any(1)
-    posterior = np.zeros(len(counts))
-    model = maximise(posterior, posterior)
+    totals = map_slices(patterns, expect, "place int, n double").groupBy("place").sum("n")
+    return np.reshape([total for _, total in sorted(totals.collect())], model.rates.shape)
+
+
+def _converged(expect: Callable[[VoteModel], np.ndarray], rules: Sequence[Rule], max_steps: int) -> VoteModel:
+    def maximise(expected: np.ndarray) -> VoteModel:
+        (bad, good), votes = expected[:, 0].sum(1), expected + _PRIOR_VOTES
+        return VoteModel(rules, (good + 1) / (good + bad + 2), votes / votes.sum(2, keepdims=True))
+
+    model = maximise(np.zeros((2, len(rules), 3)))
     for _ in range(max_steps):
-        log_odds = model.prior_log_odds + np.einsum("prv,rv->p", cast, model.evidence)
-        before, posterior = posterior, np.where(unchallenged, 1.0, 1 / (1 + np.exp(-log_odds)))
-        model = maximise(counts * posterior, counts * (1 - posterior))
-        if np.allclose(before, posterior, rtol=0, atol=1e-8):
+        before, model = model, maximise(expect(model))
+        if np.abs(before.evidence - model.evidence).sum() + abs(before.prior_log_odds - model.prior_log_odds) < 1e-7:
             break
     return model
 
 
+def fit_vote_model(measured: DataFrame, rules: Sequence[Rule] = PROSE_RULES, max_steps: int = 500) -> VoteModel:
+    """Estimate the accuracies of any number of rules from their votes on all rows of :func:`with_statistics`.
+
+    Spark counts the documents with each pattern of votes, which is all that the estimate depends on. Patterns that hold
+    up to ``MAX_COLLECTED_VOTES`` are collected. With more, each step is an aggregation over them, to the same result.
+    """
+    if not rules:
+        raise ValueError("Give at least one rule.")
+    counted = measured.groupBy(F.array(*(rule.vote().cast("tinyint") for rule in rules)).alias("votes")).count()
+    with materialized(counted, "vote_patterns") as patterns:
+        if patterns.count() * len(rules) > MAX_COLLECTED_VOTES:
+            return _converged(partial(_expected_in_tasks, patterns), rules, max_steps)
+        return _converged(partial(_expected_votes, patterns.orderBy("votes").toArrow()), rules, max_steps)
+
+
 def with_quality_verdict(measured: DataFrame, model: VoteModel, min_posterior: float = 0.5) -> DataFrame:
     """Add ``base_failed``, ``posterior`` and ``kept`` to the rows of :func:`with_statistics`.
 

@@ -1,5 +1,6 @@
 """The learned quality score and the weighed quality rules."""
 
+import math
 import zlib
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from boardmood.llm import queries
+from boardmood.llm import quality_classifier, quality_rules, queries
 from boardmood.llm.inputs import held_out
 from boardmood.llm.network import best_temperature, fit_network, sigmoid
 from boardmood.llm.quality_classifier import DIMENSIONS, fit_quality_model, learn_word_vectors, pool, with_quality_score
@@ -56,6 +57,37 @@ def test_words_with_the_same_neighbours_get_like_vectors(spark):
     assert cat @ dog == pytest.approx(1) and cat @ rain < 0.5
 
 
+def index_vector(hashed: int) -> np.ndarray:
+    vector = np.zeros(DIMENSIONS)
+    for entry, byte in enumerate(int(hashed).to_bytes(8, "little")[:4]):
+        vector[16 * entry + byte % 16] = 1 if byte >= 128 else -1
+    return vector
+
+
+def test_scores_equal_random_indexing_word_by_word_and_a_plain_forward_pass(spark):
+    texts = [prose(seed, 5 + seed, "ab") for seed in range(30)] + ["", "a a a ###"]
+    hashed = [list(zip(*quality_classifier._words(pa.array([text]))[:2])) for text in texts]
+    contexts = np.zeros((quality_classifier.BUCKETS, DIMENSIONS))
+    for words in hashed:
+        for left, right in zip(words, words[1:]):
+            contexts[left[0] >> 50] += sum(map(index_vector, right))
+            contexts[right[0] >> 50] += sum(map(index_vector, left))[::-1]
+    contexts /= np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)
+
+    docs = documents(spark, texts)
+    model = fit_quality_model(docs, docs.selectExpr("doc_id", "int(doc_id > 15) AS quality"))
+    network = model.network
+    for words, row in zip(hashed, sorted(with_quality_score(docs, model).collect()), strict=True):
+        own, sums = [index_vector(word) for word, _ in words], np.zeros(2 * DIMENSIONS)
+        for word, shape in words:
+            sums += np.append(contexts[word >> 50], index_vector(shape))
+        sums = np.append(sums, [np.linalg.norm(sum(own)), sum(one @ other for one, other in zip(own, own[1:])) / 4])
+        features = np.append(sums / max(len(words), 1), math.log(1 + len(words)) / 10) - network.center
+        units = zip(network.hidden_weights.T, network.hidden_bias, network.output_weights)
+        logit = network.output_bias[0] + sum(out * max(features @ weights + bias, 0) for weights, bias, out in units)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-logit / network.temperature)), abs=1e-4)
+
+
 def test_held_out_documents_are_scored_well_without_their_labels(spark, sample_dir, sample_quality, tmp_path):
     rows = sorted(queries.quality_scores(spark, sample_dir).collect())
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
@@ -127,6 +159,28 @@ def test_accuracies_are_recovered_without_labels(spark):
     assert model.prior == pytest.approx(0.7, abs=0.02)
 
 
+@pytest.mark.parametrize("collected_votes", [10**6, 0])
+def test_many_rules_are_weighed_as_by_steps_over_single_documents(spark, monkeypatch, collected_votes):
+    monkeypatch.setattr(quality_rules, "MAX_COLLECTED_VOTES", collected_votes)
+    random, credited = np.random.default_rng(0), [[3.0, 2.0, 5.0], [0.2, 1.0, 8.8]]
+    ballots = [random.choice(3, 14, p=[0.05, 0.1, 0.85] if n % 3 else [0.5, 0.2, 0.3]).tolist() for n in range(150)] * 2
+    prior, rates = 0.5, np.array([[each] * 14 for each in credited]) / 10
+    for _ in range(3):
+        counts, n_good = np.array([[each] * 14 for each in credited]), 0
+        for votes in ballots:
+            bad, good = (math.prod(side[rule, vote] for rule, vote in enumerate(votes)) for side in rates)
+            chance = prior * good / (prior * good + (1 - prior) * bad) if 0 in votes else 1
+            n_good += chance
+            for rule, vote in enumerate(votes):
+                counts[:, rule, vote] += 1 - chance, chance
+        prior, rates = (n_good + 1) / (len(ballots) + 2), counts / counts.sum(2, keepdims=True)
+
+    table = pa.table({f"r{rule}": [[0.0, None, 1.0][vote] for vote in cast] for rule, cast in enumerate(zip(*ballots))})
+    rules = [Rule(name, name, (1, 1), (1, 1)) for name in table.column_names]
+    model = fit_vote_model(spark.createDataFrame(table), rules, max_steps=3)
+    assert model.prior == pytest.approx(prior) and model.rates == pytest.approx(rates)
+
+
 def test_an_empty_table_gets_no_verdicts(spark):
     measured = with_statistics(documents(spark, []))
     assert with_quality_verdict(measured, fit_vote_model(measured)).collect() == []
