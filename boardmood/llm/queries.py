@@ -14,6 +14,7 @@ from boardmood.llm.quality_classifier import fit_quality_model, with_quality_sco
 from boardmood.llm.quality_rules import fit_vote_model, with_quality_verdict, with_statistics
 from boardmood.llm.secret_scans import BASE_RULES, SecretLedger, scan_secrets
 from boardmood.llm.sharding import text_bytes, write_shards
+from boardmood.llm.spellings import group_spellings, word_occurrences
 from boardmood.llm.token_files import read_token_files, write_token_files
 from boardmood.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, labelled_by_lists, with_url_verdict
 from boardmood.scratch import materialize, scratch_folder
@@ -55,10 +56,14 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by the rules, and elsewhere by trees trained on the rules and a list of words."""
+def url_verdicts(spark: SparkSession, data_dir: str, labels: str | None = None) -> DataFrame:
+    """Allow or block every page: by the rules, and elsewhere by trees.
+
+    They learn from ``labels``, a Parquet table of ``url`` and ``blocked``, or else from the rules and a list of words.
+    """
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    judged = with_url_verdict(pages, URL_RULES, fit_url_model(labelled_by_lists(pages, URL_RULES)))
+    labelled = spark.read.parquet(labels) if labels else labelled_by_lists(pages, URL_RULES)
+    judged = with_url_verdict(pages, URL_RULES, fit_url_model(labelled))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
@@ -101,6 +106,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(_texts(spark, data_dir), Similarity(shingle_words=4, percent=80))
 
 
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the documents, with the commoner word of which it seems to be a variant."""
+    return group_spellings(word_occurrences(_texts(spark, data_dir)))
+
+
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2,000 phrases of two to four words whose parts go together most."""
     return find_collocations(read_corpus_table(spark, data_dir, "documents"))

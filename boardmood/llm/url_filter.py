@@ -67,13 +67,21 @@ def _occurrences(text: Column, characters: str) -> Column:
 
 
 def entropy(text: Column) -> Column:
-    """The Shannon entropy of a text's characters, in bits."""
+    """The Shannon entropy of a text's characters, in bits, summed over the runs of its sorted characters."""
 
-    def add(bits: Column, character: Column) -> Column:
-        share = 1 - F.try_divide(F.length(F.replace(text, character)), F.length(text))
-        return bits - F.coalesce(share * F.log2(share), F.lit(0.0))
+    def of_sorted(characters: Column) -> Column:
+        def end_of_run(character: Column, place: Column) -> Column:
+            return F.when(~character.eqNullSafe(F.get(characters, place + 1)), place + 1)
 
-    return F.aggregate(F.array_distinct(F.split(text, "")), F.lit(0.0), add)
+        def add(before: Column, end: Column) -> Column:
+            share = (end - before["end"]) / F.size(characters)
+            return F.struct(end.alias("end"), (before["bits"] - share * F.log2(share)).alias("bits"))
+
+        nothing = F.struct(F.lit(0).alias("end"), F.lit(0.0).alias("bits"))
+        return F.aggregate(F.array_compact(F.transform(characters, end_of_run)), nothing, add)["bits"]
+
+    # The list of one makes Spark sort the characters once, not wherever they are used.
+    return F.transform(F.array(F.sort_array(F.split(text, ""))), of_sorted)[0]
 
 
 def lexical_features(url: Column) -> dict[str, Column]:
@@ -170,3 +178,14 @@ def with_url_verdict(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel
     ruled = with_rules(scored, rules).withColumn("block_probability", F.col(probability)).drop(probability)
     learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return ruled.withColumn("verdict", F.coalesce("verdict", learned))
+
+
+def outcomes_on_unseen_hosts(labelled: DataFrame, **options) -> DataFrame:
+    """How far the trees generalise: the ``count`` of URLs by their label ``blocked`` and the trees' ``verdict``.
+
+    The URLs are those of a fifth of the hosts, and the trees are fitted, with these options, on all the others.
+    """
+    known = labelled.select("url", "blocked").where("blocked IS NOT NULL")
+    is_unseen = F.pmod(F.xxhash64(url_host(F.col("url"))), F.lit(FOLDS)) == 0
+    judged = with_url_verdict(known.where(is_unseen), [], fit_url_model(known.where(~is_unseen), **options))
+    return judged.groupBy("blocked", "verdict").count()

@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from boardmood.llm import tries
+from boardmood.llm import queries, tries
 from boardmood.llm.spellings import SpellingRule, group_spellings, word_occurrences
-from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns, write_documents
 
 
 def is_near(one: str, other: str) -> bool:
@@ -30,9 +30,8 @@ def plain_groups(counts: dict, rule: SpellingRule) -> list[tuple]:
     def root(word: str) -> str:
         return root(forms[word]) if word in forms else word
 
-    return sorted(
-        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word))) for word, n in counts.items()
-    )
+    rows = ((word, forms.get(word), root(word), n, len(near[word])) for word, n in counts.items())
+    return sorted((*row, counts.get(row[1])) for row in rows)
 
 
 def occurrences_of(spark, counts: dict):
@@ -79,8 +78,8 @@ def test_words_are_runs_of_latin_letters(spark):
     assert Counter(map(tuple, word_occurrences(docs).collect())) == Counter(expected)
 
 
-def test_an_empty_table_has_no_words(spark):
-    groups = group_spellings(word_occurrences(documents(spark, [])))
+def test_an_empty_table_has_no_words(spark, tmp_path):
+    groups = queries.spelling_groups(spark, write_documents(tmp_path, []))
     assert groups.columns == ["word", "form", "root", "n", "n_near", "form_n"] and groups.isEmpty()
 
 

@@ -3,13 +3,17 @@
 import math
 import random
 import re
+import time
 from collections import Counter
+from itertools import product
 from statistics import mean
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from boardmood.llm import queries
+from boardmood.llm.boosting import fit_boosted_trees
 from boardmood.llm.queries import URL_RULES
 from boardmood.llm.url_filter import (
     UNWANTED_WORDS,
@@ -17,6 +21,7 @@ from boardmood.llm.url_filter import (
     entropy,
     fit_url_model,
     labelled_by_lists,
+    outcomes_on_unseen_hosts,
     with_rules,
     with_url_verdict,
 )
@@ -88,6 +93,43 @@ def test_the_trees_learn_lexical_signs_and_suffixes_and_take_odd_rows(spark, as_
         assert_judged_by_the_rules_first(row, row.url)
 
 
+def test_given_labels_are_learned_and_carry_over_to_unseen_hosts(spark, tmp_path):
+    paths = {True: "77341/90210?a=1&b=2&c=3", False: "about"}
+    rows = [(n, f"x://{name}.example/{paths[n % 3 == 0]}", n % 3 == 0) for n, name in enumerate(invented_words(0, 300))]
+    labelled = spark.createDataFrame(rows, "page_id int, url string, blocked boolean").coalesce(1)
+    outcomes = sorted(outcomes_on_unseen_hosts(labelled, n_trees=2, depth=1).collect())
+    assert [row[:2] for row in outcomes] == [(False, "allow"), (True, "block")]
+    assert 30 < sum(row["count"] for row in outcomes) < 100
+    labelled.write.parquet(f"{tmp_path}/pages.parquet")
+    judged = queries.url_verdicts(spark, str(tmp_path), labels=f"{tmp_path}/pages.parquet").collect()
+    assert all((row.verdict == "block") == (row.page_id % 3 == 0) for row in judged)
+
+
+def test_trees_are_those_of_an_exhaustive_search_over_single_rows(spark):
+    draw = np.random.default_rng(0)
+    points = draw.integers(0, 8, (400, 3))
+    labels = (points[:, 0] > 4) ^ (points[:, 1] > 1) ^ (draw.random(400) < 0.1)
+    log_odds = np.full(400, math.log((labels.sum() + 1) / (400 - labels.sum() + 1)))
+    for _ in range(2):
+        chances, leaves = 1 / (1 + np.exp(-log_odds)), [np.ones(400, bool)]
+        gradient, curvature = labels - chances, chances * (1 - chances)
+        for _ in range(2):
+            tests = [points[:, feature] <= last for feature, last in product(range(3), range(7))]
+            splits = ([(leaf & test, leaf & ~test) for test in tests] for leaf in leaves)
+            leaves = [
+                side
+                for options in splits
+                for side in max(options, key=lambda two: sum((gradient @ s) ** 2 / (curvature @ s + 1) for s in two))
+            ]
+        log_odds += sum(leaf * 0.5 * (gradient @ leaf) / (curvature @ leaf + 1) for leaf in leaves)
+
+    rows = [(n, *point, label) for n, (point, label) in enumerate(zip(points.tolist(), labels.tolist()))]
+    table = spark.createDataFrame(rows, "n int, a int, b int, c int, label boolean").coalesce(1)
+    model = fit_boosted_trees(table, ["a", "b", "c"], "label", n_trees=2, depth=2, learning_rate=0.5)
+    found = [chance for _, chance in sorted(table.select("n", model.probability()).collect())]
+    assert found == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-6)
+
+
 def test_equally_long_rules_go_by_host_and_then_block(spark):
     rules = [UrlRule("block", "b", "/aa"), UrlRule("allow", "a.b", "/")]
     rules += [UrlRule("allow", "c", "/"), UrlRule("block", "c", "/")]
@@ -98,6 +140,8 @@ def test_equally_long_rules_go_by_host_and_then_block(spark):
 def test_entropy_counts_characters(spark):
     texts = ["", "aaaa", "ab😀é", "aab"]
     assert evaluate(spark, entropy, texts) == pytest.approx([0, 0, 2, math.log2(3) - 2 / 3])
+    all_different, started = "".join(map(chr, range(0x20000, 0x20000 + 2**16))), time.monotonic()
+    assert evaluate(spark, entropy, [all_different]) == pytest.approx([16]) and time.monotonic() - started < 10
 
 
 def test_without_labelled_urls_only_the_rules_block(spark):
