@@ -21,7 +21,8 @@ WITH pieces AS (
 ), candidates AS (
     SELECT lang, words, f AS a FROM counts WHERE len(words) >= 2 AND f >= 30
 ), weakest AS (
-    SELECT cuts.lang, cuts.words, a, head.f AS l, tail.f AS r, (2000000 * a::HUGEINT // (head.f + tail.f))::BIGINT AS score
+    SELECT cuts.lang, cuts.words, a, head.f AS l, tail.f AS r,
+           (2000000 * a::HUGEINT // (head.f + tail.f))::BIGINT AS score
     FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM candidates) AS cuts
     JOIN counts AS head ON head.lang = cuts.lang AND head.words = cuts.words[1:cut]
     JOIN counts AS tail ON tail.lang = cuts.lang AND tail.words = cuts.words[cut + 1:]
@@ -38,7 +39,8 @@ WITH pieces AS (
           AND 100 * longer.a::HUGEINT >= 80 * weakest.a::HUGEINT
     )
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM whole JOIN (SELECT lang, count(*) AS n FROM starts GROUP BY lang) USING (lang)
 QUALIFY rank <= 2000
 """
