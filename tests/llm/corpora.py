@@ -80,7 +80,7 @@ def write_documents(folder, rows: list[tuple]) -> str:
 
 def sql_on_documents(data_dir: str, sql: str) -> list[dict]:
     """What DuckDB makes of a query over a folder's ``documents``."""
-    with duckdb.connect(config={"memory_limit": "4GB"}) as database:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as database:
         database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
         result = database.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
