@@ -105,7 +105,7 @@ class LanguageFilters:
 
 
 def _totals(keys: np.ndarray, counts: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct keys, each with the sum of its counts, its lowest ``low`` and its highest ``high``."""
+    """The keys in order of first appearance, each with its total count, lowest ``low`` and highest ``high``."""
     distinct = pa.array(keys).dictionary_encode()
     number, size = distinct.indices.to_numpy().astype(np.intp), len(distinct.dictionary)
     lowest, highest = np.full(size, TEXT_FOLDS, low.dtype), np.zeros(size, high.dtype)
@@ -128,9 +128,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in slices(batch.filter(pc.equal(batch["lang"], language))):
                 grams, offsets, sequence, first_words = _word_grams(rows["text"])
                 fold = rows["fold"].to_numpy()[owners(first_words)]
-                words, *by_word = _totals(sequence, np.ones(len(sequence)), fold, fold)
-                grams, offsets = take_rows(grams.view(np.int64), offsets, words)
-                new = grams, *(np.repeat(each, np.diff(offsets)) for each in by_word)
+                _, *by_word = _totals(sequence, np.ones(len(sequence)), fold, fold)
+                new = grams.view(np.int64), *(np.repeat(each, np.diff(offsets)) for each in by_word)
                 held[language] = _totals(*(map(np.concatenate, zip(held[language], new)) if language in held else new))
                 if sum(len(known[0]) for known in held.values()) > MAX_HELD_COUNTS:
                     yield from drained()
