@@ -50,8 +50,8 @@ def _short_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _listed(rows: DataFrame, *fields: Column | str) -> DataFrame:
-    """One row for each document. It has no more entries than the text has windows."""
-    return rows.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("listed"))
+    """One row for each document, from rows dealt out by document. It has no more entries than the text has windows."""
+    return rows.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("listed"))
 
 
 def _unlisted(docs: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -152,8 +152,9 @@ def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
     paired = lookup(windows.where(~F.col("leads")), sources, "key", "doc_id").where("doc_id > source_id")
     shift = (F.col("source_center") - F.col("center")).alias("shift")
     fields = "key", "function", "voter", "first", "end", "source_id", shift, "source_first", "source_end"
+    by_doc = _listed(paired.repartition("doc_id"), *fields)
     schema = "doc_id bigint, first int, end int, source_id bigint, shift int, key bigint"
-    return settle(map_slices(_listed(paired, *fields), partial(_list_candidates, search), schema), "passage_candidates")
+    return settle(map_slices(by_doc, partial(_list_candidates, search), schema), "passage_candidates")
 
 
 def _block_key(doc_id: str) -> Column:
@@ -248,10 +249,11 @@ def _doubtful_starts(windows: DataFrame, passages: DataFrame, search: PassageSea
     They come by block and by ``neighbourhood``, the block in which their key was first seen, with its ``n_words``. A
     neighbourhood of only two is left out, since those have met already.
     """
-    keys = _voted(_uncovered(windows.where("NOT leads"), passages, search), "key", search).select("key").distinct()
+    followers = windows.where("NOT leads").repartition("doc_id")
+    keys = _voted(_uncovered(followers, passages, search), "key", search).select("key").distinct()
     first_seen = F.xxhash64("doc_id", F.floor(F.col("center") / STARTS_PER_BLOCK)).alias("neighbourhood")
     doubtful = settle(windows.where("leads").select("key", first_seen).join(keys, "key"), "doubtful_keys")
-    peers = _voted(lookup(windows, doubtful, "key", "doc_id"), "neighbourhood", search)
+    peers = _voted(lookup(windows, doubtful, "key", "doc_id").repartition("doc_id"), "neighbourhood", search)
     by_block = _cut_at_blocks(peers, "doc_id", F.lit(0), "place").groupBy("neighbourhood", "place")
     starts = settle(by_block.agg(F.min("first").alias("first"), F.max("end").alias("end")), "voted_starts")
     n_words = F.sum(_stretch_size(search)).alias("n_words")

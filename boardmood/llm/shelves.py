@@ -213,7 +213,8 @@ def _seen_on_other_shelves(shelved: DataFrame, n_words: int, search: PassageSear
             found.append((shelf.keys, shelf.earliest_doc, np.full(len(shelf.keys), group.as_py())))
         return dict(zip(["key", "doc_id", "group"], map(np.concatenate, zip(*found))))
 
-    return colliding(shelved.where("n_shelves > 1"), earliest_here, n_words, group="i8").where("NOT leads")
+    divided = shelved.where("n_shelves > 1").select(*_STRETCH, "words", "group").repartition("group")
+    return colliding(divided.sortWithinPartitions("group"), earliest_here, n_words, group="i8").where("NOT leads")
 
 
 def _search_at_home(shelved: DataFrame, elsewhere: DataFrame, search: PassageSearch) -> DataFrame:
@@ -283,7 +284,7 @@ def search_shelves(members: DataFrame, n_words: int, search: PassageSearch) -> D
     group = F.pmod(F.xxhash64("neighbourhood", "shelf"), F.lit(max(MIN_GROUPS, n_words // GROUP_WORDS)))
     sized = members.withColumn("n_shelves", F.ceil(F.col("n_words") / SHELF_WORDS)).drop("n_words")
     placed = sized.withColumn("shelf", F.pmod(F.xxhash64("doc_id", "origin"), "n_shelves")).withColumn("group", group)
-    shelved = settle(placed.repartition("group").sortWithinPartitions("group"), "shelves")
+    shelved = settle(placed, "shelves")
 
     seekers = settle(_search_at_home(shelved, _seen_on_other_shelves(shelved, n_words, search), search), "seekers")
     cuts, n_visited = seekers.select("doc_id", "text_key", F.inline("cuts")), 1
