@@ -6,18 +6,20 @@ any pair of terms. The directions are then turned to point at one theme each (Da
 It needs far fewer passes than LDA, and unlike LDA or k-means it has no poor local optimum to settle in.
 
 Every term takes part. The terms' vectors are rows of a DataFrame, and only square matrices with a side of the
-number of directions are ever collected.
+number of directions are ever collected. The articles are dealt into blocks of about equal size, and in a pass a term's
+vector travels once to each block that mentions it and once back, however many articles do.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardmood.functions.measures import net_sentiment, sentiment_counts
-from boardmood.operators.hot_keys import lookup
 from boardmood.operators.ranking import top_k_per_group
 from boardmood.operators.terms import only_terms
 from boardmood.scratch import materialize
@@ -31,6 +33,8 @@ SPARE_DIRECTIONS = 16
 # full of words of its own becomes a theme.
 LENGTH_DAMPING = 30
 FREQUENCY_DAMPING = 5
+# A task holds one block at a time, as a few numbers for each mention.
+MENTIONS_PER_BLOCK = 1_000_000
 
 
 def discover_topics(
@@ -48,37 +52,80 @@ def discover_topics(
         counts = numbered.groupBy(F.lit(NO_TOPIC).alias("topic")).agg(*sentiment_counts())
         named = counts.withColumn("leading_terms", F.lit(None))
     else:
-        themes, count = _themes(mentions, topics, seed)
+        postings = _postings(mentions)
+        themes, count = _themes(mentions, postings, topics, seed)
         strongest = F.array_position("vector", F.array_max("vector")).cast("int").alias("topic")
-        assigned = numbered.join(_per_article(mentions, themes, count).select("article", strongest), "article", "left")
+        weighed = _per_block(postings, themes, _article_vectors, "article long, vector array<double>")
+        assigned = numbered.join(weighed.select("article", strongest), "article", "left")
         counts = assigned.fillna({"topic": NO_TOPIC}).groupBy("topic").agg(*sentiment_counts())
         named = counts.join(_leading_terms(themes, count, leading_terms), "topic", "left")
     names = F.coalesce("leading_terms", F.array().cast("array<string>")).alias("leading_terms")
     return named.select("topic", names, *counts.columns[1:], net_sentiment().alias("net_sentiment"))
 
 
-def _summed(rows: DataFrame, key: str, width: int, divisor: str) -> DataFrame:
-    """Per key, the number ``n`` of its rows and the sum of their vectors over a function of that number."""
-    sums = ", ".join(f"sum(vector[{place}]) / ({divisor.format(n='count(*)')})" for place in range(width))
-    return rows.groupBy(key).agg(F.count("*").alias("n"), F.expr(f"array({sums})").alias("vector"))
+def _postings(mentions: DataFrame) -> DataFrame:
+    """Per ``block`` and ``term``, the ``articles`` that mention it. An article lies wholly in one block."""
+    block = F.pmod(F.xxhash64("article"), F.lit(math.ceil(mentions.count() / MENTIONS_PER_BLOCK))).alias("block")
+    articles = F.sort_array(F.collect_list("article")).alias("articles")
+    return materialize(mentions.groupBy(block, "term").agg(articles), "postings")
 
 
-def _per_article(mentions: DataFrame, terms: DataFrame, width: int) -> DataFrame:
-    """Dividing by its length keeps a long article from outweighing many short ones."""
+def _per_block(postings: DataFrame, terms: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """Apply a function to each block's postings and the vectors of its terms, in which a common term weighs less."""
     scaled = F.transform("vector", lambda value: value / F.sqrt(F.col("n") + FREQUENCY_DAMPING))
-    placed = lookup(mentions, terms.select("term", scaled.alias("vector")), "term", "article")
-    return _summed(placed, "article", width, f"{{n}} + {LENGTH_DAMPING}")
+    # Spark refuses to cogroup two sides that share a column, and an alias makes it a new one.
+    wanted = postings.select(F.col("block").alias("block"), F.col("term").alias("term"))
+    sent = wanted.join(terms.select("term", scaled.alias("vector")), "term")
+    return postings.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(function, schema)
 
 
-def _per_term(placed: DataFrame, width: int) -> DataFrame:
-    return materialize(_summed(placed, "term", width, f"sqrt({{n}} + {FREQUENCY_DAMPING})"), "term_vectors")
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1]).cast(pa.list_(pa.float64()))
+
+
+def _carried(vectors: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Per target, the sum of its sources' vectors. Going column by column spares holding a vector for each pair."""
+    return np.column_stack([np.bincount(targets, column[sources]) for column in np.ascontiguousarray(vectors.T)])
+
+
+class _Block:
+    """A block's ``articles`` and their ``vectors``, and for each mention the places of its term and its article."""
+
+    def __init__(self, postings: pa.Table, terms: pa.Table):
+        self.frequencies = pc.list_value_length(postings["articles"]).to_numpy()
+        self.term_of = np.repeat(np.arange(len(postings)), self.frequencies)
+        self.articles, self.article_of, lengths = np.unique(
+            pc.list_flatten(postings["articles"]).to_numpy(), return_inverse=True, return_counts=True
+        )
+        in_order = terms["vector"].take(pc.index_in(postings["term"], terms["term"]))
+        sums = _carried(pc.list_flatten(in_order).to_numpy().reshape(len(postings), -1), self.term_of, self.article_of)
+        # Dividing by its length keeps a long article from outweighing many short ones.
+        self.vectors = sums / (lengths + LENGTH_DAMPING)[:, None]
+
+
+def _article_vectors(postings: pa.Table, terms: pa.Table) -> pa.Table:
+    block = _Block(postings, terms)
+    return pa.table({"article": block.articles, "vector": _as_lists(block.vectors)})
+
+
+def _term_shares(postings: pa.Table, terms: pa.Table) -> pa.Table:
+    """Per term of a block, the number ``n`` of its articles there and the sum of their vectors."""
+    block = _Block(postings, terms)
+    sums = _carried(block.vectors, block.article_of, block.term_of)
+    return pa.table({"term": postings["term"], "n": block.frequencies, "vector": _as_lists(sums)})
+
+
+def _per_term(shares: DataFrame, width: int) -> DataFrame:
+    """Add up each term's shares of its frequency ``n`` and of its ``vector``, and damp the latter by the former."""
+    sums = ", ".join(f"sum(vector[{place}]) / sqrt(sum(n) + {FREQUENCY_DAMPING})" for place in range(width))
+    summed = shares.groupBy("term").agg(F.expr(f"array({sums})").alias("vector"), F.sum("n").alias("n"))
+    return materialize(summed, "term_vectors")
 
 
 def _times(terms: DataFrame, matrix: np.ndarray) -> DataFrame:
     @F.arrow_udf("array<double>")
     def product(vectors: pa.Array) -> pa.Array:
-        rows = vectors.flatten().to_numpy().reshape(-1, len(matrix)) @ matrix
-        return pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1]).cast(pa.list_(pa.float64()))
+        return _as_lists(vectors.flatten().to_numpy().reshape(-1, len(matrix)) @ matrix)
 
     return terms.withColumn("vector", product("vector"))
 
@@ -99,15 +146,16 @@ def _to_main_directions(terms: DataFrame, width: int) -> np.ndarray:
     return directions[:, real] / np.sqrt(strengths[real])
 
 
-def _themes(mentions: DataFrame, count: int, seed: int) -> tuple[DataFrame, int]:
+def _themes(mentions: DataFrame, postings: DataFrame, count: int, seed: int) -> tuple[DataFrame, int]:
     """Each term's weight in each theme, and the number of themes: ``count``, unless the articles span fewer."""
     width = count + SPARE_DIRECTIONS
     draws = ", ".join(f"xxhash64(article, {seed}, {place}) / 9e18" for place in range(width))
-    terms = _per_term(mentions.withColumn("vector", F.expr(f"array({draws})")), width)
+    terms = _per_term(mentions.withColumns({"n": F.lit(1), "vector": F.expr(f"array({draws})")}), width)
     for _ in range(PASSES - 1):
         matrix = _to_main_directions(terms, width)
         width = matrix.shape[1]
-        terms = _per_term(mentions.join(_per_article(mentions, _times(terms, matrix), width), "article"), width)
+        shares = _per_block(postings, _times(terms, matrix), _term_shares, "term string, n int, vector array<double>")
+        terms = _per_term(shares, width)
     matrix = _to_main_directions(terms, width)[:, :count]
     directions = materialize(_times(terms, matrix), "term_directions")
     return _times(directions, _turn_to_themes(directions, matrix.shape[1])), matrix.shape[1]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from boardmood.operators import lexicons
+from boardmood.operators import topics as themes
 from boardmood.operators.segmentation import Dictionary, with_supplied_tokens
 from boardmood.operators.sentiment import PythonModel, with_sentiment
 from boardmood.operators.topics import NO_TOPIC
@@ -27,7 +28,7 @@ from boardmood.sources.tables import read_table
 from tests import brute_force as plain
 from tests.odd_tables import DAY, stored, write_tables
 from tests.onnx_stand_in import write_stand_in_model
-from tests.support import assert_same_rows, counting_model, plan_of, rows_of, sql_rows, table_rows
+from tests.support import assert_same_rows, counting_model, plan_of, rows_of, session_settings, sql_rows, table_rows
 
 
 def likeliest_cuts(data_dir):
@@ -332,6 +333,23 @@ def test_a_theme_of_the_rarest_among_many_thousand_terms_is_recovered(spark, tmp
     assert sizes == pytest.approx(dict.fromkeys(vocabularies, 1500), rel=0.02)
 
 
+def test_themes_shuffle_no_vector_by_article_and_do_not_depend_on_the_blocks(spark, tmp_path, monkeypatch):
+    chance, sizes = random.Random(4), {"chip": 90, "ship": 60}
+    posts = [
+        {"tokens": str([f"{word}{chance.randrange(30)}" for word in [theme] * 8 + ["word"] * 4])}
+        for theme, size in sizes.items()
+        for _ in range(size)
+    ]
+    data_dir, plans, materialize = write_tables(tmp_path, report_snapshot=posts), [], themes.materialize
+    in_one_block = rows_of(terms.discover_topics(spark, data_dir, count=2))
+    monkeypatch.setattr(themes, "MENTIONS_PER_BLOCK", 400, raising=False)
+    monkeypatch.setattr(themes, "materialize", lambda *given: plans.append(plan_of(given[0])) or materialize(*given))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(terms.discover_topics(spark, data_dir, count=2), in_one_block)
+    exchanged = re.findall(r"^\(\d+\) Exchange.*\n(Input.*)", "\n".join(plans), re.MULTILINE)
+    assert exchanged and not [row for row in exchanged if "article#" in row and re.search("(vector|sum)#", row)]
+
+
 def test_every_article_has_one_topic(spark, data_dir):
     topics = rows_of(terms.discover_topics(spark, data_dir))
     assert sum(row["n_articles"] for row in topics) == len(table_rows(data_dir, "report_snapshot"))
