@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardmood.operators.hot_keys import will_be_broadcast
+from boardmood.operators.sieves import sieve
 from boardmood.schemas import ARTICLE_KEY, BODY_KEY, FIXED_COLUMNS, REFRESHED_COLUMNS
 
 SEQUENCE_COLUMNS = ["first_seq", "last_seq"]
@@ -71,16 +73,32 @@ def pending_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def sieve_articles(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be that of a listed article, and those whose key is surely not. No row is moved."""
+    key = F.xxhash64(*ARTICLE_KEY)
+    return sieve(rows, key, listed.select(key.alias("key")))
+
+
 def patch_rows(rows: DataFrame, patches: DataFrame, columns_by_mark: dict[str, list[str]]) -> DataFrame:
-    """Take columns from the patch with the same key, each group of columns where the patch bears its mark."""
+    """Take columns from the patch with the same key, each group of columns where the patch bears its mark.
+
+    If the patches are too many to broadcast, the rows that surely have none go past the join and are not shuffled.
+    """
     patch = F.struct(*columns_by_mark, *(column for columns in columns_by_mark.values() for column in columns))
     patched = {
         column: F.when(F.col(f"patch.{mark}"), F.col(f"patch.{column}")).otherwise(F.col(column))
         for mark, columns in columns_by_mark.items()
         for column in columns
     }
-    joined = rows.join(patches.select(*ARTICLE_KEY, patch.alias("patch")), ARTICLE_KEY, "left")
-    return joined.withColumns(patched).drop("patch")
+    keyed = patches.select(*ARTICLE_KEY, patch.alias("patch"))
+
+    def apply(candidates: DataFrame) -> DataFrame:
+        return candidates.join(keyed, ARTICLE_KEY, "left").withColumns(patched).drop("patch")
+
+    if will_be_broadcast(keyed):
+        return apply(rows)
+    candidates, others = sieve_articles(rows, keyed)
+    return apply(candidates).unionByName(others)
 
 
 def net_changes(changes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from boardmood.functions.text import Cleaning
 from boardmood.operators.cleaning import with_clean_content
 from boardmood.operators.segmentation import Dictionary, Segmenter, with_tokens
 from boardmood.operators.sentiment import SentimentModel, model_text, with_sentiment
-from boardmood.operators.upserts import differs_from_stored, patch_rows, with_stored
+from boardmood.operators.upserts import differs_from_stored, patch_rows, sieve_articles, with_stored
 from boardmood.schemas import ANALYZED_TABLE, ARTICLE_KEY, REFRESHED_COLUMNS
 from boardmood.scratch import materialize
 from boardmood.sources.day_table import DayTable, TimedDayTable
@@ -89,7 +89,8 @@ def update_window(
     """The incremental analysis job: bring the table up to date for the window, and return the keys it analysed.
 
     Only articles that the table lacks reach the model, and those whose body a late item has replaced. The others
-    just pass on their new title and badge. Finding out which is which reads no bodies.
+    just pass on their new title and badge. Finding out which is which reads no bodies. The due articles are dealt out
+    before they are analysed, while they are still small, and all rows are written from where they then are.
     """
     window = recent_days(run_day, days)
     articles, is_new = store.read_versions(window), F.col("old").isNull()
@@ -100,12 +101,14 @@ def update_window(
     due_keys = changes.where("is_due").select(*ARTICLE_KEY)
 
     def combine(analyzed: DataFrame, changes: DataFrame) -> DataFrame:
-        updates = changes.withColumn("is_update", ~F.col("is_due")).where("is_update")
-        standing = analyzed.join(due_keys, ARTICLE_KEY, "left_anti")
-        refreshed = patch_rows(standing, updates, {"is_update": REFRESHED_COLUMNS})
-        return refreshed.unionByName(analyzer(articles.join(due_keys, ARTICLE_KEY, "left_semi")))
-
-    table.merge(changes, combine)
+        known = changes.withColumn("is_known", ~F.col("is_new")).where("is_known")
+        unmarked = analyzed.withColumn("is_due", F.lit(False))
+        marked = patch_rows(unmarked, known, {"is_known": [*REFRESHED_COLUMNS, "is_due"]})
+        candidates, _ = sieve_articles(articles, due_keys)
+        due = candidates.join(due_keys.hint("shuffle_hash"), ARTICLE_KEY, "left_semi")
+        return marked.where("NOT is_due").drop("is_due").unionByName(analyzer(due))
+
+    table.merge(changes, combine, rebalance=False)
     return due_keys
 
 

@@ -15,6 +15,7 @@ from boardmood.operators.estimates import sampled_shares
 from boardmood.operators.learning import confusion_table, latest_hand_labels
 from boardmood.operators.reports import daily_trend
 from boardmood.operators.sentiment import SentimentModel, with_sentiment
+from boardmood.operators.upserts import patch_rows
 from boardmood.plans import daily
 from boardmood.plans.analysis import (
     PREVIEW_COLUMNS,
@@ -130,10 +131,11 @@ def analyze_new_articles_only(spark: SparkSession, data_dir: str, run_day: date
     """Analyse the window, load the feed, and catch up. ``newly_analyzed`` marks the rows that catching up scored."""
     store, analyzer = inputs.store_copy(spark, data_dir), inputs.analyzer(spark, data_dir)
     table = analyzed_table(spark, scratch_table(spark, "analyzed"))
-    table.write(analyzer(store.read_versions(recent_days(run_day))))
+    table.write(analyzer(store.read_versions(recent_days(run_day))), rebalance=False)
     load_items(read_table(spark, data_dir, "scraped_items"), store, scratch_folder(spark, "quarantine"))
-    new_keys = update_window(store, run_day, analyzer, table).withColumn("newly_analyzed", F.lit(True))
-    rows = table.read().join(new_keys, ARTICLE_KEY, "left").fillna({"newly_analyzed": False})
+    new_keys = update_window(store, run_day, analyzer, table)
+    marks = new_keys.withColumns({"was_due": F.lit(True), "newly_analyzed": F.lit(True)})
+    rows = patch_rows(table.read().withColumn("newly_analyzed", F.lit(False)), marks, {"was_due": ["newly_analyzed"]})
     return rows.select(*ARTICLE_KEY, "title", "push_count", "tokens", *SENTIMENT, "newly_analyzed")
 
 

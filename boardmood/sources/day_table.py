@@ -78,8 +78,12 @@ class DayTable:
             rows = rows.where(~on_days([day]) | (F.col("revision") != revision))
         return (rows if days is None else rows.where(on_days(days))).select(*self.schema.names, "write_id")
 
-    def write(self, rows: DataFrame, replace: Collection[date] = ()) -> None:
-        """Add rows to their days, creating days on first use. In the days to ``replace`` they oust the old rows."""
+    def write(self, rows: DataFrame, replace: Collection[date] = (), rebalance: bool = True) -> None:
+        """Add rows to their days, creating days on first use. In the days to ``replace`` they oust the old rows.
+
+        Without ``rebalance`` nothing is shuffled, and each task writes a file for every day that it holds. That suits
+        rows which span few days or were read from another day table.
+        """
         self._create()
         partitions = self._partitions()
         # The clock keeps a retry clear of the files that a failed attempt may have left.
@@ -90,7 +94,7 @@ class DayTable:
         # The salt shares a busy day among tasks. Rebalancing then splits large shares and packs small ones together.
         salt = F.pmod(F.xxhash64("article_id"), F.lit(SALTS_PER_DAY))
         placed = rows.withColumns({"revision": F.expr(revision), "write_id": F.lit(write_id), "salt": salt})
-        balanced = placed.hint("rebalance", "table_day", "salt")
+        balanced = placed.hint("rebalance", "table_day", "salt") if rebalance else placed
         balanced.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
         self._drop(_superseded(self._partitions()))
 
@@ -104,7 +108,9 @@ class DayTable:
         """The days that lie in too many partitions."""
         return [day for day, writes in self.writes_by_day().items() if writes > MAX_WRITES_PER_DAY]
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[date]:
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], rebalance: bool = True
+    ) -> list[date]:
         """Apply changes that say by ``is_new`` whether they add a row or alter one, and return their days.
 
         A day that only gains rows is appended to; only the others are rewritten. ``combine`` gets the rows
@@ -114,7 +120,7 @@ class DayTable:
         rewritten = [day for day, gains in only_gains.items() if not gains]
         rewritten += [day for day in self.scattered_days() if day in only_gains]
         if only_gains:
-            self.write(combine(self.read(rewritten), changes), replace=rewritten)
+            self.write(combine(self.read(rewritten), changes), replace=rewritten, rebalance=rebalance)
         else:
             self._drop(_superseded(self._partitions()))
         return sorted(only_gains)
@@ -163,8 +169,8 @@ class TimedDayTable(DayTable):
     An article need not lie in the day of its time, so only such a note can prove that a day has none in a range.
     """
 
-    def write(self, rows: DataFrame, replace: Collection[date] = ()) -> None:
-        super().write(rows, replace)
+    def write(self, rows: DataFrame, replace: Collection[date] = (), rebalance: bool = True) -> None:
+        super().write(rows, replace, rebalance)
         noted, partitions = self._noted_times(), self._partitions()
         if new := [each for each in partitions if _time_property(each) not in noted]:
             written = self.read_writes().where(F.col("write_id").isin({each.write_id for each in new}))

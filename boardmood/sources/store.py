@@ -66,10 +66,8 @@ class ArticleTable:
         if not stored_days:
             self.table.write(articles)
             return self.days()
-        with (
-            materialized(articles, "batch") as batch,
-            materialized(pending_changes(batch, self._current(distinct_days(batch))), "changes") as pending,
-        ):
+        # Merged versions are already partitioned by key, so comparing them as they come shuffles no body again.
+        with materialized(pending_changes(articles, self._current(distinct_days(articles))), "changes") as pending:
             touched = pending.select("table_day", "is_new").distinct().collect()
             writes = {
                 True: partial(self.table.write, pending.where("is_new")),

@@ -1,17 +1,20 @@
 """What the analysis, report and daily jobs do besides returning rows."""
 
+import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from boardmood.functions.text import WORD_CHARACTERS, Cleaning
 from boardmood.operators.reports import DETAIL_COLUMNS, Request
 from boardmood.operators.sentiment import PythonModel
+from boardmood.operators.upserts import patch_rows
 from boardmood.plans import daily
 from boardmood.plans.analysis import Analyzer, analyze_window, analyzed_table, apply_cleaning_rules, update_window
 from boardmood.plans.dashboard import build_dashboard, load_report_input, read_panel
 from boardmood.plans.ingest import load_items
-from boardmood.queries import analysis_sql, inputs
+from boardmood.queries import analysis, analysis_sql, inputs
 from boardmood.queries.inputs import DOMAINS, REPORT_TIME, RUN_DAY
 from boardmood.schemas import ITEM_FEED
 from boardmood.scratch import scratch_table
@@ -20,7 +23,16 @@ from boardmood.sources.snapshot_csv import read_snapshot, write_csv
 from boardmood.sources.store import open_store
 from boardmood.sources.tables import read_table, table_path
 from tests.odd_tables import item, stored, write_tables
-from tests.support import assert_same_rows, counting_model, data_files, rows_of, sql_rows, stop_at
+from tests.support import (
+    assert_same_rows,
+    counting_model,
+    data_files,
+    plan_of,
+    rows_of,
+    session_settings,
+    sql_rows,
+    stop_at,
+)
 
 
 def test_analysis_replaces_the_snapshot_only_when_it_has_something_to_publish(spark, odd_dir, tmp_path):
@@ -68,6 +80,35 @@ def test_incremental_analysis_follows_a_body_that_a_late_item_replaced(spark, od
     assert_same_rows(table.read().drop("first_seq"), analyzer(store.read()))
 
 
+def test_incremental_analysis_writes_analysed_rows_without_shuffling_them(spark, odd_dir, monkeypatch):
+    plans, insert = [], DataFrameWriter.insertInto
+
+    def noting_plan(writer, name):
+        plans.append(plan_of(writer._df))
+        insert(writer, name)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", noting_plan)
+    analysis.analyze_new_articles_only(spark, odd_dir)
+    exchanged = re.findall(r"^\(\d+\) Exchange.*\n(Input.*)", "\n".join(plans), re.MULTILINE)
+    assert exchanged and "tokens#" not in "".join(exchanged)
+
+
+def test_incremental_analysis_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = rows_of(analysis.analyze_new_articles_only(spark, odd_dir))
+    assert_same_rows(rows, sql_rows(odd_dir, analysis_sql.ANALYZED_WINDOW_AFTER_LOAD))
+
+
+def test_rows_without_a_patch_stay_where_they_are(spark):
+    rows = spark.range(200, numPartitions=1).selectExpr("DATE '2026-06-01' table_day", "string(id) article_id", "id n")
+    patches = rows.where("n < 5").selectExpr("table_day", "article_id", "-1L AS n", "true AS is_changed")
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, as_if_large):
+        patched = patch_rows(rows, patches, {"is_changed": ["n"]}).selectExpr("n", "spark_partition_id()").collect()
+    assert sorted(n for n, _ in patched) == [-1] * 5 + list(range(5, 200))
+    assert len({partition for n, partition in patched if n > 0}) == 1
+
+
 def test_changed_rules_score_only_changed_inputs_and_can_be_applied_again(spark, tmp_path):
     # Made-up bodies, which the new rules change at the start, beyond what a model reads, to nothing and not at all.
     bodies = ["3.5%", "x" * 300 + " 3.5%", "a.(note) gone", "(note) all of it", "same"]
