@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardmood.llm.batches import use_small_batches
+from boardmood.session import use_small_batches
 from boardmood.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"

@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from copy import copy
 from functools import cached_property
 
 import pyarrow as pa
@@ -39,6 +40,7 @@ class Dictionary:
 
     def __init__(self, entries: DataFrame, key: Sequence[str] = ARTICLE_KEY):
         self.entries, self.key = entries.select("word", "freq"), key
+        self._has_own_worker = True
 
     @cached_property
     def frequencies(self) -> dict[str, int | None] | None:
@@ -61,6 +63,17 @@ class Dictionary:
     def _table(self) -> DataFrame:
         return materialize(self.entries, "dictionary")
 
+    def sharing_worker(self) -> "Dictionary":
+        """This dictionary for cuts that a Python model follows directly, so that a task needs one worker for both.
+
+        Spark may then move the cut into the model's step, which also keeps it from being copied into later filters.
+        """
+        if self.frequencies is None:
+            return self
+        shared = copy(self)
+        shared._broadcast, shared._has_own_worker = self._broadcast, False
+        return shared
+
     def cut(self, articles: DataFrame, method: Callable, name: str, result_type: str = WORD_LIST) -> DataFrame:
         """Add what one of the :mod:`word_cuts` methods makes of each article."""
         if self.frequencies is not None:
@@ -71,7 +84,8 @@ class Dictionary:
                 return word_cuts.cut_texts(texts.to_pylist(), method, lexicon.value)
 
             # Otherwise Spark copies the call into later filters and cuts each text twice.
-            return articles.withColumn(name, cut.asNondeterministic()("clean_content"))
+            call = cut.asNondeterministic() if self._has_own_worker else cut
+            return articles.withColumn(name, call("clean_content"))
 
         total = self.total
 

@@ -1,6 +1,6 @@
 """Gives articles a sentiment label and the model's confidence in it. The model is replaceable."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -61,10 +61,8 @@ class PythonModel:
         verdicts = pa.struct([("label", pa.string()), ("score", pa.float64())])
 
         @F.arrow_udf("struct<label: string, score: double>")
-        def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            classifier = load()
-            for batch in batches:
-                yield pa.array(classify_all(classifier, batch.to_pylist(), batch_size), verdicts)
+        def classify(batch: pa.Array) -> pa.Array:
+            return pa.array(classify_all(load(), batch.to_pylist(), batch_size), verdicts)
 
         # Otherwise Spark copies the call into later filters and pays for the model twice.
         return texts.withColumn("verdict", classify.asNondeterministic()("model_text"))

@@ -11,7 +11,7 @@ from boardmood.functions.dates import WINDOW_DAYS, recent_days
 from boardmood.functions.text import Cleaning
 from boardmood.operators.cleaning import with_clean_content
 from boardmood.operators.segmentation import Dictionary, Segmenter, with_tokens
-from boardmood.operators.sentiment import SentimentModel, model_text, with_sentiment
+from boardmood.operators.sentiment import PythonModel, SentimentModel, model_text, with_sentiment
 from boardmood.operators.upserts import differs_from_stored, patch_rows, sieve_articles, with_stored
 from boardmood.schemas import ANALYZED_TABLE, ARTICLE_KEY, REFRESHED_COLUMNS
 from boardmood.scratch import materialize
@@ -38,7 +38,8 @@ class Analyzer:
 
     def __call__(self, articles: DataFrame) -> DataFrame:
         """Add ``clean_content``, ``tokens``, ``sentiment_label`` and ``sentiment_score``."""
-        return with_sentiment(self.segment(with_clean_content(articles, self.cleaning), self.dictionary), self.model)
+        dictionary = self.dictionary.sharing_worker() if isinstance(self.model, PythonModel) else self.dictionary
+        return with_sentiment(self.segment(with_clean_content(articles, self.cleaning), dictionary), self.model)
 
 
 @dataclass(frozen=True)

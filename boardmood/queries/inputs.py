@@ -12,6 +12,7 @@ from boardmood.plans.analysis import Analyzer, analyzed_table
 from boardmood.plans.dashboard import with_token_lists
 from boardmood.plans.ingest import crawl_of_run
 from boardmood.scratch import scratch_table
+from boardmood.session import use_small_batches
 from boardmood.sources.day_table import DayTable
 from boardmood.sources.store import ArticleTable
 from boardmood.sources.tables import read_table, spread, table_path
@@ -39,7 +40,8 @@ def model(spark: SparkSession, data_dir: str) -> SentimentModel:
 
 
 def analyzer(spark: SparkSession, data_dir: str) -> Analyzer:
-    """The analysis with the folder's dictionary and cue model."""
+    """The analysis with the folder's dictionary and cue model. This also makes the session :func:`use_small_batches`."""
+    use_small_batches(spark)
     return Analyzer(dictionary(spark, data_dir), model(spark, data_dir))
 
 

@@ -22,3 +22,13 @@ SETTINGS = {
 def build_session(app_name: str = "boardmood", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and catalog come from ``spark-submit`` or ``settings``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python about 4 MB at a time from now on, unless its batch size has been chosen.
+
+    Spark's default is sixteen times as much, of which the JVM and the worker would each hold copies to no purpose.
+    This is for the start of a job. Operators never call it.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, SETTINGS[ARROW_BATCH_BYTES])

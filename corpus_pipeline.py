@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardmood.llm.batches import unused_name, use_small_batches
+from boardmood.llm.batches import unused_name
 from boardmood.llm.decontamination import drop_contaminated
 from boardmood.llm.inputs import PIECE_MODEL, read_corpus_table, tokenizer_file
 from boardmood.llm.language import fit_language_filters, keep_languages
@@ -18,7 +18,7 @@ from boardmood.llm.near_duplicates import drop_near_duplicates
 from boardmood.llm.passages import remove_passages
 from boardmood.llm.pieces import PieceModel, encode_pieces
 from boardmood.llm.steps import settle
-from boardmood.session import build_session
+from boardmood.session import build_session, use_small_batches
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

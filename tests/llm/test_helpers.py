@@ -11,13 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from boardmood.llm.batches import SLICE_BYTES, slices, use_small_batches
+from boardmood.llm.batches import SLICE_BYTES, slices
 from boardmood.llm.collisions import colliding
 from boardmood.llm.near_duplicates import Similarity
 from boardmood.llm.quality_rules import with_statistics
 from boardmood.llm.steps import keeping_only_result, settle
 from boardmood.llm.texts import folded_words, shingles
-from boardmood.session import ARROW_BATCH_BYTES
+from boardmood.session import ARROW_BATCH_BYTES, use_small_batches
 from tests.llm.corpora import WORD, documents
 from tests.support import session_settings
 
