stream_live_monitor: keep stored bodies out of each batch

Symptom: Every batch read and shuffled all stored bodies of its days to find the few without a label, then scanned those days twice more to count them.
Evidence: On the large input the profiler shows 6,005,564 rows read for 300,001 input rows, 108 scans, 116 exchanges and 630 MB shuffled, of which 243 MB are the three searches for unlabelled bodies.
Fix: A load hands the bodies it has just stored to the model, and the store is searched only at the start. Counting takes the changed days from the load and patches titles in one scan that carries no body.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1698 -> 1324 s, shuffle 4.96 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 5.59 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 402 -> 235 MB; at 6 GB of input CPU 5387 -> 4293 s, shuffle 38.91 -> 24.90 GB, spill 0.00 -> 0.00 GB, read 59.54 -> 33.69 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 1574 -> 1432 s, shuffle 4.95 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 5.58 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 402 -> 235 MB.

@@ -4,6 +4,7 @@ A new article is inserted whole. Of a known one only the title and vote badge ar
 """
 
 from functools import reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -79,23 +80,27 @@ def sieve_articles(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataF
     return sieve(rows, key, listed.select(key.alias("key")))
 
 
-def patch_rows(rows: DataFrame, patches: DataFrame, columns_by_mark: dict[str, list[str]]) -> DataFrame:
+def patch_rows(
+    rows: DataFrame, patches: DataFrame, columns_by_mark: dict[str, list[str]], sieved: bool = True
+) -> DataFrame:
     """Take columns from the patch with the same key, each group of columns where the patch bears its mark.
 
     If the patches are too many to broadcast, the rows that surely have none go past the join and are not shuffled.
+    That reads both sides twice, which pays only for heavy rows. Rows that are not ``sieved`` are read once.
     """
-    patch = F.struct(*columns_by_mark, *(column for columns in columns_by_mark.values() for column in columns))
+    # Not one struct: Spark would read and shuffle all its fields, bodies too, for a reader that wants only titles.
+    patch = {column: f"patch_{column}" for column in chain(columns_by_mark, *columns_by_mark.values())}
     patched = {
-        column: F.when(F.col(f"patch.{mark}"), F.col(f"patch.{column}")).otherwise(F.col(column))
+        column: F.when(F.col(patch[mark]), F.col(patch[column])).otherwise(F.col(column))
         for mark, columns in columns_by_mark.items()
         for column in columns
     }
-    keyed = patches.select(*ARTICLE_KEY, patch.alias("patch"))
+    keyed = patches.select(*ARTICLE_KEY, *(F.col(column).alias(name) for column, name in patch.items()))
 
     def apply(candidates: DataFrame) -> DataFrame:
-        return candidates.join(keyed, ARTICLE_KEY, "left").withColumns(patched).drop("patch")
+        return candidates.join(keyed, ARTICLE_KEY, "left").withColumns(patched).drop(*patch.values())
 
-    if will_be_broadcast(keyed):
+    if not sieved or will_be_broadcast(keyed):
         return apply(rows)
     candidates, others = sieve_articles(rows, keyed)
     return apply(candidates).unionByName(others)
@@ -111,9 +116,9 @@ def net_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*ARTICLE_KEY).agg(*latest, *(F.bool_or(mark).alias(mark) for mark in COLUMNS_BY_MARK))
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(stored: DataFrame, changes: DataFrame, sieved: bool = True) -> DataFrame:
     """The stored rows after their :func:`net_changes`."""
-    return patch_rows(stored, changes, COLUMNS_BY_MARK)
+    return patch_rows(stored, changes, COLUMNS_BY_MARK, sieved)
 
 
 def without_bodies_of(articles: DataFrame, done: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The article store: one row per day and article id, in a catalog table or in a relational database."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 from typing import Protocol
@@ -43,11 +43,15 @@ class ArticleTable:
 
     New articles are appended to the first. Changes to known ones are appended to ``NAME_changes``, nearly always
     without a body, and are applied on reading. A load therefore writes only what it brings.
+
+    Once a load has stored them, ``on_new_bodies`` is given the articles that are new or whose body was replaced. They
+    can be read only during that call.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, on_new_bodies: Callable[[DataFrame], None] | None = None):
         self.table = DayTable(spark, name, STORED_ARTICLES)
         self.changes = DayTable(spark, f"{name}_changes", ARTICLE_CHANGES)
+        self.on_new_bodies = on_new_bodies
 
     def days(self) -> list[date]:
         return self.table.days()
@@ -55,8 +59,10 @@ class ArticleTable:
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         return self._current(days).select(*ARTICLES.names)
 
-    def read_versions(self, days: Iterable[date] | None = None) -> DataFrame:
-        return self._current(days).select(*ARTICLES.names, "first_seq")
+    def read_versions(self, days: Iterable[date] | None = None, bodies: bool = True) -> DataFrame:
+        """Without ``bodies`` there is no ``content``, and the rows are light enough to be patched in one scan."""
+        versions = self._current(days, sieved=bodies).select(*ARTICLES.names, "first_seq")
+        return versions if bodies else versions.drop("content")
 
     def upsert(self, articles: DataFrame) -> list[date]:
         """Articles that carry their ``first_seq`` and ``last_seq`` in the feed may arrive in any order."""
@@ -65,6 +71,8 @@ class ArticleTable:
         self.changes.drop_days(set(self.changes.days()) - set(stored_days))
         if not stored_days:
             self.table.write(articles)
+            if self.on_new_bodies:
+                self.on_new_bodies(self.table.read())
             return self.days()
         # Merged versions are already partitioned by key, so comparing them as they come shuffles no body again.
         with materialized(pending_changes(articles, self._current(distinct_days(articles))), "changes") as pending:
@@ -74,6 +82,8 @@ class ArticleTable:
                 False: partial(self.changes.write, pending.where("NOT is_new")),
             }
             side_by_side(self.table.spark, [writes[is_new] for is_new in {each.is_new for each in touched}])
+            if self.on_new_bodies and touched:
+                self.on_new_bodies(pending.where("is_new OR is_earlier").select(*STORED_ARTICLES.names))
         self.compact(self.table.scattered_days())
         if scattered := self.changes.scattered_days():
             self.changes.write(net_changes(self.changes.read_writes(scattered)), replace=scattered)
@@ -99,14 +109,14 @@ class ArticleTable:
         self.changes.drop_days(days)
         return dropped
 
-    def _current(self, days: Iterable[date] | None) -> DataFrame:
+    def _current(self, days: Iterable[date] | None, sieved: bool = True) -> DataFrame:
         wanted = set(self.days() if days is None else days)
         changed = sorted(wanted.intersection(self.changes.days()))
         unchanged = self.table.read(sorted(wanted.difference(changed)))
         if not changed:
             return unchanged
         changes = net_changes(self.changes.read_writes(changed))
-        return unchanged.unionByName(apply_changes(self.table.read(changed), changes))
+        return unchanged.unionByName(apply_changes(self.table.read(changed), changes, sieved))
 
 
 def open_store(spark: SparkSession, location: str) -> ArticleStore:

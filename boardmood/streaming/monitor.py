@@ -2,7 +2,8 @@
 
 A running count cannot do this, because a new title moves an article between requests and a late item can change its
 time and label. So the trends are kept as counts per stored day, and a batch counts again just the days that it
-touches, from titles, times and saved labels. Only bodies without a label reach the model.
+changes, from titles, times and saved labels. The store is searched for bodies without a label when the monitor starts.
+From then on each load hands over the bodies that it brings, so a batch reads no stored body.
 """
 
 from dataclasses import dataclass
@@ -14,8 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boardmood.functions.text import Cleaning
 from boardmood.operators.cleaning import with_clean_content
-from boardmood.operators.inventory import distinct_days
-from boardmood.operators.items import accepted_items, route_to_days
 from boardmood.operators.reports import TREND_KEY, daily_trend
 from boardmood.operators.saved_filters import answer_filters
 from boardmood.operators.sentiment import SentimentModel, with_sentiment
@@ -35,7 +34,8 @@ class Monitor:
     """Publishes every saved request's trend at ``output``.
 
     The labels lie beside the store in ``NAME_labels`` and the counts under ``output/by_day``. Both hold only for one
-    model, one set of requests and one report time, and every step can be repeated after a stop.
+    model, one set of requests and one report time, and every step can be repeated after a stop. No other job may load
+    the store while the monitor runs; what is loaded while it is stopped is scored and counted at the next start.
     """
 
     store: ArticleTable
@@ -47,25 +47,28 @@ class Monitor:
 
     def start(self, items: DataFrame, quarantine: str, run: StreamRun) -> StreamingQuery:
         """Publish the trends of the store as it is, and then again after each batch of items."""
+        scoring_store = ArticleTable(self.store.table.spark, self.store.table.name, on_new_bodies=self._score)
 
         def take(batch: DataFrame, _: int) -> None:
-            load_items(batch, self.store, quarantine)
-            # Not the days that changed: a batch that is repeated after a stop may find its items stored already.
-            self.refresh(distinct_days(route_to_days(accepted_items(batch))))
+            # A late item can bring an expired day back, and its body must not end up with two labels.
+            self._drop_expired_labels()
+            self.refresh(load_items(batch, scoring_store, quarantine), all_scored=True)
 
+        # This also takes in what a stopped batch had stored, and so will not report again when it is repeated.
         self.refresh(self.store.days())
         return run.start(items, take)
 
-    def refresh(self, days: list[date]) -> None:
-        """Count these stored days again, forget those that have expired, and publish the trends."""
-        spark, stored_days = self.store.table.spark, set(self.store.days())
-        labels = DayTable(spark, f"{self.store.table.name}_labels", BODY_LABELS)
-        labels.drop_days(set(labels.days()) - stored_days)
-        articles = self.store.read_versions(days)
-        unscored = without_bodies_of(articles, labels.read(days))
-        labels.append(with_sentiment(with_clean_content(unscored, self.cleaning), self.model))
+    def refresh(self, days: list[date], all_scored: bool = False) -> None:
+        """Count these stored days again, forget those that have expired, and publish the trends.
 
-        body = F.struct(*BODY_KEY).alias("body")
+        Their bodies that lack a label are scored first, unless they are known to be ``all_scored``.
+        """
+        spark, stored_days, labels = self.store.table.spark, set(self.store.days()), self._labels
+        if not all_scored:
+            self._drop_expired_labels()
+            self._score(without_bodies_of(self.store.read_versions(days), labels.read(days)))
+
+        articles, body = self.store.read_versions(days, bodies=False), F.struct(*BODY_KEY).alias("body")
         labelled = articles.select(body, "*").join(labels.read(days).select(body, "sentiment_label"), "body")
         counted = answer_filters(
             self.filters, self.report_time, lambda each: daily_trend(each.tag(labelled), ["request", "table_day"])
@@ -74,3 +77,13 @@ class Monitor:
         by_day.publish(counted.unionByName(by_day.read(DAY_COUNTS).where(on_days(stored_days.difference(days)))))
         trends = by_day.read(DAY_COUNTS).groupBy("filter_id", *TREND_KEY).agg(F.sum("n_articles").alias("n_articles"))
         Publication.at(spark, self.output).publish(trends)
+
+    @property
+    def _labels(self) -> DayTable:
+        return DayTable(self.store.table.spark, f"{self.store.table.name}_labels", BODY_LABELS)
+
+    def _score(self, articles: DataFrame) -> None:
+        self._labels.append(with_sentiment(with_clean_content(articles, self.cleaning), self.model))
+
+    def _drop_expired_labels(self) -> None:
+        self._labels.drop_days(set(self._labels.days()) - set(self.store.days()))

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from boardmood.operators.sentiment import PythonModel
 from boardmood.schemas import INPUT_TABLES
@@ -66,6 +66,24 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def written_plans():
+    """Yields a list that gets the target and the plan of each write to a table or a Parquet folder in the block."""
+    plans = []
+
+    def noting(write):
+        def noted(writer, target, *args, **kwargs):
+            plans.append((target, writer._df._jdf.queryExecution().executedPlan().toString()))
+            write(writer, target, *args, **kwargs)
+
+        return noted
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in "insertInto", "parquet":
+            patch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+        yield plans
+
+
 def table_folder(table: DayTable) -> Path:
     details = table.spark.sql(f"DESCRIBE TABLE EXTENDED {table.name}").where("col_name = 'Location'").first()
     return Path(urlsplit(details.data_type).path)
