@@ -24,32 +24,42 @@ def will_be_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _salt_count(rows: DataFrame, key: list[str]) -> Column | None:
+def _salt_count(rows: DataFrame, key: list[str], size: str | None = None) -> Column | None:
     """Into how many parts to split each value of the key; None if no value is hot."""
     most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashed = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
-    sampled = rows.selectExpr(f"{hashed} AS key").sample(SAMPLED_SHARE, seed=0).groupBy("key").count()
-    hottest = sampled.where(F.col("count") >= 2 * ROWS_PER_SALT * SAMPLED_SHARE).orderBy(F.desc("count"))
+    if size is None:
+        share = SAMPLED_SHARE
+        counts = rows.selectExpr(f"{hashed} AS key").sample(share, seed=0).groupBy("key").count()
+    else:
+        share, counts = 1, rows.select(F.expr(hashed).alias("key"), F.col(size).alias("count"))
+    hottest = counts.where(F.col("count") >= 2 * ROWS_PER_SALT * share).orderBy(F.desc("count"))
     keys_by_salts = defaultdict(list)
     for hashed_key, count in hottest.limit(MAX_HOT_KEYS).collect():
-        salts = 1 << int(count / SAMPLED_SHARE / ROWS_PER_SALT).bit_length()
+        salts = 1 << int(count / share / ROWS_PER_SALT).bit_length()
         keys_by_salts[min(salts, most)].append(f"{hashed_key}L")
     cases = [f"WHEN {hashed} IN ({', '.join(keys)}) THEN {salts}" for salts, keys in keys_by_salts.items()]
     return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: Names, spread_by: Names, how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: Names,
+    spread_by: Names,
+    how: str = "inner",
+    like: DataFrame | None = None,
+    size: str | None = None,
 ) -> DataFrame:
     """Join rows to a table that has few rows for each key. Both sides must give the key the same type.
 
     Unless the table is small enough for Spark to broadcast, the rows of a hot key are dealt out by ``spread_by``, and
     the table's rows for that key are repeated for each part. Hot keys are found in a sample, which decides only where
     rows go, never which rows result. That reads ``rows`` a second time, or ``like`` instead if given: cheaper rows with
-    the same keys.
+    the same keys. Nothing is sampled if ``like`` lists each key once, with a bound on its rows in the column ``size``.
     """
     key = _listed(key)
-    salts = None if will_be_broadcast(table) else _salt_count(rows if like is None else like, key)
+    salts = None if will_be_broadcast(table) else _salt_count(rows if like is None else like, key, size)
     if salts is None:
         return rows.join(table, key, how)
     salt = f"salt_{uuid4().hex}"

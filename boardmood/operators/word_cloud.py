@@ -46,10 +46,15 @@ def count_neighbours(articles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return placed.where(F.col("term").isNotNull()).groupBy(*by, "term", "next").agg(F.count("*").alias("n"))
 
 
-def _words_and_pairs(neighbours: DataFrame, stop_words: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _words_and_pairs(
+    neighbours: DataFrame, stop_words: DataFrame, by: Sequence[str], word_counts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The folded words, and the pairs of neighbours. A stop word keeps the words on either side of it apart."""
-    counts = materialize(without_stop_words(neighbours, stop_words), "neighbours")
-    words = materialize(fold_variants(counts.groupBy(*by, "term").agg(F.sum("n").alias("n")), by), "words")
+    counts = without_stop_words(neighbours, stop_words)
+    if word_counts is None:
+        counts = materialize(counts, "neighbours")
+        word_counts = counts.groupBy(*by, "term").agg(F.sum("n").alias("n"))
+    words = materialize(fold_variants(word_counts, by), "words")
     return words, without_stop_words(counts.where(F.col("next").isNotNull()), stop_words, "next")
 
 
@@ -61,12 +66,15 @@ def _phrases(words: DataFrame, pairs: DataFrame, by: Sequence[str], threshold: f
         "first": singular_spelling(F.substring_index("stem", " ", 1)),
         "second": F.substring_index("stem", " ", -1),
     }
-    sampled = pairs.withColumn("stem", term_stem(F.concat_ws(" ", "term", "next"))).withColumns(stems)
+    # A word begins or ends no more pairs than it has occurrences, so the vocabulary tells which keys are hot.
     for side, stem in stems.items():
         word = words.select(*by, F.col("stem").alias(side), F.col("n").alias(f"n_{side}"))
-        scored = lookup(scored.withColumn(side, stem), word, [*by, side], "stem", "left", like=sampled)
+        scored = lookup(scored.withColumn(side, stem), word, [*by, side], "stem", "left", like=word, size=f"n_{side}")
     totals = words.groupBy(*by).agg(F.sum("n").alias("total"))
-    scored = lookup(scored, totals, by, "stem", "left", sampled) if by else scored.withColumn("total", totals.scalar())
+    if by:
+        scored = lookup(scored, totals, by, "stem", "left", like=totals, size="total")
+    else:
+        scored = scored.withColumn("total", totals.scalar())
     score = log_likelihood_ratio(*map(F.col, ("n", "n_first", "n_second", "total")))
     return scored.select(*by, "term", "n", score.alias("score"), *stems).where(F.col("score") > threshold)
 
@@ -83,16 +91,26 @@ def word_cloud(
     k: int = TOP_TERMS,
     by: Sequence[str] = (),
     threshold: float = PHRASE_THRESHOLD,
+    word_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The ``k`` heaviest words and phrases. A word does not keep the occurrences that its phrases take."""
-    return cloud_of_neighbours(count_neighbours(articles, by), stop_words, k, by, threshold)
+    """The ``k`` heaviest words and phrases. A word does not keep the occurrences that its phrases take.
+
+    The pairs of neighbours are written down so that the words can be summed from them. Where the tokens are cheap to
+    read again, give the articles' :func:`term_counts` as ``word_counts``, and the pairs are never written.
+    """
+    return cloud_of_neighbours(count_neighbours(articles, by), stop_words, k, by, threshold, word_counts)
 
 
 def cloud_of_neighbours(
-    neighbours: DataFrame, stop_words: DataFrame, k: int, by: Sequence[str], threshold: float = PHRASE_THRESHOLD
+    neighbours: DataFrame,
+    stop_words: DataFrame,
+    k: int,
+    by: Sequence[str],
+    threshold: float = PHRASE_THRESHOLD,
+    word_counts: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`word_cloud` from the result of :func:`count_neighbours`."""
-    words, pairs = _words_and_pairs(neighbours, stop_words, by)
+    words, pairs = _words_and_pairs(neighbours, stop_words, by, word_counts)
     # A phrase holds a space and a word's stem does not, so the phrase can serve as its own stem.
     transfers = _phrases(words, pairs, by, threshold).selectExpr(
         *by, "stack(3, term, term, n, `first`, NULL, -n, `second`, NULL, -n) AS (stem, term, n)"

@@ -17,6 +17,7 @@ from boardmood.operators.reports import (
     label_shares,
     newest_rows,
 )
+from boardmood.operators.terms import term_counts
 from boardmood.operators.word_cloud import word_cloud
 from boardmood.plans.analysis import analyzed_table
 from boardmood.schemas import ARTICLE_KEY, REPORT_SNAPSHOT
@@ -65,11 +66,12 @@ def build_dashboard(
     # A table has no order of its own, so its spot check starts from the newest articles.
     key, first_rows = (ARTICLE_KEY, newest_rows) if snapshot.startswith(TABLE_ADDRESS) else (["row_id"], detail_rows)
     kept = materialize(selected.select(*key, "tokens", *DETAIL_COLUMNS), "kept")
+    left_out = load_stop_words(spark, stop_words)
     panels = {
         "kpi": lambda: kpis(kept),
         "trend": lambda: daily_trend(kept),
         "share": lambda: label_shares(kept),
-        "term": lambda: word_cloud(spread(kept), load_stop_words(spark, stop_words)),
+        "term": lambda: word_cloud(spread(kept), left_out, word_counts=term_counts(kept, left_out)),
         "detail": lambda: first_rows(kept),
     }
 

@@ -14,7 +14,7 @@ from boardmood.plans import daily
 from boardmood.plans.analysis import Analyzer, analyze_window, analyzed_table, apply_cleaning_rules, update_window
 from boardmood.plans.dashboard import build_dashboard, load_report_input, read_panel
 from boardmood.plans.ingest import load_items
-from boardmood.queries import analysis, analysis_sql, inputs
+from boardmood.queries import analysis, analysis_sql, inputs, terms_sql
 from boardmood.queries.inputs import DOMAINS, REPORT_TIME, RUN_DAY
 from boardmood.schemas import ITEM_FEED
 from boardmood.scratch import scratch_table
@@ -32,6 +32,7 @@ from tests.support import (
     session_settings,
     sql_rows,
     stop_at,
+    written_plans,
 )
 
 
@@ -160,6 +161,16 @@ def test_dashboard_without_snapshot_or_stop_words(spark, odd_dir, tmp_path):
     assert "可以" in {word for row in panels["term"].collect() for word in row.term.split()}
 
 
+def test_dashboard_counts_word_pairs_once_and_neither_writes_nor_samples_them(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "sample", lambda *args, **kwargs: pytest.fail("rows were sampled"))
+    snapshot, stop_words = table_path(odd_dir, "report_snapshot"), table_path(odd_dir, "stopword_lines")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans() as plans:
+        panels = build_dashboard(spark, snapshot, Request(REPORT_TIME), stop_words, str(tmp_path))
+    assert [target.rpartition("/")[2] for target, plan in plans if "next#" in plan] == ["term"]
+    expected = sql_rows(odd_dir, terms_sql.WORD_CLOUD)
+    assert_same_rows(panels["term"].select(*expected[0]), expected)
+
+
 def test_a_daily_run_that_stops_in_every_stage_ends_like_one_that_does_not(spark, odd_dir, tmp_path):
     def locations(name):
         outputs = (str(tmp_path / name / each) for each in ("quarantine", "snapshot", "panels", "progress"))
