@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from boardmood.functions.dates import WINDOW_DAYS, recent_days
@@ -69,8 +69,9 @@ def analyze_window(
     The earlier snapshot stays in force if the window is empty or the job fails, as it does when the
     model cannot be loaded.
     """
-    analyzed = materialize(analyzer(spread(store.read(recent_days(run_day, days)))), "analyzed")
-    report = AnalysisReport(analyzed, analyzed.count(), preview_articles(analyzed).select(*PREVIEW_COLUMNS).collect())
+    articles, seen = analyzer(spread(store.read(recent_days(run_day, days)))), Observation()
+    analyzed = materialize(articles.observe(seen, F.count("*").alias("n")), "analyzed")
+    report = AnalysisReport(analyzed, seen.get["n"], preview_articles(analyzed).select(*PREVIEW_COLUMNS).collect())
     if report.n_articles:
         publish_snapshot(analyzed, snapshot, byte_order_mark)
         log.info("Analysed %d articles, starting with %s", report.n_articles, report.preview)

@@ -54,6 +54,16 @@ def test_analysis_replaces_the_snapshot_only_when_it_has_something_to_publish(sp
     assert_same_rows(read_snapshot(spark, snapshot), expected)
 
 
+def test_analysis_counts_its_articles_without_reading_them_again(spark, tmp_path, monkeypatch):
+    odd = [stored(None), stored("twice"), stored("twice"), stored("blank", content=None)]
+    data_dir, snapshot = write_tables(tmp_path, daily_articles=odd), str(tmp_path / "snapshot")
+    store, analyzer = inputs.store_copy(spark, data_dir), inputs.analyzer(spark, data_dir)
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("rows were read to be counted"))
+    assert analyze_window(store, RUN_DAY, analyzer, snapshot).n_articles == 4
+    assert analyze_window(store, date(2030, 1, 1), analyzer, snapshot).n_articles == 0
+    assert analyze_window(inputs.empty_store(spark), RUN_DAY, analyzer, snapshot).n_articles == 0
+
+
 def test_incremental_analysis_scores_each_article_once(spark, odd_dir, tmp_path):
     model, scored = counting_model(spark)
     store, analyzer = inputs.store_copy(spark, odd_dir), Analyzer(inputs.dictionary(spark, odd_dir), model)
