@@ -118,6 +118,18 @@ def _text_digests() -> dict[str, Column]:
     return {"text_digest": F.sha2("clean_content", 256), "input_digest": F.sha2(model_text(), 256)}
 
 
+def _reanalyzed(changed: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Add ``tokens``, and a label and score that hold only where ``model_input_changed``. No other text is scored."""
+    if isinstance(analyzer.model, PythonModel):
+        segmented = analyzer.segment(changed, analyzer.dictionary.sharing_worker())
+    else:
+        # A model that is joined to the texts reads them more than once.
+        segmented = materialize(analyzer.segment(changed, analyzer.dictionary), "changed_texts")
+    text = F.col("clean_content")
+    due = segmented.withColumns({"whole_text": text, "clean_content": F.when(F.col("model_input_changed"), text)})
+    return with_sentiment(due, analyzer.model).drop("clean_content").withColumnRenamed("whole_text", "clean_content")
+
+
 def apply_cleaning_rules(store: ArticleStore, analyzer: Analyzer, table: DayTable) -> DataFrame:
     """Bring the analysed table in line with the analyzer's cleaning rules, and return what that changed.
 
@@ -137,10 +149,8 @@ def apply_cleaning_rules(store: ArticleStore, analyzer: Analyzer, table: DayTabl
         F.col("old.sentiment_label").alias("previous_label"),
         (~F.col("input_digest").eqNullSafe(F.col("old.input_digest"))).alias("model_input_changed"),
     )
-    segmented = materialize(analyzer.segment(changed, analyzer.dictionary), "changed_texts")
-    rescored = with_sentiment(segmented.where("model_input_changed"), analyzer.model)
-    both = rescored.unionByName(segmented.where("NOT model_input_changed"), allowMissingColumns=True)
-    changes = materialize(both.withColumns({"is_new": F.lit(False), "text_changed": F.lit(True)}), "changes")
+    marks = {"is_new": F.lit(False), "text_changed": F.lit(True)}
+    changes = materialize(_reanalyzed(changed, analyzer).withColumns(marks), "changes")
     columns_by_mark = {"text_changed": ["clean_content", "tokens"], "model_input_changed": SENTIMENT}
     table.merge(changes, lambda analyzed, patches: patch_rows(analyzed, patches, columns_by_mark))
     return changes.select(*ARTICLE_KEY, "previous_label", *columns_by_mark)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from boardmood.functions.text import WORD_CHARACTERS, Cleaning
 from boardmood.operators.reports import DETAIL_COLUMNS, Request
-from boardmood.operators.sentiment import PythonModel
+from boardmood.operators.sentiment import JoinedCueModel, PythonModel
 from boardmood.operators.upserts import patch_rows
 from boardmood.plans import daily
 from boardmood.plans.analysis import Analyzer, analyze_window, analyzed_table, apply_cleaning_rules, update_window
@@ -16,7 +16,7 @@ from boardmood.plans.dashboard import build_dashboard, load_report_input, read_p
 from boardmood.plans.ingest import load_items
 from boardmood.queries import analysis, analysis_sql, inputs, terms_sql
 from boardmood.queries.inputs import DOMAINS, REPORT_TIME, RUN_DAY
-from boardmood.schemas import ITEM_FEED
+from boardmood.schemas import ARTICLE_KEY, ITEM_FEED
 from boardmood.scratch import scratch_table
 from boardmood.sources.day_table import DayTable
 from boardmood.sources.snapshot_csv import read_snapshot, write_csv
@@ -134,6 +134,24 @@ def test_changed_rules_score_only_changed_inputs_and_can_be_applied_again(spark,
     assert_same_rows(table.read().drop("first_seq"), revised(store.read()))
 
 
+@pytest.mark.parametrize("joined", [False, True])
+def test_changed_texts_are_cut_and_scored_in_one_scan(spark, tmp_path, joined):
+    # Made-up bodies, which the new rules change at the start, beyond what a model reads, to nothing and not at all.
+    bodies = ["3.5%", "3.5 " * 100 + "(note) gone", "x" * 300 + " 3.5%", "(note) all of it", "same", None]
+    odd = [stored(str(n), content=body) for n, body in enumerate(bodies)] + [stored(None), *[stored("twice")] * 2]
+    data_dir, cues = write_tables(tmp_path, daily_articles=odd), spark.sql("SELECT '3.5' word, 'negative' effect")
+    model = JoinedCueModel(cues, ARTICLE_KEY) if joined else counting_model(spark)[0]
+    store, words = inputs.store_copy(spark, data_dir), inputs.dictionary(spark, data_dir)
+    table = analyzed_table(spark, scratch_table(spark, "analyzed"))
+    table.write(Analyzer(words, model)(store.read_versions()))
+    revised = Analyzer(words, model, cleaning=Cleaning(("(note)",), WORD_CHARACTERS + ".%"))
+    with written_plans() as plans:
+        apply_cleaning_rules(store, revised, table)
+    steps = [plan.count("ArrowEvalPython") for target, plan in plans if target != table.name]
+    assert steps == ([1, 0] if joined else [1])
+    assert_same_rows(table.read().drop("first_seq"), revised(store.read()))
+
+
 def test_a_report_reads_only_the_days_that_hold_an_article_in_its_range(spark, tmp_path):
     times = {20: datetime(2026, 6, 2), 21: datetime(2026, 6, 1, 23, 59, 59), 22: None, 30: datetime(2027, 1, 1)}
     articles = [stored(str(day), date(2026, 5, day), created_at=time) for day, time in times.items()]
